@@ -40,4 +40,4 @@ def calendar_day(rows: DataFrame, name: str) -> Column:
 def season_of_month(month: ColumnOrName, names: Sequence[str]) -> Column:
     """The season of a month, given the four names in order from December-February on."""
     by_month = [names[number % 12 // 3] for number in range(1, 13)]
-    return F.element_at(F.lit(by_month), as_column(month))
+    return F.get(F.lit(by_month), as_column(month) - 1)

@@ -260,7 +260,8 @@ class MixedBayes:
         score = F.lit(sizes[value] / sum(sizes.values()))
         for feature in self.categorical:
             share = F.col(f"_{feature}")[list(sizes).index(value)] / sizes[value]
-            score *= F.coalesce(share, F.lit(UNSEEN_VALUE_PROBABILITY))
+            without_share = F.when(F.col(feature).isNull(), 1.0).otherwise(UNSEEN_VALUE_PROBABILITY)
+            score *= F.coalesce(share, without_share)
         for feature, moments in self.moments[value].items():
             if moments.sample_deviation:
                 score *= F.coalesce(_normal_density(feature, moments), F.lit(1.0))

@@ -156,13 +156,15 @@ def restock_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The will-buy tree as rules: the feature values that lead to each leaf, and its prediction."""
     tree = PURCHASE.tree(decisions.purchase_counts(*_inputs(spark, data_dir)))
-    return tree_rules(tree).withColumnsRenamed({name: f"{name}s" for name in PURCHASE.features})
+    plurals = ("item_types", "price_ranges", "payment_preferences", "customer_types")
+    return tree_rules(tree).withColumnsRenamed(dict(zip(PURCHASE.features, plurals)))
 
 
 def seasonal_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal tree as rules: the feature values that lead to each leaf, and its prediction."""
     tree = SEASONAL.tree(decisions.seasonal_counts(*_inputs(spark, data_dir)))
-    return tree_rules(tree).withColumnsRenamed({name: f"{name}s" for name in SEASONAL.features})
+    plurals = ("product_categories", "price_levels", "customer_segments", "time_periods")
+    return tree_rules(tree).withColumnsRenamed(dict(zip(SEASONAL.features, plurals)))
 
 
 def restock_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
