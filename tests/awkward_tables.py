@@ -17,13 +17,13 @@ import pyarrow.parquet as pq
 
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS
 
-OUTFITS = (("Jeans", "Shirt", "Belt"), ("Dress", "Handbag"), ("Hat", "\U0001f9e3 Wrap", "Ｈat"))
-ODD_ITEMS = ("", " Hat", "hat", "Béret", "Béret", "Unknown", "Socks, 3", 'Belt 42"', "*")
+OUTFITS = (("Jeans", "Shirt", "Belt"), ("Dress", "Handbag"), ("Hat", "\U0001f9e3 Wrap", "\uff28at"))
+ODD_ITEMS = ("", " Hat", "hat", "B\xe9ret", "Be\u0301ret", "Unknown", "Socks, 3", 'Belt 42"', "*")
 AMOUNTS = (None, nan, inf, -inf, 0.0, -0.0, -40.0, 50.0, 80.0, 100.0, 200.0, 500.0, 1e3, 2e3, 3e3)
 RATINGS = (None, nan, inf, 0.0, 3.0, 3.5, 4.0, 5.0, 7.5)
 DATES = (
     *(None, "", "pending", "29-02-2024", "29-02-2025", "29-02-1500", "10-10-1582", "1-1-0000"),
-    *("2025-03-09", " 9-3-2025", "9-3-2025\n", "9-3-25", "٩-3-2025", "31-4-2024"),
+    *("2025-03-09", " 9-3-2025", "9-3-2025\n", "9-3-25", "\u0669-3-2025", "31-4-2024"),
 )
 PAYMENTS = ("Cash", "Cash", "Credit Card", "Credit Card", "Debit Card", "cash", "", None)
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -122,7 +122,7 @@ def _receipts(draw: random.Random) -> pa.Table:
 
 def _uploads(draw: random.Random) -> pa.Table:
     texts = [
-        *(None, "", "﻿", "\r\n\n", "Review Rating", "a;b\n1;2\n", "NA,,null\n1,2,3\n"),
+        *(None, "", "\ufeff", "\r\n\n", "Review Rating", "a;b\n1;2\n", "NA,,null\n1,2,3\n"),
         '\n\nReview Rating\n""\n \n4.\n.5e+1\n1e\n"4\n"\n-\nInfinity\n1d\n0x1',
         "Will_Return,Customer Reference ID\n2147483648,1\n+1,-0007\n1,9223372036854775808\n1.0,1",
         'Item Purchased,Till Note\r\n"two\r\n\r\nlines","say ""hi"", then go"\r\n\r\n,\r\n,,\r\n',
@@ -139,7 +139,7 @@ def _uploads(draw: random.Random) -> pa.Table:
             row = _purchase(draw, 0)
             fields = [_sometimes(draw, ("N/A", "$4", "4,5"), row[c.name], 0.05) for c in columns]
             writer.writerow(_sometimes(draw, (fields[:2], [*fields, ""]), fields, share=0.1))
-        texts.append(draw.choice(("", "﻿")) + text.getvalue())
+        texts.append(draw.choice(("", "\ufeff")) + text.getvalue())
     texts.append(texts[-1])
     return pa.table(
         {
@@ -158,8 +158,8 @@ def _visits(draw: random.Random) -> pa.Table:
         visit = {
             "channel": draw.choice(("mall", "Mall", "mall ", "street")),
             "time_of_day": draw.choice(("morning", "evening")),
-            "weather": draw.choice(("", "\U0001f327", "ｒain", "sun")),
-            "companion": draw.choice(("alone", "fiancé", "friend")),
+            "weather": draw.choice(("", "\U0001f327", "\uff52ain", "sun")),
+            "companion": draw.choice(("alone", "fianc\xe9", "friend")),
             "promotion": draw.choice(("none", "coupon")),
             "loyalty_tier": ("basic", "gold", "guest")[tier],
             "fitting_room": draw.choice(("yes", "no")),

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import math
-import pkgutil
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -17,21 +15,13 @@ from tillmine import plans
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def _find_queries() -> tuple[dict[str, Callable], dict[str, str]]:
-    queries, statements = {}, {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql"):
-            continue
-        module, sql = (importlib.import_module(found.name + suffix) for suffix in ("", "_sql"))
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                queries[name] = query
-                if hasattr(sql, f"{name.upper()}_SQL"):
-                    statements[name] = getattr(sql, f"{name.upper()}_SQL")
-    return queries, statements
+def _statement_of(query: Callable) -> str | None:
+    beside = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(beside, f"{query.__name__.upper()}_SQL", None)
 
 
-QUERIES, STATEMENTS = _find_queries()
+QUERIES = plans.catalog()
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement_of(query))}
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -50,9 +40,9 @@ def _spark_type(name: str) -> str:
     return DUCKDB_TYPES.get(name, name.lower())
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """A result as sorted tuples."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

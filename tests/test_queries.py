@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, plan_of, run_sql
 
 # For each case: the fixtures that give its session and its data folder.
 CASES = {
@@ -20,7 +20,7 @@ UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 def run_query(name, spark, data_dir):
     result = QUERIES[name](spark, data_dir)
-    return result.dtypes, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+    return result.dtypes, result.collect(), plan_of(result)
 
 
 @pytest.fixture(scope="module")

@@ -202,7 +202,7 @@ def _count_categories(
     rates, codebook = run_together(
         rows.sparkSession,
         lambda: measure(return_insights(cells, label)).frame,
-        lambda: Codebook.of_values(count_rows(contingency, "feature", "feature_value"), texts),
+        lambda: Codebook.of_contingency(contingency, texts),
     )
     return rates, contingency, codebook
 

@@ -136,7 +136,7 @@ class ReviewCounts:
         return feature_gains(self.texts + count_feature_values(binned, ["amount"], LABEL), LABEL)
 
     def _from_neighbours(self) -> DataFrame:
-        codebook = Codebook.of_values(count_rows(self.texts, "feature", "feature_value"), TEXT_FACTORS)
+        codebook = Codebook.of_contingency(self.texts, list(TEXT_FACTORS))
         coded = lookup_join(self.texts.frame, codebook.table, ["feature", "feature_value"])
         code = F.col("code").cast("double").alias("value")
         amount = [F.lit("amount").alias("feature"), F.col("amount").alias("value")]

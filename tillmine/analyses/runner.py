@@ -11,10 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillmine.analyses import Report, baskets, decisions, returns, reviews, segments
+from tillmine.analyses.features import repair_amounts
 from tillmine.operators.baskets import basket_key
 from tillmine.operators.columns import require_columns
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import local_table, measure
+from tillmine.sources.inputs import Source
 from tillmine.sources.store import Store
 
 
@@ -63,6 +65,29 @@ def check_request(names: Sequence[str], settings: Settings) -> None:
             )
 
 
+def analyse_source(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    names: Sequence[str] = tuple(ANALYSES),
+    settings: Settings | None = None,
+    categories: Source | None = None,
+    repair: bool = False,
+) -> DataFrame:
+    """Read purchases from a CSV file or a table, and `run_analyses` on them.
+
+    CSV records that do not fit the column types go to `rejected` in the store `<output>/input`.
+    With `repair`, prices under the misspelt amount header are recovered first.
+    """
+    check_request(names, settings or {})
+    purchases, rejected = source.read_purchases(spark)
+    if rejected is not None:
+        Store(spark, f"{output}/input").commit({"rejected": rejected})
+    if repair:
+        purchases = repair_amounts(purchases).select(*purchases.columns)
+    return run_analyses(purchases, output, names, settings, categories and categories.read(spark))
+
+
 def run_analyses(
     purchases: DataFrame,
     output: str,

@@ -1,25 +1,39 @@
-"""How mixed the classes of a set of rows are."""
+"""How mixed the classes of a set of rows are: Gini impurity, or entropy in bits."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName, as_column
 
-# What one class with share p adds to each measure. Both add exactly 0 for p = 0 and p = 1.
-CLASS_TERMS: dict[str, Callable[[Column], Column]] = {
-    "gini": lambda p: p * (1 - p),
-    "entropy": lambda p: F.when(p > 0, -p * F.log2(p)).otherwise(0.0),
+# What a class with a share p > 0 adds to each measure, in terms of Spark's or NumPy's functions.
+CLASS_TERMS = {
+    "gini": lambda p, _: p * (1 - p),
+    "entropy": lambda p, library: -p * library.log2(p),
 }
 CRITERIA = tuple(CLASS_TERMS)
 
 
-def impurity(class_counts: ColumnOrName, n: ColumnOrName, criterion: str) -> Column:
-    """Gini impurity, or entropy in bits, of an array of class counts that sum to `n` > 0."""
-    if criterion not in CLASS_TERMS:
+def check_criterion(criterion: str) -> None:
+    """Refuse an unknown measure."""
+    if criterion not in CRITERIA:
         raise ValueError(f"Unknown criterion {criterion!r}; choose from {', '.join(CRITERIA)}")
-    term, total = CLASS_TERMS[criterion], as_column(n)
-    return F.aggregate(class_counts, F.lit(0.0), lambda so_far, count: so_far + term(count / total))
+
+
+def impurity(class_counts: ColumnOrName, n: ColumnOrName, criterion: str) -> Column:
+    """The impurity of an array of class counts that sum to `n`; exactly 0 for a single class."""
+    check_criterion(criterion)
+
+    def add_class(so_far: Column, count: Column) -> Column:
+        term = CLASS_TERMS[criterion](count / as_column(n), F)
+        return F.when(count > 0, so_far + term).otherwise(so_far)
+
+    return F.aggregate(class_counts, F.lit(0.0), add_class)
+
+
+def impurity_of_rows(class_counts: np.ndarray, criterion: str) -> np.ndarray:
+    """`impurity` of each row of a matrix of class counts."""
+    shares = class_counts / class_counts.sum(axis=1, keepdims=True)
+    return CLASS_TERMS[criterion](np.where(shares > 0, shares, 1.0), np).sum(axis=1)

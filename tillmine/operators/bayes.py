@@ -14,6 +14,7 @@ from tillmine.functions.lookups import translate
 from tillmine.functions.numbers import add_all, finite, zero_within
 from tillmine.operators.columns import type_name
 from tillmine.operators.counting import count_rows
+from tillmine.operators.encoding import look_up_feature
 from tillmine.operators.metrics import classification_metrics
 from tillmine.operators.moments import ColumnMoments, Moments, grouped_moments, pooled
 from tillmine.runtime.sizing import Measured, local_table, lookup_join
@@ -36,12 +37,6 @@ class Gaussian:
     class_mean: float
     class_variance: float
 
-    def log_density(self) -> Column:
-        """The log density at a row's value of the feature; null if the value is missing."""
-        gap = (finite(self.feature) - self.scale_mean) / self.scale_deviation - self.class_mean
-        peak = -0.5 * math.log(math.tau * self.class_variance)
-        return peak - gap * gap / (2 * self.class_variance)
-
 
 @dataclass(frozen=True)
 class GaussianBayes:
@@ -101,12 +96,24 @@ class GaussianBayes:
         rows = [tuple(vars(gaussian).values()) for gaussian in self.parameters]
         return local_table(spark, rows, schema).frame.withColumn("class_mean", zero_within("class_mean"))
 
+    @property
+    def features(self) -> list[str]:
+        """The features, in the order of `coefficients`."""
+        return list(dict.fromkeys(gaussian.feature for gaussian in self.parameters))
+
+    def coefficients(self) -> dict[Any, list[float]]:
+        """For each class, what `_log_score` needs, with the scaling folded in."""
+        found: dict[Any, list[float]] = {}
+        for own in self.parameters:
+            terms = found.setdefault(own.label, [math.log(own.prior_share)])
+            terms[0] -= math.log(math.tau * own.class_variance) / 2
+            terms.append(own.scale_mean + own.class_mean * own.scale_deviation)
+            terms.append(own.scale_deviation * math.sqrt(2 * own.class_variance))
+        return found
+
     def _log_scores(self) -> dict[Any, Column]:
-        scores: dict[Any, Column] = {}
-        for gaussian in self.parameters:
-            so_far = scores.get(gaussian.label, math.log(gaussian.prior_share))
-            scores[gaussian.label] = so_far + gaussian.log_density()
-        return scores
+        by_class = self.coefficients().items()
+        return {value: _log_score(self.features, terms) for value, terms in by_class}
 
     def prediction(self) -> Column:
         """The likeliest class, ties to the first; null if a feature is missing."""
@@ -128,40 +135,54 @@ class GaussianBayes:
         return result.drop(*names.values())
 
 
+def _log_score(features: Sequence[str], terms: Sequence[float] | Column) -> Column:
+    """A class's log prior plus log densities; null if a feature is missing.
+
+    `terms` holds the highest possible score, then the centre and the width of each feature.
+    """
+    penalties = (
+        F.pow((finite(name) - terms[2 * number + 1]) / terms[2 * number + 2], 2)
+        for number, name in enumerate(features)
+    )
+    return terms[0] - add_all(penalties)
+
+
 def _best_class(scores: Mapping[Any, Column]) -> Column:
     """The first class with the highest score; null if the scores are."""
     if not scores:
         return F.lit(None)
-    best = F.when(F.lit(False), None)
-    remaining = list(scores.values())
-    for value, score in scores.items():
-        remaining.pop(0)
-        best = best.when(score >= F.greatest(*remaining, F.lit(-math.inf), F.lit(None)), value)
-    return best
+    ranked = [F.struct((-score).alias("loss"), F.lit(c).alias("class")) for c, score in scores.items()]
+    best = F.array_min(F.array(*ranked))
+    return F.when(best["loss"].isNotNull(), best["class"])
 
 
 def cross_validate(rows: DataFrame, features: Sequence[str], label: str, fold: Column) -> DataFrame:
     """Held-out metrics of `GaussianBayes` for each fold that has other folds to train on.
 
     Moments merge, so one pass fits the models of all folds, and one more scores every row with
-    the model that has not seen it.
+    the coefficients of the model that has not seen it.
     """
-    folded = rows.withColumn("fold", fold)
+    folded, label_type = rows.withColumn("fold", fold), type_name(rows, label)
     moments = grouped_moments(folded, features, ["fold", label])
-    predictions = {}
+    classes = sorted({value for _, value in moments})
+    never = [-math.inf] + [1.0] * (2 * len(features))
+    models = []
     for held_out in sorted({number for number, _ in moments}):
         training = {key: found for key, found in moments.items() if key[0] != held_out}
-        by_class = moments_by_class(training, features)
-        if by_class:
-            model = GaussianBayes.from_moments(by_class, features, label, type_name(rows, label))
-            predictions[held_out] = model.prediction()
-    predicted = translate("fold", predictions).cast(type_name(rows, label))
-    outcomes = count_rows(folded, "fold", F.col(label).alias("actual"), predicted.alias("predicted"))
-    scored = outcomes.derive(outcomes.frame.where(F.col("predicted").isNotNull()))
+        if training:
+            by_class = moments_by_class(training, features)
+            terms = GaussianBayes.from_moments(by_class, features, label, label_type).coefficients()
+            models.append((held_out, [terms.get(value, never) for value in classes]))
+    schema = f"fold {type_name(folded, 'fold')}, _terms array<array<double>>"
+    paired = lookup_join(folded, local_table(rows.sparkSession, models, schema), ["fold"], "inner")
+    scores = {f"_score_{n}": _log_score(features, F.col("_terms")[n]) for n in range(len(classes))}
+    predicted = _best_class(dict(zip(classes, map(F.col, scores)))).cast(label_type)
+    outcomes = count_rows(
+        paired.withColumns(scores), "fold", F.col(label).alias("actual"), predicted.alias("predicted")
+    )
     n_rows = pooled(moments.values(), features)[features[0]].n
-    metrics = classification_metrics(scored, by=["fold"]).withColumnRenamed("n", "n_test")
-    n_train = (n_rows - F.col("n_test")).alias("n_train")
-    return metrics.select("fold", n_train, *metrics.columns[1:])
+    metrics = classification_metrics(outcomes, by=["fold"]).withColumnRenamed("n", "n_test")
+    return metrics.select("fold", (n_rows - F.col("n_test")).alias("n_train"), *metrics.columns[1:])
 
 
 def moments_by_class(
@@ -212,7 +233,8 @@ class CategoryShares:
             F.array(*in_class).cast("array<bigint>").alias("class_counts")
         )
         label_type = type_name(contingency.frame, label)
-        return cls(label, label_type, class_sizes, contingency.summarize(counts, len(class_sizes)))
+        growth = math.ceil(len(class_sizes) / 2)
+        return cls(label, label_type, class_sizes, contingency.summarize(counts, growth))
 
     def table(self) -> DataFrame:
         """`(feature, feature_value, <label>, n, probability)` for every value and class."""
@@ -242,13 +264,9 @@ class MixedBayes:
 
     def score(self, rows: DataFrame, classes: Sequence[Any]) -> DataFrame:
         """Add the unnormalised `score_<class>` of each class, and the best class as `predicted`."""
-        counts, joined = self.shares.counts, rows
-        for feature in self.categorical:
-            of_feature = counts.frame.where(F.col("feature") == feature).select(
-                F.col("feature_value").alias("_value"), F.col("class_counts").alias(f"_{feature}")
-            )
-            keyed = joined.withColumn("_value", F.col(feature).cast("string"))
-            joined = lookup_join(keyed, counts.derive(of_feature), ["_value"])
+        joined = rows
+        for name in self.categorical:
+            joined = look_up_feature(joined, self.shares.counts, name, "class_counts", f"_{name}")
         scores = (self._score_of(value).alias(f"score_{value}") for value in classes)
         best = _best_class({value: F.col(f"score_{value}") for value in classes})
         return joined.select(*rows.columns, *scores).withColumn("predicted", best)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.operators.counting import RowsOrCounts, count_feature_values
+from tillmine.operators.counting import RowsOrCounts, count_feature_values, count_rows
 from tillmine.operators.ordering import with_rank
-from tillmine.runtime.sizing import Measured, lookup_join, measure
+from tillmine.runtime.sizing import Measured, lookup_join, measure_with
+
+# A feature with at most this many values is coded by an expression rather than by a join.
+INLINE_VALUES = 16
 
 
 @dataclass(frozen=True)
@@ -18,39 +21,75 @@ class Codebook:
     """A table `(feature, feature_value, code)` that numbers each feature's values from 0.
 
     Codes follow the code-point order of the values as text, so they depend on neither row order
-    nor frequency. The table stays in Spark and may be of any size.
+    nor frequency. The table stays in Spark and may be of any size; `short` repeats the values of
+    the features that have only a few.
     """
 
     features: tuple[str, ...]
     table: Measured
+    short: Mapping[str, list[str]]
 
     @classmethod
     def fit(cls, table: RowsOrCounts, features: Sequence[str]) -> Codebook:
-        """Number the values that each of one or more features takes in `table`."""
-        return cls.of_values(count_feature_values(table, features), features)
+        """Number the values that each feature takes in `table`."""
+        return cls._number(count_feature_values(table, features), features)
+
+    @classmethod
+    def of_contingency(cls, contingency: Measured, features: Sequence[str]) -> Codebook:
+        """Number the values in a count table that has `feature` and `feature_value`."""
+        return cls._number(count_rows(contingency, "feature", "feature_value"), features)
 
     @classmethod
-    def of_values(cls, values: Measured, features: Sequence[str]) -> Codebook:
-        """Number the rows of a table with distinct `(feature, feature_value)`."""
+    def _number(cls, values: Measured, features: Sequence[str]) -> Codebook:
         numbered = with_rank(values, "code", ["feature_value"], ["feature"], start=0)
         return cls.load(numbered.frame, features)
 
     @classmethod
     def load(cls, table: DataFrame, features: Sequence[str]) -> Codebook:
         """Use a code table that was made earlier."""
-        return cls(tuple(features), measure(table.select("feature", "feature_value", "code")))
+        is_early = F.col("code") <= INLINE_VALUES
+        codes, (early,) = measure_with(
+            table.select("feature", "feature_value", "code"),
+            F.collect_list(F.when(is_early, F.array("feature", "feature_value"))),
+        )
+        values = {name: sorted(v for feature, v in early if feature == name) for name in features}
+        short = {name: found for name, found in values.items() if len(found) <= INLINE_VALUES}
+        return cls(tuple(features), codes, short)
 
     def encode(self, rows: DataFrame, into: Mapping[str, str] | None = None) -> DataFrame:
         """Replace each feature by its code, or put the code in the column that `into` names.
 
         Missing values and values that the codebook has never seen get a null code.
         """
+        codes = {}
+        joined = rows
         for feature in self.features:
-            codes = self.table.frame.where(F.col("feature") == feature).select(
-                F.col("feature_value").alias("_value"), F.col("code").alias("_code")
-            )
-            keyed = rows.withColumn("_value", F.col(feature).cast("string"))
-            coded = lookup_join(keyed, self.table.derive(codes), ["_value"])
-            target = (into or {}).get(feature, feature)
-            rows = coded.withColumn(target, F.col("_code")).drop("_value", "_code")
-        return rows
+            value = F.col(feature).cast("string")
+            if feature in self.short:
+                known = F.lit(self.short[feature]).cast("array<string>")
+                code = (F.nullifzero(F.array_position(known, value)) - 1).cast("int")
+            else:
+                joined = look_up_feature(joined, self.table, feature, "code", f"_{feature}")
+                code = F.col(f"_{feature}")
+            codes[(into or {}).get(feature, feature)] = code
+        return joined.withColumns(codes).select(*dict.fromkeys([*rows.columns, *codes]))
+
+    def codes_of(self, wanted: Iterable[tuple[str, str]]) -> dict[tuple[str, str], int]:
+        """The codes of at least the given few `(feature, value)` pairs."""
+        codes = {(f, v): code for f, values in self.short.items() for code, v in enumerate(values)}
+        others = [value for feature, value in wanted if feature not in self.short]
+        if others:
+            found = self.table.frame.where(F.col("feature_value").isin(others)).collect()
+            codes.update(((feature, value), code) for feature, value, code in found)
+        return codes
+
+
+def look_up_feature(
+    rows: DataFrame, table: Measured, feature: str, column: str, name: str
+) -> DataFrame:
+    """Add, as `name`, the `column` that a table by `(feature, feature_value)` has for each row."""
+    entries = table.frame.where(F.col("feature") == feature).select(
+        F.col("feature_value").alias("_value"), F.col(column).alias(name)
+    )
+    keyed = rows.withColumn("_value", F.col(feature).cast("string"))
+    return lookup_join(keyed, table.derive(entries), ["_value"]).drop("_value")

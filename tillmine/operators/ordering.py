@@ -26,35 +26,42 @@ def with_running_totals(
     """
     table = measure(table)
     terms = {name: as_column(term) for name, term in totals.items()}
-    frame = table.frame.withColumn("_group", _group_key(within))
-    if not table.fits_one_task:
-        frame = frame.repartitionByRange("_group", *order_by)
-    frame = frame.withColumn("_range", F.spark_partition_id())
-    so_far = Window.partitionBy("_range", "_group").orderBy(*order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_range = {name: F.sum(term).over(so_far) for name, term in terms.items()}
     if table.fits_one_task:
-        return table.derive(frame.withColumns(in_range).drop("_range", "_group"))
+        ranges = table.frame.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return table.derive(_sum_within_ranges(ranges, terms, order_by, within).drop("_range"))
 
     # Range bounds come from a sample, so both readers must see the same stored ranges.
-    frame = checkpoint(frame)
-    joined = frame.withColumns(in_range).join(_range_offsets(frame, terms), ["_range", "_group"])
-    shifted = joined.withColumns({name: F.col(name) + F.col("_offset")[name] for name in terms})
-    return table.derive(shifted.drop("_range", "_group", "_offset"))
+    ranged = table.frame.repartitionByRange(*within, *order_by)
+    ranges = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    key = F.struct(*within, "_range").alias("_range_key")
+    summed = _sum_within_ranges(ranges, terms, order_by, within).select("*", key)
+    offsets = _range_offsets(ranges, terms, within).select(key, "_offset")
+    shifted = summed.join(measure(offsets).join_side, "_range_key").withColumns(
+        {name: F.col(name) + F.col("_offset")[name] for name in terms}
+    )
+    return table.derive(shifted.drop("_range", "_range_key", "_offset"))
+
+
+def _sum_within_ranges(
+    ranges: DataFrame,
+    terms: Mapping[str, Column],
+    order_by: Sequence[ColumnOrName],
+    within: Sequence[str],
+) -> DataFrame:
+    so_far = Window.partitionBy(*within, "_range").orderBy(*order_by)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
 
-def _range_offsets(ranges: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+def _range_offsets(
+    ranges: DataFrame, terms: Mapping[str, Column], within: Sequence[str]
+) -> DataFrame:
     """What each group has summed before each range; a group has one row per range here."""
-    sums = ranges.groupBy("_range", "_group").agg(*(F.sum(t).alias(n) for n, t in terms.items()))
-    earlier = Window.partitionBy("_group").orderBy("_range")
+    sums = ranges.groupBy(*within, "_range").agg(*(F.sum(t).alias(n) for n, t in terms.items()))
+    earlier = Window.partitionBy(*within).orderBy("_range")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in terms]
-    return sums.select("_range", "_group", F.struct(*offsets).alias("_offset"))
-
-
-def _group_key(within: Sequence[str]) -> Column:
-    """The group columns as one value, under which null keys join like any other."""
-    return F.struct(*within) if within else F.lit(0)
+    return sums.withColumn("_offset", F.struct(*offsets))
 
 
 def with_rank(
@@ -79,11 +86,16 @@ def with_group_aggregates(
     """
     table = measure(table)
     if table.fits_one_task:
-        group = Window.partitionBy(*within)
+        group = Window.partitionBy(*within or [F.spark_partition_id()])
         windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-        return table.derive(table.frame.withColumns(windowed))
-    keyed = table.frame.withColumn("_group", _group_key(within))
-    groups = keyed.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
+        return table.derive(table.frame.coalesce(1).withColumns(windowed))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if not within:
+        overall = table.frame.agg(F.struct(*named)).scalar()
+        return table.derive(table.frame.withColumns({name: overall[name] for name in aggregates}))
+    # Inside a struct, null keys join like any others.
+    keyed = table.frame.withColumn("_group", F.struct(*within))
+    groups = keyed.groupBy("_group").agg(*named)
     return table.derive(lookup_join(keyed, groups, ["_group"], "inner").drop("_group"))
 
 
@@ -108,8 +120,9 @@ def top_k(
     if k < 0:
         raise ValueError(f"The number of rows to keep cannot be negative, but is {k}")
     if not within:
-        rows = rows.orderBy(*order_by).limit(k)
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
+        rows = rows.orderBy(*order_by).limit(k).coalesce(1)
+    group = Window.partitionBy(*within or [F.spark_partition_id()])
+    place = F.row_number().over(group.orderBy(*order_by))
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import Share, exact, quotient, wide
 from tillmine.operators.counting import count_rows
-from tillmine.operators.ordering import with_running_totals
+from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.sizing import Measured, lookup_join
 
-BUCKET_BITS = 12
+BUCKET_BITS = 10
 
 
 def stratified_split(
@@ -35,48 +35,42 @@ def stratified_split(
     labelled = rows.where(F.col(label).isNotNull())
     draw = F.xxhash64(F.lit(seed), key)
     bucket = F.shiftright(draw, 64 - BUCKET_BITS).alias("_bucket")
-    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
 
     histogram = count_rows(labelled, label, bucket)
     n_rows, smallest = count_rows(histogram, label).frame.agg(F.sum("n"), F.min("n")).first()
     if not n_rows:
         return labelled.withColumn("is_test", F.lit(False))
-    stratum = _stratum(label, stratify=smallest > 1)
-    strata = count_rows(histogram, stratum, "_bucket")
-    last_buckets = _last_buckets(strata, _quotas(strata, n_rows, math.ceil(share * n_rows)))
-
-    in_last_bucket = lookup_join(
-        labelled.select(stratum, bucket, place.alias("_cutoff")),
-        last_buckets,
-        ["_stratum", "_bucket"],
-        "inner",
-    )
-    ranked = with_running_totals(in_last_bucket, {"place": F.lit(1)}, ["_cutoff"], ["_stratum"])
-    cutoffs = ranked.frame.where(F.col("place") == F.col("wanted")).select("_stratum", "_cutoff")
-    marked = lookup_join(labelled.select("*", stratum), ranked.summarize(cutoffs), ["_stratum"])
-    is_test = F.coalesce(place <= F.col("_cutoff"), F.lit(False))
+    strata = [label] if smallest > 1 else []
+    if not strata:
+        histogram = count_rows(histogram, "_bucket")
+    last_buckets = _last_buckets(histogram, strata, n_rows, math.ceil(share * n_rows))
+
+    drawn = labelled.select(*strata, bucket, draw.alias("_draw"), F.col(key).alias("_key"))
+    candidates = lookup_join(drawn, last_buckets, [*strata, "_bucket"], "inner")
+    ranked = with_running_totals(candidates, {"_place": F.lit(1)}, ["_draw", "_key"], strata)
+    cutoffs = ranked.frame.where(F.col("_place") == F.col("_wanted")).select(*strata, "_draw", "_key")
+    if strata:
+        marked = lookup_join(labelled, ranked.summarize(cutoffs), strata)
+    else:
+        marked = labelled.withColumns({c: F.lit(v) for c, v in cutoffs.first().asDict().items()})
+    on_cutoff = (draw == F.col("_draw")) & (F.col(key) <= F.col("_key"))
+    is_test = F.coalesce((draw < F.col("_draw")) | on_cutoff, F.lit(False))
     return marked.select(*rows.columns, is_test.alias("is_test"))
 
 
-def _stratum(label: str, stratify: bool) -> Column:
-    """The class, or one value for all labelled rows that is still a key for a hash join."""
-    return (F.col(label) if stratify else F.hash(label) % 1).alias("_stratum")
-
-
-def _quotas(strata: Measured, n_rows: int, n_test: int) -> Measured:
-    """`(_stratum, quota)`: `n_test` rows shared out by the largest-remainder method."""
-    sizes = count_rows(strata, "_stratum")
-    claim = wide("n") * n_test
-    floor = quotient(claim, n_rows)
-    left_over = sizes.frame.agg(n_test - F.sum(floor)).scalar()
-    ranked = with_running_totals(sizes, {"place": F.lit(1)}, [(claim % n_rows).desc(), "_stratum"])
-    quota = floor + (F.col("place") <= left_over).cast("int")
-    return ranked.derive(ranked.frame.select("_stratum", quota.alias("quota")))
-
-
-def _last_buckets(strata: Measured, quotas: Measured) -> Measured:
-    """`(_stratum, _bucket, wanted)`: where each quota runs out, and the rows it takes there."""
-    filled = with_running_totals(strata, {"upto": "n"}, ["_bucket"], ["_stratum"])
-    wanted = F.col("quota") - (F.col("upto") - F.col("n"))
-    last = lookup_join(filled.frame, quotas, ["_stratum"]).where(wanted.between(1, F.col("n")))
-    return strata.summarize(last.select("_stratum", "_bucket", wanted.alias("wanted")))
+def _last_buckets(histogram: Measured, strata: list[str], n_rows: int, n_test: int) -> Measured:
+    """`(*strata, _bucket, _wanted)`: where each quota runs out, and the rows it takes there."""
+    table = with_running_totals(histogram, {"_upto": "n"}, ["_bucket"], strata)
+    before = F.col("_upto") - F.col("n")
+    quota = F.lit(n_test)
+    if strata:
+        # Quotas by largest remainder. Each class takes part through its first bucket.
+        claim, is_first = wide("_size") * n_test, (before == 0).cast("int")
+        floor, by_remainder = quotient(claim, n_rows), (claim % n_rows).desc()
+        table = with_group_totals(table, {"_size": "n"}, strata)
+        table = with_running_totals(table, {"_turn": is_first}, [by_remainder, *strata, "_bucket"])
+        table = with_group_totals(table, {"_granted": floor * is_first}, [])
+        quota = floor + (F.col("_granted") + F.col("_turn") <= n_test).cast("int")
+    wanted = table.frame.withColumn("_wanted", quota - before)
+    last = wanted.where(F.col("_wanted").between(1, F.col("n")))
+    return histogram.summarize(last.select(*strata, "_bucket", "_wanted"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmine.functions.impurity import CRITERIA
 from tillmine.operators.columns import drop_missing
+from tillmine.operators.counting import count_rows
 from tillmine.operators.encoding import Codebook
 from tillmine.operators.trees import ROOT, DecisionTree, Node, fit_tree
 from tillmine.runtime.jobs import run_together
@@ -70,8 +71,9 @@ def validate_depths(
     pass over the held-out rows.
     """
     complete = drop_missing(rows, [*features, label])
-    codebook = Codebook.fit(complete, features)
-    train, test = complete.where(~is_test), complete.where(is_test)
+    counts = count_rows(complete, *features, label, is_test.alias("_is_test"))
+    codebook = Codebook.fit(counts, features)
+    train, test = counts.derive(counts.frame.where(~F.col("_is_test"))), counts.frame.where("_is_test")
 
     def scores_of(criterion: str) -> list[tuple]:
         tree = fit_tree(train, features, label, criterion, max_depth, codebook=codebook)
@@ -91,10 +93,10 @@ def validate_depths(
     return local_table(rows.sparkSession, (row for part in scores for row in part), schema).frame
 
 
-def _leaf_outcomes(tree: DecisionTree, rows: DataFrame, label: str) -> list[Row]:
+def _leaf_outcomes(tree: DecisionTree, counts: DataFrame, label: str) -> list[Row]:
     """`(leaf, class, n)` of held-out rows; classes that the tree cannot predict count as null."""
     known = F.when(F.col(label).isin(*tree.classes), F.col(label))
-    return tree.route(rows).groupBy("node_id", known).count().collect()
+    return tree.route(counts).groupBy("node_id", known).sum("n").collect()
 
 
 def _accuracies(tree: DecisionTree, outcomes: Sequence[Row]) -> tuple:

@@ -1,8 +1,7 @@
 """Binary decision trees on categorical features, grown level by level.
 
-Each level takes one aggregation: rows are routed to their nodes, counted per node, feature, code
-and class, and running totals over the codes give the class counts on both sides of every possible
-cut. Only the best cut of each node leaves Spark. Unlike MLlib's trees, these are deterministic,
+Each level takes one aggregation and no join: rows are routed to their nodes by comparing values,
+and counted per node, feature value and class. Unlike MLlib's trees, these are deterministic,
 accept features with any number of values, and keep sibling leaves that predict alike.
 """
 
@@ -15,14 +14,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.impurity import impurity
-from tillmine.functions.numbers import SCORE_DECIMALS, add_all, percent
+from tillmine.functions.impurity import check_criterion, impurity
+from tillmine.functions.numbers import percent
 from tillmine.operators.columns import all_known, type_name
-from tillmine.operators.counting import RowsOrCounts, class_sizes, weighted
+from tillmine.operators.counting import class_sizes, count_feature_values
+from tillmine.operators.cuts import Cut, CutSearch
 from tillmine.operators.encoding import Codebook
-from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
+from tillmine.runtime.sizing import Measured, local_table, lookup_join
 
 ROOT = 1
 # Bounds the nodes that a fitted tree holds in memory and in its routing expression.
@@ -104,7 +103,7 @@ class DecisionTree:
         return replace(self, nodes=nodes)
 
     def count_of(self, label: Any) -> Column:
-        """For `node_table` and `score`: the node's number of training rows with this label."""
+        """For `node_table`: the node's number of training rows with this label."""
         if label in self.classes:
             return F.col("class_counts")[self.classes.index(label)]
         return F.col("n") * 0
@@ -137,9 +136,14 @@ class DecisionTree:
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add each row's leaf as `node_id`; null if a feature is missing or new to the tree."""
-        columns = _code_columns(self.codebook)
+        columns = {feature: f"_code_{feature}" for feature in self.codebook.features}
         coded = self.codebook.encode(rows, columns)
-        leaf = F.when(all_known(coded, columns.values()), _node_of_row(self.nodes, columns))
+        goes_left = {
+            node_id: F.col(columns[node.feature]) <= node.threshold
+            for node_id, node in self.nodes.items()
+            if not node.is_leaf
+        }
+        leaf = F.when(all_known(coded, columns.values()), _node_of_row(goes_left))
         return coded.withColumn("node_id", leaf).drop(*columns.values())
 
     def score(self, rows: DataFrame, positive: Any) -> DataFrame:
@@ -155,7 +159,7 @@ class DecisionTree:
 
 
 def fit_tree(
-    table: RowsOrCounts,
+    counts: Measured,
     features: Sequence[str],
     label: str,
     criterion: str = "gini",
@@ -163,114 +167,63 @@ def fit_tree(
     min_rows_to_split: int = 2,
     codebook: Codebook | None = None,
 ) -> DecisionTree:
-    """Grow a tree from rows, or their count table, in which no feature or label is missing.
+    """Grow a tree from a count table of the features and the label that has no missing values.
 
-    A cut lies midway between two neighbouring codes of a node and minimises the row-weighted
-    impurity, even without a gain; ties take the earlier feature, then the lower cut. Nothing is
+    A node is split by its best cut, even without a gain, unless it is pure, too small or at the
+    depth limit. The threshold lies midway between the codes on both sides of the cut. Nothing is
     pruned. Pass a `codebook` to number values that only occur outside the training rows.
     """
+    check_criterion(criterion)
     if not 0 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"max_depth must lie between 0 and {DEPTH_LIMIT}, but is {max_depth}")
-    rows, _ = weighted(table)
-    codebook, sizes = run_together(
-        rows.sparkSession,
-        lambda: codebook or Codebook.fit(table, features),
-        lambda: class_sizes(table, label),
+    sizes = class_sizes(counts, label)
+    search = CutSearch(features, label, tuple(sizes), criterion)
+    root = Node(ROOT, tuple(sizes.values()))
+    codebook, (nodes, cuts) = run_together(
+        counts.frame.sparkSession,
+        lambda: codebook or Codebook.fit(counts, features),
+        lambda: _grow(counts, search, root, max_depth, min_rows_to_split) if sizes else ({}, {}),
     )
-    nodes: dict[int, Node] = {}
-    if sizes:
-        nodes[ROOT] = Node(ROOT, tuple(sizes.values()))
-        search = _CutSearch(table, codebook, label, list(sizes), criterion)
-        for depth in range(max_depth):
-            open_ids = [
-                node.node_id
-                for node in nodes.values()
-                if node.depth == depth and node.n >= min_rows_to_split and node.n_correct < node.n
-            ]
-            if not open_ids:
-                break
-            nodes.update((node.node_id, node) for node in search.split(nodes, open_ids))
-    return DecisionTree(codebook, criterion, tuple(sizes), type_name(rows, label), nodes)
-
-
-def _code_columns(codebook: Codebook) -> dict[str, str]:
-    return {feature: f"_code_{number}" for number, feature in enumerate(codebook.features)}
-
-
-def _node_of_row(nodes: Mapping[int, Node], columns: Mapping[str, str], start: int = ROOT) -> Column:
-    """The id of the unsplit node that a coded row reaches from `start`."""
-    node = nodes.get(start)
-    if node is None:
-        return F.lit(None).cast("int")
-    if node.is_leaf:
-        return F.lit(start)
-    left, right = (_node_of_row(nodes, columns, 2 * start + side) for side in (0, 1))
-    return F.when(F.col(columns[node.feature]) <= node.threshold, left).otherwise(right)
-
-
-class _CutSearch:
-    """Finds the best cut of all open nodes of one level with one pass over the coded rows."""
-
-    def __init__(
-        self, table: RowsOrCounts, codebook: Codebook, label: str, classes: list, criterion: str
-    ) -> None:
-        self.features = codebook.features
-        self.columns = _code_columns(codebook)
-        self.tallies = [f"n_{number}" for number in range(len(classes))]
-        rows, weight = weighted(table)
-        per_class = [
-            F.when(F.col(label) == value, weight).otherwise(0).alias(tally)
-            for value, tally in zip(classes, self.tallies)
-        ]
-        coded = codebook.encode(rows, self.columns)
-        self.coded = measure(coded.select(*self.columns.values(), *per_class))
-
-        # The cut after one code is also the cut before the node's next code. Searching for the
-        # best of each kind finds the same cut twice, and so the codes on both of its sides.
-        through = [F.col(f"upto_{tally}") for tally in self.tallies]
-        before = [F.col(f"upto_{tally}") - F.col(tally) for tally in self.tallies]
-        self.best_cuts = [
-            self._best_cut(through, criterion).alias("after"),
-            self._best_cut(before, criterion).alias("before"),
+    sides = {
+        node_id: [(features[cut.feature_no], value) for value in (cut.low, cut.high)]
+        for node_id, cut in cuts.items()
+    }
+    codes = codebook.codes_of(side for both in sides.values() for side in both)
+    for node_id, (low, high) in sides.items():
+        threshold = (codes[low] + codes[high]) / 2
+        nodes[node_id] = replace(nodes[node_id], feature=low[0], threshold=threshold)
+    return DecisionTree(codebook, criterion, tuple(sizes), type_name(counts.frame, label), nodes)
+
+
+def _grow(
+    counts: Measured, search: CutSearch, root: Node, max_depth: int, min_rows_to_split: int
+) -> tuple[dict[int, Node], dict[int, Cut]]:
+    """All nodes, still without thresholds, and the cuts of the inner ones."""
+    nodes, cuts, goes_left = {ROOT: root}, {}, {}
+    for depth in range(max_depth):
+        open_ids = [
+            node.node_id
+            for node in nodes.values()
+            if node.depth == depth and node.n >= min_rows_to_split and node.n_correct < node.n
         ]
-
-    def split(self, nodes: Mapping[int, Node], open_ids: Sequence[int]) -> list[Node]:
-        """The open nodes that can be split, now with their cut, and their children."""
-        grown = []
-        cuts = self._histogram(nodes, open_ids).groupBy("node_id").agg(*self.best_cuts)
-        for node_id, after, before in cuts.where(F.col("after").isNotNull()).collect():
-            parent, left = nodes[node_id], tuple(after.left)
-            right = tuple(total - part for total, part in zip(parent.class_counts, left))
-            feature, threshold = self.features[after.feature_no], (after.code + before.code) / 2
-            grown.append(replace(parent, feature=feature, threshold=threshold))
-            grown += [Node(2 * node_id, left), Node(2 * node_id + 1, right)]
-        return grown
-
-    def _histogram(self, nodes: Mapping[int, Node], open_ids: Sequence[int]) -> DataFrame:
-        """Per open node, feature and code: class counts at it, up to it, and of the whole node."""
-        routed = self.coded.frame.withColumn("node_id", _node_of_row(nodes, self.columns))
-        codes = F.posexplode(F.array(*self.columns.values())).alias("feature_no", "code")
-        cells = (
-            routed.where(F.col("node_id").isin(*open_ids))
-            .select("node_id", codes, *self.tallies)
-            .groupBy("node_id", "feature_no", "code")
-            .agg(*(F.sum(tally).alias(tally) for tally in self.tallies))
-        )
-        within = ["node_id", "feature_no"]
-        table = self.coded.summarize(cells, len(self.features))
-        table = with_running_totals(table, {f"upto_{t}": t for t in self.tallies}, ["code"], within)
-        return with_group_totals(table, {f"all_{t}": t for t in self.tallies}, within).frame
-
-    def _best_cut(self, left: list[Column], criterion: str) -> Column:
-        """Aggregate to the cut of least impurity, given each cut's class counts on the left."""
-        right = [F.col(f"all_{tally}") - part for tally, part in zip(self.tallies, left)]
-        n_left, n_right = add_all(left), add_all(right)
-        mixed = n_left * impurity(F.array(*left), n_left, criterion)
-        mixed += n_right * impurity(F.array(*right), n_right, criterion)
-        cut = F.struct(
-            F.round(mixed / (n_left + n_right), SCORE_DECIMALS).alias("impurity"),
-            "feature_no",
-            "code",
-            F.array(*left).alias("left"),
-        )
-        return F.min(F.when((n_left > 0) & (n_right > 0), cut))
+        if not open_ids:
+            break
+        routed = counts.frame.withColumn("node_id", _node_of_row(goes_left))
+        in_open = counts.derive(routed.where(F.col("node_id").isin(open_ids)))
+        histogram = count_feature_values(in_open, search.features, "node_id", search.label)
+        for node_id, cut in sorted(search.best_cuts(histogram).items()):
+            cuts[node_id] = cut
+            goes_left[node_id] = F.col(search.features[cut.feature_no]).cast("string") <= cut.low
+            left = cut.left_counts
+            right = tuple(total - part for total, part in zip(nodes[node_id].class_counts, left))
+            for child_id, class_counts in ((2 * node_id, left), (2 * node_id + 1, right)):
+                nodes[child_id] = Node(child_id, class_counts)
+    return nodes, cuts
+
+
+def _node_of_row(goes_left: Mapping[int, Column], start: int = ROOT) -> Column:
+    """The first node without a test in `goes_left` that a row reaches from `start`."""
+    if start not in goes_left:
+        return F.lit(start)
+    left, right = (_node_of_row(goes_left, 2 * start + side) for side in (0, 1))
+    return F.when(goes_left[start], left).otherwise(right)

@@ -5,3 +5,24 @@ an `output` folder, and without it writes to a new folder under `spark.checkpoin
 
 Beside each module, `<module>_sql.py` states the same results in DuckDB SQL for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    names = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmine.operators import gains, selection
 from tillmine.operators.columns import drop_missing, known_value
-from tillmine.operators.counting import count_feature_values
+from tillmine.operators.counting import count_feature_values, count_rows
 from tillmine.operators.tree_reports import validate_depths
 from tillmine.operators.trees import fit_tree
 from tillmine.sources.tables import read_table
@@ -41,8 +41,9 @@ def decision_table_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_table_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a Gini tree of depth 4 for the outcome of a visit."""
-    nodes = fit_tree(*_visits(spark, data_dir), OUTCOME).node_table().frame
-    return nodes.select(
+    visits, features = _visits(spark, data_dir)
+    tree = fit_tree(count_rows(visits, *features, OUTCOME), features, OUTCOME)
+    return tree.node_table().frame.select(
         "node_id", "depth", "feature", "threshold", "n", "impurity", "prediction", "n_correct"
     )
 

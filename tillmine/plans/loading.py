@@ -8,8 +8,9 @@ from tillmine.analyses import readiness, runner
 from tillmine.analyses.features import repair_amounts
 from tillmine.runtime.workspace import new_run_folder
 from tillmine.sources.feed import merge_feed
+from tillmine.sources.inputs import Source
 from tillmine.sources.store import Store
-from tillmine.sources.tables import read_table
+from tillmine.sources.tables import read_table, table_path
 from tillmine.sources.uploads import infer_column_types, load_uploads
 
 
@@ -52,8 +53,9 @@ def purchase_feed_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def run_analyses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all seven analyses, store their tables, and list the rows that each could use."""
-    return runner.run_analyses(
-        read_table(spark, data_dir, "purchases"),
+    return runner.analyse_source(
+        spark,
+        Source(table_path(data_dir, "purchases")),
         output or new_run_folder(spark, "analyses"),
-        categories=read_table(spark, data_dir, "item_categories"),
+        categories=Source(table_path(data_dir, "item_categories")),
     )

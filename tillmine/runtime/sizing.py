@@ -24,6 +24,7 @@ DEFAULT_LIMITS = {BROADCAST_SETTING: 64 << 20, SINGLE_TASK_SETTING: 8 << 20}
 # How many bytes of copied lookup rows one shuffle partition of a salted join may receive.
 SALTED_PARTITION_BYTES = 16 << 20
 FIELD_BYTES = 8
+_TEXT_TYPES = (T.StringType, T.BinaryType)
 
 
 @dataclass(frozen=True)
@@ -79,27 +80,33 @@ def _settled(frame: DataFrame, n_rows: int, n_bytes: int) -> Measured:
 
 def measure(table: DataFrame | Measured) -> Measured:
     """Checkpoint a table and take its size in the same job."""
-    if isinstance(table, Measured):
-        return table
+    return table if isinstance(table, Measured) else measure_with(table)[0]
+
+
+def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]:
+    """`measure` a table, and let that job also compute some aggregates with small results."""
     row_bytes = sum(
-        (_extra_bytes(F.col(field.name), field.dataType) for field in table.schema),
+        (_extra_bytes(field) for field in table.schema if not _is_fixed_width(field.dataType)),
         F.lit(FIELD_BYTES * (len(table.schema) + 1)).cast("long"),
     )
-    size = Observation()
-    frame = checkpoint(
-        table.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes"))
-    )
-    totals = size.get
-    return _settled(frame, totals["n_rows"], totals["n_bytes"] or 0)
+    metrics = [F.count("*"), F.sum(row_bytes), *aggregates]
+    observation = Observation()
+    named = (metric.alias(str(number)) for number, metric in enumerate(metrics))
+    frame = checkpoint(table.observe(observation, *named))
+    observed = observation.get
+    n_rows, n_bytes, *results = (observed[str(number)] for number in range(len(metrics)))
+    return _settled(frame, n_rows, n_bytes or 0), results
+
+
+def _is_fixed_width(data_type: T.DataType) -> bool:
+    return not isinstance(data_type, (*_TEXT_TYPES, T.ArrayType, T.MapType, T.StructType))
 
 
-def _extra_bytes(value: Column, data_type: T.DataType) -> Column | int:
-    """Bytes that a value takes beyond its fixed-width field."""
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return F.zeroifnull(F.octet_length(value))
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        return F.zeroifnull(F.octet_length(value.cast("string"))).cast("long") * 3
-    return 0
+def _extra_bytes(field: T.StructField) -> Column:
+    """Bytes that a value takes beyond its field; a nested one is judged by its text form."""
+    if isinstance(field.dataType, _TEXT_TYPES):
+        return F.zeroifnull(F.octet_length(field.name))
+    return F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))).cast("long") * 3
 
 
 def lookup_join(

@@ -68,6 +68,8 @@ class Store:
         self.path = str(path).rstrip("/")
         self._files = SharedFiles(spark, self.path)
         self.version = self._latest_version() if version is None else version
+        if version and not self._files.exists(_commit_file(version)):
+            raise ValueError(f"{self.path} has no version {version}")
         listed = json.loads(self._files.read(_commit_file(self.version))) if self.version else {}
         self.last_batch_id: int = listed.get("last_batch_id", -1)
         self._tables = {name: _Table(**table) for name, table in listed.get("tables", {}).items()}
@@ -135,7 +137,7 @@ class Store:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise KeyError(f"{self.path} has no table {name!r}; it has {self.names}")
+            raise ValueError(f"{self.path} has no table {name!r}; it has {self.names}")
         return self._tables[name]
 
     def _rows(

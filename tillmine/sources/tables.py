@@ -8,9 +8,14 @@ BATCH_BYTES_SETTING = "spark.tillmine.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be one file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table `<data_dir>/<name>.parquet`."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(
