@@ -18,6 +18,14 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One analysis generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine inputs are small: split files finely, and do not reserve 64 MB for every sort.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "2m",
 }
 
 
@@ -25,7 +33,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session, or start one; without `master`, spark-submit's is used."""
-    builder = SparkSession.builder.appName("tillmine")
+    builder = SparkSession.builder.appName("tillmine").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
