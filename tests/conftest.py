@@ -11,6 +11,8 @@ from hypothesis import HealthCheck, settings
 from tests import awkward_tables
 from tillmine.runtime.session import build_session
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     max_examples=4,
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Test jobs are over before an optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

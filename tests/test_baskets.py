@@ -20,6 +20,7 @@ from tillmine.operators.components import connected_components
 from tillmine.operators.itemsets import adaptive_support, estimate_itemsets, mine_itemsets
 from tillmine.operators.rules import association_rules
 from tillmine.plans import baskets, baskets_sql
+from tillmine.runtime.sizing import local_table
 from tillmine.sources.tables import read_table
 
 SHOP = {
@@ -176,6 +177,16 @@ def test_tiles_and_masks_count_every_pair_once(spark, monkeypatch, min_shared):
     assert_same_rows(found, [(*pair, n) for pair, n in expected.items()])
 
 
+@pytest.mark.parametrize("max_items", [cooccurrence.MAX_ITEMS, 5])
+def test_pairs_among_listed_items_are_counted_with_or_without_masks(spark, monkeypatch, max_items):
+    monkeypatch.setattr(cooccurrence, "MAX_ITEMS", max_items)
+    drawn, listed = random_baskets(150, 90, 12), {f"i{number}" for number in range(70)}
+    items = local_table(spark, zip(listed), "item string")
+    found = cooccurrence.count_pairs_among(basket_lines(receipts(spark, drawn)), items)
+    expected = brute_force.pair_counts([basket & listed for basket in drawn], 1)
+    assert_same_rows(found, [(*way, n) for pair, n in expected.items() for way in (pair, pair[::-1])])
+
+
 def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     """Its 60,000 items would make 1.8 billion pairs."""
     items = spark.range(60_000).select("id", F.col("id").cast("string").alias("item"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import math
+from contextlib import suppress
 from datetime import date
 from fractions import Fraction
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -81,6 +83,19 @@ def test_only_real_days_are_read(spark):
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_the_date_pattern_knows_the_calendar(spark):
+    days = [*product(range(33), range(14), (2023, 2024)), *product([29], [2], range(10_000))]
+
+    def real(day, month, year):
+        with suppress(ValueError):
+            return date(year, month, day)
+
+    for layout in ("{}-{}-{:04}", "{:02}-{:02}-{:04}"):
+        texts = [(layout.format(*day),) for day in days]
+        found = evaluate(spark, texts, "text string", dates.parse_day_month_year("text"))
+        assert found == [real(*day) for day in days]
+
+
 def test_months_have_seasons_and_a_missing_month_has_none(spark):
     months = [(month,) for month in (12, 2, 3, 5, 6, 8, 9, 11, None)]
     found = evaluate(spark, months, "m int", dates.season_of_month("m", retail.SEASONS))

@@ -11,7 +11,7 @@ from tillmine.analyses import Report
 from tillmine.operators.baskets import basket_key, basket_lines
 from tillmine.operators.itemsets import adaptive_support, mine_itemsets
 from tillmine.operators.rules import SIDES, association_rules, sides_as_text, top_rules
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.workspace import scratch_table
 
 MIN_SUPPORT = 0.05
 MIN_CONFIDENCE = 0.4
@@ -56,7 +56,7 @@ def top_rules_by(
 ) -> DataFrame:
     """The strongest rules within each value of `group`; `n_baskets` counts the group's baskets."""
     # Mining reads its lines three times, and a derived group column can be costly to compute.
-    lines = checkpoint(purchases.select(group, basket_key(purchases), "item"))
+    lines = scratch_table(purchases.select(group, basket_key(purchases), "item"))
     itemsets = mine_itemsets(basket_lines(lines, by=group), min_support, by=group)
     return top_rules(association_rules(itemsets, min_confidence), top_k, [group]).select(
         group,

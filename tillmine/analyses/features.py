@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions import retail
-from tillmine.functions.dates import calendar_day, season_of_month
+from tillmine.functions.dates import calendar_month, season_of_month
 from tillmine.functions.lookups import Bands
 from tillmine.functions.numbers import finite
 from tillmine.operators.columns import require_columns
@@ -66,7 +66,7 @@ def with_season(purchases: DataFrame, name: str, seasons: Sequence[str]) -> Data
         return purchases.withColumns(
             {"purchase_month": F.lit(None).cast("int"), name: F.lit(retail.UNKNOWN)}
         )
-    dated = purchases.withColumn("purchase_month", F.month(calendar_day(purchases, "purchase_date")))
+    dated = purchases.withColumn("purchase_month", calendar_month(purchases, "purchase_date"))
     undated = F.when(F.col("purchase_date").isNull(), seasons[-1])
     return dated.withColumn(name, undated.otherwise(season_of_month("purchase_month", seasons)))
 
@@ -75,8 +75,8 @@ def unreadable_dates(purchases: DataFrame) -> DataFrame:
     """The purchases that have a date, but not one that can be read."""
     if "purchase_date" not in purchases.columns:
         return purchases.limit(0)
-    day = calendar_day(purchases, "purchase_date")
-    return purchases.where(F.col("purchase_date").isNotNull() & day.isNull())
+    month = calendar_month(purchases, "purchase_date")
+    return purchases.where(F.col("purchase_date").isNotNull() & month.isNull())
 
 
 def item_volumes(purchases: RowsOrCounts) -> Measured:

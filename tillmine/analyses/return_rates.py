@@ -9,10 +9,10 @@ from tillmine.functions import retail
 from tillmine.functions.lookups import position_in, translate
 from tillmine.functions.numbers import Share, rate, share_at_least
 from tillmine.operators.columns import drop_missing, require_columns
-from tillmine.operators.counting import RowsOrCounts, class_sizes, count_rows
+from tillmine.operators.counting import RowsOrCounts, class_sizes, count_feature_values, count_rows
 from tillmine.operators.ordering import highest, lowest, with_rank
-from tillmine.operators.profiling import outcome_counts
 from tillmine.operators.rules import rule_measures
+from tillmine.runtime.sizing import Measured
 
 LABEL = "will_return"
 BANDS = {"spend_band": ("amount", retail.SPEND_BAND), "rating_band": ("rating", retail.RATING_BAND)}
@@ -34,9 +34,9 @@ def with_bands(rows: DataFrame) -> DataFrame:
 
 def return_rates(
     table: RowsOrCounts, dimensions: tuple[str, ...] = DIMENSIONS, label: str = LABEL
-) -> RowsOrCounts:
+) -> Measured:
     """`(dimension, dimension_value, n, positives, return_rate)` for each non-missing value."""
-    counts = outcome_counts(table, dimensions, F.col(label) == 1)
+    counts = count_feature_values(table, dimensions, positives=F.col(label) == 1)
     rates = counts.frame.toDF("dimension", "dimension_value", "n", "positives")
     return counts.derive(rates.withColumn("return_rate", rate("positives", "n")))
 

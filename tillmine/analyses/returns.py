@@ -33,7 +33,7 @@ from tillmine.operators.moments import column_moments, grouped_moments
 from tillmine.operators.splitting import stratified_split
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, measure
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.store import Store
 
 NUMERIC_FEATURES = ("rating", "amount")
@@ -149,7 +149,7 @@ def analyse_returns(
     spark = purchases.sparkSession
     rated = drop_missing(purchases, NUMERIC_FEATURES)
     if key not in rated.columns:
-        rated = checkpoint(rated.withColumn(key, F.monotonically_increasing_id()))
+        rated = scratch_table(rated.withColumn(key, F.monotonically_increasing_id()))
     mean = mean_amount(rated)
     if label not in rated.columns:
         rated = rated.withColumn(label, retail.likely_to_return(spend_threshold(mean)))

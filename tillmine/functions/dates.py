@@ -10,21 +10,30 @@ from pyspark.sql import types as T
 
 from tillmine.functions import ColumnOrName, as_column
 
-DAY_MONTH_YEAR = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
+# Text such as `9-3-2025` or `09-03-2025` that names a real day. Matching it costs less than half
+# of `try_to_date`, which also raises for days that only the Julian calendar has.
+REAL_DAY = r"""(?x) ^ (?:
+    (?: (?:0?[1-9]|1[0-9]|2[0-8]) - (?:0?[1-9]|1[0-2])  # days that all months have
+      | (?:29|30) - (?:0?[13-9]|1[0-2])                 # days that all but February have
+      | 31 - (?:0?[13578]|1[02])                        # the last day of the long months
+    ) - (?!0000) [0-9]{4}
+  | 29 - 0?2 - (?: [0-9]{2} (?:0[48]|[2468][048]|[13579][26])  # leap years
+                 | (?:0[48]|[2468][048]|[13579][26]) 00 )      # leap centuries
+) \z"""
 SECONDS_PER_DAY = 86_400
 
 
-def parse_day_month_year(column: ColumnOrName) -> Column:
-    """The date that text such as `9-3-2025` names; null unless it is a real calendar day.
+def _parts(text: Column) -> list[Column]:
+    """Year, month and day of text that matches `REAL_DAY`."""
+    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
+    parts = (F.substring_index(text, "-", -1), month, F.substring_index(text, "-", 1))
+    return [part.try_cast("int") for part in parts]
 
-    Casting the reordered parts is faster than `try_to_date`, which also raises for days that
-    only the Julian calendar has.
-    """
+
+def parse_day_month_year(column: ColumnOrName) -> Column:
+    """The date that day-month-year text names; null unless it is a real calendar day."""
     text = as_column(column)
-    day = F.substring_index(text, "-", 1)
-    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
-    year = F.substring_index(text, "-", -1)
-    return F.when(text.rlike(DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
+    return F.when(text.rlike(REAL_DAY), F.make_date(*_parts(text)))
 
 
 def calendar_day(rows: DataFrame, name: str) -> Column:
@@ -37,6 +46,13 @@ def calendar_day(rows: DataFrame, name: str) -> Column:
     return F.col(name).cast("date")
 
 
+def calendar_month(rows: DataFrame, name: str) -> Column:
+    """The month of `calendar_day`; from text it is taken without building the date."""
+    if isinstance(rows.schema[name].dataType, T.StringType):
+        return F.when(F.col(name).rlike(REAL_DAY), _parts(F.col(name))[1])
+    return F.month(calendar_day(rows, name))
+
+
 def season_of_month(month: ColumnOrName, names: Sequence[str]) -> Column:
     """The season of a month, given the four names in order from December-February on."""
     by_month = [names[number % 12 // 3] for number in range(1, 13)]

@@ -47,6 +47,11 @@ def quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
+def single_bit(position: ColumnOrName) -> Column:
+    """The long in which only the bit at `position` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

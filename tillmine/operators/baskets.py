@@ -41,7 +41,7 @@ def collect_baskets(lines: DataFrame) -> DataFrame:
     tasks. The task that assembles it then receives each of its items once.
     """
     distinct = lines.groupBy("basket", "item").agg(F.count("*").alias("n"))
-    return distinct.groupBy("basket").agg(
+    return distinct.repartition("basket").groupBy("basket").agg(
         F.sort_array(F.collect_list("item")).alias("basket_items"),
         F.count("*").cast("int").alias("n_items"),
         F.sum("n").alias("n_rows"),

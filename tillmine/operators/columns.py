@@ -68,18 +68,6 @@ def drop_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(all_known(rows, columns))
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
-    """One row `(feature, feature_value, *keep)` per row and feature, with the value as text.
-
-    This lets one scan and one aggregation serve any number of features. Missing values give no
-    row.
-    """
-    values = [known_value(rows, name).cast("string").alias(name) for name in features]
-    nothing = [F.lit(None).cast("string").alias("nothing")]
-    long = rows.unpivot(list(keep), values or nothing, "feature", "feature_value")
-    return long.where(F.col("feature_value").isNotNull())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -14,16 +14,19 @@ things keep large baskets from deciding the cost:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import Share, fraction_key, share_at_least
+from tillmine.functions.numbers import Share, fraction_key, share_at_least, single_bit
+from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.components import connected_components
 from tillmine.operators.counting import count_rows
 from tillmine.operators.ordering import top_k, with_group_totals, with_rank
 from tillmine.operators.rules import rule_measures
-from tillmine.runtime.sizing import Measured, lookup_join, measure
+from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
+from tillmine.runtime.workspace import scratch_table
 
 # A basket with more items than this is large; each side of a tile has about this many.
 TILE_ITEMS = 64
@@ -47,9 +50,9 @@ def count_cooccurrence(lines: DataFrame, min_shared: int = 2) -> Cooccurrence:
     """Count the baskets of every two items that share at least `min_shared` of them."""
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, but is {min_shared}")
-    distinct = measure(lines.select("basket", "item").distinct())
-    sizes = count_rows(distinct.frame, "basket")
-    tagged = lookup_join(distinct.frame, _large_baskets(sizes), ["basket"])
+    distinct = scratch_table(lines.select("basket", "item").distinct())
+    sizes = count_rows(distinct, "basket")
+    tagged = lookup_join(distinct, _large_baskets(sizes), ["basket"])
     tagged = tagged.fillna({"n_blocks": 1, "bit": 0})
     items = measure(
         tagged.groupBy("item")
@@ -78,12 +81,11 @@ def _large_baskets(sizes: Measured) -> Measured:
     """`(basket, n_blocks, bit)`; the largest basket has the lowest bit, and 0 means no bit."""
     large = measure(sizes.frame.where(F.col("n") > TILE_ITEMS))
     ranked = with_rank(large, "place", [F.desc("n"), "basket"], start=0)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))
     return ranked.derive(
         ranked.frame.select(
             "basket",
             F.ceil(F.col("n") / TILE_ITEMS).cast("int").alias("n_blocks"),
-            F.when(F.col("place") < MASK_BITS, bit).otherwise(0).alias("bit"),
+            F.when(F.col("place") < MASK_BITS, single_bit("place")).otherwise(0).alias("bit"),
         )
     )
 
@@ -102,9 +104,10 @@ def _count_in_tiles(lines: DataFrame) -> DataFrame:
         F.pmod(F.hash("id"), "n_blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
     )
-    tiles = placed.groupBy(
-        "basket", "weight", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
-    ).agg(
+    tile = ("basket", "weight", "low", "high")
+    placed = placed.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
+    gathered = placed.repartition(*tile).groupBy(*tile)
+    tiles = gathered.agg(
         F.collect_list(F.when(block <= partner, F.col("id"))).alias("rows"),
         F.collect_list(F.when(block >= partner, F.col("id"))).alias("columns"),
     )
@@ -118,19 +121,36 @@ def _count_in_tiles(lines: DataFrame) -> DataFrame:
     ).agg(F.sum("weight").alias("n_unmasked"))
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
     """Each row of `Cooccurrence.pairs`, and the same row seen from the other item."""
     names = ("item", "n_item", "other", "n_other")
     swapped = (F.col(old).alias(new) for old, new in zip(names[2:] + names[:2], names))
     return pairs.select(F.inline(F.array(F.struct(*names), F.struct(*swapped))), "n_baskets")
 
 
+def count_pairs_among(lines: DataFrame, items: Measured) -> DataFrame:
+    """`(item, other, n_baskets)` for the listed items that meet in `lines`, in both orders.
+
+    This is for popular items, most of which meet. While they are few, they are counted in masks.
+    """
+    listed = collect_up_to(items.frame, MAX_ITEMS)
+    if listed is None:
+        counts = count_cooccurrence(lookup_join(lines, items, ["item"], "semi"), min_shared=1)
+        return _both_ways(counts.pairs).select("item", "other", "n_baskets")
+    names, shared = [row.item for row in listed], {}
+    if len(names) > 1:
+        masks = basket_masks(lines, {name: bit for bit, name in enumerate(names)})
+        shared = count_in_masks(masks, [list(combinations(range(len(names)), 2))])
+    rows = ((names[a], names[b], n) for pair, n in shared.items() for a, b in (pair, pair[::-1]))
+    return local_table(lines.sparkSession, rows, "item string, other string, n_baskets bigint").frame
+
+
 def item_companions(lines: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """Each item's `k` best companions: by lift, then confidence, then name."""
     counts = count_cooccurrence(lines, min_shared)
     # For one item, lift orders like the share of the companion's baskets, and confidence like
     # the number of shared baskets.
-    keyed = both_ways(counts.pairs).withColumn("_lift", fraction_key("n_baskets", "n_other"))
+    keyed = _both_ways(counts.pairs).withColumn("_lift", fraction_key("n_baskets", "n_other"))
     order = [F.desc("_lift"), F.desc("n_baskets"), "other"]
     best = top_k(keyed, k, "companion_rank", order, ["item"])
     measures = rule_measures("n_baskets", "n_item", "n_other")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName
-from tillmine.operators.columns import drop_missing, feature_values
+from tillmine.operators.columns import drop_missing, known_value
 from tillmine.runtime.sizing import Measured, collect_up_to, measure
 
 # A label with more values than this is an identifier or a measurement, not a set of classes.
@@ -46,12 +46,26 @@ def complete_counts(counts: Measured) -> Measured:
     return counts.derive(drop_missing(counts.frame, counts.frame.columns))
 
 
-def count_feature_values(table: RowsOrCounts, features: Sequence[str], *by: str) -> Measured:
-    """Count `(feature, feature_value, *by)` for all features at once, without missing values."""
+def count_feature_values(
+    table: RowsOrCounts, features: Sequence[str], *by: str, **subsets: Column
+) -> Measured:
+    """Count `(feature, feature_value, *by)` for any number of features in one scan.
+
+    Values become text, and missing ones are left out. Each of the `subsets` adds a column that
+    counts only the rows that meet its condition.
+    """
     rows, weight = weighted(table)
-    long = feature_values(rows, features, *by, weight.alias("_weight"))
-    counts = long.groupBy("feature", "feature_value", *by).agg(F.sum("_weight").alias("n"))
-    return summary_of(table, counts, len(features))
+    weights = {"n": weight, **{k: F.when(test, weight).otherwise(0) for k, test in subsets.items()}}
+    values = F.array(*(known_value(rows, name).cast("string") for name in features))
+    long = rows.select(
+        F.posexplode(values.cast("array<string>")).alias("feature", "feature_value"),
+        *by,
+        *(value.alias(name) for name, value in weights.items()),
+    )
+    groups = long.where(F.col("feature_value").isNotNull()).groupBy("feature", "feature_value", *by)
+    counts = groups.agg(*(F.sum(name).alias(name) for name in weights))
+    names = F.lit(list(features)).cast("array<string>")
+    return summary_of(table, counts.withColumn("feature", F.get(names, "feature")), len(features))
 
 
 def total_rows(counts: Measured) -> int:

@@ -4,9 +4,8 @@ The miner follows count distribution (Agrawal and Shafer 1996):
 
 1. One scan counts the rows of each item. An item with fewer rows than a frequent itemset needs
    baskets is ruled out, which leaves few items however long the catalogue is.
-2. Each remaining item gets a bit, and one shuffle ORs every basket into a fixed-width mask. A hot
-   basket leaves each map task as a single row.
-3. Every task counts the candidate itemsets in its own masks, and only the counts are shuffled.
+2. Each remaining item gets a bit, and one shuffle turns the baskets into masks.
+3. A few passes over the masks count ever larger candidates, several sizes at a time.
 
 Items and candidates are sent to all tasks, so their numbers are checked. Beyond the limits the
 work goes to MLlib's FP-growth, which finds the same itemsets without listing candidates.
@@ -19,29 +18,26 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain, combinations, groupby, islice
+from itertools import combinations, groupby, islice
 from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.lookups import translate
 from tillmine.functions.numbers import Share, exact, quotient
-from tillmine.operators import kernels
 from tillmine.operators.baskets import collect_baskets
+from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.columns import type_name, union_all
 from tillmine.operators.counting import count_rows
 from tillmine.runtime.jobs import cached, run_together
 from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
 
 MAX_GROUPS = 256
-MAX_ITEMS = 1_024
 MAX_CANDIDATES = 500_000
 # Larger itemsets are counted on speculation while a pass has fewer candidates than this.
 LOOKAHEAD_CANDIDATES = 20_000
-WORD_BITS = 64
 
 FEW_BASKETS = 50
 FALLBACK_SUPPORT = Fraction(2, 100)
@@ -182,62 +178,51 @@ class _Miner:
         with the counts, and if the guess was too strict after all, mining starts again from it.
         """
         floors = {group: self.min_count(n * 3 // 4) for group, n in self.estimates.items()}
-        while True:
-            screened = self.item_rows.frame.where(F.col("n") >= translate("_group", floors))
-            kept = collect_up_to(screened.select("_group", "item"), MAX_ITEMS * len(floors))
-            items = sorted({item for _, item in kept or ()})
-            if kept is None or len(items) > MAX_ITEMS:
-                return None
-            group_bits = {group: bit for bit, group in enumerate(floors)}
-            item_bits = {item: bit for bit, item in enumerate(items, len(group_bits))}
-            singles = [(group_bits[group], item_bits[item]) for group, item in kept]
-            with cached(self._masks(group_bits, item_bits)) as masks:
-                counts = self._frequent(masks, [(bit,) for bit in group_bits.values()], singles)
-            if counts is None:
-                return None
-            sizes = {group: counts.pop((bit,)) for group, bit in group_bits.items()}
-            if all(floors[group] <= self.min_count(n) for group, n in sizes.items()):
-                return self._as_table(counts, [*group_bits, *item_bits], sizes), sizes
-            floors = {group: self.min_count(n) for group, n in sizes.items()}
-
-    def _masks(self, group_bits: Mapping[Any, int], item_bits: Mapping[str, int]) -> DataFrame:
-        """One row of mask words per basket, with the bits of its group and its screened items."""
-        numbered = local_table(self.spark, item_bits.items(), "item string, bit int")
-        bits = [F.col("bit"), translate("_group", group_bits).cast("int")]
-        words = []
-        for first in range(0, len(group_bits) + len(item_bits) + 1, WORD_BITS):
-            item_part, group_part = (
-                F.when(
-                    bit.between(first, first + WORD_BITS - 1),
-                    F.call_function("shiftleft", F.lit(1).cast("long"), bit - first),
-                ).otherwise(0)
-                for bit in bits
-            )
-            words.append(F.bit_or(item_part.bitwiseOR(group_part)).alias(f"from_bit_{first}"))
-        baskets = lookup_join(self.lines, numbered, ["item"]).groupBy("_group", "basket")
-        return baskets.agg(*words).drop("_group", "basket")
+        mined = self._count_above(floors)
+        if mined is None:
+            return None
+        needed = {group: self.min_count(n) for group, n in mined[1].items()}
+        was_safe = all(floors[group] <= needed[group] for group in needed)
+        return mined if was_safe else self._count_above(needed)
+
+    def _count_above(self, floors: Mapping[Any, int]) -> tuple[Measured, dict[Any, int]] | None:
+        """Mine among the items that have at least their group's floor of rows."""
+        screened = self.item_rows.frame.where(F.col("n") >= translate("_group", floors))
+        kept = collect_up_to(screened.select("_group", "item"), MAX_ITEMS * len(floors))
+        if kept is None or len(items := sorted({item for _, item in kept})) > MAX_ITEMS:
+            return None
+        if not kept:
+            return self._as_table({}, [], {}), self._group_sizes()
+        group_bits = {group: bit for bit, group in enumerate(floors)}
+        item_bits = {item: bit for bit, item in enumerate(items, len(group_bits))}
+        singles = [(group_bits[group], item_bits[item]) for group, item in kept]
+        with cached(basket_masks(self.lines, item_bits, translate("_group", group_bits))) as masks:
+            counts = self._frequent(masks, [(bit,) for bit in group_bits.values()], singles)
+        if counts is None:
+            return None
+        sizes = {group: counts.pop((bit,)) for group, bit in group_bits.items()}
+        return self._as_table(counts, [*group_bits, *item_bits], sizes), sizes
 
     def _frequent(
         self, masks: DataFrame, groups: list[_Candidate], singles: list[_Candidate]
     ) -> dict[_Candidate, int] | None:
         """The counts of the groups and of all frequent candidates; None if there are too many."""
         found: dict[_Candidate, int] = {}
-        levels = [level for level in (groups, singles) if level]
-        while levels:
-            while len(levels[-1][0]) > 1 and (
-                ahead := _extend(levels[-1], LOOKAHEAD_CANDIDATES - sum(map(len, levels)))
-            ):
+        pending: list[_Candidate] | None = singles
+        while pending:
+            levels = [groups, pending]
+            while ahead := _extend(levels[-1], LOOKAHEAD_CANDIDATES - sum(map(len, levels))):
                 levels.append(ahead)
-            counts = _count_in(masks, levels)
-            found.update((group, counts[group]) for group in groups if group in counts)
-            needed = {group[0]: self.min_count(found[group]) for group in groups}
+            counts = count_in_masks(masks, levels)
+            needed = {group[0]: self.min_count(counts[group]) for group in groups}
             found.update((key, n) for key, n in counts.items() if n >= needed[key[0]])
             largest = [candidate for candidate in levels[-1] if candidate in found]
-            following = _extend(largest, MAX_CANDIDATES - len(found)) if singles else []
-            if following is None:
-                return None
-            levels = [following] if following else []
-        return found
+            pending = _extend(largest, MAX_CANDIDATES - len(found))
+        return None if pending is None else found
+
+    def _group_sizes(self) -> dict[Any, int]:
+        baskets = self.lines.select("_group", "basket").distinct()
+        return dict(baskets.groupBy("_group").count().collect())
 
     def _as_table(
         self, counts: Mapping[_Candidate, int], names: Sequence[Any], sizes: Mapping[Any, int]
@@ -253,8 +238,7 @@ class _Miner:
 
     def grow_patterns(self) -> tuple[Measured, dict[Any, int]]:
         """Mine each group with FP-growth, leaving the itemsets distributed."""
-        distinct = self.lines.select("_group", "basket").distinct()
-        sizes = dict(distinct.groupBy("_group").count().collect())
+        sizes = self._group_sizes()
         return measure(union_all(self._patterns_of(*size) for size in sizes.items())), sizes
 
     def _patterns_of(self, group: Any, n_baskets: int) -> DataFrame:
@@ -289,12 +273,3 @@ def _extend(level: Sequence[_Candidate], limit: int) -> list[_Candidate] | None:
 
     extended = list(islice(supersets(), max(limit, 0) + 1))
     return extended if len(extended) <= limit else None
-
-
-def _count_in(masks: DataFrame, levels: Sequence[Sequence[_Candidate]]) -> dict[_Candidate, int]:
-    """The number of baskets that hold each candidate, from one pass; absent ones are left out."""
-    count = partial(kernels.count_itemsets, [np.array(level, np.int16) for level in levels])
-    partial_counts = masks.mapInArrow(count, "itemset_no bigint, n bigint")
-    numbers, totals = partial_counts.groupBy("itemset_no").sum("n").toArrow().columns
-    candidates = list(chain.from_iterable(levels))
-    return {candidates[number]: n for number, n in zip(numbers.to_pylist(), totals.to_pylist())}

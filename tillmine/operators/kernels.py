@@ -66,36 +66,6 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels, best
 
 
-def _sums_by_label(labels: np.ndarray, rows: Iterable[np.ndarray], k: int) -> np.ndarray:
-    return np.stack([np.bincount(labels, row, k) for row in rows], axis=1)
-
-
-def cluster_sums(
-    center_sets: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's share of a k-means iteration, for several sets of centres at once.
-
-    Input columns are a hash of the point, its weight and its coordinates. For every set and
-    cluster the output has the XOR of the members' hashes, their weight, their summed squared
-    distances and their summed coordinates.
-    """
-    sums = [np.zeros((len(centers), centers.shape[1] + 2)) for centers in center_sets]
-    members = [np.zeros(len(centers), np.int64) for centers in center_sets]
-    for batch in batches:
-        hashes, values = batch.column(0).to_numpy(), _matrix(batch.remove_column(0))
-        weights, points = values[0], values[1:]
-        weighted_points = points * weights
-        for centers, total, fingerprint in zip(center_sets, sums, members):
-            labels, distances = _nearest(points, centers)
-            rows = [weights, distances * weights, *weighted_points]
-            total += _sums_by_label(labels, rows, len(centers))
-            np.bitwise_xor.at(fingerprint, labels, hashes)
-    for set_no, (total, fingerprint) in enumerate(zip(sums, members)):
-        keys = {"set_no": np.full(len(total), set_no), "cluster": np.arange(len(total))}
-        columns = {f"sum_{number}": column for number, column in enumerate(total.T)}
-        yield pa.record_batch({**keys, "members": fingerprint, **columns})
-
-
 def _spread_seeds(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -119,6 +89,7 @@ def try_starts(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """For every input row `(k, start)`, cluster a weighted summary from its own random seeds."""
+    terms = [weights, *(points * weights)]
     for batch in batches:
         for k, start in _matrix(batch).T.tolist():
             centers = _spread_seeds(points, weights, k, np.random.default_rng([seed, k, start]))
@@ -126,7 +97,7 @@ def try_starts(
             for _ in range(max_iterations):
                 labels, distances = _nearest(points, centers)
                 previous, inertia = inertia, (distances * weights).sum()
-                sums = _sums_by_label(labels, [weights, *(points * weights)], len(centers))
+                sums = np.array([np.bincount(labels, term, len(centers)) for term in terms]).T
                 filled = sums[:, 0] > 0
                 centers[filled] = sums[filled, 1:] / sums[filled, :1]
                 if inertia >= previous * (1 - 1e-7):

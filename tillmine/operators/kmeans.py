@@ -58,14 +58,7 @@ class Centers:
         Ties go to the lowest cluster number.
         """
         distances = F.array(*map(self._distance_to, self.points)).cast("array<double>")
-        measured = rows.withColumn("_distances", F.when(all_known(rows, self.features), distances))
-        nearest = F.array_min("_distances")
-        return measured.withColumns(
-            {
-                "cluster_id": (F.array_position("_distances", nearest) - 1).cast("int"),
-                "squared_distance": nearest,
-            }
-        ).drop("_distances")
+        return _with_nearest(rows, F.when(all_known(rows, self.features), distances))
 
     def _distance_to(self, point: Sequence[float]) -> Column:
         axes = zip(self.features, point, self.scales, strict=True)
@@ -73,6 +66,14 @@ class Centers:
         return add_all(gap * gap for gap in gaps)
 
 
+def _with_nearest(rows: DataFrame, distances: Column) -> DataFrame:
+    """Add the first smallest of an array of `distances`, and its position."""
+    nearest = F.array_min("_distances")
+    cluster_id = (F.array_position("_distances", nearest) - 1).cast("int")
+    found = {"cluster_id": cluster_id, "squared_distance": nearest}
+    return rows.withColumn("_distances", distances).withColumns(found).drop("_distances")
+
+
 @dataclass(frozen=True)
 class Cluster:
     """A centre, and the weight, mean and inertia of the rows nearest to it."""
@@ -173,6 +174,13 @@ class _Pass:
     inertias: np.ndarray
     means: np.ndarray
 
+    @classmethod
+    def of(cls, centers: np.ndarray, members: tuple[int, ...], sums: Sequence[list]) -> _Pass:
+        """From each cluster's summed weights, squared distances and coordinates."""
+        weights, inertias, coordinates = np.hsplit(np.array(sums), [1, 2])
+        means = np.divide(coordinates, weights, out=centers.copy(), where=weights > 0)
+        return cls(centers, members, weights.ravel(), inertias.ravel(), means)
+
 
 @dataclass(frozen=True)
 class _Space:
@@ -190,7 +198,7 @@ class _Space:
         return self.moments[0].n
 
     def points(self, rows: DataFrame, weight: Column) -> DataFrame:
-        """`(hash, weight, z_0, z_1, ...)`, as the kernels read them."""
+        """`(hash, weight, z_0, z_1, ...)`; the XOR of hashes stands for a set of points."""
         axes = enumerate(zip(self.features, self.moments))
         return rows.select(
             F.xxhash64(*self.features).alias("hash"),
@@ -262,23 +270,29 @@ def _best_starts(
 
 def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
     """Assign all points to each set of centres; tasks send only their sums per cluster."""
-    names = [f"sum_{number}" for number in range(len(points.columns))]
-    schema = ", ".join(["set_no bigint, cluster bigint, members bigint", *(f"{n} double" for n in names)])
+    axes = [F.col(name) for name in points.columns[2:]]
+    # Shorter sets are padded with repeats, which never win. Centres that come from an array leave
+    # the generated code the same in every pass, so it is compiled once.
+    shape = (max(map(len, center_sets)), len(axes))
+    padded = [np.resize(centers, shape).ravel().tolist() for centers in center_sets]
+    tried = points.select("*", F.posexplode(F.lit(padded)).alias("set_no", "centers"))
+    distances = [
+        add_all(F.pow(z - F.col("centers")[first + axis], 2) for axis, z in enumerate(axes))
+        for first in range(0, len(padded[0]), len(axes))
+    ]
+    sums = [F.sum(F.col("weight") * term) for term in (1, F.col("squared_distance"), *axes)]
     totals = (
-        points.mapInArrow(partial(kernels.cluster_sums, center_sets), schema)
-        .groupBy("set_no", "cluster")
-        .agg(F.bit_xor("members").alias("members"), F.array(*map(F.sum, names)).alias("sums"))
+        _with_nearest(tried, F.array(*distances))
+        .groupBy("set_no", "cluster_id")
+        .agg(F.bit_xor("hash").alias("members"), F.array(*sums).alias("sums"))
         .collect()
     )
-    passes = []
-    for set_no, centers in enumerate(center_sets):
-        clusters = sorted(row for row in totals if row.set_no == set_no)
-        sums = np.array([row.sums for row in clusters])
-        weights = sums[:, :1]
-        means = np.divide(sums[:, 2:], weights, out=centers.copy(), where=weights > 0)
-        members = tuple(row.members for row in clusters)
-        passes.append(_Pass(centers, members, sums[:, 0], sums[:, 1], means))
-    return passes
+    found = {(row.set_no, row.cluster_id): (row.members, row.sums) for row in totals}
+    empty = (0, [0.0] * len(sums))
+    return [
+        _Pass.of(centers, *zip(*(found.get((set_no, n), empty) for n in range(len(centers)))))
+        for set_no, centers in enumerate(center_sets)
+    ]
 
 
 def _iterate(

@@ -8,16 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import percent
-from tillmine.operators.columns import (
-    drop_missing,
-    feature_values,
-    is_numeric,
-    known_value,
-    union_all,
-)
-from tillmine.operators.counting import RowsOrCounts, count_feature_values, summary_of, weighted
+from tillmine.operators.columns import drop_missing, is_numeric, known_value, union_all
+from tillmine.operators.counting import RowsOrCounts, count_feature_values, weighted
 from tillmine.operators.ordering import with_group_totals, with_rank
-from tillmine.runtime.sizing import Measured
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,17 +56,6 @@ def approximate_distinct(
     return groups.agg(n_rows.alias("n_rows"), estimate.alias("n_distinct"))
 
 
-def outcome_counts(table: RowsOrCounts, features: Sequence[str], positive: Column) -> Measured:
-    """`(feature, feature_value, n, positives)` for every non-missing value of each feature."""
-    rows, weight = weighted(table)
-    positives = F.when(positive, weight).otherwise(0)
-    long = feature_values(rows, features, weight.alias("_weight"), positives.alias("_positives"))
-    counts = long.groupBy("feature", "feature_value").agg(
-        F.sum("_weight").alias("n"), F.sum("_positives").alias("positives")
-    )
-    return summary_of(table, counts, len(features))
-
-
 def outcome_overview(table: RowsOrCounts, positive: Column) -> DataFrame:
     """One row `(n, positives, negatives, positive_pct)`, or none for an empty table."""
     rows, weight = weighted(table)

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import Share, fraction_key, share_at_least, wide
+from tillmine.functions.numbers import Share, fraction_key, share_at_least, single_bit, wide
 from tillmine.operators.itemsets import Itemsets
 from tillmine.operators.ordering import top_k, with_rank
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
@@ -39,7 +39,7 @@ def association_rules(itemsets: Itemsets, min_confidence: Share) -> DataFrame:
     result keeps the counts `n_baskets`, `n_antecedents`, `n_consequents` and `all_baskets`.
     """
     table, by = itemsets.table, itemsets.by
-    last_split = F.call_function("shiftleft", F.lit(1).cast("long"), F.size("itemset")) - 2
+    last_split = single_bit(F.size("itemset")) - 2
     splits = table.frame.where(F.size("itemset") > 1).withColumn(
         "_split", F.explode(F.sequence(F.lit(1), last_split))
     )

@@ -10,6 +10,7 @@ from tillmine.analyses.decisions import PURCHASE, RESTOCK, SEASONAL, Decision, R
 from tillmine.functions.numbers import percent
 from tillmine.operators import profiling
 from tillmine.operators.columns import union_all
+from tillmine.operators.counting import count_feature_values
 from tillmine.operators.tree_reports import tree_rules
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, measure
@@ -116,13 +117,11 @@ def outcome_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of positive labels for every feature value of the three decisions."""
-    outcomes = union_all(
-        profiling.outcome_counts(counts, decision.features, decision.is_positive).frame.select(
-            F.lit(decision.name).alias("analysis"), "*"
-        )
-        for decision, counts in _all_counts(spark, data_dir).items()
-    )
-    return outcomes.withColumn("positive_pct", percent("positives", "n"))
+    parts = []
+    for decision, counts in _all_counts(spark, data_dir).items():
+        values = count_feature_values(counts, decision.features, positives=decision.is_positive)
+        parts.append(values.frame.select(F.lit(decision.name).alias("analysis"), "*"))
+    return union_all(parts).withColumn("positive_pct", percent("positives", "n"))
 
 
 def item_restock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: a fraction of the size and faster to scan.
+
+    Use it for tables that are as long as the input. For aggregates a checkpoint starts quicker.
+    """
+    path = new_run_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

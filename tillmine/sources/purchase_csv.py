@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillmine.functions.csv_text import BYTE_ORDER_MARK, present, split_fields, typed
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.workspace import scratch_table
 
 
 class CsvColumn(NamedTuple):
@@ -76,25 +77,21 @@ def read_purchase_csv(
     longer split one file between tasks.
     """
     reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
-    headers = [name.removeprefix(BYTE_ORDER_MARK) for name in reader.csv(path).columns]
+    titles = reader.csv(path).columns
+    headers = [title.removeprefix(BYTE_ORDER_MARK) for title in titles]
     slots = [f"field_{number}" for number in range(len(headers))]
-    schema = reader.csv(path).schema.add("_misfit", "string")
+    # Spark hands over the text of a record whose number of fields differs from the header's.
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*titles, "_misfit")])
     raw = reader.csv(path, schema, columnNameOfCorruptRecord="_misfit", enforceSchema=False)
-    # Stored once, so that every analysis sees the same row numbers and the text is parsed once.
-    records = checkpoint(
-        raw.toDF(*slots, "misfit").select(
-            F.monotonically_increasing_id().alias("row_id"),
-            F.array(*slots).alias("fields"),
-            (F.size(split_fields("misfit")) > len(headers)).alias("too_long"),
-        )
-    )
-    fields = {
-        column: F.col("fields")[headers.index(column.header)] for column in _known_columns(headers)
-    }
-    checked = check_records(records, fields, F.col("too_long"), "row_id", "fields")
+    records = raw.toDF(*slots, "misfit").withColumn("row_id", F.monotonically_increasing_id())
+    fields = {c: F.col(slots[headers.index(c.header)]) for c in _known_columns(headers)}
+    too_long = F.size(split_fields("misfit")) > len(headers)
     is_good = F.col("reason").isNull()
-    accepted = checked.where(is_good).drop("fields", "reason")
-    return accepted, checked.where(~is_good).select("fields", "reason")
+    checked = check_records(records, fields, too_long, "row_id", *slots)
+    # Stored once, so that every analysis sees the same row numbers and the text is parsed once.
+    stored = scratch_table(checked.withColumn("fields", F.when(~is_good, F.array(*slots))).drop(*slots))
+    accepted = stored.where(is_good).drop("fields", "reason")
+    return accepted, stored.where(~is_good).select("fields", "reason")
 
 
 def _known_columns(headers: list[str]) -> list[CsvColumn]:

@@ -14,7 +14,7 @@ from tillmine.functions.csv_text import (
     split_records,
 )
 from tillmine.runtime.sizing import measure
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, check_records
 from tillmine.sources.store import Append, Change, Store
 
@@ -84,7 +84,7 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
         uploads = uploads.join(measure(loaded.select("upload_id")).join_side, "upload_id", "anti")
     is_data, reason = F.col("is_data"), F.col("reason")
     text_if_rejected = F.when(reason.isNotNull(), F.col("record"))
-    checked = checkpoint(check_uploads(uploads).withColumn("record", text_if_rejected))
+    checked = scratch_table(check_uploads(uploads).withColumn("record", text_if_rejected))
     accepted = checked.where(is_data & reason.isNull())
     rejected = checked.where(is_data & reason.isNotNull())
     report = checked.groupBy("upload_id", "recognised").agg(

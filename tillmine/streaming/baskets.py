@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import Share, exact, share_at_least
 from tillmine.operators.baskets import basket_lines, collect_baskets
-from tillmine.operators.cooccurrence import both_ways, count_cooccurrence
+from tillmine.operators.cooccurrence import count_pairs_among
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
+from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
 
@@ -74,12 +75,12 @@ class PairRules(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         spark = batch.sparkSession
-        arrived = measure(batch.distinct())
+        added = scratch_table(batch.distinct())
+        earlier = added.limit(0)
         if self.store.has("lines"):
-            earlier = measure(self.store.read_matching("lines", "basket", arrived)).frame
-            added = measure(arrived.frame.join(earlier, ["basket", "item"], "anti")).frame
-        else:
-            earlier, added = arrived.frame.limit(0), arrived.frame
+            touched = added.select("basket").distinct()
+            earlier = scratch_table(self.store.read_matching("lines", "basket", touched))
+            added = scratch_table(added.join(earlier, ["basket", "item"], "anti"))
         items, all_baskets = run_together(
             spark, lambda: self._item_counts(added), lambda: self._basket_count(earlier, added)
         )
@@ -127,7 +128,4 @@ class PairRules(StreamJob):
 
 
 def _tracked_pairs(lines: DataFrame, items: Measured) -> DataFrame:
-    """`(item, other, n_baskets)` for the tracked items that meet in `lines`, in both orders."""
-    tracked = items.derive(items.frame.where("tracked").select("item"))
-    counts = count_cooccurrence(lookup_join(lines, tracked, ["item"], "semi"), min_shared=1)
-    return both_ways(counts.pairs).select("item", "other", "n_baskets")
+    return count_pairs_among(lines, items.derive(items.frame.where("tracked").select("item")))
