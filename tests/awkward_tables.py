@@ -83,7 +83,9 @@ def _purchase(draw: random.Random, row_id: int) -> dict:
         "customer_id": customer,
         "item": item if customer == 1 else _sometimes(draw, (*ODD_ITEMS, None), item, share=0.15),
         "amount": _sometimes(draw, AMOUNTS, amount),
-        "purchase_date": _sometimes(draw, DATES, f"{draw.randint(1, 28)}-{draw.randint(1, 12)}-2025"),
+        "purchase_date": _sometimes(
+            draw, DATES, f"{draw.randint(1, 28)}-{draw.randint(1, 12)}-2025"
+        ),
         "rating": _sometimes(draw, RATINGS, rating),
         "payment_method": draw.choice(PAYMENTS),
         "will_return": _sometimes(draw, (None, 2, -1), int(draw.uniform(0, 6) < rating), share=0.1),
@@ -166,9 +168,13 @@ def _visits(draw: random.Random) -> pa.Table:
             "card_colour": ("yellow", "white", "green")[tier],
             "store_code": _sometimes(draw, ("S00",), f"S{draw.randrange(40):02d}", share=0.35),
             "currency": "USD",
-            "outcome": _sometimes(draw, ("complained", "bought"), ("browsed", "bought", "Left")[tier]),
+            "outcome": _sometimes(
+                draw, ("complained", "bought"), ("browsed", "bought", "Left")[tier]
+            ),
+        }
+        gappy = {
+            name: _sometimes(draw, (None,), value, share=0.01) for name, value in visit.items()
         }
-        gappy = {name: _sometimes(draw, (None,), value, share=0.01) for name, value in visit.items()}
         visits.append({"visit_id": visit_id, **gappy})
     return pa.Table.from_pylist(visits)
 
@@ -197,6 +203,8 @@ def _store_days(draw: random.Random) -> pa.Table:
             "meter_reading": [4 * 10**15 + draw.randrange(4) + h for h in high],
             "tax_rate": [0.07] * len(high),
             "legacy_score": pa.nulls(len(high), pa.float64()),
-            "high_revenue": pa.array([_sometimes(draw, (None,), h, 0.05) for h in high], pa.int32()),
+            "high_revenue": pa.array(
+                [_sometimes(draw, (None,), h, 0.05) for h in high], pa.int32()
+            ),
         }
     )

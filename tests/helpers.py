@@ -31,7 +31,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
-        return list(zip(result.columns, map(_spark_type, map(str, result.types)))), result.fetchall()
+        types = [_spark_type(str(data_type)) for data_type in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _spark_type(name: str) -> str:
@@ -56,10 +57,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding errors in doubles cannot reorder distinct keys."""
-    exact = [(value is None, repr(value) if isinstance(value, list) else value) for value in row]
-    return [(True, None) if isinstance(v, float) else (gap, v) for gap, v in exact], [
-        f"{value:.6g}" if isinstance(value, float) else "" for value in row
-    ]
+    exact = ["" if isinstance(value, float) else str(value) for value in row]
+    return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
 def _same(value, other) -> bool:

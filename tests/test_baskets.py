@@ -54,11 +54,15 @@ def counts_of(mined):
 def random_baskets(n_baskets, n_items, max_size, seed=0):
     draw = random.Random(seed)
     names, weights = [f"i{n}" for n in range(n_items)], [1 / (n + 3) for n in range(n_items)]
-    return [set(draw.choices(names, weights, k=draw.randint(1, max_size))) for _ in range(n_baskets)]
+    return [
+        set(draw.choices(names, weights, k=draw.randint(1, max_size))) for _ in range(n_baskets)
+    ]
 
 
 def test_the_analysis_finds_rules_with_several_consequents(spark):
-    report = analyse_baskets(receipts(spark, [items for items, n in SHOP.items() for _ in range(n)]))
+    report = analyse_baskets(
+        receipts(spark, [items for items, n in SHOP.items() for _ in range(n)])
+    )
     assert report.rows_used == 204
     assert report.tables["overview"].collect() == [(204, 111, 14)]
     assert report.tables["itemsets"].count() == 18
@@ -105,7 +109,12 @@ def test_adaptive_support(spark, requested, n_baskets, used):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"LOOKAHEAD_CANDIDATES": 0}, {"MAX_ITEMS": 3}, {"LOOKAHEAD_CANDIDATES": 0, "MAX_CANDIDATES": 99}],
+    [
+        {},
+        {"LOOKAHEAD_CANDIDATES": 0},
+        {"MAX_ITEMS": 3},
+        {"LOOKAHEAD_CANDIDATES": 0, "MAX_CANDIDATES": 99},
+    ],
     ids=["counting", "level by level", "too many items", "too many candidates"],
 )
 def test_every_way_of_mining_finds_the_same_itemsets(spark, monkeypatch, limits):
@@ -127,7 +136,9 @@ def test_groups_are_mined_at_their_own_thresholds(spark, monkeypatch, max_items)
         "scattered": [{str(number)} for number in range(30)],
     }
     lines = [(g, n, item) for g, drawn in groups.items() for n, b in enumerate(drawn) for item in b]
-    mined = mine_itemsets(spark.createDataFrame(lines, "g string, basket int, item string"), 0.1, "g")
+    mined = mine_itemsets(
+        spark.createDataFrame(lines, "g string, basket int, item string"), 0.1, "g"
+    )
     expected = [
         (group, list(itemset), n, len(drawn))
         for group, drawn in groups.items()
@@ -155,7 +166,9 @@ def test_few_receipts_are_mined_whole_and_many_by_a_sample(spark, sample_dir):
     _, exact = run_sql(sample_dir, baskets_sql.RECEIPT_ITEMSETS_SQL)
     assert_same_rows(baskets.approx_frequent_itemsets(spark, sample_dir), exact)
 
-    sampled = estimate_itemsets(basket_lines(read_table(spark, sample_dir, "basket_lines")), 0.01, 3000)
+    sampled = estimate_itemsets(
+        basket_lines(read_table(spark, sample_dir, "basket_lines")), 0.01, 3000
+    )
     (size,) = sampled.sizes
     assert size.n_baskets == pytest.approx(3000, rel=0.15)
     counts = counts_of(sampled)
@@ -184,13 +197,17 @@ def test_pairs_among_listed_items_are_counted_with_or_without_masks(spark, monke
     items = local_table(spark, zip(listed), "item string")
     found = cooccurrence.count_pairs_among(basket_lines(receipts(spark, drawn)), items)
     expected = brute_force.pair_counts([basket & listed for basket in drawn], 1)
-    assert_same_rows(found, [(*way, n) for pair, n in expected.items() for way in (pair, pair[::-1])])
+    assert_same_rows(
+        found, [(*way, n) for pair, n in expected.items() for way in (pair, pair[::-1])]
+    )
 
 
 def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     """Its 60,000 items would make 1.8 billion pairs."""
     items = spark.range(60_000).select("id", F.col("id").cast("string").alias("item"))
-    lines = items.select(F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))).alias("basket"), "item")
+    lines = items.select(
+        F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))).alias("basket"), "item"
+    )
     companions = cooccurrence.item_companions(lines)
     partner = F.col("item").cast("long").bitwiseXOR(1) == F.col("companion").cast("long")
     assert companions.groupBy(partner, "n_baskets").count().collect() == [(True, 2, 60_000)]

@@ -10,7 +10,8 @@ from tillmine.operators.columns import MissingColumnsError
 from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
 
-EXPORT = """Customer Reference ID,Item Purchased,Purchase Amount (USD),Review Rating,Purchase Amount (USD
+EXPORT = """\
+Customer Reference ID,Item Purchased,Purchase Amount (USD),Review Rating,Purchase Amount (USD
 1,Hat,,4.5,20
 1,Scarf,,4,30
 2,Hat,,2,900
@@ -35,7 +36,9 @@ def test_analysing_a_csv_file_twice_doubles_nothing(spark, export, tmp_path, cap
     assert "no_rows" in capsys.readouterr().out
     assert Store(spark, output / "basket").read("rules").count() == 2
 
-    assert main([*request, "--repair-amounts", "--set", "basket.top_k=1", "--set", "segment.k=2"]) == 0
+    assert main(
+        [*request, "--repair-amounts", "--set", "basket.top_k=1", "--set", "segment.k=2"]
+    ) == 0
     assert "no_rows" not in capsys.readouterr().out
     assert Store(spark, output / "basket").read("rules").count() == 1
     assert Store(spark, output / "segment").read("profiles").count() == 2

@@ -34,7 +34,9 @@ def test_without_ties_the_neighbour_estimate_is_exact(any_scale_spark, monkeypat
     labels = np.repeat([0, 1, 2, 3], [120, 70, 3, 2])
     values = np.random.default_rng(3).normal(labels, 0.7) * 1000
     found = estimates(any_scale_spark, {"x": [*values, 0.5]}, [*labels, 9])
-    assert found["x"] == pytest.approx(brute_force.neighbour_information(values, labels, 1), abs=1e-7)
+    assert found["x"] == pytest.approx(
+        brute_force.neighbour_information(values, labels, 1), abs=1e-7
+    )
 
 
 def test_with_ties_the_neighbour_estimate_is_the_mean_over_noise(spark):
@@ -47,7 +49,9 @@ def test_with_ties_the_neighbour_estimate_is_the_mean_over_noise(spark):
         "few ties": np.rint(spread * 60),
         "one hot value": np.where(random.random(300) < 0.4, 0.5, spread),
     }
-    expected = {name: brute_force.neighbour_information(x, labels, 300) for name, x in features.items()}
+    expected = {
+        name: brute_force.neighbour_information(x, labels, 300) for name, x in features.items()
+    }
     assert estimates(spark, features, labels) == pytest.approx(expected, abs=0.005)
 
 
@@ -56,7 +60,9 @@ def test_the_neighbour_query_ranks_the_filled_and_coded_factors(spark, awkward_d
     _, items, payments, amounts, _, labels = zip(*rows)
     codes = [np.unique(texts, return_inverse=True)[1] for texts in (items, payments)]
     factors = dict(zip(("item", "payment_method", "amount"), (*codes, amounts)))
-    found = reviews.review_mutual_information_knn(spark, awkward_dir).orderBy("factor_rank").collect()
+    found = reviews.review_mutual_information_knn(spark, awkward_dir).orderBy(
+        "factor_rank"
+    ).collect()
     scores = [row.mutual_information for row in found]
     assert len(found) == 3 and scores == sorted(scores, reverse=True)
     for factor, n, information, _ in found:
@@ -65,7 +71,9 @@ def test_the_neighbour_query_ranks_the_filled_and_coded_factors(spark, awkward_d
 
 
 def test_a_huge_offset_does_not_change_a_correlation(spark):
-    base = spark.range(50).select((F.col("id") % 7).alias("x"), (F.col("id") % 7 > 2).cast("int").alias("y"))
+    base = spark.range(50).select(
+        (F.col("id") % 7).alias("x"), (F.col("id") % 7 > 2).cast("int").alias("y")
+    )
     shifted = base.withColumns({"up": F.col("x") + 9 * 10**18, "down": F.col("x") - 9 * 10**18})
     found = correlation_rank(shifted, "y").orderBy("feature_rank").collect()
     expected = np.corrcoef(np.array(base.collect()).T)[0, 1]

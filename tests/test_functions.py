@@ -105,14 +105,18 @@ def test_months_have_seasons_and_a_missing_month_has_none(spark):
 def test_ratios_round_half_to_even_exactly(spark):
     rows = [(part, whole) for whole in (16, 80, 2000, 4000) for part in range(17)]
     rows += [(5 * 10**8 + 1, 10**12), (5 * 10**8, 10**12)]
-    found = evaluate(spark, rows, "a long, b long", numbers.rate("a", "b"), numbers.percent("a", "b"))
+    found = evaluate(
+        spark, rows, "a long, b long", numbers.rate("a", "b"), numbers.percent("a", "b")
+    )
     shares = [Fraction(*row) for row in rows]
     assert found == [(float(round(share, 3)), float(round(100 * share, 1))) for share in shares]
 
 
 def test_a_share_exactly_on_its_threshold_meets_it(spark):
     rows = [(7, 100), (7 * 10**14 - 1, 10**16)]
-    assert evaluate(spark, rows, "a long, b long", numbers.share_at_least("a", "b", 0.07)) == [True, False]
+    assert evaluate(spark, rows, "a long, b long", numbers.share_at_least("a", "b", 0.07)) == [
+        True, False
+    ]
 
 
 def test_fraction_keys_separate_what_doubles_merge(spark):
@@ -140,12 +144,16 @@ def test_digamma_has_its_known_values(spark):
 
 def test_impurities(spark):
     measures = [impurity("counts", "n", name) for name in ("entropy", "gini")]
-    mixed, pure = evaluate(spark, [([9, 5], 14), ([0, 3], 3)], "counts array<int>, n int", *measures)
+    mixed, pure = evaluate(
+        spark, [([9, 5], 14), ([0, 3], 3)], "counts array<int>, n int", *measures
+    )
     assert mixed == pytest.approx((0.940286, 0.459184), abs=1e-6)
     assert repr(pure) == "(0.0, 0.0)"
 
 
-RECORDS = st.lists(st.lists(st.text('a ,"\r\n\xe9', max_size=5), min_size=1, max_size=4), max_size=5)
+RECORDS = st.lists(
+    st.lists(st.text('a ,"\r\n\xe9', max_size=5), min_size=1, max_size=4), max_size=5
+)
 
 
 @given(st.lists(st.tuples(RECORDS, st.sampled_from(["\n", "\r\n"])), min_size=30, max_size=30))

@@ -42,7 +42,9 @@ def test_dropping_rows_counts_non_finite_numbers_as_missing(gappy):
 
 
 def test_filling_gaps(gappy):
-    filled = imputation.fill_constants(imputation.fill_median(gappy, "x"), {"text": "?", "other": 0})
+    filled = imputation.fill_constants(
+        imputation.fill_median(gappy, "x"), {"text": "?", "other": 0}
+    )
     assert [row.x for row in filled.collect()] == [1, 2, 4, 10, 3, 3, 3]
     assert [row.text for row in filled.collect()][:3] == ["a", "?", ""]
     assert imputation.median_or_zero(gappy.where("text >= 'c'"), "x") == 0
@@ -59,7 +61,9 @@ def test_quantiles_interpolate_like_numpy(any_scale_spark, values):
 
 def test_merged_moments_equal_those_of_all_rows(spark):
     values = 1e9 + np.random.default_rng(0).normal(size=90)
-    table = spark.createDataFrame([(n % 4, float(x)) for n, x in enumerate(values)], "g int, x double")
+    table = spark.createDataFrame(
+        [(n % 4, float(x)) for n, x in enumerate(values)], "g int, x double"
+    )
     merged = pooled(grouped_moments(table, ["x"], ["g"]).values(), ["x"])["x"]
     assert (merged.n, merged.mean) == (90, pytest.approx(values.mean(), rel=1e-15))
     assert merged.variance == pytest.approx(values.var(), rel=1e-6)
@@ -151,7 +155,10 @@ def test_sketched_customer_counts_are_close(spark, sample_dir):
         """SELECT item, [count(*), count(DISTINCT customer_id)] FROM purchases
         WHERE item IS NOT NULL AND customer_id IS NOT NULL GROUP BY item""",
     )
-    found = {item: sizes for item, *sizes in preparation.approx_item_customers(spark, sample_dir).collect()}
+    found = {
+        item: sizes
+        for item, *sizes in preparation.approx_item_customers(spark, sample_dir).collect()
+    }
     assert found == {item: [n, pytest.approx(d, rel=0.05, abs=2)] for item, (n, d) in exact}
 
 

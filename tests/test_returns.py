@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import STATEMENTS, assert_same_rows, run_sql
-from tillmine.analyses.returns import (
+from tillmine.analyses.return_models import (
     ReturnModel,
-    analyse_returns,
     fit_probability_tables,
     training_rows,
     with_return_label,
 )
+from tillmine.analyses.returns import analyse_returns
 from tillmine.operators.bayes import GaussianBayes, cross_validate
 from tillmine.operators.counting import count_rows
 from tillmine.operators.metrics import classification_metrics, confusion_matrix
@@ -38,7 +38,8 @@ def coded_rows(data_dir, table, label):
         f"""SELECT row_id, label, rating, amount, dense_rank() OVER (ORDER BY item),
             dense_rank() OVER (ORDER BY payment_method)
         FROM (SELECT *, {label} AS label FROM {table} WHERE isfinite(rating) AND isfinite(amount))
-        WHERE item IS NOT NULL AND payment_method IS NOT NULL AND label IN (0, 1) ORDER BY row_id""",
+        WHERE item IS NOT NULL AND payment_method IS NOT NULL AND label IN (0, 1)
+        ORDER BY row_id""",
     )
     matrix = np.array(rows)
     return matrix[:, 0], matrix[:, 1], matrix[:, 2:]
@@ -63,7 +64,9 @@ def test_the_gaussian_model_agrees_with_mllib(spark, small_dir):
 
 
 def test_ties_and_single_classes(spark):
-    twins = spark.createDataFrame([(1.0, "b"), (3.0, "b"), (1.0, "a"), (3.0, "a")], "x double, y string")
+    twins = spark.createDataFrame(
+        [(1.0, "b"), (3.0, "b"), (1.0, "a"), (3.0, "a")], "x double, y string"
+    )
     for rows, verdict in ((twins, ("a", 0.5)), (twins.where("y = 'a'"), ("a", 0.0))):
         scored = GaussianBayes.fit(rows, ["x"], "y").score(twins, positive="b")
         assert set(scored.select("predicted", "probability").collect()) == {verdict}
@@ -77,7 +80,9 @@ def test_a_fold_is_never_predicted_from_its_own_rows(spark):
 
 
 def test_probability_tables_tell_zero_from_unseen_from_missing(spark):
-    train = [("Hat", "Cash", 4.0, 9.0, 1), ("Hat", "Cash", 4.0, 9.0, 1), ("Cap", "Cash", 2.0, 5.0, 0)]
+    train = [
+        ("Hat", "Cash", 4.0, 9.0, 1), ("Hat", "Cash", 4.0, 9.0, 1), ("Cap", "Cash", 2.0, 5.0, 0)
+    ]
     asked = [(item, "Cash", 1.0, 1.0, None) for item in ("Hat", "Scarf", None)]
     model = fit_probability_tables(spark.createDataFrame(train, SCHEMA))
     scores = model.score(spark.createDataFrame(asked, SCHEMA), (0, 1))
@@ -89,7 +94,8 @@ def test_probability_tables_tell_zero_from_unseen_from_missing(spark):
 
 def test_a_recorded_label_is_kept(spark):
     rows = spark.createDataFrame([("Hat", "Cash", 5.0, 9.0, 0)], SCHEMA)
-    assert with_return_label(rows) is rows
+    assert with_return_label(rows).first().will_return == 0
+    assert with_return_label(rows.drop("will_return")).first().will_return == 1
 
 
 def test_a_stored_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path):
@@ -115,9 +121,13 @@ def test_held_out_predictions_follow_from_the_training_rows(request, spark, data
 
     store = Store(spark, tmp_path)
     cells = Counter(zip(labels[test], expected))
-    matrix = [(actual, predicted, cells[actual, predicted]) for actual in (0, 1) for predicted in (0, 1)]
+    matrix = [
+        (actual, predicted, cells[actual, predicted]) for actual in (0, 1) for predicted in (0, 1)
+    ]
     assert_same_rows(store.read("confusion_matrix"), matrix)
-    assert store.read("summary").first().accuracy == pytest.approx((labels[test] == expected).mean())
+    assert store.read("summary").first().accuracy == pytest.approx(
+        (labels[test] == expected).mean()
+    )
     assert dict(store.read("priors").select("will_return", "n").collect()) == Counter(labels)
     for table, query in {
         "category_probabilities": "return_category_probabilities",

@@ -27,7 +27,9 @@ def test_a_few_rows_of_long_text_do_not_count_as_small(spark):
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, large_scale_spark):
     for session, is_broadcast in ((spark, True), (large_scale_spark, False)):
         rows = session.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
-        joined = lookup_join(rows, local_table(session, [(1, "one")], "key int, name string"), ["key"])
+        joined = lookup_join(
+            rows, local_table(session, [(1, "one")], "key int, name string"), ["key"]
+        )
         assert_same_rows(joined, [(1, "one"), (1, "one"), (2, None), (None, None)])
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 

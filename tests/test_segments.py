@@ -65,7 +65,9 @@ def test_the_elbow_curve_is_exact_and_as_low_as_plain_kmeans(spark, data_dir, po
 def test_profiles_describe_the_stored_assignments(spark, data_dir, points, tmp_path):
     profiles = sorted(segments.segment_analysis(spark, data_dir, str(tmp_path)).collect())
     distances = distances_to(points, [(row.center_amount, row.center_rating) for row in profiles])
-    stored = dict(Store(spark, tmp_path).read("assignments").groupBy("cluster_id").count().collect())
+    stored = dict(
+        Store(spark, tmp_path).read("assignments").groupBy("cluster_id").count().collect()
+    )
     for row in profiles:
         own = distances.argmin(axis=1) == row.cluster_id
         mean = points[own].mean(axis=0)
@@ -95,7 +97,9 @@ def test_customer_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
 def test_a_huge_outlier_does_not_blur_the_other_clusters(spark):
     amounts = [center + step / 10 for center in (10, 50, 90) for step in range(10)] + [1e10]
     fit = fit_kmeans(table_of(spark, [(amount, 3) for amount in amounts]), FEATURES, [4])[4]
-    assert [amount for amount, _ in fit.centers.points] == pytest.approx([10.45, 50.45, 90.45, 1e10])
+    assert [amount for amount, _ in fit.centers.points] == pytest.approx(
+        [10.45, 50.45, 90.45, 1e10]
+    )
 
 
 def test_a_coarse_summary_is_made_up_for_on_the_rows(spark, monkeypatch):

@@ -90,7 +90,11 @@ def test_a_till_export_is_typed_by_its_header(spark, tmp_path, multi_line):
     assert accepted.columns == ["row_id", "item", "purchase_date", "rating", "amount_stray"]
     assert_same_rows(
         accepted.drop("row_id"),
-        [('Belt 42", wide', "1-2-2025", 4.5, 12.5), (" Hat", "pending", None, None), (None, None, 3.0, None)],
+        [
+            ('Belt 42", wide', "1-2-2025", 4.5, 12.5),
+            (" Hat", "pending", None, None),
+            (None, None, 3.0, None),
+        ],
     )
     assert sorted(row.reason for row in rejected.collect()) == ["bad_number", "too_long"]
 
@@ -117,7 +121,9 @@ def test_files_are_loaded_once_each_by_their_own_header(spark, tmp_path):
         store = load_uploads(read_upload_files(spark, str(inbox)), Store(spark, tmp_path / "store"))
         loaded = store.read("purchases").select("item", "purchase_date", "rating")
         assert_same_rows(loaded, [("Hat", date(2025, 2, 1), None), ("Two\nlines", None, 5.0)])
-        assert_same_rows(store.read("rejected").drop("upload_id"), [(2, "Cap,30-2-2025", "bad_date")])
+        assert_same_rows(
+            store.read("rejected").drop("upload_id"), [(2, "Cap,30-2-2025", "bad_date")]
+        )
         assert store.read("load_report").count() == 2
 
 
@@ -128,7 +134,9 @@ def test_the_feed_may_be_merged_in_parts_in_any_order_and_again(spark, awkward_d
     for order, (first, second) in enumerate([(late, early), (early, late)]):
         merge_feed(purchases, first, Store(spark, tmp_path / str(order)))
         for part in (second, feed):
-            assert_same_rows(merge_feed(purchases, part, Store(spark, tmp_path / str(order))), expected)
+            assert_same_rows(
+                merge_feed(purchases, part, Store(spark, tmp_path / str(order))), expected
+            )
 
 
 def test_repair_keeps_other_columns_and_is_done_after_one_go(spark, awkward_dir, tmp_path):

@@ -63,9 +63,10 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch
     inbox.run(spark, name)
     inbox.deliver(rows.take(second))
     for stop in (stop_before_commit, stop_after_commit):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(SharedFiles, "publish", stop)
+        monkeypatch.setattr(SharedFiles, "publish", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             inbox.run(spark, name)
+    monkeypatch.undo()
     inbox.deliver(rows.take(third))
     assert_same_rows(inbox.run(spark, name), run_sql(inbox.data_dir, STATEMENTS[name])[1])
     if name == "stream_upload_load":
@@ -97,15 +98,15 @@ def test_segments_follow_new_behaviour_and_forget_old(spark, tmp_path):
     def loyal_segment_after(first_id, day, amount):
         received = datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(days=day)
         message = {"received_at": received, "amount": amount, "rating": 5.0}
-        inbox.deliver(pa.Table.from_pylist([{"message_id": first_id + n, **message} for n in range(10)]))
+        inbox.deliver(
+            pa.Table.from_pylist([{"message_id": first_id + n, **message} for n in range(10)])
+        )
         segments = sorted(inbox.run(spark, "stream_segment_learning").collect())
         assert [segment.drift > 0 for segment in segments] == [False, True, False, False]
-        return segments[1]
-
-    equal_parts = loyal_segment_after(0, day=0, amount=60.0)
-    assert (equal_parts.avg_amount, equal_parts.weight, equal_parts.segment_type) == (40, 20, "loyal")
-    assert loyal_segment_after(0, day=0, amount=60.0) == equal_parts
-    month_later = loyal_segment_after(10, day=30, amount=160.0)
-    assert (month_later.avg_amount, month_later.weight, month_later.segment_type) == (100, 20, "vip")
-    late = loyal_segment_after(20, day=0, amount=50.0)
-    assert (late.avg_amount, late.weight, late.n_messages) == (90, 25, 30)
+        loyal = segments[1]
+        return loyal.avg_amount, loyal.weight, loyal.n_messages, loyal.segment_type
+
+    assert loyal_segment_after(0, day=0, amount=60.0) == (40, 20, 10, "loyal")
+    assert loyal_segment_after(0, day=0, amount=60.0) == (40, 20, 10, "loyal"), "redelivered"
+    assert loyal_segment_after(10, day=30, amount=160.0) == (100, 20, 20, "vip"), "a half-life on"
+    assert loyal_segment_after(20, day=0, amount=50.0) == (90, 25, 30, "vip"), "late"

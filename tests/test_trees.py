@@ -49,7 +49,9 @@ def test_leaves_that_predict_alike_are_kept_apart(spark):
     tree = tree_of(spark, rows)
     assert splits_of(tree) == {1: ("first", 0.5)}
     assert tree.train_accuracy == 0.75
-    assert_same_rows(tree_rules(tree), [(2, ["a"], ["x"], 10, 0, 90.0), (3, ["b"], ["x"], 10, 0, 60.0)])
+    assert_same_rows(
+        tree_rules(tree), [(2, ["a"], ["x"], 10, 0, 90.0), (3, ["b"], ["x"], 10, 0, 60.0)]
+    )
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
@@ -84,7 +86,9 @@ def test_growth_limits(spark):
 
 
 def test_equally_popular_items_all_have_low_volume(spark):
-    volumes = features.item_volumes(spark.createDataFrame([("Hat",), ("Cap",), (None,)], "item string"))
+    volumes = features.item_volumes(
+        spark.createDataFrame([("Hat",), ("Cap",), (None,)], "item string")
+    )
     assert_same_rows(volumes.frame, [("Hat", 1, "Low"), ("Cap", 1, "Low")])
 
 

@@ -155,8 +155,8 @@ def seasonal_counts(purchases: DataFrame, categories: Categories = None) -> Meas
 
 def analyse_restock(purchases: DataFrame, max_depth: int = MAX_DEPTH) -> Report:
     """Should we restock? Tables as in `report_decision`, and `unreadable_dates`."""
-    set_aside = features.unreadable_dates(purchases)
-    return report_decision(RESTOCK, restock_counts(purchases), max_depth, unreadable_dates=set_aside)
+    counts, set_aside = restock_counts(purchases), features.unreadable_dates(purchases)
+    return report_decision(RESTOCK, counts, max_depth, unreadable_dates=set_aside)
 
 
 def analyse_purchases(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -47,11 +48,7 @@ def with_category(purchases: DataFrame, name: str, categories: Categories = None
     if categories is None:
         pairs = [(item, kind) for kind, items in retail.ITEMS_BY_CATEGORY.items() for item in items]
         categories = local_table(purchases.sparkSession, pairs, "item string, category string")
-    renamed = ["item", F.col("category").alias("_category")]
-    if isinstance(categories, Measured):
-        lookup = categories.derive(categories.frame.select(*renamed))
-    else:
-        lookup = categories.select(*renamed)
+    lookup = categories.select("item", F.col("category").alias("_category"))
     category = F.coalesce("_category", F.lit(retail.DEFAULT_CATEGORY))
     return lookup_join(purchases, lookup, ["item"]).withColumn(name, category).drop("_category")
 
@@ -80,12 +77,11 @@ def unreadable_dates(purchases: DataFrame) -> DataFrame:
 
 
 def item_volumes(purchases: RowsOrCounts) -> Measured:
-    """`(item, item_rows, sales_volume)`, with the levels cut so that each has a third of the rows."""
-    counts = complete_counts(count_rows(purchases, "item"))
-    counts = counts.derive(counts.frame.withColumn("item_rows", F.col("n")))
+    """`(item, item_rows, sales_volume)`, cut so that each level has about a third of the rows."""
+    counts = complete_counts(count_rows(purchases, "item")).with_columns(item_rows=F.col("n"))
     cuts = quantile_values(counts, "item_rows", VOLUME_PERCENTILES) or (0, 0)
-    volume = Bands((0, *cuts, float("inf")), retail.LEVELS).of("item_rows")
-    return counts.derive(counts.frame.select("item", "item_rows", volume.alias("sales_volume")))
+    volume = Bands((0, *cuts, math.inf), retail.LEVELS).of("item_rows")
+    return counts.select("item", "item_rows", volume.alias("sales_volume"))
 
 
 def with_restock_conditions(purchases: DataFrame) -> DataFrame:
@@ -105,7 +101,8 @@ def with_restock_label(conditions: DataFrame, volumes: Measured) -> DataFrame:
 
 def restock_features(purchases: DataFrame, volumes: Measured | None = None) -> DataFrame:
     """Add all restock features and the label; pass `volumes` to rate items by another table."""
-    return with_restock_label(with_restock_conditions(purchases), volumes or item_volumes(purchases))
+    volumes = volumes or item_volumes(purchases)
+    return with_restock_label(with_restock_conditions(purchases), volumes)
 
 
 def purchase_features(purchases: DataFrame, categories: Categories = None) -> DataFrame:
@@ -123,7 +120,10 @@ def purchase_features(purchases: DataFrame, categories: Categories = None) -> Da
 def seasonal_features(purchases: DataFrame, categories: Categories = None) -> DataFrame:
     """Add category, price level, customer segment, time period and the `seasonal_trend` label."""
     described = with_category(purchases, "product_category", categories).withColumns(
-        {"price_level": retail.PRICE_LEVEL.of("amount"), "customer_segment": retail.customer_segment()}
+        {
+            "price_level": retail.PRICE_LEVEL.of("amount"),
+            "customer_segment": retail.customer_segment(),
+        }
     )
     dated = with_season(described, "time_period", retail.TIME_PERIODS)
     return dated.withColumn("seasonal_trend", retail.seasonal_trend())

@@ -24,7 +24,8 @@ GROWTH_RATE = 0.7
 def labelled_rows(purchases: DataFrame, label: str = LABEL) -> DataFrame:
     """The purchases with a rating, an amount and a label of 0 or 1."""
     require_columns(purchases, ["rating", "amount", label], "return analysis")
-    return drop_missing(purchases, ["rating", "amount"]).where(F.col(label).isin(0, 1))
+    usable = drop_missing(purchases, ["rating", "amount"]).where(F.col(label).isin(0, 1))
+    return usable.withColumn(label, F.col(label).cast("int"))
 
 
 def with_bands(rows: DataFrame) -> DataFrame:

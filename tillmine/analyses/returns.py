@@ -1,144 +1,51 @@
-"""Will the buyer come back: the label, return rates, advice, and the naive Bayes models."""
+"""Will the buyer come back: train and test the return model, and report what goes with it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.analyses import Report
-from tillmine.analyses.return_rates import (
-    DIMENSIONS,
-    LABEL,
-    labelled_rows,
-    return_advice,
-    return_insights,
-    with_bands,
+from tillmine.analyses import Report, return_rates
+from tillmine.analyses.return_models import (
+    FEATURES,
+    NUMERIC_FEATURES,
+    ReturnModel,
+    mean_amount,
+    spend_threshold,
 )
-from tillmine.functions import retail
+from tillmine.functions.retail import likely_to_return
 from tillmine.operators.bayes import (
     CategoryShares,
     GaussianBayes,
-    MixedBayes,
     class_moments_table,
     moments_by_class,
 )
-from tillmine.operators.columns import all_known, drop_missing, is_numeric, require_columns, type_name
+from tillmine.operators.columns import all_known, drop_missing, is_numeric, require_columns
 from tillmine.operators.counting import class_sizes, count_feature_values, count_rows
 from tillmine.operators.encoding import Codebook
 from tillmine.operators.metrics import classification_metrics, confusion_matrix
-from tillmine.operators.moments import column_moments, grouped_moments
+from tillmine.operators.moments import grouped_moments
 from tillmine.operators.splitting import stratified_split
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, measure
 from tillmine.runtime.workspace import scratch_table
-from tillmine.sources.store import Store
 
-NUMERIC_FEATURES = ("rating", "amount")
-TEXT_FEATURES = ("item", "payment_method")
-FEATURES = (*NUMERIC_FEATURES, *TEXT_FEATURES)
-# Without a recorded label, a satisfied buyer who spends this share of the mean is taken to return.
-SPEND_FACTOR = 0.8
-
-
-def mean_amount(purchases: DataFrame) -> float | None:
-    """The mean of all finite amounts; None if there are none."""
-    amounts = column_moments(purchases, ["amount"])["amount"]
-    return amounts.mean if amounts.n else None
-
-
-def spend_threshold(mean: float | None) -> Column:
-    """The amount from which the fallback rule expects a satisfied buyer to return."""
-    return F.lit(mean).cast("double") * SPEND_FACTOR
-
-
-def with_return_label(purchases: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add the label by the fallback rule, with its `amount_threshold`, unless there is one."""
-    if label in purchases.columns:
-        return purchases
-    require_columns(purchases, NUMERIC_FEATURES, "return label")
-    threshold = spend_threshold(mean_amount(purchases))
-    return purchases.withColumns(
-        {label: retail.likely_to_return(threshold), "amount_threshold": threshold}
-    )
-
-
-def fallback_rule_outcomes(purchases: DataFrame) -> Measured:
-    """Counts of the recorded label as `actual` against the fallback rule's as `predicted`."""
-    rows = labelled_rows(purchases)
-    predicted = retail.likely_to_return(spend_threshold(mean_amount(rows)))
-    return count_rows(rows, F.col(LABEL).alias("actual"), predicted.alias("predicted"))
-
-
-def training_rows(purchases: DataFrame) -> DataFrame:
-    """The labelled purchases that have all four features."""
-    require_columns(purchases, [*FEATURES, LABEL], "return model")
-    return drop_missing(labelled_rows(purchases), TEXT_FEATURES)
-
-
-@dataclass(frozen=True)
-class ReturnModel:
-    """Gaussian naive Bayes for returning buyers, with the codes that it was trained on."""
-
-    codebook: Codebook
-    bayes: GaussianBayes
-
-    @classmethod
-    def fit(cls, purchases: DataFrame) -> ReturnModel:
-        """Train on all of `training_rows`."""
-        rows = training_rows(purchases)
-        codebook = Codebook.fit(rows, TEXT_FEATURES)
-        return cls(codebook, GaussianBayes.fit(codebook.encode(rows), FEATURES, LABEL))
-
-    @classmethod
-    def load(cls, store: Store) -> ReturnModel:
-        """Restore the model from a store to which its `tables` were committed."""
-        codebook = Codebook.load(store.read("model_codes"), TEXT_FEATURES)
-        return cls(codebook, GaussianBayes.load(store.read("model")))
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The parameters with their scaling as `model`, and the `model_codes`."""
-        codes = self.codebook.table.frame
-        return {"model": self.bayes.table(codes.sparkSession), "model_codes": codes}
-
-    def score(self, purchases: DataFrame, key: str) -> DataFrame:
-        """`(key, predicted, return_probability)`; both null for a gap or an unknown text."""
-        scored = self.bayes.score(self.codebook.encode(purchases), positive=1)
-        return scored.select(key, "predicted", F.col("probability").alias("return_probability"))
-
-
-def category_shares(purchases: DataFrame) -> CategoryShares:
-    """The probability table of the text features."""
-    contingency = count_feature_values(training_rows(purchases), TEXT_FEATURES, LABEL)
-    one_feature = contingency.derive(contingency.frame.where(F.col("feature") == TEXT_FEATURES[0]))
-    return CategoryShares.of(contingency, LABEL, class_sizes(one_feature, LABEL))
-
-
-def numeric_moments(purchases: DataFrame) -> dict:
-    """The moments of the numeric features in each class."""
-    groups = grouped_moments(training_rows(purchases), NUMERIC_FEATURES, [LABEL])
-    return moments_by_class(groups, NUMERIC_FEATURES)
-
-
-def fit_probability_tables(purchases: DataFrame) -> MixedBayes:
-    """The model that scores from the probability tables of all of `training_rows`."""
-    shares, moments = run_together(
-        purchases.sparkSession, lambda: category_shares(purchases), lambda: numeric_moments(purchases)
-    )
-    return MixedBayes(TEXT_FEATURES, shares, moments)
+# The summary's name for each (actual, predicted) pair.
+CONFUSION_CELLS = {"true_neg": (0, 0), "false_pos": (0, 1), "false_neg": (1, 0), "true_pos": (1, 1)}
 
 
 def analyse_returns(
     purchases: DataFrame,
-    label: str = LABEL,
+    label: str = return_rates.LABEL,
     features: Sequence[str] = FEATURES,
     test_share: float = 0.2,
     seed: int = 42,
     key: str = "row_id",
 ) -> Report:
-    """Train and test the return model, and report what goes with returning.
+    """Train Gaussian naive Bayes on part of the purchases and test it on the rest.
 
     The label is derived by the fallback rule only if the table has no such column, and a table
     without the unique `key` has its rows numbered first. Tables: `predictions`, a `summary` with
@@ -147,77 +54,100 @@ def analyse_returns(
     """
     require_columns(purchases, {*FEATURES, *features}, "return analysis")
     spark = purchases.sparkSession
-    rated = drop_missing(purchases, NUMERIC_FEATURES)
-    if key not in rated.columns:
-        rated = scratch_table(rated.withColumn(key, F.monotonically_increasing_id()))
-    mean = mean_amount(rated)
-    if label not in rated.columns:
-        rated = rated.withColumn(label, retail.likely_to_return(spend_threshold(mean)))
-    rows = labelled_rows(rated, label)
-    texts = [name for name in features if not is_numeric(rows, name)]
-    is_complete = all_known(rows, features)
-
-    (rates, contingency, codebook), split = run_together(
+    rows, mean = _labelled(purchases, label, key)
+    counts, split = run_together(
         spark,
-        lambda: _count_categories(rows, texts, label, is_complete),
-        lambda: stratified_split(rows.where(is_complete), label, key, test_share, seed),
+        lambda: _CategoryCounts.of(rows, features, label),
+        lambda: stratified_split(drop_missing(rows, features), label, key, test_share, seed),
     )
-    coded, label_type = codebook.encode(split), type_name(rows, label)
+
+    # One pass gives the moments of the training rows and, merged, those of all rows.
+    coded = counts.codebook.encode(split)
     moments = grouped_moments(coded, features, ["is_test", label])
-    training = {group: found for group, found in moments.items() if not group[0]}
-    bayes = GaussianBayes.from_moments(moments_by_class(training, features), features, label, label_type)
-    predictions = coded.select(
-        key,
-        F.col(label).alias("actual"),
-        "is_test",
-        F.when(F.col("is_test"), bayes.prediction()).alias("predicted"),
-    )
-    outcomes = count_rows(predictions.where("is_test"), "actual", "predicted")
+    training = {value: found for (is_test, value), found in moments.items() if not is_test}
+    bayes = GaussianBayes.from_moments(training, features, label, "int")
+    numbers = moments_by_class(moments, [name for name in features if is_numeric(rows, name)])
 
-    sizes = {value: found[features[0]].n for value, found in moments_by_class(moments, features).items()}
-    numbers = moments_by_class(moments, [name for name in features if name not in texts])
-    n_rows = sum(sizes.values())
-    priors = [(value, n, n / n_rows) for value, n in sizes.items()]
+    predicted = F.when(F.col("is_test"), bayes.prediction()).alias("predicted")
+    predictions = coded.select(key, F.col(label).alias("actual"), "is_test", predicted)
+    outcomes = count_rows(predictions.where("is_test"), "actual", "predicted")
     tables = {
         "predictions": predictions,
-        "summary": _summary(outcomes, mean, n_rows, sizes.get(1, 0)),
+        "summary": _summary(outcomes, mean, counts.class_sizes),
         "confusion_matrix": confusion_matrix(outcomes),
-        **ReturnModel(codebook, bayes).tables(),
-        "priors": local_table(spark, priors, f"{label} {label_type}, n bigint, prior_share double").frame,
-        "category_probabilities": CategoryShares.of(contingency, label, sizes).table(),
-        "class_moments": class_moments_table(spark, numbers, label, label_type),
-        "return_rates": rates,
-        "advice": return_advice(rates),
+        "class_moments": class_moments_table(spark, numbers, label, "int"),
+        **ReturnModel(counts.codebook, bayes).tables(),
+        **counts.tables(),
     }
-    return Report(n_rows, tables)
-
-
-def _count_categories(
-    rows: DataFrame, texts: Sequence[str], label: str, is_complete: Column
-) -> tuple[DataFrame, Measured, Codebook]:
-    """The return rates, the text features' contingency table and their codes, from one scan."""
-    dimensions = dict.fromkeys([*DIMENSIONS, *texts])
-    cells = count_rows(with_bands(rows), *dimensions, label, is_complete.alias("_complete"))
-    contingency = count_feature_values(cells.derive(cells.frame.where("_complete")), texts, label)
-    rates, codebook = run_together(
-        rows.sparkSession,
-        lambda: measure(return_insights(cells, label)).frame,
-        lambda: Codebook.of_contingency(contingency, texts),
-    )
-    return rates, contingency, codebook
+    return Report(sum(counts.class_sizes.values()), tables)
+
 
+def _labelled(purchases: DataFrame, label: str, key: str) -> tuple[DataFrame, float | None]:
+    """The rated purchases with a key and a label of 0 or 1, and the mean of all rated amounts."""
+    rated = drop_missing(purchases, NUMERIC_FEATURES)
+    if key not in rated.columns:
+        rated = scratch_table(rated.withColumn(key, F.monotonically_increasing_id()))
+    mean = mean_amount(rated)
+    if label not in rated.columns:
+        rated = rated.withColumn(label, likely_to_return(spend_threshold(mean)))
+    return return_rates.labelled_rows(rated, label), mean
+
+
+@dataclass(frozen=True)
+class _CategoryCounts:
+    """All that the analysis takes from counts of categories; one scan serves it."""
+
+    label: str
+    class_sizes: dict[int, int]
+    contingency: Measured
+    codebook: Codebook
+    rates: DataFrame
 
-def _summary(outcomes: Measured, mean: float | None, n_rows: int, n_positive: int) -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], label: str) -> _CategoryCounts:
+        texts = [name for name in features if not is_numeric(rows, name)]
+        columns = [*dict.fromkeys([*return_rates.DIMENSIONS, *texts]), label]
+        has_features = all_known(rows, features).alias("_complete")
+        cells = count_rows(return_rates.with_bands(rows), *columns, has_features)
+        complete = cells.where("_complete")
+        contingency = count_feature_values(complete, texts, label)
+        sizes, codebook, rates = run_together(
+            rows.sparkSession,
+            lambda: class_sizes(complete, label),
+            lambda: Codebook.of_contingency(contingency, texts),
+            lambda: measure(return_rates.return_insights(cells, label)).frame,
+        )
+        return cls(label, sizes, contingency, codebook, rates)
+
+    def tables(self) -> dict[str, DataFrame]:
+        total = sum(self.class_sizes.values())
+        priors = local_table(
+            self.rates.sparkSession,
+            [(value, n, n / total) for value, n in self.class_sizes.items()],
+            f"{self.label} int, n bigint, prior_share double",
+        )
+        shares = CategoryShares.of(self.contingency, self.label, self.class_sizes)
+        return {
+            "priors": priors.frame,
+            "category_probabilities": shares.table(),
+            "return_rates": self.rates,
+            "advice": return_rates.return_advice(self.rates),
+        }
+
+
+def _summary(outcomes: Measured, mean: float | None, sizes: dict[int, int]) -> DataFrame:
     """One row of sizes, confusion counts and metrics; none if no row could be predicted."""
-    scored = outcomes.derive(drop_missing(outcomes.frame, ["predicted"]))
+    scored = outcomes.where(F.col("predicted").isNotNull())
     cells = {(actual, predicted): n for actual, predicted, n in scored.frame.collect()}
-    names = {"true_neg": (0, 0), "false_pos": (0, 1), "false_neg": (1, 0), "true_pos": (1, 1)}
-    metrics = classification_metrics(scored)
+    counts = {
+        "n": sum(sizes.values()),
+        "n_positive": sizes.get(1, 0),
+        "n_test": sum(cells.values()),
+        **{name: cells.get(cell, 0) for name, cell in CONFUSION_CELLS.items()},
+    }
+    metrics = classification_metrics(scored).drop("n")
     return metrics.select(
         F.lit(mean).cast("double").alias("mean_amount"),
-        F.lit(n_rows).cast("long").alias("n"),
-        F.lit(n_positive).cast("long").alias("n_positive"),
-        metrics["n"].alias("n_test"),
-        *(F.lit(cells.get(cell, 0)).cast("long").alias(name) for name, cell in names.items()),
-        *metrics.columns[1:],
+        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
+        "*",
     )

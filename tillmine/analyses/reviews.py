@@ -34,7 +34,8 @@ DECILES = tuple(range(10, 100, 10))
 def _rated(purchases: DataFrame) -> DataFrame:
     """The purchases that have a rating, with its label and without gaps in the text factors."""
     require_columns(purchases, ["rating"], "review analysis")
-    rated = drop_missing(purchases, ["rating"]).withColumn(LABEL, retail.flag(retail.is_good_review()))
+    is_high = retail.flag(retail.is_good_review())
+    rated = drop_missing(purchases, ["rating"]).withColumn(LABEL, is_high)
     texts = [name for name in TEXT_FACTORS if name in purchases.columns]
     return assert_filled(fill_constants(rated, dict.fromkeys(texts, retail.UNKNOWN)), texts)
 
@@ -128,7 +129,8 @@ class ReviewCounts:
             raise ValueError(f"Unknown method {method!r}; choose from {', '.join(estimators)}")
         scores = estimators[method]().where(F.col("feature").isin(list(self.factors)))
         ranked = rank_features(scores, self.factors, {"factor_rank": "mutual_information"})
-        return ranked.select(F.col("feature").alias("factor"), "n", "mutual_information", "factor_rank")
+        factor = F.col("feature").alias("factor")
+        return ranked.select(factor, "n", "mutual_information", "factor_rank")
 
     def _from_bins(self) -> DataFrame:
         cuts = quantile_values(self.amounts, "amount", DECILES)

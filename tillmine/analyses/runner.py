@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.analyses import Report, baskets, decisions, returns, reviews, segments
 from tillmine.analyses.features import repair_amounts
@@ -61,7 +61,8 @@ def check_request(names: Sequence[str], settings: Settings) -> None:
         known = ANALYSES[name].defaults
         if unknown := sorted(set(options) - set(known)):
             raise ValueError(
-                f"The {name} analysis has no setting {', '.join(unknown)}; it has {', '.join(known)}"
+                f"The {name} analysis has no setting {', '.join(unknown)}; "
+                f"it has {', '.join(known)}"
             )
 
 

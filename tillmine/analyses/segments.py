@@ -78,7 +78,8 @@ def elbow_table(spark: SparkSession, fits: Mapping[int, Clustering]) -> DataFram
         if fit.n
     ]
     schema = (
-        "k int, n bigint, inertia double, center_amounts array<double>, center_ratings array<double>"
+        "k int, n bigint, inertia double, "
+        "center_amounts array<double>, center_ratings array<double>"
     )
     return local_table(spark, rows, schema).frame
 
@@ -90,7 +91,8 @@ def customer_means(purchases: DataFrame) -> DataFrame:
     means = (
         zero_within(F.avg(name), 10.0**-MEAN_DECIMALS).alias(f"avg_{name}") for name in FEATURES
     )
-    return drop_missing(purchases, needed).groupBy("customer_id").agg(F.count("*").alias("n"), *means)
+    customers = drop_missing(purchases, needed).groupBy("customer_id")
+    return customers.agg(F.count("*").alias("n"), *means)
 
 
 def cluster_customers(purchases: DataFrame, k: int = N_SEGMENTS, seed: int = 42) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -51,5 +52,5 @@ class Bands:
         value = as_column(column)
         band = F.when(value <= self.edges[0], None)
         for upper, label in zip(self.edges[1:], self.labels):
-            band = band.when(value < upper if upper == float("inf") else value <= upper, label)
+            band = band.when(value < upper if upper == math.inf else value <= upper, label)
         return band

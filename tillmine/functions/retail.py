@@ -86,7 +86,8 @@ def is_good_review(rating: ColumnOrName = "rating") -> Column:
 
 def demand_tier(rating: ColumnOrName = "rating") -> Column:
     """Customer demand as ratings show it: High from 4, Medium from 3, else Low."""
-    return F.when(is_good_review(rating), "High").when(finite(rating) >= 3, "Medium").otherwise("Low")
+    tier = F.when(is_good_review(rating), "High").when(finite(rating) >= 3, "Medium")
+    return tier.otherwise("Low")
 
 
 def customer_type(will_return: ColumnOrName = "will_return") -> Column:

@@ -31,7 +31,9 @@ def basket_lines(
     groups = [by] if by else []
     require_columns(rows, [*groups, key, item], "basket analysis")
     known = drop_missing(rows, [*groups, key, item])
-    return known.select(*groups, F.col(key).alias("basket"), F.col(item).cast("string").alias("item"))
+    return known.select(
+        *groups, F.col(key).alias("basket"), F.col(item).cast("string").alias("item")
+    )
 
 
 def collect_baskets(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,7 @@ UNSEEN_VALUE_PROBABILITY = 0.01
 SMALLEST_SCORE = 1e-300
 
 
-@dataclass(frozen=True)
-class Gaussian:
+class Gaussian(NamedTuple):
     """One feature in one class: how it is standardised, and its normal distribution after that."""
 
     label: Any
@@ -49,7 +48,7 @@ class GaussianBayes:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> GaussianBayes:
         """Fit scaling and model in one pass over rows without missing values."""
-        by_class = {key: found for (key,), found in grouped_moments(rows, features, [label]).items()}
+        by_class = moments_by_class(grouped_moments(rows, features, [label]), features)
         return cls.from_moments(by_class, features, label, type_name(rows, label))
 
     @classmethod
@@ -93,8 +92,8 @@ class GaussianBayes:
             "scale_deviation double, n bigint, prior_share double, class_mean double, "
             "class_variance double"
         )
-        rows = [tuple(vars(gaussian).values()) for gaussian in self.parameters]
-        return local_table(spark, rows, schema).frame.withColumn("class_mean", zero_within("class_mean"))
+        table = local_table(spark, self.parameters, schema).frame
+        return table.withColumn("class_mean", zero_within("class_mean"))
 
     @property
     def features(self) -> list[str]:
@@ -151,7 +150,10 @@ def _best_class(scores: Mapping[Any, Column]) -> Column:
     """The first class with the highest score; null if the scores are."""
     if not scores:
         return F.lit(None)
-    ranked = [F.struct((-score).alias("loss"), F.lit(c).alias("class")) for c, score in scores.items()]
+    ranked = [
+        F.struct((-score).alias("loss"), F.lit(value).alias("class"))
+        for value, score in scores.items()
+    ]
     best = F.array_min(F.array(*ranked))
     return F.when(best["loss"].isNotNull(), best["class"])
 
@@ -177,9 +179,10 @@ def cross_validate(rows: DataFrame, features: Sequence[str], label: str, fold: C
     paired = lookup_join(folded, local_table(rows.sparkSession, models, schema), ["fold"], "inner")
     scores = {f"_score_{n}": _log_score(features, F.col("_terms")[n]) for n in range(len(classes))}
     predicted = _best_class(dict(zip(classes, map(F.col, scores)))).cast(label_type)
-    outcomes = count_rows(
-        paired.withColumns(scores), "fold", F.col(label).alias("actual"), predicted.alias("predicted")
+    scored = paired.withColumns(scores).withColumns(
+        {"actual": F.col(label), "predicted": predicted}
     )
+    outcomes = count_rows(scored, "fold", "actual", "predicted")
     n_rows = pooled(moments.values(), features)[features[0]].n
     metrics = classification_metrics(outcomes, by=["fold"]).withColumnRenamed("n", "n_test")
     return metrics.select("fold", (n_rows - F.col("n_test")).alias("n_train"), *metrics.columns[1:])

@@ -34,8 +34,8 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    has_smaller = F.bool_or(F.col("root") < F.col("node"))
-    nodes = _both_directions(edges).groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("inner"))
+    is_inner = F.bool_or(F.col("root") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_directions(edges).groupBy("node").agg(is_inner.alias("inner"))
     return nodes.where("inner").isEmpty()
 
 

@@ -60,7 +60,7 @@ def count_cooccurrence(lines: DataFrame, min_shared: int = 2) -> Cooccurrence:
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    common = items.derive(items.frame.where(F.col("n_item") >= min_shared))
+    common = items.where(F.col("n_item") >= min_shared)
     n_larger = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
     needed = lookup_join(tagged, common, ["item"], "inner").where(
         (F.col("bit") == 0) | (n_larger >= min_shared - 1)
@@ -72,7 +72,7 @@ def count_cooccurrence(lines: DataFrame, min_shared: int = 2) -> Cooccurrence:
     pairs = named.select("item", "n_item", "other", "n_other", shared.alias("n_baskets"))
     return Cooccurrence(
         pairs.where(F.col("n_baskets") >= min_shared),
-        items.derive(items.frame.select("item", "n_item")),
+        items.select("item", "n_item"),
         sizes.n_rows,
     )
 
@@ -104,9 +104,9 @@ def _count_in_tiles(lines: DataFrame) -> DataFrame:
         F.pmod(F.hash("id"), "n_blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
     )
-    tile = ("basket", "weight", "low", "high")
-    placed = placed.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-    gathered = placed.repartition(*tile).groupBy(*tile)
+    sides = {"low": F.least(block, partner), "high": F.greatest(block, partner)}
+    tile = ("basket", "weight", *sides)
+    gathered = placed.withColumns(sides).repartition(*tile).groupBy(*tile)
     tiles = gathered.agg(
         F.collect_list(F.when(block <= partner, F.col("id"))).alias("rows"),
         F.collect_list(F.when(block >= partner, F.col("id"))).alias("columns"),
@@ -142,7 +142,8 @@ def count_pairs_among(lines: DataFrame, items: Measured) -> DataFrame:
         masks = basket_masks(lines, {name: bit for bit, name in enumerate(names)})
         shared = count_in_masks(masks, [list(combinations(range(len(names)), 2))])
     rows = ((names[a], names[b], n) for pair, n in shared.items() for a, b in (pair, pair[::-1]))
-    return local_table(lines.sparkSession, rows, "item string, other string, n_baskets bigint").frame
+    schema = "item string, other string, n_baskets bigint"
+    return local_table(lines.sparkSession, rows, schema).frame
 
 
 def item_companions(lines: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:

@@ -82,9 +82,10 @@ class Itemsets:
 
     def overview(self) -> DataFrame:
         """One row `(n_rows, n_baskets, n_items)` about the input."""
-        totals = [sum(size.n_rows for size in self.sizes), sum(size.n_baskets for size in self.sizes)]
+        n_rows = sum(size.n_rows for size in self.sizes)
+        totals = (n_rows, sum(size.n_baskets for size in self.sizes), self.n_items)
         schema = "n_rows bigint, n_baskets bigint, n_items bigint"
-        return local_table(self.table.frame.sparkSession, [(*totals, self.n_items)], schema).frame
+        return local_table(self.table.frame.sparkSession, [totals], schema).frame
 
 
 def _supports_by_size(requested: Share) -> tuple[Fraction, Fraction]:
@@ -109,7 +110,8 @@ def adaptive_support_column(requested: Share, n_baskets: Column) -> Column:
 
     def if_within_reach(support: Fraction) -> Column:
         needed = F.greatest(F.lit(2), quotient(n_baskets * support.numerator, support.denominator))
-        return F.when(5 * needed <= 4 * n_baskets, float(support)).otherwise(float(FALLBACK_SUPPORT))
+        within_reach = 5 * needed <= 4 * n_baskets
+        return F.when(within_reach, float(support)).otherwise(float(FALLBACK_SUPPORT))
 
     for_few, for_many = map(if_within_reach, _supports_by_size(requested))
     return F.when(n_baskets < FEW_BASKETS, for_few).otherwise(for_many)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillmine.functions.numbers import add_all
 from tillmine.operators import kernels
 from tillmine.operators.columns import all_known, drop_missing
-from tillmine.operators.moments import column_moments, z_score
+from tillmine.operators.moments import Moments, column_moments, z_score
 from tillmine.runtime.jobs import cached
 from tillmine.runtime.sizing import local_table
 
@@ -108,7 +108,7 @@ class Clustering:
         return sum(cluster.inertia for cluster in self.clusters)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """`(cluster_id, n, inertia, center_<feature>..., avg_<feature>...)` of non-empty clusters."""
+        """The non-empty clusters: `(cluster_id, n, inertia, center_<feature>, avg_<feature>)`."""
         rows = [
             (number, round(cluster.weight), cluster.inertia, *cluster.center, *cluster.mean)
             for number, cluster in enumerate(self.clusters)
@@ -181,13 +181,20 @@ class _Pass:
         means = np.divide(coordinates, weights, out=centers.copy(), where=weights > 0)
         return cls(centers, members, weights.ravel(), inertias.ravel(), means)
 
+    def is_still(self, tolerance: float | None) -> bool:
+        """Whether the next move is within `tolerance` and would leave the centres in order."""
+        if tolerance is None or np.square(self.means - self.centers).sum() > tolerance:
+            return False
+        now, after = (np.lexsort(points.T[::-1]) for points in (self.centers, self.means))
+        return np.array_equal(now, after)
+
 
 @dataclass(frozen=True)
 class _Space:
     """Converts between original and standardised units."""
 
     features: tuple[str, ...]
-    moments: tuple
+    moments: tuple[Moments, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> _Space:
@@ -212,7 +219,7 @@ class _Space:
         return (np.array(points, float) - means) / scales * [m.variance > 0 for m in self.moments]
 
     def original(self, point: np.ndarray) -> tuple[float, ...]:
-        """A point in original units, without the last digits that the round trip disturbs."""
+        """A point in original units, without the last digits that the conversion disturbs."""
         return tuple(float(f"{m.mean + z * m.scale:.14g}") for z, m in zip(point, self.moments))
 
     def clusters(self, fit: _Pass) -> list[Cluster]:
@@ -302,12 +309,8 @@ def _iterate(
 
     A set has settled when its clusters keep their members or, given a `tolerance`, hardly move.
     """
-
-    def is_still(found: _Pass) -> bool:
-        return tolerance is not None and np.square(found.means - found.centers).sum() <= tolerance
-
     latest = _one_pass(points, starts)
-    moving = [number for number, found in enumerate(latest) if not is_still(found)]
+    moving = [number for number, found in enumerate(latest) if not found.is_still(tolerance)]
     for _ in range(max_iterations - 1):
         if not moving:
             break
@@ -317,6 +320,7 @@ def _iterate(
         moving = [
             number
             for number in moving
-            if latest[number].members != before[number].members and not is_still(latest[number])
+            if latest[number].members != before[number].members
+            and not latest[number].is_still(tolerance)
         ]
     return latest

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmine.functions.lookups import translate
-from tillmine.functions.numbers import add_all, digamma, quotient
+from tillmine.functions.numbers import SCORE_DECIMALS, add_all, digamma, quotient
 from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.sizing import Measured, measure
 
@@ -51,17 +51,17 @@ def neighbour_information(
         *kept, (digamma("k") - digamma("n") + digamma("n_equal")).alias("digamma_m")
     )
     reaches = _reaches(cells.frame, label, neighbours)
-    sparse = _with_mean_digamma(_rows_around(reaches, cells.frame, label)).select(*kept, "digamma_m")
+    sparse = _with_mean_digamma(_rows_around(reaches, cells.frame, label))
 
     by_class = (
-        crowded.unionByName(sparse)
+        crowded.unionByName(sparse.select(*crowded.columns))
         .groupBy("feature", label, "k")
         .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("digamma_m")).alias("digamma_m"))
     )
     terms = F.col("n") * (digamma("k") - digamma("n")) - F.col("digamma_m")
     totals = by_class.groupBy("feature").agg(F.sum("n").alias("n"), F.sum(terms).alias("terms"))
-    estimate = digamma("n") + F.col("terms") / F.col("n")
-    return totals.select("feature", "n", F.greatest(estimate, F.lit(0.0)).alias("mutual_information"))
+    estimate = F.round(digamma("n") + F.col("terms") / F.col("n"), SCORE_DECIMALS)
+    return totals.withColumn("mutual_information", F.greatest(estimate, F.lit(0.0))).drop("terms")
 
 
 def _reaches(cells: DataFrame, label: str, neighbours: int) -> DataFrame:

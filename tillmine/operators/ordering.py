@@ -103,7 +103,8 @@ def with_group_totals(
     table: DataFrame | Measured, totals: Mapping[str, ColumnOrName], within: Sequence[str]
 ) -> Measured:
     """Add, under each name in `totals`, a sum over all rows of the row's group."""
-    return with_group_aggregates(table, {name: F.sum(term) for name, term in totals.items()}, within)
+    sums = {name: F.sum(term) for name, term in totals.items()}
+    return with_group_aggregates(table, sums, within)
 
 
 def top_k(

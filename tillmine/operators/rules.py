@@ -123,7 +123,7 @@ def _baskets_holding(
         .agg(F.collect_set("item").alias("_held"))
         .withColumn("_anchor", F.explode("_held"))
     )
-    anchored = patterns.derive(patterns.frame.withColumn("_anchor", F.col(itemset)[0]))
+    anchored = patterns.with_columns(_anchor=F.col(itemset)[0])
     tried = lookup_join(held, anchored, ["_anchor"], "inner")
     return tried.where(F.forall(itemset, lambda item: F.array_contains("_held", item)))
 
@@ -139,7 +139,8 @@ def recommend(lines: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     )
     ranked = with_rank(offers, "_place", [F.desc("_strength"), "item", "antecedents"])
     ranked = measure(ranked.frame.drop("_strength"))
-    matches = _baskets_holding(lines, ranked, "antecedents", F.array_append("antecedents", F.col("item")))
+    mentioned = F.array_append("antecedents", F.col("item"))
+    matches = _baskets_holding(lines, ranked, "antecedents", mentioned)
     best = (
         matches.where(~F.array_contains("_held", F.col("item")))
         .groupBy("basket", "item")

@@ -141,7 +141,7 @@ def select_core_attributes(
 def _conditional_entropies(
     counts: DataFrame, chosen: Sequence[str], trials: Sequence[Column], label: str, n_rows: int
 ) -> list[tuple[float, int]]:
-    """For the chosen features and each trial one: the label's entropy given them, and their cells."""
+    """Per trial feature added to the chosen: the label's remaining entropy, and the cell count."""
     cell = ["_trial", "_value", *chosen]
     n = F.col("n")
     cells = (

@@ -48,7 +48,8 @@ def stratified_split(
     drawn = labelled.select(*strata, bucket, draw.alias("_draw"), F.col(key).alias("_key"))
     candidates = lookup_join(drawn, last_buckets, [*strata, "_bucket"], "inner")
     ranked = with_running_totals(candidates, {"_place": F.lit(1)}, ["_draw", "_key"], strata)
-    cutoffs = ranked.frame.where(F.col("_place") == F.col("_wanted")).select(*strata, "_draw", "_key")
+    last_taken = ranked.frame.where(F.col("_place") == F.col("_wanted"))
+    cutoffs = last_taken.select(*strata, "_draw", "_key")
     if strata:
         marked = lookup_join(labelled, ranked.summarize(cutoffs), strata)
     else:

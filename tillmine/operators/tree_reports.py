@@ -73,7 +73,7 @@ def validate_depths(
     complete = drop_missing(rows, [*features, label])
     counts = count_rows(complete, *features, label, is_test.alias("_is_test"))
     codebook = Codebook.fit(counts, features)
-    train, test = counts.derive(counts.frame.where(~F.col("_is_test"))), counts.frame.where("_is_test")
+    train, test = counts.where(~F.col("_is_test")), counts.frame.where("_is_test")
 
     def scores_of(criterion: str) -> list[tuple]:
         tree = fit_tree(train, features, label, criterion, max_depth, codebook=codebook)

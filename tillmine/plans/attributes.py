@@ -26,7 +26,8 @@ def _visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
 def impurity_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes, entropy and Gini impurity of the visits with each feature value."""
     visits, features = _visits(spark, data_dir)
-    return gains.impurity_details(count_feature_values(visits, features, OUTCOME), features, OUTCOME)
+    contingency = count_feature_values(visits, features, OUTCOME)
+    return gains.impurity_details(contingency, features, OUTCOME)
 
 
 def decision_table_gains(spark: SparkSession, data_dir: str) -> DataFrame:

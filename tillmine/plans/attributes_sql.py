@@ -125,7 +125,8 @@ _CORRELATIONS = f"""
         SELECT attribute, coalesce(n_pairs, 0) AS n_pairs, correlation, (row_number() OVER (
             ORDER BY round(abs(correlation), 9) DESC NULLS LAST,
                 list_position({_ATTRIBUTES}, attribute)))::INT AS attribute_rank
-        FROM unnest({_ATTRIBUTES}) attributes(attribute) LEFT JOIN correlations USING (attribute))"""
+        FROM unnest({_ATTRIBUTES}) attributes(attribute)
+        LEFT JOIN correlations USING (attribute))"""
 
 CORRELATION_RANK_SQL = statement(_CORRELATIONS, "SELECT * FROM ranked")
 

@@ -91,7 +91,8 @@ BASKET_ONE_HOT_SQL = statement(
 FREQUENT_ITEMSETS_SQL = statement(
     CUSTOMER_LINES,
     _itemsets("1"),
-    "SELECT itemset, len(itemset)::INT AS n_items, n AS n_baskets, n / total AS support FROM itemsets",
+    """SELECT itemset, len(itemset)::INT AS n_items, n AS n_baskets, n / total AS support
+    FROM itemsets""",
 )
 
 RECEIPT_ITEMSETS_SQL = statement(
@@ -110,7 +111,8 @@ RULE_THRESHOLD_SWEEP_SQL = statement(
     RECEIPT_LINES,
     _rules("1", 20),
     """settings AS (
-        FROM unnest([1, 2, 5, 10, 20]) s(support_pct), unnest([20, 40, 60, 80]) c(confidence_pct))""",
+        FROM unnest([1, 2, 5, 10, 20]) s(support_pct),
+            unnest([20, 40, 60, 80]) c(confidence_pct))""",
     """SELECT support_pct, confidence_pct,
         (SELECT count(*) FROM itemsets i WHERE 100 * n >= support_pct * i.total) AS n_itemsets,
         count(lift) AS n_rules, max(lift) AS max_lift

@@ -53,7 +53,8 @@ def dated(table: str) -> str:
 
 MESSAGES = "(SELECT DISTINCT * FROM purchase_feed)"
 NEWEST_MESSAGES = """(SELECT * FROM purchase_feed
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY received_at DESC, message_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id ORDER BY received_at DESC, message_id DESC) = 1)"""
 
 SEGMENT_TYPE = """CASE WHEN round(avg_amount, 9) >= 80 AND round(avg_rating, 9) >= 4 THEN 'vip'
     WHEN round(avg_amount, 9) >= 80 THEN 'high_spend_unsatisfied'

@@ -40,7 +40,8 @@ class _Decision:
     verdicts: tuple[str, str]
 
     def derived(self, table: str = "purchases", key: str = "row_id") -> str:
-        return f"SELECT {key}, {self.columns} FROM {dated(table)} LEFT JOIN {self.lookup} USING (item)"
+        return f"""SELECT {key}, {self.columns}
+            FROM {dated(table)} LEFT JOIN {self.lookup} USING (item)"""
 
     def cells(self, name: str = "cells", table: str = "purchases", key: str = "row_id") -> str:
         return long_form(name, f"({self.derived(table, key)})", key, self.features, self.label)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmine.analyses import return_rates, returns
+from tillmine.analyses import return_models, return_rates, returns
+from tillmine.analyses.return_models import FEATURES, TEXT_FEATURES, ReturnModel
 from tillmine.analyses.return_rates import LABEL
-from tillmine.analyses.returns import FEATURES, TEXT_FEATURES, ReturnModel
 from tillmine.operators import bayes, metrics
 from tillmine.operators.encoding import Codebook
 from tillmine.sources.feed import distinct_messages
@@ -38,19 +38,19 @@ def return_analysis_unlabelled(
 
 def return_label_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each outlet purchase by rule: a good rating, and a spend near the mean or above."""
-    labelled = returns.with_return_label(read_table(spark, data_dir, "outlet_purchases"))
+    labelled = return_models.with_return_label(read_table(spark, data_dir, "outlet_purchases"))
     return labelled.select("row_id", LABEL, "amount_threshold")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback rule's label against the recorded one, cell by cell."""
-    outcomes = returns.fallback_rule_outcomes(read_table(spark, data_dir, "purchases"))
+    outcomes = return_models.fallback_rule_outcomes(read_table(spark, data_dir, "purchases"))
     return metrics.confusion_matrix(outcomes)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of the fallback rule."""
-    outcomes = returns.fallback_rule_outcomes(read_table(spark, data_dir, "purchases"))
+    outcomes = return_models.fallback_rule_outcomes(read_table(spark, data_dir, "purchases"))
     return metrics.classification_metrics(outcomes)
 
 
@@ -67,25 +67,25 @@ def gaussian_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return model's held-out metrics in each of five folds that together cover all rows."""
-    rows = returns.training_rows(read_table(spark, data_dir, "purchases"))
+    rows = return_models.training_rows(read_table(spark, data_dir, "purchases"))
     coded = Codebook.fit(rows, TEXT_FEATURES).encode(rows)
     return bayes.cross_validate(coded, FEATURES, LABEL, F.pmod("row_id", N_FOLDS).cast("int"))
 
 
 def return_category_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each item and payment method among returning and among other buyers."""
-    return returns.category_shares(read_table(spark, data_dir, "purchases")).table()
+    return return_models.category_shares(read_table(spark, data_dir, "purchases")).table()
 
 
 def return_class_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priors, and the mean and spread of rating and amount, of returning and of other buyers."""
-    moments = returns.numeric_moments(read_table(spark, data_dir, "purchases"))
+    moments = return_models.numeric_moments(read_table(spark, data_dir, "purchases"))
     return bayes.class_moments_table(spark, moments, LABEL, "int")
 
 
 def mixed_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed message from the probability tables, even with gaps or new categories."""
-    model = returns.fit_probability_tables(read_table(spark, data_dir, "purchases"))
+    model = return_models.fit_probability_tables(read_table(spark, data_dir, "purchases"))
     scored = model.score(read_table(spark, data_dir, "purchase_feed"), classes=(0, 1))
     return distinct_messages(scored.select("message_id", "score_0", "score_1", "predicted"))
 

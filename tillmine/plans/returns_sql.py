@@ -16,7 +16,8 @@ _LABELLED = """labelled AS (
 _TRAINING = f"""{_LABELLED},
     training AS (FROM labelled WHERE item IS NOT NULL AND payment_method IS NOT NULL),
     item_codes AS (
-        SELECT item, row_number() OVER (ORDER BY item) - 1 AS item_code FROM training GROUP BY item),
+        SELECT item, row_number() OVER (ORDER BY item) - 1 AS item_code
+        FROM training GROUP BY item),
     payment_codes AS (
         SELECT payment_method, row_number() OVER (ORDER BY payment_method) - 1 AS payment_code
         FROM training GROUP BY payment_method)"""

@@ -19,7 +19,8 @@ def _cents(mean: str) -> str:
 _SUMMARY = f"""
     means AS (
         SELECT count(*) AS n_reviews, sum(high_rating)::BIGINT AS n_high, avg(rating) AS rating,
-            avg(amount) FILTER (high_rating = 1) AS high, avg(amount) FILTER (high_rating = 0) AS low
+            avg(amount) FILTER (high_rating = 1) AS high,
+            avg(amount) FILTER (high_rating = 0) AS low
         FROM reviews HAVING n_reviews > 0),
     summary AS (
         SELECT n_reviews, n_high, {rounded("n_high", "n_reviews", 3)} AS high_rate,

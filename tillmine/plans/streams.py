@@ -45,7 +45,9 @@ def stream_return_rates(spark: SparkSession, data_dir: str, output: str | None =
     return job.catch_up(stream_table(spark, data_dir, "purchase_feed")).read("rates")
 
 
-def stream_return_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_return_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score each feed message once with a return model trained on the purchases."""
     store = Store.for_run(spark, "return-score-stream", output)
     job = ReturnScores(store, read_table(spark, data_dir, "purchases"))

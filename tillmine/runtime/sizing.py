@@ -29,7 +29,10 @@ _TEXT_TYPES = (T.StringType, T.BinaryType)
 
 @dataclass(frozen=True)
 class Measured:
-    """A cheaply re-readable table, with upper bounds on its rows and uncompressed bytes."""
+    """A table that is cheap to read again, with upper bounds on its rows and uncompressed bytes.
+
+    Straight from `measure`, `n_rows` is the exact number.
+    """
 
     frame: DataFrame
     n_rows: int
@@ -54,6 +57,18 @@ class Measured:
         """Pass the bounds on to a filter or projection of this table, without running a job."""
         return replace(self, frame=frame)
 
+    def where(self, condition: Column | str) -> Measured:
+        """The rows that meet a condition."""
+        return self.derive(self.frame.where(condition))
+
+    def select(self, *columns: Column | str) -> Measured:
+        """A projection that makes no new rows."""
+        return self.derive(self.frame.select(*columns))
+
+    def with_columns(self, **columns: Column) -> Measured:
+        """The table with some narrow columns added or replaced."""
+        return self.derive(self.frame.withColumns(columns))
+
     def summarize(self, frame: DataFrame, growth: int = 1) -> Measured:
         """Bound an aggregate of this table that is at most `growth` times its size.
 

@@ -61,7 +61,8 @@ def merge_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame
     """
     if not store.has("purchases"):
         no_version = {name: F.lit(None).cast(feed.schema[name].dataType) for name in VERSION}
-        store.commit({"purchases": purchases.withColumns({"change_kind": F.lit("kept"), **no_version})})
+        copy = purchases.withColumns({"change_kind": F.lit("kept"), **no_version})
+        store.commit({"purchases": copy})
     was_loaded = F.col("previous.change_kind").isin("kept", "updated")
     changed = superseding_messages(feed, store, "purchases").select(
         *purchases.columns,

@@ -57,7 +57,8 @@ def check_records(
     for kinds, complaint in ((("int", "bigint", "double"), "bad_number"), (("date",), "bad_date")):
         for _, name, data_type in fields:
             if data_type in kinds:
-                reason = reason.when(F.col(f"_{name}").isNotNull() & F.col(name).isNull(), complaint)
+                is_wrong = F.col(f"_{name}").isNotNull() & F.col(name).isNull()
+                reason = reason.when(is_wrong, complaint)
     return values.select(*keep, *(column.name for column in fields), reason.alias("reason"))
 
 
@@ -88,8 +89,9 @@ def read_purchase_csv(
     too_long = F.size(split_fields("misfit")) > len(headers)
     is_good = F.col("reason").isNull()
     checked = check_records(records, fields, too_long, "row_id", *slots)
+    checked = checked.withColumn("fields", F.when(~is_good, F.array(*slots)))
     # Stored once, so that every analysis sees the same row numbers and the text is parsed once.
-    stored = scratch_table(checked.withColumn("fields", F.when(~is_good, F.array(*slots))).drop(*slots))
+    stored = scratch_table(checked.drop(*slots))
     accepted = stored.where(is_good).drop("fields", "reason")
     return accepted, stored.where(~is_good).select("fields", "reason")
 

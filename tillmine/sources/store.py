@@ -99,7 +99,7 @@ class Store:
         most of a long history, and the table is only shuffled if the keys are too many to send.
         """
         wanted = measure(wanted)
-        keys = wanted.derive(wanted.frame.select(key))
+        keys = wanted.select(key)
         low, high = keys.frame.agg(F.min(key), F.max(key)).first()
 
         def matching(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillmine.functions.csv_text import (
     split_records,
 )
 from tillmine.runtime.sizing import measure
-from tillmine.runtime.workspace import scratch_table
+from tillmine.runtime.workspace import checkpoint
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, check_records
 from tillmine.sources.store import Append, Change, Store
 
@@ -84,7 +84,7 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
         uploads = uploads.join(measure(loaded.select("upload_id")).join_side, "upload_id", "anti")
     is_data, reason = F.col("is_data"), F.col("reason")
     text_if_rejected = F.when(reason.isNotNull(), F.col("record"))
-    checked = scratch_table(check_uploads(uploads).withColumn("record", text_if_rejected))
+    checked = checkpoint(check_uploads(uploads).withColumn("record", text_if_rejected))
     accepted = checked.where(is_data & reason.isNull())
     rejected = checked.where(is_data & reason.isNotNull())
     report = checked.groupBy("upload_id", "recognised").agg(
@@ -109,17 +109,17 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     A column is `integer` if it has only whole numbers and no gaps, `float` if every value in it
     is a number, and otherwise `text`. Records longer than the header are ignored.
     """
-    width = F.size("header")
-    records = explode_records(with_header(uploads), width.alias("width"))
-    column_numbers = F.when(~F.col("too_long"), F.sequence(F.lit(1), "width"))
-    cells = records.withColumn("column_no", F.explode(column_numbers)).select(
+    records = explode_records(with_header(uploads), "header").where(~F.col("too_long"))
+    titles = F.posexplode("header").alias("place", "header")
+    cells = records.select("upload_id", "record_no", "fields", titles).select(
         "upload_id",
-        "column_no",
+        (F.col("place") + 1).alias("column_no"),
+        "header",
         (F.col("record_no") > 0).alias("is_data"),
-        present(F.try_element_at("fields", "column_no")).alias("value"),
+        present(F.get("fields", "place")).alias("value"),
     )
     is_data, value = F.col("is_data"), F.col("value")
-    counts = cells.groupBy("upload_id", "column_no").agg(
+    counts = cells.groupBy("upload_id", "column_no", "header").agg(
         F.count_if(is_data).alias("n_records"),
         F.count_if(is_data & value.isNotNull()).alias("n_values"),
         F.count_if(is_data & value.rlike(INTEGER)).alias("n_integers"),
@@ -131,9 +131,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
         .when(F.col("n_decimals") == F.col("n_values"), "float")
         .otherwise("text")
     )
-    headers = with_header(uploads).select("upload_id", F.posexplode("header").alias("place", "header"))
-    named = counts.join(headers.withColumn("column_no", F.col("place") + 1), ["upload_id", "column_no"])
-    return named.select(
+    return counts.select(
         "upload_id",
         "column_no",
         "header",

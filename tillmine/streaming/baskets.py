@@ -13,7 +13,7 @@ from tillmine.operators.cooccurrence import count_pairs_among
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
-from tillmine.runtime.workspace import scratch_table
+from tillmine.runtime.workspace import checkpoint
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
 
@@ -28,11 +28,9 @@ class CustomerBaskets(StreamJob):
     def __init__(self, store: Store, purchases: DataFrame) -> None:
         super().__init__(store)
         if not store.has("baskets"):
-            baskets = collect_baskets(basket_lines(purchases, "customer_id"))
-            known = baskets.select(
-                F.col("basket").alias("customer_id"), "basket_items", "n_items", F.lit(0).alias("n_added")
-            )
-            store.commit({"baskets": known})
+            baskets = collect_baskets(basket_lines(purchases, "customer_id")).drop("n_rows")
+            known = baskets.withColumnRenamed("basket", "customer_id")
+            store.commit({"baskets": known.withColumn("n_added", F.lit(0))})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return basket_lines(stream, "customer_id")
@@ -65,7 +63,9 @@ class PairRules(StreamJob):
     which keeps the rules exact (after Cheung et al. 1996).
     """
 
-    def __init__(self, store: Store, min_support: Share = 0.01, min_confidence: Share = 0.2) -> None:
+    def __init__(
+        self, store: Store, min_support: Share = 0.01, min_confidence: Share = 0.2
+    ) -> None:
         super().__init__(store)
         self.min_support = exact(min_support)
         self.min_confidence = min_confidence
@@ -75,12 +75,12 @@ class PairRules(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         spark = batch.sparkSession
-        added = scratch_table(batch.distinct())
+        added = checkpoint(batch.distinct())
         earlier = added.limit(0)
         if self.store.has("lines"):
             touched = added.select("basket").distinct()
-            earlier = scratch_table(self.store.read_matching("lines", "basket", touched))
-            added = scratch_table(added.join(earlier, ["basket", "item"], "anti"))
+            earlier = checkpoint(self.store.read_matching("lines", "basket", touched))
+            added = checkpoint(added.join(earlier, ["basket", "item"], "anti"))
         items, all_baskets = run_together(
             spark, lambda: self._item_counts(added), lambda: self._basket_count(earlier, added)
         )
@@ -96,7 +96,7 @@ class PairRules(StreamJob):
             terms = self.with_stored("pair_counts", after.unionByName(before))
             pairs = terms.groupBy("item", "other").agg(F.sum("n_baskets").alias("n_baskets"))
         else:
-            items = items.derive(items.frame.withColumn("tracked", 2 * F.col("n_item") >= needed))
+            items = items.with_columns(tracked=2 * F.col("n_item") >= needed)
             pairs = _tracked_pairs(self.with_stored("lines", added), items)
         pairs = measure(pairs).frame
         return {
@@ -108,9 +108,11 @@ class PairRules(StreamJob):
         }
 
     def _item_counts(self, added: DataFrame) -> Measured:
-        ones = added.select("item", F.lit(1).cast("long").alias("n_item"), F.lit(False).alias("tracked"))
-        items = self.with_stored("item_counts", ones).groupBy("item")
-        return measure(items.agg(F.sum("n_item").alias("n_item"), F.bool_or("tracked").alias("tracked")))
+        untracked = added.groupBy("item").agg(
+            F.count("*").alias("n_item"), F.lit(False).alias("tracked")
+        )
+        merged = [F.sum("n_item").alias("n_item"), F.bool_or("tracked").alias("tracked")]
+        return measure(self.with_stored("item_counts", untracked).groupBy("item").agg(*merged))
 
     def _basket_count(self, earlier: DataFrame, added: DataFrame) -> int:
         known = self.store.read("totals").first().all_baskets if self.store.has("totals") else 0
@@ -119,8 +121,8 @@ class PairRules(StreamJob):
     def _rules(self, pairs: DataFrame, items: Measured, all_baskets: int) -> DataFrame:
         rules = pairs.toDF("antecedent", "consequent", "n_baskets")
         for side in ("antecedent", "consequent"):
-            counts = items.frame.select(F.col("item").alias(side), F.col("n_item").alias(f"n_{side}s"))
-            rules = lookup_join(rules, items.derive(counts), [side], "inner")
+            counts = items.select(F.col("item").alias(side), F.col("n_item").alias(f"n_{side}s"))
+            rules = lookup_join(rules, counts, [side], "inner")
         confident = rules.where(share_at_least("n_baskets", "n_antecedents", self.min_confidence))
         measures = (value.alias(name) for name, value in rule_measures().items())
         measurable = confident.withColumn("all_baskets", F.lit(all_baskets))
@@ -128,4 +130,4 @@ class PairRules(StreamJob):
 
 
 def _tracked_pairs(lines: DataFrame, items: Measured) -> DataFrame:
-    return count_pairs_among(lines, items.derive(items.frame.where("tracked").select("item")))
+    return count_pairs_among(lines, items.where("tracked").select("item"))

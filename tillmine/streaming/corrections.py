@@ -46,8 +46,8 @@ class CorrectedCounts(StreamJob):
 
         moves = fresh.select(F.inline(F.array(move("cell", 1), move("previous.cell", -1))))
         terms = moves.where(F.col("cell").isNotNull()).select("cell.*", "n")
-        sums = self.with_stored("counts", terms).groupBy(*terms.columns[:-1]).agg(F.sum("n").alias("n"))
-        counts = measure(sums.where(F.col("n") > 0))
+        cells = self.with_stored("counts", terms).groupBy(*terms.drop("n").columns)
+        counts = measure(cells.agg(F.sum("n").alias("n")).where(F.col("n") > 0))
         return {
             "newest": Upsert(fresh.drop("previous"), ["row_id"]),
             "counts": counts.frame,

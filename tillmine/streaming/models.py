@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmine.analyses.decisions import PURCHASE
 from tillmine.analyses.features import Categories, purchase_features
-from tillmine.analyses.returns import FEATURES, ReturnModel
+from tillmine.analyses.return_models import FEATURES, ReturnModel
 from tillmine.operators.columns import drop_missing
 from tillmine.runtime.sizing import measure
 from tillmine.sources.feed import unseen_messages
@@ -56,5 +56,5 @@ class InformationGain(StreamJob):
         return rows.groupBy(*PURCHASE.features, PURCHASE.label).agg(F.count("*").alias("n"))
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        gain = F.col(PURCHASE.score).alias("gain")
-        return {"ranking": PURCHASE.gains(measure(batch)).select("feature", "n", gain, "feature_rank")}
+        gains = PURCHASE.gains(measure(batch)).withColumnRenamed(PURCHASE.score, "gain")
+        return {"ranking": gains.select("feature", "n", "gain", "feature_rank")}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,16 +88,16 @@ class SegmentLearning(StreamJob):
         first_day, last_day = fresh.agg(F.min("received_day"), F.max("received_day")).first()
         if not state or last_day is None:
             return {}
-        centers = Centers(
-            FEATURES,
-            tuple(state[0].scales),
-            tuple(tuple(row[f"avg_{name}"] for name in FEATURES) for row in state),
-        )
+        points = tuple(tuple(row[f"avg_{name}"] for name in FEATURES) for row in state)
+        joined = Centers(FEATURES, tuple(state[0].scales), points).assign(fresh)
         since = state[0].as_of or first_day
-        today = max(since, last_day)
+        moved = self._moved(segments, joined, since, today=max(since, last_day))
+        return {"counted": Append(fresh.select("message_id")), "segments": moved}
 
+    def _moved(self, segments: DataFrame, joined: DataFrame, since: date, today: date) -> DataFrame:
+        """The segments as of `today`, after the messages in `joined` have pulled on them."""
         weight = F.pow(0.5, F.date_diff(F.lit(today), "received_day") / self.half_life_days)
-        joined = centers.assign(fresh).groupBy("cluster_id").agg(
+        pulls = joined.groupBy("cluster_id").agg(
             F.count("*").alias("n_new"),
             F.sum(weight).alias("new_weight"),
             *(F.sum(weight * F.col(name)).alias(f"new_{name}") for name in FEATURES),
@@ -109,13 +111,10 @@ class SegmentLearning(StreamJob):
         }
         for name in FEATURES:
             center = F.col(f"avg_{name}")
-            moved = F.try_divide(kept * center + F.col(f"new_{name}"), total)
-            updates[f"avg_{name}"] = F.coalesce(moved, center)
-        moved_segments = segments.join(joined, "cluster_id", "left").withColumns(updates)
-        return {
-            "counted": Append(fresh.select("message_id")),
-            "segments": _described(moved_segments).select(*segments.columns),
-        }
+            pulled = F.try_divide(kept * center + F.col(f"new_{name}"), total)
+            updates[f"avg_{name}"] = F.coalesce(pulled, center)
+        updated = segments.join(pulls, "cluster_id", "left").withColumns(updates)
+        return _described(updated).select(*segments.columns)
 
     @staticmethod
     def _first_segments(purchases: DataFrame, k: int) -> DataFrame:
