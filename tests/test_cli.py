@@ -80,9 +80,12 @@ def test_each_analysis_runs_on_its_needed_columns_alone(spark, awkward_dir, tmp_
     assert run_analyses(purchases, str(tmp_path), [name]).first().status == "done"
 
 
-def test_loading_a_folder(spark, export, tmp_path):
-    assert main(["load", str(export.parent), str(tmp_path / "store")]) == 0
-    assert Store(spark, tmp_path / "store").read("purchases").count() == 5
+def test_loaded_files_can_be_analysed(spark, export, tmp_path, capsys):
+    store, output = str(tmp_path / "store"), tmp_path / "results"
+    assert main(["load", str(export.parent), store]) == 0
+    assert "export.csv" in capsys.readouterr().out
+    assert main(["analyse", store, str(output), "--format", "store", "--only", "review"]) == 0
+    assert Store(spark, output / "review").read("summary").first().n_reviews == 5
 
 
 def test_running_and_listing_queries(spark, awkward_dir, tmp_path, capsys):

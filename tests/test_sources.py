@@ -127,6 +127,17 @@ def test_files_are_loaded_once_each_by_their_own_header(spark, tmp_path):
         assert store.read("load_report").count() == 2
 
 
+def test_a_long_upload_keeps_all_records_and_their_numbers(spark, tmp_path):
+    ratings = [str(number) if number % 999 else "bad" for number in range(1, 2501)]
+    uploads = spark.createDataFrame(
+        [(1, "\n".join(["Review Rating", *ratings]))], "upload_id long, csv_text string"
+    )
+    store = load_uploads(uploads, Store(spark, tmp_path))
+    accepted = [(float(rating),) for rating in ratings if rating != "bad"]
+    assert_same_rows(store.read("purchases").select("rating"), accepted)
+    assert_same_rows(store.read("rejected").select("record_no"), [(999,), (1998,)])
+
+
 def test_the_feed_may_be_merged_in_parts_in_any_order_and_again(spark, awkward_dir, tmp_path):
     purchases, feed = (read_table(spark, awkward_dir, n) for n in ("purchases", "purchase_feed"))
     late, early = feed.where("day(received_at) > 7"), feed.where("day(received_at) <= 7")

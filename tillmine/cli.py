@@ -114,7 +114,8 @@ def _load(options: argparse.Namespace) -> DataFrame:
     """Load the CSV files of a folder that have not been loaded yet."""
     spark = _session(options)
     uploads = read_upload_files(spark, options.folder)
-    return load_uploads(uploads, Store(spark, options.output)).read("load_report")
+    report = load_uploads(uploads, Store(spark, options.output)).read("load_report")
+    return uploads.select("upload_id", "file_name").join(report, "upload_id")
 
 
 def _query(options: argparse.Namespace) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillmine.functions.lookups import translate
 from tillmine.functions.numbers import SCORE_DECIMALS, add_all, digamma, quotient
-from tillmine.operators.ordering import with_group_totals, with_running_totals
+from tillmine.operators.ordering import with_running_totals
 from tillmine.runtime.sizing import Measured, measure
 
 # Neighbours are looked up within blocks of this many distinct values of one class.
@@ -40,27 +40,30 @@ def neighbour_information(
     """
     sizes = {value: n for value, n in class_sizes.items() if n > 1}
     ks = {value: min(neighbours, n - 1) for value, n in sizes.items()}
-    usable = counts.frame.withColumn("k", translate(label, ks).cast("long")).dropna(subset="k")
-    cells = with_group_totals(counts.derive(usable), {"n_equal": "n"}, ["feature", "value"])
-    cells = measure(
-        with_running_totals(cells, {"place": F.lit(1)}, ["value"], ["feature", label]).frame
+    usable = counts.with_columns(k=translate(label, ks).cast("long")).where("k IS NOT NULL")
+    numbered = with_running_totals(usable, {"place": F.lit(1)}, ["value"], ["feature", label])
+    cells = measure(numbered.frame).frame
+
+    n, k = F.col("n"), F.col("k")
+    crowded_values = cells.groupBy("feature", "value").agg(
+        F.sum(n).alias("n"),
+        F.sum(F.when(n > k, n)).alias("n_crowded"),
+        F.sum(F.when(n > k, n * digamma(n))).alias("classmates"),
     )
-
-    kept = ["feature", label, "n", "k"]
-    crowded = cells.frame.where(F.col("n") > F.col("k")).select(
-        *kept, (digamma("k") - digamma("n") + digamma("n_equal")).alias("digamma_m")
+    crowded = F.col("classmates") - F.col("n_crowded") * digamma(n)
+    sparse_cells = _with_mean_digamma(
+        _rows_around(_reaches(cells, label, neighbours), cells, label)
     )
-    reaches = _reaches(cells.frame, label, neighbours)
-    sparse = _with_mean_digamma(_rows_around(reaches, cells.frame, label))
-
-    by_class = (
-        crowded.unionByName(sparse.select(*crowded.columns))
-        .groupBy("feature", label, "k")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("digamma_m")).alias("digamma_m"))
+    sparse = n * (digamma(k) - F.col("digamma_m"))
+    terms = crowded_values.select("feature", crowded.alias("term")).unionByName(
+        sparse_cells.select("feature", sparse.alias("term"))
     )
-    terms = F.col("n") * (digamma("k") - digamma("n")) - F.col("digamma_m")
-    totals = by_class.groupBy("feature").agg(F.sum("n").alias("n"), F.sum(terms).alias("terms"))
-    estimate = F.round(digamma("n") + F.col("terms") / F.col("n"), SCORE_DECIMALS)
+
+    n_rows = F.lit(sum(sizes.values())).cast("long")
+    by_class = F.lit(list(sizes.values())).cast("array<double>")
+    classes = F.aggregate(by_class, F.lit(0.0), lambda so_far, size: so_far + size * digamma(size))
+    totals = terms.groupBy("feature").agg(F.max(n_rows).alias("n"), F.sum("term").alias("terms"))
+    estimate = F.round(digamma(n) + (F.col("terms") - classes) / n, SCORE_DECIMALS)
     return totals.withColumn("mutual_information", F.greatest(estimate, F.lit(0.0))).drop("terms")
 
 

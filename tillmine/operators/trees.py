@@ -208,11 +208,11 @@ def _grow(
         ]
         if not open_ids:
             break
-        routed = counts.frame.withColumn("node_id", _node_of_row(goes_left))
-        in_open = counts.derive(routed.where(F.col("node_id").isin(open_ids)))
-        histogram = count_feature_values(in_open, search.features, "node_id", search.label)
-        for node_id, cut in sorted(search.best_cuts(histogram).items()):
-            cuts[node_id] = cut
+        routed = counts.with_columns(node_id=_node_of_row(goes_left))
+        histogram = count_feature_values(routed, search.features, "node_id", search.label)
+        best = search.best_cuts(histogram)
+        for node_id in sorted(best.keys() & open_ids):
+            cuts[node_id] = cut = best[node_id]
             goes_left[node_id] = F.col(search.features[cut.feature_no]).cast("string") <= cut.low
             left = cut.left_counts
             right = tuple(total - part for total, part in zip(nodes[node_id].class_counts, left))

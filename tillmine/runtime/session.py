@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One analysis generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark should split such code up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # On one machine inputs are small: split files finely, and do not reserve 64 MB for every sort.

@@ -23,6 +23,7 @@ DEFAULT_LIMITS = {BROADCAST_SETTING: 64 << 20, SINGLE_TASK_SETTING: 8 << 20}
 
 # How many bytes of copied lookup rows one shuffle partition of a salted join may receive.
 SALTED_PARTITION_BYTES = 16 << 20
+MAX_SALTS = 16
 FIELD_BYTES = 8
 _TEXT_TYPES = (T.StringType, T.BinaryType)
 
@@ -130,15 +131,16 @@ def lookup_join(
     """Join `rows`, whose keys may be heavily skewed, to a lookup table.
 
     A lookup that fits is broadcast, and the rows are not shuffled at all. A larger one is copied
-    under several salts, and each input partition joins with one copy, which spreads a hot key.
-    `how` is one of the joins that keep no unmatched lookup rows: left, inner, semi or anti.
+    under several salts, and each input partition joins with one copy, which spreads a hot key;
+    adaptive execution splits what skew remains. `how` is one of the joins that keep no unmatched
+    lookup rows: left, inner, semi or anti.
     """
     lookup = measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), list(on), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     affordable = partitions * SALTED_PARTITION_BYTES // max(lookup.n_bytes, 1)
-    salts = max(2, min(partitions, affordable))
+    salts = max(2, min(MAX_SALTS, partitions, affordable))
     copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""An input that a user names: a CSV file, files in one of Spark's formats, or a catalog table."""
+"""An input that a user names: CSV or other files, a catalog table, or a store's purchases."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, read_csv, read_purchase_csv
+from tillmine.sources.store import Store
 
-FORMATS = ("csv", "parquet", "orc", "json", "table")
+FILE_FORMATS = ("csv", "parquet", "orc", "json")
+FORMATS = (*FILE_FORMATS, "table", "store")
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class Source:
     @property
     def _kind(self) -> str:
         suffix = self.location.rstrip("/").removesuffix(".gz").rpartition(".")[2].lower()
-        return self.format or (suffix if suffix in FORMATS else "parquet")
+        return self.format or (suffix if suffix in FILE_FORMATS else "parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The input as it is, with inferred types if it is text."""
@@ -33,6 +35,8 @@ class Source:
             return read_csv(spark, self.location, self.multi_line)
         if self._kind == "table":
             return spark.read.table(self.location)
+        if self._kind == "store":
+            return Store(spark, self.location).read("purchases")
         return spark.read.load(self.location, self._kind)
 
     def read_purchases(self, spark: SparkSession) -> tuple[DataFrame, DataFrame | None]:

@@ -18,6 +18,8 @@ from tillmine.runtime.workspace import checkpoint
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, check_records
 from tillmine.sources.store import Append, Change, Store
 
+RUN_RECORDS = 1_000
+
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as uploads; a file's `upload_id` is a hash of its path."""
@@ -45,14 +47,27 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     """One row `(upload_id, *keep, record_no, record, fields, too_long)` per record.
 
     `files` comes from `with_header`, and `keep` is worked out once per file. The header itself is
-    record 0, and a file without any record gives one row of nulls, so no file drops out.
+    record 0, and a file without any record gives one row of nulls, so no file drops out. Files
+    are only cut into runs of records where they are read. The runs are then shuffled, so that all
+    tasks share the far costlier work on the fields of a huge file.
     """
-    per_file = files.select("upload_id", *keep, F.size("header").alias("_width"), "csv_text")
-    records = per_file.select(
-        "*", F.posexplode_outer(split_records("csv_text")).alias("record_no", "record")
+    per_file = files.select(
+        "upload_id", *keep, F.size("header").alias("_width"), split_records(
+            "csv_text"
+        ).alias("_all")
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_all"), F.lit(1)), F.lit(RUN_RECORDS))
+    runs = F.transform(starts, lambda start: F.slice("_all", start, RUN_RECORDS))
+    records = (
+        per_file.select("*", F.posexplode(runs).alias("_run_no", "_run"))
+        .drop("_all")
+        .repartition("upload_id", "_run_no")
+        .select("*", F.posexplode_outer("_run").alias("record_no", "record"))
+        .withColumn("record_no", F.col("_run_no") * RUN_RECORDS + F.col("record_no"))
+        .withColumn("fields", split_fields("record"))
+        .withColumn("too_long", F.size("fields") > F.col("_width"))
     )
-    split = records.drop("csv_text").withColumn("fields", split_fields("record"))
-    return split.withColumn("too_long", F.size("fields") > F.col("_width")).drop("_width")
+    return records.drop("_width", "_run_no", "_run")
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
