@@ -59,6 +59,13 @@ def test_quantiles_interpolate_like_numpy(any_scale_spark, values):
     assert quantile_values(table, "x", percents) == pytest.approx(np.percentile(values, percents))
 
 
+@pytest.mark.parametrize(("center", "spread"), [(0, 1), (1e9, 1e-3), (0, 1e-320), (0, 1e300)])
+def test_every_percentile_of_close_tiny_or_huge_values_is_exact(spark, center, spread):
+    values = np.sort(center + spread * np.random.default_rng(1).normal(size=2001)).tolist()
+    table = spark.createDataFrame(zip(values), "x double")
+    assert quantile_values(table, "x", range(101)) == values[::20]
+
+
 def test_merged_moments_equal_those_of_all_rows(spark):
     values = 1e9 + np.random.default_rng(0).normal(size=90)
     table = spark.createDataFrame(

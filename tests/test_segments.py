@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
 from tillmine.analyses.segments import FEATURES, analyse_segments
-from tillmine.operators import kmeans
+from tillmine.operators import kmeans_starts
 from tillmine.operators.kmeans import Centers, fit_kmeans, refine_kmeans
 from tillmine.plans import segments
 from tillmine.sources.store import Store
@@ -103,7 +103,7 @@ def test_a_huge_outlier_does_not_blur_the_other_clusters(spark):
 
 
 def test_a_coarse_summary_is_made_up_for_on_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 30)
+    monkeypatch.setattr(kmeans_starts, "MAX_CELLS", 30)
     points = np.random.default_rng(0).normal(size=(600, 2)) + np.repeat([0, 3, 9], 200)[:, None]
     fit = fit_kmeans(table_of(spark, points), FEATURES, [3])[3]
     assert fit.inertia <= 1.01 * brute_force.best_inertia(brute_force.standardised(points), 3)
@@ -121,6 +121,13 @@ def test_refining_keeps_numbers_and_leaves_an_empty_cluster_in_place(spark):
     assert_same_rows(fit.table(spark).select("cluster_id", "n"), [(0, 2), (2, 2)])
 
 
+def test_an_unfinished_refinement_still_measures_from_the_means(spark):
+    rows = table_of(spark, [(1, 3), (3, 3), (5, 3), (7, 3)])
+    fit = refine_kmeans(rows, FEATURES, [(0, 0), (8, 9)], max_iterations=1)
+    assert fit.centers.points == ((2, 3), (6, 3))
+    assert fit.inertia == pytest.approx(4 / 5)
+
+
 def test_ties_go_to_the_lowest_cluster_and_gaps_to_none(spark):
     centers = Centers(FEATURES, (2.0, 1.0), ((4.0, 0.0), (0.0, 0.0)))
     placed = centers.assign(table_of(spark, [(2, 1), (np.nan, 1)]))

@@ -15,6 +15,8 @@ from tests import awkward_tables
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
 from tillmine.runtime.files import SharedFiles
 from tillmine.sources.store import Store
+from tillmine.sources.tables import stream_table
+from tillmine.streaming.corrections import ReturnRates
 
 STREAMED_TABLES = {
     "stream_upload_load": "csv_uploads",
@@ -110,3 +112,22 @@ def test_segments_follow_new_behaviour_and_forget_old(spark, tmp_path):
     assert loyal_segment_after(0, day=0, amount=60.0) == (40, 20, 10, "loyal"), "redelivered"
     assert loyal_segment_after(10, day=30, amount=160.0) == (100, 20, 20, "vip"), "a half-life on"
     assert loyal_segment_after(20, day=0, amount=50.0) == (90, 25, 30, "vip"), "late"
+
+
+def test_without_purchases_the_first_batch_founds_the_segments(spark, tmp_path):
+    tables = awkward_tables.build()
+    inbox = Inbox(tmp_path, "purchase_feed", {"purchases": tables["purchases"].slice(0, 0)})
+    inbox.deliver(tables["purchase_feed"])
+    assert inbox.run(spark, "stream_segment_learning").count() == 4
+
+
+def test_a_backlog_is_worked_off_in_several_commits(spark, tmp_path):
+    feed = awkward_tables.build()["purchase_feed"]
+    inbox = Inbox(tmp_path, "purchase_feed", {})
+    for start in range(0, len(feed), 100):
+        inbox.deliver(feed.slice(start, 100))
+    stream = stream_table(spark, inbox.data_dir, "purchase_feed", files_per_batch=1)
+    store = ReturnRates(Store(spark, inbox.output)).catch_up(stream)
+    assert store.version == 4
+    _, expected = run_sql(inbox.data_dir, STATEMENTS["stream_return_rates"])
+    assert_same_rows(store.read("rates"), expected)

@@ -10,6 +10,7 @@ from tillmine.functions.lookups import position_in, translate
 from tillmine.functions.numbers import Share, rate, share_at_least
 from tillmine.operators.columns import drop_missing, require_columns
 from tillmine.operators.counting import RowsOrCounts, class_sizes, count_feature_values, count_rows
+from tillmine.operators.encoding import look_up_feature
 from tillmine.operators.ordering import highest, lowest, with_rank
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.sizing import Measured
@@ -80,12 +81,13 @@ def return_rules(
 ) -> DataFrame:
     """Combinations of dimension values that go with returning, as rules `conditions` -> returns.
 
-    A purchase has one value per dimension, so every candidate is a cell of the dimensions' cube,
-    which is taken over their count table rather than over the rows.
+    A purchase has one value per dimension, so every candidate is a cell of the dimensions' cube.
+    The cube is taken over their count table, after merging the items that are too rare to count.
     """
     counts = count_rows(with_bands(labelled_rows(purchases)), *DIMENSIONS, LABEL)
     sizes = class_sizes(counts, LABEL)
-    cells = counts.frame.cube(*DIMENSIONS).agg(
+    common = _without_rare_items(counts, sum(sizes.values()), min_support)
+    cells = common.frame.cube(*DIMENSIONS).agg(
         F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col(LABEL)).alias("positives"),
         (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("n_fixed"),
@@ -106,3 +108,12 @@ def return_rules(
     )
     measures = rule_measures("positives", "n", "all_positives", "all_rows")
     return kept.withColumns(measures).select("conditions", "n", "positives", *measures)
+
+
+def _without_rare_items(counts: Measured, all_rows: int, min_support: Share) -> Measured:
+    """The count table with null, which matches no rule, for items below the minimum support."""
+    items = count_feature_values(counts, ["item"], positives=F.col(LABEL) == 1)
+    frequent = items.where(share_at_least("positives", F.lit(all_rows), min_support))
+    marked = look_up_feature(counts.frame, frequent, "item", "feature_value", "frequent_item")
+    merged = counts.derive(marked.withColumn("item", F.col("frequent_item")))
+    return count_rows(merged, *DIMENSIONS, LABEL)

@@ -31,8 +31,9 @@ from tillmine.operators.baskets import collect_baskets
 from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.columns import type_name, union_all
 from tillmine.operators.counting import count_rows
-from tillmine.runtime.jobs import cached, run_together
+from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
+from tillmine.runtime.workspace import checkpoint
 
 MAX_GROUPS = 256
 MAX_CANDIDATES = 500_000
@@ -198,8 +199,8 @@ class _Miner:
         group_bits = {group: bit for bit, group in enumerate(floors)}
         item_bits = {item: bit for bit, item in enumerate(items, len(group_bits))}
         singles = [(group_bits[group], item_bits[item]) for group, item in kept]
-        with cached(basket_masks(self.lines, item_bits, translate("_group", group_bits))) as masks:
-            counts = self._frequent(masks, [(bit,) for bit in group_bits.values()], singles)
+        masks = checkpoint(basket_masks(self.lines, item_bits, translate("_group", group_bits)))
+        counts = self._frequent(masks, [(bit,) for bit in group_bits.values()], singles)
         if counts is None:
             return None
         sizes = {group: counts.pop((bit,)) for group, bit in group_bits.items()}

@@ -9,16 +9,15 @@ All values of k share these passes, and sizes and inertia always come from the f
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import add_all
-from tillmine.operators import kernels
 from tillmine.operators.columns import all_known, drop_missing
+from tillmine.operators.kmeans_starts import best_starts
 from tillmine.operators.moments import Moments, column_moments, z_score
 from tillmine.runtime.jobs import cached
 from tillmine.runtime.sizing import local_table
@@ -27,13 +26,6 @@ MAX_ITERATIONS = 300
 # A fit has settled when the squared moves of its centres, in deviations, sum to no more than this.
 TOLERANCE = 1e-4
 
-# The first grid has cells of this width, in deviations. It is coarsened until it has at most
-# MAX_CELLS cells, or refined while the spread inside cells exceeds MAX_BLUR of a fit's inertia.
-CELL_WIDTH = 1 / 16
-MAX_CELLS = 50_000
-MAX_BLUR = 0.01
-NARROWEST_CELL = 1e-15
-
 
 @dataclass(frozen=True)
 class Centers:
@@ -140,7 +132,7 @@ def fit_kmeans(
     if not space.n:
         return {k: space.clustering([]) for k in ks}
     points = space.points(used, F.lit(1))
-    starts = _best_starts(points, ks, n_starts, max_iterations, seed)
+    starts = best_starts(points.drop("hash", "weight"), ks, n_starts, max_iterations, seed)
     fits = map(space.clusters, _iterate(points, starts, max_iterations, TOLERANCE))
     return {k: space.clustering(sorted(fit, key=lambda c: c.center)) for k, fit in zip(ks, fits)}
 
@@ -161,7 +153,7 @@ def refine_kmeans(
         return space.clustering([])
     with cached(space.points(used.groupBy(*features).count(), F.col("count"))) as points:
         (fit,) = _iterate(points, [space.standardised(start)], max_iterations, tolerance=None)
-    return space.clustering(space.clusters(fit))
+    return space.clustering(space.clusters(fit.moved()))
 
 
 @dataclass(frozen=True)
@@ -181,6 +173,11 @@ class _Pass:
         means = np.divide(coordinates, weights, out=centers.copy(), where=weights > 0)
         return cls(centers, members, weights.ravel(), inertias.ravel(), means)
 
+    def moved(self) -> _Pass:
+        """The same clusters, with each centre on the mean of its members."""
+        saved = self.weights * np.square(self.means - self.centers).sum(axis=1)
+        return replace(self, centers=self.means, inertias=np.maximum(self.inertias - saved, 0))
+
     def is_still(self, tolerance: float | None) -> bool:
         """Whether the next move is within `tolerance` and would leave the centres in order."""
         if tolerance is None or np.square(self.means - self.centers).sum() > tolerance:
@@ -233,48 +230,6 @@ class _Space:
         return Clustering(self.features, tuple(m.scale for m in self.moments), tuple(clusters))
 
 
-def _grid_cells(points: DataFrame, width: float) -> np.ndarray | None:
-    """Rows of weight, inner spread and mean coordinates, by cell; None if there are too many."""
-    axes = points.columns[2:]
-    n = F.count("*").cast("double")
-    cells = points.groupBy(*(F.rint(F.col(axis) / width) for axis in axes)).agg(
-        n, n * add_all(F.var_pop(axis) for axis in axes), *(F.avg(axis) for axis in axes)
-    )
-    table = cells.limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        return None
-    matrix = np.stack([column.to_numpy() for column in table.columns])
-    return matrix[len(axes) :, np.lexsort(matrix[: len(axes)])]
-
-
-def _best_starts(
-    points: DataFrame, ks: Sequence[int], n_starts: int, max_iterations: int, seed: int
-) -> list[np.ndarray]:
-    """For each k, the centres of the best start on a grid fine enough to judge it."""
-    spark = points.sparkSession
-    n_runs = len(ks) * n_starts
-    runs = spark.range(n_runs, numPartitions=min(n_starts, spark.sparkContext.defaultParallelism))
-    k_of_run = F.get(F.lit(list(ks)), (F.col("id") % len(ks)).cast("int"))
-    runs = runs.select(k_of_run, F.floor(F.col("id") / len(ks)))
-
-    width = CELL_WIDTH
-    while (cells := _grid_cells(points, width)) is None:
-        width *= 2
-    while True:
-        weights, spreads, means = cells[0], cells[1], cells[2:]
-        tried = runs.mapInArrow(
-            partial(kernels.try_starts, means, weights, max_iterations, seed),
-            "k bigint, start bigint, inertia double, centers array<array<double>>",
-        )
-        by_k = tried.groupBy("k").agg(F.min(F.struct("inertia", "start", "centers")))
-        best = [winner for _, winner in sorted(by_k.collect())]
-        sharp_enough = spreads.sum() <= MAX_BLUR * min(winner.inertia for winner in best)
-        may_refine = NARROWEST_CELL < width <= CELL_WIDTH
-        width /= 8
-        if sharp_enough or not may_refine or (cells := _grid_cells(points, width)) is None:
-            return [np.array(winner.centers) for winner in best]
-
-
 def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
     """Assign all points to each set of centres; tasks send only their sums per cluster."""
     axes = [F.col(name) for name in points.columns[2:]]

@@ -1,56 +1,90 @@
 """Exact, linearly interpolated percentiles, and sketched ones for many groups.
 
 Spark's `percentile` gathers every distinct value of a group in one buffer. The exact operators
-here count the values and find the wanted positions from distributed running totals instead.
+here first count the values rounded to a few digits, which shows roughly where each percentile
+lies. A second pass tells apart only the values near those spots. Neither pass shuffles more than
+counts, however many distinct values there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import is_finite, quotient
 from tillmine.operators.columns import drop_missing
 from tillmine.operators.counting import RowsOrCounts, summary_of, weighted
 from tillmine.operators.ordering import with_group_totals, with_running_totals
-from tillmine.runtime.sizing import local_table
+from tillmine.runtime.sizing import Measured, local_table
 
-# For each column: its number of finite values, and its value at each wanted percentile.
-_Percentiles = dict[str, tuple[int, dict[int, float]]]
+ROUGH_BITS = 8
+
+
+class _Spot(NamedTuple):
+    """Where a percentile of `n` values lies: between the values `low` and `high`."""
+
+    column_no: int
+    pct: int
+    n: int
+    low: float
+    high: float
+
+    @property
+    def value(self) -> float:
+        return self.low + (self.high - self.low) * ((self.n - 1) * self.pct % 100 / 100)
 
 
 def exact_quantiles(
     table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """`(column_name, pct, n, quantile_value)` over each column's finite values; null if none."""
-    found = _percentiles(table, columns, percents)
-    rows = [(c, pct, n, values.get(pct)) for c, (n, values) in found.items() for pct in percents]
+    found = {(name, pct): (0, None) for name in columns for pct in percents}
+    for spot in _locate(table, columns, percents):
+        found[columns[spot.column_no], spot.pct] = (spot.n, spot.value)
+    rows = [(*key, *result) for key, result in found.items()]
     schema = "column_name string, pct int, n bigint, quantile_value double"
     return local_table(weighted(table)[0].sparkSession, rows, schema).frame
 
 
 def quantile_values(table: RowsOrCounts, column: str, percents: Sequence[int]) -> list[float]:
     """The percentiles of one column's finite values; an empty list if it has none."""
-    _, values = _percentiles(table, [column], percents)[column]
+    values = {spot.pct: spot.value for spot in _locate(table, [column], percents)}
     return [values[pct] for pct in percents] if values else []
 
 
-def _percentiles(
-    table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]
-) -> _Percentiles:
+def _locate(table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]) -> list[_Spot]:
     if not all(isinstance(pct, int) and 0 <= pct <= 100 for pct in percents):
         raise ValueError(f"Percentiles must be whole numbers from 0 to 100, but are {percents}")
     rows, weight = weighted(table)
     values = F.array(*(F.col(name).cast("double") for name in columns))
     long = rows.select(F.posexplode(values).alias("column_no", "value"), weight.alias("n"))
-    counts = long.where(is_finite("value")).groupBy("column_no", "value").agg(F.sum("n").alias("n"))
-    sized = summary_of(table, counts, len(columns))
-    ordered = with_running_totals(sized, {"upto": "n"}, ["value"], ["column_no"])
-    ordered = with_group_totals(ordered, {"total": "n"}, ["column_no"])
 
+    def spots_of(value: Column) -> list[_Spot]:
+        groups = long.where(is_finite("value")).groupBy("column_no", value.alias("value"))
+        return _spots(summary_of(table, groups.agg(F.sum("n").alias("n")), len(columns)), percents)
+
+    exact = F.col("value")
+    if isinstance(table, Measured) and table.fits_one_task:
+        return spots_of(exact)
+    rough = _rounded_to_few_bits(exact)
+    wanted = {end for spot in spots_of(rough) for end in (spot.low, spot.high)}
+    return spots_of(F.when(rough.isin(list(wanted)), exact).otherwise(rough))
+
+
+def _rounded_to_few_bits(value: Column) -> Column:
+    """The nearest number with `ROUGH_BITS` significant bits (Veltkamp); this keeps the order."""
+    scaled = value * (2.0 ** (53 - ROUGH_BITS) + 1)
+    return F.when(F.abs(value) < 2.0**900, scaled - (scaled - value)).otherwise(value)
+
+
+def _spots(counts: Measured, percents: Sequence[int]) -> list[_Spot]:
+    """Find the percentiles in a count table `(column_no, value, n)`."""
+    ordered = with_running_totals(counts, {"upto": "n"}, ["value"], ["column_no"])
+    ordered = with_group_totals(ordered, {"total": "n"}, ["column_no"])
     # Positions are kept in hundredths, so that finding the two neighbours needs no rounding.
     position = (F.col("total") - 1) * F.col("pct")
     below, above = quotient(position, 100), quotient(position + 99, 100)
@@ -58,14 +92,9 @@ def _percentiles(
         ordered.frame.withColumn("pct", F.explode(F.lit(list(percents))))
         .where((below < F.col("upto")) & (F.col("upto") - F.col("n") <= above))
         .groupBy("column_no", "pct", "total")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.min("value"), F.max("value"))
     )
-    found: _Percentiles = {name: (0, {}) for name in columns}
-    for column_no, pct, total, low, high in neighbours.collect():
-        _, known = found[columns[column_no]]
-        known[pct] = low + (high - low) * ((total - 1) * pct % 100 / 100)
-        found[columns[column_no]] = (total, known)
-    return found
+    return [_Spot(*row) for row in neighbours.collect()]
 
 
 def approximate_quantiles(

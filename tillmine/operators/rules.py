@@ -14,6 +14,8 @@ from tillmine.operators.ordering import top_k, with_rank
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
 
 SIDES = ("antecedents", "consequents")
+# n itemsets have fewer than n ** 1.6 splits; beyond this many, the splits are spread over tasks.
+FEW_ITEMSETS = 2_000
 
 
 def rule_measures(
@@ -43,6 +45,8 @@ def association_rules(itemsets: Itemsets, min_confidence: Share) -> DataFrame:
     splits = table.frame.where(F.size("itemset") > 1).withColumn(
         "_split", F.explode(F.sequence(F.lit(1), last_split))
     )
+    if table.n_rows > FEW_ITEMSETS:
+        splits = splits.repartition("itemset", "_split")
     chosen = F.filter("itemset", lambda _, place: F.getbit("_split", place) == 1)
     rules = splits.withColumn("antecedents", chosen).withColumn(
         "consequents", F.array_except("itemset", "antecedents")

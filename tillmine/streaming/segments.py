@@ -60,12 +60,12 @@ class SegmentMix(StreamJob):
 class SegmentLearning(StreamJob):
     """Keeps `segments` current by streaming k-means that forgets old behaviour.
 
-    The segments are first fitted to `purchases`. Each distinct message then joins its nearest
-    centre, and a centre is the weighted mean of all that has joined it. A weight halves with
-    every `half_life_days` between its message and the newest one, so a late message counts as
-    little as if it had come on time. The purchases weigh in as of the first batch's earliest day.
-    Cluster numbers and scaling never change; `drift` is the distance from the first centre, in
-    deviations.
+    The segments are first fitted to `purchases`, or to the first batch if there are none. Each
+    distinct message then joins its nearest centre, and a centre is the weighted mean of all that
+    has joined it. A weight halves with every `half_life_days` between its message and the newest
+    one, so a late message counts as little as if it had come on time. The purchases weigh in as
+    of the first batch's earliest day. Cluster numbers and scaling never change; `drift` is the
+    distance from the first centre, in deviations.
     """
 
     def __init__(
@@ -74,9 +74,10 @@ class SegmentLearning(StreamJob):
         super().__init__(store)
         if half_life_days <= 0:
             raise ValueError(f"The half-life must be positive, but is {half_life_days}")
+        self.k = k
         self.half_life_days = half_life_days
         if not store.has("segments"):
-            store.commit({"segments": self._first_segments(purchases, k)})
+            store.commit({"segments": self._first_segments(purchases)})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated_points(stream)
@@ -86,13 +87,16 @@ class SegmentLearning(StreamJob):
         segments = self.store.read("segments")
         state = sorted(segments.collect())
         first_day, last_day = fresh.agg(F.min("received_day"), F.max("received_day")).first()
-        if not state or last_day is None:
+        if last_day is None:
             return {}
+        counted = Append(fresh.select("message_id"))
+        if not state:
+            return {"counted": counted, "segments": self._first_segments(fresh)}
         points = tuple(tuple(row[f"avg_{name}"] for name in FEATURES) for row in state)
         joined = Centers(FEATURES, tuple(state[0].scales), points).assign(fresh)
         since = state[0].as_of or first_day
         moved = self._moved(segments, joined, since, today=max(since, last_day))
-        return {"counted": Append(fresh.select("message_id")), "segments": moved}
+        return {"counted": counted, "segments": moved}
 
     def _moved(self, segments: DataFrame, joined: DataFrame, since: date, today: date) -> DataFrame:
         """The segments as of `today`, after the messages in `joined` have pulled on them."""
@@ -116,9 +120,8 @@ class SegmentLearning(StreamJob):
         updated = segments.join(pulls, "cluster_id", "left").withColumns(updates)
         return _described(updated).select(*segments.columns)
 
-    @staticmethod
-    def _first_segments(purchases: DataFrame, k: int) -> DataFrame:
-        clustering = fit_kmeans(purchases, FEATURES, [k])[k]
+    def _first_segments(self, purchases: DataFrame) -> DataFrame:
+        clustering = fit_kmeans(purchases, FEATURES, [self.k])[self.k]
         means = [f"avg_{name}" for name in FEATURES]
         fitted = clustering.table(purchases.sparkSession).select(
             "cluster_id",
