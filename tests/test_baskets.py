@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
 from tillmine.analyses.baskets import analyse_baskets
 from tillmine.operators import cooccurrence, itemsets
-from tillmine.operators.baskets import basket_key, basket_lines
+from tillmine.operators.baskets import basket_key, basket_lines, one_hot_columns
 from tillmine.operators.columns import MissingColumnsError
 from tillmine.operators.components import connected_components
 from tillmine.operators.itemsets import adaptive_support, estimate_itemsets, mine_itemsets
@@ -97,6 +97,12 @@ def test_the_basket_key_is_the_customer_before_the_receipt(spark):
         analyse_baskets(both.drop("item"))
 
 
+def test_listed_items_become_boolean_columns(spark):
+    matrix = one_hot_columns(basket_lines(receipts(spark, ["aab", "c"])), ["a", "z"])
+    assert matrix.columns == ["basket", "a", "z"]
+    assert_same_rows(matrix, [(0, True, False), (1, False, False)])
+
+
 @pytest.mark.parametrize(
     ("requested", "n_baskets", "used"),
     [(0.05, 111, 5), (0.2, 50, 20), (0.2, 49, 6), (0.05, 49, 2), (0.2, 2, 2), (0.9, 100, 2)],

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import zip_longest
 from math import inf, nan
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tillmine.operators import columns, imputation
 from tillmine.operators.counting import class_sizes
 from tillmine.operators.encoding import INLINE_VALUES, Codebook
 from tillmine.operators.moments import grouped_moments, pooled, standardize
-from tillmine.operators.quantiles import quantile_values
+from tillmine.operators.quantiles import exact_quantiles, quantile_values
 from tillmine.operators.splitting import stratified_split
 from tillmine.plans import preparation
 
@@ -52,11 +53,21 @@ def test_filling_gaps(gappy):
         imputation.assert_filled(filled, ["x", "flag"]).collect()
 
 
-@given(st.lists(st.sampled_from([-0.0, 0.0, 1.5, 7.0]) | st.floats(-1e6, 1e6), min_size=1))
-def test_quantiles_interpolate_like_numpy(any_scale_spark, values):
-    table = any_scale_spark.createDataFrame([(x,) for x in (*values, None, nan, inf)], "x double")
-    percents = [0, 33, 50, 67, 100]
-    assert quantile_values(table, "x", percents) == pytest.approx(np.percentile(values, percents))
+NUMBERS = st.sampled_from([-0.0, 0.0, 1.5, 7.0, None, nan, inf]) | st.floats(-1e6, 1e6)
+
+
+@settings(max_examples=2)
+@given(st.lists(st.lists(NUMBERS, max_size=30), min_size=12, max_size=12))
+def test_quantiles_interpolate_like_numpy(any_scale_spark, samples):
+    names, percents = [f"x{number}" for number in range(len(samples))], [0, 33, 50, 67, 100]
+    schema = ", ".join(f"{name} double" for name in names)
+    table = any_scale_spark.createDataFrame(list(zip_longest(*samples)), schema)
+    expected = []
+    for name, sample in zip(names, samples):
+        known = [value for value in sample if value is not None and math.isfinite(value)]
+        values = np.percentile(known, percents).tolist() if known else [None] * len(percents)
+        expected += [(name, pct, len(known), value) for pct, value in zip(percents, values)]
+    assert_same_rows(exact_quantiles(table, names, percents), expected)
 
 
 @pytest.mark.parametrize(("center", "spread"), [(0, 1), (1e9, 1e-3), (0, 1e-320), (0, 1e300)])

@@ -157,15 +157,8 @@ def analyse_reviews(purchases: DataFrame, method: str = "bins") -> Report:
         lambda: measure(review_summary(counts.amounts)).frame,
         lambda: measure(category_factors(counts.texts)).frame,
     )
-    factors = _profiles(categories, summary).join(ranking.join_side, "factor").select(
-        "factor",
-        "factor_rank",
-        "mutual_information",
-        "best_value",
-        "best_rate",
-        "mean_difference",
-        "advice",
-    )
+    ranks = ranking.select("factor", "factor_rank", "mutual_information")
+    factors = ranks.join_side.join(_profiles(categories, summary), "factor")
     if "amount" not in counts.factors:
         summary = summary.select("n_reviews", "n_high", "high_rate", "avg_rating")
     tables = {
@@ -190,7 +183,8 @@ def _profiles(categories: DataFrame, summary: DataFrame) -> DataFrame:
         "mean_difference",
         translate("impact", AMOUNT_ADVICE).alias("advice"),
     )
-    return union_all([best_values, spending])
+    profiles = union_all([best_values, spending])
+    return profiles.select("factor", "best_value", "best_rate", "mean_difference", "advice")
 
 
 def _advice(factors: DataFrame, n_factors: int) -> DataFrame:

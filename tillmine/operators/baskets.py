@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +63,9 @@ def one_hot(lines: DataFrame, columns: Codebook) -> DataFrame:
         F.lit(columns.table.n_rows).cast("int").alias("n_columns"),
         F.col("basket_items").alias("true_columns"),
     )
+
+
+def one_hot_columns(lines: DataFrame, items: Sequence[str]) -> DataFrame:
+    """A dense part of that matrix: every basket, with one boolean column for each listed item."""
+    cells = (F.bool_or(F.col("item") == item).alias(item) for item in items)
+    return lines.groupBy("basket").agg(*cells)

@@ -68,11 +68,6 @@ def count_feature_values(
     return summary_of(table, counts.withColumn("feature", F.get(names, "feature")), len(features))
 
 
-def total_rows(counts: Measured) -> int:
-    """The number of rows behind a count table."""
-    return counts.frame.agg(F.sum("n")).first()[0] or 0
-
-
 def class_sizes(table: RowsOrCounts, label: str) -> dict[Any, int]:
     """The number of rows of each non-null class, in ascending order of the classes."""
     rows, weight = weighted(table)

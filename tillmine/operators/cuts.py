@@ -59,7 +59,7 @@ class CutSearch:
         tallies: dict = defaultdict(lambda: defaultdict(lambda: [0] * len(self.classes)))
         cells = histogram.frame.select("node_id", "feature", "feature_value", self.label, "n")
         for node_id, feature, value, label, n in cells.collect():
-            tallies[node_id, self.features.index(feature)][value][class_no[label]] = n
+            tallies[node_id, self.features.index(feature)][value][class_no[label]] += n
         for (node_id, feature_no), by_value in tallies.items():
             values = sorted(by_value)
             if len(values) < 2:

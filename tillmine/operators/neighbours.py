@@ -43,28 +43,30 @@ def neighbour_information(
     usable = counts.with_columns(k=translate(label, ks).cast("long")).where("k IS NOT NULL")
     numbered = with_running_totals(usable, {"place": F.lit(1)}, ["value"], ["feature", label])
     cells = measure(numbered.frame).frame
+    terms = _crowded_terms(cells).unionByName(_sparse_terms(cells, label, neighbours))
+    totals = terms.groupBy("feature").agg(F.sum("term").alias("terms"))
 
-    n, k = F.col("n"), F.col("k")
-    crowded_values = cells.groupBy("feature", "value").agg(
-        F.sum(n).alias("n"),
-        F.sum(F.when(n > k, n)).alias("n_crowded"),
-        F.sum(F.when(n > k, n * digamma(n))).alias("classmates"),
-    )
-    crowded = F.col("classmates") - F.col("n_crowded") * digamma(n)
-    sparse_cells = _with_mean_digamma(
-        _rows_around(_reaches(cells, label, neighbours), cells, label)
-    )
-    sparse = n * (digamma(k) - F.col("digamma_m"))
-    terms = crowded_values.select("feature", crowded.alias("term")).unionByName(
-        sparse_cells.select("feature", sparse.alias("term"))
-    )
-
-    n_rows = F.lit(sum(sizes.values())).cast("long")
+    n = F.lit(sum(sizes.values())).cast("long")
     by_class = F.lit(list(sizes.values())).cast("array<double>")
-    classes = F.aggregate(by_class, F.lit(0.0), lambda so_far, size: so_far + size * digamma(size))
-    totals = terms.groupBy("feature").agg(F.max(n_rows).alias("n"), F.sum("term").alias("terms"))
-    estimate = F.round(digamma(n) + (F.col("terms") - classes) / n, SCORE_DECIMALS)
-    return totals.withColumn("mutual_information", F.greatest(estimate, F.lit(0.0))).drop("terms")
+    classes = F.aggregate(by_class, F.lit(0.0), lambda so_far, c: so_far + c * digamma(c))
+    estimate = digamma(F.greatest(n, F.lit(1))) + F.try_divide(F.col("terms") - classes, n)
+    information = F.greatest(F.round(estimate, SCORE_DECIMALS), F.lit(0.0))
+    return totals.select("feature", n.alias("n"), information.alias("mutual_information"))
+
+
+def _crowded_terms(cells: DataFrame) -> DataFrame:
+    """Summed digamma(k) - digamma(m) of the rows that share their value with k classmates."""
+    n = F.col("n")
+    crowded = F.when(n > F.col("k"), n)
+    term = F.sum(crowded * digamma(n)) - F.sum(crowded) * digamma(F.sum(n))
+    return cells.groupBy("feature", "value").agg(term.alias("term")).drop("value")
+
+
+def _sparse_terms(cells: DataFrame, label: str, neighbours: int) -> DataFrame:
+    """Summed digamma(k) - digamma(m) of all other rows."""
+    counted = _with_mean_digamma(_rows_around(_reaches(cells, label, neighbours), cells, label))
+    term = F.col("n") * (digamma("k") - F.col("digamma_m"))
+    return counted.select("feature", term.alias("term"))
 
 
 def _reaches(cells: DataFrame, label: str, neighbours: int) -> DataFrame:

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import SCORE_DECIMALS, stable_sum, zero_within
-from tillmine.operators.columns import (
-    all_known,
-    drop_missing,
-    numeric_columns,
-    require_columns,
-)
-from tillmine.operators.counting import count_feature_values, count_rows, total_rows
+from tillmine.operators.columns import all_known, drop_missing, numeric_columns, require_columns
+from tillmine.operators.counting import class_sizes, count_feature_values, count_rows
 from tillmine.operators.gains import feature_gains, rank_features
 from tillmine.runtime.sizing import local_table
 
@@ -117,39 +114,48 @@ def select_core_attributes(
     count table tries all remaining features of a step.
     """
     counts = count_rows(drop_missing(rows, [*features, label]), *features, label)
-    n_rows = total_rows(counts)
-    steps: list[tuple[int, str, float, int]] = []
-    chosen: list[str] = []
-    known = 0.0
-    if n_rows:
-        ((label_entropy, _),) = _conditional_entropies(counts.frame, [], [F.lit("")], label, n_rows)
-    while n_rows and len(chosen) < min(max_features, len(features)):
+    sizes = list(class_sizes(counts, label).values())
+    steps: list[_Step] = []
+    while sizes and len(steps) < min(max_features, len(features)):
+        chosen = [step.feature for step in steps]
         remaining = [name for name in features if name not in chosen]
-        values = [F.col(name).cast("string") for name in remaining]
-        trials = _conditional_entropies(counts.frame, chosen, values, label, n_rows)
-        scored = [(name, label_entropy - left, n) for name, (left, n) in zip(remaining, trials)]
-        name, information, n = max(scored, key=lambda trial: round(trial[1], SCORE_DECIMALS))
-        if information - known < 10.0**-SCORE_DECIMALS:
+        trials = _try_adding(counts.frame, chosen, remaining, label, sizes)
+        best = max(trials, key=lambda trial: round(trial.joint_information, SCORE_DECIMALS))
+        known = steps[-1].joint_information if steps else 0.0
+        if best.joint_information - known < 10.0**-SCORE_DECIMALS:
             break
-        chosen.append(name)
-        known = information
-        steps.append((len(chosen), name, information, n))
+        steps.append(best)
+    numbered = [(number, *step) for number, step in enumerate(steps, 1)]
     schema = "step_no int, feature string, joint_information double, n_combinations bigint"
-    return local_table(rows.sparkSession, steps, schema).frame
-
-
-def _conditional_entropies(
-    counts: DataFrame, chosen: Sequence[str], trials: Sequence[Column], label: str, n_rows: int
-) -> list[tuple[float, int]]:
-    """Per trial feature added to the chosen: the label's remaining entropy, and the cell count."""
-    cell = ["_trial", "_value", *chosen]
-    n = F.col("n")
-    cells = (
-        counts.select(F.posexplode(F.array(*trials)).alias("_trial", "_value"), *chosen, label, n)
-        .groupBy(*cell, label)
+    return local_table(rows.sparkSession, numbered, schema).frame
+
+
+class _Step(NamedTuple):
+    """A feature, and what the set of features says about the label once it is added."""
+
+    feature: str
+    joint_information: float
+    n_combinations: int
+
+
+def _try_adding(
+    counts: DataFrame, chosen: list[str], remaining: list[str], label: str, sizes: list[int]
+) -> list[_Step]:
+    """The step that each remaining feature would make, given the `sizes` of the classes."""
+    n, n_rows = F.col("n"), sum(sizes)
+    label_entropy = sum(size / n_rows * math.log(n_rows / size) for size in sizes)
+    trials = F.posexplode(F.array(*(F.col(name).cast("string") for name in remaining)))
+    combination = ["_trial", "_value", *chosen]
+    entropies = (
+        counts.select(trials.alias("_trial", "_value"), *chosen, label, n)
+        .groupBy(*combination, label)
         .agg(F.sum(n).alias("n"))
-        .groupBy(*cell)
-        .agg((F.sum(n) * F.log(F.sum(n)) - F.sum(n * F.log(n))).alias("disorder"))
+        .groupBy(*combination)
+        .agg(((F.sum(n) * F.log(F.sum(n)) - F.sum(n * F.log(n))) / n_rows).alias("entropy"))
+        .groupBy("_trial")
+        .agg(stable_sum(F.col("entropy")), F.count("*"))
     )
-    totals = cells.groupBy("_trial").agg(stable_sum(F.col("disorder") / n_rows), F.count("*"))
-    return [(entropy, n_cells) for _, entropy, n_cells in sorted(totals.collect())]
+    return [
+        _Step(remaining[trial], label_entropy - entropy_left, n_combinations)
+        for trial, entropy_left, n_combinations in sorted(entropies.collect())
+    ]

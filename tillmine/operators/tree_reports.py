@@ -13,7 +13,7 @@ from tillmine.functions.impurity import CRITERIA
 from tillmine.operators.columns import drop_missing
 from tillmine.operators.counting import count_rows
 from tillmine.operators.encoding import Codebook
-from tillmine.operators.trees import ROOT, DecisionTree, Node, fit_tree
+from tillmine.operators.trees import ROOT, DecisionTree, Node, fit_trees
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import local_table, lookup_join
 
@@ -67,30 +67,27 @@ def validate_depths(
 ) -> DataFrame:
     """Training and held-out accuracy for each criterion and each depth limit from 1 up.
 
-    A shallower tree is the top of a deeper one, so each criterion needs only one fit, and one
+    A shallower tree is the top of a deeper one, so each criterion needs only one tree, and one
     pass over the held-out rows.
     """
+    spark = rows.sparkSession
     complete = drop_missing(rows, [*features, label])
     counts = count_rows(complete, *features, label, is_test.alias("_is_test"))
+    train, test = counts.where("NOT _is_test"), counts.frame.where("_is_test")
     codebook = Codebook.fit(counts, features)
-    train, test = counts.where(~F.col("_is_test")), counts.frame.where("_is_test")
-
-    def scores_of(criterion: str) -> list[tuple]:
-        tree = fit_tree(train, features, label, criterion, max_depth, codebook=codebook)
-        if not tree.nodes:
-            return []
-        outcomes = _leaf_outcomes(tree, test, label)
-        return [
-            (criterion, depth, *_accuracies(tree.cut_at(depth), outcomes))
-            for depth in range(1, max_depth + 1)
-        ]
-
-    scores = run_together(rows.sparkSession, *(partial(scores_of, name) for name in criteria))
+    fitted = fit_trees(train, features, label, criteria, max_depth, codebook=codebook)
+    trees = [tree for tree in fitted if tree.nodes]
+    outcomes = run_together(spark, *(partial(_leaf_outcomes, tree, test, label) for tree in trees))
+    scores = [
+        (tree.criterion, depth, *_accuracies(tree.cut_at(depth), held_out))
+        for tree, held_out in zip(trees, outcomes)
+        for depth in range(1, max_depth + 1)
+    ]
     schema = (
         "criterion string, max_depth int, n_train bigint, n_test bigint, n_leaves int, "
         "train_accuracy double, test_accuracy double"
     )
-    return local_table(rows.sparkSession, (row for part in scores for row in part), schema).frame
+    return local_table(spark, scores, schema).frame
 
 
 def _leaf_outcomes(tree: DecisionTree, counts: DataFrame, label: str) -> list[Row]:

@@ -8,7 +8,7 @@ accept features with any number of values, and keep sibling leaves that predict
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -165,60 +165,100 @@ def fit_tree(
     criterion: str = "gini",
     max_depth: int = 4,
     min_rows_to_split: int = 2,
-    codebook: Codebook | None = None,
 ) -> DecisionTree:
     """Grow a tree from a count table of the features and the label that has no missing values.
 
     A node is split by its best cut, even without a gain, unless it is pure, too small or at the
     depth limit. The threshold lies midway between the codes on both sides of the cut. Nothing is
-    pruned. Pass a `codebook` to number values that only occur outside the training rows.
+    pruned.
+    """
+    return fit_trees(counts, features, label, [criterion], max_depth, min_rows_to_split)[0]
+
+
+def fit_trees(
+    counts: Measured,
+    features: Sequence[str],
+    label: str,
+    criteria: Sequence[str],
+    max_depth: int = 4,
+    min_rows_to_split: int = 2,
+    codebook: Codebook | None = None,
+) -> list[DecisionTree]:
+    """`fit_tree` for each criterion, all in the same passes over the counts.
+
+    Pass a `codebook` to also number values that occur only outside the training rows.
     """
-    check_criterion(criterion)
+    for criterion in criteria:
+        check_criterion(criterion)
     if not 0 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"max_depth must lie between 0 and {DEPTH_LIMIT}, but is {max_depth}")
     sizes = class_sizes(counts, label)
-    search = CutSearch(features, label, tuple(sizes), criterion)
-    root = Node(ROOT, tuple(sizes.values()))
-    codebook, (nodes, cuts) = run_together(
+    classes, class_type = tuple(sizes), type_name(counts.frame, label)
+    root = {ROOT: Node(ROOT, tuple(sizes.values()))} if sizes else {}
+    saplings = [_Sapling(CutSearch(features, label, classes, c), dict(root)) for c in criteria]
+    codebook, _ = run_together(
         counts.frame.sparkSession,
         lambda: codebook or Codebook.fit(counts, features),
-        lambda: _grow(counts, search, root, max_depth, min_rows_to_split) if sizes else ({}, {}),
+        lambda: _grow(counts, saplings, max_depth, min_rows_to_split),
     )
-    sides = {
-        node_id: [(features[cut.feature_no], value) for value in (cut.low, cut.high)]
-        for node_id, cut in cuts.items()
-    }
-    codes = codebook.codes_of(side for both in sides.values() for side in both)
-    for node_id, (low, high) in sides.items():
-        threshold = (codes[low] + codes[high]) / 2
-        nodes[node_id] = replace(nodes[node_id], feature=low[0], threshold=threshold)
-    return DecisionTree(codebook, criterion, tuple(sizes), type_name(counts.frame, label), nodes)
-
-
-def _grow(
-    counts: Measured, search: CutSearch, root: Node, max_depth: int, min_rows_to_split: int
-) -> tuple[dict[int, Node], dict[int, Cut]]:
-    """All nodes, still without thresholds, and the cuts of the inner ones."""
-    nodes, cuts, goes_left = {ROOT: root}, {}, {}
+    return [
+        DecisionTree(codebook, criterion, classes, class_type, sapling.with_thresholds(codebook))
+        for criterion, sapling in zip(criteria, saplings)
+    ]
+
+
+@dataclass
+class _Sapling:
+    """A tree while it grows. Its cuts still lie between values rather than between codes."""
+
+    search: CutSearch
+    nodes: dict[int, Node]
+    cuts: dict[int, Cut] = field(default_factory=dict)
+    goes_left: dict[int, Column] = field(default_factory=dict)
+
+    def open_ids(self, depth: int, min_rows: int) -> set[int]:
+        """The nodes of a level that are mixed and large enough to be split."""
+        level = (node for node in self.nodes.values() if node.depth == depth)
+        return {node.node_id for node in level if node.n >= min_rows and node.n_correct < node.n}
+
+    def split(self, node_id: int, cut: Cut) -> None:
+        """Give a node its cut and its two children."""
+        self.cuts[node_id] = cut
+        self.goes_left[node_id] = F.col(self._feature(cut)).cast("string") <= cut.low
+        left = cut.left_counts
+        right = tuple(total - part for total, part in zip(self.nodes[node_id].class_counts, left))
+        for child_id, class_counts in ((2 * node_id, left), (2 * node_id + 1, right)):
+            self.nodes[child_id] = Node(child_id, class_counts)
+
+    def with_thresholds(self, codebook: Codebook) -> dict[int, Node]:
+        """The finished nodes."""
+        codes = codebook.codes_of(
+            (self._feature(cut), end) for cut in self.cuts.values() for end in (cut.low, cut.high)
+        )
+        nodes = dict(self.nodes)
+        for node_id, cut in self.cuts.items():
+            feature = self._feature(cut)
+            threshold = (codes[feature, cut.low] + codes[feature, cut.high]) / 2
+            nodes[node_id] = replace(nodes[node_id], feature=feature, threshold=threshold)
+        return nodes
+
+    def _feature(self, cut: Cut) -> str:
+        return self.search.features[cut.feature_no]
+
+
+def _grow(counts: Measured, saplings: Sequence[_Sapling], max_depth: int, min_rows: int) -> None:
+    """Split level after level; one histogram by the nodes of all trees serves each of them."""
+    features, label = saplings[0].search.features, saplings[0].search.label
     for depth in range(max_depth):
-        open_ids = [
-            node.node_id
-            for node in nodes.values()
-            if node.depth == depth and node.n >= min_rows_to_split and node.n_correct < node.n
-        ]
-        if not open_ids:
-            break
-        routed = counts.with_columns(node_id=_node_of_row(goes_left))
-        histogram = count_feature_values(routed, search.features, "node_id", search.label)
-        best = search.best_cuts(histogram)
-        for node_id in sorted(best.keys() & open_ids):
-            cuts[node_id] = cut = best[node_id]
-            goes_left[node_id] = F.col(search.features[cut.feature_no]).cast("string") <= cut.low
-            left = cut.left_counts
-            right = tuple(total - part for total, part in zip(nodes[node_id].class_counts, left))
-            for child_id, class_counts in ((2 * node_id, left), (2 * node_id + 1, right)):
-                nodes[child_id] = Node(child_id, class_counts)
-    return nodes, cuts
+        if not any(sapling.open_ids(depth, min_rows) for sapling in saplings):
+            return
+        routes = {f"_node_{no}": _node_of_row(tree.goes_left) for no, tree in enumerate(saplings)}
+        shared = count_feature_values(counts.with_columns(**routes), features, *routes, label)
+        for route, sapling in zip(routes, saplings):
+            histogram = shared.with_columns(node_id=F.col(route))
+            best = sapling.search.best_cuts(histogram)
+            for node_id in sorted(best.keys() & sapling.open_ids(depth, min_rows)):
+                sapling.split(node_id, best[node_id])
 
 
 def _node_of_row(goes_left: Mapping[int, Column], start: int = ROOT) -> Column:
