@@ -11,7 +11,21 @@ from hypothesis import HealthCheck, settings
 from tests import awkward_tables
 from tillmine.runtime.session import build_session
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs. These settings only cut what each job costs to start: the
+# optimising compiler, checksum files, and plan descriptions that nobody reads.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 settings.register_profile(
     "spark",
@@ -31,10 +45,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            # Test jobs are over before an optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            **QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -33,7 +33,7 @@ def runs(request):
         run["case"]: [request.getfixturevalue(name) for name in CASES[run["case"]]]
         for run in selected
     }
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     yield {
         (run["case"], run["name"]): pool.submit(run_query, run["name"], *inputs[run["case"]])
         for run in selected

@@ -1,4 +1,4 @@
-"""Judge a classifier from a count table `(actual, predicted, n)`."""
+"""Evaluate a classifier from a count table `(actual, predicted, n)`."""
 
 from __future__ import annotations
 
