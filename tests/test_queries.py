@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ CASES = {
     "empty": ("spark", "empty_dir"),
 }
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 def run_query(name, spark, data_dir):
@@ -55,3 +57,8 @@ def test_query(request, runs, case, name):
         assert_same_rows(rows, expected_rows)
     else:
         assert bool(rows) == (case != "empty")
+
+
+def test_every_query_is_documented():
+    text = DOCUMENTATION.read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in text] == []

@@ -22,6 +22,7 @@ def test_a_few_rows_of_long_text_do_not_count_as_small(spark):
     )
     assert short.n_rows == long.n_rows == 10
     assert short.fits_one_task and not long.fits_one_task
+    assert long.select(F.length("text")).n_bytes < short.n_bytes
 
 
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, large_scale_spark):

@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,8 @@ from tillmine.sources.uploads import load_uploads, read_upload_files
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command; return 0, or 2 after explaining what is wrong with the request."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillmine").setLevel(logging.INFO)
     try:
         result = options.command(options)
         if result is not None:
@@ -41,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmine", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Any) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         about = command.__doc__
         subparser = commands.add_parser(name, parents=[shared], help=about, description=about)
         subparser.set_defaults(command=command)

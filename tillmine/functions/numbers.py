@@ -101,16 +101,17 @@ def share_at_least(part: ColumnOrName, whole: ColumnOrName, threshold: Share) ->
 def fraction_key(numerator: ColumnOrName, *factors: ColumnOrName) -> Column:
     """A sort key that orders `numerator` over the product of one or two counts exactly.
 
-    Doubles merge distinct fractions once counts reach the millions. The key holds the quotient
-    in words of twelve digits, enough of them to tell any fractions of counts below 1e12 apart.
+    Doubles merge distinct fractions once counts reach the millions. The key is the long division
+    itself, in four words with enough digits to tell any shares of counts below 1e12 apart.
     """
-    denominator = reduce(operator.mul, map(wide, factors))
-    remainder = wide(numerator)
+    if len(factors) == 1:
+        remainder, denominator, word = as_column(numerator).cast("long"), as_column(*factors), 10**6
+    else:
+        remainder, denominator, word = wide(numerator), operator.mul(*map(wide, factors)), 10**12
     words = []
-    for _ in range(2 * len(factors)):
-        shifted = remainder * 10**12
-        words.append(quotient(shifted, denominator))
-        remainder = shifted % denominator
+    for _ in range(4):
+        words.append(quotient(remainder * word, denominator))
+        remainder = remainder * word % denominator
     return F.array(*words)
 
 

@@ -13,6 +13,7 @@ work goes to MLlib's FP-growth, which finds the same itemsets without listing ca
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,8 +38,9 @@ from tillmine.runtime.workspace import checkpoint
 
 MAX_GROUPS = 256
 MAX_CANDIDATES = 500_000
-# Larger itemsets are counted on speculation while a pass has fewer candidates than this.
-LOOKAHEAD_CANDIDATES = 20_000
+# Larger itemsets are counted on speculation while a pass has fewer candidates than this. Counting
+# so many costs about as much as reading the masks once more.
+LOOKAHEAD_CANDIDATES = 4_000
 
 FEW_BASKETS = 50
 FALLBACK_SUPPORT = Fraction(2, 100)
@@ -48,6 +50,8 @@ MinSupport = Share | Callable[[int], Fraction]
 # The bit of a group, followed by the ascending bits of some items.
 _Candidate = tuple[int, ...]
 
+log = logging.getLogger(__name__)
+
 
 class GroupSize(NamedTuple):
     """What one group of baskets held, and the minimum support that it was mined at."""
@@ -241,6 +245,7 @@ class _Miner:
 
     def grow_patterns(self) -> tuple[Measured, dict[Any, int]]:
         """Mine each group with FP-growth, leaving the itemsets distributed."""
+        log.warning("Too many items or candidates at this support; mining with FP-growth instead")
         sizes = self._group_sizes()
         return measure(union_all(self._patterns_of(*size) for size in sizes.items())), sizes
 

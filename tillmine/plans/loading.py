@@ -20,6 +20,12 @@ def csv_upload_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return load_uploads(read_table(spark, data_dir, "csv_uploads"), store).read("purchases")
 
 
+def csv_upload_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the uploads; return the records to send back, each with its position and its fault."""
+    store = Store.for_run(spark, "uploads", output)
+    return load_uploads(read_table(spark, data_dir, "csv_uploads"), store).read("rejected")
+
+
 def upload_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which analyses each uploaded file can feed, and the columns it lacks for the others."""
     return readiness.upload_readiness(read_table(spark, data_dir, "csv_uploads"))

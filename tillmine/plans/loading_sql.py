@@ -71,6 +71,13 @@ CSV_UPLOAD_LOAD_SQL = statement(
     FROM checked WHERE reason IS NULL""",
 )
 
+CSV_UPLOAD_REJECTS_SQL = statement(
+    PARSED_UPLOADS,
+    CHECKED_RECORDS,
+    """SELECT upload_id, record_no::INT AS record_no, line AS record, reason
+    FROM checked WHERE reason IS NOT NULL""",
+)
+
 UPLOAD_READINESS_SQL = statement(
     PARSED_UPLOADS,
     """needs(analysis, needed) AS (VALUES

@@ -51,8 +51,8 @@ class Measured:
 
     @property
     def join_side(self) -> DataFrame:
-        """The table, marked for broadcast if it fits; for joins without hot keys."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """The table for a join without hot keys; its real size overrules Spark's estimate."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
 
     def derive(self, frame: DataFrame) -> Measured:
         """Pass the bounds on to a filter or projection of this table, without running a job."""
@@ -63,8 +63,11 @@ class Measured:
         return self.derive(self.frame.where(condition))
 
     def select(self, *columns: Column | str) -> Measured:
-        """A projection that makes no new rows."""
-        return self.derive(self.frame.select(*columns))
+        """A projection that makes no new rows; one of fixed width gets a bound of its own."""
+        frame = self.frame.select(*columns)
+        if all(_is_fixed_width(field.dataType) for field in frame.schema):
+            return Measured(frame, self.n_rows, self.n_rows * _fixed_row_bytes(frame.schema))
+        return self.derive(frame)
 
     def with_columns(self, **columns: Column) -> Measured:
         """The table with some narrow columns added or replaced."""
@@ -103,7 +106,7 @@ def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]
     """`measure` a table, and let that job also compute some aggregates with small results."""
     row_bytes = sum(
         (_extra_bytes(field) for field in table.schema if not _is_fixed_width(field.dataType)),
-        F.lit(FIELD_BYTES * (len(table.schema) + 1)).cast("long"),
+        F.lit(_fixed_row_bytes(table.schema)).cast("long"),
     )
     metrics = [F.count("*"), F.sum(row_bytes), *aggregates]
     observation = Observation()
@@ -114,6 +117,10 @@ def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]
     return _settled(frame, n_rows, n_bytes or 0), results
 
 
+def _fixed_row_bytes(schema: T.StructType) -> int:
+    return FIELD_BYTES * (len(schema) + 1)
+
+
 def _is_fixed_width(data_type: T.DataType) -> bool:
     return not isinstance(data_type, (*_TEXT_TYPES, T.ArrayType, T.MapType, T.StructType))
 
@@ -157,5 +164,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> M
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    n_bytes = table.nbytes + len(records) * FIELD_BYTES * (len(struct) + 1)
+    n_bytes = table.nbytes + len(records) * _fixed_row_bytes(struct)
     return _settled(spark.createDataFrame(table, struct), len(records), n_bytes)

@@ -10,10 +10,11 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from tillmine.runtime.workspace import new_run_folder
 # commits therefore has O(log c) folders, and each row is rewritten O(log c) times.
 MERGE_FAN_IN = 16
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Append:
@@ -116,6 +119,7 @@ class Store:
         text = json.dumps({"last_batch_id": last_batch_id, "tables": listed})
         self._files.publish(_commit_file(self.version + 1), text)
         self.version, self.last_batch_id, self._tables = self.version + 1, last_batch_id, tables
+        log.info("Committed version %d of %s: %s", self.version, self.path, ", ".join(changes))
         return self
 
     def unused_folders(self) -> list[str]:
@@ -168,12 +172,16 @@ class Store:
             )
         keys = change.keys if isinstance(change, Upsert) else before.keys
         folders = {**before.folders, self._write(name, change.rows): 0}
-        generation = 0
-        while len(peers := {f: g for f, g in folders.items() if g == generation}) >= MERGE_FAN_IN:
-            merged = self._write(name, self._rows(_Table(before.schema, keys, peers)))
-            generation += 1
-            folders = {**{f: g for f, g in folders.items() if f not in peers}, merged: generation}
-        return _Table(before.schema, keys, folders)
+        return self._merged(name, _Table(before.schema, keys, folders))
+
+    def _merged(self, name: str, table: _Table, generation: int = 0) -> _Table:
+        """The table after its newest folders are merged, if they make a full generation."""
+        newest = {folder: age for folder, age in table.folders.items() if age == generation}
+        if len(newest) < MERGE_FAN_IN:
+            return table
+        folders = {folder: age for folder, age in table.folders.items() if age > generation}
+        folders[self._write(name, self._rows(replace(table, folders=newest)))] = generation + 1
+        return self._merged(name, replace(table, folders=folders), generation + 1)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
