@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
@@ -75,6 +76,18 @@ def test_a_cut_lies_midway_between_the_codes_in_its_node(any_scale_spark):
     )
 
 
+def test_a_deep_tree_routes_its_training_rows_to_their_own_leaves(spark):
+    draw = random.Random(0)
+    rows = [
+        (str(draw.randrange(40)), str(draw.randrange(9)), draw.randrange(3)) for _ in range(900)
+    ]
+    tree = tree_of(spark, rows, max_depth=10)
+    routed = tree.route(spark.createDataFrame(rows, "first string, second string, label int"))
+    assert max(leaf.depth for leaf in tree.leaves) == 10
+    sizes = [(leaf.node_id, leaf.n) for leaf in tree.leaves]
+    assert_same_rows(routed.groupBy("node_id").count(), sizes)
+
+
 def test_growth_limits(spark):
     rows = [("a", "x", 1), ("b", "x", 0)]
     assert not splits_of(tree_of(spark, rows, max_depth=0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillmine.functions import ColumnOrName, as_column
+from tillmine.functions.lookups import constant_array
 
 # Text such as `9-3-2025` or `09-03-2025` that names a real day. Matching it costs less than half
 # of `try_to_date`, which also raises for days that only the Julian calendar has.
@@ -56,4 +57,4 @@ def calendar_month(rows: DataFrame, name: str) -> Column:
 def season_of_month(month: ColumnOrName, names: Sequence[str]) -> Column:
     """The season of a month, given the four names in order from December-February on."""
     by_month = [names[number % 12 // 3] for number in range(1, 13)]
-    return F.get(F.lit(by_month), as_column(month) - 1)
+    return F.get(constant_array(by_month, "string"), as_column(month) - 1)

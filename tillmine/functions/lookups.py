@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from tillmine.functions import ColumnOrName, as_column
 
 
+def constant_array(values: Iterable[Any], element_type: str) -> Column:
+    """An array literal, typed even when empty; `F.lit` would call the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def translate(column: ColumnOrName, mapping: Mapping[Any, Any]) -> Column:
     """The value or expression that `mapping` gives the column's value; null if it gives none."""
     key = as_column(column)
@@ -23,9 +29,10 @@ def translate(column: ColumnOrName, mapping: Mapping[Any, Any]) -> Column:
     return result
 
 
-def position_in(column: ColumnOrName, values: Sequence[Any]) -> Column:
-    """The place of the column's value in `values`, from 0; sorts ties into a declared order."""
-    return translate(column, {value: place for place, value in enumerate(values)})
+def position_in(column: ColumnOrName, values: Sequence[str]) -> Column:
+    """The place of the column's text in `values`, from 0; null if it is not among them."""
+    place = F.array_position(constant_array(values, "string"), as_column(column))
+    return (F.nullifzero(place) - 1).cast("int")
 
 
 def bin_number(column: ColumnOrName, cuts: Sequence[float]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName
+from tillmine.functions.lookups import constant_array
 from tillmine.operators.columns import drop_missing, known_value
 from tillmine.runtime.sizing import Measured, collect_up_to, measure
 
@@ -37,6 +38,8 @@ def summary_of(table: RowsOrCounts, aggregate: DataFrame, growth: int = 1) -> Me
 
 def count_rows(table: RowsOrCounts, *columns: ColumnOrName) -> Measured:
     """The count table of `columns`; missing values form groups like any others."""
+    if any(isinstance(column, str) and column == "n" for column in columns):
+        raise ValueError("A count table keeps its counts in n; rename the column of that name")
     rows, weight = weighted(table)
     return summary_of(table, rows.groupBy(*columns).agg(F.sum(weight).alias("n")))
 
@@ -64,7 +67,7 @@ def count_feature_values(
     )
     groups = long.where(F.col("feature_value").isNotNull()).groupBy("feature", "feature_value", *by)
     counts = groups.agg(*(F.sum(name).alias(name) for name in weights))
-    names = F.lit(list(features)).cast("array<string>")
+    names = constant_array(features, "string")
     return summary_of(table, counts.withColumn("feature", F.get(names, "feature")), len(features))
 
 

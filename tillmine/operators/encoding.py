@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmine.functions.lookups import position_in
 from tillmine.operators.counting import RowsOrCounts, count_feature_values, count_rows
 from tillmine.operators.ordering import with_rank
 from tillmine.runtime.sizing import Measured, lookup_join, measure_with
@@ -64,10 +65,8 @@ class Codebook:
         codes = {}
         joined = rows
         for feature in self.features:
-            value = F.col(feature).cast("string")
             if feature in self.short:
-                known = F.lit(self.short[feature]).cast("array<string>")
-                code = (F.nullifzero(F.array_position(known, value)) - 1).cast("int")
+                code = position_in(F.col(feature).cast("string"), self.short[feature])
             else:
                 joined = look_up_feature(joined, self.table, feature, "code", f"_{feature}")
                 code = F.col(f"_{feature}")

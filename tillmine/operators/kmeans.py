@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmine.functions.lookups import constant_array
 from tillmine.functions.numbers import add_all
 from tillmine.operators.columns import all_known, drop_missing
 from tillmine.operators.kmeans_starts import best_starts
@@ -237,7 +238,8 @@ def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pas
     # the generated code the same in every pass, so it is compiled once.
     shape = (max(map(len, center_sets)), len(axes))
     padded = [np.resize(centers, shape).ravel().tolist() for centers in center_sets]
-    tried = points.select("*", F.posexplode(F.lit(padded)).alias("set_no", "centers"))
+    sets = F.posexplode(constant_array(padded, "array<double>"))
+    tried = points.select("*", sets.alias("set_no", "centers"))
     distances = [
         add_all(F.pow(z - F.col("centers")[first + axis], 2) for axis, z in enumerate(axes))
         for first in range(0, len(padded[0]), len(axes))

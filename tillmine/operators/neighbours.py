@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmine.functions.lookups import translate
+from tillmine.functions.lookups import constant_array, translate
 from tillmine.functions.numbers import SCORE_DECIMALS, add_all, digamma, quotient
 from tillmine.operators.ordering import with_running_totals
 from tillmine.runtime.sizing import Measured, measure
@@ -47,7 +47,7 @@ def neighbour_information(
     totals = terms.groupBy("feature").agg(F.sum("term").alias("terms"))
 
     n = F.lit(sum(sizes.values())).cast("long")
-    by_class = F.lit(list(sizes.values())).cast("array<double>")
+    by_class = constant_array(sizes.values(), "double")
     classes = F.aggregate(by_class, F.lit(0.0), lambda so_far, c: so_far + c * digamma(c))
     estimate = digamma(F.greatest(n, F.lit(1))) + F.try_divide(F.col("terms") - classes, n)
     information = F.greatest(F.round(estimate, SCORE_DECIMALS), F.lit(0.0))

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmine.functions.lookups import constant_array
 from tillmine.functions.numbers import is_finite, quotient
 from tillmine.operators.columns import drop_missing
 from tillmine.operators.counting import RowsOrCounts, summary_of, weighted
@@ -22,6 +23,8 @@ from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.sizing import Measured, local_table
 
 ROUGH_BITS = 8
+# A count table with at most this many rows is sorted sooner than it is narrowed down.
+FEW_VALUES = 50_000
 
 
 class _Spot(NamedTuple):
@@ -68,7 +71,7 @@ def _locate(table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]
         return _spots(summary_of(table, groups.agg(F.sum("n").alias("n")), len(columns)), percents)
 
     exact = F.col("value")
-    if isinstance(table, Measured) and table.fits_one_task:
+    if isinstance(table, Measured) and table.n_rows <= FEW_VALUES:
         return spots_of(exact)
     rough = _rounded_to_few_bits(exact)
     wanted = {end for spot in spots_of(rough) for end in (spot.low, spot.high)}
@@ -89,7 +92,7 @@ def _spots(counts: Measured, percents: Sequence[int]) -> list[_Spot]:
     position = (F.col("total") - 1) * F.col("pct")
     below, above = quotient(position, 100), quotient(position + 99, 100)
     neighbours = (
-        ordered.frame.withColumn("pct", F.explode(F.lit(list(percents))))
+        ordered.frame.withColumn("pct", F.explode(constant_array(percents, "int")))
         .where((below < F.col("upto")) & (F.col("upto") - F.col("n") <= above))
         .groupBy("column_no", "pct", "total")
         .agg(F.min("value"), F.max("value"))

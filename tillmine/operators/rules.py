@@ -129,7 +129,8 @@ def _baskets_holding(
     )
     anchored = patterns.with_columns(_anchor=F.col(itemset)[0])
     tried = lookup_join(held, anchored, ["_anchor"], "inner")
-    return tried.where(F.forall(itemset, lambda item: F.array_contains("_held", item)))
+    has_rest = F.size(F.array_except(itemset, "_held")) == 0
+    return tried.where((F.size(itemset) == 1) | has_rest)
 
 
 def recommend(lines: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:

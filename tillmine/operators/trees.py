@@ -7,6 +7,7 @@ accept features with any number of values, and keep sibling leaves that predict
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.impurity import check_criterion, impurity
+from tillmine.functions.lookups import constant_array
 from tillmine.functions.numbers import percent
 from tillmine.operators.columns import all_known, type_name
 from tillmine.operators.counting import class_sizes, count_feature_values
@@ -24,7 +26,7 @@ from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, lookup_join
 
 ROOT = 1
-# Bounds the nodes that a fitted tree holds in memory and in its routing expression.
+# Bounds the nodes that a fitted tree holds in memory and in its routing arrays.
 DEPTH_LIMIT = 12
 
 
@@ -138,13 +140,14 @@ class DecisionTree:
         """Add each row's leaf as `node_id`; null if a feature is missing or new to the tree."""
         columns = {feature: f"_code_{feature}" for feature in self.codebook.features}
         coded = self.codebook.encode(rows, columns)
-        goes_left = {
-            node_id: F.col(columns[node.feature]) <= node.threshold
+        tests = {
+            node_id: (self.codebook.features.index(node.feature), math.floor(node.threshold))
             for node_id, node in self.nodes.items()
             if not node.is_leaf
         }
-        leaf = F.when(all_known(coded, columns.values()), _node_of_row(goes_left))
-        return coded.withColumn("node_id", leaf).drop(*columns.values())
+        routed = _with_node(coded, "node_id", list(columns.values()), tests, "int")
+        leaf = F.when(all_known(routed, columns.values()), F.col("node_id"))
+        return routed.withColumn("node_id", leaf).drop(*columns.values())
 
     def score(self, rows: DataFrame, positive: Any) -> DataFrame:
         """Add each row's leaf, its `prediction`, `positive_pct` and `confidence_pct`."""
@@ -214,17 +217,20 @@ class _Sapling:
     search: CutSearch
     nodes: dict[int, Node]
     cuts: dict[int, Cut] = field(default_factory=dict)
-    goes_left: dict[int, Column] = field(default_factory=dict)
 
     def open_ids(self, depth: int, min_rows: int) -> set[int]:
         """The nodes of a level that are mixed and large enough to be split."""
         level = (node for node in self.nodes.values() if node.depth == depth)
         return {node.node_id for node in level if node.n >= min_rows and node.n_correct < node.n}
 
+    def route(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add, as `name`, the node that each row has reached so far."""
+        tests = {node_id: (cut.feature_no, cut.low) for node_id, cut in self.cuts.items()}
+        return _with_node(rows, name, self.search.features, tests, "string")
+
     def split(self, node_id: int, cut: Cut) -> None:
         """Give a node its cut and its two children."""
         self.cuts[node_id] = cut
-        self.goes_left[node_id] = F.col(self._feature(cut)).cast("string") <= cut.low
         left = cut.left_counts
         right = tuple(total - part for total, part in zip(self.nodes[node_id].class_counts, left))
         for child_id, class_counts in ((2 * node_id, left), (2 * node_id + 1, right)):
@@ -249,11 +255,14 @@ class _Sapling:
 def _grow(counts: Measured, saplings: Sequence[_Sapling], max_depth: int, min_rows: int) -> None:
     """Split level after level; one histogram by the nodes of all trees serves each of them."""
     features, label = saplings[0].search.features, saplings[0].search.label
+    routes = [f"_node_{number}" for number in range(len(saplings))]
     for depth in range(max_depth):
         if not any(sapling.open_ids(depth, min_rows) for sapling in saplings):
             return
-        routes = {f"_node_{no}": _node_of_row(tree.goes_left) for no, tree in enumerate(saplings)}
-        shared = count_feature_values(counts.with_columns(**routes), features, *routes, label)
+        routed = counts.frame
+        for route, sapling in zip(routes, saplings):
+            routed = sapling.route(routed, route)
+        shared = count_feature_values(counts.derive(routed), features, *routes, label)
         for route, sapling in zip(routes, saplings):
             histogram = shared.with_columns(node_id=F.col(route))
             best = sapling.search.best_cuts(histogram)
@@ -261,9 +270,26 @@ def _grow(counts: Measured, saplings: Sequence[_Sapling], max_depth: int, min_ro
                 sapling.split(node_id, best[node_id])
 
 
-def _node_of_row(goes_left: Mapping[int, Column], start: int = ROOT) -> Column:
-    """The first node without a test in `goes_left` that a row reaches from `start`."""
-    if start not in goes_left:
-        return F.lit(start)
-    left, right = (_node_of_row(goes_left, 2 * start + side) for side in (0, 1))
-    return F.when(goes_left[start], left).otherwise(right)
+def _with_node(
+    rows: DataFrame,
+    name: str,
+    columns: Sequence[str],
+    tests: Mapping[int, tuple[int, Any]],
+    value_type: str,
+) -> DataFrame:
+    """Add, as `name`, the first node without a test that each row reaches.
+
+    A node's test is the number of one of the `columns`, and the largest value that goes left.
+    Tests are looked up in arrays, so the generated code grows with the depth, not with the nodes.
+    """
+    last = max(tests, default=0)
+    tested, bounds = zip(*(tests.get(node_id, (None, None)) for node_id in range(last + 1)))
+    node = F.col(name)
+    value = F.get("_values", F.get(constant_array(tested, "int"), node))
+    goes_right = value > F.get(constant_array(bounds, value_type), node)
+    one_level_down = F.coalesce(2 * node + goes_right.cast("int"), node)
+    values = F.array(*(F.col(column).cast(value_type) for column in columns))
+    rows = rows.withColumns({"_values": values, name: F.lit(ROOT)})
+    for _ in range(last.bit_length()):
+        rows = rows.withColumn(name, one_level_down)
+    return rows.drop("_values")
