@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from itertools import accumulate, groupby
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of
 from tillmine.operators.ordering import top_k, with_group_totals, with_running_totals
+from tillmine.runtime import sizing
 from tillmine.runtime.jobs import cached, run_together
 from tillmine.runtime.sizing import collect_up_to, local_table, lookup_join, measure
 from tillmine.runtime.workspace import new_run_folder, shared_folder
@@ -25,6 +28,13 @@ def test_a_few_rows_of_long_text_do_not_count_as_small(spark):
     assert long.select(F.length("text")).n_bytes < short.n_bytes
 
 
+def test_a_table_is_measured_even_if_its_metrics_never_arrive(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "METRICS_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait(5)))
+    table, (total,) = sizing.measure_with(spark.range(5), F.sum("id"))
+    assert (table.n_rows, total) == (5, 10)
+
+
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, large_scale_spark):
     for session, is_broadcast in ((spark, True), (large_scale_spark, False)):
         rows = session.createDataFrame([(1,), (1,), (2,), (None,)], "key int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Thread
 from typing import Any
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -26,6 +27,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+def result_within(seconds: float, step: Callable[[], Any]) -> Any | None:
+    """The result of a step that may block for ever, or None if it does not come in time."""
+    results: list[Any] = []
+    waiter = Thread(target=lambda: results.append(step()), daemon=True)
+    waiter.start()
+    waiter.join(seconds)
+    return results[0] if results else None
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors during repeated passes; lost blocks are recomputed."""

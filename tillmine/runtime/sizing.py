@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillmine.runtime.jobs import result_within
 from tillmine.runtime.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.tillmine.broadcastBytes"
@@ -24,6 +25,7 @@ DEFAULT_LIMITS = {BROADCAST_SETTING: 64 << 20, SINGLE_TASK_SETTING: 8 << 20}
 # How many bytes of copied lookup rows one shuffle partition of a salted join may receive.
 SALTED_PARTITION_BYTES = 16 << 20
 MAX_SALTS = 16
+METRICS_WAIT_SECONDS = 30
 FIELD_BYTES = 8
 _TEXT_TYPES = (T.StringType, T.BinaryType)
 
@@ -110,9 +112,11 @@ def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]
     )
     metrics = [F.count("*"), F.sum(row_bytes), *aggregates]
     observation = Observation()
-    named = (metric.alias(str(number)) for number, metric in enumerate(metrics))
+    named = [metric.alias(str(number)) for number, metric in enumerate(metrics)]
     frame = checkpoint(table.observe(observation, *named))
-    observed = observation.get
+    # Observed metrics arrive as a listener event, and an overloaded Spark drops such events.
+    observed = result_within(METRICS_WAIT_SECONDS, lambda: observation.get)
+    observed = observed or frame.agg(*named).first()
     n_rows, n_bytes, *results = (observed[str(number)] for number in range(len(metrics)))
     return _settled(frame, n_rows, n_bytes or 0), results
 

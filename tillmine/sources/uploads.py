@@ -51,11 +51,8 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     are only cut into runs of records where they are read. The runs are then shuffled, so that all
     tasks share the far costlier work on the fields of a huge file.
     """
-    per_file = files.select(
-        "upload_id", *keep, F.size("header").alias("_width"), split_records(
-            "csv_text"
-        ).alias("_all")
-    )
+    width, every_record = F.size("header").alias("_width"), split_records("csv_text").alias("_all")
+    per_file = files.select("upload_id", *keep, width, every_record)
     starts = F.sequence(F.lit(1), F.greatest(F.size("_all"), F.lit(1)), F.lit(RUN_RECORDS))
     runs = F.transform(starts, lambda start: F.slice("_all", start, RUN_RECORDS))
     records = (
