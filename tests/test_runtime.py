@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from itertools import accumulate, groupby
 from threading import Event
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Observation
@@ -14,8 +16,8 @@ from tests.helpers import assert_same_rows, plan_of
 from tillmine.operators.ordering import top_k, with_group_totals, with_running_totals
 from tillmine.runtime import sizing
 from tillmine.runtime.jobs import cached, run_together
-from tillmine.runtime.sizing import collect_up_to, local_table, lookup_join, measure
-from tillmine.runtime.workspace import new_run_folder, shared_folder
+from tillmine.runtime.sizing import collect_up_to, counted_join, local_table, lookup_join, measure
+from tillmine.runtime.workspace import new_run_folder, scratch_space, scratch_table, shared_folder
 
 
 def test_a_few_rows_of_long_text_do_not_count_as_small(spark):
@@ -65,8 +67,28 @@ def test_run_folders_are_new_and_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/here"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session)
+    session.conf["spark.sql.warehouse.dir"] = "hdfs:///warehouse"
+    assert shared_folder(session).startswith("hdfs:///warehouse/")
+
+
+def test_a_scratch_space_removes_only_its_own_tables(spark):
+    lasting = scratch_table(spark.range(3))
+    with scratch_space(spark) as keep:
+        passing = keep(spark.range(5))
+        assert passing.count() == 5
+    assert not any(Path(urlparse(name).path).exists() for name in passing.inputFiles())
+    assert lasting.count() == 3
+
+
+def test_counted_join_with_a_hot_key(any_scale_spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 50).alias("key")
+    rows = any_scale_spark.range(3000).select("id", key)
+    counts = rows.groupBy("key").count().where("key <> 7")
+    expected = [(n % 50, n, 60) if n % 2 else (-1, n, 1500) for n in range(3000) if n % 50 != 7]
+    assert_same_rows(counted_join(rows, counts, ["key"], "count"), expected)
 
 
 def test_steps_keep_their_order_and_their_errors(spark):

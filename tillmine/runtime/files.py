@@ -15,19 +15,25 @@ class SharedFiles:
         self._folder = folder
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._to_path(folder).getFileSystem(configuration)
+        self.root = self._to_path(folder)
+        self.system = self.root.getFileSystem(configuration)
+
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same outside Spark."""
+        return self.system.makeQualified(self.root).toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder exists."""
-        return self._system.exists(self._path(name))
+        return self.system.exists(self._path(name))
 
     def list(self, name: str) -> list[str]:
         """The names of the entries of a folder."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
+        return [entry.getPath().getName() for entry in self.system.listStatus(self._path(name))]
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._system.open(self._path(name))
+        stream = self.system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,12 +42,12 @@ class SharedFiles:
     def publish(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all; refuse if it exists already."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+        if self.exists(name) or not self.system.rename(draft, self._path(name)):
             raise FileExistsError(f"Another job has written {self._folder}/{name} first")
 
     def _path(self, name: str) -> JavaObject:

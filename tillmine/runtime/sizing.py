@@ -25,8 +25,11 @@ DEFAULT_LIMITS = {BROADCAST_SETTING: 64 << 20, SINGLE_TASK_SETTING: 8 << 20}
 # How many bytes of copied lookup rows one shuffle partition of a salted join may receive.
 SALTED_PARTITION_BYTES = 16 << 20
 MAX_SALTS = 16
+# A key with more rows than this is not left to a single task of a join.
+HOT_KEY_ROWS = 1000
 METRICS_WAIT_SECONDS = 30
 FIELD_BYTES = 8
+LABEL_BYTES = 64
 _TEXT_TYPES = (T.StringType, T.BinaryType)
 
 
@@ -73,7 +76,13 @@ class Measured:
 
     def with_columns(self, **columns: Column) -> Measured:
         """The table with some narrow columns added or replaced."""
-        return self.derive(self.frame.withColumns(columns))
+        return self.widen(self.frame.withColumns(columns))
+
+    def widen(self, frame: DataFrame) -> Measured:
+        """Bound the same rows with more columns, each a number or a short label."""
+        added = [field for field in frame.schema if field.name not in self.frame.columns]
+        width = sum(FIELD_BYTES if _is_fixed_width(f.dataType) else LABEL_BYTES for f in added)
+        return Measured(frame, self.n_rows, self.n_bytes + self.n_rows * width)
 
     def summarize(self, frame: DataFrame, growth: int = 1) -> Measured:
         """Bound an aggregate of this table that is at most `growth` times its size.
@@ -157,6 +166,21 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def counted_join(rows: DataFrame, counts: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+    """Inner-join `rows` to a long table of their keys, whose column `count` says how many have each.
+
+    Copying all of that table under several salts would cost too much, so only its hot keys take
+    the way of `lookup_join`. Both tables are read twice and should be stored.
+    """
+    is_hot = F.col(count) > HOT_KEY_ROWS
+    hot = measure(counts.where(is_hot))
+    others = counts.where(~is_hot).hint("merge")
+    if not hot.n_rows:
+        return rows.join(others, list(on))
+    joined = lookup_join(rows, hot, on, "anti").join(others, list(on))
+    return joined.unionByName(lookup_join(rows, hot, on, "inner"))
+
+
 def collect_up_to(frame: DataFrame, limit: int) -> list[Row] | None:
     """Return all rows of `frame`, or None if there are more than `limit`."""
     rows = frame.take(limit + 1)

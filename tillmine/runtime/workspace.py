@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmine.runtime.files import SharedFiles
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+TableKeeper = Callable[[DataFrame], DataFrame]
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs all tasks inside one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's shared folder; only a local session may do without a configured one."""
+    """Return the session's shared folder; without one, a corner of its warehouse.
+
+    A cluster's warehouse does not count if it lies on a local file system.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_single_machine(context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmine-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/tillmine-shared"
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
@@ -40,6 +54,20 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
     Use it for tables that are as long as the input. For aggregates a checkpoint starts quicker.
     """
-    path = new_run_folder(frame.sparkSession, "scratch")
+    return _written(frame, new_run_folder(frame.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[TableKeeper]:
+    """Provide a `scratch_table` whose tables lie in a new folder that goes when the block ends."""
+    folder = new_run_folder(spark, "scratch")
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files = SharedFiles(spark, folder)
+        files.system.delete(files.root, True)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
