@@ -31,8 +31,8 @@ def plain_budgets(sizes, weights, offered, prefix=""):
     room = {c: sum(n for path, n in sizes.items() if path.startswith(c)) for c in children}
     given = dict.fromkeys(children, Fraction(0))
     while (left := offered - sum(given.values())) and children:
-        whole = sum(weights[c[-1]] for c in children)
-        given |= {c: min(room[c], given[c] + left * Fraction(weights[c[-1]], whole)) for c in children}
+        per_weight = left / sum(weights[c[-1]] for c in children)
+        given |= {c: min(room[c], given[c] + per_weight * weights[c[-1]]) for c in children}
         children = {c for c in children if given[c] < room[c]}
     return {p: n for c in given for p, n in plain_budgets(sizes, weights, given[c], c).items()}
 
@@ -82,7 +82,8 @@ def test_odd_rows(spark):
     mixture = mix(table(spark, ODD_ROWS), recipe, F.length("text"))
     expected = [(*row, *CLASHING) for row in ODD_ROWS if row[2:] != ("de", "b")]
     assert_same_rows(mixture.documents(), expected * 2)
-    assert all(row.selected == row.budget == 2 * row.available for row in mixture.leaves().collect())
+    for leaf in mixture.leaves().collect():
+        assert leaf.selected == leaf.budget == 2 * leaf.available
     assert mix(table(spark, []), recipe, F.length("text")).documents().isEmpty()
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})

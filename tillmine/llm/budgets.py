@@ -73,7 +73,7 @@ def allocate(leaves: Measured, levels: Sequence[Level], total: int, max_epochs:
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Water-filling: siblings run dry in order of capacity per weight, and the rest split the rest."""
+    """Water-filling: siblings run dry in order of capacity per weight; the others share alike."""
     capacity, weight, offered = F.col("capacity"), F.col("weight"), F.col("offered")
     order = [capacity / weight.cast("double"), F.col("path")]
     sums = {"capacity_so_far": "capacity", "weight_so_far": "weight"}

@@ -4,7 +4,7 @@
 
 A long text decides alone. For a short or mixed one the markup and the address tip the balance.
 The address prior is smoothed down the chain corpus, suffix, domain, host: each level counts the
-languages that the texts of its other pages suggest, and leans on the level above while they are few.
+languages that its other pages' texts suggest, and leans on the level above while they are few.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def identify_languages(
 
 
 def _site_evidence(evidence: DataFrame, languages: tuple[str, ...], fusion: Fusion) -> DataFrame:
-    """`(site, host_votes, inherited, trust)`: a host's votes and the prior from the levels above."""
+    """`(site, host_votes, inherited, trust)`: a host's votes and the prior from above it."""
 
     def total(votes: str) -> Column:
         return F.array(*(F.zeroifnull(F.sum(F.col(votes)[i])) for i in range(len(languages))))

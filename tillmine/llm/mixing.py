@@ -76,7 +76,7 @@ def mix(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Mixture:
-    """Budget every leaf (see `budgets.allocate`) and select its documents; `tokens` is their length.
+    """Budget every leaf (see `budgets.allocate`) and fill it; `tokens` is a document's length.
 
     A leaf is an endless stream of epochs, each a seeded shuffle of its documents. The selection is
     the longest start of that stream that fits the budget, so it is less than one document short.

@@ -56,7 +56,7 @@ class TokenStore:
         return stored.select("doc_id", "copy")
 
     def locate(self, keys: DataFrame) -> DataFrame:
-        """`(doc_id, copy, shard, offset, n_tokens)` of the stored ones among `keys`, by the index."""
+        """`(doc_id, copy, shard, offset, n_tokens)` of those `keys` that the index holds."""
         hashed = _with_digest(keys.select("doc_id", "copy"), self.manifest["n_parts"])
         wanted = hashed.repartition("part").sortWithinPartitions("part")
         search = partial(_search_indexes, self._uri, self.manifest["indexes"])

@@ -32,5 +32,5 @@ def load_ranks(path: str | None = None) -> tiktoken.Encoding:
 
 def _default_path(name: str) -> str:
     if FOLDER_VARIABLE not in os.environ:
-        raise ValueError(f"Pass a vocabulary file, or set {FOLDER_VARIABLE} to the folder of {name}")
+        raise ValueError(f"Pass a vocabulary, or set {FOLDER_VARIABLE} to the folder of {name}")
     return os.path.join(os.environ[FOLDER_VARIABLE], name)
