@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
 from tillmine.analyses.segments import FEATURES, analyse_segments
-from tillmine.operators import kmeans_starts
+from tillmine.operators import kmeans
 from tillmine.operators.kmeans import Centers, fit_kmeans, refine_kmeans
 from tillmine.plans import segments
 from tillmine.sources.store import Store
@@ -102,11 +102,14 @@ def test_a_huge_outlier_does_not_blur_the_other_clusters(spark):
     )
 
 
-def test_a_coarse_summary_is_made_up_for_on_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(kmeans_starts, "MAX_CELLS", 30)
+def test_every_start_is_run_and_judged_on_all_rows(spark, monkeypatch):
+    runs, iterate = [], kmeans._iterate
+    monkeypatch.setattr(kmeans, "_iterate", lambda *given: runs.extend(iterate(*given)) or runs)
     points = np.random.default_rng(0).normal(size=(600, 2)) + np.repeat([0, 3, 9], 200)[:, None]
     fit = fit_kmeans(table_of(spark, points), FEATURES, [3])[3]
     assert fit.inertia <= 1.01 * brute_force.best_inertia(brute_force.standardised(points), 3)
+    assert [run.weights.sum() for run in runs] == [600] * 10
+    assert fit.inertia == pytest.approx(min(run.inertias.sum() for run in runs))
 
 
 def test_equal_points_give_one_cluster(spark):

@@ -1,4 +1,4 @@
-"""The NumPy routines that run inside Spark tasks, each on one Arrow batch or bounded summary.
+"""The NumPy routine that counts itemsets inside Spark tasks, one Arrow batch at a time.
 
 The module imports nothing from this package and is pickled by value, so executors need only
 NumPy and PyArrow.
@@ -49,58 +49,3 @@ def count_itemsets(
     flat = np.concatenate(counts)
     seen = np.flatnonzero(flat)
     yield pa.record_batch({"itemset_no": seen, "n": flat[seen]})
-
-
-def _squared_distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
-    return np.square(points - center[:, None]).sum(axis=0)
-
-
-def _nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For points given as columns: the nearest centre, ties to the first, and its distance."""
-    labels = np.zeros(points.shape[1], np.intp)
-    best = _squared_distances(points, centers[0])
-    for number in range(1, len(centers)):
-        distances = _squared_distances(points, centers[number])
-        labels[distances < best] = number
-        np.minimum(best, distances, out=best)
-    return labels, best
-
-
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ seeds (Arthur and Vassilvitskii 2007); fewer if the points run out."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    closest = _squared_distances(points, points[:, chosen[0]])
-    while len(chosen) < k and (pull := closest * weights).any():
-        trials = random.choice(len(weights), size=2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = [np.minimum(closest, _squared_distances(points, points[:, t])) for t in trials]
-        best = int(np.argmin([(outcome * weights).sum() for outcome in outcomes]))
-        chosen.append(trials[best])
-        closest = outcomes[best]
-    return points[:, chosen].T
-
-
-def try_starts(
-    points: np.ndarray,
-    weights: np.ndarray,
-    max_iterations: int,
-    seed: int,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """For every input row `(k, start)`, cluster a weighted summary from its own random seeds."""
-    terms = [weights, *(points * weights)]
-    for batch in batches:
-        for k, start in _matrix(batch).T.tolist():
-            centers = _spread_seeds(points, weights, k, np.random.default_rng([seed, k, start]))
-            inertia = np.inf
-            for _ in range(max_iterations):
-                labels, distances = _nearest(points, centers)
-                previous, inertia = inertia, (distances * weights).sum()
-                sums = np.array([np.bincount(labels, term, len(centers)) for term in terms]).T
-                filled = sums[:, 0] > 0
-                centers[filled] = sums[filled, 1:] / sums[filled, :1]
-                if inertia >= previous * (1 - 1e-7):
-                    break
-            found = {"k": k, "start": start, "inertia": inertia, "centers": centers.tolist()}
-            yield pa.RecordBatch.from_pylist([found])

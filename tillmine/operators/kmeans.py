@@ -1,31 +1,32 @@
 """K-means on standardised columns.
 
-Trying many starts for many values of k on all rows would take thousands of passes. Instead one
-pass condenses the rows into a fine grid of weighted cells, the starts run side by side as Spark
-tasks on those cells, and the best start for each k is then iterated on all rows until it settles.
-All values of k share these passes, and sizes and inertia always come from the full data.
+Equal rows are merged into weighted points, which stay on the executors. Every start for every k
+is seeded from all points and iterated on all points, and they all share the same passes, so the
+number of jobs is that of the slowest start. Only sums per cluster leave the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmine.functions.lookups import constant_array
 from tillmine.functions.numbers import add_all
 from tillmine.operators.columns import all_known, drop_missing
-from tillmine.operators.kmeans_starts import best_starts
-from tillmine.operators.moments import Moments, column_moments, z_score
+from tillmine.operators.kmeans_starts import spread_starts, with_nearest_of_each
+from tillmine.operators.moments import Moments, column_moments, weighted_moments, z_score
 from tillmine.runtime.jobs import cached
-from tillmine.runtime.sizing import local_table
+from tillmine.runtime.sizing import local_table, measure
 
 MAX_ITERATIONS = 300
 # A fit has settled when the squared moves of its centres, in deviations, sum to no more than this.
 TOLERANCE = 1e-4
+# It goes on while a move would still take this share off its inertia.
+LEAST_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -128,14 +129,19 @@ def fit_kmeans(
     if min(*ks, n_starts, max_iterations) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must all be at least 1")
     ks = sorted(set(ks))
-    used = drop_missing(rows, features).select(*features)
-    space = _Space.of(used, features)
-    if not space.n:
-        return {k: space.clustering([]) for k in ks}
-    points = space.points(used, F.lit(1))
-    starts = best_starts(points.drop("hash", "weight"), ks, n_starts, max_iterations, seed)
-    fits = map(space.clusters, _iterate(points, starts, max_iterations, TOLERANCE))
-    return {k: space.clustering(sorted(fit, key=lambda c: c.center)) for k, fit in zip(ks, fits)}
+    with _weighted_points(rows, features) as (space, points):
+        if not space.n:
+            return {k: space.clustering([]) for k in ks}
+        starts = spread_starts(points, ks[-1], n_starts, seed)
+        runs = [(k, start[:k]) for k in ks for start in starts]
+        fits = _iterate(points, [centers for _, centers in runs], max_iterations, TOLERANCE)
+
+    def best(k: int) -> Clustering:
+        own = (fit for (size, _), fit in zip(runs, fits) if size == k)
+        clusters = space.clusters(min(own, key=lambda fit: fit.inertias.sum()))
+        return space.clustering(sorted(clusters, key=lambda cluster: cluster.center))
+
+    return {k: best(k) for k in ks}
 
 
 def refine_kmeans(
@@ -146,17 +152,26 @@ def refine_kmeans(
 ) -> Clustering:
     """Iterate from given centres until no row changes its cluster; clusters keep their numbers.
 
-    Equal rows are merged first, since this can take many passes. An empty cluster's centre stays.
+    An empty cluster's centre stays where it is.
     """
-    used = drop_missing(rows, features).select(*features)
-    space = _Space.of(used, features)
-    if not space.n:
-        return space.clustering([])
-    with cached(space.points(used.groupBy(*features).count(), F.col("count"))) as points:
+    with _weighted_points(rows, features) as (space, points):
+        if not space.n:
+            return space.clustering([])
         (fit,) = _iterate(points, [space.standardised(start)], max_iterations, tolerance=None)
     return space.clustering(space.clusters(fit.moved()))
 
 
+@contextmanager
+def _weighted_points(
+    rows: DataFrame, features: Sequence[str]
+) -> Iterator[tuple[_Space, DataFrame]]:
+    """The distinct complete rows in standardised units, from a single scan of the input."""
+    distinct = measure(drop_missing(rows, features).groupBy(*features).count()).frame
+    space = _Space(tuple(features), tuple(weighted_moments(distinct, features, "count").values()))
+    with cached(space.points(distinct, F.col("count"))) as points:
+        yield space, points
+
+
 @dataclass(frozen=True)
 class _Pass:
     """What one pass over all points found for one set of standardised centres."""
@@ -180,9 +195,14 @@ class _Pass:
         return replace(self, centers=self.means, inertias=np.maximum(self.inertias - saved, 0))
 
     def is_still(self, tolerance: float | None) -> bool:
-        """Whether the next move is within `tolerance` and would leave the centres in order."""
+        """Whether the next move is within `tolerance`, gains little and keeps the centres' order.
+
+        The gain matters where an outlier makes the deviations huge, and so every move looks tiny.
+        """
         if tolerance is None or np.square(self.means - self.centers).sum() > tolerance:
             return False
+        if self.moved().inertias.sum() < (1 - LEAST_GAIN) * self.inertias.sum():
+            return False
         now, after = (np.lexsort(points.T[::-1]) for points in (self.centers, self.means))
         return np.array_equal(now, after)
 
@@ -194,10 +214,6 @@ class _Space:
     features: tuple[str, ...]
     moments: tuple[Moments, ...]
 
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> _Space:
-        return cls(tuple(features), tuple(column_moments(rows, features).values()))
-
     @property
     def n(self) -> int:
         return self.moments[0].n
@@ -233,22 +249,11 @@ class _Space:
 
 def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
     """Assign all points to each set of centres; tasks send only their sums per cluster."""
-    axes = [F.col(name) for name in points.columns[2:]]
-    # Shorter sets are padded with repeats, which never win. Centres that come from an array leave
-    # the generated code the same in every pass, so it is compiled once.
-    shape = (max(map(len, center_sets)), len(axes))
-    padded = [np.resize(centers, shape).ravel().tolist() for centers in center_sets]
-    sets = F.posexplode(constant_array(padded, "array<double>"))
-    tried = points.select("*", sets.alias("set_no", "centers"))
-    distances = [
-        add_all(F.pow(z - F.col("centers")[first + axis], 2) for axis, z in enumerate(axes))
-        for first in range(0, len(padded[0]), len(axes))
-    ]
-    sums = [F.sum(F.col("weight") * term) for term in (1, F.col("squared_distance"), *axes)]
+    sums = [f"sum(weight * {term})" for term in (1, "squared_distance", *points.columns[2:])]
     totals = (
-        _with_nearest(tried, F.array(*distances))
+        with_nearest_of_each(points, center_sets)
         .groupBy("set_no", "cluster_id")
-        .agg(F.bit_xor("hash").alias("members"), F.array(*sums).alias("sums"))
+        .agg(F.expr("bit_xor(hash) AS members"), F.expr(f"array({', '.join(sums)}) AS sums"))
         .collect()
     )
     found = {(row.set_no, row.cluster_id): (row.members, row.sums) for row in totals}

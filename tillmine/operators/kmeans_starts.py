@@ -1,84 +1,76 @@
-"""Good starting centres for k-means, from many random starts on a summary of all points.
+"""Starting centres for k-means: greedy k-means++ (Arthur and Vassilvitskii 2007) on all points.
 
-The summary is a grid: each occupied cell stands for its points by their number and mean. It has
-at most `MAX_CELLS` cells whatever the number of points, so every task can hold it and try its own
-share of the starts.
+Points are rows `(hash, weight, z_0, z_1, ...)`. All starts share their passes, one per centre.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import add_all
-from tillmine.operators import kernels
-
-# The first grid has cells of this width, in deviations. It is coarsened until it has at most
-# MAX_CELLS cells, or refined while the spread inside cells exceeds MAX_BLUR of a fit's inertia,
-# as happens when a huge outlier squeezes all other points into a few cells.
-CELL_WIDTH = 1 / 16
-NARROWEST_CELL = 1e-14
-MAX_CELLS = 50_000
-MAX_BLUR = 0.01
-
-
-class _Grid(NamedTuple):
-    """The cells' weights, their means with one row per axis, and the spread that they hide."""
-
-    weights: np.ndarray
-    means: np.ndarray
-    blur: float
-
-    def can_judge(self, inertia: float) -> bool:
-        """Whether the hidden spread is small beside `inertia`, or only rounding noise."""
-        return self.blur <= MAX_BLUR * inertia + self.weights.sum() * NARROWEST_CELL**2
-
-
-def best_starts(
-    points: DataFrame, ks: Sequence[int], n_starts: int, max_iterations: int, seed: int
-) -> list[np.ndarray]:
-    """For each k in ascending order, the best start's centres among standardised `points`."""
-    spark = points.sparkSession
-    tasks = min(n_starts, spark.sparkContext.defaultParallelism)
-    runs = spark.range(n_starts, numPartitions=tasks).select(F.explode(F.lit(list(ks))), "id")
-
-    width = CELL_WIDTH
-    while (grid := _grid_of(points, width)) is None:
-        width *= 2
-    best = _best_runs(runs, grid, max_iterations, seed)
-    while width <= CELL_WIDTH and not grid.can_judge(min(run.inertia for run in best)):
-        width /= 8
-        if width < NARROWEST_CELL or (grid := _grid_of(points, width)) is None:
-            break
-        best = _best_runs(runs, grid, max_iterations, seed)
-    return [np.array(run.centers) for run in best]
-
-
-def _grid_of(points: DataFrame, width: float) -> _Grid | None:
-    """The summary with cells of this width, in a fixed order; None if they are too many."""
-    axes = points.columns
-    n = F.count("*").cast("double")
-    cells = points.groupBy(*(F.rint(F.col(axis) / width) for axis in axes)).agg(
-        n, n * add_all(map(F.var_pop, axes)), *map(F.avg, axes)
+from tillmine.functions.lookups import constant_array
+
+
+def with_nearest_of_each(points: DataFrame, center_sets: Sequence[np.ndarray]) -> DataFrame:
+    """Each point once per set of centres, with `set_no`, `cluster_id` and `squared_distance`."""
+    axes = points.columns[2:]
+    # Shorter sets are padded with repeats, which never win. Centres that come from an array leave
+    # the generated code the same in every pass, so it is compiled once.
+    width = max(map(len, center_sets))
+    padded = [np.resize(centers, (width, len(axes))).ravel().tolist() for centers in center_sets]
+    sets = F.posexplode(constant_array(padded, "array<double>")).alias("set_no", "centers")
+
+    def distance(cluster: int) -> str:
+        gaps = (f"({z} - centers[{cluster * len(axes) + axis}])" for axis, z in enumerate(axes))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS d_{cluster}"
+
+    nearest = f"least({', '.join(f'd_{cluster}' for cluster in range(width))}, d_0)"
+    first = " ".join(f"WHEN d_{cluster} THEN {cluster}" for cluster in range(width))
+    return (
+        points.select("*", sets)
+        .selectExpr("*", *map(distance, range(width)))
+        .selectExpr("*", f"{nearest} AS squared_distance")
+        .selectExpr("*", f"CASE squared_distance {first} END AS cluster_id")
     )
-    table = cells.limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        return None
-    columns = np.stack([column.to_numpy() for column in table.columns])
-    weights, spreads, *means = columns[len(axes) :, np.lexsort(columns[: len(axes)])]
-    return _Grid(weights, np.array(means), spreads.sum())
 
 
-def _best_runs(runs: DataFrame, grid: _Grid, max_iterations: int, seed: int) -> list[Row]:
-    """Try every `(k, start)` on the grid; return `(inertia, start, centers)` of each k's best."""
-    tried = runs.mapInArrow(
-        partial(kernels.try_starts, grid.means, grid.weights, max_iterations, seed),
-        "k bigint, start bigint, inertia double, centers array<array<double>>",
+def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
+    """k centres for each start, or all points if there are fewer; any first few are a start too.
+
+    A few points are drawn by their weight times their squared distance from the centres so far,
+    and the one that lowers the inertia most is kept. The pass that judges these trials also draws
+    the next ones for each of them.
+    """
+    n_trials = 2 + int(math.log(k))
+    everywhere = points.withColumn("set_no", F.explode(constant_array(range(n_starts), "int")))
+    firsts = _draw(everywhere.withColumn("squared_distance", F.lit(1.0)), 1, f"{seed}, 0")
+    trials = [[np.array(drawn)] for _, drawn in firsts]
+    for size in range(1, k + 1):
+        tried = [centers for own in trials for centers in own]
+        judged = iter(_draw(with_nearest_of_each(points, tried), n_trials, f"{seed}, {size}"))
+        best = [min(zip(own, judged), key=lambda trial: trial[1][0]) for own in trials]
+        if not all(drawn for _, (_, drawn) in best):
+            break
+        trials = [[np.vstack([centers, point]) for point in drawn] for centers, (_, drawn) in best]
+    return [centers for centers, _ in best]
+
+
+def _draw(placed: DataFrame, n_draws: int, salt: str) -> list[tuple[float, list]]:
+    """For each set in order: its inertia and some points, drawn as winners of exponential races."""
+    axes = [name for name in placed.columns if name.startswith("z_")]
+    pull = "weight * squared_distance"
+    uniform = "(shiftrightunsigned(xxhash64({}, set_no, {}, hash), 11) + 1) / pow(2, 53)"
+    times = (
+        f"try_divide(-ln({uniform.format(salt, draw)}), {pull}) AS time_{draw}"
+        for draw in range(n_draws)
     )
-    by_k = tried.groupBy("k").agg(F.min(F.struct("inertia", "start", "centers")))
-    return [best for _, best in sorted(by_k.collect())]
+    winners = (F.array(*(F.min_by(z, f"time_{draw}") for z in axes)) for draw in range(n_draws))
+    races = placed.selectExpr("*", *times).groupBy("set_no")
+    return [
+        (inertia, [point for point in drawn if None not in point])
+        for _, inertia, *drawn in sorted(races.agg(F.sum(F.expr(pull)), *winners).collect())
+    ]

@@ -79,6 +79,22 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> ColumnMoments:
     return grouped_moments(rows, columns, ())[()]
 
 
+def weighted_moments(counts: DataFrame, columns: Sequence[str], weight: str) -> ColumnMoments:
+    """`column_moments` of a count table without gaps, in which a row stands for `weight` rows."""
+    n = F.sum(weight)
+
+    def mean(name: str) -> Column:
+        average = F.sum(F.col(weight) * F.col(name).cast("double")) / n
+        return F.when(F.min(name) < F.max(name), average).otherwise(F.min(name))
+
+    n_rows, *means = counts.agg(n, *map(mean, columns)).first()
+    if not n_rows:
+        return dict.fromkeys(columns, Moments())
+    spreads = (F.sum(F.col(weight) * (F.col(name) - m) ** 2) for name, m in zip(columns, means))
+    found = zip(columns, means, counts.agg(*spreads).first())
+    return {name: Moments(n_rows, middle, squares) for name, middle, squares in found}
+
+
 def pooled(groups: Iterable[Mapping[str, Moments]], columns: Sequence[str]) -> ColumnMoments:
     """The moments of several groups taken together."""
     groups = list(groups)
