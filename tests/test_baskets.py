@@ -17,11 +17,10 @@ from tillmine.operators import cooccurrence, itemsets
 from tillmine.operators.baskets import basket_key, basket_lines, one_hot_columns
 from tillmine.operators.columns import MissingColumnsError
 from tillmine.operators.components import connected_components
-from tillmine.operators.itemsets import adaptive_support, estimate_itemsets, mine_itemsets
+from tillmine.operators.itemsets import adaptive_support, mine_itemsets
 from tillmine.operators.rules import association_rules
 from tillmine.plans import baskets, baskets_sql
 from tillmine.runtime.sizing import local_table
-from tillmine.sources.tables import read_table
 
 SHOP = {
     ("Jeans", "Shirt"): 12,
@@ -168,21 +167,10 @@ def test_three_items_give_twelve_rules_and_reversed_rules_tie(spark):
     assert all(lift == lifts[sides[::-1]] for sides, lift in lifts.items())
 
 
-def test_few_receipts_are_mined_whole_and_many_by_a_sample(spark, sample_dir):
+def test_the_first_look_at_the_receipts_is_exact(spark, sample_dir):
     _, exact = run_sql(sample_dir, baskets_sql.RECEIPT_ITEMSETS_SQL)
     assert_same_rows(baskets.approx_frequent_itemsets(spark, sample_dir), exact)
 
-    sampled = estimate_itemsets(
-        basket_lines(read_table(spark, sample_dir, "basket_lines")), 0.01, 3000
-    )
-    (size,) = sampled.sizes
-    assert size.n_baskets == pytest.approx(3000, rel=0.15)
-    counts = counts_of(sampled)
-    for itemset, _, support in exact:
-        error = 5 * (support / size.n_baskets) ** 0.5
-        if support - error > 0.01:
-            assert counts[tuple(itemset)] / size.n_baskets == pytest.approx(support, abs=error)
-
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_tiles_and_masks_count_every_pair_once(spark, monkeypatch, min_shared):
@@ -219,6 +207,33 @@ def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     assert companions.groupBy(partner, "n_baskets").count().collect() == [(True, 2, 60_000)]
 
 
+def test_three_baskets_that_share_the_whole_catalogue(spark):
+    items = spark.range(60_000).select(F.format_string("%05d", "id").alias("item"))
+    lines = items.select(F.explode(F.array(*map(F.lit, range(3)))).alias("basket"), "item")
+    found = cooccurrence.item_companions(lines).toArrow().to_pylist()
+    assert {(row["item"], row["companion_rank"], row["companion"]) for row in found} == {
+        (f"{item:05d}", rank, f"{other:05d}")
+        for item in range(60_000)
+        for rank, other in enumerate([n for n in range(6) if n != item][:5], 1)
+    }
+    assert len(found) == 300_000 and {row["n_baskets"] for row in found} == {3}
+    groups = cooccurrence.item_groups(lines).groupBy("n_links", "group_name", "group_size").count()
+    assert groups.collect() == [(59_999, "00000", 60_000, 60_000)]
+
+
+def test_the_prefix_filter_loses_no_strong_pair(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 4)
+    drawn = random_baskets(40, 60, 5) + random_baskets(12, 60, 70, seed=1)
+    counts = cooccurrence.count_cooccurrence(basket_lines(receipts(spark, drawn)), 2, 0.4)
+    found = [(*sorted((row.item, row.other)), row.n_baskets) for row in counts.pairs.collect()]
+    expected = [
+        (*pair, n)
+        for pair, n in brute_force.pair_counts(drawn, 2).items()
+        if all(5 * n >= 2 * sum(item in basket for basket in drawn) for item in pair)
+    ]
+    assert_same_rows(found, expected)
+
+
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=25, max_size=45))
 def test_components_of_random_graphs(spark, links):
     found = connected_components(spark.createDataFrame(links, "a int, b int"))

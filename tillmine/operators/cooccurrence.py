@@ -1,12 +1,14 @@
 """How many baskets two items share, exactly and for rare items too.
 
-No support threshold thins out the items here, and a basket of m items touches m * m counts. Three
+No support threshold thins out the items here, and a basket of m items touches m * m counts. Four
 things keep large baskets from deciding the cost:
 
 * Items that are in too few baskets to share enough of them are dropped first.
+* Items that are in exactly the same baskets are twins, and the first of them leads them all. The
+  long tail that only a few wholesale receipts hold shrinks to a few leaders.
 * The largest baskets are held as one bit each in a mask per item, and count through an AND of two
-  masks. Two items that share several of them also meet outside the largest one of either, so each
-  item skips its largest. A basket that dwarfs all others is therefore never expanded.
+  masks. Two items that must share s baskets also meet outside the s - 1 largest of either, so
+  each item skips those (a prefix filter). A basket that dwarfs all others is never expanded.
 * What is left of a large basket is cut into tiles of bounded size that go to different tasks, and
   counts are combined in the task that finds them.
 """
@@ -19,11 +21,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import Share, fraction_key, share_at_least, single_bit
+from tillmine.functions.numbers import Share, exact, fraction_key, share_at_least, single_bit
 from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.components import connected_components
 from tillmine.operators.counting import count_rows
-from tillmine.operators.ordering import top_k, with_group_totals, with_rank
+from tillmine.operators.ordering import top_k, with_group_aggregates, with_group_totals, with_rank
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
 from tillmine.runtime.workspace import scratch_table
@@ -38,7 +40,8 @@ class Cooccurrence:
     """Shared-basket counts.
 
     `pairs` has `(item, n_item, other, n_other, n_baskets)`, each unordered pair once, and `items`
-    has `(item, n_item)` for every item.
+    has `(item, n_item, leader, n_twins)` for every item. Where twins are merged, `pairs` lists only
+    leaders; twins share all their baskets, and an item counts among its own twins.
     """
 
     pairs: DataFrame
@@ -46,37 +49,49 @@ class Cooccurrence:
     all_baskets: int
 
 
-def count_cooccurrence(lines: DataFrame, min_shared: int = 2) -> Cooccurrence:
-    """Count the baskets of every two items that share at least `min_shared` of them."""
+def count_cooccurrence(
+    lines: DataFrame, min_shared: int = 2, min_share: Share = 0, merge_twins: bool = False
+) -> Cooccurrence:
+    """Count the pairs that share at least `min_shared` baskets, and `min_share` of each item's."""
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, but is {min_shared}")
     distinct = scratch_table(lines.select("basket", "item").distinct())
     sizes = count_rows(distinct, "basket")
     tagged = lookup_join(distinct, _large_baskets(sizes), ["basket"])
     tagged = tagged.fillna({"n_blocks": 1, "bit": 0})
-    items = measure(
-        tagged.groupBy("item")
-        .agg(F.count("*").alias("n_item"), F.bit_or("bit").alias("mask"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+    items = _items(tagged, merge_twins)
 
-    common = items.where(F.col("n_item") >= min_shared)
-    n_larger = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    needed = lookup_join(tagged, common, ["item"], "inner").where(
-        (F.col("bit") == 0) | (n_larger >= min_shared - 1)
-    )
+    leaders = items.where((F.col("n_item") >= min_shared) & (F.col("item") == F.col("leader")))
+    common = leaders.select("item", "n_item", "mask", "id")
+    from_here = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1)) + 1
+    in_prefix = (from_here >= min_shared) & share_at_least(from_here, "n_item", min_share)
+    needed = lookup_join(tagged, common, ["item"], "inner").where((F.col("bit") == 0) | in_prefix)
     others = common.frame.toDF("other", "n_other", "other_mask", "other_id")
-    named = lookup_join(_count_in_tiles(needed), common, ["id"], "inner")
+    named = lookup_join(_count_in_tiles(needed, min_share), common, ["id"], "inner")
     named = lookup_join(named, common.derive(others), ["other_id"], "inner")
     shared = F.col("n_unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
     pairs = named.select("item", "n_item", "other", "n_other", shared.alias("n_baskets"))
+    strong = share_at_least("n_baskets", F.greatest("n_item", "n_other"), min_share)
     return Cooccurrence(
-        pairs.where(F.col("n_baskets") >= min_shared),
-        items.select("item", "n_item"),
+        pairs.where((F.col("n_baskets") >= min_shared) & strong),
+        items.select("item", "n_item", "leader", "n_twins"),
         sizes.n_rows,
     )
 
 
+def _items(lines: DataFrame, merge_twins: bool) -> Measured:
+    """`(item, n_item, mask, id, leader, n_twins)`; a 128-bit hash stands for a set of baskets."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    items = lines.groupBy("item").agg(
+        F.count("*").alias("n_item"), F.bit_or("bit").alias("mask"), F.struct(*halves).alias("set")
+    )
+    items = items.withColumn("id", F.monotonically_increasing_id())
+    if not merge_twins:
+        return measure(items.withColumns({"leader": F.col("item"), "n_twins": F.lit(1)}))
+    twins = {"leader": F.min("item"), "n_twins": F.count("*")}
+    return measure(with_group_aggregates(items, twins, ["n_item", "set"]).frame)
+
+
 def _large_baskets(sizes: Measured) -> Measured:
     """`(basket, n_blocks, bit)`; the largest basket has the lowest bit, and 0 means no bit."""
     large = measure(sizes.frame.where(F.col("n") > TILE_ITEMS))
@@ -90,16 +105,16 @@ def _large_baskets(sizes: Measured) -> Measured:
     )
 
 
-def _count_in_tiles(lines: DataFrame) -> DataFrame:
+def _count_in_tiles(lines: DataFrame, min_share: Share) -> DataFrame:
     """`(id, other_id, n_unmasked)` for items that meet; baskets with a bit add 0 to the count.
 
     A basket's items are hashed into its blocks, and a tile holds one block or two. An ordinary
-    basket is a single tile.
+    basket is a single tile. Items too unequal in popularity to reach `min_share` are not counted.
     """
     block, partner = F.col("block"), F.col("partner")
     placed = lines.select(
         "basket",
-        "id",
+        F.struct("id", "n_item").alias("entry"),
         (F.col("bit") == 0).cast("long").alias("weight"),
         F.pmod(F.hash("id"), "n_blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
@@ -108,16 +123,19 @@ def _count_in_tiles(lines: DataFrame) -> DataFrame:
     tile = ("basket", "weight", *sides)
     gathered = placed.withColumns(sides).repartition(*tile).groupBy(*tile)
     tiles = gathered.agg(
-        F.collect_list(F.when(block <= partner, F.col("id"))).alias("rows"),
-        F.collect_list(F.when(block >= partner, F.col("id"))).alias("columns"),
+        F.collect_list(F.when(block <= partner, F.col("entry"))).alias("rows"),
+        F.collect_list(F.when(block >= partner, F.col("entry"))).alias("columns"),
     )
+    row, column, share = F.col("row"), F.col("column"), exact(min_share)
+    rarer, commoner = (pick(row.n_item, column.n_item) for pick in (F.least, F.greatest))
     cells = (
         tiles.withColumn("row", F.explode("rows"))
         .withColumn("column", F.explode("columns"))
-        .where((F.col("low") < F.col("high")) | (F.col("row") < F.col("column")))
+        .where((F.col("low") < F.col("high")) | (row.id < column.id))
+        .where(rarer >= F.floor(commoner * float(share)))
     )
     return cells.groupBy(
-        F.least("row", "column").alias("id"), F.greatest("row", "column").alias("other_id")
+        F.least(row.id, column.id).alias("id"), F.greatest(row.id, column.id).alias("other_id")
     ).agg(F.sum("weight").alias("n_unmasked"))
 
 
@@ -148,12 +166,24 @@ def count_pairs_among(lines: DataFrame, items: Measured) -> DataFrame:
 
 def item_companions(lines: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """Each item's `k` best companions: by lift, then confidence, then name."""
-    counts = count_cooccurrence(lines, min_shared)
+    counts = count_cooccurrence(lines, min_shared, merge_twins=True)
+    twins = counts.items.where((F.col("n_twins") > 1) & (F.col("n_item") >= min_shared))
+    among_twins = twins.frame.where("item = leader").selectExpr(
+        "item", "n_item", "item AS other", "n_item AS n_other", "n_item AS n_baskets"
+    )
+    pairs = _both_ways(counts.pairs).unionByName(among_twins)
     # For one item, lift orders like the share of the companion's baskets, and confidence like
     # the number of shared baskets.
-    keyed = _both_ways(counts.pairs).withColumn("_lift", fraction_key("n_baskets", "n_other"))
+    best = pairs.withColumn("_lift", fraction_key("n_baskets", "n_other"))
     order = [F.desc("_lift"), F.desc("n_baskets"), "other"]
-    best = top_k(keyed, k, "companion_rank", order, ["item"])
+    # Twins tie but for their names, so only the first few can be anyone's companions. One more
+    # than k is kept throughout, because an item may find itself among them.
+    first_names = twins.derive(top_k(twins.frame, k + 1, "_place", ["item"], ["leader"]))
+    for side, members in (("other", first_names), ("item", twins)):
+        names = members.select(F.col("leader").alias(side), F.col("item").alias("_twin"))
+        best = lookup_join(top_k(best, k + 1, "_place", order, ["item"]), names, [side])
+        best = best.withColumn(side, F.coalesce("_twin", side)).drop("_twin")
+    best = top_k(best.where("item <> other"), k, "companion_rank", order, ["item"])
     measures = rule_measures("n_baskets", "n_item", "n_other")
     return best.withColumn("all_baskets", F.lit(counts.all_baskets)).select(
         "item",
@@ -171,20 +201,18 @@ def item_groups(lines: DataFrame, min_share: Share = 0.4, min_shared: int = 2) -
     Two items are linked if their shared baskets are at least `min_share` of each one's. A group
     is named after its first item, and an item without links is a group of its own.
     """
-    counts = count_cooccurrence(lines, min_shared)
-    strong = share_at_least("n_baskets", F.greatest("n_item", "n_other"), min_share)
-    links = measure(counts.pairs.where(strong).select("item", "other"))
-    ends = links.frame.select(F.explode(F.array("item", "other")).alias("item"))
-    degrees = links.summarize(ends.groupBy("item").agg(F.count("*").alias("n_links")), growth=2)
-    groups = connected_components(links)
-
-    named = counts.items.frame.join(degrees.join_side, "item", "left").join(
-        groups.join_side.toDF("item", "group_name"), "item", "left"
-    )
-    members = named.select(
-        "item",
-        F.zeroifnull("n_links").alias("n_links"),
-        F.coalesce("group_name", "item").alias("group_name"),
-    )
+    counts = count_cooccurrence(lines, min_shared, min_share, merge_twins=True)
+    links = measure(counts.pairs)
+    sizes = counts.items.select(F.col("item").alias("other"), "n_twins")
+    ends = lookup_join(_both_ways(links.frame), sizes, ["other"])
+    degrees = ends.groupBy(F.col("item").alias("leader")).agg(F.sum("n_twins").alias("n_links"))
+    groups = connected_components(links.select("item", "other"))
+
+    named = counts.items.frame.join(links.summarize(degrees, growth=2).join_side, "leader", "left")
+    named = named.join(groups.join_side.toDF("leader", "group_name"), "leader", "left")
+    can_link = (F.col("n_item") >= min_shared) & (exact(min_share) <= 1)
+    n_links = F.when(can_link, F.zeroifnull("n_links") + F.col("n_twins") - 1).otherwise(0)
+    group_name = F.when(can_link, F.coalesce("group_name", "leader")).otherwise(F.col("item"))
+    members = named.select("item", n_links.alias("n_links"), group_name.alias("group_name"))
     sized = counts.items.summarize(members, growth=2)
     return with_group_totals(sized, {"group_size": F.lit(1)}, ["group_name"]).frame

@@ -137,21 +137,6 @@ def mine_itemsets(lines: DataFrame, min_support: MinSupport, by: str | None = No
     return Itemsets(table.derive(named), (by,) if by else (), sizes, miner.item_rows.n_rows)
 
 
-def estimate_itemsets(
-    lines: DataFrame, min_support: Share, sample_size: int = 1_000_000, seed: int = 42
-) -> Itemsets:
-    """Mine a uniform sample of about `sample_size` whole baskets, or all if there are fewer.
-
-    Only the sample is shuffled. A support s is then off by sqrt(s / sample_size) or less as a
-    standard error: 0.0001 at 1% for the default size, whatever the size of the input.
-    """
-    n_baskets = lines.agg(F.approx_count_distinct("basket")).first()[0]
-    if n_baskets > sample_size:
-        draw = F.xxhash64(F.lit(seed), "basket") / 2.0**64 + 0.5
-        lines = lines.where(draw < sample_size / n_baskets)
-    return mine_itemsets(lines, min_support)
-
-
 class _Miner:
     """Mines lines `(_group, basket, item)`; both ways return the itemsets and the group sizes."""
 

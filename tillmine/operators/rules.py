@@ -122,7 +122,7 @@ def _baskets_holding(
     """
     items = patterns.frame.select(F.explode(relevant).alias("item")).distinct()
     held = (
-        lookup_join(lines, patterns.summarize(items), ["item"], "semi")
+        lookup_join(lines, measure(items), ["item"], "semi")
         .groupBy("basket")
         .agg(F.collect_set("item").alias("_held"))
         .withColumn("_anchor", F.explode("_held"))
@@ -167,7 +167,7 @@ def recheck_rules(rules: DataFrame, lines: DataFrame, min_confidence: Share) ->
     known = measure(rules.withColumn("both", F.sort_array(F.concat(*SIDES))))
     parts = ("both", *SIDES)
     wanted = known.frame.select(F.explode(F.array(*parts)).alias("itemset")).distinct()
-    matches = _baskets_holding(lines, known.summarize(wanted), "itemset", F.col("itemset"))
+    matches = _baskets_holding(lines, measure(wanted), "itemset", F.col("itemset"))
     counts = measure(matches.groupBy("itemset").count())
 
     checked = known.frame

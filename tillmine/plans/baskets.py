@@ -11,7 +11,7 @@ from tillmine.functions.retail import SEASONS
 from tillmine.operators import cooccurrence, rules
 from tillmine.operators.baskets import basket_lines, collect_baskets, one_hot
 from tillmine.operators.encoding import Codebook
-from tillmine.operators.itemsets import estimate_itemsets, mine_itemsets
+from tillmine.operators.itemsets import mine_itemsets
 from tillmine.runtime.sizing import lookup_join
 from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
@@ -66,8 +66,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The itemsets on about 1% of the receipts or more, from a sample of a million receipts."""
-    itemsets = estimate_itemsets(_lines(spark, data_dir, "basket_lines"), LOWEST_SUPPORT)
+    """The itemsets on 1% of the receipts or more; counting all is as quick as sampling them."""
+    itemsets = mine_itemsets(_lines(spark, data_dir, "basket_lines"), LOWEST_SUPPORT)
     return itemsets.with_support().drop("n_baskets")
 
 
@@ -120,5 +120,7 @@ def customer_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest rules among the customers of each spend and satisfaction type."""
     purchases = read_table(spark, data_dir, "purchases")
     types = with_segment_type(customer_means(purchases)).select("customer_id", "segment_type")
-    typed = lookup_join(purchases.select("customer_id", "item"), types, ["customer_id"], "inner")
+    # Without its repeats, the walk-in account has no more rows than there are items.
+    bought = purchases.select("customer_id", "item").distinct()
+    typed = lookup_join(bought, types, ["customer_id"], "inner")
     return top_rules_by(typed, "segment_type").drop("support")
