@@ -17,7 +17,7 @@ Customer Reference ID,Item Purchased,Purchase Amount (USD),Review Rating,Purchas
 2,Hat,,2,900
 2,Scarf,,5,1500
 3,Belt,,1,40
-guest,Hat,,3,10
+4,Hat,,good,10
 """
 
 

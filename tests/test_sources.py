@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import STATEMENTS, assert_same_rows, run_sql
+from tests.helpers import STATEMENTS, assert_same_rows, plan_of, run_sql
 from tillmine.analyses.features import repair_amounts
 from tillmine.plans import loading
 from tillmine.runtime.sizing import local_table
-from tillmine.sources import store as store_module
 from tillmine.sources.feed import merge_feed
 from tillmine.sources.inputs import Source
 from tillmine.sources.purchase_csv import read_csv, read_purchase_csv
-from tillmine.sources.store import Append, Store, Upsert
+from tillmine.sources.store import RUN_BITS, Append, Store, Upsert
 from tillmine.sources.tables import read_table
 from tillmine.sources.uploads import load_uploads, read_upload_files
 
@@ -35,8 +36,8 @@ def test_replace_append_and_upsert(spark, tmp_path):
     assert_same_rows(reopened.read_matching("c", "key", first), [(1, 1), (2, None)])
     assert_same_rows(reopened.read("untouched"), first.collect())
     assert_same_rows(Store(spark, tmp_path, version=1).read("c"), first.collect())
-    (unused,) = reopened.unused_folders()
-    assert unused.startswith(f"{tmp_path}/a/00000001-")
+    unused = [folder.rpartition("-")[0] for folder in reopened.unused_folders()]
+    assert unused == [f"{tmp_path}/{name}" for name in ("a/00000001", "c/00000001", "c/00000002")]
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
@@ -63,30 +64,85 @@ def test_a_store_refuses_a_stale_writer_other_columns_and_unknown_names(spark, t
         Store(spark, tmp_path, version=2)
 
 
-def test_many_commits_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 3)
-    for number in range(11):
+def test_an_upsert_reads_and_writes_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = [(number << RUN_BITS, 0) for number in range(20)]
+    batch = [(3 << RUN_BITS, 1), (50 << RUN_BITS, 1)]
+    store = Store(spark, tmp_path).commit({"t": Upsert(pairs(spark, *stored), ["key"])})
+    before = set(store.read("t").inputFiles())
+    needed = set(store.read_matching("t", "key", pairs(spark, *batch)).inputFiles())
+    assert len(needed) <= 2 and len(before) > 12
+
+    # The other buckets are corrupted on purpose for a moment, so that reading one would fail.
+    paths = [Path(urlparse(name).path) for name in before - needed]
+    contents = [path.read_bytes() for path in paths]
+    for path in paths:
+        path.write_bytes(b"not parquet")
+    store.commit({"t": Upsert(pairs(spark, *batch), ["key"])})
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+
+    merged = store.read("t")
+    assert_same_rows(merged, (dict(stored) | dict(batch)).items())
+    assert len(set(merged.inputFiles()) - before) <= 2
+    assert len(store.unused_folders()) == len(needed)
+    assert "Join" not in plan_of(merged) and "Exchange" not in plan_of(merged)
+
+
+def test_many_commits_to_keyed_tables(spark, tmp_path):
+    for number in range(6):
         rows = pairs(spark, (number % 4, number))
-        store = Store(spark, tmp_path).commit({"log": Append(rows), "last": Upsert(rows, ["key"])})
-    assert store.version == 11
-    assert_same_rows(store.read("log"), [(number % 4, number) for number in range(11)])
-    assert_same_rows(store.read("last"), [(0, 8), (1, 9), (2, 10), (3, 7)])
-    assert len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}) == 3
-
-
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_a_till_export_is_typed_by_its_header(spark, tmp_path, multi_line):
+        changes = {"log": Append(rows, "key"), "last": Upsert(rows, ["key"])}
+        store = Store(spark, tmp_path).commit(changes)
+    assert store.version == 6
+    assert_same_rows(store.read("log"), [(number % 4, number) for number in range(6)])
+    assert_same_rows(store.read_matching("log", "key", rows), [(1, 1), (1, 5)])
+    assert_same_rows(store.read("last"), [(0, 4), (1, 5), (2, 2), (3, 3)])
+
+
+def test_a_quoted_line_break_stays_inside_its_record(spark, tmp_path):
+    header = "Customer Reference ID,Item Purchased,Purchase Amount (USD),Review Rating\n"
+    (tmp_path / "till [1].csv").write_text(header + '1,"Silk\nScarf",20,4.5\n2,"a ""b""\n",5,1\n')
+    (tmp_path / "till 2%.csv").write_text(header + '3,Belt 42",7,2\n4,"Hat, red",8,3\n')
+    accepted, rejected = Source(str(tmp_path), "csv").read_purchases(spark)
+    expected = [(1, "Silk\nScarf", 20.0, 4.5), (2, 'a "b"\n', 5.0, 1.0)]
+    expected += [(3, 'Belt 42"', 7.0, 2.0), (4, "Hat, red", 8.0, 3.0)]
+    assert_same_rows(accepted.drop("row_id"), expected)
+    assert rejected.isEmpty()
+
+    (tmp_path / "cut.csv").write_text(header + '5,"Silk\n6,Hat,1,1\n')
+    with pytest.raises(ValueError, match="never closed in .*cut.csv"):
+        read_purchase_csv(spark, str(tmp_path))
+
+
+def test_a_file_may_have_text_ids_and_decimal_labels(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_text("Customer Reference ID,Will_Return\nC-1,1.0\n07,0.0\n7,0.5\n8,yes\n")
+    accepted, rejected = read_purchase_csv(spark, str(path))
+    assert_same_rows(accepted.drop("row_id"), [("C-1", 1), ("07", 0), ("7", None)])
+    assert_same_rows(rejected, [(["8", "yes"], "bad_number")])
+
+
+def test_a_changed_file_under_an_old_name_is_loaded(spark, tmp_path):
+    for items in ("Hat", "Hat", "Cap\nBelt", "Cap\nBelt"):
+        (tmp_path / "till.csv").write_text(f"Item Purchased\n{items}\n")
+        uploads = read_upload_files(spark, str(tmp_path / "till.csv"))
+        store = load_uploads(uploads, Store(spark, tmp_path / "store"))
+    assert_same_rows(store.read("purchases").select("item"), zip(["Hat", "Cap", "Belt"]))
+
+
+@pytest.mark.parametrize("note", ["x", '"two\r\nlines"'])
+def test_a_till_export_is_typed_by_its_header(spark, tmp_path, note):
     lines = [
         "\ufeffReview Rating,Note,Item Purchased,Purchase Amount (USD,Date Purchase",
         '4.5,,"Belt 42"", wide",12.5,1-2-2025',
-        "NA,x, Hat,N/A,pending",
+        f"NA,{note}, Hat,N/A,pending",
         "3",
         "good,,Hat,1,",
         "3,,Hat,1,,",
     ]
     path = tmp_path / "export.csv"
     path.write_text("\r\n".join(lines), encoding="utf-8")
-    accepted, rejected = read_purchase_csv(spark, str(path), multi_line)
+    accepted, rejected = read_purchase_csv(spark, str(path))
     assert accepted.columns == ["row_id", "item", "purchase_date", "rating", "amount_stray"]
     assert_same_rows(
         accepted.drop("row_id"),
@@ -101,7 +157,8 @@ def test_a_till_export_is_typed_by_its_header(spark, tmp_path, multi_line):
 
 def test_other_csv_files_get_inferred_types(spark, tmp_path):
     path = tmp_path / "days.csv"
-    path.write_text("Store,Visitors,Takings\nCorner,3,1.5\n")
+    path.write_text('Store,Visitors,Takings\n"Corner\nshop",3,1.5\n')
+    assert_same_rows(read_csv(spark, str(path)), [("Corner\nshop", 3, 1.5)])
     assert [kind for _, kind in read_csv(spark, str(path)).dtypes] == ["string", "int", "double"]
 
 

@@ -92,28 +92,41 @@ def test_pair_rules_stay_exact_when_rare_items_become_popular(spark, tmp_path):
     assert rules.where("antecedent = 'Cape' AND consequent = 'Mask'").first().n_baskets == 9
 
 
-def test_segments_follow_new_behaviour_and_forget_old(spark, tmp_path):
+@pytest.fixture
+def loyal_segment_after(spark, tmp_path):
+    """Deliver well-rated purchases to four known segments, and look at the one that takes them."""
     corners = [(20.0, 2.0), (20.0, 5.0), (2000.0, 2.0), (2000.0, 5.0)] * 10
     purchases = pa.table(list(zip(*corners)), names=["amount", "rating"])
     inbox = Inbox(tmp_path, "purchase_feed", {"purchases": purchases})
 
-    def loyal_segment_after(first_id, day, amount):
+    def deliver(first_id, day, amount, size=10):
         received = datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(days=day)
         message = {"received_at": received, "amount": amount, "rating": 5.0}
         inbox.deliver(
-            pa.Table.from_pylist([{"message_id": first_id + n, **message} for n in range(10)])
+            pa.Table.from_pylist([{"message_id": first_id + n, **message} for n in range(size)])
         )
         segments = sorted(inbox.run(spark, "stream_segment_learning").collect())
-        assert [segment.drift > 0 for segment in segments] == [False, True, False, False]
+        assert [segment.drift > 0 for segment in segments] == [False, amount != 20, False, False]
         loyal = segments[1]
         return loyal.avg_amount, loyal.weight, loyal.n_messages, loyal.segment_type
 
+    return deliver
+
+
+def test_segments_follow_new_behaviour_and_forget_old(loyal_segment_after):
     assert loyal_segment_after(0, day=0, amount=60.0) == (40, 20, 10, "loyal")
     assert loyal_segment_after(0, day=0, amount=60.0) == (40, 20, 10, "loyal"), "redelivered"
     assert loyal_segment_after(10, day=30, amount=160.0) == (100, 20, 20, "vip"), "a half-life on"
     assert loyal_segment_after(20, day=0, amount=50.0) == (90, 25, 30, "vip"), "late"
 
 
+def test_a_far_future_message_does_not_stop_the_clock(loyal_segment_after):
+    assert loyal_segment_after(0, day=3650, amount=20.0, size=1)[:2] == (20, 11), "first of all"
+    assert loyal_segment_after(1, day=0, amount=20.0, size=8)[:2] == (20, 19)
+    assert loyal_segment_after(10, day=3650, amount=20.0, size=1)[:2] == (20, 20), "alone"
+    assert loyal_segment_after(20, day=30, amount=300.0, size=90)[:2] == (272, 100)
+
+
 def test_without_purchases_the_first_batch_founds_the_segments(spark, tmp_path):
     tables = awkward_tables.build()
     inbox = Inbox(tmp_path, "purchase_feed", {"purchases": tables["purchases"].slice(0, 0)})

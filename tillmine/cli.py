@@ -58,7 +58,6 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", default=[], type=_setting, metavar="ANALYSIS.SETTING=VALUE"
     )
     analyse.add_argument("--format", choices=FORMATS, help="default: by the input's suffix")
-    analyse.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
     analyse.add_argument("--categories", type=Source, help="path of an (item, category) table")
     analyse.add_argument("--repair-amounts", action="store_true", help="use misplaced prices too")
 
@@ -104,7 +103,7 @@ def _analyse(options: argparse.Namespace) -> DataFrame:
     check_request(options.only, settings)
     return analyse_source(
         _session(options),
-        Source(options.input, options.format, options.multi_line),
+        Source(options.input, options.format),
         options.output,
         options.only,
         settings,

@@ -86,4 +86,4 @@ def stream_segment_learning(
     store = Store.for_run(spark, "segment-learning-stream", output)
     job = SegmentLearning(store, read_table(spark, data_dir, "purchases"))
     segments = job.catch_up(stream_table(spark, data_dir, "purchase_feed")).read("segments")
-    return segments.drop("first_center", "scales")
+    return segments.drop("pending_days", "first_center", "scales")

@@ -6,10 +6,10 @@ the latest `received_at`, then the highest `message_id`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.operators.columns import require_columns
+from tillmine.operators.columns import require_columns, union_all
 from tillmine.operators.ordering import top_k
 from tillmine.runtime.sizing import measure
 from tillmine.sources.store import Store, Upsert
@@ -32,14 +32,18 @@ def unseen_messages(feed: DataFrame, store: Store, ledger: str) -> DataFrame:
     return arrived.frame.join(seen, "message_id", "anti")
 
 
+def newest_messages(feed: DataFrame) -> DataFrame:
+    """The message that counts for each `row_id`."""
+    require_columns(feed, ["row_id", *VERSION], "purchase feed")
+    return top_k(feed, 1, "_place", [F.desc(name) for name in VERSION], ["row_id"]).drop("_place")
+
+
 def superseding_messages(feed: DataFrame, store: Store, table: str) -> DataFrame:
     """Each row's newest message, if it is newer than the row in the stored `table`.
 
     Adds `previous`, the stored row that the message replaces, or null if there is none.
     """
-    require_columns(feed, ["row_id", *VERSION], "purchase feed")
-    latest_first = [F.desc(name) for name in VERSION]
-    newest = top_k(feed, 1, "_place", latest_first, ["row_id"]).drop("_place")
+    newest = newest_messages(feed)
     if not store.has(table):
         return newest.withColumn("previous", F.lit(None).cast(newest.schema))
     arrived = measure(newest)
@@ -55,18 +59,23 @@ def superseding_messages(feed: DataFrame, store: Store, table: str) -> DataFrame
 def merge_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Upsert the feed into the store's copy of `purchases`, and return the copy.
 
-    The copy is made on the first call; later calls write only the changed rows. Each row keeps
-    the version of its last message, so applying old messages again changes nothing. `change_kind`
-    says whether a row is `kept`, `updated` or `inserted`, relative to `purchases`.
+    The first call writes the copy with the feed already in it; later calls rewrite only the
+    buckets of changed rows. Each row keeps the version of its last message, so applying old
+    messages again changes nothing. `change_kind` says whether a row is `kept`, `updated` or
+    `inserted`, relative to `purchases`.
     """
-    if not store.has("purchases"):
-        no_version = {name: F.lit(None).cast(feed.schema[name].dataType) for name in VERSION}
-        copy = purchases.withColumns({"change_kind": F.lit("kept"), **no_version})
-        store.commit({"purchases": copy})
-    was_loaded = F.col("previous.change_kind").isin("kept", "updated")
-    changed = superseding_messages(feed, store, "purchases").select(
-        *purchases.columns,
-        F.when(was_loaded, "updated").otherwise("inserted").alias("change_kind"),
-        *VERSION,
-    )
-    return store.commit({"purchases": Upsert(changed, ["row_id"])}).read("purchases").drop(*VERSION)
+
+    def marked(messages: DataFrame, was_loaded: Column) -> DataFrame:
+        kind = F.when(was_loaded, "updated").otherwise("inserted")
+        return messages.select(*purchases.columns, kind.alias("change_kind"), *VERSION)
+
+    if store.has("purchases"):
+        was_loaded = F.col("previous.change_kind").isin("kept", "updated")
+        rows = marked(superseding_messages(feed, store, "purchases"), was_loaded)
+    else:
+        newest = measure(newest_messages(feed))
+        keys = newest.select("row_id").join_side
+        known = purchases.join(keys, "row_id", "semi").select("row_id", F.lit(True).alias("known"))
+        kept = purchases.join(keys, "row_id", "anti").withColumn("change_kind", F.lit("kept"))
+        rows = union_all([marked(newest.frame.join(known, "row_id", "left"), F.col("known")), kept])
+    return store.commit({"purchases": Upsert(rows, ["row_id"])}).read("purchases").drop(*VERSION)

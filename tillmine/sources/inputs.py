@@ -15,14 +15,10 @@ FORMATS = (*FILE_FORMATS, "table", "store")
 
 @dataclass(frozen=True)
 class Source:
-    """A path or a table name. Without a `format`, the file suffix decides, and else Parquet.
-
-    `multi_line` allows line breaks inside quoted CSV fields.
-    """
+    """A path or a table name. Without a `format`, the file suffix decides, and else Parquet."""
 
     location: str
     format: str | None = None
-    multi_line: bool = False
 
     @property
     def _kind(self) -> str:
@@ -32,7 +28,7 @@ class Source:
     def read(self, spark: SparkSession) -> DataFrame:
         """The input as it is, with inferred types if it is text."""
         if self._kind == "csv":
-            return read_csv(spark, self.location, self.multi_line)
+            return read_csv(spark, self.location)
         if self._kind == "table":
             return spark.read.table(self.location)
         if self._kind == "store":
@@ -42,7 +38,7 @@ class Source:
     def read_purchases(self, spark: SparkSession) -> tuple[DataFrame, DataFrame | None]:
         """The input under the purchase column names and, for CSV, its rejected records."""
         if self._kind == "csv":
-            return read_purchase_csv(spark, self.location, self.multi_line)
+            return read_purchase_csv(spark, self.location)
         table = self.read(spark)
         names = {c.header: c.name for c in PURCHASE_COLUMNS if c.name not in table.columns}
         return table.withColumnsRenamed(names), None

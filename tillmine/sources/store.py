@@ -5,6 +5,9 @@ publishes one small file, `<store>/_commits/<version>.json`, that lists the fold
 table. A job that stops earlier has changed nothing that a reader can see, and a rerun doubles
 nothing. Nothing is overwritten or deleted, so earlier versions stay readable. A store takes one
 writer at a time.
+
+A table with a key is partitioned into buckets of that key. A lookup reads only the buckets of the
+wanted keys, an upsert rewrites only those, and reading a table is always a plain scan.
 """
 
 from __future__ import annotations
@@ -13,38 +16,42 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmine.operators.columns import union_all
-from tillmine.operators.ordering import top_k
 from tillmine.runtime.files import SharedFiles
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, measure
 from tillmine.runtime.workspace import new_run_folder
 
-# This many folders of the same generation are merged into one of the next. A table that took c
-# commits therefore has O(log c) folders, and each row is rewritten O(log c) times.
-MERGE_FAN_IN = 16
+# How many buckets a new keyed table gets; by default eight per shuffle partition.
+BUCKETS_SETTING = "spark.tillmine.storeBuckets"
+# 2 ** RUN_BITS consecutive ids share a bucket, so that a batch of recent ids touches few.
+RUN_BITS = 16
+BUCKET = "key_bucket"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table; give a `key` if they will be looked up by it."""
 
     rows: DataFrame
+    key: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows with distinct keys to a table, replacing the stored rows that have those keys."""
+    """Add rows with distinct keys to a table, replacing the stored rows that have those keys.
+
+    The first of the keys decides the bucket; a table stored without that key is rewritten once.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
@@ -56,11 +63,30 @@ Change = DataFrame | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's schema, its upsert keys, and its folders with their generations, oldest first."""
+    """A table's schema, its key, and its folders with the bucket that each one holds."""
 
     schema: dict
-    keys: Sequence[str] = ()
     folders: dict[str, int] = field(default_factory=dict)
+    key: str | None = None
+    n_buckets: int = 1
+
+    @property
+    def struct(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
+
+    def bucket(self) -> Column:
+        key_type = self.struct[self.key].dataType
+        key = F.col(self.key).cast(key_type)
+        if isinstance(key_type, T.DateType):
+            key = F.year(key)
+        elif isinstance(key_type, T.IntegralType):
+            key = F.shiftright(key, RUN_BITS)
+        return F.pmod(F.xxhash64(key), self.n_buckets)
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders that may hold the keys of `rows`."""
+        buckets = {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
+        return [folder for folder, bucket in self.folders.items() if bucket in buckets]
 
 
 class Store:
@@ -93,22 +119,18 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Later commits do not change the returned DataFrame."""
-        return self._rows(self._table(name))
+        table = self._table(name)
+        return self._rows(table, table.folders)
 
     def read_matching(self, name: str, key: str, wanted: DataFrame | Measured) -> DataFrame:
         """The rows of a table whose `key` occurs in `wanted`.
 
-        The range of the wanted keys is pushed into the scan, so that a batch of recent ids skips
-        most of a long history, and the table is only shuffled if the keys are too many to send.
+        Only the buckets of those keys are read, and shuffled only if the keys are too many to send.
         """
-        wanted = measure(wanted)
-        keys = wanted.select(key)
-        low, high = keys.frame.agg(F.min(key), F.max(key)).first()
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col(key).between(low, high)).join(keys.join_side, key, "semi")
-
-        return self._rows(self._table(name), matching)
+        table, keys = self._table(name), measure(wanted).select(key)
+        folders = table.folders_for(keys.frame) if key == table.key else table.folders
+        matching = self._rows(table, folders).join(keys.join_side, key, "semi")
+        return matching.select(*table.struct.names)
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> Store:
         """Write all changes side by side, then publish them at once; other tables stay."""
@@ -125,8 +147,16 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to clear."""
         used = {folder for table in self._tables.values() for folder in table.folders}
-        found = (f"{name}/{entry}" for name in self._tables for entry in self._files.list(name))
-        return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterable[str]:
+            for entry in self._files.list(parent):
+                if (folder := f"{parent}/{entry}") in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not entry.startswith(("_", ".")):
+                    yield f"{self.path}/{folder}"
+
+        return sorted(folder for name in self._tables for folder in unused_in(name))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last one is found without listing them all."""
@@ -144,49 +174,48 @@ class Store:
             raise ValueError(f"{self.path} has no table {name!r}; it has {self.names}")
         return self._tables[name]
 
-    def _rows(
-        self, table: _Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        schema = T.StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in table.folders]
-        if not table.keys or len(paths) == 1:
-            return narrow(reader.parquet(*paths)).select(*schema.names)
-        oldest, *later = (narrow(reader.parquet(path)) for path in paths)
-        newest = union_all(rows.withColumn("_age", F.lit(-no)) for no, rows in enumerate(later))
-        if len(later) > 1:
-            newest = top_k(newest, 1, "_place", ["_age"], table.keys)
-        kept = oldest.join(newest.select(*table.keys), list(table.keys), "anti")
-        return kept.select(*schema.names).unionByName(newest.select(*schema.names))
+    def _rows(self, table: _Table, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(table.struct).parquet(*paths)
 
     def _apply(self, name: str, change: Change) -> _Table:
         """Write one change, and describe the table as it will be after the commit."""
         if isinstance(change, DataFrame):
-            return _Table(change.schema.jsonValue(), (), {self._write(name, change): 0})
-        before = self._tables.get(name, _Table(change.rows.schema.jsonValue()))
-        stored = T.StructType.fromJson(before.schema)
-        if stored.simpleString() != change.rows.schema.simpleString():
-            raise ValueError(
-                f"Table {name} holds {stored.simpleString()}, "
-                f"but was given {change.rows.schema.simpleString()}"
-            )
-        keys = change.keys if isinstance(change, Upsert) else before.keys
-        folders = {**before.folders, self._write(name, change.rows): 0}
-        return self._merged(name, _Table(before.schema, keys, folders))
-
-    def _merged(self, name: str, table: _Table, generation: int = 0) -> _Table:
-        """The table after its newest folders are merged, if they make a full generation."""
-        newest = {folder: age for folder, age in table.folders.items() if age == generation}
-        if len(newest) < MERGE_FAN_IN:
-            return table
-        folders = {folder: age for folder, age in table.folders.items() if age > generation}
-        folders[self._write(name, self._rows(replace(table, folders=newest)))] = generation + 1
-        return self._merged(name, replace(table, folders=folders), generation + 1)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+            return self._extended(name, _Table(change.schema.jsonValue()), change)
+        key = change.keys[0] if isinstance(change, Upsert) else change.key
+        table = self._tables.get(name) or self._new_table(change.rows, key)
+        stored, given = table.struct.simpleString(), change.rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"Table {name} holds {stored}, but was given {given}")
+        if key not in (None, table.key):
+            table = self._extended(name, self._new_table(change.rows, key), self.read(name))
+        if isinstance(change, Append) or not table.folders:
+            return self._extended(name, table, change.rows)
+
+        rows = measure(change.rows)
+        touched = set(table.folders_for(rows.frame))
+        keys = rows.select(*change.keys).join_side
+        unchanged = self._rows(table, touched).join(keys, list(change.keys), "anti")
+        others = {folder: table.folders[folder] for folder in table.folders.keys() - touched}
+        rewritten = rows.frame.unionByName(unchanged)
+        return self._extended(name, replace(table, folders=others), rewritten)
+
+    def _new_table(self, rows: DataFrame, key: str | None) -> _Table:
+        default = 8 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
+        return _Table(rows.schema.jsonValue(), {}, key, n_buckets if key else 1)
+
+    def _extended(self, name: str, table: _Table, rows: DataFrame) -> _Table:
+        """Write rows to a new folder, and add it, or each bucket in it, to the table."""
         folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        if table.key is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return replace(table, folders={**table.folders, folder: 0})
+        bucketed = rows.withColumn(BUCKET, table.bucket()).hint("rebalance", BUCKET)
+        bucketed.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        entries = (entry for entry in self._files.list(folder) if entry.startswith(BUCKET))
+        written = {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in entries}
+        return replace(table, folders={**table.folders, **written})
 
 
 def _commit_file(version: int) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,17 @@ from tillmine.functions.csv_text import (
     split_records,
 )
 from tillmine.runtime.sizing import measure
-from tillmine.runtime.workspace import checkpoint
-from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, check_records
+from tillmine.runtime.workspace import scratch_table
+from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, CsvColumn, check_records
 from tillmine.sources.store import Append, Change, Store
 
 RUN_RECORDS = 1_000
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as uploads; a file's `upload_id` is a hash of its path."""
+    """The files of a folder as uploads; `upload_id` is a hash of a file's path and content."""
     return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
+        F.xxhash64("_metadata.file_path", "value").alias("upload_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
         F.col("value").alias("csv_text"),
@@ -67,22 +69,22 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     return records.drop("_width", "_run_no", "_run")
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame, columns: Sequence[CsvColumn] = PURCHASE_COLUMNS) -> DataFrame:
     """Every record with its typed purchase columns, its `reason` for rejection and `is_data`.
 
     `is_data` is false for headers and for everything in a file that is not `recognised`, that
-    is, a file without any purchase header.
+    is, a file without any purchase header. `places` has the `place_of` each of the `columns`.
     """
-    places = F.array(*(place_of(column.header) for column in PURCHASE_COLUMNS))
+    places = F.array(*(place_of(column.header) for column in columns))
     recognised = F.array_max("places") >= 0
     records = explode_records(with_header(uploads), places.alias("places")).withColumns(
         {"recognised": recognised, "is_data": recognised & (F.col("record_no") > 0)}
     )
     fields = {
         column: F.get("fields", F.col("places")[number])
-        for number, column in enumerate(PURCHASE_COLUMNS)
+        for number, column in enumerate(columns)
     }
-    keep = ("upload_id", "recognised", "is_data", "record_no", "record")
+    keep = ("upload_id", "places", "recognised", "is_data", "record_no", "record")
     return check_records(records, fields, F.col("too_long"), *keep)
 
 
@@ -96,7 +98,8 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
         uploads = uploads.join(measure(loaded.select("upload_id")).join_side, "upload_id", "anti")
     is_data, reason = F.col("is_data"), F.col("reason")
     text_if_rejected = F.when(reason.isNotNull(), F.col("record"))
-    checked = checkpoint(check_uploads(uploads).withColumn("record", text_if_rejected))
+    records = check_uploads(uploads).drop("places")
+    checked = scratch_table(records.withColumn("record", text_if_rejected))
     accepted = checked.where(is_data & reason.isNull())
     rejected = checked.where(is_data & reason.isNotNull())
     report = checked.groupBy("upload_id", "recognised").agg(
@@ -106,7 +109,7 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
     return {
         "purchases": Append(accepted.select("upload_id", *(c.name for c in PURCHASE_COLUMNS))),
         "rejected": Append(rejected.select("upload_id", "record_no", "record", "reason")),
-        "load_report": Append(report),
+        "load_report": Append(report, "upload_id"),
     }
 
 

@@ -21,8 +21,8 @@ from tillmine.streaming.job import StreamJob
 class CustomerBaskets(StreamJob):
     """Keeps `baskets` current, starting from the baskets of `purchases`.
 
-    Every message adds its item, and a batch writes only the baskets that have grown. `n_added`
-    counts the items that a customer did not have in `purchases`.
+    Every message adds its item, and a batch rewrites only the buckets of baskets that have grown.
+    `n_added` counts the items that a customer did not have in `purchases`.
     """
 
     def __init__(self, store: Store, purchases: DataFrame) -> None:
@@ -30,7 +30,8 @@ class CustomerBaskets(StreamJob):
         if not store.has("baskets"):
             baskets = collect_baskets(basket_lines(purchases, "customer_id")).drop("n_rows")
             known = baskets.withColumnRenamed("basket", "customer_id")
-            store.commit({"baskets": known.withColumn("n_added", F.lit(0))})
+            rows = known.withColumn("n_added", F.lit(0))
+            store.commit({"baskets": Upsert(rows, ["customer_id"])})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return basket_lines(stream, "customer_id")
@@ -100,7 +101,7 @@ class PairRules(StreamJob):
             pairs = _tracked_pairs(self.with_stored("lines", added), items)
         pairs = measure(pairs).frame
         return {
-            "lines": Append(added),
+            "lines": Append(added, "basket"),
             "item_counts": items.frame,
             "pair_counts": pairs,
             "totals": local_table(spark, [(all_baskets,)], "all_baskets bigint").frame,

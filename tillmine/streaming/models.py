@@ -35,7 +35,7 @@ class ReturnScores(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         scores = self.model.score(batch, "message_id")
-        return {"scores": Append(unseen_messages(scores, self.store, "scores"))}
+        return {"scores": Append(unseen_messages(scores, self.store, "scores"), "message_id")}
 
 
 class InformationGain(StreamJob):

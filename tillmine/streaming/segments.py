@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.analyses.segments import FEATURES, N_SEGMENTS, with_segment_type
@@ -18,6 +22,33 @@ from tillmine.sources.feed import unseen_messages
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
 
+# At each end of a batch's days, this share of the messages and at least so many may be wrong.
+DOUBTFUL_SHARE = 0.05
+DOUBTFUL_MESSAGES = 4
+
+
+class _Clock(NamedTuple):
+    """The clock before and after a batch, and the days of messages that have not moved it yet."""
+
+    before: date | None
+    after: date | None
+    pending_days: list[date]
+
+
+def _advance(as_of: date | None, pending_days: list[date], messages: DataFrame) -> _Clock:
+    days = Counter(dict(messages.groupBy("received_day").count().collect()))
+    days.update(pending_days)
+    days.pop(None, None)
+    n_doubtful = max(DOUBTFUL_MESSAGES, int(days.total() * DOUBTFUL_SHARE))
+    if days.total() <= 2 * n_doubtful:
+        return _Clock(as_of, as_of, list(days.elements()))
+
+    def first_trusted(in_order: list[date]) -> date:
+        return in_order[bisect_right(list(accumulate(map(days.get, in_order))), n_doubtful)]
+
+    before = as_of or first_trusted(sorted(days))
+    return _Clock(before, max(before, first_trusted(sorted(days, reverse=True))), [])
+
 
 def _dated_points(feed: DataFrame) -> DataFrame:
     """The messages that have both features, with the UTC day on which they were received."""
@@ -28,7 +59,7 @@ def _dated_points(feed: DataFrame) -> DataFrame:
 class SegmentMix(StreamJob):
     """Keeps `days` current: how each day's messages spread over fixed segments.
 
-    A batch rewrites only the days that it has messages for, however long ago they were.
+    A batch recounts only the days that it has messages for, however long ago they were.
     """
 
     def __init__(self, store: Store, centers: Centers) -> None:
@@ -54,7 +85,8 @@ class SegmentMix(StreamJob):
         days = with_group_totals(sums, {"n_day": "n"}, ["received_day"]).frame.select(
             *key, "n", percent("n", "n_day").alias("share_pct"), "inertia"
         )
-        return {"counted": Append(fresh.frame.select("message_id")), "days": Upsert(days, key)}
+        counted = Append(fresh.frame.select("message_id"), "message_id")
+        return {"counted": counted, "days": Upsert(days, key)}
 
 
 class SegmentLearning(StreamJob):
@@ -62,10 +94,14 @@ class SegmentLearning(StreamJob):
 
     The segments are first fitted to `purchases`, or to the first batch if there are none. Each
     distinct message then joins its nearest centre, and a centre is the weighted mean of all that
-    has joined it. A weight halves with every `half_life_days` between its message and the newest
-    one, so a late message counts as little as if it had come on time. The purchases weigh in as
-    of the first batch's earliest day. Cluster numbers and scaling never change; `drift` is the
-    distance from the first centre, in deviations.
+    has joined it. A weight halves with every `half_life_days` between its message and the clock
+    `as_of`, so a late message counts as little as if it had come on time. Cluster numbers and
+    scaling never change; `drift` is the distance from the first centre, in deviations.
+
+    A few wrong timestamps must not set the clock. It moves to a batch's latest day after the
+    latest messages are set aside, and batches too small for that pool their days until they are
+    not. A message ahead of the clock weighs 1. The purchases weigh in as of the earliest day,
+    found likewise.
     """
 
     def __init__(
@@ -83,35 +119,39 @@ class SegmentLearning(StreamJob):
         return _dated_points(stream)
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        fresh = measure(unseen_messages(batch, self.store, "counted")).frame
-        segments = self.store.read("segments")
-        state = sorted(segments.collect())
-        first_day, last_day = fresh.agg(F.min("received_day"), F.max("received_day")).first()
-        if last_day is None:
+        arrived = measure(unseen_messages(batch, self.store, "counted"))
+        if not arrived.n_rows:
             return {}
-        counted = Append(fresh.select("message_id"))
+        fresh, segments = arrived.frame, self.store.read("segments")
+        state = sorted(segments.collect())
+        counted = Append(fresh.select("message_id"), "message_id")
         if not state:
             return {"counted": counted, "segments": self._first_segments(fresh)}
         points = tuple(tuple(row[f"avg_{name}"] for name in FEATURES) for row in state)
         joined = Centers(FEATURES, tuple(state[0].scales), points).assign(fresh)
-        since = state[0].as_of or first_day
-        moved = self._moved(segments, joined, since, today=max(since, last_day))
-        return {"counted": counted, "segments": moved}
+        clock = _advance(state[0].as_of, state[0].pending_days, fresh)
+        return {"counted": counted, "segments": self._moved(segments, joined, clock)}
+
+    def _moved(self, segments: DataFrame, joined: DataFrame, clock: _Clock) -> DataFrame:
+        """The segments at the new time, after the messages in `joined` have pulled on them."""
+        today = F.lit(clock.after).cast("date")
+
+        def decay_since(day: Column) -> Column:
+            return F.pow(0.5, F.greatest(F.date_diff(today, day), F.lit(0)) / self.half_life_days)
 
-    def _moved(self, segments: DataFrame, joined: DataFrame, since: date, today: date) -> DataFrame:
-        """The segments as of `today`, after the messages in `joined` have pulled on them."""
-        weight = F.pow(0.5, F.date_diff(F.lit(today), "received_day") / self.half_life_days)
+        weight = decay_since(F.col("received_day"))
         pulls = joined.groupBy("cluster_id").agg(
             F.count("*").alias("n_new"),
             F.sum(weight).alias("new_weight"),
             *(F.sum(weight * F.col(name)).alias(f"new_{name}") for name in FEATURES),
         )
-        kept = F.col("weight") * 0.5 ** ((today - since).days / self.half_life_days)
+        kept = F.col("weight") * decay_since(F.lit(clock.before).cast("date"))
         total = kept + F.zeroifnull("new_weight")
         updates = {
             "weight": total,
             "n_messages": F.col("n_messages") + F.zeroifnull("n_new"),
-            "as_of": F.lit(today),
+            "as_of": today,
+            "pending_days": F.lit(clock.pending_days).cast("array<date>"),
         }
         for name in FEATURES:
             center = F.col(f"avg_{name}")
@@ -129,6 +169,7 @@ class SegmentLearning(StreamJob):
             F.col("n").cast("double").alias("weight"),
             F.lit(0).cast("long").alias("n_messages"),
             F.lit(None).cast("date").alias("as_of"),
+            F.array().cast("array<date>").alias("pending_days"),
             F.array(*means).alias("first_center"),
             F.lit(list(clustering.scales)).alias("scales"),
         )
