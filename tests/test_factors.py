@@ -14,7 +14,7 @@ from tillmine.analyses.reviews import GENERAL_TIPS, analyse_reviews
 from tillmine.operators import neighbours
 from tillmine.operators.counting import class_sizes, count_rows
 from tillmine.operators.selection import correlation_rank, reduce_attributes, select_core_attributes
-from tillmine.plans import reviews
+from tillmine.plans import attributes, reviews
 from tillmine.sources.store import Store
 
 REVIEWS = [("Hat", "Cash", 10.0, 5.0), ("Cap", "Cash", 30.0, 2.0), (None, None, None, 4.0)]
@@ -81,6 +81,40 @@ def test_a_huge_offset_does_not_change_a_correlation(spark):
     assert [row.correlation for row in found] == pytest.approx([expected] * 3, rel=1e-12)
 
 
+def test_continuous_noise_ranks_last(spark):
+    table = spark.range(2000).selectExpr(
+        "xxhash64(id) / 1e18 AS noise",
+        "if(id % 20 = 0, 1, id % 2) AS telling",
+        "cast(id % 2 = 0 AND id % 3 = 0 AS string) AS hint",
+        "id % 2 AS y",
+    )
+    assert reduce_attributes(table, "y", method="information") == ["telling", "hint", "noise"]
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_informative_attributes_by_plain_counting(request, spark, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    found = attributes.informative_attributes(spark, data_dir, str(tmp_path)).collect()
+    found.sort(key=lambda row: row.attribute_rank)
+    for name, fill, n_bins, information, rank, kept in found:
+        sql = f"SELECT {name}::DOUBLE, high_revenue FROM store_days WHERE high_revenue IS NOT NULL"
+        values, labels = np.array(run_sql(data_dir, sql)[1], float).T
+        known = values[np.isfinite(values)]
+        assert fill == pytest.approx(np.median(known) if len(known) else 0)
+        filled = np.where(np.isfinite(values), values, fill)
+        cuts = np.sort(filled)[(len(filled) - 1) * np.arange(1, 10) // 10]
+        bins = np.searchsorted(cuts, filled)
+        shares = [
+            (np.mean((bins == b) & (labels == c)), np.mean(bins == b) * np.mean(labels == c))
+            for b, c in set(zip(bins, labels))
+        ]
+        expected = sum(both * math.log(both / apart) for both, apart in shares)
+        assert (n_bins, information, kept) == (len(set(bins)), pytest.approx(expected), rank <= 5)
+    best = ", ".join(row.attribute for row in found[:5])
+    _, reduced = run_sql(data_dir, f"SELECT report_id, high_revenue, {best} FROM store_days")
+    assert_same_rows(Store(spark, tmp_path).read("reports"), reduced)
+
+
 def test_attribute_reduction_methods(spark):
     rows = [("same", "ab"[n % 2], n % 3, 5 - n % 2, n % 2) for n in range(12)]
     table = spark.createDataFrame(rows, "flat string, telling string, noise int, mirror int, y int")

@@ -103,9 +103,8 @@ def test_codes_follow_code_points_and_new_values_have_none(spark, n_values):
     assert_same_rows(codebook.encode(asked, {"v": "code"}), expected)
 
 
-def test_an_identifier_is_not_taken_for_a_class_label(spark):
-    with pytest.raises(ValueError, match="too many for a class label"):
-        class_sizes(spark.range(5000), "id")
+def test_a_label_may_have_any_number_of_classes(spark):
+    assert class_sizes(spark.range(5000), "id") == dict.fromkeys(range(5000), 1)
 
 
 def held_out(spark, labels, **options):

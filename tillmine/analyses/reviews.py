@@ -18,7 +18,7 @@ from tillmine.operators.gains import feature_gains, rank_features
 from tillmine.operators.imputation import assert_filled, fill_constants, fill_median, median_or_zero
 from tillmine.operators.neighbours import neighbour_information
 from tillmine.operators.ordering import highest, with_group_aggregates
-from tillmine.operators.quantiles import quantile_values
+from tillmine.operators.quantiles import DECILES, quantile_values
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
 
@@ -28,7 +28,6 @@ TEXT_FACTORS = {"item": "promote_item", "payment_method": "prefer_payment"}
 FACTORS = (*TEXT_FACTORS, "amount")
 AMOUNT_ADVICE = {"positive": "raise_order_value", "negative": "review_order_value"}
 GENERAL_TIPS = ("monitor", "focus_marketing", "measure")
-DECILES = tuple(range(10, 100, 10))
 
 
 def _rated(purchases: DataFrame) -> DataFrame:

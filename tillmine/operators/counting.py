@@ -7,6 +7,7 @@ aggregation absorbing hot values, and does the rest of its work on the counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 from tillmine.functions import ColumnOrName
 from tillmine.functions.lookups import constant_array
 from tillmine.operators.columns import drop_missing, known_value
-from tillmine.runtime.sizing import Measured, collect_up_to, measure
-
-# A label with more values than this is an identifier or a measurement, not a set of classes.
-MAX_CLASSES = 1_000
+from tillmine.runtime.jobs import run_together
+from tillmine.runtime.sizing import Measured, measure
 
 # Plain rows, which weigh 1 each, or a count table, whose rows weigh `n`.
 RowsOrCounts = DataFrame | Measured
@@ -44,6 +43,26 @@ def count_rows(table: RowsOrCounts, *columns: ColumnOrName) -> Measured:
     return summary_of(table, rows.groupBy(*columns).agg(F.sum(weight).alias("n")))
 
 
+def count_together(
+    rows: DataFrame, *column_sets: Sequence[str], **aggregates: Column
+) -> list[Measured]:
+    """The count table of each set of columns, with any further `aggregates`, all from one scan."""
+    columns = list(dict.fromkeys(name for names in column_sets for name in names))
+    figures = {"n": F.count("*"), **aggregates}
+    named = [figure.alias(name) for name, figure in figures.items()]
+    if len(column_sets) == 1:
+        return [measure(rows.groupBy(*columns).agg(*named))]
+    groups = rows.groupingSets([list(names) for names in column_sets], *columns)
+    counts = measure(groups.agg(F.grouping_id().alias("_set"), *named))
+
+    def part(names: Sequence[str]) -> Measured:
+        set_id = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in names)
+        own = counts.frame.where(F.col("_set") == set_id)
+        return counts.summarize(own.select(*names, *figures))
+
+    return run_together(rows.sparkSession, *(partial(part, names) for names in column_sets))
+
+
 def complete_counts(counts: Measured) -> Measured:
     """The part of a count table in which no value is missing."""
     return counts.derive(drop_missing(counts.frame, counts.frame.columns))
@@ -75,7 +94,4 @@ def class_sizes(table: RowsOrCounts, label: str) -> dict[Any, int]:
     """The number of rows of each non-null class, in ascending order of the classes."""
     rows, weight = weighted(table)
     sizes = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.sum(weight))
-    found = collect_up_to(sizes, MAX_CLASSES)
-    if found is None:
-        raise ValueError(f"{label} has over {MAX_CLASSES} values, too many for a class label")
-    return dict(sorted(tuple(row) for row in found))
+    return dict(sorted(tuple(row) for row in sizes.collect()))

@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.impurity import impurity, impurity_of_rows
+from tillmine.functions.impurity import impurity_of_rows
 from tillmine.functions.lookups import position_in
-from tillmine.functions.numbers import SCORE_DECIMALS, add_all
+from tillmine.functions.numbers import SCORE_DECIMALS
+from tillmine.operators.counting import count_rows
 from tillmine.operators.ordering import with_group_totals, with_running_totals
-from tillmine.runtime.sizing import Measured
+from tillmine.runtime.sizing import FIELD_BYTES, Measured, lookup_join
+
+NODE_FEATURE = ("node_id", "feature")
+FIXED = "decimal(30,28)"
 
 
 class Cut(NamedTuple):
@@ -45,9 +49,11 @@ class CutSearch:
         """The best cut of every node that has any.
 
         A histogram's size follows the number of feature values, not of rows, so it is usually
-        small enough to collect. One that is not is searched where it lies.
+        small enough to collect, with a count for every class. One that is not is searched where
+        it lies.
         """
-        if not histogram.fits_one_task:
+        dense = replace(histogram, n_bytes=histogram.n_rows * len(self.classes) * FIELD_BYTES)
+        if not (histogram.fits_one_task and dense.fits_one_task):
             return self._search_in_spark(histogram)
         best: dict[int, Cut] = {}
         for node_id, cut in self._best_of_each_feature(histogram):
@@ -73,41 +79,64 @@ class CutSearch:
             yield node_id, Cut(scores[at], feature_no, values[at], values[at + 1], left_counts)
 
     def _search_in_spark(self, histogram: Measured) -> dict[int, Cut]:
-        tallies = [f"n_{number}" for number in range(len(self.classes))]
-        within = ["node_id", "feature"]
-        by_class = (
-            F.sum(F.when(F.col(self.label) == value, F.col("n")).otherwise(0)).alias(tally)
-            for value, tally in zip(self.classes, tallies)
+        cells = count_rows(histogram, *NODE_FEATURE, "feature_value", self.label)
+        cut = F.struct(
+            F.round("impurity", SCORE_DECIMALS).alias("impurity"),
+            position_in("feature", self.features).alias("feature_no"),
+            F.col("feature_value").alias("low"),
+            "feature",
         )
-        table = histogram.frame.groupBy(*within, "feature_value").agg(*by_class)
-        table = with_group_totals(table, {f"all_{tally}": tally for tally in tallies}, within)
-        running = {f"upto_{tally}": tally for tally in tallies}
-        table = with_running_totals(table, running, ["feature_value"], within)
-
-        # The cut after one value is also the cut before the next. Searching for the best of each
-        # kind finds the same cut twice, and so the values on both of its sides.
-        totals = [F.col(f"all_{tally}") for tally in tallies]
-        through = [F.col(name) for name in running]
-        before = [F.col(name) - F.col(tally) for name, tally in running.items()]
-        cuts = table.frame.groupBy("node_id").agg(
-            self._best(through, totals), self._best(before, totals)
+        best = self._all_cuts(cells).groupBy("node_id").agg(F.min(cut).alias("cut"))
+        chosen = best.select("node_id", "cut.*")
+        is_left = F.col("feature_value") <= F.col("low")
+        sides = (
+            lookup_join(cells.frame, chosen, NODE_FEATURE, "inner")
+            .groupBy("node_id", "impurity", "feature_no", "low", F.when(is_left, F.col(self.label)))
+            .agg(F.sum("n"), F.min("feature_value"))
+            .collect()
         )
+        # A row with a class counts its part of the left side; the one without is the right side.
+        left = {(node_id, label): n for node_id, *_, label, n, _ in sides}
         return {
-            node_id: Cut(low.impurity, low.feature_no, low.value, high.value, tuple(low.left))
-            for node_id, low, high in cuts.collect()
-            if low is not None
+            node_id: Cut(*found, high, tuple(left.get((node_id, c), 0) for c in self.classes))
+            for node_id, *found, label, _, high in sides
+            if label is None
         }
 
-    def _best(self, left: list[Column], totals: list[Column]) -> Column:
-        """Aggregate to the cut of least impurity, given each cut's class counts on the left."""
-        right = [total - part for total, part in zip(totals, left)]
-        n_left, n_right = add_all(left), add_all(right)
-        mixed = n_left * impurity(F.array(*left), n_left, self.criterion)
-        mixed += n_right * impurity(F.array(*right), n_right, self.criterion)
-        cut = F.struct(
-            F.round(mixed / (n_left + n_right), SCORE_DECIMALS).alias("impurity"),
-            position_in("feature", self.features).alias("feature_no"),
-            F.col("feature_value").alias("value"),
-            F.array(*left).alias("left"),
+    def _all_cuts(self, cells: Measured) -> DataFrame:
+        """The `impurity` of the cut after each value, with classes as rows, however many they are.
+
+        A side's impurity follows from a sum of one term per class. Passing a value changes only
+        the terms of the classes that it holds, so the sums are running totals of those changes.
+        """
+        of_class = [*NODE_FEATURE, self.label]
+        table = with_group_totals(cells, {"n_node": "n"}, NODE_FEATURE)
+        table = with_group_totals(table, {"n_class": "n"}, of_class)
+        table = with_running_totals(table, {"upto": "n"}, ["feature_value"], of_class)
+
+        def change(before: Column, after: Column) -> Column:
+            # In fixed point the changes cancel exactly, in whatever order they are added.
+            old, new = (self._term(n / F.col("n_node")).cast(FIXED) for n in (before, after))
+            return F.sum(new - old)
+
+        n, upto, beyond = F.col("n"), F.col("upto"), F.col("n_class") - F.col("upto")
+        steps = table.frame.groupBy(*NODE_FEATURE, "feature_value", "n_node").agg(
+            F.sum(n).alias("n"),
+            change(upto - n, upto).alias("gained"),
+            change(beyond + n, beyond).alias("lost"),
         )
-        return F.min(F.when((n_left > 0) & (n_right > 0), cut))
+        running = {"n_left": "n", "left": "gained", "all_lost": "lost"}
+        steps = with_group_totals(steps, {"whole": "gained"}, NODE_FEATURE)
+        steps = with_running_totals(steps, running, ["feature_value"], NODE_FEATURE)
+        n_left, n_right = F.col("n_left"), F.col("n_node") - F.col("n_left")
+        mixed = self._weighted_impurity(n_left, F.col("left"))
+        mixed += self._weighted_impurity(n_right, F.col("whole") + F.col("all_lost"))
+        return steps.frame.where(n_right > 0).withColumn("impurity", mixed)
+
+    def _term(self, share: Column) -> Column:
+        return share * share if self.criterion == "gini" else F.zeroifnull(share * F.log2(share))
+
+    def _weighted_impurity(self, n_side: Column, terms: Column) -> Column:
+        """A side's impurity times its share of the node, from its classes' summed terms."""
+        share, total = n_side / F.col("n_node"), terms.cast("double")
+        return share - total / share if self.criterion == "gini" else self._term(share) - total

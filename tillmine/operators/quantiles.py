@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tillmine.functions.lookups import constant_array
 from tillmine.functions.numbers import is_finite, quotient
 from tillmine.operators.columns import drop_missing
-from tillmine.operators.counting import RowsOrCounts, summary_of, weighted
+from tillmine.operators.counting import RowsOrCounts, count_rows, summary_of, weighted
 from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.sizing import Measured, local_table
 
+DECILES = tuple(range(10, 100, 10))
 ROUGH_BITS = 8
 # A count table with at most this many rows is sorted sooner than it is narrowed down.
 FEW_VALUES = 50_000
@@ -55,8 +56,27 @@ def exact_quantiles(
 
 def quantile_values(table: RowsOrCounts, column: str, percents: Sequence[int]) -> list[float]:
     """The percentiles of one column's finite values; an empty list if it has none."""
-    values = {spot.pct: spot.value for spot in _locate(table, [column], percents)}
-    return [values[pct] for pct in percents] if values else []
+    return quantiles_by_column(table, [column], percents)[column]
+
+
+def quantiles_by_column(
+    table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]
+) -> dict[str, list[float]]:
+    """`quantile_values` of several columns, from the same passes."""
+    spots = _locate(table, columns, percents) if columns else []
+    values = {(columns[spot.column_no], spot.pct): spot.value for spot in spots}
+    return {c: [values[c, pct] for pct in percents if (c, pct) in values] for c in columns}
+
+
+def grouped_quantiles(
+    table: RowsOrCounts, by: str, column: str, percents: Sequence[int]
+) -> DataFrame:
+    """`(by, quantiles)`, ascending, for each group with a finite value, however many they are."""
+    counts = count_rows(table, by, F.col(column).cast("double").alias("value"))
+    around = _neighbours(counts.where(is_finite("value")), by, percents)
+    fraction = (F.col("total") - 1) * F.col("pct") % 100 / 100
+    value = F.col("low") + (F.col("high") - F.col("low")) * fraction
+    return around.groupBy(by).agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
 
 
 def _locate(table: RowsOrCounts, columns: Sequence[str], percents: Sequence[int]) -> list[_Spot]:
@@ -86,18 +106,22 @@ def _rounded_to_few_bits(value: Column) -> Column:
 
 def _spots(counts: Measured, percents: Sequence[int]) -> list[_Spot]:
     """Find the percentiles in a count table `(column_no, value, n)`."""
-    ordered = with_running_totals(counts, {"upto": "n"}, ["value"], ["column_no"])
-    ordered = with_group_totals(ordered, {"total": "n"}, ["column_no"])
+    return [_Spot(*row) for row in _neighbours(counts, "column_no", percents).collect()]
+
+
+def _neighbours(counts: Measured, by: str, percents: Sequence[int]) -> DataFrame:
+    """`(by, pct, total, low, high)`: the values on both sides of each group's percentiles."""
+    ordered = with_running_totals(counts, {"upto": "n"}, ["value"], [by])
+    ordered = with_group_totals(ordered, {"total": "n"}, [by])
     # Positions are kept in hundredths, so that finding the two neighbours needs no rounding.
     position = (F.col("total") - 1) * F.col("pct")
     below, above = quotient(position, 100), quotient(position + 99, 100)
-    neighbours = (
+    return (
         ordered.frame.withColumn("pct", F.explode(constant_array(percents, "int")))
         .where((below < F.col("upto")) & (F.col("upto") - F.col("n") <= above))
-        .groupBy("column_no", "pct", "total")
-        .agg(F.min("value"), F.max("value"))
+        .groupBy(by, "pct", "total")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
-    return [_Spot(*row) for row in neighbours.collect()]
 
 
 def approximate_quantiles(

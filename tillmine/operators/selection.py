@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillmine.functions.lookups import bin_number, translate
 from tillmine.functions.numbers import SCORE_DECIMALS, stable_sum, zero_within
-from tillmine.operators.columns import all_known, drop_missing, numeric_columns, require_columns
-from tillmine.operators.counting import class_sizes, count_feature_values, count_rows
+from tillmine.operators.columns import (
+    all_known,
+    drop_missing,
+    is_numeric,
+    numeric_columns,
+    require_columns,
+)
+from tillmine.operators.counting import count_feature_values, count_rows
 from tillmine.operators.gains import feature_gains, rank_features
+from tillmine.operators.imputation import assert_filled, fill_constants
+from tillmine.operators.quantiles import DECILES, quantiles_by_column
 from tillmine.runtime.sizing import local_table
 
 CORRELATION_DECIMALS = 9
@@ -77,6 +85,30 @@ def _centred(value: Column, span: Row) -> Column:
     return (value - middle).cast("double") / float(max(high - middle, middle - low))
 
 
+def information_rank(rows: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """`(feature, fill_value, n_bins, mutual_information, feature_rank)` over the labelled rows.
+
+    A number's gaps are filled with its median, and it is then cut at its deciles. Taken value by
+    value, any continuous column would seem to explain the whole target. Other features count as
+    categories, over the rows that have them.
+    """
+    require_columns(rows, [target, *features], "information ranking")
+    used = drop_missing(rows, [target])
+    numbers = [name for name in features if is_numeric(rows, name)]
+    medians = quantiles_by_column(used, numbers, [50])
+    fills = {name: found[0] if found else 0.0 for name, found in medians.items()}
+    filled = assert_filled(fill_constants(used, fills), numbers)
+    deciles = quantiles_by_column(filled, numbers, DECILES)
+    binned = filled.withColumns({name: bin_number(name, cuts) for name, cuts in deciles.items()})
+    scores = feature_gains(count_feature_values(binned, features, target), target).select(
+        "feature",
+        translate("feature", fills).cast("double").alias("fill_value"),
+        F.col("n_values").cast("int").alias("n_bins"),
+        "mutual_information",
+    )
+    return rank_features(scores, features, {"feature_rank": "mutual_information"})
+
+
 def reduce_attributes(
     rows: DataFrame,
     target: str,
@@ -87,16 +119,14 @@ def reduce_attributes(
     """The names of the attributes most related to the target, best first.
 
     `correlation` ranks the numeric attributes, and takes the first columns of a table that has
-    none. `information` ranks all attributes as categories by mutual information.
+    none. `information` ranks all attributes as `information_rank` does.
     """
     if method not in ("correlation", "information"):
         raise ValueError(f"Unknown method {method!r}; choose correlation or information")
     require_columns(rows, [target], "attribute reduction")
     attributes = [name for name in rows.columns if name != target and name not in exclude]
     if method == "information" and attributes:
-        contingency = count_feature_values(drop_missing(rows, [target]), attributes, target)
-        gains = feature_gains(contingency, target)
-        ranked = rank_features(gains, attributes, {"feature_rank": "mutual_information"})
+        ranked = information_rank(rows, target, attributes)
     elif method == "correlation" and numeric_columns(rows, [target, *exclude]):
         ranked = correlation_rank(rows, target, exclude)
     else:
@@ -114,12 +144,13 @@ def select_core_attributes(
     count table tries all remaining features of a step.
     """
     counts = count_rows(drop_missing(rows, [*features, label]), *features, label)
-    sizes = list(class_sizes(counts, label).values())
+    classes = count_rows(counts, label).frame
+    n_rows, label_entropy = classes.agg(F.sum("n"), _entropy(F.sum("n"))).first()
     steps: list[_Step] = []
-    while sizes and len(steps) < min(max_features, len(features)):
+    while n_rows and len(steps) < min(max_features, len(features)):
         chosen = [step.feature for step in steps]
         remaining = [name for name in features if name not in chosen]
-        trials = _try_adding(counts.frame, chosen, remaining, label, sizes)
+        trials = _try_adding(counts.frame, chosen, remaining, label, n_rows, label_entropy)
         best = max(trials, key=lambda trial: round(trial.joint_information, SCORE_DECIMALS))
         known = steps[-1].joint_information if steps else 0.0
         if best.joint_information - known < 10.0**-SCORE_DECIMALS:
@@ -138,12 +169,22 @@ class _Step(NamedTuple):
     n_combinations: int
 
 
+def _entropy(n_rows: Column | int) -> Column:
+    """Aggregate a group's class counts to its entropy in nats, times its share of `n_rows`."""
+    n = F.col("n")
+    return (F.sum(n) * F.log(F.sum(n)) - F.sum(n * F.log(n))) / n_rows
+
+
 def _try_adding(
-    counts: DataFrame, chosen: list[str], remaining: list[str], label: str, sizes: list[int]
+    counts: DataFrame,
+    chosen: list[str],
+    remaining: list[str],
+    label: str,
+    n_rows: int,
+    label_entropy: float,
 ) -> list[_Step]:
-    """The step that each remaining feature would make, given the `sizes` of the classes."""
-    n, n_rows = F.col("n"), sum(sizes)
-    label_entropy = sum(size / n_rows * math.log(n_rows / size) for size in sizes)
+    """The step that each remaining feature would make."""
+    n = F.col("n")
     trials = F.posexplode(F.array(*(F.col(name).cast("string") for name in remaining)))
     combination = ["_trial", "_value", *chosen]
     entropies = (
@@ -151,7 +192,7 @@ def _try_adding(
         .groupBy(*combination, label)
         .agg(F.sum(n).alias("n"))
         .groupBy(*combination)
-        .agg(((F.sum(n) * F.log(F.sum(n)) - F.sum(n * F.log(n))) / n_rows).alias("entropy"))
+        .agg(_entropy(n_rows).alias("entropy"))
         .groupBy("_trial")
         .agg(stable_sum(F.col("entropy")), F.count("*"))
     )

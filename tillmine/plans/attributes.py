@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.operators import gains, selection
-from tillmine.operators.columns import drop_missing, known_value
+from tillmine.operators.columns import drop_missing, known_value, numeric_columns, select_columns
 from tillmine.operators.counting import count_feature_values, count_rows
 from tillmine.operators.tree_reports import validate_depths
 from tillmine.operators.trees import fit_tree
+from tillmine.runtime.sizing import measure
+from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
 
 OUTCOME = "outcome"
 REVENUE = "high_revenue"
+KEPT_ATTRIBUTES = 5
 
 
 def _visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -77,3 +80,17 @@ def reduce_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(names).alias("attribute_names"),
         F.array(*values).alias("attribute_values"),
     )
+
+
+def informative_attributes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rank the day reports' attributes by mutual information, and store the five best columns."""
+    reports = read_table(spark, data_dir, "store_days")
+    numbers = numeric_columns(reports, ["report_id", REVENUE])
+    ranked = measure(selection.information_rank(reports, REVENUE, numbers)).frame
+    ranking = ranked.withColumnsRenamed({"feature": "attribute", "feature_rank": "attribute_rank"})
+    ranking = ranking.withColumn("kept", F.col("attribute_rank") <= KEPT_ATTRIBUTES)
+    kept = [row.attribute for row in ranking.where("kept").orderBy("attribute_rank").collect()]
+    tables = {"ranking": ranking, "reports": select_columns(reports, ["report_id", REVENUE, *kept])}
+    return Store.for_run(spark, "attributes", output).commit(tables).read("ranking")

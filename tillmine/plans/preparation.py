@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.operators import profiling, quantiles, splitting
+from tillmine.operators.columns import select_columns
 from tillmine.operators.encoding import Codebook
 from tillmine.operators.moments import standardize
+from tillmine.sources.purchase_csv import HEADER_OF
 from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
 
@@ -16,7 +18,7 @@ TIER_PERCENTILES = (33, 50, 67)
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and the distinct values of every purchase column."""
-    purchases = read_table(spark, data_dir, "purchases").drop("row_id")
+    purchases = select_columns(read_table(spark, data_dir, "purchases"), list(HEADER_OF))
     return profiling.column_profile(purchases, purchases.columns)
 
 
