@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date
 
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
 from tillmine.analyses import decisions, features
+from tillmine.analyses.tree_audit import score_with_stored_tree
 from tillmine.operators.counting import count_feature_values, count_rows
 from tillmine.operators.gains import feature_gains
+from tillmine.operators.selection import select_core_attributes
 from tillmine.operators.tree_reports import tree_rules
 from tillmine.operators.trees import fit_tree
 from tillmine.plans.common_sql import day
 from tillmine.sources.store import Store
+from tillmine.sources.tables import read_table
 
 
 def tree_of(spark, rows, **options):
@@ -88,6 +92,49 @@ def test_a_deep_tree_routes_its_training_rows_to_their_own_leaves(spark):
     assert_same_rows(routed.groupBy("node_id").count(), sizes)
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_a_label_with_over_a_thousand_classes(spark, criterion):
+    rows = [("ab"[label % 2], f"{label:04d}", label) for label in range(1001)]
+    tree = tree_of(spark, rows + [("c", "0500", 7)] * 900, criterion=criterion, max_depth=1)
+    assert splits_of(tree) == {1: ("first", 1.5)}
+    assert [(leaf.n, leaf.n_correct) for leaf in tree.leaves] == [(1001, 1), (900, 900)]
+    table = spark.createDataFrame(rows, "first string, second string, label int")
+    core = select_core_attributes(table, ["first", "second"], "label")
+    assert_same_rows(core, [(1, "second", math.log(1001), 1001)])
+
+
+def test_stored_trees_score_like_fitted_ones_and_are_audited(spark, awkward_dir, tmp_path):
+    report = QUERIES["stored_tree_audit"](spark, awkward_dir, str(tmp_path)).collect()
+    feed = read_table(spark, awkward_dir, "purchase_feed")
+    newest = """
+        SELECT arg_max(message_id, (received_at, message_id)) FROM purchase_feed
+        ANTI JOIN purchases USING (row_id) GROUP BY row_id"""
+    new_ids = {message_id for (message_id,) in run_sql(awkward_dir, newest)[1]}
+    for name, decision in decisions.DECISIONS.items():
+        scored = score_with_stored_tree(decision, Store(spark, tmp_path / name), feed).distinct()
+        columns, expected = run_sql(awkward_dir, STATEMENTS[f"{name}_tree_scores"])
+        rows = scored.select(*dict(columns), decision.label).collect()
+        assert_same_rows([row[:-1] for row in rows], expected)
+
+        nodes = {node[0]: node for node in run_sql(awkward_dir, STATEMENTS[f"{name}_tree"])[1]}
+        audited = []
+        _, rules = run_sql(awkward_dir, STATEMENTS[f"{name}_tree_rules"])
+        for leaf, *values, n, prediction, _ in rules:
+            tested = {nodes[leaf >> up][2] for up in range(1, leaf.bit_length())}
+            admitted = zip(decision.features, values)
+            conditions = sorted(f"{f}={v}" for f, own in admitted if f in tested for v in own)
+            hits = [r[-1] == prediction for r in rows if r.node_id == leaf and r[0] in new_ids]
+            accuracy = max(nodes[leaf][5], n - nodes[leaf][5]) / n
+            on_new = (len(hits), sum(hits) / len(hits) if hits else None)
+            audited.append((name, leaf, conditions, str(prediction), n, accuracy, *on_new))
+        assert_same_rows([row for row in report if row.analysis == name], audited)
+
+    audit = Store(spark, tmp_path / "audit")
+    assert audit.read("scores").count() + audit.read("unrouted").count() == 3 * len(new_ids)
+    assert_same_rows(QUERIES["stored_tree_audit"](spark, awkward_dir, str(tmp_path)), report)
+    assert Store(spark, tmp_path / "restock").version == 1, "the second run fits nothing"
+
+
 def test_growth_limits(spark):
     rows = [("a", "x", 1), ("b", "x", 0)]
     assert not splits_of(tree_of(spark, rows, max_depth=0))

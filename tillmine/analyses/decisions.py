@@ -1,11 +1,12 @@
 """The three tree analyses: should we restock, will the customer buy, is the seasonal trend high.
 
-Each scans the purchases once into a count table of its four features and its label. The gains,
-the tree, the rates and the verdict all come from that table.
+One scan of the purchases gives each of them a count table of its four features and its label. The
+gains, the tree, the rates and the verdict all come from that table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,23 @@ from tillmine.analyses import Report, features
 from tillmine.analyses.features import Categories
 from tillmine.functions.numbers import fraction_key, percent
 from tillmine.operators.columns import require_columns
-from tillmine.operators.counting import complete_counts, count_feature_values, count_rows
+from tillmine.operators.counting import (
+    complete_counts,
+    count_feature_values,
+    count_rows,
+    count_together,
+)
 from tillmine.operators.gains import feature_gains, rank_features, value_impurities
 from tillmine.operators.ordering import with_rank
+from tillmine.operators.tree_reports import tree_conditions
 from tillmine.operators.trees import DecisionTree, fit_tree
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, measure
+from tillmine.runtime.workspace import scratch_table
 
 MAX_DEPTH = 4
+# What the restock features and label are worked out from.
+ITEM_CONDITIONS = ("item", "profit_margin", "customer_demand", "seasonality")
 
 
 @dataclass(frozen=True)
@@ -98,6 +108,7 @@ SEASONAL = Decision(
     score="gain_ratio",
     verdicts=("develop_seasonal_lines", "rethink_seasonal_lines"),
 )
+DECISIONS = {decision.name: decision for decision in (RESTOCK, PURCHASE, SEASONAL)}
 
 
 @dataclass(frozen=True)
@@ -112,7 +123,11 @@ class RestockCounts:
         """Count first and attach the volumes to the counts, so no purchase row is ever joined."""
         require_columns(purchases, RESTOCK.needs, "restock analysis")
         conditions = features.with_restock_conditions(purchases)
-        counted = count_rows(conditions, "item", "profit_margin", "customer_demand", "seasonality")
+        return cls.of_counts(count_rows(conditions, *ITEM_CONDITIONS))
+
+    @classmethod
+    def of_counts(cls, counted: Measured) -> RestockCounts:
+        """From the count table of the `ITEM_CONDITIONS` of all purchases."""
         volumes = features.item_volumes(counted)
         labelled = counted.derive(features.with_restock_label(counted.frame, volumes))
         return cls(volumes, complete_counts(labelled))
@@ -153,31 +168,86 @@ def seasonal_counts(purchases: DataFrame, categories: Categories = None) -> Meas
     return complete_counts(count_rows(rows, *SEASONAL.features, SEASONAL.label))
 
 
-def analyse_restock(purchases: DataFrame, max_depth: int = MAX_DEPTH) -> Report:
-    """Should we restock? Tables as in `report_decision`, and `unreadable_dates`."""
-    counts, set_aside = restock_counts(purchases), features.unreadable_dates(purchases)
-    return report_decision(RESTOCK, counts, max_depth, unreadable_dates=set_aside)
+@dataclass(frozen=True)
+class DecisionScan:
+    """All that some decisions need from the purchases, found once for all of them.
+
+    `tables` are stored with a decision's results: the lookup that scoring needs, and the
+    `unreadable_dates` where seasons matter.
+    """
+
+    n_rows: int
+    counts: Mapping[Decision, Measured]
+    tables: Mapping[Decision, Mapping[str, DataFrame]]
+
+    @classmethod
+    def of(
+        cls, purchases: DataFrame, wanted: Collection[Decision], categories: Categories = None
+    ) -> DecisionScan:
+        """Derive the features of the `wanted` decisions, and count them in one scan."""
+        lookup, rows = features.category_table(purchases.sparkSession, categories), purchases
+        for decision in wanted:
+            require_columns(purchases, decision.needs, f"{decision.name} analysis")
+        if RESTOCK in wanted:
+            rows = features.with_restock_conditions(rows)
+        if PURCHASE in wanted:
+            rows = features.purchase_features(rows, lookup)
+        if SEASONAL in wanted:
+            rows = features.seasonal_features(rows, lookup)
+        columns = (ITEM_CONDITIONS if d is RESTOCK else (*d.features, d.label) for d in wanted)
+        counted = count_together(rows, *columns)
+        (n_rows,) = counted[-1].frame.agg(F.sum("n")).first()
+
+        set_aside = features.unreadable_dates(purchases)
+        if RESTOCK in wanted and SEASONAL in wanted:
+            set_aside = scratch_table(set_aside)
+        counts, tables = {}, {}
+        for decision, table in zip(wanted, counted):
+            own = tables[decision] = {} if decision is PURCHASE else {"unreadable_dates": set_aside}
+            if decision is RESTOCK:
+                by_item = RestockCounts.of_counts(table)
+                counts[decision], own["item_volumes"] = by_item.overall(), by_item.volumes.frame
+            else:
+                counts[decision], own["item_categories"] = complete_counts(table), lookup.frame
+        return cls(n_rows or 0, counts, tables)
+
+
+def analyse_restock(
+    purchases: DataFrame, max_depth: int = MAX_DEPTH, scan: DecisionScan | None = None
+) -> Report:
+    """Should we restock? Tables as in `report_decision`."""
+    return report_decision(RESTOCK, scan or DecisionScan.of(purchases, [RESTOCK]), max_depth)
 
 
 def analyse_purchases(
-    purchases: DataFrame, categories: Categories = None, max_depth: int = MAX_DEPTH
+    purchases: DataFrame,
+    categories: Categories = None,
+    max_depth: int = MAX_DEPTH,
+    scan: DecisionScan | None = None,
 ) -> Report:
     """Will the customer buy? Tables as in `report_decision`."""
-    return report_decision(PURCHASE, purchase_counts(purchases, categories), max_depth)
+    scan = scan or DecisionScan.of(purchases, [PURCHASE], categories)
+    return report_decision(PURCHASE, scan, max_depth)
 
 
 def analyse_seasons(
-    purchases: DataFrame, categories: Categories = None, max_depth: int = MAX_DEPTH
+    purchases: DataFrame,
+    categories: Categories = None,
+    max_depth: int = MAX_DEPTH,
+    scan: DecisionScan | None = None,
 ) -> Report:
-    """Is the seasonal trend high? Tables as in `report_decision`, and `unreadable_dates`."""
-    counts, set_aside = seasonal_counts(purchases, categories), features.unreadable_dates(purchases)
-    return report_decision(SEASONAL, counts, max_depth, unreadable_dates=set_aside)
+    """Is the seasonal trend high? Tables as in `report_decision`."""
+    scan = scan or DecisionScan.of(purchases, [SEASONAL], categories)
+    return report_decision(SEASONAL, scan, max_depth)
 
 
-def report_decision(
-    decision: Decision, counts: Measured, max_depth: int = MAX_DEPTH, **more: DataFrame
-) -> Report:
-    """The ranked `gains`, the rates of all `feature_values`, the `tree` and a one-row `summary`."""
+def report_decision(decision: Decision, scan: DecisionScan, max_depth: int = MAX_DEPTH) -> Report:
+    """The ranked `gains`, the rates of all `feature_values`, the `tree` and a one-row `summary`.
+
+    The tree also comes as readable `rules`, and as the `model` and `model_codes` that
+    `DecisionTree.load` takes. The scan's tables are added.
+    """
+    counts = scan.counts[decision]
     tree, gains = run_together(
         counts.frame.sparkSession,
         lambda: decision.tree(counts, max_depth),
@@ -188,8 +258,11 @@ def report_decision(
         "feature_values": _feature_values(decision, counts),
         "tree": decision.nodes(tree),
         "summary": _summary(decision, tree, gains),
+        "rules": tree_conditions(tree),
+        "model": tree.model_table(),
+        "model_codes": tree.codebook.table.frame,
     }
-    return Report(tree.n_train, {**tables, **more})
+    return Report(tree.n_train, {**scan.tables[decision], **tables})
 
 
 def _feature_values(decision: Decision, counts: Measured) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.functions import retail
@@ -15,7 +15,7 @@ from tillmine.functions.numbers import finite
 from tillmine.operators.columns import require_columns
 from tillmine.operators.counting import RowsOrCounts, complete_counts, count_rows
 from tillmine.operators.quantiles import quantile_values
-from tillmine.runtime.sizing import Measured, local_table, lookup_join
+from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
 
 # The percentiles of item popularity that separate Low, Medium and High sales volume.
 VOLUME_PERCENTILES = (33, 67)
@@ -43,12 +43,18 @@ def repair_amounts(purchases: DataFrame) -> DataFrame:
     )
 
 
+def category_table(spark: SparkSession, categories: Categories = None) -> Measured:
+    """The given categories, or else the built-in ones."""
+    if categories is not None:
+        return measure(categories.select("item", "category"))
+    pairs = [(item, kind) for kind, items in retail.ITEMS_BY_CATEGORY.items() for item in items]
+    return local_table(spark, pairs, "item string, category string")
+
+
 def with_category(purchases: DataFrame, name: str, categories: Categories = None) -> DataFrame:
     """Add each item's category; an unlisted or missing item gets the default one."""
-    if categories is None:
-        pairs = [(item, kind) for kind, items in retail.ITEMS_BY_CATEGORY.items() for item in items]
-        categories = local_table(purchases.sparkSession, pairs, "item string, category string")
-    lookup = categories.select("item", F.col("category").alias("_category"))
+    listed = category_table(purchases.sparkSession, categories)
+    lookup = listed.select("item", F.col("category").alias("_category"))
     category = F.coalesce("_category", F.lit(retail.DEFAULT_CATEGORY))
     return lookup_join(purchases, lookup, ["item"]).withColumn(name, category).drop("_category")
 

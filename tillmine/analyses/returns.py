@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.analyses import Report, return_rates
@@ -24,13 +24,13 @@ from tillmine.operators.bayes import (
     moments_by_class,
 )
 from tillmine.operators.columns import all_known, drop_missing, is_numeric, require_columns
-from tillmine.operators.counting import class_sizes, count_feature_values, count_rows
+from tillmine.operators.counting import class_sizes, count_feature_values, count_together
 from tillmine.operators.encoding import Codebook
 from tillmine.operators.metrics import classification_metrics, confusion_matrix
 from tillmine.operators.moments import grouped_moments
-from tillmine.operators.splitting import stratified_split
+from tillmine.operators.splitting import split_bucket, stratified_split
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import Measured, local_table, measure
+from tillmine.runtime.sizing import Measured, local_table, measure, measure_with
 from tillmine.runtime.workspace import scratch_table
 
 # The summary's name for each (actual, predicted) pair.
@@ -54,11 +54,13 @@ def analyse_returns(
     """
     require_columns(purchases, {*FEATURES, *features}, "return analysis")
     spark = purchases.sparkSession
-    rows, mean = _labelled(purchases, label, key)
+    rated = _labelled(purchases, label, key)
+    cells, histogram, mean = _count(rated, features, label, split_bucket(key, seed))
+    rows = drop_missing(rated, [*features, label])
     counts, split = run_together(
         spark,
-        lambda: _CategoryCounts.of(rows, features, label),
-        lambda: stratified_split(drop_missing(rows, features), label, key, test_share, seed),
+        lambda: _CategoryCounts.of(cells, _texts(rows, features), label),
+        lambda: stratified_split(rows, label, key, test_share, seed, histogram),
     )
 
     # One pass gives the moments of the training rows and, merged, those of all rows.
@@ -69,8 +71,8 @@ def analyse_returns(
     numbers = moments_by_class(moments, [name for name in features if is_numeric(rows, name)])
 
     predicted = F.when(F.col("is_test"), bayes.prediction()).alias("predicted")
-    predictions = coded.select(key, F.col(label).alias("actual"), "is_test", predicted)
-    outcomes = count_rows(predictions.where("is_test"), "actual", "predicted")
+    scored = coded.select(key, F.col(label).alias("actual"), "is_test", predicted)
+    predictions, outcomes = _stored_with_outcomes(scored)
     tables = {
         "predictions": predictions,
         "summary": _summary(outcomes, mean, counts.class_sizes),
@@ -82,20 +84,51 @@ def analyse_returns(
     return Report(sum(counts.class_sizes.values()), tables)
 
 
-def _labelled(purchases: DataFrame, label: str, key: str) -> tuple[DataFrame, float | None]:
-    """The rated purchases with a key and a label of 0 or 1, and the mean of all rated amounts."""
+def _labelled(purchases: DataFrame, label: str, key: str) -> DataFrame:
+    """The purchases with a rating and an amount, each with a key and a label of 0, 1 or null."""
     rated = drop_missing(purchases, NUMERIC_FEATURES)
     if key not in rated.columns:
         rated = scratch_table(rated.withColumn(key, F.monotonically_increasing_id()))
-    mean = mean_amount(rated)
     if label not in rated.columns:
-        rated = rated.withColumn(label, likely_to_return(spend_threshold(mean)))
-    return return_rates.labelled_rows(rated, label), mean
+        return rated.withColumn(label, likely_to_return(spend_threshold(mean_amount(rated))))
+    return rated.withColumn(label, F.when(F.col(label).isin(0, 1), F.col(label).cast("int")))
+
+
+def _texts(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    return [name for name in features if not is_numeric(rows, name)]
+
+
+def _count(
+    rated: DataFrame, features: Sequence[str], label: str, bucket: Column
+) -> tuple[Measured, Measured, float | None]:
+    """From one scan: the labelled rows by category, the split's histogram, and the mean amount."""
+    categories = dict.fromkeys([*return_rates.DIMENSIONS, *_texts(rated, features)])
+    has_features = all_known(rated, features).alias("_complete")
+    cells, buckets = count_together(
+        return_rates.with_bands(rated).select("*", has_features, bucket),
+        [*categories, label, "_complete"],
+        ["_bucket", label, "_complete"],
+        spent=F.sum("amount"),
+    )
+    (mean,) = buckets.frame.agg(F.sum("spent") / F.sum("n")).first()
+    has_label = F.col(label).isNotNull()
+    histogram = buckets.where(has_label & F.col("_complete")).select(label, "_bucket", "n")
+    return cells.where(has_label), histogram, mean
+
+
+def _stored_with_outcomes(predictions: DataFrame) -> tuple[DataFrame, Measured]:
+    """Score the rows once; the same job counts the held-out `(actual, predicted, n)`."""
+    cells = CONFUSION_CELLS.values()
+    tallies = (F.count_if((F.col("actual") == a) & (F.col("predicted") == p)) for a, p in cells)
+    stored, counts = measure_with(predictions, *tallies, keep=scratch_table)
+    outcomes = [(*cell, n) for cell, n in zip(cells, counts) if n]
+    schema = "actual int, predicted int, n bigint"
+    return stored.frame, local_table(predictions.sparkSession, outcomes, schema)
 
 
 @dataclass(frozen=True)
 class _CategoryCounts:
-    """All that the analysis takes from counts of categories; one scan serves it."""
+    """All that the analysis takes from counts of categories."""
 
     label: str
     class_sizes: dict[int, int]
@@ -104,15 +137,11 @@ class _CategoryCounts:
     rates: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], label: str) -> _CategoryCounts:
-        texts = [name for name in features if not is_numeric(rows, name)]
-        columns = [*dict.fromkeys([*return_rates.DIMENSIONS, *texts]), label]
-        has_features = all_known(rows, features).alias("_complete")
-        cells = count_rows(return_rates.with_bands(rows), *columns, has_features)
+    def of(cls, cells: Measured, texts: Sequence[str], label: str) -> _CategoryCounts:
         complete = cells.where("_complete")
         contingency = count_feature_values(complete, texts, label)
         sizes, codebook, rates = run_together(
-            rows.sparkSession,
+            cells.frame.sparkSession,
             lambda: class_sizes(complete, label),
             lambda: Codebook.of_contingency(contingency, texts),
             lambda: measure(return_rates.return_insights(cells, label)).frame,

@@ -6,16 +6,17 @@ import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.analyses import Report, baskets, decisions, returns, reviews, segments
-from tillmine.analyses.features import repair_amounts
+from tillmine.analyses.decisions import DECISIONS, DecisionScan
+from tillmine.analyses.features import Categories, repair_amounts
 from tillmine.operators.baskets import basket_key
 from tillmine.operators.columns import require_columns
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import local_table, measure
+from tillmine.runtime.sizing import local_table
 from tillmine.sources.inputs import Source
 from tillmine.sources.store import Store
 
@@ -27,16 +28,12 @@ class Analysis:
     run: Callable[..., Report]
     needs: tuple[str, ...]
 
-    @property
-    def uses_categories(self) -> bool:
-        """Whether the analysis takes a table of item categories."""
-        return "categories" in inspect.signature(self.run).parameters
-
     @property
     def defaults(self) -> dict[str, Any]:
         """The settings that a run may change, with their defaults."""
         _, *options = inspect.signature(self.run).parameters.values()
-        return {option.name: option.default for option in options if option.name != "categories"}
+        inputs = ("categories", "scan")
+        return {option.name: option.default for option in options if option.name not in inputs}
 
 
 ANALYSES = {
@@ -50,6 +47,7 @@ ANALYSES = {
 }
 
 Settings = Mapping[str, Mapping[str, Any]]
+Outcome = TypeVar("Outcome")
 
 
 def check_request(names: Sequence[str], settings: Settings) -> None:
@@ -94,7 +92,7 @@ def run_analyses(
     output: str,
     names: Sequence[str] = tuple(ANALYSES),
     settings: Settings | None = None,
-    categories: DataFrame | None = None,
+    categories: Categories = None,
 ) -> DataFrame:
     """Run the named analyses side by side; return `(analysis, rows_in, rows_used, status)`.
 
@@ -102,24 +100,49 @@ def run_analyses(
     its tables at once to the store `<output>/<name>`, so a stop leaves each of them with either
     its earlier results or its new ones, and a rerun simply publishes a new version.
     """
-    settings, names = settings or {}, list(dict.fromkeys(names))
-    check_request(names, settings)
-    for name in names:
-        needs = ANALYSES[name].needs
-        if name == "basket":
-            needs = (settings.get(name, {}).get("key") or basket_key(purchases), "item")
-        require_columns(purchases, needs, f"{name} analysis")
+    check_request(names, settings or {})
     spark = purchases.sparkSession
-    lookup = None if categories is None else measure(categories.select("item", "category"))
 
-    def run(name: str) -> int:
-        analysis = ANALYSES[name]
-        inputs = {"categories": lookup} if analysis.uses_categories else {}
-        report = analysis.run(purchases, **inputs, **settings.get(name, {}))
+    def store(name: str, report: Report) -> int:
         Store(spark, f"{output}/{name}").commit(report.tables)
         return report.rows_used
 
-    rows_in, *used = run_together(spark, purchases.count, *(partial(run, name) for name in names))
-    rows = [(name, rows_in, n, "done" if n else "no_rows") for name, n in zip(names, used)]
+    chosen = {name: ANALYSES[name] for name in names}
+    rows_in, used = analyse_together(purchases, chosen, store, settings, categories)
+    rows = [(name, rows_in, n, "done" if n else "no_rows") for name, n in used.items()]
     schema = "analysis string, rows_in bigint, rows_used bigint, status string"
     return local_table(spark, rows, schema).frame
+
+
+def analyse_together(
+    purchases: DataFrame,
+    analyses: Mapping[str, Analysis],
+    finish: Callable[[str, Report], Outcome],
+    settings: Settings | None = None,
+    categories: Categories = None,
+) -> tuple[int, dict[str, Outcome]]:
+    """The number of purchases, and what `finish` makes of each analysis's name and report.
+
+    All columns are checked first. The analyses then run side by side, and the trees share a scan.
+    """
+    settings, spark = settings or {}, purchases.sparkSession
+    for name, analysis in analyses.items():
+        needs = analysis.needs
+        if name == "basket":
+            needs = (settings.get(name, {}).get("key") or basket_key(purchases), "item")
+        require_columns(purchases, needs, f"{name} analysis")
+    trees = [name for name in analyses if name in DECISIONS]
+    others = [name for name in analyses if name not in DECISIONS]
+
+    def run(name: str, **inputs: DecisionScan) -> tuple[str, Outcome]:
+        return name, finish(name, analyses[name].run(purchases, **inputs, **settings.get(name, {})))
+
+    def run_trees() -> tuple[int, list]:
+        if not trees:
+            return purchases.count(), []
+        scan = DecisionScan.of(purchases, [DECISIONS[name] for name in trees], categories)
+        return scan.n_rows, run_together(spark, *(partial(run, name, scan=scan) for name in trees))
+
+    (n_rows, of_trees), *rest = run_together(spark, run_trees, *(partial(run, n) for n in others))
+    outcomes = dict(of_trees + rest)
+    return n_rows, {name: outcomes[name] for name in analyses}

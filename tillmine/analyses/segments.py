@@ -12,7 +12,7 @@ from tillmine.functions import retail
 from tillmine.functions.lookups import position_in
 from tillmine.functions.numbers import MEAN_DECIMALS, percent, rounded_mean, zero_within
 from tillmine.operators.columns import drop_missing, require_columns
-from tillmine.operators.kmeans import MAX_ITERATIONS, Clustering, fit_kmeans
+from tillmine.operators.kmeans import MAX_ITERATIONS, Clustering, fit_kmeans, refine_kmeans
 from tillmine.runtime.sizing import local_table, measure
 
 FEATURES = ("amount", "rating")
@@ -44,6 +44,15 @@ def analyse_segments(
     return Report(fits[k].n, tables)
 
 
+def refine_segments(purchases: DataFrame) -> Report:
+    """The current `segments`, moved to fit the purchases without changing their numbers."""
+    require_columns(purchases, FEATURES, "segment analysis")
+    clustering = refine_kmeans(purchases, FEATURES, CURRENT_CENTERS)
+    typed = with_segment_type(clustering.table(purchases.sparkSession))
+    columns = ("cluster_id", "n", "avg_amount", "avg_rating", "inertia", "segment_type")
+    return Report(clustering.n, {"segments": typed.select(*columns)})
+
+
 def with_segment_type(means: DataFrame, high_spend: float = retail.HIGH_SPEND) -> DataFrame:
     """Add `segment_type` and `strategy` to rows with unrounded `avg_amount` and `avg_rating`."""
     typed = means.withColumn("segment_type", retail.segment_type(high_spend=high_spend))

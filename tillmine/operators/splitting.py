@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import Share, exact, quotient, wide
@@ -20,23 +20,35 @@ from tillmine.runtime.sizing import Measured, lookup_join
 BUCKET_BITS = 10
 
 
+def split_bucket(key: str, seed: int) -> Column:
+    """A row's hash bucket, named `_bucket`."""
+    return F.shiftright(F.xxhash64(F.lit(seed), key), 64 - BUCKET_BITS).alias("_bucket")
+
+
 def stratified_split(
-    rows: DataFrame, label: str, key: str, test_share: Share = 0.2, seed: int = 42
+    rows: DataFrame,
+    label: str,
+    key: str,
+    test_share: Share = 0.2,
+    seed: int = 42,
+    histogram: Measured | None = None,
 ) -> DataFrame:
     """Add `is_test`, true for exactly ceil(test_share * n) of the rows that have a label.
 
     Each class gives its proportional number of rows, the largest remainders rounding up. If one
     of several classes has a single row, the classes are ignored. `key` must be unique; the
     choice depends only on it and on `seed`, so it survives reruns, retries and repartitioning.
+    A caller that has counted these rows by label and `split_bucket` saves a scan by passing that
+    `histogram`.
     """
     share = exact(test_share)
     if not 0 < share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, but is {test_share}")
     labelled = rows.where(F.col(label).isNotNull())
     draw = F.xxhash64(F.lit(seed), key)
-    bucket = F.shiftright(draw, 64 - BUCKET_BITS).alias("_bucket")
+    bucket = split_bucket(key, seed)
 
-    histogram = count_rows(labelled, label, bucket)
+    histogram = histogram or count_rows(labelled, label, bucket)
     n_rows, smallest = count_rows(histogram, label).frame.agg(F.sum("n"), F.min("n")).first()
     if not n_rows:
         return labelled.withColumn("is_test", F.lit(False))

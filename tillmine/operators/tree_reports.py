@@ -20,23 +20,33 @@ from tillmine.runtime.sizing import local_table, lookup_join
 
 def tree_rules(tree: DecisionTree) -> DataFrame:
     """One row per leaf: under each feature's name the values that lead there, and the verdict."""
-    features = tree.codebook.features
+    return _by_leaf(tree, [_values_of(name).alias(name) for name in tree.codebook.features])
+
+
+def tree_conditions(tree: DecisionTree) -> DataFrame:
+    """`tree_rules` with one sorted list of `feature=value`, for the features that a path tests."""
+    is_tested = (F.col("above") > -math.inf) | (F.col("up_to") < math.inf)
+    condition = F.when(is_tested, F.concat_ws("=", "feature", "feature_value"))
+    conditions = F.sort_array(F.collect_list(condition)).alias("conditions")
+    return _by_leaf(tree, [conditions], "n_correct")
+
+
+def _by_leaf(tree: DecisionTree, aggregates: Sequence[Column], *more: str) -> DataFrame:
+    """Aggregate the feature values that each leaf admits, and add columns of the node table."""
     ranges = local_table(
         tree.codebook.table.frame.sparkSession,
         [
             (leaf.node_id, feature, *_code_range(tree, leaf, feature))
             for leaf in tree.leaves
-            for feature in features
+            for feature in tree.codebook.features
         ],
         "node_id int, feature string, above double, up_to double",
     )
     admitted = lookup_join(tree.codebook.table.frame, ranges, ["feature"], "inner").where(
         (F.col("code") > F.col("above")) & (F.col("code") <= F.col("up_to"))
     )
-    values = admitted.groupBy("node_id").agg(*(_values_of(name).alias(name) for name in features))
-    nodes = tree.node_table()
-    verdicts = nodes.frame.select("node_id", "n", "prediction", "confidence_pct")
-    return lookup_join(values, nodes.derive(verdicts), ["node_id"])
+    verdicts = tree.node_table().select("node_id", "n", "prediction", "confidence_pct", *more)
+    return lookup_join(admitted.groupBy("node_id").agg(*aggregates), verdicts, ["node_id"])
 
 
 def _values_of(feature: str) -> Column:

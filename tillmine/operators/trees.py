@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +75,24 @@ class DecisionTree:
     class_type: str
     nodes: Mapping[int, Node]
 
+    @classmethod
+    def load(cls, model: DataFrame, codes: DataFrame) -> DecisionTree:
+        """Restore a tree from its `model_table` and the table of its codebook."""
+        features, criterion, classes, listed = model.first()
+        nodes = {n: Node(n, tuple(counts), feature, cut) for n, counts, feature, cut in listed}
+        class_type = model.schema["classes"].dataType.elementType.simpleString()
+        return cls(Codebook.load(codes, features), criterion, tuple(classes), class_type, nodes)
+
+    def model_table(self) -> DataFrame:
+        """One row with everything but the codes."""
+        nodes = [asdict(node) for node in self.nodes.values()]
+        schema = (
+            f"features array<string>, criterion string, classes array<{self.class_type}>, nodes "
+            "array<struct<node_id:int,class_counts:array<bigint>,feature:string,threshold:double>>"
+        )
+        row = (self.codebook.features, self.criterion, self.classes, nodes)
+        return local_table(self.codebook.table.frame.sparkSession, [row], schema).frame
+
     @property
     def leaves(self) -> list[Node]:
         """The nodes without a split."""

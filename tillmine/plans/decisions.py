@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.analyses import decisions, features
-from tillmine.analyses.decisions import PURCHASE, RESTOCK, SEASONAL, Decision, RestockCounts
+from tillmine.analyses.decisions import (
+    DECISIONS,
+    PURCHASE,
+    RESTOCK,
+    SEASONAL,
+    Decision,
+    RestockCounts,
+)
+from tillmine.analyses.runner import run_analyses
+from tillmine.analyses.tree_audit import audit_trees
 from tillmine.functions.numbers import percent
 from tillmine.operators import profiling
 from tillmine.operators.columns import union_all
@@ -14,7 +23,8 @@ from tillmine.operators.counting import count_feature_values
 from tillmine.operators.tree_reports import tree_rules
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, measure
-from tillmine.sources.feed import distinct_messages
+from tillmine.runtime.workspace import new_run_folder, scratch_table
+from tillmine.sources.feed import distinct_messages, newest_messages
 from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
 
@@ -185,3 +195,16 @@ def seasonal_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, categories = _inputs(spark, data_dir)
     messages = features.seasonal_features(read_table(spark, data_dir, "purchase_feed"), categories)
     return _scores(SEASONAL, decisions.seasonal_counts(purchases, categories), messages)
+
+
+def stored_tree_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each rule of the three stored trees holds up on the feed's new purchases."""
+    folder = output or new_run_folder(spark, "tree-audit")
+    purchases, categories = _inputs(spark, data_dir)
+    unfitted = [name for name in DECISIONS if not Store(spark, f"{folder}/{name}").has("model")]
+    if unfitted:
+        run_analyses(purchases, folder, unfitted, categories=categories)
+    stores = {decision: Store(spark, f"{folder}/{name}") for name, decision in DECISIONS.items()}
+    messages = newest_messages(read_table(spark, data_dir, "purchase_feed"))
+    new = scratch_table(messages.join(purchases.select("row_id"), "row_id", "anti"))
+    return Store(spark, f"{folder}/audit").commit(audit_trees(stores, new)).read("report")

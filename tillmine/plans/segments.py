@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmine.analyses import segments
 from tillmine.analyses.segments import CURRENT_CENTERS, ELBOW_MAX_K, FEATURES, N_SEGMENTS
 from tillmine.operators.columns import drop_missing
-from tillmine.operators.kmeans import Centers, fit_kmeans, refine_kmeans
+from tillmine.operators.kmeans import Centers, fit_kmeans
 from tillmine.sources.store import Store
 from tillmine.sources.tables import read_table
 
@@ -41,9 +41,7 @@ def segment_assign_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current segments, moved to fit today's purchases without changing their numbers."""
-    clustering = refine_kmeans(read_table(spark, data_dir, "purchases"), FEATURES, CURRENT_CENTERS)
-    typed = segments.with_segment_type(clustering.table(spark))
-    return typed.select("cluster_id", "n", "avg_amount", "avg_rating", "inertia", "segment_type")
+    return segments.refine_segments(read_table(spark, data_dir, "purchases")).tables["segments"]
 
 
 def customer_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmine.runtime.jobs import result_within
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.workspace import TableKeeper, checkpoint
 
 BROADCAST_SETTING = "spark.tillmine.broadcastBytes"
 SINGLE_TASK_SETTING = "spark.tillmine.singleTaskBytes"
@@ -113,8 +113,10 @@ def measure(table: DataFrame | Measured) -> Measured:
     return table if isinstance(table, Measured) else measure_with(table)[0]
 
 
-def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]:
-    """`measure` a table, and let that job also compute some aggregates with small results."""
+def measure_with(
+    table: DataFrame, *aggregates: Column, keep: TableKeeper = checkpoint
+) -> tuple[Measured, list]:
+    """`measure` a table, and let the job that keeps it also compute some small aggregates."""
     row_bytes = sum(
         (_extra_bytes(field) for field in table.schema if not _is_fixed_width(field.dataType)),
         F.lit(_fixed_row_bytes(table.schema)).cast("long"),
@@ -122,7 +124,7 @@ def measure_with(table: DataFrame, *aggregates: Column) -> tuple[Measured, list]
     metrics = [F.count("*"), F.sum(row_bytes), *aggregates]
     observation = Observation()
     named = [metric.alias(str(number)) for number, metric in enumerate(metrics)]
-    frame = checkpoint(table.observe(observation, *named))
+    frame = keep(table.observe(observation, *named))
     # Observed metrics arrive as a listener event, and an overloaded Spark drops such events.
     observed = result_within(METRICS_WAIT_SECONDS, lambda: observation.get)
     observed = observed or frame.agg(*named).first()
@@ -167,7 +169,7 @@ def lookup_join(
 
 
 def counted_join(rows: DataFrame, counts: DataFrame, on: Sequence[str], count: str) -> DataFrame:
-    """Inner-join `rows` to a long table of their keys, whose column `count` says how many have each.
+    """Inner-join `rows` to a long table of their keys, in which `count` says how many have each.
 
     Copying all of that table under several salts would cost too much, so only its hot keys take
     the way of `lookup_join`. Both tables are read twice and should be stored.
