@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.findings import refreshed_findings
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, plan_of, run_sql
 
 # For each case: the fixtures that give its session and its data folder.
@@ -17,16 +21,43 @@ CASES = {
     "empty": ("spark", "empty_dir"),
 }
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+WATCHED_STEPS = (*UNWANTED_STEPS, "BroadcastExchange")
+RUN_PROPERTY = "tests.run"
 DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
-def run_query(name, spark, data_dir):
+@pytest.fixture(scope="module")
+def steps_seen(spark):
+    """The `WATCHED_STEPS` in every plan that is executed, by the run that the job belongs to."""
+    seen = defaultdict(set)
+
+    def watched(action):
+        def run(subject, *arguments, **options):
+            frame = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plan, run_id = plan_of(frame), spark.sparkContext.getLocalProperty(RUN_PROPERTY)
+            seen[run_id].update(step for step in WATCHED_STEPS if step in plan)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "count", "isEmpty", "toArrow", "checkpoint"):
+            patch.setattr(frame_class, name, watched(getattr(frame_class, name)))
+        patch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet))
+        yield seen
+    assert not set(UNWANTED_STEPS) & seen[None]
+
+
+def run_query(name, steps_seen, spark, data_dir):
+    run_id = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty(RUN_PROPERTY, run_id)
     result = QUERIES[name](spark, data_dir)
-    return result.dtypes, result.collect(), plan_of(result)
+    return result.dtypes, result.collect(), steps_seen[run_id]
 
 
 @pytest.fixture(scope="module")
-def runs(request):
+def runs(request, steps_seen):
     """Start all selected runs, a few at a time: small inputs leave most cores idle."""
     selected = [
         item.callspec.params for item in request.session.items if "runs" in item.fixturenames
@@ -37,24 +68,26 @@ def runs(request):
     }
     pool = ThreadPoolExecutor(8)
     yield {
-        (run["case"], run["name"]): pool.submit(run_query, run["name"], *inputs[run["case"]])
-        for run in selected
+        (case, name): pool.submit(run_query, name, steps_seen, *inputs[case])
+        for case, name in ((run["case"], run["name"]) for run in selected)
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("case", CASES)
-def test_query(request, runs, case, name):
-    columns, rows, plan = runs[case, name].result()
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+def test_query(request, runs, tmp_path, case, name):
+    columns, rows, steps = runs[case, name].result()
+    assert not set(UNWANTED_STEPS) & steps
     if case == "large_scale":
-        assert "BroadcastExchange" not in plan
+        assert "BroadcastExchange" not in steps
+    data_dir = request.getfixturevalue(CASES[case][1])
     if name in STATEMENTS:
-        data_dir = request.getfixturevalue(CASES[case][1])
         expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[name])
         assert columns == expected_columns
         assert_same_rows(rows, expected_rows)
+    elif name == "analysis_refresh":
+        assert_same_rows(rows, refreshed_findings(data_dir, tmp_path))
     else:
         assert bool(rows) == (case != "empty")
 

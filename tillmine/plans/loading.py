@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.analyses import readiness, runner
 from tillmine.analyses.features import repair_amounts
+from tillmine.analyses.refresh import refresh_analyses
+from tillmine.analyses.upload_findings import analyse_uploads
 from tillmine.runtime.workspace import new_run_folder
 from tillmine.sources.feed import merge_feed
 from tillmine.sources.inputs import Source
@@ -41,6 +43,13 @@ def upload_basket_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readiness.upload_basket_settings(read_table(spark, data_dir, "csv_uploads"))
 
 
+def upload_findings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Analyse every uploaded file on its own: what drives each of its five outcomes."""
+    uploads = read_table(spark, data_dir, "csv_uploads")
+    tables = analyse_uploads(uploads, read_table(spark, data_dir, "item_categories"))
+    return Store.for_run(spark, "upload-findings", output).commit(tables).read("findings")
+
+
 def amount_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the purchases with misplaced prices moved back, and say where each price came from."""
     repaired = repair_amounts(read_table(spark, data_dir, "purchases"))
@@ -65,3 +74,13 @@ def run_analyses(spark: SparkSession, data_dir: str, output: str | None = None)
         output or new_run_folder(spark, "analyses"),
         categories=Source(table_path(data_dir, "item_categories")),
     )
+
+
+def analysis_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the feed, repair prices, rerun the seven analyses, and list what has changed."""
+    return refresh_analyses(
+        read_table(spark, data_dir, "purchases"),
+        read_table(spark, data_dir, "purchase_feed"),
+        output or new_run_folder(spark, "refresh"),
+        read_table(spark, data_dir, "item_categories"),
+    )
