@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
-from pyspark.sql import functions as F
-
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import in_id_order, stored_rows, table
 from tillmine.llm.chat import format_chats, parse_chat, text_under_loss
@@ -65,17 +63,18 @@ def test_random_mixes_of_control_strings_come_back_unchanged(spark):
     assert in_id_order(read) == list(zip(range(400), chats, losses))
 
 
-def test_odd_rows_and_a_conversation_of_many_parts(spark):
+def test_odd_rows_and_conversations_of_many_parts(any_scale_spark):
     rows = [
         *[(1, 0, "user", None), (1, 1, None, "no role"), (1, None, "assistant", "no number")],
         *[(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, -1, "assistant", "")],
-        (None, None, None, None),
+        *[(None, None, None, None)] * 1100,
         (3, 0, "assistant", "#\\<x " * 200_000),
-        *((4, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(1000)),
+        *((4, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(2000)),
     ]
-    turns = table(spark, rows, SCHEMA)
+    turns = table(any_scale_spark, rows, SCHEMA)
     assert_same_rows([row[:5] for row in chat_audit(turns).collect()], digests(rows))
-    assert format_chats(turns).where(F.col("conv_id") == 4).count() == 4
+    parts = format_chats(turns).groupBy("conv_id").count()
+    assert dict(parts.collect()) == {1: 1, 2: 1, 3: 1, 4: 4, None: 3}
     assert chat_audit(turns.limit(0)).isEmpty()
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName, as_column
 from tillmine.llm.documents import let, text_of
+from tillmine.operators.ordering import with_running_totals
+from tillmine.runtime.sizing import lookup_join, measure
 
 NAMED_ROLES = ("system", "user", "assistant", "tool")
 OTHER_ROLE = "Role="
@@ -32,6 +34,8 @@ ESCAPE_LEVELS = (None, CONTROL, ESCAPABLE)
 # A turn starts where the last one ended and nothing is ever retried, so parsing takes linear time.
 TURN = rf"(?s)\G### ([^:\s]++): ((?:[^\\#<]++|\\(?:{ESCAPABLE})|(?!{CONTROL}).)*+){TURN_END}"
 SPANS = "array<struct<start:bigint,end:bigint>>"
+# Each turn counts this many bytes beyond its text, which bounds the turns in a part too.
+TURN_WEIGHT = 2048
 
 
 def format_chats(
@@ -42,7 +46,7 @@ def format_chats(
     role_column: str = "role",
     text_column: str = "text",
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 256,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """`(conv_id, part, text, loss_spans, escape_level)` for a table with one row per turn.
 
@@ -50,12 +54,12 @@ def format_chats(
     escaped; `escape_level` says how much it took. `loss_spans` are the bodies of the turns of
     `loss_roles`, as code points of `text` from 0, end excluded.
 
-    A conversation is the texts of its parts in order. A part covers `turns_per_part` turn numbers,
-    so a usual conversation is one row, and an endless one is spread over many tasks.
+    A usual conversation is the single part 0. One that is larger than `part_bytes` is cut between
+    turns, so that no task gathers it whole; its text is that of its parts in order.
 
-    A null text or role is empty. Turns without a number come last, in a part numbered null. Ties
-    sort by role and text, and repeated rows are repeated turns. Rows without an id form one
-    conversation. Texts may have any length, and an empty table gives no rows.
+    A null text or role is empty. Turns without a number come last. Ties sort by role and text, and
+    repeated rows are repeated turns. Rows without an id form one conversation. Texts may have any
+    length, and an empty table gives no rows.
     """
     number = F.col(turn_column)
     entry = F.struct(
@@ -63,17 +67,14 @@ def format_chats(
         number.alias("number"),
         _turn(text_of(role_column), text_of(text_column)).alias("turn"),
     )
-    entries = turns.select(
-        F.col(id_column).alias("conv_id"),
-        F.floor(number / turns_per_part).alias("part"),
-        entry.alias("entry"),
-    )
-    parts = entries.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("entry"))["turn"].alias("turns")
-    )
+    # Inside a struct, a null id joins like any other.
+    chat = F.struct(F.col(id_column).alias("conv_id"))
+    entries = _with_parts(turns.select(chat.alias("chat"), entry.alias("entry")), part_bytes)
+    in_order = F.sort_array(F.collect_list("entry"))["turn"]
+    parts = entries.groupBy("chat", "part").agg(in_order.alias("turns"))
     attempts = [_attempt(F.col("turns"), level, loss_roles) for level in range(len(ESCAPE_LEVELS))]
     proven = F.coalesce(*attempts, F.raise_error("A conversation does not parse back to itself"))
-    return parts.select("conv_id", "part", F.inline(F.array(proven)))
+    return parts.select("chat.conv_id", "part", F.inline(F.array(proven)))
 
 
 def parse_chat(text: ColumnOrName) -> Column:
@@ -92,6 +93,21 @@ def text_under_loss(text: ColumnOrName, spans: ColumnOrName) -> Column:
     return F.array_join(F.transform(spans, covered), "")
 
 
+def _with_parts(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's `part`; only oversized conversations pay for a range-partitioned sum."""
+    weight = F.octet_length("entry.turn.text").cast("long") + TURN_WEIGHT
+    sizes = entries.groupBy("chat").agg(F.sum(weight).alias("weight"))
+    oversized = measure(sizes.where(F.col("weight") > part_bytes).select("chat"))
+    whole = entries.withColumn("part", F.lit(0).cast("long"))
+    if not oversized.n_rows:
+        return whole
+    long = lookup_join(entries, oversized, ["chat"], "semi")
+    long = long.withColumn("origin", F.spark_partition_id())
+    summed = with_running_totals(long, {"so_far": weight}, ["entry", "origin"], ["chat"]).frame
+    cut = summed.select("chat", "entry", F.floor((F.col("so_far") - weight) / part_bytes))
+    return lookup_join(whole, oversized, ["chat"], "anti").union(cut)
+
+
 def _attempt(turns: Column, level: int, loss_roles: Sequence[str]) -> Column:
     """The rendering at one escape level, or null if it does not parse back to the turns."""
 

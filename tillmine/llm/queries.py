@@ -37,7 +37,6 @@ def chat_audit(turns: DataFrame) -> DataFrame:
     parsed = format_chats(turns).withColumn("turns", parse_chat("text"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = F.struct(
-        F.col("part").isNull(),
         "part",
         F.array_join(lines, "").alias("turns"),
         text_under_loss("text", "loss_spans").alias("loss"),
