@@ -11,16 +11,15 @@ import re
 from collections.abc import Iterator
 
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions import ColumnOrName
-from tillmine.llm.documents import let, per_text, text_of
+from tillmine.llm.documents import broadcast_model, per_text, text_of
 from tillmine.llm.vocabularies import load_ranks
 
 Span = tuple[str, int, int]
 
-SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+SCAN = "struct<spans:array<struct<kind:string,start:bigint,end:bigint>>,redacted:string>"
 RANDOM = "random"
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -57,70 +56,58 @@ PLAIN_WORD_FACTOR = 0.8
 PLAIN_WORDS = re.compile(r"[_/-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[_/-]+|\Z))+")
 
 
-def secret_spans(
-    text: ColumnOrName,
+def scan_secrets(
+    docs: DataFrame,
     *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
     vocabulary: str | None = None,
     min_length: int = 20,
     max_chars_per_token: float = 1.8,
-) -> Column:
-    """The `(kind, start, end)` of every secret in a text, by start and then kind.
+    mark: str = "<secret>",
+) -> DataFrame:
+    """`(doc_id, spans, redacted)` for each row, without a shuffle.
+
+    `spans` has the `(kind, start, end)` of every secret, by start and then kind, in code points
+    from 0, end excluded. `assign` is the value given to a password, token or key, `access` a cloud
+    access key id, and `hex` a long hexadecimal run; these may overlap. `random` is any other run of
+    at least `min_length` key characters that, with known digests and identifiers cut out, has at
+    most `max_chars_per_token` under the tiktoken `vocabulary`. `redacted` is the text with one
+    `mark` for each stretch that spans cover.
 
-    Positions are code points from 0, end excluded. `assign` is the value given to a password, token
-    or key, `access` a cloud access key id, and `hex` a long hexadecimal run; these may overlap.
-    `random` is any other run of at least `min_length` key characters that, with known digests and
-    identifiers cut out, has at most `max_chars_per_token` under the tiktoken `vocabulary`.
+    A null or empty text has no spans and is redacted to an empty one. Texts of any length are read
+    whole. Rows with null or repeated ids each get their row; an empty table gets none.
     """
-    encoding = load_ranks(vocabulary)
+    encoding = broadcast_model(docs.sparkSession, load_ranks(vocabulary))
     runs = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}")
 
-    def scan(value: str) -> list[Span]:
-        known = list(_pattern_spans(value))
-        spans = known + [
+    def scan(text: str) -> tuple[list[Span], str | None]:
+        known = list(_pattern_spans(text))
+        unknown = [
             (RANDOM, start, end)
-            for start, end in _unexplained_runs(value, runs, known)
-            if _is_random(value[start:end], encoding, max_chars_per_token)
+            for start, end in _unexplained_runs(text, runs, known)
+            if _is_random(text[start:end], encoding.value, max_chars_per_token)
         ]
-        return sorted(spans, key=lambda span: span[1])
-
-    return per_text(scan, SPANS, text)
-
-
-def scan_secrets(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **settings
-) -> DataFrame:
-    """`(doc_id, spans, redacted)` for each row, without a shuffle; see `secret_spans`.
+        spans = sorted(known + unknown, key=lambda span: span[1])
+        return spans, mark.join(_between(text, spans)) if spans else None
 
-    `redacted` is the text with `<secret>` for each stretch that spans cover.
-
-    A null or empty text has no spans and is redacted to an empty one. Texts of any length are read
-    whole. Rows with null or repeated ids each get their row; an empty table gets none.
-    """
     scanned = docs.select(
         F.col(id_column).alias("doc_id"),
-        secret_spans(text_column, **settings).alias("spans"),
         F.col(text_column).alias("text"),
+        per_text(scan, SCAN, text_column).alias("scan"),
     )
-    return scanned.select("doc_id", "spans", redact("text", "spans").alias("redacted"))
-
-
-def redact(text: ColumnOrName, spans: ColumnOrName, mark: str = "<secret>") -> Column:
-    """Put one mark in place of each group of overlapping spans, which must be sorted by start."""
-
-    def rewrite(whole: Column) -> Column:
-        def advance(state: Column, span: Column) -> Column:
-            start, end, done = span["start"].cast("int"), span["end"].cast("int"), state["done"]
-            marked = F.concat(state["text"], whole.substr(done + 1, start - done), F.lit(mark))
-            written = F.when(start >= done, marked).otherwise(state["text"])
-            return F.struct(written.alias("text"), F.greatest(done, end).alias("done"))
-
-        def finish(state: Column) -> Column:
-            return F.concat(state["text"], F.substr(whole, state["done"] + 1))
-
-        origin = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-        return F.aggregate(spans, origin, advance, finish)
-
-    return let(text_of(text), rewrite)
+    redacted = F.coalesce("scan.redacted", text_of("text")).alias("redacted")
+    return scanned.select("doc_id", "scan.spans", redacted)
+
+
+def _between(text: str, spans: list[Span]) -> Iterator[str]:
+    """The text before, between and after the groups of overlapping spans."""
+    done = 0
+    for _, start, end in spans:
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
+    yield text[done:]
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
