@@ -58,22 +58,25 @@ def jaccard_join(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """`(doc_id, n_shingles, component_id, n_links)` for each row.
 
     `component_id` is the smallest id reachable by links, the row's own included, and `n_links` the
-    exact number of other rows that it links with directly.
+    exact number of other rows that it links with directly. Counting has to see every link between
+    different sets, which is quadratic work, spread over many tasks, in a group of near copies.
+    Without `count_links` that column is left out, and such a group costs about linear work.
 
     A null or empty text has no shingles and links with nothing; long texts are read whole. A pair
     exactly on the threshold links. Rows with null or repeated ids are documents like any other, but
     a null id names only a component without any id. An empty table gives no rows.
     """
-    groups = _grouped_rows(docs, id_column, text_column, similarity, count_links=True)
+    groups = _grouped_rows(docs, id_column, text_column, similarity, count_links)
     return groups.select(
         F.col("key.id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("first.id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
