@@ -54,7 +54,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, encoder, texts
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_full_memo_or_another_tokenizer_changes_nothing(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 100)
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 14_000)
+    monkeypatch.setattr(tokenizing, "SLICE_BYTES", 500)
     other = load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], name)))
     fresh = TextEncoder(other)
     for texts in ([prose(1, 900), "", " ", "x"], [prose(2), prose(1)]):

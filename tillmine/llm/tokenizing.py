@@ -17,7 +17,9 @@ from tillmine.llm.documents import broadcast_model, per_batch
 from tillmine.llm.vocabularies import load_tokenizer
 
 # How many bytes of words a worker remembers between batches. Frequent words are met first.
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 12 << 20
+# Texts are encoded about this many bytes at a time, which bounds the arrays of their words.
+SLICE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
 
 # First bytes of UTF-8 that cannot begin any kind of white space.
@@ -49,17 +51,34 @@ class TextEncoder:
             encoded = (np.array(self._ids_of(text.as_py()), self.dtype) for text in texts)
             return pa.array([ids.tobytes() for ids in encoded], pa.large_binary())
 
-        text_starts, data = _buffers(texts.cast(pa.large_binary()))
+        texts = texts.cast(pa.large_binary())
+        cuts = np.flatnonzero(np.diff(_buffers(texts)[0][:-1] // SLICE_BYTES)) + 1
+        slices = (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+        return pa.concat_arrays([self._encode_by_words(some) for some in slices])
+
+    def _encode_by_words(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        pa.default_memory_pool().release_unused()
+        text_starts, data = _buffers(texts)
         is_start = _word_starts(data)
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
-        coded = pa.concat_arrays([self._words, _binary(starts, data)]).dictionary_encode()
-        n_known = len(self._words)
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[n_known:])])
-        self._remember(coded.dictionary, ids)
-        id_starts, id_data = _buffers(ids.take(coded.indices[n_known:]))
+        coded = _binary(starts, data).dictionary_encode()
+        id_starts, id_data = _buffers(self._recall(coded.dictionary).take(coded.indices))
         return _binary(id_starts[np.searchsorted(starts, text_starts)], id_data)
 
+    def _recall(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words; new ones are encoded, and remembered while there is room."""
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if self._words.nbytes + new_words.nbytes <= MEMO_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -74,10 +93,6 @@ class TextEncoder:
         first_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, "right")
         return _binary(first_ids * self.dtype.itemsize, ids.view(np.uint8))
 
-    def _remember(self, words: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
-        n_kept = np.searchsorted(_buffers(words)[0], MEMO_BYTES, "right") - 1
-        self._words, self._ids = words[:n_kept], ids[:n_kept]
-
 
 def token_count(spark: SparkSession, text: ColumnOrName, vocabulary: str | None = None) -> Column:
     """How many ids a text has under a `tokenizers` file; 0 for a null or empty one."""
