@@ -68,8 +68,11 @@ class TokenStore:
         `start` counts the ids of all documents before. `ids` holds little-endian unsigned 32-bit
         integers, whatever the width in the files.
         """
-        places = self.locate(keys).repartition("shard").sortWithinPartitions("shard", "offset")
-        read = partial(_read_shards, self._uri, self.manifest["shards"], self.manifest["dtype"])
+        shards = self.manifest["shards"]
+        # Left to itself, Spark would size these tasks by the keys and not by the ids behind them.
+        spread = self.locate(keys).repartition(max(len(shards), 1), "shard")
+        places = spread.sortWithinPartitions("shard", "offset")
+        read = partial(_read_shards, self._uri, shards, self.manifest["dtype"])
         columns = f"{_key_columns(keys)}, start bigint, n_tokens bigint, ids binary"
         return places.mapInArrow(read, columns)
 
