@@ -1,4 +1,4 @@
-"""The NumPy routine that counts itemsets inside Spark tasks, one Arrow batch at a time.
+"""The NumPy routines that aggregate a partition inside a Spark task, one Arrow batch at a time.
 
 The module imports nothing from this package and is pickled by value, so executors need only
 NumPy and PyArrow.
@@ -6,8 +6,10 @@ NumPy and PyArrow.
 
 from __future__ import annotations
 
+import operator
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +51,78 @@ def count_itemsets(
     flat = np.concatenate(counts)
     seen = np.flatnonzero(flat)
     yield pa.record_batch({"itemset_no": seen, "n": flat[seen]})
+
+
+def _points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, weights and coordinates, one row per axis, of `(hash, weight, z_0, ...)`."""
+    values = _matrix(batch.drop_columns("hash"))
+    return batch["hash"].to_numpy(), values[0], values[1:]
+
+
+def _squared_distances(axes: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """One row per centre, and one column per point."""
+    gaps = (np.subtract(axis, position[:, None]) for axis, position in zip(axes, centers.T))
+    return reduce(operator.iadd, (np.square(gap, out=gap) for gap in gaps))
+
+
+def _nearest(axes: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's first nearest centre and its distance; `argmin` is slow along a short axis."""
+    distances = _squared_distances(axes, centers)
+    least = distances.min(axis=0)
+    number, is_later = np.zeros(len(least), np.int32), np.ones(len(least), bool)
+    for distance in distances[:-1]:
+        is_later &= distance > least
+        number += is_later
+    return number.astype(np.intp), least
+
+
+def sum_clusters(
+    center_sets: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Assign points to each set of centres, and total `(set_no, cluster_id, members, sum_...)`.
+
+    The sums are those of the weights, the squared distances and each coordinate. `members` is the
+    XOR of the points' hashes. Ties go to the first centre.
+    """
+    cells = [(no, own) for no, centers in enumerate(center_sets) for own in range(len(centers))]
+    members = np.zeros(len(cells), np.int64)
+    sums = np.zeros((2 + center_sets[0].shape[1], len(cells)))
+    for hashes, weights, axes in map(_points, batches):
+        first, weighted = 0, weights * axes
+        for centers in center_sets:
+            cell, nearest = _nearest(axes, centers)
+            cell += first
+            np.bitwise_xor.at(members, cell, hashes)
+            for total, term in zip(sums, (weights, weights * nearest, *weighted)):
+                total += np.bincount(cell, term, len(cells))
+            first += len(centers)
+    named = {f"sum_{number}": total for number, total in enumerate(sums)}
+    set_nos, cluster_ids = zip(*cells)
+    yield pa.record_batch(dict(set_no=set_nos, cluster_id=cluster_ids, members=members, **named))
+
+
+def race_points(
+    trials: Sequence[Sequence[np.ndarray]], salts: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`(start, trial, draw, inertia, speed, point)` for each start's trial sets of centres.
+
+    A point's speed is its weight times its squared distance from the centres, over an exponential
+    number made of its hash and the draw's salt. The fastest point of all partitions is then drawn
+    in proportion to that product, however the points are partitioned.
+    """
+    found: dict[tuple[int, int, int], tuple] = {}
+    for hashes, weights, axes in map(_points, batches):
+        for start, center_sets in enumerate(trials):
+            mixed = hashes.view(np.uint64) * salts[start, :, None]
+            luck = -1 / np.log(((mixed >> 12) + 0.5) / 2.0**52)
+            for trial, centers in enumerate(center_sets):
+                pull = weights
+                if len(centers):
+                    pull = weights * _squared_distances(axes, centers).min(axis=0)
+                for draw, speeds in enumerate(pull * luck):
+                    inertia, *leader = found.get((start, trial, draw), (0.0, 0.0, []))
+                    fastest = [speeds.max(), axes[:, speeds.argmax()].tolist()]
+                    found[start, trial, draw] = (inertia + pull.sum(), *max(leader, fastest))
+    if found:
+        columns = list(zip(*((*key, *outcome) for key, outcome in found.items())))
+        yield pa.record_batch(columns, ["start", "trial", "draw", "inertia", "speed", "point"])

@@ -10,17 +10,20 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import add_all
+from tillmine.operators import kernels
 from tillmine.operators.columns import all_known, drop_missing
-from tillmine.operators.kmeans_starts import spread_starts, with_nearest_of_each
+from tillmine.operators.kmeans_starts import spread_starts
 from tillmine.operators.moments import Moments, column_moments, weighted_moments, z_score
 from tillmine.runtime.jobs import cached
-from tillmine.runtime.sizing import local_table, measure
+from tillmine.runtime.sizing import local_table
+from tillmine.runtime.workspace import checkpoint
 
 MAX_ITERATIONS = 300
 # A fit has settled when the squared moves of its centres, in deviations, sum to no more than this.
@@ -166,7 +169,7 @@ def _weighted_points(
     rows: DataFrame, features: Sequence[str]
 ) -> Iterator[tuple[_Space, DataFrame]]:
     """The distinct complete rows in standardised units, from a single scan of the input."""
-    distinct = measure(drop_missing(rows, features).groupBy(*features).count()).frame
+    distinct = checkpoint(drop_missing(rows, features).groupBy(*features).count())
     space = _Space(tuple(features), tuple(weighted_moments(distinct, features, "count").values()))
     with cached(space.points(distinct, F.col("count"))) as points:
         yield space, points
@@ -249,17 +252,17 @@ class _Space:
 
 def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
     """Assign all points to each set of centres; tasks send only their sums per cluster."""
-    sums = [f"sum(weight * {term})" for term in (1, "squared_distance", *points.columns[2:])]
+    sums = [f"sum_{number}" for number in range(len(points.columns))]
+    columns = ["set_no bigint, cluster_id bigint, members bigint", *(f"{s} double" for s in sums)]
     totals = (
-        with_nearest_of_each(points, center_sets)
+        points.mapInArrow(partial(kernels.sum_clusters, center_sets), ", ".join(columns))
         .groupBy("set_no", "cluster_id")
-        .agg(F.expr("bit_xor(hash) AS members"), F.expr(f"array({', '.join(sums)}) AS sums"))
+        .agg(F.bit_xor("members"), F.array(*map(F.sum, sums)))
         .collect()
     )
-    found = {(row.set_no, row.cluster_id): (row.members, row.sums) for row in totals}
-    empty = (0, [0.0] * len(sums))
+    found = {(set_no, cluster_id): rest for set_no, cluster_id, *rest in totals}
     return [
-        _Pass.of(centers, *zip(*(found.get((set_no, n), empty) for n in range(len(centers)))))
+        _Pass.of(centers, *zip(*(found[set_no, n] for n in range(len(centers)))))
         for set_no, centers in enumerate(center_sets)
     ]
 

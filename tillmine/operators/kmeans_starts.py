@@ -7,35 +7,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.lookups import constant_array
+from tillmine.operators import kernels
 
-
-def with_nearest_of_each(points: DataFrame, center_sets: Sequence[np.ndarray]) -> DataFrame:
-    """Each point once per set of centres, with `set_no`, `cluster_id` and `squared_distance`."""
-    axes = points.columns[2:]
-    # Shorter sets are padded with repeats, which never win. Centres that come from an array leave
-    # the generated code the same in every pass, so it is compiled once.
-    width = max(map(len, center_sets))
-    padded = [np.resize(centers, (width, len(axes))).ravel().tolist() for centers in center_sets]
-    sets = F.posexplode(constant_array(padded, "array<double>")).alias("set_no", "centers")
-
-    def distance(cluster: int) -> str:
-        gaps = (f"({z} - centers[{cluster * len(axes) + axis}])" for axis, z in enumerate(axes))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS d_{cluster}"
-
-    nearest = f"least({', '.join(f'd_{cluster}' for cluster in range(width))}, d_0)"
-    first = " ".join(f"WHEN d_{cluster} THEN {cluster}" for cluster in range(width))
-    return (
-        points.select("*", sets)
-        .selectExpr("*", *map(distance, range(width)))
-        .selectExpr("*", f"{nearest} AS squared_distance")
-        .selectExpr("*", f"CASE squared_distance {first} END AS cluster_id")
-    )
+RACES = "start bigint, trial bigint, draw bigint, inertia double, speed double, point array<double>"
 
 
 def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
@@ -45,32 +25,29 @@ def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[n
     and the one that lowers the inertia most is kept. The pass that judges these trials also draws
     the next ones for each of them.
     """
-    n_trials = 2 + int(math.log(k))
-    everywhere = points.withColumn("set_no", F.explode(constant_array(range(n_starts), "int")))
-    firsts = _draw(everywhere.withColumn("squared_distance", F.lit(1.0)), 1, f"{seed}, 0")
-    trials = [[np.array(drawn)] for _, drawn in firsts]
-    for size in range(1, k + 1):
-        tried = [centers for own in trials for centers in own]
-        judged = iter(_draw(with_nearest_of_each(points, tried), n_trials, f"{seed}, {size}"))
-        best = [min(zip(own, judged), key=lambda trial: trial[1][0]) for own in trials]
-        if not all(drawn for _, (_, drawn) in best):
+    random = np.random.default_rng(seed)
+    trials = [[np.zeros((0, len(points.columns) - 2))]] * n_starts
+    for size in range(k + 1):
+        n_draws = 2 + int(math.log(k)) if 0 < size < k else 1
+        salts = random.integers(1 << 64, size=(n_starts, n_draws), dtype=np.uint64) | 1
+        best = _best_trials(points, trials, salts)
+        trials = [[np.vstack([centers, point]) for point in drawn] for centers, drawn in best]
+        if not all(trials):
             break
-        trials = [[np.vstack([centers, point]) for point in drawn] for centers, (_, drawn) in best]
     return [centers for centers, _ in best]
 
 
-def _draw(placed: DataFrame, n_draws: int, salt: str) -> list[tuple[float, list]]:
-    """For each set in order: its inertia and some points, drawn as winners of exponential races."""
-    axes = [name for name in placed.columns if name.startswith("z_")]
-    pull = "weight * squared_distance"
-    uniform = "(shiftrightunsigned(xxhash64({}, set_no, {}, hash), 11) + 1) / pow(2, 53)"
-    times = (
-        f"try_divide(-ln({uniform.format(salt, draw)}), {pull}) AS time_{draw}"
-        for draw in range(n_draws)
-    )
-    winners = (F.array(*(F.min_by(z, f"time_{draw}") for z in axes)) for draw in range(n_draws))
-    races = placed.selectExpr("*", *times).groupBy("set_no")
-    return [
-        (inertia, [point for point in drawn if None not in point])
-        for _, inertia, *drawn in sorted(races.agg(F.sum(F.expr(pull)), *winners).collect())
-    ]
+def _best_trials(
+    points: DataFrame, trials: Sequence[Sequence[np.ndarray]], salts: np.ndarray
+) -> list[tuple[np.ndarray, list]]:
+    """For each start: its trial with the least inertia, and the points drawn to extend that."""
+    races = points.mapInArrow(partial(kernels.race_points, trials, salts), RACES)
+    winner = F.max_by("point", F.nullifzero("speed")).alias("point")
+    totals = races.groupBy("start", "trial", "draw").agg(F.sum("inertia").alias("inertia"), winner)
+    rows = sorted(totals.collect())
+    best = []
+    for start, own in enumerate(trials):
+        _, trial = min((row.inertia, row.trial) for row in rows if row.start == start)
+        drawn = [row.point for row in rows if (row.start, row.trial) == (start, trial)]
+        best.append((own[trial], [point for point in drawn if point]))
+    return best
