@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tillmine.functions import ColumnOrName, as_column
 from tillmine.runtime.sizing import Measured, lookup_join
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def text_of(column: ColumnOrName) -> Column:
     """A column as text that is never null; broken UTF-8 becomes replacement characters."""
@@ -60,10 +63,21 @@ def per_batch(
     function: Callable[[pa.Array], pa.Array], result_type: T.DataType | str, text: ColumnOrName
 ) -> Column:
     """Apply a Python function to Arrow arrays of texts without nulls."""
+    use_small_batches(SparkSession.active())
     # Otherwise the optimiser may copy the call into a filter, and the texts are processed twice.
     return F.arrow_udf(function, result_type).asNondeterministic()(text_of(text))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless the user has chosen one.
+
+    A batch is held several times over outside the heap, by the executor and by its Python worker,
+    and neither gives that memory back soon. Spark's default suits rows far shorter than documents.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 class _ByValue:
     """Unpickles as the model itself; a broadcast alone would name its class, not carry it."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName
-from tillmine.llm.documents import text_of
+from tillmine.llm.documents import text_of, use_small_batches
 
 N_FEATURES = 1 << 16
 SMOOTHING = 0.1
@@ -46,6 +46,7 @@ def train_language_model(
 
     The model has `N_FEATURES` numbers per language, whatever the size of the corpus.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(
         language_code(language_column).alias("language"), text_of(text_column).alias("text")
     ).dropna()

@@ -15,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmine.llm.documents import broadcast_model, text_of
+from tillmine.llm.documents import broadcast_model, text_of, use_small_batches
 from tillmine.llm.token_files import (
     LOCATION,
     MANIFEST,
@@ -101,6 +101,7 @@ def write_tokens(
     files = SharedFiles(spark, folder)
     if files.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds a token store")
+    use_small_batches(spark)
     encoder = TextEncoder(load_tokenizer(vocabulary))
     end = np.array([end_id], encoder.dtype).tobytes()
     write = partial(_write_shard, files.uri, broadcast_model(spark, encoder), end)

@@ -54,10 +54,12 @@ class TextEncoder:
         texts = texts.cast(pa.large_binary())
         cuts = np.flatnonzero(np.diff(_buffers(texts)[0][:-1] // SLICE_BYTES)) + 1
         slices = (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
-        return pa.concat_arrays([self._encode_by_words(some) for some in slices])
+        encoded = pa.concat_arrays([self._encode_by_words(some) for some in slices])
+        # An idle worker would keep Arrow's freed memory while later jobs need it.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def _encode_by_words(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        pa.default_memory_pool().release_unused()
         text_starts, data = _buffers(texts)
         is_start = _word_starts(data)
         is_start[text_starts] = True
