@@ -7,7 +7,7 @@ gains, the tree, the rates and the verdict all come from that table.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,13 +172,13 @@ def seasonal_counts(purchases: DataFrame, categories: Categories = None) -> Meas
 class DecisionScan:
     """All that some decisions need from the purchases, found once for all of them.
 
-    `tables` are stored with a decision's results: the lookup that scoring needs, and the
-    `unreadable_dates` where seasons matter.
+    `lookups` are the tables, by name, that scoring with a decision's tree needs.
     """
 
     n_rows: int
     counts: Mapping[Decision, Measured]
-    tables: Mapping[Decision, Mapping[str, DataFrame]]
+    lookups: Mapping[Decision, Mapping[str, DataFrame]]
+    unreadable_dates: DataFrame
 
     @classmethod
     def of(
@@ -198,18 +198,22 @@ class DecisionScan:
         counted = count_together(rows, *columns)
         (n_rows,) = counted[-1].frame.agg(F.sum("n")).first()
 
-        set_aside = features.unreadable_dates(purchases)
-        if RESTOCK in wanted and SEASONAL in wanted:
-            set_aside = scratch_table(set_aside)
-        counts, tables = {}, {}
+        counts, lookups = {}, {}
         for decision, table in zip(wanted, counted):
-            own = tables[decision] = {} if decision is PURCHASE else {"unreadable_dates": set_aside}
             if decision is RESTOCK:
                 by_item = RestockCounts.of_counts(table)
-                counts[decision], own["item_volumes"] = by_item.overall(), by_item.volumes.frame
+                counts[decision] = by_item.overall()
+                lookups[decision] = {"item_volumes": by_item.volumes.frame}
             else:
-                counts[decision], own["item_categories"] = complete_counts(table), lookup.frame
-        return cls(n_rows or 0, counts, tables)
+                counts[decision] = complete_counts(table)
+                lookups[decision] = {"item_categories": lookup.frame}
+        return cls(n_rows or 0, counts, lookups, features.unreadable_dates(purchases))
+
+    def for_all_reports(self) -> DecisionScan:
+        """The same, with the unreadable dates found now if two reports will store them."""
+        if {RESTOCK, SEASONAL} <= self.counts.keys():
+            return replace(self, unreadable_dates=scratch_table(self.unreadable_dates))
+        return self
 
 
 def analyse_restock(
@@ -245,7 +249,8 @@ def report_decision(decision: Decision, scan: DecisionScan, max_depth: int = MAX
     """The ranked `gains`, the rates of all `feature_values`, the `tree` and a one-row `summary`.
 
     The tree also comes as readable `rules`, and as the `model` and `model_codes` that
-    `DecisionTree.load` takes. The scan's tables are added.
+    `DecisionTree.load` takes, with the lookups for scoring. Where seasons matter, the purchases
+    with `unreadable_dates` are added.
     """
     counts = scan.counts[decision]
     tree, gains = run_together(
@@ -262,7 +267,9 @@ def report_decision(decision: Decision, scan: DecisionScan, max_depth: int = MAX
         "model": tree.model_table(),
         "model_codes": tree.codebook.table.frame,
     }
-    return Report(tree.n_train, {**scan.tables[decision], **tables})
+    if decision is not PURCHASE:
+        tables["unreadable_dates"] = scan.unreadable_dates
+    return Report(tree.n_train, {**tables, **scan.lookups[decision]})
 
 
 def _feature_values(decision: Decision, counts: Measured) -> DataFrame:

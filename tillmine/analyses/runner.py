@@ -140,7 +140,8 @@ def analyse_together(
     def run_trees() -> tuple[int, list]:
         if not trees:
             return purchases.count(), []
-        scan = DecisionScan.of(purchases, [DECISIONS[name] for name in trees], categories)
+        wanted = [DECISIONS[name] for name in trees]
+        scan = DecisionScan.of(purchases, wanted, categories).for_all_reports()
         return scan.n_rows, run_together(spark, *(partial(run, name, scan=scan) for name in trees))
 
     (n_rows, of_trees), *rest = run_together(spark, run_trees, *(partial(run, n) for n in others))

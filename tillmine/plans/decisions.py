@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillmine.analyses.decisions import (
     RESTOCK,
     SEASONAL,
     Decision,
+    DecisionScan,
     RestockCounts,
 )
 from tillmine.analyses.runner import run_analyses
@@ -38,15 +41,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> list:
     )
 
 
-def _all_counts(spark: SparkSession, data_dir: str) -> dict[Decision, Measured]:
+def _all_counts(spark: SparkSession, data_dir: str) -> Mapping[Decision, Measured]:
     purchases, categories = _inputs(spark, data_dir)
-    counts = run_together(
-        spark,
-        lambda: decisions.restock_counts(purchases),
-        lambda: decisions.purchase_counts(purchases, categories),
-        lambda: decisions.seasonal_counts(purchases, categories),
-    )
-    return dict(zip((RESTOCK, PURCHASE, SEASONAL), counts))
+    return DecisionScan.of(purchases, DECISIONS.values(), categories).counts
 
 
 def _scores(decision: Decision, counts: Measured, messages: DataFrame) -> DataFrame:
