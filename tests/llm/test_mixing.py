@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, table
 from tillmine.llm.budgets import Level, allocate
 from tillmine.llm.mixing import Recipe, mix
+from tillmine.llm.queries import DOMAIN_WEIGHTS, source_mix
 from tillmine.runtime.sizing import local_table
 
 
@@ -87,3 +88,15 @@ def test_odd_rows(spark):
     assert mix(table(spark, []), recipe, F.length("text")).documents().isEmpty()
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
+
+
+def test_the_standard_mixture_meets_its_domain_weights(spark, sample_dir):
+    leaves = source_mix(spark, sample_dir).groupBy("domain", "lang", "source", "leaf_budget")
+    budgets, drawn = Counter(), Counter()
+    for domain, _, _, budget, n_tokens in leaves.sum("n_tokens").collect():
+        assert n_tokens <= budget
+        budgets[domain] += budget
+        drawn[domain] += n_tokens
+    assert drawn.total() > 0.8 * budgets.total()
+    shares = {domain: n / drawn.total() for domain, n in drawn.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.05)
