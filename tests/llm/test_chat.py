@@ -31,7 +31,7 @@ def digests(rows):
 def test_the_template_and_its_loss_mask(spark):
     turns = table(spark, [(1, 1, "assistant", "Hi 😀"), (1, 0, "user", "é?")], SCHEMA)
     text = "### User: é?</turn>\n### Assistant: Hi 😀</turn>\n"
-    assert_same_rows(format_chats(turns), [(1, 0, text, [(35, 39)], 0)])
+    assert_same_rows(format_chats(turns), [(1, 0, True, text, [(35, 39)], 0)])
     assert text[35:39] == "Hi 😀"
 
 

@@ -48,14 +48,14 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     part_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """`(conv_id, part, text, loss_spans, escape_level)` for a table with one row per turn.
+    """`(conv_id, part, is_whole, text, loss_spans, escape_level)` for one input row per turn.
 
     The turns are rendered, parsed back and compared with the source. While they differ, more is
     escaped; `escape_level` says how much it took. `loss_spans` are the bodies of the turns of
     `loss_roles`, as code points of `text` from 0, end excluded.
 
-    A usual conversation is the single part 0. One that is larger than `part_bytes` is cut between
-    turns, so that no task gathers it whole; its text is that of its parts in order.
+    A usual conversation `is_whole` in part 0. One that is larger than `part_bytes` is cut between
+    turns, so that no task has to gather it; its text is that of its parts in order.
 
     A null text or role is empty. Turns without a number come last. Ties sort by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Texts may have any
@@ -71,10 +71,10 @@ def format_chats(
     chat = F.struct(F.col(id_column).alias("conv_id"))
     entries = _with_parts(turns.select(chat.alias("chat"), entry.alias("entry")), part_bytes)
     in_order = F.sort_array(F.collect_list("entry"))["turn"]
-    parts = entries.groupBy("chat", "part").agg(in_order.alias("turns"))
+    parts = entries.groupBy("chat", "part", "is_whole").agg(in_order.alias("turns"))
     attempts = [_attempt(F.col("turns"), level, loss_roles) for level in range(len(ESCAPE_LEVELS))]
     proven = F.coalesce(*attempts, F.raise_error("A conversation does not parse back to itself"))
-    return parts.select("chat.conv_id", "part", F.inline(F.array(proven)))
+    return parts.select("chat.conv_id", "part", "is_whole", F.inline(F.array(proven)))
 
 
 def parse_chat(text: ColumnOrName) -> Column:
@@ -98,13 +98,14 @@ def _with_parts(entries: DataFrame, part_bytes: int) -> DataFrame:
     weight = F.octet_length("entry.turn.text").cast("long") + TURN_WEIGHT
     sizes = entries.groupBy("chat").agg(F.sum(weight).alias("weight"))
     oversized = measure(sizes.where(F.col("weight") > part_bytes).select("chat"))
-    whole = entries.withColumn("part", F.lit(0).cast("long"))
+    whole = entries.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
     if not oversized.n_rows:
         return whole
     long = lookup_join(entries, oversized, ["chat"], "semi")
     long = long.withColumn("origin", F.spark_partition_id())
     summed = with_running_totals(long, {"so_far": weight}, ["entry", "origin"], ["chat"]).frame
-    cut = summed.select("chat", "entry", F.floor((F.col("so_far") - weight) / part_bytes))
+    part = F.floor((F.col("so_far") - weight) / part_bytes)
+    cut = summed.select("chat", "entry", part, F.lit(False))
     return lookup_join(whole, oversized, ["chat"], "anti").union(cut)
 
 

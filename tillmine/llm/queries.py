@@ -31,8 +31,8 @@ OTHER_LANGUAGE_WEIGHT = 0.15
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from each one's text and loss mask.
 
-    A SHA-256 cannot be computed in pieces, so this is the one step that joins a conversation's
-    parts in a single row.
+    A SHA-256 cannot be computed in pieces, so this is the one step that joins the parts of an
+    oversized conversation in a single row. Whole ones are not shuffled again.
     """
     parsed = format_chats(turns).withColumn("turns", parse_chat("text"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -41,12 +41,16 @@ def chat_audit(turns: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         text_under_loss("text", "loss_spans").alias("loss"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
+    n_turns, n_chars = F.size("turns"), F.length("text")
+    cut = parsed.where(~F.col("is_whole")).groupBy("conv_id")
+    joined = cut.agg(
+        F.sum(n_turns).alias("n_turns"),
         F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sum(n_chars).alias("formatted_chars"),
         F.max("escape_level").alias("escape_level"),
     )
+    single = ("conv_id", n_turns, F.array(read_back), n_chars, "escape_level")
+    whole = joined.union(parsed.where("is_whole").select(*single))
     loss = F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
