@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from itertools import accumulate, groupby
-from threading import Event
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -30,6 +30,20 @@ def test_a_few_rows_of_long_text_do_not_count_as_small(spark):
     assert long.select(F.length("text")).n_bytes < short.n_bytes
 
 
+def test_a_struct_is_measured_by_its_fields_however_it_prints(spark):
+    def n_bytes(*fields):
+        return measure(spark.range(10).select(F.struct(*fields).alias("key"))).n_bytes
+
+    assert n_bytes("id") == n_bytes(F.xxhash64("id")) == 10 * 32
+    assert n_bytes(F.struct(F.repeat(F.lit("x"), 1000))) == 10 * (48 + 1000)
+
+
+def test_added_totals_count_towards_the_size(any_scale_spark):
+    table = measure(any_scale_spark.range(10))
+    running = with_running_totals(table, {"upto": "id"}, ["id"])
+    assert table.n_bytes < running.n_bytes < with_group_totals(running, {"all": "id"}, []).n_bytes
+
+
 def test_a_table_is_measured_even_if_its_metrics_never_arrive(spark, monkeypatch):
     monkeypatch.setattr(sizing, "METRICS_WAIT_SECONDS", 0.01)
     monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait(5)))

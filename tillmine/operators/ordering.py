@@ -28,7 +28,7 @@ def with_running_totals(
     terms = {name: as_column(term) for name, term in totals.items()}
     if table.fits_one_task:
         ranges = table.frame.coalesce(1).withColumn("_range", F.spark_partition_id())
-        return table.derive(_sum_within_ranges(ranges, terms, order_by, within).drop("_range"))
+        return table.widen(_sum_within_ranges(ranges, terms, order_by, within).drop("_range"))
 
     # Range bounds come from a sample, so both readers must see the same stored ranges.
     ranged = table.frame.repartitionByRange(*within, *order_by)
@@ -39,7 +39,7 @@ def with_running_totals(
     shifted = summed.join(measure(offsets).join_side, "_range_key").withColumns(
         {name: F.col(name) + F.col("_offset")[name] for name in terms}
     )
-    return table.derive(shifted.drop("_range", "_range_key", "_offset"))
+    return table.widen(shifted.drop("_range", "_range_key", "_offset"))
 
 
 def _sum_within_ranges(
@@ -88,15 +88,15 @@ def with_group_aggregates(
     if table.fits_one_task:
         group = Window.partitionBy(*within or [F.spark_partition_id()])
         windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-        return table.derive(table.frame.coalesce(1).withColumns(windowed))
+        return table.widen(table.frame.coalesce(1).withColumns(windowed))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if not within:
         overall = table.frame.agg(F.struct(*named)).scalar()
-        return table.derive(table.frame.withColumns({name: overall[name] for name in aggregates}))
+        return table.widen(table.frame.withColumns({name: overall[name] for name in aggregates}))
     # Inside a struct, null keys join like any others.
     keyed = table.frame.withColumn("_group", F.struct(*within))
     groups = keyed.groupBy("_group").agg(*named)
-    return table.derive(lookup_join(keyed, groups, ["_group"], "inner").drop("_group"))
+    return table.widen(lookup_join(keyed, groups, ["_group"], "inner").drop("_group"))
 
 
 def with_group_totals(

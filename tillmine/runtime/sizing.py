@@ -6,7 +6,7 @@ that it is small. It is measured first, and there is a distributed way for when
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -117,11 +117,7 @@ def measure_with(
     table: DataFrame, *aggregates: Column, keep: TableKeeper = checkpoint
 ) -> tuple[Measured, list]:
     """`measure` a table, and let the job that keeps it also compute some small aggregates."""
-    row_bytes = sum(
-        (_extra_bytes(field) for field in table.schema if not _is_fixed_width(field.dataType)),
-        F.lit(_fixed_row_bytes(table.schema)).cast("long"),
-    )
-    metrics = [F.count("*"), F.sum(row_bytes), *aggregates]
+    metrics = [F.count("*"), F.sum(_row_bytes(table.schema, F.col)), *aggregates]
     observation = Observation()
     named = [metric.alias(str(number)) for number, metric in enumerate(metrics)]
     frame = keep(table.observe(observation, *named))
@@ -140,11 +136,20 @@ def _is_fixed_width(data_type: T.DataType) -> bool:
     return not isinstance(data_type, (*_TEXT_TYPES, T.ArrayType, T.MapType, T.StructType))
 
 
-def _extra_bytes(field: T.StructField) -> Column:
-    """Bytes that a value takes beyond its field; a nested one is judged by its text form."""
-    if isinstance(field.dataType, _TEXT_TYPES):
-        return F.zeroifnull(F.octet_length(field.name))
-    return F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))).cast("long") * 3
+def _row_bytes(schema: T.StructType, value_of: Callable[[str], Column]) -> Column:
+    """The bytes of a row or struct, whose fields `value_of` gives by name."""
+    varying = (field for field in schema if not _is_fixed_width(field.dataType))
+    extras = (_extra_bytes(value_of(field.name), field.dataType) for field in varying)
+    return sum(extras, F.lit(_fixed_row_bytes(schema)).cast("long"))
+
+
+def _extra_bytes(value: Column, data_type: T.DataType) -> Column:
+    """Bytes that a value takes beyond its field; an array or map is judged by its text form."""
+    if isinstance(data_type, _TEXT_TYPES):
+        return F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, T.StructType):
+        return _row_bytes(data_type, value.getField)
+    return F.zeroifnull(F.octet_length(value.cast("string"))).cast("long") * 3
 
 
 def lookup_join(
