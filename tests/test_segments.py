@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
 from tillmine.analyses.segments import FEATURES, analyse_segments
-from tillmine.operators import kmeans
+from tillmine.operators import kmeans, kmeans_points
 from tillmine.operators.kmeans import Centers, fit_kmeans, refine_kmeans
 from tillmine.plans import segments
 from tillmine.sources.store import Store
@@ -112,6 +112,20 @@ def test_every_start_is_run_and_judged_on_all_rows(spark, monkeypatch):
     assert fit.inertia == pytest.approx(min(run.inertias.sum() for run in runs))
 
 
+def test_the_fit_does_not_depend_on_the_tasks_or_where_their_sums_meet(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(300, 2)) + np.repeat([0, 8, 20], 100)[:, None]
+
+    def centers():
+        fit = fit_kmeans(table_of(spark, points), FEATURES, [4], n_starts=2, max_iterations=2)[4]
+        return np.array(fit.centers.points)
+
+    in_one_task = centers()
+    monkeypatch.setattr(kmeans_points, "MAX_TASK_POINTS", 100)
+    assert centers() == pytest.approx(in_one_task)
+    monkeypatch.setattr(kmeans_points, "MAX_UNMERGED_TASKS", 1)
+    assert centers() == pytest.approx(in_one_task)
+
+
 def test_equal_points_give_one_cluster(spark):
     fit = fit_kmeans(table_of(spark, [(0.1, 4.3)] * 7), FEATURES, [4])[4]
     assert (fit.centers.points, fit.n, fit.inertia) == (((0.1, 4.3),), 7, 0)

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from tillmine.functions.numbers import add_all
 from tillmine.operators import kernels
 from tillmine.operators.columns import all_known, drop_missing
+from tillmine.operators.kmeans_points import Points, spread_points
 from tillmine.operators.kmeans_starts import spread_starts
 from tillmine.operators.moments import Moments, column_moments, weighted_moments, z_score
-from tillmine.runtime.jobs import cached
-from tillmine.runtime.sizing import local_table
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.sizing import local_table, measure
 
 MAX_ITERATIONS = 300
 # A fit has settled when the squared moves of its centres, in deviations, sum to no more than this.
@@ -165,13 +164,12 @@ def refine_kmeans(
 
 
 @contextmanager
-def _weighted_points(
-    rows: DataFrame, features: Sequence[str]
-) -> Iterator[tuple[_Space, DataFrame]]:
+def _weighted_points(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[_Space, Points]]:
     """The distinct complete rows in standardised units, from a single scan of the input."""
-    distinct = checkpoint(drop_missing(rows, features).groupBy(*features).count())
-    space = _Space(tuple(features), tuple(weighted_moments(distinct, features, "count").values()))
-    with cached(space.points(distinct, F.col("count"))) as points:
+    distinct = measure(drop_missing(rows, features).groupBy(*features).count())
+    moments = weighted_moments(distinct.frame, features, "count")
+    space = _Space(tuple(features), tuple(moments.values()))
+    with spread_points(space.points(distinct.frame, F.col("count")), distinct.n_rows) as points:
         yield space, points
 
 
@@ -186,9 +184,9 @@ class _Pass:
     means: np.ndarray
 
     @classmethod
-    def of(cls, centers: np.ndarray, members: tuple[int, ...], sums: Sequence[list]) -> _Pass:
+    def of(cls, centers: np.ndarray, members: tuple[int, ...], sums: np.ndarray) -> _Pass:
         """From each cluster's summed weights, squared distances and coordinates."""
-        weights, inertias, coordinates = np.hsplit(np.array(sums), [1, 2])
+        weights, inertias, coordinates = np.hsplit(sums, [1, 2])
         means = np.divide(coordinates, weights, out=centers.copy(), where=weights > 0)
         return cls(centers, members, weights.ravel(), inertias.ravel(), means)
 
@@ -250,25 +248,24 @@ class _Space:
         return Clustering(self.features, tuple(m.scale for m in self.moments), tuple(clusters))
 
 
-def _one_pass(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
+def _one_pass(points: Points, center_sets: Sequence[np.ndarray]) -> list[_Pass]:
     """Assign all points to each set of centres; tasks send only their sums per cluster."""
-    sums = [f"sum_{number}" for number in range(len(points.columns))]
+    sums = [f"sum_{number}" for number in range(2 + points.n_axes)]
     columns = ["set_no bigint, cluster_id bigint, members bigint", *(f"{s} double" for s in sums)]
-    totals = (
-        points.mapInArrow(partial(kernels.sum_clusters, center_sets), ", ".join(columns))
-        .groupBy("set_no", "cluster_id")
-        .agg(F.bit_xor("members"), F.array(*map(F.sum, sums)))
-        .collect()
-    )
-    found = {(set_no, cluster_id): rest for set_no, cluster_id, *rest in totals}
-    return [
-        _Pass.of(centers, *zip(*(found[set_no, n] for n in range(len(centers)))))
-        for set_no, centers in enumerate(center_sets)
-    ]
+    kernel = partial(kernels.sum_clusters, center_sets)
+    merged = [F.bit_xor("members"), *map(F.sum, sums)]
+    rows = points.summaries(kernel, ", ".join(columns), ["set_no", "cluster_id"], merged)
+
+    members = [[0] * len(centers) for centers in center_sets]
+    totals = [np.zeros((len(centers), len(sums))) for centers in center_sets]
+    for set_no, cluster_id, hashes, *terms in rows:
+        members[set_no][cluster_id] ^= hashes
+        totals[set_no][cluster_id] += terms
+    return list(map(_Pass.of, center_sets, map(tuple, members), totals))
 
 
 def _iterate(
-    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int, tolerance: float | None
+    points: Points, starts: Sequence[np.ndarray], max_iterations: int, tolerance: float | None
 ) -> list[_Pass]:
     """Lloyd's iteration for all sets of centres together, until each has settled.
 

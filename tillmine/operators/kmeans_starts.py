@@ -1,6 +1,6 @@
 """Starting centres for k-means: greedy k-means++ (Arthur and Vassilvitskii 2007) on all points.
 
-Points are rows `(hash, weight, z_0, z_1, ...)`. All starts share their passes, one per centre.
+All starts share their passes, one per centre.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.operators import kernels
+from tillmine.operators.kmeans_points import Points
 
 RACES = "start bigint, trial bigint, draw bigint, inertia double, speed double, point array<double>"
 
 
-def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
+def spread_starts(points: Points, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
     """k centres for each start, or all points if there are fewer; any first few are a start too.
 
     A few points are drawn by their weight times their squared distance from the centres so far,
@@ -26,7 +26,7 @@ def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[n
     the next ones for each of them.
     """
     random = np.random.default_rng(seed)
-    trials = [[np.zeros((0, len(points.columns) - 2))]] * n_starts
+    trials = [[np.zeros((0, points.n_axes))]] * n_starts
     for size in range(k + 1):
         n_draws = 2 + int(math.log(k)) if 0 < size < k else 1
         salts = random.integers(1 << 64, size=(n_starts, n_draws), dtype=np.uint64) | 1
@@ -38,16 +38,19 @@ def spread_starts(points: DataFrame, k: int, n_starts: int, seed: int) -> list[n
 
 
 def _best_trials(
-    points: DataFrame, trials: Sequence[Sequence[np.ndarray]], salts: np.ndarray
+    points: Points, trials: Sequence[Sequence[np.ndarray]], salts: np.ndarray
 ) -> list[tuple[np.ndarray, list]]:
     """For each start: its trial with the least inertia, and the points drawn to extend that."""
-    races = points.mapInArrow(partial(kernels.race_points, trials, salts), RACES)
-    winner = F.max_by("point", F.nullifzero("speed")).alias("point")
-    totals = races.groupBy("start", "trial", "draw").agg(F.sum("inertia").alias("inertia"), winner)
-    rows = sorted(totals.collect())
-    best = []
-    for start, own in enumerate(trials):
-        _, trial = min((row.inertia, row.trial) for row in rows if row.start == start)
-        drawn = [row.point for row in rows if (row.start, row.trial) == (start, trial)]
-        best.append((own[trial], [point for point in drawn if point]))
-    return best
+    kernel = partial(kernels.race_points, trials, salts)
+    merged = [F.sum("inertia"), F.max("speed"), F.max_by("point", "speed")]
+    rows = points.summaries(kernel, RACES, ["start", "trial", "draw"], merged)
+
+    inertias = [np.zeros(len(own)) for own in trials]
+    leaders = [[[(0.0, [])] * salts.shape[1] for _ in own] for own in trials]
+    for start, trial, draw, inertia, speed, point in rows:
+        inertias[start][trial] += inertia if draw == 0 else 0
+        leaders[start][trial][draw] = max(leaders[start][trial][draw], (speed, point))
+    return [
+        (own[best], [point for speed, point in drawn[best] if speed > 0])
+        for own, drawn, best in zip(trials, leaders, map(np.argmin, inertias))
+    ]
