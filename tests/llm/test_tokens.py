@@ -12,13 +12,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, prose, stored_rows, table
-from tillmine.llm import tokenizing
+from tests.llm.corpus import ODD_ROWS, numbered, prose, stored_rows, table
+from tillmine.llm import token_store, tokenizing
 from tillmine.llm.perfect_hash import buckets_of, find_displacements, slots_of
 from tillmine.llm.queries import token_export
-from tillmine.llm.token_files import TokenReader
+from tillmine.llm.token_files import TokenReader, create_file
 from tillmine.llm.token_store import TokenStore, write_tokens
 from tillmine.llm.tokenizing import TextEncoder
 from tillmine.llm.vocabularies import load_tokenizer
@@ -93,6 +94,24 @@ def test_odd_rows_and_a_hot_id_come_back_by_key(large_scale_spark, tokenizer, tm
         write_tokens(docs, folder)
 
 
+def test_a_store_is_whole_though_every_writer_fails_once(spark, tokenizer, tmp_path, monkeypatch):
+    def fail_at_first(folder, name):
+        file = create_file(folder, name)
+        if TaskContext.get().attemptNumber() == 0:
+            with file:
+                file.write(b"half")
+            raise OSError("A failure made up for the test")
+        return file
+
+    monkeypatch.setattr(token_store, "create_file", fail_at_first)
+    texts = [prose(number, 24) for number in range(30)]
+    write_tokens(numbered(spark, texts), str(tmp_path))
+    remains = (path.name for path in tmp_path.glob("*.bin") if path.read_bytes() == b"half")
+    assert {name.partition("-")[0] for name in remains} == {"shard", "index"}
+    stored = map(TokenReader(str(tmp_path)).get, range(30))
+    assert [ids.tolist() for ids in stored] == [[*ids_of(tokenizer, text), 0] for text in texts]
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     store = write_tokens(table(spark, []), str(tmp_path))
     assert store.fetch(store.keys()).isEmpty()
