@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 from tests.llm.corpus import CLASHING, ODD_ROWS, numbered, prose, stored_rows, table
 from tillmine.llm.quality_model import classify_quality, train_quality_model
 from tillmine.llm.quality_rules import RuleSet, apply_quality_rules
@@ -15,7 +15,8 @@ from tillmine.llm.queries_sql import TEXT_COUNTS_SQL
 from tillmine.llm.signals import Counts, text_counts
 from tillmine.llm.sketches import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from tillmine.llm.weak_labels import fit_label_model
-from tillmine.runtime.sizing import local_table
+from tillmine.runtime.sizing import BROADCAST_SETTING, local_table
+from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.tables import read_table
 
 
@@ -68,6 +69,16 @@ def test_rules_on_odd_rows_and_at_the_base_limits(spark):
     assert apply_quality_rules(table(spark, [])).verdicts.isEmpty()
 
 
+def test_text_is_not_shuffled_when_the_rejected_outgrow_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 20_000)
+    junk = [(n, "too short", "en", "a") for n in range(100, 1100)] + [(99, piped(99), "en", "a")]
+    docs = scratch_table(table(session, [*ODD_ROWS, *junk]))
+    kept = apply_quality_rules(docs).kept_documents()
+    assert "ArrowEvalPython" in plan_of(kept) and "hashpartitioning" not in plan_of(kept)
+    assert_same_rows(kept, [(*row, *CLASHING) for row in ODD_ROWS if (row[1] or "").strip()])
+
+
 def test_rules_on_the_sample_corpus(spark, sample_dir):
     result = quality_rules(spark, sample_dir)
     columns, expected = run_sql(sample_dir, TEXT_COUNTS_SQL)

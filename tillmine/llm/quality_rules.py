@@ -8,7 +8,7 @@ a fixed share were cut off. Junk can move a fence only where it makes up a quart
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +71,7 @@ class QualityReport:
     _judged: DataFrame
     _docs: DataFrame
     _key: Column
+    _judge_rows: Callable[[], DataFrame]
 
     @property
     def verdicts(self) -> DataFrame:
@@ -79,9 +80,15 @@ class QualityReport:
         return self._judged.select(F.col("key.id").alias("doc_id"), *judged)
 
     def kept_documents(self) -> DataFrame:
-        """The input rows that pass, with all their columns."""
-        rejected = self._judged.where(~F.col("kept")).select("key").distinct()
-        return filter_by_key(self._docs, self._key, rejected, "anti")
+        """The input rows that pass, with all their columns.
+
+        The text stays where it lies. If the rejected keys are too many to broadcast, the texts are
+        counted again and joined to the limits of their groups instead.
+        """
+        rejected = measure(self._judged.where(~F.col("kept")).select("key").distinct())
+        if rejected.fits_broadcast:
+            return filter_by_key(self._docs, self._key, rejected, "anti")
+        return self._judge_rows().where("kept").select("row.*")
 
 
 def apply_quality_rules(
@@ -102,22 +109,32 @@ def apply_quality_rules(
     """
     group = F.array(*(F.col(name).cast("string") for name in group_columns)).cast("array<string>")
     key = row_key(id_column, text_column, F.to_json(group))
-    counted = docs.select(
-        key.alias("key"), group.alias("group"), text_counts(text_column).alias("counts")
-    )
     too_short = F.col("n_words") < rule_set.min_words
     repetitive = 100 * F.col("n_repeat_words") > rule_set.max_repeated_percent * F.col("n_words")
-    counts = scratch_table(counted.select("key", "group", "counts.*"))
-    counts = counts.withColumn("base_failed", too_short | repetitive)
 
+    def count(carried: Column) -> DataFrame:
+        rows = docs.select(carried, group.alias("group"), text_counts(text_column).alias("counts"))
+        flat = rows.select("*", "counts.*").drop("counts")
+        return flat.withColumn("base_failed", too_short | repetitive)
+
+    counts = scratch_table(count(key.alias("key")))
     sketches = measure(_sketch_ratios(counts.where(~F.col("base_failed")), rule_set.rules))
     limits = measure(_limits_by_group(sketches, rule_set))
-    failed = F.array_compact(F.array(*(_name_if_broken(rule) for rule in rule_set.rules)))
-    judged = lookup_join(counts, limits, ["group"]).withColumn("failed_rules", failed)
-    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     listed = limits.frame.select("group", "scope", F.explode("limits").alias("rule", "fence"))
     thresholds = listed.select("group", "scope", "rule", "fence.*")
-    return QualityReport(thresholds, sketches.frame, judged, docs, key)
+
+    def judge_rows() -> DataFrame:
+        return _judge(count(F.struct("*").alias("row")), limits, rule_set.rules)
+
+    judged = _judge(counts, limits, rule_set.rules)
+    return QualityReport(thresholds, sketches.frame, judged, docs, key, judge_rows)
+
+
+def _judge(counts: DataFrame, limits: Measured, rules: Sequence[Rule]) -> DataFrame:
+    """Add `failed_rules` and `kept`, by the limits of each row's group."""
+    failed = F.array_compact(F.array(*map(_name_if_broken, rules)))
+    judged = lookup_join(counts, limits, ["group"]).withColumn("failed_rules", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def _sketch_ratios(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
