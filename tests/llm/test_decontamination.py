@@ -63,6 +63,15 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(leaks.verdicts(), expected)
 
 
+def test_a_repeated_part_of_an_item_does_not_add_up_to_a_leak(any_scale_spark):
+    item, chorus = words(3, 40), words(4, 6)
+    items = [(1, " ".join(item)), (2, " ".join(chorus * 30))]
+    docs = [(1, " ".join(item[:20] * 50)), (2, " ".join(item * 3)), (3, " ".join(chorus * 2))]
+    tables = table(any_scale_spark, docs, "doc_id bigint, text string")
+    leaks = find_leaks(tables, table(any_scale_spark, items, ITEMS))
+    assert_same_rows(leaks.pairs(), [(2, 1, 36, 36, 1.0), (3, 2, 6, 6, 1.0)])
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, ODD_ROWS[:3]), table(spark, [(1, prose(1, 24))], ITEMS)
     assert find_leaks(docs, items.limit(0)).clean_documents().count() == 3

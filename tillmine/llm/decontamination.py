@@ -16,7 +16,6 @@ Candidates are verified on the shingles' text. Everything here is a built-in Spa
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +26,6 @@ from tillmine.llm.documents import (
     ceil_percent,
     check_shingle_settings,
     filter_by_key,
-    let,
     row_key,
     text_of,
 )
@@ -102,7 +100,10 @@ def find_leaks(
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
     item_key = row_key(item_id_column, item_text_column)
     item_texts = items.select(item_key.alias("item"), F.col(item_text_column).alias("text"))
-    item_shingles = measure(_exploded(item_texts.distinct(), "item", width, _spelled))
+    spelled = _shingles(item_texts.distinct(), "item", width).select("item", _spelled(width))
+    item_shingles = measure(
+        with_group_aggregates(spelled.distinct(), {"size": F.count("*")}, ["item"]).frame
+    )
 
     signatures = measure(_signatures(item_shingles, width, percent))
     candidates = measure(_candidates(texts, signatures, width, percent))
@@ -112,24 +113,29 @@ def find_leaks(
     return Leaks(measure(matches), docs, key)
 
 
-def _spelled(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
+def _word_columns(width: int) -> list[str]:
+    return [f"word_{number}" for number in range(width)]
+
 
+def _spelled(width: int) -> Column:
+    return F.concat_ws(" ", *_word_columns(width)).alias("shingle")
 
-def _exploded(texts: DataFrame, key: str, width: int, combine: Callable[..., Column]) -> DataFrame:
-    """`(key, size, shingle)` for each distinct shingle, as `combine` makes it of its words."""
 
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        every = F.transform(starts, lambda i: combine(*(F.get(words, i + k) for k in range(width))))
-        return F.when(F.size(words) > 0, F.array_distinct(every))
+def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
+    """`(key, n_places, word_0, ...)` for each of the `n_places` at which a text's shingles start.
 
+    Shifted copies of the words are zipped, because a lambda over the places would be interpreted
+    and take the whole scan out of generated code. The words that a short text lacks are null.
+    """
     words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(WORD), 0)
-    sets = texts.select(key, let(words, shingles).alias("shingles"))
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    # A plain explode makes Spark add a filter below it, which would shingle each text again.
-    rows = sized.select(key, "size", F.explode_outer("shingles").alias("shingle"))
-    return rows.where(F.col("shingle").isNotNull())
+    # Behind a generator the words are found once, whichever filters Spark pushes towards the scan.
+    split = texts.select(key, F.explode(F.array(words)).alias("words"))
+    sized = split.withColumn("n_places", F.greatest(F.size("words") - width + 1, F.lit(1)))
+    shifted = (
+        F.slice("words", shift + 1, F.col("n_places")).alias(name)
+        for shift, name in enumerate(_word_columns(width))
+    )
+    return sized.select(key, "n_places", F.inline(F.arrays_zip(*shifted)))
 
 
 def _may_lack(size: Column, percent: int) -> Column:
@@ -137,7 +143,7 @@ def _may_lack(size: Column, percent: int) -> Column:
 
 
 def _signatures(item_shingles: Measured, width: int, percent: int) -> DataFrame:
-    """`(hash, item, size, partition, min_matches)` for each value of each item's signature.
+    """`(hash, rank, item, size, partition, min_matches)` for each value of each item's signature.
 
     Shingles that many items have, such as the wording of a question template, are taken last, so
     that a document with that wording is not paired with every item.
@@ -155,8 +161,8 @@ def _signatures(item_shingles: Measured, width: int, percent: int) -> DataFrame:
     )
     order = Window.partitionBy("item").orderBy(F.floor(F.log10("n_items")), "hash", "shingle")
     lowest = hashed.withColumn("rank", F.row_number().over(order)).where("rank <= k")
-    min_matches = F.col("k") - _may_lack(F.col("size"), percent)
-    return lowest.select("hash", "item", "size", "partition", min_matches.alias("min_matches"))
+    min_matches = (F.col("k") - _may_lack(F.col("size"), percent)).alias("min_matches")
+    return lowest.select("hash", "rank", "item", "size", "partition", min_matches)
 
 
 def _candidates(texts: DataFrame, signatures: Measured, width: int, percent: int) -> DataFrame:
@@ -168,14 +174,16 @@ def _candidates(texts: DataFrame, signatures: Measured, width: int, percent: int
     # There is one partition per power of two, so at most 32.
     for _, min_size, ceiling in partitions.collect():
         in_sketch |= (F.col("doc_size") >= min_size) & (F.col("hash") <= ceiling)
-    hashes = _exploded(texts, "key", width, F.xxhash64).toDF("key", "doc_size", "hash")
+    hashes = _shingles(texts, "key", width).select(
+        "key", F.col("n_places").alias("doc_size"), F.xxhash64(*_word_columns(width)).alias("hash")
+    )
     sketches = hashes.where(in_sketch)
     if not signatures.fits_broadcast:
         sketches = _bloom_filtered(sketches, signatures.frame)
     hits = lookup_join(sketches, signatures, ["hash"], "inner")
     fitting = hits.where(F.col("doc_size") >= ceil_percent(F.col("size"), percent))
-    counted = fitting.groupBy("key", "item", "min_matches").count()
-    return counted.where(F.col("count") >= F.col("min_matches")).select("key", "item")
+    counted = fitting.groupBy("key", "item", "min_matches").agg(F.count_distinct("rank").alias("n"))
+    return counted.where(F.col("n") >= F.col("min_matches")).select("key", "item")
 
 
 def _bloom_filtered(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -196,7 +204,7 @@ def _count_shared(
 ) -> DataFrame:
     """`(key, item, size, n_shared)`: how many of the item's shingles the document really has."""
     suspects = lookup_join(texts, candidates.select("key"), ["key"], "semi")
-    spelled = _exploded(suspects, "key", width, _spelled).drop("size")
+    spelled = _shingles(suspects, "key", width).select("key", _spelled(width))
     present = lookup_join(spelled, item_shingles.select("shingle"), ["shingle"], "semi")
     wanted = lookup_join(candidates.frame, item_shingles, ["item"], "inner")
     found = wanted.join(present.distinct().hint("merge"), ["key", "shingle"], "semi")
