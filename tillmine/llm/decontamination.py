@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import single_bit
+from tillmine.llm.bloom import screened_join
 from tillmine.llm.documents import (
     ceil_percent,
     check_shingle_settings,
@@ -35,8 +35,6 @@ from tillmine.runtime.sizing import Measured, lookup_join, measure
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Signature values beyond those that a contained item may lack; a candidate must match that many.
 SURE_MATCHES = 4
-# So many masks fit the default broadcast, and pass 1% of all hashes at ten million values.
-BLOOM_MASKS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -177,35 +175,19 @@ def _candidates(texts: DataFrame, signatures: Measured, width: int, percent: int
     hashes = _shingles(texts, "key", width).select(
         "key", F.col("n_places").alias("doc_size"), F.xxhash64(*_word_columns(width)).alias("hash")
     )
-    sketches = hashes.where(in_sketch)
-    if not signatures.fits_broadcast:
-        sketches = _bloom_filtered(sketches, signatures.frame)
-    hits = lookup_join(sketches, signatures, ["hash"], "inner")
+    hits = screened_join(hashes.where(in_sketch), signatures, "hash", "inner")
     fitting = hits.where(F.col("doc_size") >= ceil_percent(F.col("size"), percent))
     counted = fitting.groupBy("key", "item", "min_matches").agg(F.count_distinct("rank").alias("n"))
     return counted.where(F.col("n") >= F.col("min_matches")).select("key", "item")
 
 
-def _bloom_filtered(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Drop most hashes that no signature has, before they are shuffled to meet a huge benchmark.
-
-    The filter is a table of 64-bit masks, and has the same bound whatever the number of items.
-    """
-    slot = F.pmod("hash", BLOOM_MASKS).alias("slot")
-    first, second, third = (single_bit(F.pmod(F.shiftright("hash", n), 64)) for n in (21, 27, 33))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    masks = signatures.groupBy(slot).agg(F.bit_or(bits).alias("mask"))
-    probed = lookup_join(sketches.select("*", slot), masks, ["slot"], "inner")
-    return probed.where(F.col("mask").bitwiseAND(bits) == bits).select(*sketches.columns)
-
-
 def _count_shared(
     texts: DataFrame, candidates: Measured, item_shingles: Measured, width: int
 ) -> DataFrame:
     """`(key, item, size, n_shared)`: how many of the item's shingles the document really has."""
-    suspects = lookup_join(texts, candidates.select("key"), ["key"], "semi")
+    suspects = screened_join(texts, candidates.select("key"), "key", "semi")
     spelled = _shingles(suspects, "key", width).select("key", _spelled(width))
-    present = lookup_join(spelled, item_shingles.select("shingle"), ["shingle"], "semi")
+    present = screened_join(spelled, item_shingles.select("shingle"), "shingle", "semi")
     wanted = lookup_join(candidates.frame, item_shingles, ["item"], "inner")
     found = wanted.join(present.distinct().hint("merge"), ["key", "shingle"], "semi")
     return found.groupBy("key", "item", "size").agg(F.count("*").alias("n_shared"))

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillmine.functions import ColumnOrName, as_column
-from tillmine.runtime.sizing import Measured, lookup_join
+from tillmine.llm.bloom import screened_join
+from tillmine.runtime.sizing import Measured
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
@@ -40,7 +41,7 @@ def row_key(id_column: ColumnOrName, *content: ColumnOrName) -> Column:
 def filter_by_key(docs: DataFrame, key: Column, keys: DataFrame | Measured, how: str) -> DataFrame:
     """The unchanged rows whose `key` is (`semi`) or is not (`anti`) in the column `keys.key`."""
     packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return lookup_join(packed, keys, ["key"], how).select("row.*")
+    return screened_join(packed, keys, "key", how).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

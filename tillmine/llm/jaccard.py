@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.llm import jaccard_blocks
+from tillmine.llm.bloom import screened_join
 from tillmine.llm.documents import (
     ceil_percent,
     check_shingle_settings,
@@ -125,7 +126,7 @@ def _grouped_rows(
         hopeful = measure(_screen(profiles, classes, percent))
 
     with scratch_space(docs.sparkSession) as keep:
-        chosen = lookup_join(texts, hopeful, ["key"], "inner").dropDuplicates(["node"])
+        chosen = screened_join(texts, hopeful, "key", "inner").dropDuplicates(["node"])
         shingles = per_text(lambda text: _shingles(text, width), "array<bigint>", "text")
         sets = keep(chosen.select("node", "size", "copies", shingles.alias("shingles")))
         members = jaccard_blocks.assign_blocks(sets, percent)
