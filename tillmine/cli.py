@@ -117,7 +117,7 @@ def _load(options: argparse.Namespace) -> DataFrame:
     spark = _session(options)
     uploads = read_upload_files(spark, options.folder)
     report = load_uploads(uploads, Store(spark, options.output)).read("load_report")
-    return uploads.select("upload_id", "file_name").join(report, "upload_id")
+    return uploads.select("upload_id", "file_name").distinct().join(report, "upload_id")
 
 
 def _query(options: argparse.Namespace) -> DataFrame:

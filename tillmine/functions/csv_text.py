@@ -23,8 +23,11 @@ DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# A line that ends inside a quoted field.
-OPEN_LINE = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+# Text that ends inside a quoted field.
+OPEN_TEXT = rf'^(?:{_CLOSED_FIELD}[,\n])*+"(?:[^"]++|"")*+\z'
+# The first record of a text with its line break, if all its quotes close.
+CLOSED_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:

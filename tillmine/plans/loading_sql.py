@@ -74,7 +74,7 @@ CSV_UPLOAD_LOAD_SQL = statement(
 CSV_UPLOAD_REJECTS_SQL = statement(
     PARSED_UPLOADS,
     CHECKED_RECORDS,
-    """SELECT upload_id, record_no::INT AS record_no, line AS record, reason
+    """SELECT upload_id, record_no, line AS record, reason
     FROM checked WHERE reason IS NOT NULL""",
 )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmine.functions.csv_text import BYTE_ORDER_MARK, OPEN_LINE, present, split_fields, typed
+from tillmine.functions.csv_text import BYTE_ORDER_MARK, OPEN_TEXT, present, split_fields, typed
 from tillmine.operators.columns import union_all
 from tillmine.runtime.workspace import scratch_table
 
@@ -130,7 +130,7 @@ def _files_by_mode(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     quoted = lines.where(line.contains('"')).select(
         "_metadata.file_path",
         position.alias("position"),
-        line.rlike(OPEN_LINE).alias("is_open"),
+        line.rlike(OPEN_TEXT).alias("is_open"),
         F.regexp_count(line, F.lit('"')).alias("n_quotes"),
     )
     ends_open = F.max_by("is_open", "position") & (F.sum("n_quotes") % 2 == 1)

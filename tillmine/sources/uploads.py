@@ -1,4 +1,7 @@
-"""Uploaded CSV files, held one per row as `(upload_id, csv_text)`, each with its own header."""
+"""Uploaded CSV files, held one per row as `(upload_id, csv_text)`, each with its own header.
+
+For loading, a large file may come as several headed pieces, each with its `records_before`.
+"""
 
 from __future__ import annotations
 
@@ -17,20 +20,37 @@ from tillmine.functions.csv_text import (
 )
 from tillmine.runtime.sizing import measure
 from tillmine.runtime.workspace import scratch_table
+from tillmine.sources.csv_pieces import cut_into_pieces
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, CsvColumn, check_records
 from tillmine.sources.store import Append, Change, Store
 
 RUN_RECORDS = 1_000
+# A larger file is read by many tasks and cut into pieces.
+WHOLE_FILE_BYTES = 8 << 20
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as uploads; `upload_id` is a hash of a file's path and content."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path", "value").alias("upload_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+    """The files of a folder, whole or in pieces; `upload_id` hashes a file's path and content."""
+
+    def described(file: str, content: str) -> list[Column]:
+        return [
+            F.xxhash64(f"{file}.file_path", content).alias("upload_id"),
+            F.col(f"{file}.file_name").alias("file_name"),
+            F.col(f"{file}.file_modification_time").alias("uploaded_at"),
+        ]
+
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    texts = spark.read.text(path, wholetext=True).where(~is_large)
+    whole = texts.select(
+        *described("_metadata", "value"),
+        F.lit(0).cast("long").alias("records_before"),
         F.col("value").alias("csv_text"),
     )
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if lines.isEmpty():
+        return whole
+    pieces = cut_into_pieces(lines)
+    return whole.union(pieces.select(*described("file", "content"), "records_before", "csv_text"))
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -60,7 +80,7 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     records = (
         per_file.select("*", F.posexplode(runs).alias("_run_no", "_run"))
         .drop("_all")
-        .repartition("upload_id", "_run_no")
+        .repartition("upload_id", "_run_no", "_run")
         .select("*", F.posexplode_outer("_run").alias("record_no", "record"))
         .withColumn("record_no", F.col("_run_no") * RUN_RECORDS + F.col("record_no"))
         .withColumn("fields", split_fields("record"))
@@ -77,8 +97,12 @@ def check_uploads(uploads: DataFrame, columns: Sequence[CsvColumn] = PURCHASE_CO
     """
     places = F.array(*(place_of(column.header) for column in columns))
     recognised = F.array_max("places") >= 0
-    records = explode_records(with_header(uploads), places.alias("places")).withColumns(
-        {"recognised": recognised, "is_data": recognised & (F.col("record_no") > 0)}
+    before = F.col("records_before") if "records_before" in uploads.columns else F.lit(0)
+    per_upload = (places.alias("places"), before.cast("long").alias("before"))
+    records = (
+        explode_records(with_header(uploads), *per_upload)
+        .withColumns({"recognised": recognised, "is_data": recognised & (F.col("record_no") > 0)})
+        .withColumn("record_no", F.col("before") + F.col("record_no"))
     )
     fields = {
         column: F.get("fields", F.col("places")[number])
@@ -102,7 +126,8 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
     checked = scratch_table(records.withColumn("record", text_if_rejected))
     accepted = checked.where(is_data & reason.isNull())
     rejected = checked.where(is_data & reason.isNotNull())
-    report = checked.groupBy("upload_id", "recognised").agg(
+    report = checked.groupBy("upload_id").agg(
+        F.bool_or("recognised").alias("recognised"),
         F.count_if(is_data & reason.isNull()).alias("n_accepted"),
         *(F.count_if(is_data & (reason == name)).alias(f"n_{name}") for name in REJECT_REASONS),
     )
