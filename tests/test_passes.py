@@ -2,45 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-
 import pytest
 
 from tests.helpers import QUERIES
+from tests.metrics import work_of
 from tillmine.sources.tables import read_table
 
 
-def rows_read_by_stage(spark, folder, job):
-    """Run a job under an event log of its own."""
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    settings = context.getConf()
-    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
-        settings.set(name, "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events",
-        jvm.scala.Option.empty(),
-        jvm.java.net.URI(folder.as_uri()),
-        settings,
-        context.hadoopConfiguration(),
-    )
-    log.start()
-    context.addSparkListener(log)
-    try:
-        job()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    rows = Counter()
-    for event in map(json.loads, (folder / "events").read_text().splitlines()):
-        if "Task Metrics" in event:
-            rows[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
-    return list(rows.values())
-
-
 @pytest.mark.parametrize(("name", "most"), [("return_analysis", 4), ("run_analyses", 13)])
-def test_passes_over_the_purchases(spark, small_dir, tmp_path, name, most):
+def test_passes_over_the_purchases(spark, small_dir, name, most):
     n_rows = read_table(spark, small_dir, "purchases").count()
-    read = rows_read_by_stage(spark, tmp_path, lambda: QUERIES[name](spark, small_dir))
+    read = work_of(spark, lambda: QUERIES[name](spark, small_dir)).read_by_stage
     assert 0 < sum(n >= n_rows for n in read) <= most

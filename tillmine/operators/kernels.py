@@ -126,3 +126,12 @@ def race_points(
     if found:
         columns = list(zip(*((*key, *outcome) for key, outcome in found.items())))
         yield pa.record_batch(columns, ["start", "trial", "draw", "inertia", "speed", "point"])
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add links to a forest in which every row points straight at the first row of its tree."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
