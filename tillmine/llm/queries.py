@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmine.llm.budgets import Level
 from tillmine.llm.chat import format_chats, parse_chat, text_under_loss
+from tillmine.llm.covariance import Moments
 from tillmine.llm.decontamination import find_leaks
+from tillmine.llm.hard_negatives import mine_hard_negatives
 from tillmine.llm.jaccard import jaccard_join
 from tillmine.llm.language import identify_languages
 from tillmine.llm.language_model import train_language_model
@@ -16,8 +18,11 @@ from tillmine.llm.mixing import Mixture, Recipe, mix
 from tillmine.llm.quality_model import classify_quality, train_quality_model
 from tillmine.llm.quality_rules import apply_quality_rules
 from tillmine.llm.secret_scan import PATTERNS, scan_secrets
+from tillmine.llm.simhash import simhash_groups
 from tillmine.llm.token_store import write_tokens
 from tillmine.llm.tokenizing import token_count
+from tillmine.llm.vectors import quantized
+from tillmine.llm.whitening import whiten
 from tillmine.runtime.workspace import new_run_folder
 from tillmine.sources.tables import read_table
 
@@ -174,3 +179,51 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = find_leaks(docs, items).verdicts()
     listed = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
     return verdicts.select("doc_id", "contaminated", "containment", listed)
+
+
+def whitening_audit(embeddings: DataFrame, n_components: int = 8) -> DataFrame:
+    """Whiten vectors of whole numbers; one row per vector and component, with figures to check it.
+
+    `n` is the number of vectors, and `deviation` n squared times the vector's squared distance from
+    the mean. It is exact, or null if that is too much for a long.
+    """
+    whitening = whiten(embeddings, n_components)
+    moments = whitening.model.moments
+    rows = whitening.rows("vec_id", _deviation("embedding", moments).alias("deviation"))
+    explained = F.lit(whitening.model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(moments.weight).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def _deviation(vector: str, moments: Moments) -> Column:
+    sums = [int(total) if abs(total) < 2**53 else None for total in moments.sums]
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(entry, F.lit(moments.weight)), total)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with(vector, F.lit(sums).cast("array<bigint>"), squared_gap)
+    return F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding.
+
+    The vectors are put on a grid of 1/256, so that scores are whole numbers and ties are exact.
+    """
+    rows = embeddings.select("vec_id", "label", quantized("embedding", 256).alias("embedding"))
+    scores = {name: F.col(name).try_cast("long") for name in ("positive_score", "negative_score")}
+    return mine_hard_negatives(rows, is_anchor=F.col("vec_id") % 100 == 0).withColumns(scores)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group of those at most four bits apart."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
