@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import STATEMENTS, assert_same_rows, plan_of, run_sql
+from tests.metrics import work_of
 from tillmine.analyses.features import repair_amounts
 from tillmine.plans import loading
 from tillmine.runtime.sizing import local_table
 from tillmine.sources.feed import merge_feed
 from tillmine.sources.inputs import Source
 from tillmine.sources.purchase_csv import read_csv, read_purchase_csv
-from tillmine.sources.store import RUN_BITS, Append, Store, Upsert
+from tillmine.sources.store import Append, Store, Upsert
 from tillmine.sources.tables import read_table
 from tillmine.sources.uploads import load_uploads, read_upload_files
 
@@ -33,11 +33,11 @@ def test_replace_append_and_upsert(spark, tmp_path):
     assert_same_rows(reopened.read("a"), [(2, None), (3, 3)])
     assert_same_rows(reopened.read("b"), [(1, 1), (2, 2), (2, None), (3, 3)])
     assert_same_rows(reopened.read("c"), [(1, 1), (2, None), (3, 3)])
-    assert_same_rows(reopened.read_matching("c", "key", first), [(1, 1), (2, None)])
     assert_same_rows(reopened.read("untouched"), first.collect())
     assert_same_rows(Store(spark, tmp_path, version=1).read("c"), first.collect())
     unused = [folder.rpartition("-")[0] for folder in reopened.unused_folders()]
-    assert unused == [f"{tmp_path}/{name}" for name in ("a/00000001", "c/00000001", "c/00000002")]
+    replaced = [("a", 1), ("b", 1), ("b", 2), ("c", 1), ("c", 2)]
+    assert unused == [f"{tmp_path}/{name}/{version:08d}" for name, version in replaced]
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
@@ -64,39 +64,43 @@ def test_a_store_refuses_a_stale_writer_other_columns_and_unknown_names(spark, t
         Store(spark, tmp_path, version=2)
 
 
-def test_an_upsert_reads_and_writes_only_the_buckets_of_its_keys(spark, tmp_path):
-    stored = [(number << RUN_BITS, 0) for number in range(20)]
-    batch = [(3 << RUN_BITS, 1), (50 << RUN_BITS, 1)]
-    store = Store(spark, tmp_path).commit({"t": Upsert(pairs(spark, *stored), ["key"])})
-    before = set(store.read("t").inputFiles())
-    needed = set(store.read_matching("t", "key", pairs(spark, *batch)).inputFiles())
-    assert len(needed) <= 2 and len(before) > 12
-
-    # The other buckets are corrupted on purpose for a moment, so that reading one would fail.
-    paths = [Path(urlparse(name).path) for name in before - needed]
-    contents = [path.read_bytes() for path in paths]
-    for path in paths:
-        path.write_bytes(b"not parquet")
-    store.commit({"t": Upsert(pairs(spark, *batch), ["key"])})
-    for path, content in zip(paths, contents):
-        path.write_bytes(content)
-
-    merged = store.read("t")
-    assert_same_rows(merged, (dict(stored) | dict(batch)).items())
-    assert len(set(merged.inputFiles()) - before) <= 2
-    assert len(store.unused_folders()) == len(needed)
-    assert "Join" not in plan_of(merged) and "Exchange" not in plan_of(merged)
-
-
-def test_many_commits_to_keyed_tables(spark, tmp_path):
-    for number in range(6):
-        rows = pairs(spark, (number % 4, number))
-        changes = {"log": Append(rows, "key"), "last": Upsert(rows, ["key"])}
-        store = Store(spark, tmp_path).commit(changes)
-    assert store.version == 6
-    assert_same_rows(store.read("log"), [(number % 4, number) for number in range(6)])
-    assert_same_rows(store.read_matching("log", "key", rows), [(1, 1), (1, 5)])
-    assert_same_rows(store.read("last"), [(0, 4), (1, 5), (2, 2), (3, 3)])
+def layers_of(rows):
+    return {name.rpartition("/")[0] for name in rows.inputFiles()}
+
+
+@pytest.mark.parametrize("history", [5_000, 50_000])
+def test_scattered_corrections_cost_the_same_after_any_history(spark, tmp_path, history):
+    purchases = spark.range(history).selectExpr("id AS row_id", "0 AS amount")
+    feed = spark.range(100).selectExpr(
+        f"id * {history // 100} AS row_id", "1 AS amount", "0 AS received_at", "id AS message_id"
+    )
+    store = Store(spark, tmp_path)
+    merge_feed(purchases, feed.limit(0), store)
+    work = work_of(spark, lambda: merge_feed(purchases, feed, store))
+    assert (work.read, work.written, work.shuffled) == (100, 100, 100)
+    expected = [(0, history - 100), (1, 100)]
+    assert_same_rows(store.read("purchases").groupBy("amount").count(), expected)
+
+    compacted = store.compact("purchases").read("purchases")
+    assert_same_rows(compacted.groupBy("amount").count(), expected)
+    assert "Join" not in plan_of(compacted) and "Exchange" not in plan_of(compacted)
+
+
+def test_many_commits_keep_versions_and_deletions_in_few_layers(any_scale_spark, tmp_path):
+    draw, log, newest = random.Random(0), [], {}
+    for size in (200, 30, 5, 1, 1, 1, 3, 40):
+        batch = [(key, draw.randrange(9)) for key in draw.sample(range(max(size, 8)), size)]
+        log += batch
+        newest |= {key: max(value, newest.get(key, 0)) for key, value in batch}
+        rows = pairs(any_scale_spark, *batch)
+        upsert = Upsert(rows, ["key"], version=["value"], delete_if="value % 2 = 1")
+        store = Store(any_scale_spark, tmp_path).commit({"log": Append(rows), "last": upsert})
+        assert_same_rows(store.read("last"), [row for row in newest.items() if row[1] % 2 == 0])
+        assert max(len(layers_of(store.read(name))) for name in store.names) <= 4
+    assert_same_rows(store.read("log"), log)
+    assert (store.version, len(layers_of(store.read("last")))) == (8, 1)
+    with pytest.raises(ValueError, match="only upserts like its first"):
+        store.commit({"last": Append(rows)})
 
 
 def test_a_quoted_line_break_stays_inside_its_record(spark, tmp_path):

@@ -13,10 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.metrics import work_of
 from tillmine.runtime.files import SharedFiles
 from tillmine.sources.store import Store
 from tillmine.sources.tables import stream_table
 from tillmine.streaming.corrections import ReturnRates
+from tillmine.streaming.job import STATE_SETTINGS
 
 STREAMED_TABLES = {
     "stream_upload_load": "csv_uploads",
@@ -76,6 +78,62 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch
         assert_same_rows(Store(spark, inbox.output).read("purchases"), accepted)
 
 
+def messages(ids, day: int, item: str = "Hat", rating: float = 4.5) -> pa.Table:
+    """Made-up rows that serve as purchases, as feed messages and as receipt lines."""
+    ids = np.asarray(ids)
+    keys = dict.fromkeys(["row_id", "customer_id", "transaction_id"], ids)
+    values = {
+        "received_at": awkward_tables.START + timedelta(days=day),
+        **{"item": item, "amount": 20.0, "purchase_date": "1-2-2026", "rating": rating},
+        **{"payment_method": "Cash", "will_return": day % 2},
+    }
+    columns = {name: pa.repeat(value, len(ids)) for name, value in values.items()}
+    return pa.table({"message_id": (day << 32) + np.arange(len(ids)), **keys, **columns})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [f"stream_{n}" for n in ("customer_baskets", "pair_rules", "return_rates", "monthly_reviews")],
+)
+def test_a_batch_of_scattered_keys_costs_the_same_at_ten_times_the_history(spark, tmp_path, name):
+    def work_after(history):
+        others = {**awkward_tables.build(), "purchases": messages(range(history), 0, "Belt")}
+        del others[STREAMED_TABLES[name]]
+        inbox = Inbox(tmp_path / str(history), STREAMED_TABLES[name], others)
+        inbox.deliver(messages(range(history), 0))
+        inbox.deliver(messages(range(1, history, 2), 1, "Jeans"))
+        inbox.run(spark, name)
+        inbox.deliver(messages(range(0, history, history // 100), 3, "Jeans", 2.0))
+        work = work_of(spark, lambda: inbox.run(spark, name))
+        assert_same_rows(inbox.run(spark, name), run_sql(inbox.data_dir, STATEMENTS[name])[1])
+        saved = Path(inbox.output, "_progress", "state").rglob("2.changelog")
+        return work.read, work.written, work.shuffled, sum(file.stat().st_size for file in saved)
+
+    short, long = work_after(15_000), work_after(150_000)
+    assert 0 < min(short) and max(short[:3]) < 5_000
+    assert long == pytest.approx(short, rel=0.2)
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
+
+
+def test_the_messages_of_a_hot_row_are_thinned_before_the_shuffle(spark, tmp_path):
+    inbox = Inbox(tmp_path, "purchase_feed", {})
+    inbox.deliver(messages([7] * 50_000, 1))
+    assert work_of(spark, lambda: inbox.run(spark, "stream_return_rates")).shuffled < 20
+
+
+def test_a_withdrawn_row_leaves_no_trace(spark, tmp_path):
+    categories = {"item_categories": awkward_tables.build()["item_categories"]}
+    inbox = Inbox(tmp_path, "purchase_feed", categories)
+    for batch in (messages([1], 0, "Jeans", 1e300), messages([1, 2], 1, "Dress", 0.1)):
+        inbox.deliver(batch)
+        rates, months = (
+            QUERIES[name](spark, inbox.data_dir, f"{inbox.output}/{name}").collect()
+            for name in ("stream_return_rates", "stream_monthly_reviews")
+        )
+    assert sorted(rates) == [("item", "Dress", 2, 2, 1), ("payment_method", "Cash", 2, 2, 1)]
+    assert [row[1:] for row in months] == [("Clothing", 2, 0, 0, 0.1)]
+
+
 def test_pair_rules_stay_exact_when_rare_items_become_popular(spark, tmp_path):
     inbox = Inbox(tmp_path, "basket_lines", {})
     common = [(receipt, item) for receipt in range(1, 600) for item in ("Hat", "Scarf")]

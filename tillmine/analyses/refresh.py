@@ -12,7 +12,7 @@ from tillmine.analyses.features import Categories, category_table, repair_amount
 from tillmine.analyses.runner import ANALYSES, Analysis, analyse_together
 from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import local_table
-from tillmine.sources.feed import merge_feed
+from tillmine.sources.feed import apply_feed
 from tillmine.sources.store import Store
 
 # Segments are refined rather than found anew, so that they mean the same before and after.
@@ -48,7 +48,7 @@ def refresh_analyses(
         return headline(name, Report(report.rows_used, {t: stored.read(t) for t in report.tables}))
 
     def analyse_new() -> tuple[int, dict[str, Headline]]:
-        merged = merge_feed(purchases, feed, Store(spark, f"{output}/merged"))
+        merged = apply_feed(purchases, feed, Store(spark, f"{output}/merged"))
         repaired = Store(spark, f"{output}/repaired").commit({"purchases": repair_amounts(merged)})
         return analyse_together(repaired.read("purchases"), COMPARED, store, categories=lookup)
 

@@ -128,6 +128,12 @@ def stable_sum(term: Column) -> Column:
     return (F.sum(whole.cast("long")) + F.sum(rest.cast("long")) / fine) / coarse
 
 
+def binary_unit(column: ColumnOrName) -> Column:
+    """A power of two of which a finite double is a whole multiple, and less than 2 ** 56 times."""
+    exponent = F.zeroifnull(F.floor(F.log2(F.abs(column))))
+    return F.pow(2.0, F.greatest(exponent - 54, F.lit(-1074)))
+
+
 def digamma(column: ColumnOrName) -> Column:
     """The digamma function of a positive number, to about nine decimals.
 

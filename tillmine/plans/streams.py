@@ -29,7 +29,7 @@ def stream_customer_baskets(
 ) -> DataFrame:
     """Add the feed's items to the customers' baskets."""
     store = Store.for_run(spark, "basket-stream", output)
-    job = CustomerBaskets(store, read_table(spark, data_dir, "purchases"))
+    job = CustomerBaskets(store, stream_table(spark, data_dir, "purchases"))
     return job.catch_up(stream_table(spark, data_dir, "purchase_feed")).read("baskets")
 
 

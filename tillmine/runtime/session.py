@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,8 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
 }
 
+_settings_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,3 +45,17 @@ def build_session(
     if master and master.startswith("local"):
         builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the user has not chosen."""
+    with _settings_lock:
+        unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unchosen:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)

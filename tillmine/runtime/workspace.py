@@ -54,7 +54,7 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
     Use it for tables that are as long as the input. For aggregates a checkpoint starts quicker.
     """
-    return _written(frame, new_run_folder(frame.sparkSession, "scratch"))
+    return written(frame, new_run_folder(frame.sparkSession, "scratch"))
 
 
 @contextmanager
@@ -62,12 +62,13 @@ def scratch_space(spark: SparkSession) -> Iterator[TableKeeper]:
     """Provide a `scratch_table` whose tables lie in a new folder that goes when the block ends."""
     folder = new_run_folder(spark, "scratch")
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame: written(frame, f"{folder}/{uuid.uuid4().hex}")
     finally:
         files = SharedFiles(spark, folder)
         files.system.delete(files.root, True)
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as Parquet to a new folder, and read it from there."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

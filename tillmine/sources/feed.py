@@ -6,12 +6,11 @@ the latest `received_at`, then the highest `message_id`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.operators.columns import require_columns, union_all
+from tillmine.operators.columns import require_columns
 from tillmine.operators.ordering import top_k
-from tillmine.runtime.sizing import measure
 from tillmine.sources.store import Store, Upsert
 
 VERSION = ("received_at", "message_id")
@@ -22,60 +21,34 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-def unseen_messages(feed: DataFrame, store: Store, ledger: str) -> DataFrame:
-    """The distinct messages whose `message_id` the stored table `ledger` does not have yet."""
-    messages = distinct_messages(feed)
-    if not store.has(ledger):
-        return messages
-    arrived = measure(messages)
-    seen = store.read_matching(ledger, "message_id", arrived).select("message_id")
-    return arrived.frame.join(seen, "message_id", "anti")
-
-
 def newest_messages(feed: DataFrame) -> DataFrame:
     """The message that counts for each `row_id`."""
     require_columns(feed, ["row_id", *VERSION], "purchase feed")
     return top_k(feed, 1, "_place", [F.desc(name) for name in VERSION], ["row_id"]).drop("_place")
 
 
-def superseding_messages(feed: DataFrame, store: Store, table: str) -> DataFrame:
-    """Each row's newest message, if it is newer than the row in the stored `table`.
-
-    Adds `previous`, the stored row that the message replaces, or null if there is none.
-    """
-    newest = newest_messages(feed)
-    if not store.has(table):
-        return newest.withColumn("previous", F.lit(None).cast(newest.schema))
-    arrived = measure(newest)
-    stored = store.read_matching(table, "row_id", arrived)
-    paired = arrived.frame.join(
-        stored.select("row_id", F.struct("*").alias("previous")), "row_id", "left"
-    )
-    # A row that no message has changed yet has a null version, which sorts before any other.
-    stored_version = F.struct(*(F.col("previous")[name].alias(name) for name in VERSION))
-    return paired.where(F.struct(*VERSION) > stored_version).select(*feed.columns, "previous")
-
-
-def merge_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
+def apply_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Upsert the feed into the store's copy of `purchases`, and return the copy.
 
-    The first call writes the copy with the feed already in it; later calls rewrite only the
-    buckets of changed rows. Each row keeps the version of its last message, so applying old
-    messages again changes nothing. `change_kind` says whether a row is `kept`, `updated` or
-    `inserted`, relative to `purchases`.
+    Only the first call reads `purchases`, to make the copy. After that a call reads and writes
+    just the feed's own rows, however scattered they are. Each stored row keeps the version of its
+    message, so applying old messages again changes nothing.
     """
+    require_columns(purchases, ["row_id"], "feed merge")
+    require_columns(feed, purchases.columns, "feed merge")
+    newest = newest_messages(feed).select(*purchases.columns, *VERSION)
+    if not store.has("purchases"):
+        unversioned = {name: F.lit(None).cast(feed.schema[name].dataType) for name in VERSION}
+        store.commit({"purchases": Upsert(purchases.withColumns(unversioned), ["row_id"], VERSION)})
+    store.commit({"purchases": Upsert(newest, ["row_id"], VERSION)})
+    return store.read("purchases").drop(*VERSION)
 
-    def marked(messages: DataFrame, was_loaded: Column) -> DataFrame:
-        kind = F.when(was_loaded, "updated").otherwise("inserted")
-        return messages.select(*purchases.columns, kind.alias("change_kind"), *VERSION)
 
-    if store.has("purchases"):
-        was_loaded = F.col("previous.change_kind").isin("kept", "updated")
-        rows = marked(superseding_messages(feed, store, "purchases"), was_loaded)
-    else:
-        newest = measure(newest_messages(feed))
-        keys = newest.select("row_id").join_side
-        known = purchases.join(keys, "row_id", "semi").select("row_id", F.lit(True).alias("known"))
-        kept = purchases.join(keys, "row_id", "anti").withColumn("change_kind", F.lit("kept"))
-        rows = union_all([marked(newest.frame.join(known, "row_id", "left"), F.col("known")), kept])
-    return store.commit({"purchases": Upsert(rows, ["row_id"])}).read("purchases").drop(*VERSION)
+def merge_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
+    """`apply_feed`, with a `change_kind`: `kept`, `updated` or `inserted` against `purchases`."""
+    apply_feed(purchases, feed, store)
+    merged, is_kept = store.read("purchases"), F.col("message_id").isNull()
+    loaded = purchases.select("row_id", F.lit("updated").alias("change_kind"))
+    changed = merged.where(~is_kept).join(loaded.hint("merge"), "row_id", "left")
+    kept = merged.where(is_kept).withColumn("change_kind", F.lit("kept"))
+    return kept.unionByName(changed.fillna({"change_kind": "inserted"})).drop(*VERSION)

@@ -6,8 +6,9 @@ table. A job that stops earlier has changed nothing that a reader can see, and a
 nothing. Nothing is overwritten or deleted, so earlier versions stay readable. A store takes one
 writer at a time.
 
-A table with a key is partitioned into buckets of that key. A lookup reads only the buckets of the
-wanted keys, an upsert rewrites only those, and reading a table is always a plain scan.
+An append or upsert writes just its own rows, as a new layer of the table, and reads nothing; a
+reader lets newer rows hide older ones. Layers are merged once they are of similar size, so a table
+has few of them and a row is rewritten only a few times in its life.
 """
 
 from __future__ import annotations
@@ -16,77 +17,91 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillmine.operators.columns import union_all
+from tillmine.operators.ordering import top_k
 from tillmine.runtime.files import SharedFiles
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import Measured, measure
-from tillmine.runtime.workspace import new_run_folder
+from tillmine.runtime.sizing import Measured, measure_with
+from tillmine.runtime.workspace import new_run_folder, written
 
-# How many buckets a new keyed table gets; by default eight per shuffle partition.
-BUCKETS_SETTING = "spark.tillmine.storeBuckets"
-# 2 ** RUN_BITS consecutive ids share a bucket, so that a batch of recent ids touches few.
-RUN_BITS = 16
-BUCKET = "key_bucket"
+# A layer is merged with all newer ones once they have this share of its rows.
+MERGE_SHARE = 0.25
+# Appended layers of this size gain nothing from being merged.
+FULL_LAYER_BYTES = 1 << 30
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table; give a `key` if they will be looked up by it."""
+    """Add rows to a table."""
 
     rows: DataFrame
-    key: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows with distinct keys to a table, replacing the stored rows that have those keys.
+    """Add rows with distinct, non-null keys, in place of the stored rows that have those keys.
 
-    The first of the keys decides the bucket; a table stored without that key is rewritten once.
+    With `version` columns, a row replaces only one whose version is not higher; null is the lowest.
+    A key whose current row meets the SQL condition `delete_if` has no row in the table.
     """
 
     rows: DataFrame
     keys: Sequence[str]
+    version: Sequence[str] = ()
+    delete_if: str | None = None
 
 
 # A plain DataFrame replaces the whole table.
 Change = DataFrame | Append | Upsert
 
 
+class _Layer(NamedTuple):
+    folder: str
+    n_rows: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class _Table:
-    """A table's schema, its key, and its folders with the bucket that each one holds."""
+    """A table's schema, its layers from the oldest on, and the rules of its upserts."""
 
     schema: dict
-    folders: dict[str, int] = field(default_factory=dict)
-    key: str | None = None
-    n_buckets: int = 1
+    layers: list[_Layer] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    version: list[str] = field(default_factory=list)
+    delete_if: str | None = None
+
+    @classmethod
+    def load(cls, listed: dict) -> _Table:
+        if "layers" not in listed:
+            raise ValueError("This store has an earlier format; write its tables to a new one")
+        return cls(**{**listed, "layers": [_Layer(*layer) for layer in listed["layers"]]})
 
     @property
     def struct(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)
 
-    def bucket(self) -> Column:
-        key_type = self.struct[self.key].dataType
-        key = F.col(self.key).cast(key_type)
-        if isinstance(key_type, T.DateType):
-            key = F.year(key)
-        elif isinstance(key_type, T.IntegralType):
-            key = F.shiftright(key, RUN_BITS)
-        return F.pmod(F.xxhash64(key), self.n_buckets)
-
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders that may hold the keys of `rows`."""
-        buckets = {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
-        return [folder for folder, bucket in self.folders.items() if bucket in buckets]
+    def first_to_merge(self) -> int | None:
+        """The oldest layer that is due to be merged with all newer ones."""
+        first, n_newer = None, 0
+        for number, layer in reversed(list(enumerate(self.layers))):
+            if not self.keys and layer.n_bytes >= FULL_LAYER_BYTES:
+                break
+            if n_newer >= MERGE_SHARE * layer.n_rows:
+                first = number
+            n_newer += layer.n_rows
+        return first
 
 
 class Store:
@@ -101,7 +116,7 @@ class Store:
             raise ValueError(f"{self.path} has no version {version}")
         listed = json.loads(self._files.read(_commit_file(self.version))) if self.version else {}
         self.last_batch_id: int = listed.get("last_batch_id", -1)
-        self._tables = {name: _Table(**table) for name, table in listed.get("tables", {}).items()}
+        self._tables = {name: _Table.load(t) for name, t in listed.get("tables", {}).items()}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, path: str | None = None) -> Store:
@@ -119,45 +134,34 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Later commits do not change the returned DataFrame."""
-        table = self._table(name)
-        return self._rows(table, table.folders)
-
-    def read_matching(self, name: str, key: str, wanted: DataFrame | Measured) -> DataFrame:
-        """The rows of a table whose `key` occurs in `wanted`.
-
-        Only the buckets of those keys are read, and shuffled only if the keys are too many to send.
-        """
-        table, keys = self._table(name), measure(wanted).select(key)
-        folders = table.folders_for(keys.frame) if key == table.key else table.folders
-        matching = self._rows(table, folders).join(keys.join_side, key, "semi")
-        return matching.select(*table.struct.names)
+        return self._rows(self._table(name))
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> Store:
         """Write all changes side by side, then publish them at once; other tables stay."""
         writes = (partial(self._apply, name, change) for name, change in changes.items())
-        tables = {**self._tables, **dict(zip(changes, run_together(self.spark, *writes)))}
+        return self._publish(dict(zip(changes, run_together(self.spark, *writes))), batch_id)
+
+    def compact(self, name: str) -> Store:
+        """Merge all layers of a table, so that the many reads of an analysis are plain scans."""
+        table = self._table(name)
+        return self._publish({name: self._merged(name, table, 0)}) if table.layers[1:] else self
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not read, for a retention job to clear."""
+        used = {layer.folder for table in self._tables.values() for layer in table.layers}
+        found = {f"{name}/{entry}" for name in self._tables for entry in self._files.list(name)}
+        return sorted(f"{self.path}/{folder}" for folder in found - used)
+
+    def _publish(self, changed: dict[str, _Table], batch_id: int | None = None) -> Store:
+        tables = {**self._tables, **changed}
         last_batch_id = self.last_batch_id if batch_id is None else batch_id
         listed = {name: asdict(table) for name, table in tables.items()}
         text = json.dumps({"last_batch_id": last_batch_id, "tables": listed})
         self._files.publish(_commit_file(self.version + 1), text)
         self.version, self.last_batch_id, self._tables = self.version + 1, last_batch_id, tables
-        log.info("Committed version %d of %s: %s", self.version, self.path, ", ".join(changes))
+        log.info("Committed version %d of %s: %s", self.version, self.path, ", ".join(changed))
         return self
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read, for a retention job to clear."""
-        used = {folder for table in self._tables.values() for folder in table.folders}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-
-        def unused_in(parent: str) -> Iterable[str]:
-            for entry in self._files.list(parent):
-                if (folder := f"{parent}/{entry}") in partly_used:
-                    yield from unused_in(folder)
-                elif folder not in used and not entry.startswith(("_", ".")):
-                    yield f"{self.path}/{folder}"
-
-        return sorted(folder for name in self._tables for folder in unused_in(name))
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last one is found without listing them all."""
 
@@ -174,48 +178,63 @@ class Store:
             raise ValueError(f"{self.path} has no table {name!r}; it has {self.names}")
         return self._tables[name]
 
-    def _rows(self, table: _Table, folders: Iterable[str]) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder in folders)
+    def _scan(self, table: _Table, *layers: _Layer) -> DataFrame:
+        paths = (f"{self.path}/{layer.folder}" for layer in layers)
         return self.spark.read.schema(table.struct).parquet(*paths)
 
+    def _rows(self, table: _Table, first: int = 0) -> DataFrame:
+        """The rows from layer `first` on; deletions stay while they have older rows to hide."""
+        layers = table.layers[first:]
+        read = self._newest if table.keys and len(layers) > 1 else self._scan
+        rows = read(table, *layers)
+        if first or not table.delete_if:
+            return rows
+        return rows.where(f"({table.delete_if}) IS NOT TRUE")
+
+    def _newest(self, table: _Table, oldest: _Layer, *newer: _Layer) -> DataFrame:
+        """Each key's row. The oldest layer is by far the largest, so it is only filtered."""
+        keys = Measured(
+            self._scan(table, *newer), sum(n.n_rows for n in newer), sum(n.n_bytes for n in newer)
+        ).select(*table.keys)
+        base = self._scan(table, oldest)
+        rivals = [self._scan(table, layer) for layer in newer]
+        if table.version:
+            versioned = base.dropna("all", subset=table.version)
+            rivals.insert(0, versioned.join(keys.join_side, table.keys, "semi"))
+        aged = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(rivals))
+        order = [F.desc(name) for name in (*table.version, "_layer")]
+        winners = top_k(union_all(aged), 1, "_place", order, table.keys)
+        unchanged = base.join(keys.join_side, table.keys, "anti")
+        return unchanged.unionByName(winners.drop("_layer", "_place")).select(*table.struct.names)
+
     def _apply(self, name: str, change: Change) -> _Table:
         """Write one change, and describe the table as it will be after the commit."""
         if isinstance(change, DataFrame):
             return self._extended(name, _Table(change.schema.jsonValue()), change)
-        key = change.keys[0] if isinstance(change, Upsert) else change.key
-        table = self._tables.get(name) or self._new_table(change.rows, key)
+        table = self._tables.get(name) or _Table(change.rows.schema.jsonValue())
         stored, given = table.struct.simpleString(), change.rows.schema.simpleString()
         if stored != given:
             raise ValueError(f"Table {name} holds {stored}, but was given {given}")
-        if key not in (None, table.key):
-            table = self._extended(name, self._new_table(change.rows, key), self.read(name))
-        if isinstance(change, Append) or not table.folders:
-            return self._extended(name, table, change.rows)
-
-        rows = measure(change.rows)
-        touched = set(table.folders_for(rows.frame))
-        keys = rows.select(*change.keys).join_side
-        unchanged = self._rows(table, touched).join(keys, list(change.keys), "anti")
-        others = {folder: table.folders[folder] for folder in table.folders.keys() - touched}
-        rewritten = rows.frame.unionByName(unchanged)
-        return self._extended(name, replace(table, folders=others), rewritten)
-
-    def _new_table(self, rows: DataFrame, key: str | None) -> _Table:
-        default = 8 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
-        return _Table(rows.schema.jsonValue(), {}, key, n_buckets if key else 1)
+        ruled = _Table(table.schema, table.layers)
+        if isinstance(change, Upsert):
+            rules = {"keys": list(change.keys), "version": list(change.version)}
+            ruled = replace(ruled, **rules, delete_if=change.delete_if)
+        if table.keys and ruled != table:
+            raise ValueError(f"Table {name} takes only upserts like its first, by {table.keys}")
+        table = self._extended(name, ruled, change.rows)
+        first = table.first_to_merge()
+        return table if first is None else self._merged(name, table, first)
+
+    def _merged(self, name: str, table: _Table, first: int) -> _Table:
+        older = replace(table, layers=table.layers[:first])
+        return self._extended(name, older, self._rows(table, first))
 
     def _extended(self, name: str, table: _Table, rows: DataFrame) -> _Table:
-        """Write rows to a new folder, and add it, or each bucket in it, to the table."""
+        """Write rows to a new folder and, if there are any, make it the table's newest layer."""
         folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        if table.key is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return replace(table, folders={**table.folders, folder: 0})
-        bucketed = rows.withColumn(BUCKET, table.bucket()).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
-        entries = (entry for entry in self._files.list(folder) if entry.startswith(BUCKET))
-        written = {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in entries}
-        return replace(table, folders={**table.folders, **written})
+        size, _ = measure_with(rows, keep=partial(written, path=f"{self.path}/{folder}"))
+        layer = _Layer(folder, size.n_rows, size.n_bytes)
+        return replace(table, layers=[*table.layers, layer]) if layer.n_rows else table
 
 
 def _commit_file(version: int) -> str:

@@ -18,7 +18,7 @@ from tillmine.functions.csv_text import (
     split_fields,
     split_records,
 )
-from tillmine.runtime.sizing import measure
+from tillmine.runtime.sizing import lookup_join
 from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.csv_pieces import cut_into_pieces
 from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, CsvColumn, check_records
@@ -118,8 +118,8 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
     Uploads that the load report already lists are skipped, so no file is loaded twice.
     """
     if store.has("load_report"):
-        loaded = store.read_matching("load_report", "upload_id", uploads.select("upload_id"))
-        uploads = uploads.join(measure(loaded.select("upload_id")).join_side, "upload_id", "anti")
+        loaded = store.read("load_report").select("upload_id")
+        uploads = lookup_join(uploads, loaded, ["upload_id"], "anti")
     is_data, reason = F.col("is_data"), F.col("reason")
     text_if_rejected = F.when(reason.isNotNull(), F.col("record"))
     records = check_uploads(uploads).drop("places")
@@ -134,7 +134,7 @@ def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
     return {
         "purchases": Append(accepted.select("upload_id", *(c.name for c in PURCHASE_COLUMNS))),
         "rejected": Append(rejected.select("upload_id", "record_no", "record", "reason")),
-        "load_report": Append(report, "upload_id"),
+        "load_report": Append(report),
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions.numbers import Share, exact, share_at_least
-from tillmine.operators.baskets import basket_lines, collect_baskets
+from tillmine.operators.baskets import basket_lines
 from tillmine.operators.cooccurrence import count_pairs_among
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.jobs import run_together
@@ -16,54 +16,54 @@ from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
 from tillmine.runtime.workspace import checkpoint
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
+from tillmine.streaming.state import first_seen
+
+LINE = ("basket", "item")
 
 
 class CustomerBaskets(StreamJob):
-    """Keeps `baskets` current, starting from the baskets of `purchases`.
+    """Keeps `baskets` current, starting from the baskets of `purchases`, which is a stream too.
 
-    Every message adds its item, and a batch rewrites only the buckets of baskets that have grown.
-    `n_added` counts the items that a customer did not have in `purchases`.
+    The state holds every basket. A batch upserts only the baskets that it brings a line for, and a
+    line that the feed has had before stops short of that. `n_added` counts the items that a
+    customer does not have in `purchases`.
     """
 
+    output_mode = "update"
+
     def __init__(self, store: Store, purchases: DataFrame) -> None:
         super().__init__(store)
-        if not store.has("baskets"):
-            baskets = collect_baskets(basket_lines(purchases, "customer_id")).drop("n_rows")
-            known = baskets.withColumnRenamed("basket", "customer_id")
-            rows = known.withColumn("n_added", F.lit(0))
-            store.commit({"baskets": Upsert(rows, ["customer_id"])})
+        if not purchases.isStreaming:
+            raise ValueError("Read the purchases as a stream, so that they are loaded only once")
+        self.purchases = purchases
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return basket_lines(stream, "customer_id")
+        bought = basket_lines(self.purchases, "customer_id").withColumn("bought", F.col("item"))
+        arrived = first_seen(basket_lines(stream, "customer_id"), LINE)
+        lines = bought.unionByName(arrived, allowMissingColumns=True)
+        items = F.collect_set("item")
+        return lines.groupBy(F.col("basket").alias("customer_id")).agg(
+            F.sort_array(items).alias("basket_items"),
+            F.size(items).alias("n_items"),
+            (F.size(items) - F.size(F.collect_set("bought"))).alias("n_added"),
+        )
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        arrived = measure(
-            collect_baskets(batch).select(
-                F.col("basket").alias("customer_id"), F.col("basket_items").alias("arrived")
-            )
-        )
-        stored = self.store.read_matching("baskets", "customer_id", arrived)
-        held = F.coalesce("basket_items", F.array())
-        paired = arrived.frame.join(stored, "customer_id", "left")
-        grown = paired.withColumn("new", F.array_except("arrived", held)).where(F.size("new") > 0)
-        baskets = grown.select(
-            "customer_id",
-            F.sort_array(F.concat(held, "new")).alias("basket_items"),
-            (F.size(held) + F.size("new")).alias("n_items"),
-            (F.zeroifnull("n_added") + F.size("new")).alias("n_added"),
-        )
-        return {"baskets": Upsert(baskets, ["customer_id"])}
+        return {"baskets": Upsert(batch, ["customer_id"])}
 
 
 class PairRules(StreamJob):
     """Keeps the two-item `rules` of receipts current, however far apart their lines arrive.
 
-    Pairs are counted only among tracked items: those that had at least half the minimum support
-    when they were last chosen. A batch recounts just the receipts that it touches. Only when an
-    untracked item becomes frequent are the items chosen again and the stored lines recounted,
-    which keeps the rules exact (after Cheung et al. 1996).
+    The state tells a batch which of its lines are new and what else their receipts hold, and only
+    those receipts are recounted. Pairs are counted among tracked items: those that had at least
+    half the minimum support when they were last chosen. Only when an untracked item becomes
+    frequent are the items chosen again and the stored `lines` recounted, which keeps the rules
+    exact (after Cheung et al. 1996). That takes ever more new receipts as history grows.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, store: Store, min_support: Share = 0.01, min_confidence: Share = 0.2
     ) -> None:
@@ -72,16 +72,15 @@ class PairRules(StreamJob):
         self.min_confidence = min_confidence
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return basket_lines(stream)
+        lines = basket_lines(stream)
+        touched = lines.groupBy("basket").agg(F.collect_set("item").alias("item"))
+        held = touched.select("basket", F.explode("item"), F.lit(False))
+        return first_seen(lines, LINE).withColumn("is_new", F.lit(True)).union(held)
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         spark = batch.sparkSession
-        added = checkpoint(batch.distinct())
-        earlier = added.limit(0)
-        if self.store.has("lines"):
-            touched = added.select("basket").distinct()
-            earlier = checkpoint(self.store.read_matching("lines", "basket", touched))
-            added = checkpoint(added.join(earlier, ["basket", "item"], "anti"))
+        lines = checkpoint(batch.groupBy(*LINE).agg(F.bool_or("is_new").alias("is_new")))
+        added, earlier = (lines.where(part).select(*LINE) for part in ("is_new", "NOT is_new"))
         items, all_baskets = run_together(
             spark, lambda: self._item_counts(added), lambda: self._basket_count(earlier, added)
         )
@@ -101,7 +100,7 @@ class PairRules(StreamJob):
             pairs = _tracked_pairs(self.with_stored("lines", added), items)
         pairs = measure(pairs).frame
         return {
-            "lines": Append(added, "basket"),
+            "lines": Append(added),
             "item_counts": items.frame,
             "pair_counts": pairs,
             "totals": local_table(spark, [(all_baskets,)], "all_baskets bigint").frame,

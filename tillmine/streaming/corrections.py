@@ -1,100 +1,90 @@
-"""Rates over the purchase feed, in which a correction withdraws what its row counted before."""
+"""Rates over the purchase feed, in which a correction withdraws what its row counted before.
 
-from __future__ import annotations
+The state holds each row's newest version and the cell that it counts in. A newer message moves the
+row from one cell to another, and a streaming aggregation adds those moves up. Everything that is
+summed is a whole number, so a withdrawal leaves no trace and any order gives the same result.
+"""
 
-from abc import abstractmethod
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.analyses.features import Categories, with_category
-from tillmine.analyses.return_rates import LABEL, return_rates
+from tillmine.analyses.return_rates import LABEL
 from tillmine.functions.dates import calendar_day
-from tillmine.functions.numbers import rate
+from tillmine.functions.numbers import binary_unit, rate
 from tillmine.functions.retail import is_good_review
-from tillmine.operators.columns import all_known
-from tillmine.runtime.sizing import Measured, measure
-from tillmine.sources.feed import VERSION, superseding_messages
+from tillmine.operators.columns import all_known, drop_missing
+from tillmine.sources.feed import VERSION
 from tillmine.sources.store import Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
+from tillmine.streaming.state import newest_value_changes
 
 
-class CorrectedCounts(StreamJob):
-    """Counts purchases by `cell`, each row in the cell of its newest message.
-
-    `newest` remembers each row's version and cell. A newer message adds 1 to its own cell and
-    takes 1 from the old one, so a batch never recounts history. The counts are whole numbers, and
-    any order of arrival gives exactly the same ones.
-    """
-
-    result: str
-
-    @abstractmethod
-    def with_cell(self, messages: DataFrame) -> DataFrame:
-        """Add the struct `cell`; null for a message that counts nowhere."""
-
-    @abstractmethod
-    def report(self, counts: Measured) -> DataFrame:
-        """The table named `result`, from the count table of the cell's fields."""
-
-    def changes(self, batch: DataFrame) -> dict[str, Change]:
-        messages = self.with_cell(batch).select("row_id", *VERSION, "cell")
-        fresh = measure(superseding_messages(messages, self.store, "newest")).frame
-
-        def move(cell: str, by: int) -> Column:
-            return F.struct(F.col(cell).alias("cell"), F.lit(by).cast("long").alias("n"))
+def _moves(feed: DataFrame, is_usable: Column, *cell: str) -> DataFrame:
+    """`(*cell, n)`: how the number of purchases in each cell changes."""
+    placed = feed.withColumn("cell", F.when(is_usable, F.struct(*cell)))
+    return newest_value_changes(placed, "row_id", VERSION, "cell").select("cell.*", "n")
 
-        moves = fresh.select(F.inline(F.array(move("cell", 1), move("previous.cell", -1))))
-        terms = moves.where(F.col("cell").isNotNull()).select("cell.*", "n")
-        cells = self.with_stored("counts", terms).groupBy(*terms.drop("n").columns)
-        counts = measure(cells.agg(F.sum("n").alias("n")).where(F.col("n") > 0))
-        return {
-            "newest": Upsert(fresh.drop("previous"), ["row_id"]),
-            "counts": counts.frame,
-            self.result: self.report(counts),
-        }
 
+class ReturnRates(StreamJob):
+    """Keeps `rates` current: the return rate of every item and every payment method.
 
-class ReturnRates(CorrectedCounts):
-    """Keeps `rates` current: the return rate of every item and every payment method."""
+    A batch upserts only the rates that it changes, and deletes those that lose their last row.
+    """
 
-    result = "rates"
+    output_mode = "update"
     dimensions = ("item", "payment_method")
+    key = ("dimension", "dimension_value")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("row_id", *VERSION, *self.dimensions, "rating", "amount", LABEL)
+        is_usable = all_known(stream, ["rating", "amount"]) & F.col(LABEL).isin(0, 1)
+        moves = _moves(stream, is_usable, *self.dimensions, LABEL)
+        values = drop_missing(moves.unpivot([LABEL, "n"], self.dimensions, *self.key), self.key)
+        return values.groupBy(*self.key).agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col(LABEL)).alias("positives")
+        )
 
-    def with_cell(self, messages: DataFrame) -> DataFrame:
-        usable = all_known(messages, ["rating", "amount"]) & F.col(LABEL).isin(0, 1)
-        return messages.withColumn("cell", F.when(usable, F.struct(*self.dimensions, LABEL)))
+    def changes(self, batch: DataFrame) -> dict[str, Change]:
+        rates = batch.withColumn("return_rate", F.when(F.col("n") > 0, rate("positives", "n")))
+        return {"rates": Upsert(rates, self.key, delete_if="n = 0")}
 
-    def report(self, counts: Measured) -> DataFrame:
-        return return_rates(counts, self.dimensions).frame
 
+class MonthlyReviews(StreamJob):
+    """Keeps `months` current: reviews by category and by the month of the purchase.
 
-class MonthlyReviews(CorrectedCounts):
-    """Keeps `months` current: reviews by category and by the month of the purchase."""
+    Ratings are summed as whole multiples of their `binary_unit`. Those sums take a few rows per
+    month and category, so every batch stores the whole table.
+    """
 
-    result = "months"
+    output_mode = "complete"
+    key = ("month_start", "category")
 
     def __init__(self, store: Store, categories: Categories = None) -> None:
         super().__init__(store)
-        self.categories = None if categories is None else measure(categories)
+        self.categories = categories
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = F.trunc(calendar_day(stream, "purchase_date"), "month")
-        return stream.select("row_id", *VERSION, "item", "rating", month.alias("month_start"))
-
-    def with_cell(self, messages: DataFrame) -> DataFrame:
-        usable = all_known(messages, ["rating", "month_start"])
-        cell = F.when(usable, F.struct("month_start", "category", "rating"))
-        return with_category(messages, "category", self.categories).withColumn("cell", cell)
-
-    def report(self, counts: Measured) -> DataFrame:
-        n_reviews, n_high = F.sum("n"), F.sum(F.when(is_good_review(), F.col("n")).otherwise(0))
-        return counts.frame.groupBy("month_start", "category").agg(
-            n_reviews.alias("n_reviews"),
-            n_high.alias("n_high"),
-            rate(n_high, n_reviews).alias("high_rate"),
-            (F.sum(F.col("rating") * F.col("n")) / n_reviews).alias("avg_rating"),
+        feed = with_category(stream.withColumn("month_start", month), "category", self.categories)
+        moves = _moves(feed, all_known(feed, ["rating", "month_start"]), *self.key, "rating")
+        n, unit = F.col("n"), binary_unit("rating")
+        n_units = (F.col("rating") / unit).cast("long").cast("decimal(19,0)")
+        return moves.groupBy(*self.key, unit.alias("unit")).agg(
+            F.sum(n).alias("n"),
+            F.sum(F.when(is_good_review(), n).otherwise(0)).alias("n_high"),
+            F.sum(n * n_units).cast("double").alias("n_units"),
         )
+
+    def changes(self, batch: DataFrame) -> dict[str, Change]:
+        n_reviews, n_high = F.sum("n"), F.sum("n_high")
+        months = batch.where("n > 0").groupBy(*self.key)
+        return {
+            "months": months.agg(
+                n_reviews.alias("n_reviews"),
+                n_high.alias("n_high"),
+                rate(n_high, n_reviews).alias("high_rate"),
+                (F.sum(F.col("n_units") * F.col("unit")) / n_reviews).alias("avg_rating"),
+            )
+        }

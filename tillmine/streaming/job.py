@@ -2,7 +2,8 @@
 
 No job here sets a watermark, because a correction or a receipt line may come at any distance and
 must still count. State that grows with history, such as the message ids seen so far, is therefore
-kept in stored Parquet tables rather than in executor memory.
+kept in Spark's RocksDB state store: on the executors' disks, with only each batch's changes saved
+to the shared folder, from where any executor can rebuild it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmine.runtime.session import default_settings
 from tillmine.sources.store import Change, Store
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose effects are the tables of one store, which also holds its progress.
@@ -33,19 +42,21 @@ class StreamJob(ABC):
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        """What one batch of the prepared stream changes in the store."""
+        """What one batch of the prepared stream changes in the store; it must be read whole."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one until the present input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/_progress")
             .foreachBatch(self._commit)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> Store:
         """Process all input that has arrived so far, and return the store."""
@@ -62,5 +73,5 @@ class StreamJob(ABC):
         if batch_id > self.store.last_batch_id:
             self.store.commit(self.changes(batch), batch_id)
         else:
-            # Spark saves the state of a streaming aggregate only when its batch is read.
+            # Spark saves a batch's state only when the batch is read.
             batch.write.format("noop").mode("append").save()

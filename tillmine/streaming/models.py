@@ -10,9 +10,9 @@ from tillmine.analyses.features import Categories, purchase_features
 from tillmine.analyses.return_models import FEATURES, ReturnModel
 from tillmine.operators.columns import drop_missing
 from tillmine.runtime.sizing import measure
-from tillmine.sources.feed import unseen_messages
 from tillmine.sources.store import Append, Change, Store
 from tillmine.streaming.job import StreamJob
+from tillmine.streaming.state import first_seen
 
 
 class ReturnScores(StreamJob):
@@ -31,11 +31,10 @@ class ReturnScores(StreamJob):
             store.commit(self.model.tables())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("message_id", *FEATURES)
+        return first_seen(stream.select("message_id", *FEATURES), ["message_id"])
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        scores = self.model.score(batch, "message_id")
-        return {"scores": Append(unseen_messages(scores, self.store, "scores"), "message_id")}
+        return {"scores": Append(self.model.score(batch, "message_id"))}
 
 
 class InformationGain(StreamJob):

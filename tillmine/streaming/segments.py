@@ -18,9 +18,9 @@ from tillmine.operators.columns import drop_missing
 from tillmine.operators.kmeans import Centers, fit_kmeans
 from tillmine.operators.ordering import with_group_totals
 from tillmine.runtime.sizing import measure
-from tillmine.sources.feed import unseen_messages
-from tillmine.sources.store import Append, Change, Store, Upsert
+from tillmine.sources.store import Change, Store
 from tillmine.streaming.job import StreamJob
+from tillmine.streaming.state import first_seen
 
 # At each end of a batch's days, this share of the messages and at least so many may be wrong.
 DOUBTFUL_SHARE = 0.05
@@ -51,42 +51,33 @@ def _advance(as_of: date | None, pending_days: list[date], messages: DataFrame)
 
 
 def _dated_points(feed: DataFrame) -> DataFrame:
-    """The messages that have both features, with the UTC day on which they were received."""
+    """Each message that has both features, once, with the UTC day on which it was received."""
     day = calendar_day(feed, "received_at").alias("received_day")
-    return drop_missing(feed, FEATURES).select("message_id", day, *FEATURES)
+    points = drop_missing(feed, FEATURES).select("message_id", day, *FEATURES)
+    return first_seen(points, ["message_id"])
 
 
 class SegmentMix(StreamJob):
     """Keeps `days` current: how each day's messages spread over fixed segments.
 
-    A batch recounts only the days that it has messages for, however long ago they were.
+    A message counts in its own day, however long ago that was. The streaming aggregation has one
+    row per day and segment.
     """
 
+    output_mode = "complete"
+
     def __init__(self, store: Store, centers: Centers) -> None:
         super().__init__(store)
         self.centers = centers
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.centers.assign(_dated_points(stream)).drop(*FEATURES)
+        cells = self.centers.assign(_dated_points(stream)).groupBy("received_day", "cluster_id")
+        return cells.agg(F.count("*").alias("n"), F.sum("squared_distance").alias("inertia"))
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        fresh = measure(unseen_messages(batch, self.store, "counted"))
-        terms = fresh.frame.select(
-            "received_day",
-            "cluster_id",
-            F.lit(1).cast("long").alias("n"),
-            F.col("squared_distance").alias("inertia"),
-        )
-        if self.store.has("days"):
-            touched = self.store.read_matching("days", "received_day", fresh)
-            terms = terms.unionByName(touched.select(*terms.columns))
-        key = ("received_day", "cluster_id")
-        sums = terms.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("inertia").alias("inertia"))
-        days = with_group_totals(sums, {"n_day": "n"}, ["received_day"]).frame.select(
-            *key, "n", percent("n", "n_day").alias("share_pct"), "inertia"
-        )
-        counted = Append(fresh.frame.select("message_id"), "message_id")
-        return {"counted": counted, "days": Upsert(days, key)}
+        days = with_group_totals(batch, {"n_day": "n"}, ["received_day"]).frame
+        share = percent("n", "n_day").alias("share_pct")
+        return {"days": days.select("received_day", "cluster_id", "n", share, "inertia")}
 
 
 class SegmentLearning(StreamJob):
@@ -119,18 +110,17 @@ class SegmentLearning(StreamJob):
         return _dated_points(stream)
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        arrived = measure(unseen_messages(batch, self.store, "counted"))
+        arrived = measure(batch)
         if not arrived.n_rows:
             return {}
         fresh, segments = arrived.frame, self.store.read("segments")
         state = sorted(segments.collect())
-        counted = Append(fresh.select("message_id"), "message_id")
         if not state:
-            return {"counted": counted, "segments": self._first_segments(fresh)}
+            return {"segments": self._first_segments(fresh)}
         points = tuple(tuple(row[f"avg_{name}"] for name in FEATURES) for row in state)
         joined = Centers(FEATURES, tuple(state[0].scales), points).assign(fresh)
         clock = _advance(state[0].as_of, state[0].pending_days, fresh)
-        return {"counted": counted, "segments": self._moved(segments, joined, clock)}
+        return {"segments": self._moved(segments, joined, clock)}
 
     def _moved(self, segments: DataFrame, joined: DataFrame, clock: _Clock) -> DataFrame:
         """The segments at the new time, after the messages in `joined` have pulled on them."""
