@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from heapq import nsmallest
 from itertools import combinations
 
 import numpy as np
@@ -36,6 +37,32 @@ def pair_counts(baskets, min_shared):
     return {pair: n for pair, n in counts.items() if n >= min_shared}
 
 
+def companions(baskets, k, min_shared=2):
+    """`(item, rank, companion, shared baskets)` for the k best companions of every item."""
+    sizes, offers = Counter(item for basket in baskets for item in basket), defaultdict(list)
+    for pair, n in pair_counts(baskets, min_shared).items():
+        for item, other in (pair, pair[::-1]):
+            offers[item].append((-Fraction(n, sizes[other]), -n, other))
+    return [
+        (item, rank, other, -n)
+        for item in offers
+        for rank, (_, n, other) in enumerate(nsmallest(k, offers[item]), 1)
+    ]
+
+
+def groups(baskets, percent, min_shared=2):
+    """`(item, links, first item of its group, size of the group)` for every item."""
+    sizes = Counter(item for basket in baskets for item in basket)
+    together, n_links = {item: {item} for item in sizes}, Counter()
+    for (one, other), n in pair_counts(baskets, min_shared).items():
+        if 100 * n >= percent * max(sizes[one], sizes[other]):
+            n_links.update((one, other))
+            if other not in together[one]:
+                merged = together[one] | together[other]
+                together.update(dict.fromkeys(merged, merged))
+    return [(item, n_links[item], min(group), len(group)) for item, group in together.items()]
+
+
 def component_roots(links):
     """The smallest node that each node is connected to."""
     roots = {node: node for link in links for node in link}

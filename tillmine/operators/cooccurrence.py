@@ -6,47 +6,70 @@ things keep large baskets from deciding the cost:
 * Items that are in too few baskets to share enough of them are dropped first.
 * Items that are in exactly the same baskets are twins, and the first of them leads them all. The
   long tail that only a few wholesale receipts hold shrinks to a few leaders.
-* The largest baskets are held as one bit each in a mask per item, and count through an AND of two
-  masks. Two items that must share s baskets also meet outside the s - 1 largest of either, so
-  each item skips those (a prefix filter). A basket that dwarfs all others is never expanded.
-* What is left of a large basket is cut into tiles of bounded size that go to different tasks, and
-  counts are combined in the task that finds them.
+* The largest baskets are never expanded. Each is a bit in its items' masks, and `mask_search`
+  finds the items that share enough of them by bounds on whole ranges of masks. It returns only an
+  item's best companions, or its number of links and one of them, so no pair is shuffled.
+* The other baskets are expanded, in tiles of bounded size if need be, and counts are combined in
+  the task that finds them. The masks then add the rest of such a pair's count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.functions.numbers import Share, exact, fraction_key, share_at_least, single_bit
+from tillmine.functions.numbers import Share, exact, fraction_key, quotient, wide
 from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.components import connected_components
-from tillmine.operators.counting import count_rows
+from tillmine.operators.mask_search import LINKS, PAIRS, Cell
 from tillmine.operators.ordering import top_k, with_group_aggregates, with_group_totals, with_rank
 from tillmine.operators.rules import rule_measures
+from tillmine.operators.tiles import split_into_cells
 from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
 from tillmine.runtime.workspace import scratch_table
 
 # A basket with more items than this is large; each side of a tile has about this many.
 TILE_ITEMS = 64
-MASK_BITS = 63
+# So many of the large baskets get a bit, which bounds the size of an item's row.
+MASK_BITS = 4096
+# Each side of a cell of masks has about so many items; one weighs 1 more for every `ITEM_BITS`.
+CELL_ITEMS = 1 << 15
+ITEM_BITS = 64
 
 
 @dataclass(frozen=True)
 class Cooccurrence:
-    """Shared-basket counts.
+    """The pairs of items that share as many baskets as each of the two has `needed`.
 
-    `pairs` has `(item, n_item, other, n_other, n_baskets)`, each unordered pair once, and `items`
-    has `(item, n_item, leader, n_twins)` for every item. Where twins are merged, `pairs` lists only
-    leaders; twins share all their baskets, and an item counts among its own twins.
+    `items` has `(item, n_item, needed, leader, n_twins)` for every item. Where twins are merged,
+    only leaders are paired; twins share all their baskets, and an item counts among its own twins.
+
+    `expanded` has the pairs that meet in a basket without a bit, in both orders, with their whole
+    count `n_baskets` and whether the bits alone suffice (`in_masks`). `search` finds all pairs for
+    which they do, but counts only the bits.
     """
 
-    pairs: DataFrame
+    expanded: DataFrame
     items: Measured
     all_baskets: int
+    _cells: DataFrame
+
+    @property
+    def pairs(self) -> DataFrame:
+        """`(item, n_item, other, n_other, n_baskets)` for all pairs, each once."""
+        found = self.search(Cell.all_pairs, PAIRS)
+        both = found.union(self.expanded.select(*found.columns))
+        return _whole_counts(both.where("item < other"))
+
+    def search(self, question: Callable[[Cell], pa.Table], schema: str) -> DataFrame:
+        """Put a question to every cell of masks; an ordered pair belongs to just one of them."""
+        cells = self._cells.groupBy("block", "cell")
+        return cells.applyInArrow(lambda table: question(Cell(table)), schema)
 
 
 def count_cooccurrence(
@@ -56,35 +79,54 @@ def count_cooccurrence(
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, but is {min_shared}")
     distinct = scratch_table(lines.select("basket", "item").distinct())
-    sizes = count_rows(distinct, "basket")
-    tagged = lookup_join(distinct, _large_baskets(sizes), ["basket"])
-    tagged = tagged.fillna({"n_blocks": 1, "bit": 0})
-    items = _items(tagged, merge_twins)
-
-    leaders = items.where((F.col("n_item") >= min_shared) & (F.col("item") == F.col("leader")))
-    common = leaders.select("item", "n_item", "mask", "id")
-    from_here = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1)) + 1
-    in_prefix = (from_here >= min_shared) & share_at_least(from_here, "n_item", min_share)
-    needed = lookup_join(tagged, common, ["item"], "inner").where((F.col("bit") == 0) | in_prefix)
-    others = common.frame.toDF("other", "n_other", "other_mask", "other_id")
-    named = lookup_join(_count_in_tiles(needed, min_share), common, ["id"], "inner")
-    named = lookup_join(named, common.derive(others), ["other_id"], "inner")
-    shared = F.col("n_unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    pairs = named.select("item", "n_item", "other", "n_other", shared.alias("n_baskets"))
-    strong = share_at_least("n_baskets", F.greatest("n_item", "n_other"), min_share)
-    return Cooccurrence(
-        pairs.where((F.col("n_baskets") >= min_shared) & strong),
-        items.select("item", "n_item", "leader", "n_twins"),
-        sizes.n_rows,
+    min_hash = F.min(F.xxhash64("item")).alias("min_hash")
+    sizes = measure(distinct.groupBy("basket").agg(F.count("*").alias("n"), min_hash))
+    tagged = lookup_join(distinct, _large_baskets(sizes), ["basket"]).fillna({"n_tiles": 1})
+    share = exact(min_share)
+    by_share = quotient(wide("n_item") * share.numerator + share.denominator - 1, share.denominator)
+    items = _items(tagged, merge_twins).with_columns(needed=F.greatest(by_share, F.lit(min_shared)))
+
+    leaders = items.where("n_item >= needed AND item = leader")
+    unmasked = tagged.where(F.col("bit").isNull())
+    counts = _count_in_tiles(
+        lookup_join(unmasked, leaders.select("item", "id", "n_item", "needed"), ["item"], "inner")
+    )
+    described = items.select("item", "n_item", "needed", "leader", "n_twins")
+    return Cooccurrence(_completed(counts, leaders), described, sizes.n_rows, _cells(leaders.frame))
+
+
+def _large_baskets(sizes: Measured) -> Measured:
+    """`(basket, n_tiles, bit, block)`; only the largest baskets have a bit and a block.
+
+    Baskets with the same least item hash, which is likely if they overlap much, form a block. Bits
+    are numbered block by block, those with many and small baskets first, and a block is named after
+    its first bit.
+    """
+    large = measure(sizes.frame.where(F.col("n") > TILE_ITEMS))
+    ranked = with_rank(large, "place", [F.desc("n"), "basket"])
+    flagged = ranked.with_columns(has_bit=F.col("place") <= MASK_BITS)
+    block = ["has_bit", "min_hash"]
+    sized = with_group_aggregates(flagged, {"widest": F.max("n"), "size": F.count("*")}, block)
+    order = [F.desc("has_bit"), F.col("widest") / F.col("size"), "min_hash", "place"]
+    numbered = with_rank(sized, "bit", order)
+    named = with_group_aggregates(numbered, {"block": F.min("bit")}, block)
+    return named.select(
+        "basket",
+        F.ceil(F.col("n") / TILE_ITEMS).cast("int").alias("n_tiles"),
+        *(F.when(F.col("has_bit"), F.col(name)).alias(name) for name in ("bit", "block")),
     )
 
 
 def _items(lines: DataFrame, merge_twins: bool) -> Measured:
-    """`(item, n_item, mask, id, leader, n_twins)`; a 128-bit hash stands for a set of baskets."""
+    """`(item, n_item, bits, blocks, id, leader, n_twins)`, with the block of each sorted bit.
+
+    A 128-bit hash stands for a set of baskets.
+    """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
-    items = lines.groupBy("item").agg(
-        F.count("*").alias("n_item"), F.bit_or("bit").alias("mask"), F.struct(*halves).alias("set")
-    )
+    items = lines.groupBy("item").agg(F.count("*").alias("n_item"), F.struct(*halves).alias("set"))
+    lists = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("bit", "block"))
+    masks = lines.where(F.col("bit").isNotNull()).groupBy("item").agg(*lists)
+    items = items.join(masks.hint("merge"), "item", "left")
     items = items.withColumn("id", F.monotonically_increasing_id())
     if not merge_twins:
         return measure(items.withColumns({"leader": F.col("item"), "n_twins": F.lit(1)}))
@@ -92,58 +134,80 @@ def _items(lines: DataFrame, merge_twins: bool) -> Measured:
     return measure(with_group_aggregates(items, twins, ["n_item", "set"]).frame)
 
 
-def _large_baskets(sizes: Measured) -> Measured:
-    """`(basket, n_blocks, bit)`; the largest basket has the lowest bit, and 0 means no bit."""
-    large = measure(sizes.frame.where(F.col("n") > TILE_ITEMS))
-    ranked = with_rank(large, "place", [F.desc("n"), "basket"], start=0)
-    return ranked.derive(
-        ranked.frame.select(
-            "basket",
-            F.ceil(F.col("n") / TILE_ITEMS).cast("int").alias("n_blocks"),
-            F.when(F.col("place") < MASK_BITS, single_bit("place")).otherwise(0).alias("bit"),
-        )
+def _cells(items: DataFrame) -> DataFrame:
+    """Deal the masks out to the cells of their blocks, as left and as right rows.
+
+    Two items that share s bits meet before the last s - 1 of either (a prefix filter). So an item
+    skips the blocks of those, and a basket that dwarfs all others gathers no items at all.
+    """
+    n_bits = F.size("bits")
+    prefix = F.array_distinct(F.slice("blocks", 1, (n_bits - F.col("needed") + 1).cast("int")))
+    joining = items.where(n_bits >= F.col("needed")).withColumn("joined", prefix)
+    from_here = F.slice("bits", F.array_position("blocks", F.col("block")).cast("int"), n_bits)
+    members = joining.select("*", F.posexplode("joined").alias("place", "block")).select(
+        *("block", "item", "n_item", "n_twins", "needed"),
+        from_here.alias("bits"),
+        F.slice("joined", 1, F.col("place")).alias("earlier_blocks"),
+        F.explode(F.lit([True, False])).alias("is_left"),
     )
+    load = (1 + (n_bits + F.size("earlier_blocks")) / ITEM_BITS) / CELL_ITEMS
+    return split_into_cells(members, ["block"], F.col("is_left"), F.xxhash64("item"), load)
 
 
-def _count_in_tiles(lines: DataFrame, min_share: Share) -> DataFrame:
-    """`(id, other_id, n_unmasked)` for items that meet; baskets with a bit add 0 to the count.
+def _count_in_tiles(lines: DataFrame) -> DataFrame:
+    """`(id, other_id, n_unmasked)` for the items that meet in the lines.
 
-    A basket's items are hashed into its blocks, and a tile holds one block or two. An ordinary
-    basket is a single tile. Items too unequal in popularity to reach `min_share` are not counted.
+    A basket's items are hashed into its tiles, and a task takes one tile or two. An ordinary basket
+    is a single tile. An item is not counted with one that has fewer baskets than it needs.
     """
-    block, partner = F.col("block"), F.col("partner")
+    own, partner = F.col("own"), F.col("partner")
     placed = lines.select(
         "basket",
-        F.struct("id", "n_item").alias("entry"),
-        (F.col("bit") == 0).cast("long").alias("weight"),
-        F.pmod(F.hash("id"), "n_blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
+        F.struct("id", "n_item", "needed").alias("entry"),
+        F.pmod(F.hash("id"), "n_tiles").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("partner"),
     )
-    sides = {"low": F.least(block, partner), "high": F.greatest(block, partner)}
-    tile = ("basket", "weight", *sides)
-    gathered = placed.withColumns(sides).repartition(*tile).groupBy(*tile)
+    sides = {"low": F.least(own, partner), "high": F.greatest(own, partner)}
+    gathered = placed.withColumns(sides).repartition("basket", *sides).groupBy("basket", *sides)
     tiles = gathered.agg(
-        F.collect_list(F.when(block <= partner, F.col("entry"))).alias("rows"),
-        F.collect_list(F.when(block >= partner, F.col("entry"))).alias("columns"),
+        F.collect_list(F.when(own <= partner, F.col("entry"))).alias("rows"),
+        F.collect_list(F.when(own >= partner, F.col("entry"))).alias("columns"),
     )
-    row, column, share = F.col("row"), F.col("column"), exact(min_share)
-    rarer, commoner = (pick(row.n_item, column.n_item) for pick in (F.least, F.greatest))
-    cells = (
+    row, column = F.col("row"), F.col("column")
+    pairs = (
         tiles.withColumn("row", F.explode("rows"))
         .withColumn("column", F.explode("columns"))
         .where((F.col("low") < F.col("high")) | (row.id < column.id))
-        .where(rarer >= F.floor(commoner * float(share)))
+        .where((row.n_item >= column.needed) & (column.n_item >= row.needed))
     )
-    return cells.groupBy(
+    return pairs.groupBy(
         F.least(row.id, column.id).alias("id"), F.greatest(row.id, column.id).alias("other_id")
-    ).agg(F.sum("weight").alias("n_unmasked"))
+    ).agg(F.count("*").alias("n_unmasked"))
+
+
+def _completed(counts: DataFrame, items: Measured) -> DataFrame:
+    """Name the items of `_count_in_tiles`, add their shared bits, and keep those with enough."""
+    for side, key in (("one", "id"), ("two", "other_id")):
+        about = F.struct("item", "n_item", "n_twins", "needed", "bits").alias(side)
+        counts = lookup_join(counts, items.select(F.col("id").alias(key), about), [key], "inner")
+    one, two = F.col("one"), F.col("two")
+    masked = F.zeroifnull(F.array_size(F.array_intersect(one.bits, two.bits)))
+    shared, needed = F.col("n_unmasked") + masked, F.greatest(one.needed, two.needed)
+    ways = (
+        F.struct(a["item"], a.n_item, b["item"], b.n_item, b.n_twins)
+        for a, b in ((one, two), (two, one))
+    )
+    return counts.where(shared >= needed).select(
+        F.inline(F.array(*ways)).alias("item", "n_item", "other", "n_other", "other_twins"),
+        shared.alias("n_baskets"),
+        (masked >= needed).alias("in_masks"),
+    )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of `Cooccurrence.pairs`, and the same row seen from the other item."""
-    names = ("item", "n_item", "other", "n_other")
-    swapped = (F.col(old).alias(new) for old, new in zip(names[2:] + names[:2], names))
-    return pairs.select(F.inline(F.array(F.struct(*names), F.struct(*swapped))), "n_baskets")
+def _whole_counts(pairs: DataFrame) -> DataFrame:
+    """A pair that was both expanded and found in the masks keeps its larger, whole count."""
+    sides = pairs.groupBy("item", "n_item", "other", "n_other")
+    return sides.agg(F.max("n_baskets").alias("n_baskets"))
 
 
 def count_pairs_among(lines: DataFrame, items: Measured) -> DataFrame:
@@ -154,7 +218,8 @@ def count_pairs_among(lines: DataFrame, items: Measured) -> DataFrame:
     listed = collect_up_to(items.frame, MAX_ITEMS)
     if listed is None:
         counts = count_cooccurrence(lookup_join(lines, items, ["item"], "semi"), min_shared=1)
-        return _both_ways(counts.pairs).select("item", "other", "n_baskets")
+        both_ways = "stack(2, item, other, other, item) AS (item, other)"
+        return counts.pairs.selectExpr(both_ways, "n_baskets")
     names, shared = [row.item for row in listed], {}
     if len(names) > 1:
         masks = basket_masks(lines, {name: bit for bit, name in enumerate(names)})
@@ -171,13 +236,17 @@ def item_companions(lines: DataFrame, k: int = 5, min_shared: int = 2) -> DataFr
     among_twins = twins.frame.where("item = leader").selectExpr(
         "item", "n_item", "item AS other", "n_item AS n_other", "n_item AS n_baskets"
     )
-    pairs = _both_ways(counts.pairs).unionByName(among_twins)
     # For one item, lift orders like the share of the companion's baskets, and confidence like
     # the number of shared baskets.
-    best = pairs.withColumn("_lift", fraction_key("n_baskets", "n_other"))
+    lift = fraction_key("n_baskets", "n_other")
     order = [F.desc("_lift"), F.desc("n_baskets"), "other"]
-    # Twins tie but for their names, so only the first few can be anyone's companions. One more
-    # than k is kept throughout, because an item may find itself among them.
+    # One more than k is kept throughout, because an item may find itself among its twins.
+    found = counts.search(lambda cell: cell.best_pairs(k + 1), PAIRS)
+    pairs = found.union(counts.expanded.select(*found.columns)).union(among_twins)
+    # A pair occurs at most twice, and its whole count comes first.
+    leading = top_k(pairs.withColumn("_lift", lift), 2 * (k + 1), "_place", order, ["item"])
+    best = _whole_counts(leading).withColumn("_lift", lift)
+    # Twins tie but for their names, so only the first few can be anyone's companions.
     first_names = twins.derive(top_k(twins.frame, k + 1, "_place", ["item"], ["leader"]))
     for side, members in (("other", first_names), ("item", twins)):
         names = members.select(F.col("leader").alias(side), F.col("item").alias("_twin"))
@@ -202,15 +271,15 @@ def item_groups(lines: DataFrame, min_share: Share = 0.4, min_shared: int = 2) -
     is named after its first item, and an item without links is a group of its own.
     """
     counts = count_cooccurrence(lines, min_shared, min_share, merge_twins=True)
-    links = measure(counts.pairs)
-    sizes = counts.items.select(F.col("item").alias("other"), "n_twins")
-    ends = lookup_join(_both_ways(links.frame), sizes, ["other"])
-    degrees = ends.groupBy(F.col("item").alias("leader")).agg(F.sum("n_twins").alias("n_links"))
-    groups = connected_components(links.select("item", "other"))
+    beyond_masks = counts.expanded.where("NOT in_masks").select("item", "other", "other_twins")
+    links = measure(counts.search(Cell.links, LINKS).union(beyond_masks))
+    ends = links.frame.groupBy(F.col("item").alias("leader"))
+    degrees = ends.agg(F.sum("n_links").alias("n_links"))
+    groups = connected_components(links.where("item > other").select("item", "other"))
 
-    named = counts.items.frame.join(links.summarize(degrees, growth=2).join_side, "leader", "left")
+    named = counts.items.frame.join(links.summarize(degrees).join_side, "leader", "left")
     named = named.join(groups.join_side.toDF("leader", "group_name"), "leader", "left")
-    can_link = (F.col("n_item") >= min_shared) & (exact(min_share) <= 1)
+    can_link = F.col("n_item") >= F.col("needed")
     n_links = F.when(can_link, F.zeroifnull("n_links") + F.col("n_twins") - 1).otherwise(0)
     group_name = F.when(can_link, F.coalesce("group_name", "leader")).otherwise(F.col("item"))
     members = named.select("item", n_links.alias("n_links"), group_name.alias("group_name"))
