@@ -54,13 +54,31 @@ def with_other_purchases(data_dir: str, folder: Path, purchases: list[dict]) ->
     return str(folder)
 
 
+def with_repaired(data_dir: str, folder: Path, purchases_sql: str) -> str:
+    """A new data folder whose purchases are those of a statement, with their amounts repaired."""
+    repaired = "CASE WHEN isfinite(amount) THEN amount ELSE amount_stray END AS amount"
+    columns, rows = run_sql(data_dir, f"SELECT * REPLACE ({repaired}) FROM ({purchases_sql})")
+    return with_other_purchases(data_dir, folder, [dict(zip(dict(columns), row)) for row in rows])
+
+
+def combined_findings(data_dir: str, scratch: Path) -> list[tuple]:
+    """The rows of `combined_upload_analysis`."""
+    first = "csv_text IS NULL OR upload_id = min(upload_id) OVER (PARTITION BY csv_text)"
+    is_first = f"upload_id IN (SELECT upload_id FROM csv_uploads QUALIFY {first})"
+    accepted = f"FROM ({STATEMENTS['csv_upload_load']}) WHERE {is_first}"
+    broken = f"FROM ({STATEMENTS['csv_upload_rejects']}) WHERE {is_first} AND reason = 'broken'"
+    counted = (f"FROM csv_uploads WHERE NOT {is_first}", broken, accepted)
+    counts = [run_sql(data_dir, f"SELECT count(*) {rows}")[1][0][0] for rows in counted]
+    dated = "* REPLACE (strftime(purchase_date, '%d-%m-%Y') AS purchase_date)"
+    numbered = f"SELECT row_number() OVER () AS row_id, {dated} {accepted}"
+    folder = with_repaired(data_dir, scratch / "combined", numbered)
+    return [(name, *counts, rows_used(folder, name), *headline(folder, name)) for name in HEADLINES]
+
+
 def refreshed_findings(data_dir: str, scratch: Path) -> list[tuple]:
     """The rows of `analysis_refresh`."""
-    repaired = "CASE WHEN isfinite(amount) THEN amount ELSE amount_stray END AS amount"
-    merged = f"SELECT * REPLACE ({repaired}) FROM ({STATEMENTS['purchase_feed_merge']})"
-    columns, rows = run_sql(data_dir, merged)
-    records = [dict(zip(dict(columns), row)) for row in rows]
-    folders = (data_dir, with_other_purchases(data_dir, scratch / "new", records))
+    merged = with_repaired(data_dir, scratch / "new", STATEMENTS["purchase_feed_merge"])
+    folders = (data_dir, merged)
     expected = []
     for analysis in HEADLINES:
         findings, scores = zip(*(headline(folder, analysis) for folder in folders))

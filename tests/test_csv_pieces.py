@@ -1,25 +1,35 @@
-"""A file that is cut into pieces loads exactly like the same file read whole."""
+"""Files of any size, cut anywhere, are read like the same text held whole, and like Python does.
+
+All CSV text here is made up, faults included.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests import awkward_tables
+from tests.findings import combined_findings
+from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
 from tillmine.sources import csv_pieces, uploads
+from tillmine.sources.csv_files import read_purchase_csv
 from tillmine.sources.store import Store
 
 HEADER = "Customer Reference ID,Item Purchased,Review Rating"
 ITEMS = ["Hat", '"Silk\nScarf"', '"a,\r\n\n\n\n\n\n\n\n""b"""', '12" Bag', '"\n"', '""', "Cap,4"]
 
 
-@pytest.fixture
-def folder(tmp_path):
-    """Made-up exports with line breaks in quotes and bad records, and files of random marks."""
+@pytest.fixture(scope="module")
+def texts():
+    """Exports with line breaks in quotes and bad records, and files of random marks."""
     draw = random.Random(0)
     records = [f"{n},{draw.choice(ITEMS)},{draw.choice('12345x')}" for n in range(200)]
-    texts = [
+    return [
         "\n".join([HEADER, *records]),
         "\ufeff" + "\r\n" * 7 + "\r\n\r\n".join([HEADER, *records, ""]),
         "\n".join([HEADER, *['7,"two\nlines",5'] * 50]),
@@ -27,18 +37,29 @@ def folder(tmp_path):
         "\n".join(["colour,size", *["red,1"] * 9]),
         "\n" * 9,
         HEADER,
+        "\r".join([HEADER, '1,"a\rb"c"d,3', "2,b,4", ""]),
+        "\n".join(["Item Purchased,Item Purchased", *["\ufeffHat,Cap"] * 5]),
         *(HEADER + "\n" + "".join(draw.choices('",\n\r1a', k=300)) + "\n" for _ in range(20)),
     ]
+
+
+@pytest.fixture
+def folder(tmp_path, texts):
     (tmp_path / "files").mkdir()
     for number, text in enumerate(texts):
         (tmp_path / "files" / f"{number}.csv").write_bytes(text.encode())
     return tmp_path / "files"
 
 
+def data_folder(folder, texts):
+    names = [f"{number}.csv" for number in range(len(texts))]
+    held = pa.table({"upload_id": range(len(texts)), "file_name": names, "csv_text": texts})
+    return awkward_tables.write(folder, {**awkward_tables.build(), "csv_uploads": held})
+
+
 @pytest.fixture
 def read_in_pieces(folder, monkeypatch):
     def read(spark, run_lines):
-        monkeypatch.setattr(uploads, "WHOLE_FILE_BYTES", 0)
         monkeypatch.setattr(csv_pieces, "RUN_LINES", run_lines)
         return uploads.read_upload_files(spark, str(folder))
 
@@ -52,8 +73,27 @@ def loaded(files, path):
     return {table: [(names[row[0]], *row[1:]) for row in rows] for table, rows in tables.items()}
 
 
-def test_pieces_load_like_whole_files(spark, folder, read_in_pieces, tmp_path):
-    expected = loaded(uploads.read_upload_files(spark, str(folder)), tmp_path / "whole")
+def test_records_and_fields_are_those_of_pythons_reader(spark, texts, tmp_path):
+    data_dir = data_folder(tmp_path, texts)
+    held = spark.read.parquet(f"{data_dir}/csv_uploads.parquet")
+    expected, broken = [], []
+    for number, text in enumerate(texts):
+        lines = io.StringIO(text.removeprefix("\ufeff") + "\nthe end", newline="")
+        *records, last = filter(None, csv.reader(lines))
+        if last == ["the end"]:
+            expected += [(number, *record) for record in enumerate(records)]
+        else:
+            broken.append(number)
+    assert_same_rows(uploads.unusable_uploads(held), [(number, "broken") for number in broken])
+    records = uploads.explode_records(uploads.with_header(held.where(~held.upload_id.isin(broken))))
+    assert_same_rows(records.select("upload_id", "record_no", "fields").dropna(), expected)
+    for name in ("csv_upload_load", "csv_upload_rejects"):
+        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])[1])
+
+
+def test_pieces_load_like_whole_files(spark, texts, read_in_pieces, tmp_path):
+    held = spark.read.parquet(f"{data_folder(tmp_path, texts)}/csv_uploads.parquet")
+    expected = loaded(held, tmp_path / "whole")
     in_blocks = spark.newSession()
     in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     in_blocks.conf.set("spark.sql.files.openCostInBytes", "0")
@@ -62,7 +102,7 @@ def test_pieces_load_like_whole_files(spark, folder, read_in_pieces, tmp_path):
     for table, rows in loaded(pieces, tmp_path / "cut").items():
         assert expected[table]
         assert_same_rows(rows, expected[table])
-    well_formed = pieces.where("file_name IN ('0.csv', '1.csv', '2.csv')")
+    well_formed = pieces.where("file_name IN ('0.csv', '1.csv', '2.csv', '3.csv')")
     assert max(len(row.csv_text) for row in well_formed.collect()) < 150
 
 
@@ -73,4 +113,44 @@ def test_a_file_is_known_by_its_content_wherever_it_is_cut(spark, folder, read_i
     before = ids(3)
     changed = folder / "0.csv"
     changed.write_bytes(changed.read_bytes().replace(b"\n150,", b"\n151,"))
-    assert [name for name, _ in ids(50) - before] == ["0.csv"]
+    assert [name for name, _ in ids(10_000) - before] == ["0.csv"]
+
+
+def test_many_tasks_read_a_large_export_with_quoted_line_breaks(any_scale_spark, tmp_path):
+    records = (f'{n},"Silk\nScarf {n * 7919 % 100_003}",4' for n in range(1, 150_001))
+    (tmp_path / "large.csv").write_text("\n".join([HEADER, *records]))
+    accepted, rejected = read_purchase_csv(any_scale_spark, str(tmp_path / "large.csv"))
+    is_right = F.expr(
+        "row_id = customer_id AND item = concat('Silk\nScarf ', customer_id * 7919 % 100003)"
+    )
+    by_task = accepted.where(is_right).groupBy(F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in by_task) == 150_000 and rejected.isEmpty()
+    assert len(by_task) > int(any_scale_spark.conf.get("spark.sql.shuffle.partitions")) / 2
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f'{HEADER}\n1,5" heel,3\n2,"Silk,4\n3,Hat,5\n', "never closed in .*faulty.csv"),
+        ("colour,size\nred,1\n", "no known header in .*faulty.csv"),
+    ],
+    ids=["unclosed after an inch mark", "other columns"],
+)
+def test_an_unreadable_export_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "faulty.csv").write_text(text)
+    with pytest.raises(ValueError, match=complaint):
+        read_purchase_csv(spark, str(tmp_path))
+
+
+def test_resent_and_broken_files_are_set_aside_and_a_rerun_doubles_nothing(spark, tmp_path):
+    given = awkward_tables.build()["csv_uploads"]["csv_text"].to_pylist()[:-1]
+    cut = f'{HEADER}\n1,Hat,3\n2,"Silk,4\n'
+    data_dir = data_folder(tmp_path, [*given, None, "", given[-1], cut, cut])
+    for _ in range(2):
+        findings = QUERIES["combined_upload_analysis"](spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(findings, combined_findings(data_dir, tmp_path))
+    store = Store(spark, tmp_path / "out" / "combined")
+    reasons = enumerate(["resent", "resent", "broken", "resent"], len(given) + 1)
+    assert_same_rows(store.read("set_aside"), reasons)
+    assert store.read("purchases").count() == findings.first().rows_in
+    assert Store(spark, tmp_path / "out" / "basket").has("rules")

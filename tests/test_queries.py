@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.findings import refreshed_findings
+from tests.findings import combined_findings, refreshed_findings
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, plan_of, run_sql
 
 # For each case: the fixtures that give its session and its data folder.
@@ -88,6 +88,8 @@ def test_query(request, runs, tmp_path, case, name):
         assert_same_rows(rows, expected_rows)
     elif name == "analysis_refresh":
         assert_same_rows(rows, refreshed_findings(data_dir, tmp_path))
+    elif name == "combined_upload_analysis":
+        assert_same_rows(rows, combined_findings(data_dir, tmp_path))
     else:
         assert bool(rows) == (case != "empty")
 

@@ -13,9 +13,9 @@ from tests.metrics import work_of
 from tillmine.analyses.features import repair_amounts
 from tillmine.plans import loading
 from tillmine.runtime.sizing import local_table
+from tillmine.sources.csv_files import read_csv, read_purchase_csv
 from tillmine.sources.feed import merge_feed
 from tillmine.sources.inputs import Source
-from tillmine.sources.purchase_csv import read_csv, read_purchase_csv
 from tillmine.sources.store import Append, Store, Upsert
 from tillmine.sources.tables import read_table
 from tillmine.sources.uploads import load_uploads, read_upload_files
@@ -123,7 +123,7 @@ def test_a_file_may_have_text_ids_and_decimal_labels(spark, tmp_path):
     path.write_text("Customer Reference ID,Will_Return\nC-1,1.0\n07,0.0\n7,0.5\n8,yes\n")
     accepted, rejected = read_purchase_csv(spark, str(path))
     assert_same_rows(accepted.drop("row_id"), [("C-1", 1), ("07", 0), ("7", None)])
-    assert_same_rows(rejected, [(["8", "yes"], "bad_number")])
+    assert_same_rows(rejected, [("sheet.csv", 4, ["8", "yes"], "bad_number")])
 
 
 def test_a_changed_file_under_an_old_name_is_loaded(spark, tmp_path):

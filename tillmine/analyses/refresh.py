@@ -43,14 +43,10 @@ def refresh_analyses(
     spark = purchases.sparkSession
     lookup = category_table(spark, categories)
 
-    def store(name: str, report: Report) -> Headline:
-        stored = Store(spark, f"{output}/{name}").commit(report.tables)
-        return headline(name, Report(report.rows_used, {t: stored.read(t) for t in report.tables}))
-
     def analyse_new() -> tuple[int, dict[str, Headline]]:
         merged = apply_feed(purchases, feed, Store(spark, f"{output}/merged"))
         repaired = Store(spark, f"{output}/repaired").commit({"purchases": repair_amounts(merged)})
-        return analyse_together(repaired.read("purchases"), COMPARED, store, categories=lookup)
+        return store_analyses(repaired.read("purchases"), output, lookup)
 
     (_, old), (_, new) = run_together(
         spark,
@@ -65,6 +61,18 @@ def refresh_analyses(
     return Store(spark, f"{output}/changes").commit({"findings": comparison}).read("findings")
 
 
+def store_analyses(
+    purchases: DataFrame, output: str, categories: Categories = None
+) -> tuple[int, dict[str, Headline]]:
+    """Store each analysis under `output`; return the number of purchases and the headlines."""
+
+    def store(name: str, report: Report) -> Headline:
+        stored = Store(purchases.sparkSession, f"{output}/{name}").commit(report.tables)
+        return headline(name, Report(report.rows_used, {t: stored.read(t) for t in report.tables}))
+
+    return analyse_together(purchases, COMPARED, store, categories=categories)
+
+
 def headline(name: str, report: Report) -> Headline:
     """The one result of an analysis that a summary would quote."""
     tables = report.tables

@@ -3,6 +3,10 @@
 Spark's `from_csv` reads one record against one fixed schema. Uploaded files each bring their own
 header and hold many records, so they are cut apart with regular expressions instead. The
 quantifiers are possessive: matching takes linear time and constant stack on text of any length.
+
+These are the only CSV rules in the library. A quote opens quoting only as a field's first
+character, and two quotes inside stand for one. Outside quoting, any other quote is text, and a
+line feed, a carriage return or both end the record.
 """
 
 from __future__ import annotations
@@ -21,13 +25,13 @@ INTEGER = r"^[+-]?[0-9]++\z"
 DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
 # Text that ends inside a quoted field.
-OPEN_TEXT = rf'^(?:{_CLOSED_FIELD}[,\n])*+"(?:[^"]++|"")*+\z'
+OPEN_TEXT = rf'^(?:{_CLOSED_FIELD}[,\r\n])*+"(?:[^"]++|"")*+\z'
 # The first record of a text with its line break, if all its quotes close.
-CLOSED_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
+CLOSED_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -41,9 +45,16 @@ def first_record(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_extract(without_byte_order_mark(text), _RECORD, 0), F.lit(""))
 
 
-def split_records(text: ColumnOrName) -> Column:
-    """All records of a file. Empty lines are skipped, and a quoted line break ends no record."""
-    return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
+def is_unclosed(text: ColumnOrName) -> Column:
+    """Whether a file ends inside a quoted field, so that no record of it can be trusted."""
+    whole = without_byte_order_mark(text)
+    return F.coalesce(whole.contains('"') & whole.rlike(OPEN_TEXT), F.lit(False))
+
+
+def split_records(text: ColumnOrName, starts_file: bool = True) -> Column:
+    """All records of a text. Empty lines are skipped, and a quoted line break ends no record."""
+    records = without_byte_order_mark(text) if starts_file else text
+    return F.regexp_extract_all(records, F.lit(_RECORD), 0)
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -55,8 +66,10 @@ def split_fields(record: ColumnOrName) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    """What is inside the quotes that start a field, and then all that follows them."""
+    end = F.length(F.regexp_extract(field, f"^{_QUOTED}", 0))
+    inner = F.replace(F.substr(field, F.lit(2), end - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.substr(field, end + 1))).otherwise(field)
 
 
 def present(field: ColumnOrName) -> Column:

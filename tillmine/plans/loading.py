@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmine.analyses import readiness, runner
+from tillmine.analyses.actions import store_action_list
+from tillmine.analyses.combined import analyse_combined
 from tillmine.analyses.features import repair_amounts
 from tillmine.analyses.refresh import refresh_analyses
 from tillmine.analyses.upload_findings import analyse_uploads
@@ -84,3 +86,25 @@ def analysis_refresh(spark: SparkSession, data_dir: str, output: str | None = No
         output or new_run_folder(spark, "refresh"),
         read_table(spark, data_dir, "item_categories"),
     )
+
+
+def combined_upload_analysis(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Combine all uploads but the resent and broken ones, and list the seven analyses' findings."""
+    return analyse_combined(
+        read_table(spark, data_dir, "csv_uploads"),
+        output or new_run_folder(spark, "combined"),
+        read_table(spark, data_dir, "item_categories"),
+    )
+
+
+def customer_action_list(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each customer's type, strategy, chance of returning and offers, after the feed is applied."""
+    return store_action_list(
+        read_table(spark, data_dir, "purchases"),
+        read_table(spark, data_dir, "purchase_feed"),
+        Store.for_run(spark, "actions", output),
+    )

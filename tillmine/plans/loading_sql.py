@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from tillmine.plans.baskets_sql import BASKET_RECOMMENDATIONS_SQL
 from tillmine.plans.common_sql import NEWEST_MESSAGES, dated, day, finite, statement
+from tillmine.plans.returns_sql import GAUSSIAN_NB_SCORES_SQL
+from tillmine.plans.segments_sql import CUSTOMER_TYPES_SQL
 
 _INTEGER = "'[+-]?[0-9]+'"
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
+_QUOTED = '"(?:[^"]|"")*"'
+# A field is quoted, plain or empty; after a closing quote comes anything but another quote.
+_FIELD = rf'(?:{_QUOTED})?(?:[^",\r\n][^,\r\n]*)?'
+
 # Each file's `header`, and its `records` as lists of fields with NULL for missing values.
-PARSED_UPLOADS = r"""
+PARSED_UPLOADS = rf"""
     files AS (
-        SELECT upload_id, regexp_extract_all(
-            regexp_replace(csv_text, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+') AS lines
+        SELECT upload_id, regexp_replace(csv_text, '^\x{{FEFF}}', '') AS body,
+            NOT regexp_full_match(body, '{_FIELD}(?:[,\r\n]{_FIELD})*') AS is_broken,
+            [line FOR line IN regexp_extract_all(body, '{_FIELD}(?:,{_FIELD})*')
+                IF line <> '' AND NOT is_broken] AS lines
         FROM csv_uploads),
     lines AS (
         SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS record_no
         FROM files),
     parsed AS (
         SELECT upload_id, record_no, line, [
-            if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f)
-            FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
+            replace(regexp_extract(f, '^{_QUOTED}')[2:-2], '""', '"')
+                || regexp_replace(f, '^{_QUOTED}', '')
+            FOR f IN regexp_extract_all(',' || line, ',({_FIELD})', 1)] AS fields
         FROM lines),
     headers AS (SELECT upload_id, fields AS header FROM parsed WHERE record_no = 0),
     records AS (
@@ -75,7 +85,8 @@ CSV_UPLOAD_REJECTS_SQL = statement(
     PARSED_UPLOADS,
     CHECKED_RECORDS,
     """SELECT upload_id, record_no, line AS record, reason
-    FROM checked WHERE reason IS NOT NULL""",
+    FROM checked WHERE reason IS NOT NULL
+    UNION ALL SELECT upload_id, NULL, NULL, 'broken' FROM files WHERE is_broken""",
 )
 
 UPLOAD_READINESS_SQL = statement(
@@ -170,3 +181,23 @@ RUN_ANALYSES_SQL = statement(
     """SELECT analysis, rows_in, rows_used, if(rows_used = 0, 'no_rows', 'done') AS status
     FROM totals UNPIVOT (rows_used FOR analysis IN (COLUMNS(* EXCLUDE (rows_in))))""",
 )
+
+# The current purchases stand in for the tables that three other statements read.
+CUSTOMER_ACTION_LIST_SQL = f"""
+    WITH merged AS (
+        SELECT * REPLACE (coalesce({finite("amount")}, {finite("amount_stray")}) AS amount)
+        FROM ({PURCHASE_FEED_MERGE_SQL}))
+    FROM (
+        WITH purchases AS (FROM merged), outlet_purchases AS (FROM merged),
+        customers AS (
+            SELECT customer_id, count(*) AS n_purchases, count(return_probability) AS n_scored,
+                avg(return_probability) AS return_probability
+            FROM merged JOIN ({GAUSSIAN_NB_SCORES_SQL}) USING (row_id)
+            WHERE customer_id IS NOT NULL GROUP BY customer_id),
+        offers AS (
+            SELECT customer_id, list(item ORDER BY item_rank) AS items
+            FROM ({BASKET_RECOMMENDATIONS_SQL}) GROUP BY customer_id)
+        SELECT customer_id, n_purchases, segment_type, strategy, n_scored, return_probability,
+            coalesce(items, []) AS offer_items
+        FROM customers LEFT JOIN ({CUSTOMER_TYPES_SQL}) USING (customer_id)
+            LEFT JOIN offers USING (customer_id))"""

@@ -1,4 +1,4 @@
-"""Cut large CSV files into pieces of whole records, so that no task reads a file alone.
+"""Cut CSV files into pieces of whole records, so that no task reads a large file alone.
 
 A line break ends a record only outside quotes, and a task that starts in the middle of a file
 cannot tell whether it is inside. So lines are gathered into runs, each run is read both ways, and
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmine.functions.csv_text import CLOSED_RECORD, OPEN_TEXT, split_records
-from tillmine.runtime.sizing import lookup_join
+from tillmine.runtime.sizing import lookup_join, measure
 from tillmine.runtime.workspace import scratch_space, scratch_table
 
 RUN_LINES = 10_000
@@ -22,13 +22,14 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     """`(file, content, records_before, csv_text)` for a scan of text files split at line feeds.
 
     Each piece starts with its file's header, and `records_before` counts the data records of the
-    earlier pieces. `content` is a hash of the file's records, wherever it was cut. All that follows
-    a quote which is never closed stays in one piece.
+    earlier pieces. `content` is a hash of the file's records, wherever it was cut. Of a file that
+    ends inside quotes, only the opening quote is kept.
     """
     with scratch_space(lines.sparkSession) as keep:
         pieces = scratch_table(_whole_records(keep(_runs(lines))))
     start = F.zeroifnull(F.sum("n_records").over(_earlier("piece"))).alias("start")
-    placed = lookup_join(pieces, pieces.select("file", "piece", start), ["file", "piece"])
+    starts = measure(pieces.select("file", "piece", start))
+    placed = pieces.join(starts.join_side, ["file", "piece"])
 
     numbered = placed.select("file", "start", F.posexplode("records").alias("place", "record"))
     record_no = F.col("start") + F.col("place")
@@ -63,22 +64,31 @@ def _runs(lines: DataFrame) -> DataFrame:
 
 
 def _whole_records(runs: DataFrame) -> DataFrame:
-    """`(file, piece, records, n_records)`; a record that spans runs goes with the first of them."""
+    """`(file, piece, records, n_records)`; a record that spans runs goes with the first of them.
+
+    Only the runs that begin or end inside quotes are shuffled for that.
+    """
+    placed = runs.join(measure(_leads(runs)).join_side, ["file", "run"])
     piece, lead = F.col("piece"), F.coalesce("lead", F.length("text"))
+    is_sound, is_whole = ~F.col("is_broken"), F.col("lead").eqNullSafe(0) & ~F.col("ends_inside")
     halves = F.array(
         F.struct(piece, F.left("text", lead).alias("text")),
         F.struct((piece + 1).alias("piece"), F.substr("text", lead + 1).alias("text")),
     )
-    parts = lookup_join(runs, _leads(runs), ["file", "run"]).select("file", "run", F.inline(halves))
+    parts = placed.where(is_sound & ~is_whole).select("file", "run", F.inline(halves))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("run", "text")))["text"], "")
-    pieces = parts.groupBy("file", "piece").agg(split_records(text).alias("records"))
+    joined = parts.where("text <> ''").groupBy("file", "piece").agg(text.alias("text"))
+    whole = placed.where(is_sound & is_whole).select("file", piece + 1, "text")
+    broken = placed.where(~is_sound & (piece == 0)).select("file", piece, F.lit('"'))
+    records = split_records("text", starts_file=False).alias("records")
+    pieces = joined.union(whole).union(broken).select("file", "piece", records)
     return pieces.withColumn("n_records", F.size("records"))
 
 
 def _leads(runs: DataFrame) -> DataFrame:
-    """`(file, run, lead, piece)`: the first `lead` characters of a run finish an earlier `piece`.
+    """`(file, run, lead, piece, ends_inside, is_broken)`; a broken file's last run ends inside.
 
-    `lead` is null if not even the whole run finishes it.
+    The first `lead` characters of a run finish an earlier `piece`; null if not even all of them do.
     """
     continued = F.concat(F.lit('"'), "text")
     both_ways = runs.select(
@@ -94,5 +104,8 @@ def _leads(runs: DataFrame) -> DataFrame:
     counted = both_ways.withColumn("flips", F.count_if(opens > stays_open).over(earlier))
     last_known = F.last(F.when(opens == stays_open, opens + flips), ignorenulls=True).over(earlier)
     begins_inside = (F.zeroifnull(last_known) + flips) % 2 == 1
-    led = counted.withColumn("lead", F.when(begins_inside, F.col("rest")).otherwise(0))
-    return led.select("file", "run", "lead", F.count("lead").over(earlier).alias("piece"))
+    lead = F.when(begins_inside, F.col("rest")).otherwise(0)
+    ends_inside = F.when(begins_inside, stays_open).otherwise(opens) == 1
+    led = counted.select("file", "run", lead.alias("lead"), ends_inside.alias("ends_inside"))
+    is_broken = F.max_by("ends_inside", "run").over(Window.partitionBy("file"))
+    return led.withColumns({"piece": F.count("lead").over(earlier), "is_broken": is_broken})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmine.operators.columns import require_columns
 from tillmine.operators.ordering import top_k
+from tillmine.runtime.sizing import measure
 from tillmine.sources.store import Store, Upsert
 
 VERSION = ("received_at", "message_id")
@@ -27,6 +28,14 @@ def newest_messages(feed: DataFrame) -> DataFrame:
     return top_k(feed, 1, "_place", [F.desc(name) for name in VERSION], ["row_id"]).drop("_place")
 
 
+def current_purchases(purchases: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every purchase of either table in its newest version, without storing anything."""
+    require_columns(feed, purchases.columns, "feed merge")
+    newest = measure(newest_messages(feed).select(*purchases.columns))
+    kept = purchases.join(newest.select("row_id").join_side, "row_id", "anti")
+    return newest.frame.unionByName(kept)
+
+
 def apply_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Upsert the feed into the store's copy of `purchases`, and return the copy.
 

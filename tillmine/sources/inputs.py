@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, read_csv, read_purchase_csv
+from tillmine.sources.csv_files import read_csv, read_purchase_csv
+from tillmine.sources.purchase_csv import PURCHASE_COLUMNS
 from tillmine.sources.store import Store
 
 FILE_FORMATS = ("csv", "parquet", "orc", "json")

@@ -1,19 +1,14 @@
-"""The tills' CSV layout: its headers, the checks on its records, and a reader for large files."""
+"""The tills' CSV layout: its headers, and the checks on its records."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillmine.functions.csv_text import BYTE_ORDER_MARK, OPEN_TEXT, present, split_fields, typed
-from tillmine.operators.columns import union_all
-from tillmine.runtime.workspace import scratch_table
+from tillmine.functions.csv_text import present, typed
 
 
 class CsvColumn(NamedTuple):
@@ -79,88 +74,3 @@ def with_whole_label(records: DataFrame) -> DataFrame:
         return records
     whole = F.col("will_return").try_cast("int")
     return records.withColumn("will_return", F.when(whole == F.col("will_return"), whole))
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any headed CSV file, under its own headers and with the types that Spark infers."""
-    multi_line = True in _files_by_mode(spark, path)
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=multi_line)
-
-
-def read_purchase_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read till exports that share one header; return the accepted and the rejected records.
-
-    Accepted records get a unique `row_id` and the known columns that the header has. Dates stay
-    text, since each analysis decides what an unreadable one means. Customer ids stay text too,
-    unless all are plainly written integers. Rejected records keep their fields and the reason.
-    """
-    by_mode = _files_by_mode(spark, path)
-    multi_line, files = next(iter(by_mode.items()))
-    titles = spark.read.csv(files, header=True, escape='"', multiLine=multi_line).columns
-    headers = [title.removeprefix(BYTE_ORDER_MARK) for title in titles]
-    slots = [f"field_{number}" for number in range(len(headers))]
-    # Spark hands over the text of a record whose number of fields differs from the header's.
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*titles, "_misfit")])
-    reader = spark.read.options(
-        header=True, escape='"', columnNameOfCorruptRecord="_misfit", enforceSchema=False
-    )
-    raw = union_all(
-        reader.csv(files, schema, multiLine=multi_line).toDF(*slots, "misfit")
-        for multi_line, files in by_mode.items()
-    )
-    records = raw.withColumn("row_id", F.monotonically_increasing_id())
-    fields = {c: F.col(slots[headers.index(c.header)]) for c in _known_columns(headers)}
-    too_long = F.size(split_fields("misfit")) > len(headers)
-    is_good = F.col("reason").isNull()
-    checked = with_whole_label(check_records(records, fields, too_long, "row_id", *slots))
-    checked = checked.withColumn("fields", F.when(~is_good, F.array(*slots)))
-    # Stored once, so that every analysis sees the same row numbers and the text is parsed once.
-    stored = scratch_table(checked.drop(*slots))
-    accepted = _with_plain_ids(stored.where(is_good).drop("fields", "reason"))
-    return accepted, stored.where(~is_good).select("fields", "reason")
-
-
-def _files_by_mode(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The files that have a line break inside quotes (true), and those that have none (false).
-
-    Only the latter can be split between tasks. A file that ends inside quotes is refused.
-    """
-    lines, line = spark.read.text(path), F.col("value")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    quoted = lines.where(line.contains('"')).select(
-        "_metadata.file_path",
-        position.alias("position"),
-        line.rlike(OPEN_TEXT).alias("is_open"),
-        F.regexp_count(line, F.lit('"')).alias("n_quotes"),
-    )
-    ends_open = F.max_by("is_open", "position") & (F.sum("n_quotes") % 2 == 1)
-    files = quoted.groupBy("file_path").agg(F.bool_or("is_open").alias("has_break"), ends_open)
-    found = {_plain(name): is_cut for name, _, is_cut in files.where("has_break").collect()}
-    if cut_off := sorted(name for name, is_cut in found.items() if is_cut):
-        raise ValueError(f"A quoted field is never closed in {', '.join(cut_off)}")
-    others = [name for name in map(_plain, lines.inputFiles()) if name not in found]
-    by_mode = {False: others if found else [path], True: list(found)}
-    return {multi_line: names for multi_line, names in by_mode.items() if names}
-
-
-def _plain(uri: str) -> str:
-    """A file's URI, however Spark spells it, as a path that is not taken for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri.replace(":///", ":/", 1)))
-
-
-def _with_plain_ids(records: DataFrame) -> DataFrame:
-    """Customer ids as numbers, if that loses nothing."""
-    if "customer_id" not in records.columns:
-        return records
-    number = F.col("customer_id").try_cast("bigint")
-    altered = records.where(~F.col("customer_id").eqNullSafe(number.cast("string")))
-    return records.withColumn("customer_id", number) if altered.isEmpty() else records
-
-
-def _known_columns(headers: list[str]) -> list[CsvColumn]:
-    """The columns that a header holds; a purchase header wins over a receipt header."""
-    found: dict[str, CsvColumn] = {}
-    for column in (*PURCHASE_COLUMNS, *RECEIPT_COLUMNS):
-        if column.header in headers:
-            found.setdefault(column.name, as_written(column))
-    return list(found.values())

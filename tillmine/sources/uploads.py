@@ -1,6 +1,6 @@
 """Uploaded CSV files, held one per row as `(upload_id, csv_text)`, each with its own header.
 
-For loading, a large file may come as several headed pieces, each with its `records_before`.
+A file that is read from a folder comes as headed pieces, each with its `records_before`.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from tillmine.functions.csv_text import (
     DECIMAL,
     INTEGER,
     first_record,
+    is_unclosed,
     present,
     split_fields,
     split_records,
 )
+from tillmine.operators.ordering import with_group_aggregates
 from tillmine.runtime.sizing import lookup_join
 from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.csv_pieces import cut_into_pieces
@@ -25,32 +27,30 @@ from tillmine.sources.purchase_csv import PURCHASE_COLUMNS, REJECT_REASONS, CsvC
 from tillmine.sources.store import Append, Change, Store
 
 RUN_RECORDS = 1_000
-# A larger file is read by many tasks and cut into pieces.
-WHOLE_FILE_BYTES = 8 << 20
+# Why a whole file is set aside: an earlier upload has the same text, or a quote never closes.
+RESENT, BROKEN = "resent", "broken"
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, whole or in pieces; `upload_id` hashes a file's path and content."""
-
-    def described(file: str, content: str) -> list[Column]:
-        return [
-            F.xxhash64(f"{file}.file_path", content).alias("upload_id"),
-            F.col(f"{file}.file_name").alias("file_name"),
-            F.col(f"{file}.file_modification_time").alias("uploaded_at"),
-        ]
-
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    texts = spark.read.text(path, wholetext=True).where(~is_large)
-    whole = texts.select(
-        *described("_metadata", "value"),
-        F.lit(0).cast("long").alias("records_before"),
-        F.col("value").alias("csv_text"),
+    """The files of a folder in pieces; `upload_id` hashes a file's path and its records."""
+    return cut_into_pieces(spark.read.text(path, lineSep="\n")).select(
+        F.xxhash64("file.file_path", "content").alias("upload_id"),
+        "file.file_path",
+        "file.file_name",
+        F.col("file.file_modification_time").alias("uploaded_at"),
+        "records_before",
+        "csv_text",
     )
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return whole
-    pieces = cut_into_pieces(lines)
-    return whole.union(pieces.select(*described("file", "content"), "records_before", "csv_text"))
+
+
+def unusable_uploads(uploads: DataFrame) -> DataFrame:
+    """`(upload_id, reason)` for the whole files that are `RESENT`, or else `BROKEN`."""
+    described = uploads.where(F.col("csv_text").isNotNull()).select(
+        "upload_id", F.sha2("csv_text", 256).alias("digest"), is_unclosed("csv_text").alias("cut")
+    )
+    files = with_group_aggregates(described, {"first": F.min("upload_id")}, ["digest"]).frame
+    reason = F.when(F.col("upload_id") > F.col("first"), RESENT).when(F.col("cut"), BROKEN)
+    return files.select("upload_id", reason.alias("reason")).dropna(subset="reason")
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -71,17 +71,17 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     `files` comes from `with_header`, and `keep` is worked out once per file. The header itself is
     record 0, and a file without any record gives one row of nulls, so no file drops out. Files
     are only cut into runs of records where they are read. The runs are then shuffled, so that all
-    tasks share the far costlier work on the fields of a huge file.
+    tasks share the far costlier work on the fields of a huge file; pieces are small already.
     """
     width, every_record = F.size("header").alias("_width"), split_records("csv_text").alias("_all")
     per_file = files.select("upload_id", *keep, width, every_record)
     starts = F.sequence(F.lit(1), F.greatest(F.size("_all"), F.lit(1)), F.lit(RUN_RECORDS))
     runs = F.transform(starts, lambda start: F.slice("_all", start, RUN_RECORDS))
+    spread = per_file.select("*", F.posexplode(runs).alias("_run_no", "_run")).drop("_all")
+    if "records_before" not in files.columns:
+        spread = spread.repartition("upload_id", "_run_no", "_run")
     records = (
-        per_file.select("*", F.posexplode(runs).alias("_run_no", "_run"))
-        .drop("_all")
-        .repartition("upload_id", "_run_no", "_run")
-        .select("*", F.posexplode_outer("_run").alias("record_no", "record"))
+        spread.select("*", F.posexplode_outer("_run").alias("record_no", "record"))
         .withColumn("record_no", F.col("_run_no") * RUN_RECORDS + F.col("record_no"))
         .withColumn("fields", split_fields("record"))
         .withColumn("too_long", F.size("fields") > F.col("_width"))
@@ -93,14 +93,18 @@ def check_uploads(uploads: DataFrame, columns: Sequence[CsvColumn] = PURCHASE_CO
     """Every record with its typed purchase columns, its `reason` for rejection and `is_data`.
 
     `is_data` is false for headers and for everything in a file that is not `recognised`, that
-    is, a file without any purchase header. `places` has the `place_of` each of the `columns`.
+    is, a file without any purchase header. `places` has the `place_of` each of the `columns`. A
+    file that `is_broken` counts as empty.
     """
+    # Behind a generator a file is tested once, however often its text is used.
+    tested = uploads.withColumn("is_broken", F.explode(F.array(is_unclosed("csv_text"))))
+    files = tested.withColumn("csv_text", F.when(~F.col("is_broken"), F.col("csv_text")))
     places = F.array(*(place_of(column.header) for column in columns))
     recognised = F.array_max("places") >= 0
     before = F.col("records_before") if "records_before" in uploads.columns else F.lit(0)
-    per_upload = (places.alias("places"), before.cast("long").alias("before"))
+    per_upload = ("is_broken", places.alias("places"), before.cast("long").alias("before"))
     records = (
-        explode_records(with_header(uploads), *per_upload)
+        explode_records(with_header(files), *per_upload)
         .withColumns({"recognised": recognised, "is_data": recognised & (F.col("record_no") > 0)})
         .withColumn("record_no", F.col("before") + F.col("record_no"))
     )
@@ -108,36 +112,42 @@ def check_uploads(uploads: DataFrame, columns: Sequence[CsvColumn] = PURCHASE_CO
         column: F.get("fields", F.col("places")[number])
         for number, column in enumerate(columns)
     }
-    keep = ("upload_id", "places", "recognised", "is_data", "record_no", "record")
+    keep = ("upload_id", "is_broken", "places", "recognised", "is_data", "record_no", "record")
     return check_records(records, fields, F.col("too_long"), *keep)
 
 
-def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
-    """What loading adds to a store's `purchases`, `rejected` and `load_report`.
+def loaded_tables(uploads: DataFrame) -> dict[str, DataFrame]:
+    """The accepted `purchases`, the `rejected` records, and a `load_report` with a row per file.
 
-    Uploads that the load report already lists are skipped, so no file is loaded twice.
+    A broken file gives no purchases, and one rejected row that has neither number nor record.
     """
-    if store.has("load_report"):
-        loaded = store.read("load_report").select("upload_id")
-        uploads = lookup_join(uploads, loaded, ["upload_id"], "anti")
     is_data, reason = F.col("is_data"), F.col("reason")
     text_if_rejected = F.when(reason.isNotNull(), F.col("record"))
     records = check_uploads(uploads).drop("places")
     checked = scratch_table(records.withColumn("record", text_if_rejected))
     accepted = checked.where(is_data & reason.isNull())
-    rejected = checked.where(is_data & reason.isNotNull())
+    fault = F.when(F.col("is_broken"), BROKEN).when(is_data, reason)
+    rejected = checked.withColumn("reason", fault).dropna(subset="reason")
     report = checked.groupBy("upload_id").agg(
         F.bool_or("recognised").alias("recognised"),
         F.count_if(is_data & reason.isNull()).alias("n_accepted"),
         *(F.count_if(is_data & (reason == name)).alias(f"n_{name}") for name in REJECT_REASONS),
     )
     return {
-        "purchases": Append(accepted.select("upload_id", *(c.name for c in PURCHASE_COLUMNS))),
-        "rejected": Append(rejected.select("upload_id", "record_no", "record", "reason")),
-        "load_report": Append(report),
+        "purchases": accepted.select("upload_id", *(c.name for c in PURCHASE_COLUMNS)),
+        "rejected": rejected.select("upload_id", "record_no", "record", "reason"),
+        "load_report": report,
     }
 
 
+def upload_changes(uploads: DataFrame, store: Store) -> dict[str, Change]:
+    """What loading adds to a store; uploads that its load report lists already are skipped."""
+    if store.has("load_report"):
+        loaded = store.read("load_report").select("upload_id")
+        uploads = lookup_join(uploads, loaded, ["upload_id"], "anti")
+    return {name: Append(rows) for name, rows in loaded_tables(uploads).items()}
+
+
 def load_uploads(uploads: DataFrame, store: Store) -> Store:
     """Load the uploads that the store does not have yet, all tables in one commit."""
     return store.commit(upload_changes(uploads, store))
