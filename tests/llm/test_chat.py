@@ -48,6 +48,17 @@ def test_only_as_much_is_escaped_as_the_round_trip_needs(spark):
     assert found == [(level, f"### User: {body}</turn>\n") for level, body in bodies.values()]
 
 
+def test_the_text_does_not_depend_on_where_a_conversation_is_cut(spark):
+    bodies = {r"C:\temp": r"C:\temp", "### x": r"\### x", "ends in \\": "ends in \\\\"}
+    texts = [*[r"C:\temp"] * 598, "### x", "ends in \\"]
+    turns = table(spark, [(1, at, "user", text) for at, text in enumerate(texts)], SCHEMA)
+    expected = "".join(f"### User: {bodies[text]}</turn>\n" for text in texts)
+    for part_bytes in (1, 1 << 20, 1 << 30):
+        parts = sorted(format_chats(turns, part_bytes=part_bytes).collect())
+        assert "".join(part.text for part in parts) == expected
+    assert chat_audit(turns).first().formatted_chars == len(expected)
+
+
 def test_random_mixes_of_control_strings_come_back_unchanged(spark):
     draw = random.Random(0)
     pieces = ["\\", "#", "###", "### User: ", "</turn>", "</turn", ">", "\n", "😀", "$1", ": ", "%"]

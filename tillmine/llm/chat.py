@@ -50,12 +50,12 @@ def format_chats(
 ) -> DataFrame:
     """`(conv_id, part, is_whole, text, loss_spans, escape_level)` for one input row per turn.
 
-    The turns are rendered, parsed back and compared with the source. While they differ, more is
-    escaped; `escape_level` says how much it took. `loss_spans` are the bodies of the turns of
-    `loss_roles`, as code points of `text` from 0, end excluded.
+    Each turn is rendered, parsed back and compared with the source. While they differ, more of it
+    is escaped; `escape_level` is the most that any turn took. `loss_spans` are the bodies of the
+    turns of `loss_roles`, as code points of `text` from 0, end excluded.
 
     A usual conversation `is_whole` in part 0. One that is larger than `part_bytes` is cut between
-    turns, so that no task has to gather it; its text is that of its parts in order.
+    turns, so that no task has to gather it. Its parts in order give the same text for any cut.
 
     A null text or role is empty. Turns without a number come last. Ties sort by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Texts may have any
@@ -72,8 +72,7 @@ def format_chats(
     entries = _with_parts(turns.select(chat.alias("chat"), entry.alias("entry")), part_bytes)
     in_order = F.sort_array(F.collect_list("entry"))["turn"]
     parts = entries.groupBy("chat", "part", "is_whole").agg(in_order.alias("turns"))
-    attempts = [_attempt(F.col("turns"), level, loss_roles) for level in range(len(ESCAPE_LEVELS))]
-    proven = F.coalesce(*attempts, F.raise_error("A conversation does not parse back to itself"))
+    proven = _proven(F.col("turns"), loss_roles)
     return parts.select("chat.conv_id", "part", "is_whole", F.inline(F.array(proven)))
 
 
@@ -109,33 +108,43 @@ def _with_parts(entries: DataFrame, part_bytes: int) -> DataFrame:
     return lookup_join(whole, oversized, ["chat"], "anti").union(cut)
 
 
-def _attempt(turns: Column, level: int, loss_roles: Sequence[str]) -> Column:
-    """The rendering at one escape level, or null if it does not parse back to the turns."""
+def _proven(turns: Column, loss_roles: Sequence[str]) -> Column:
+    """`(text, loss_spans, escape_level)` of turns that parse back one by one and as a whole."""
 
     def render(turn: Column) -> Column:
-        pattern = ESCAPE_LEVELS[level]
-        body = F.regexp_replace(turn["text"], pattern, r"\\$0") if pattern else turn["text"]
-        return F.struct(
-            F.concat(F.lit("### "), _label(turn["role"]), F.lit(": ")).alias("head"),
-            body.alias("body"),
-            turn["role"].isin(*loss_roles).alias("in_loss"),
+        head = F.concat(F.lit("### "), _label(turn["role"]), F.lit(": ")).alias("head")
+        in_loss = turn["role"].isin(*loss_roles).alias("in_loss")
+        *attempts, last = (
+            F.struct(head, _escape(turn["text"], level), in_loss, F.lit(level).alias("level"))
+            for level in range(len(ESCAPE_LEVELS))
         )
+        proven = (F.when(parse_chat(_written(piece)) == F.array(turn), piece) for piece in attempts)
+        return F.coalesce(*proven, last)
 
     def prove(pieces: Column) -> Column:
         def if_identical(text: Column) -> Column:
             result = F.struct(
                 text.alias("text"),
                 _loss_spans(pieces).alias("loss_spans"),
-                F.lit(level).alias("escape_level"),
+                F.array_max(pieces["level"]).alias("escape_level"),
             )
-            return F.when(parse_chat(text) == turns, result)
+            failure = F.raise_error("A conversation does not parse back to itself")
+            return F.when(parse_chat(text) == turns, result).otherwise(failure)
 
-        written = F.transform(pieces, lambda p: F.concat(p["head"], p["body"], F.lit(TURN_END)))
-        return let(F.array_join(written, ""), if_identical)
+        return let(F.array_join(F.transform(pieces, _written), ""), if_identical)
 
     return let(F.transform(turns, render), prove)
 
 
+def _escape(text: Column, level: int) -> Column:
+    pattern = ESCAPE_LEVELS[level]
+    return (F.regexp_replace(text, pattern, r"\\$0") if pattern else text).alias("body")
+
+
+def _written(piece: Column) -> Column:
+    return F.concat(piece["head"], piece["body"], F.lit(TURN_END))
+
+
 def _loss_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state["position"] + F.length(piece["head"])
