@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows, plan_of, run_sql
 from tests.llm.corpus import ODD_ROWS, in_id_order, numbered, prose, table
 from tillmine.llm.licence_terms import RESTRICTION, read_expression
-from tillmine.llm.licences import scan_licences
+from tillmine.llm.licences import BASE_NOTICES, MORE_NOTICES, scan_licences
 from tillmine.llm.queries import licence_scan
 from tillmine.llm.queries_sql import BASE_NOTICES_SQL
 
@@ -27,6 +29,13 @@ from tillmine.llm.queries_sql import BASE_NOTICES_SQL
         ("0BSD\nAND GPL-3.0", {"bsd"}, 0.1),
         ("LicenseRef-Own", {"unknown"}, 0.75),
         ("Mitten", {"unknown"}, 0.75),
+        ("Proprietary with no rights granted", {"proprietary"}, 1.0),
+        ("Proprietary WITH Classpath-exception-2.0", {"proprietary"}, 1.0),
+        ("GPL-2.0 with thanks", {"gpl"}, 0.6),
+        ("Proprietary or ask us", {"proprietary", "unknown"}, 1.0),
+        ("MIT or ask us", {"mit", "unknown"}, 0.1),
+        ("GPL-3.0 or later", {"gpl"}, 0.6),
+        ("GPL-2.0 or later WITH Linux-syscall-note", {"gpl"}, 0.45),
         *((broken, {"unknown"}, 0.75) for broken in ["", "(MIT", "MIT AND", "OR MIT", "()", ")"]),
         pytest.param("(" * 5000 + "MIT" + ")" * 5000, {"mit"}, 0.1, id="deep"),
     ],
@@ -35,6 +44,10 @@ def test_expressions(expression, labels, score):
     assert read_expression(expression, 0)[0] == (labels, pytest.approx(score))
 
 
+def either(a, b):
+    return max(a, b) if min(a, b) == RESTRICTION["unknown"] else min(a, b)
+
+
 def combined(parts):
     (left, a), (operator, choose), (right, b) = parts
     return f"({left} {operator} {right})", choose(a, b)
@@ -44,7 +57,7 @@ def combined(parts):
 @given(
     st.recursive(
         st.sampled_from(list(RESTRICTION.items())),
-        lambda inner: st.tuples(inner, st.sampled_from([("OR", min), ("AND", max)]), inner).map(
+        lambda inner: st.tuples(inner, st.sampled_from([("OR", either), ("AND", max)]), inner).map(
             combined
         ),
     )
@@ -78,6 +91,37 @@ def test_findings_have_their_words_and_code_points(spark):
     ]
 
 
+def test_the_conditions_of_an_attribution_licence_count_in_any_spelling(spark):
+    conditions = {
+        "-NoDerivs 3.0": 0.8,
+        "-Share Alike 3.0": 0.5,
+        " Non-Commercial 4.0": 0.85,
+        "-No Derivative Works 2.5": 0.8,
+        "-ShareAlike-NonCommercial 1.0": 0.85,
+        " 4.0": 0.2,
+    }
+    texts = [f"Creative Commons Attribution{rest}" for rest in conditions]
+    rows = in_id_order(scan_licences(numbered(spark, texts)))
+    assert [row.score for row in rows] == list(conditions.values())
+
+
+def test_labels_and_scores_are_those_of_a_plain_search(spark):
+    draw, notices = random.Random(0), {**MORE_NOTICES, **BASE_NOTICES}
+    pieces = [*list(notices)[::9], *list(notices)[-25:], "lesser", "nc", "share", "alike", "x"]
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(300)]
+    expected = []
+    for text in texts:
+        split = text.split()
+        spans = [(a, b) for b in range(len(split) + 1) for a in range(b)]
+        found = {(a, b): notices.get(" ".join(split[a:b])) for a, b in spans}
+        found = {span: label for span, label in found.items() if label}
+        outer = [s for s in found if not any(o != s and o[0] <= s[0] < s[1] <= o[1] for o in found)]
+        score = max((RESTRICTION[found[span]] for span in outer), default=0)
+        expected.append((sorted(set(found.values())), score))
+    rows = in_id_order(scan_licences(numbered(spark, texts)))
+    assert [(row.labels, row.score) for row in rows] == expected
+
+
 def test_odd_rows(spark):
     docs = table(spark, [*ODD_ROWS, (9, prose(9, 60_000) + " MIT License", None, None)])
     expected = [(row[0], [], 0.0) for row in ODD_ROWS] + [(9, ["mit"], 0.1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
@@ -33,9 +34,11 @@ RESTRICTION = {
 ALIASES = {"cc0": "public-domain", "unlicense": "public-domain", "0bsd": "bsd"}
 # An exception grants extra rights, so it leaves only this share of the licence's restriction.
 EXCEPTION_FACTOR = 0.75
+# How SPDX names its exceptions, such as Classpath-exception-2.0 and Linux-syscall-note.
+EXCEPTION = re.compile(r".+-(?:exception|syscall-note)(?![a-z])")
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.:+-]*)")
+TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.:+-]*)(?i: or (?:any )?later\b)?")
 FAMILY = re.compile(
     "({})(?![a-z])".format("|".join(sorted([*RESTRICTION, *ALIASES], key=len, reverse=True)))
 )
@@ -62,7 +65,9 @@ def terms_of(identifier: str) -> Terms:
 def read_expression(text: str, start: int) -> tuple[Terms, int]:
     """Evaluate the expression that begins at `start`, and say where it ends.
 
-    OR takes the milder side and AND the stricter one. A malformed expression is `unknown`.
+    OR takes the milder side and AND the stricter one, but what is unknown never lowers a score:
+    neither as a side of OR nor after WITH. "Or later" belongs to the identifier before it. A
+    malformed expression is `unknown`.
     """
     matches = list(_tokens(text, start))
     end = matches[-1].end() if matches else start
@@ -111,7 +116,7 @@ def _to_postfix(tokens: list[str]) -> list[str]:
 
 def _evaluate(postfix: list[str]) -> Terms:
     stack: list[Terms] = []
-    for token in postfix:
+    for previous, token in pairwise(["", *postfix]):
         if token not in PRECEDENCE:
             stack.append(terms_of(token))
             continue
@@ -119,10 +124,12 @@ def _evaluate(postfix: list[str]) -> Terms:
             raise MalformedExpression(f"{token.upper()} lacks an operand")
         right, left = stack.pop(), stack.pop()
         if token == "with":
-            stack.append(Terms(left.labels, left.score * EXCEPTION_FACTOR))
+            is_relief = EXCEPTION.match(previous) and left.score < RESTRICTION[UNKNOWN]
+            stack.append(left._replace(score=left.score * EXCEPTION_FACTOR) if is_relief else left)
         else:
-            choose = min if token == "or" else max
-            stack.append(Terms(left.labels | right.labels, choose(left.score, right.score)))
+            milder, stricter = sorted((left.score, right.score))
+            is_choice = token == "or" and milder != RESTRICTION[UNKNOWN]
+            stack.append(Terms(left.labels | right.labels, milder if is_choice else stricter))
     if len(stack) != 1:
         raise MalformedExpression("There is no single expression")
     return stack[0]

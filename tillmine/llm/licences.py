@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain, permutations, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.llm.documents import per_text
-from tillmine.llm.licence_terms import read_expression, terms_of
+from tillmine.llm.licence_terms import RESTRICTION, read_expression, terms_of
 
 # The three commonest notices, which every scan looks for, and the family that each one names.
 BASE_NOTICES = {
@@ -20,19 +21,26 @@ BASE_NOTICES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
+# How an attribution licence is named, and the spellings of the conditions that may follow.
+ATTRIBUTIONS = ("cc by", "creative commons attribution", "creativecommons org licenses by")
+CONDITIONS = {
+    "cc-by-sa": ("sa", "sharealike", "share alike"),
+    "cc-by-nd": ("nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative"),
+    "cc-by-nc": ("nc", "noncommercial", "non commercial"),
+}
+
+
+def _attribution_notices() -> Iterator[tuple[str, str]]:
+    """Each name with up to two conditions in either order, and the family of the stricter one."""
+    for families in chain.from_iterable(permutations(CONDITIONS, n) for n in range(3)):
+        strictest = max(families, key=RESTRICTION.get, default="cc-by")
+        for words in product(ATTRIBUTIONS, *map(CONDITIONS.get, families)):
+            yield " ".join(words), strictest
+
+
 # Further names and well-known opening words of licences.
 MORE_NOTICES = {
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creativecommons org licenses by": "cc-by",
-    "creativecommons org licenses by sa": "cc-by-sa",
-    "creativecommons org licenses by nd": "cc-by-nd",
-    "creativecommons org licenses by nc": "cc-by-nc",
+    **dict(_attribution_notices()),
     "cc0 1 0": "public-domain",
     "released into the public domain": "public-domain",
     "mit license": "mit",
