@@ -7,10 +7,13 @@ import re
 import string
 from hashlib import sha256
 
+import pytest
+
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, in_id_order, numbered, prose, stored_rows, table
 from tillmine.llm.queries import secret_scan
 from tillmine.llm.secret_scan import scan_secrets
+from tillmine.llm.vocabularies import load_ranks
 
 KEY = "xQ7vLp2ZrK9mWd4TbN8sHc3YfJ6g"
 HEX = "0123456789abcdef01234567"
@@ -65,12 +68,48 @@ def test_random_keys_are_exposed_and_identifiers_are_not(spark):
         f'integrity="sha384-{KEY}"',
         f"data:image/png;base64,{KEY}",
         f"checksum: {KEY}",
+        "Jane.Doe+news@mail7.example.org",
+        "document.getElementById('mainMenu').style",
+        "2024-01-02T03:04:05.678Z",
     ]
     rows = in_id_order(scan_secrets(numbered(spark, keys + harmless)))
     assert sum(row.spans == [("random", 0, 32)] for row in rows[:300]) >= 294
     assert [text for text, row in zip(harmless, rows[300:]) if row.spans] == []
 
 
+@pytest.mark.parametrize(
+    ("before", "alphabet"),
+    [
+        ("https://hooks.example.org/services/incoming/", string.ascii_letters + string.digits),
+        ("please recommit ", string.ascii_letters + string.digits),
+        ("use ", string.ascii_letters + string.digits + "+/"),
+        ("use ", string.ascii_lowercase),
+        ("use ", string.ascii_letters + string.digits + "!@#$%^&*"),
+        ("use ", string.ascii_letters + string.digits + string.punctuation),
+    ],
+    ids=["in a path", "after recommit", "base64", "lower case", "some marks", "all marks"],
+)
+def test_nine_in_ten_keys_of_each_kind_are_redacted_whole(spark, before, alphabet):
+    draw = random.Random(1)
+    texts = [before + "".join(draw.choices(alphabet, k=32)) + " now" for _ in range(200)]
+    redacted = [row.redacted for row in scan_secrets(numbered(spark, texts)).collect()]
+    heads = [text.removesuffix("<secret> now") for text in redacted]
+    assert sum(map(before.startswith, heads)) >= 180
+
+
+def test_a_word_is_random_exactly_if_it_tokenizes_badly(spark):
+    draw, encoding = random.Random(2), load_ranks()
+    pieces = ["Table", "Name", "Reader", "index", *"qZxK7v", *"Jw3pQz"]
+    runs = ["k9" + "".join(draw.choices(pieces, k=draw.randint(6, 16))) for _ in range(400)]
+    expected = []
+    for run in runs:
+        tokens = encoding.encode_ordinary(run)
+        is_random = 20 <= len(run) <= 1.8 * len(tokens) and 2 * len(set(tokens)) > len(tokens)
+        expected.append([("random", 0, len(run))] if is_random else [])
+    assert 20 < sum(map(bool, expected)) < 380
+    assert [row.spans for row in in_id_order(scan_secrets(numbered(spark, runs)))] == expected
+
+
 def test_odd_rows(spark):
     long_text = prose(9, 60_000) + " " + "z" * 300_000 + " "
     docs = table(spark, [*ODD_ROWS, (9, long_text + KEY, None, None)])

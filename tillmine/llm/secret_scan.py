@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import tiktoken
 from pyspark.sql import DataFrame
@@ -48,12 +49,20 @@ HARMLESS = re.compile(
 )
 # What stands directly before embedded data or a labelled digest.
 HARMLESS_LEAD = re.compile(
-    r"""(?i)(?:;base64,|(?:md5|sha-?[0-9]+|checksum|digest|etag|commit|uuid)["':= ]{1,4})\Z"""
+    r"(?i)(?:;base64,|(?<![a-z])(?:md5|sha-?[0-9]+|checksum|digest|etag|commit|uuid)"
+    r"""["':= ]{1,4})\Z"""
 )
 LEAD_CHARS = 16
-# Single-case letters may be a rare word, so they must tokenize this much worse to count.
-PLAIN_WORD_FACTOR = 0.8
-PLAIN_WORDS = re.compile(r"[_/-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[_/-]+|\Z))+")
+# The limit on characters per token is scaled for three alphabets: letters of one case, which merge
+# well even when random; words with separators, which may just be rare; and any other punctuation.
+ALPHABET_FACTORS = (
+    (re.compile(r"[a-z]+|[A-Z]+"), 1.12),
+    (re.compile(r"[_/-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[_/-]+|\Z))+"), 0.8),
+)
+PUNCTUATED_FACTOR = 0.85
+# What a run is made of. If it is not random as a whole, the runs of the next kind in it are tested.
+KEY_CHARACTERS = ("A-Za-z0-9+/_-", "A-Za-z0-9+_-", "A-Za-z0-9")
+QUOTED = re.compile(r"""(["'`]?)(.*?)\1""")
 
 
 def scan_secrets(
@@ -71,23 +80,19 @@ def scan_secrets(
     `spans` has the `(kind, start, end)` of every secret, by start and then kind, in code points
     from 0, end excluded. `assign` is the value given to a password, token or key, `access` a cloud
     access key id, and `hex` a long hexadecimal run; these may overlap. `random` is any other run of
-    at least `min_length` key characters that, with known digests and identifiers cut out, has at
-    most `max_chars_per_token` under the tiktoken `vocabulary`. `redacted` is the text with one
-    `mark` for each stretch that spans cover.
+    at least `min_length` ASCII characters that, with known digests and identifiers cut out, has at
+    most `max_chars_per_token` under the tiktoken `vocabulary`, scaled for its alphabet. `redacted`
+    is the text with one `mark` for each stretch that spans cover.
 
     A null or empty text has no spans and is redacted to an empty one. Texts of any length are read
     whole. Rows with null or repeated ids each get their row; an empty table gets none.
     """
     encoding = broadcast_model(docs.sparkSession, load_ranks(vocabulary))
-    runs = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}")
 
     def scan(text: str) -> tuple[list[Span], str | None]:
         known = list(_pattern_spans(text))
-        unknown = [
-            (RANDOM, start, end)
-            for start, end in _unexplained_runs(text, runs, known)
-            if _is_random(text[start:end], encoding.value, max_chars_per_token)
-        ]
+        test = _RandomnessTest(encoding.value, min_length, max_chars_per_token)
+        unknown = [(RANDOM, start, end) for start, end in test.spans(text, known)]
         spans = sorted(known + unknown, key=lambda span: span[1])
         return spans, mark.join(_between(text, spans)) if spans else None
 
@@ -117,25 +122,65 @@ def _pattern_spans(text: str) -> Iterator[Span]:
                 yield kind, *match.span(group)
 
 
-def _unexplained_runs(text: str, runs: re.Pattern, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """The runs of key characters that are neither harmless nor wholly inside known spans."""
-    covered = bytearray(len(text))
-    for _, start, end in known:
-        covered[start:end] = b"\1" * (end - start)
-    for run in runs.finditer(text):
-        if HARMLESS_LEAD.search(text, max(run.start() - LEAD_CHARS, 0), run.start()):
-            continue
-        for rest in runs.finditer(HARMLESS.sub(lambda match: " " * len(match[0]), run[0])):
-            start, end = run.start() + rest.start(), run.start() + rest.end()
-            if not all(covered[start:end]):
-                yield start, end
-
-
-def _is_random(run: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
-    if PLAIN_WORDS.fullmatch(run):
-        run, max_chars_per_token = run.lower(), max_chars_per_token * PLAIN_WORD_FACTOR
-    # Merging takes quadratic time in the length of a word, so a long run is encoded in slices.
-    slices = (encoding.encode_ordinary(run[at : at + 512]) for at in range(0, len(run), 512))
-    tokens = [token for encoded in slices for token in encoded]
-    is_varied = 2 * len(set(tokens)) > min(len(tokens), 64)
-    return is_varied and len(run) <= max_chars_per_token * len(tokens)
+class _RandomnessTest(NamedTuple):
+    encoding: tiktoken.Encoding
+    min_length: int
+    limit: float
+
+    def spans(self, text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+        """The random runs that are neither harmless nor wholly inside known spans."""
+        explained = bytearray(len(text))
+
+        def explain(start: int, end: int) -> bool:
+            is_new = not all(explained[start:end])
+            explained[start:end] = b"\1" * (end - start)
+            return is_new
+
+        for _, start, end in known:
+            explain(start, end)
+        for word in self._runs("!-~", text):
+            keys = []
+            for run in self._runs(KEY_CHARACTERS[0], text, *word.span()):
+                if _has_harmless_lead(text, run.start()):
+                    explain(*run.span())
+                    continue
+                rest = HARMLESS.sub(lambda match: " " * len(match[0]), run[0])
+                found = ((run.start() + a, run.start() + b) for a, b in self._keys(rest))
+                keys += [span for span in found if explain(*span)]
+                explain(*run.span())
+            start, end = QUOTED.fullmatch(text, *word.span()).span(2)
+            between = "".join(text[at] for at in range(start, end) if not explained[at])
+            if self._is_password(text[start:end], between) and not _has_harmless_lead(text, start):
+                keys = [(start, end)]
+            yield from keys
+
+    def _runs(self, characters: str, text: str, *span: int) -> Iterator[re.Match]:
+        return re.compile(f"[{characters}]{{{self.min_length},}}").finditer(text, *span)
+
+    def _keys(self, text: str, kind: int = 0, span: tuple = ()) -> Iterator[tuple[int, int]]:
+        for run in self._runs(KEY_CHARACTERS[kind], text, *span):
+            plain = (factor for pattern, factor in ALPHABET_FACTORS if pattern.fullmatch(run[0]))
+            factor = next(plain, None)
+            if self._is_random(run[0].lower(), factor) if factor else self._is_random(run[0], 1):
+                yield run.span()
+            elif kind + 1 < len(KEY_CHARACTERS):
+                yield from self._keys(text, kind + 1, run.span())
+
+    def _is_password(self, word: str, between: str) -> bool:
+        """Whether a word of both cases is random also `between` its runs of key characters."""
+        n_capitals, n_small = (sum(map(test, word)) for test in (str.isupper, str.islower))
+        if 3 * (n_capitals + n_small) < len(word) or 20 * min(n_capitals, n_small) < len(word):
+            return False
+        has_more = any(map(str.isalnum, between)) and self._is_random(between, 1)
+        return has_more and self._is_random(word, PUNCTUATED_FACTOR)
+
+    def _is_random(self, run: str, factor: float) -> bool:
+        # Merging takes quadratic time in the length of a word, so a long run is encoded in slices.
+        slices = (run[at : at + 512] for at in range(0, len(run), 512))
+        tokens = [token for part in slices for token in self.encoding.encode_ordinary(part)]
+        is_varied = 2 * len(set(tokens)) > min(len(tokens), 64)
+        return is_varied and len(run) <= factor * self.limit * len(tokens)
+
+
+def _has_harmless_lead(text: str, start: int) -> bool:
+    return HARMLESS_LEAD.search(text, max(start - LEAD_CHARS, 0), start) is not None
