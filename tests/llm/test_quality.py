@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of, run_sql
 from tests.llm.corpus import CLASHING, ODD_ROWS, numbered, prose, stored_rows, table
+from tillmine.llm import quality_model
 from tillmine.llm.quality_model import classify_quality, train_quality_model
 from tillmine.llm.quality_rules import RuleSet, apply_quality_rules
 from tillmine.llm.queries import quality_rules
 from tillmine.llm.queries_sql import TEXT_COUNTS_SQL
-from tillmine.llm.signals import Counts, text_counts
+from tillmine.llm.signals import RATIOS, Counts, text_counts
 from tillmine.llm.sketches import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from tillmine.llm.weak_labels import fit_label_model
-from tillmine.runtime.sizing import BROADCAST_SETTING, local_table
+from tillmine.runtime.sizing import BROADCAST_SETTING, SINGLE_TASK_SETTING, local_table
 from tillmine.runtime.workspace import scratch_table
 from tillmine.sources.tables import read_table
 
@@ -48,16 +49,46 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(any_scale_spark):
         (202, piped(202), "fr", "rare"),
         (203, prose(203).upper(), "de", "tables"),
     ]
-    report = apply_quality_rules(table(any_scale_spark, rows), RuleSet(min_group_size=20))
-    rejected = report.verdicts.where("NOT kept").select("doc_id", "failed_rules")
-    assert_same_rows(rejected, [(200, ["symbols"]), (202, ["symbols"]), (203, ["capitals"])])
-    scopes = {(*row.group,): row.scope for row in report.thresholds.collect()}
-    assert [scopes[group] for group in sorted(scopes)] == [
-        ["de"],
-        ["de", "tables"],
-        ["en", "news"],
-        [],
-    ]
+    report = apply_quality_rules(table(any_scale_spark, rows))
+    rejected = dict(report.verdicts.where("NOT kept").select("doc_id", "failed_rules").collect())
+    assert rejected.keys() == {200, 202, 203} and rejected[203] == ["capitals"]
+    assert "symbols" in rejected[200] and "symbols" in rejected[202]
+
+
+def test_limits_move_gradually_as_a_group_grows(spark):
+    rows = [(0, prose(n, 60), "en", "short") for n in range(1500)]
+    for size in (99, 100, 1200):
+        rows += [(0, prose(n, 200 + n % 50), "en", str(size)) for n in range(size)]
+    limits = apply_quality_rules(table(spark, rows)).thresholds.where("rule = 'symbols'").collect()
+    high = {row.group[1]: row.high for row in limits}
+    assert high["99"] == pytest.approx(high["100"], rel=0.02)
+    assert high["1200"] < 0.5 * high["short"]
+
+
+def test_limits_and_verdicts_are_those_of_exact_quantiles(spark, sample_dir):
+    report = apply_quality_rules(read_table(spark, sample_dir, "documents"))
+    docs = report.verdicts.where("NOT base_failed").toPandas()
+    groups, kept = np.stack(docs.group), np.ones(len(docs), bool)
+
+    def quantiles(values, group):
+        blended = values
+        for depth in (1, 2):
+            typical = np.sort(blended)[-(-len(blended) * np.arange(1, 200, 2) // 200) - 1]
+            blended = np.append(values[(groups[:, :depth] == group[:depth]).all(axis=1)], typical)
+        return np.quantile(blended, [0.25, 0.75, 0.9], method="inverted_cdf")
+
+    limits = report.thresholds.collect()
+    for group, rule, low, high in limits:
+        part, whole = (docs[name].to_numpy() for name in RATIOS[rule])
+        q1, q3, _ = quantiles(part / whole, group)
+        *_, step = quantiles((3 if rule == "repeated_words" else 1) / docs.n_words.values, group)
+        margin, error = 10 * max(q3 - q1, step), 21 * RELATIVE_ERROR * max(q3, step)
+        exact = (q1 - margin if rule == "word_length" else 0, q3 + margin)
+        assert (low, high) == pytest.approx(exact, abs=error)
+        kept &= (groups != group).any(axis=1) | ((low <= part / whole) & (part / whole <= high))
+    assert (docs.kept == kept).all() and not kept.all()
+    for rule in RuleSet().rules:
+        assert len({row.high for row in limits if row.rule == rule.ratio}) > 3
 
 
 def test_rules_on_odd_rows_and_at_the_base_limits(spark):
@@ -106,6 +137,30 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert outvoted.select(model.posterior(labellers)).first()[0] < 0.5
 
 
+@pytest.mark.parametrize("single_task_bytes", [-1, 1 << 30])
+def test_twenty_labellers_give_the_estimates_of_a_plain_loop(spark, single_task_bytes):
+    draw = np.random.default_rng(1)
+    truth = np.where(draw.random(500) < 0.6, 1, -1)[:, None]
+    votes = np.where(draw.random((500, 20)) < np.linspace(0.6, 0.95, 20), truth, -truth)
+    votes *= draw.random(votes.shape) < 0.8
+    share, accuracies = 0.5, np.full(20, 0.7)
+    for _ in range(100):
+        good, junk = (
+            np.where(votes == 0, 1, np.where(votes == side, accuracies, 1 - accuracies)).prod(1)
+            for side in (1, -1)
+        )
+        posterior = (share * good / (share * good + (1 - share) * junk))[:, None]
+        right = (votes == 1) * posterior + (votes == -1) * (1 - posterior)
+        share = (posterior.sum() + 1) / 502
+        accuracies = (right.sum(axis=0) + 7) / (abs(votes).sum(axis=0) + 10)
+
+    session = spark.newSession()
+    session.conf.set(SINGLE_TASK_SETTING, single_task_bytes)
+    rows = local_table(session, votes.tolist(), ",".join(f"v{n} int" for n in range(20))).frame
+    model = fit_label_model(rows, {name: F.nullifzero(name) for name in rows.columns})
+    assert [model.good_share, *model.accuracies.values()] == pytest.approx([share, *accuracies])
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     """Trained on the documents that have no label, so that all labelled ones are held out."""
@@ -120,6 +175,16 @@ def test_the_classifier_agrees_with_held_out_labels(spark, sample_dir, model):
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
+def test_scores_are_the_logistic_function_of_the_weights(spark, model):
+    texts = [prose(1), piped(2), "one"]
+    expected = []
+    for indices, values in map(quality_model._features, texts):
+        log_odds = model.intercept + sum(model.weights[i] * v for i, v in zip(indices, values))
+        expected.append(1 / (1 + np.exp(-log_odds)))
+    scores = classify_quality(numbered(spark, texts), model).drop("kept")
+    assert_same_rows(scores, enumerate(expected))
+
+
 def test_the_classifier_on_odd_rows(spark, model):
     docs = table(spark, ODD_ROWS)
     scored = classify_quality(docs, train_quality_model(docs)).select("doc_id", "kept")

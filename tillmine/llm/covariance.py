@@ -34,7 +34,7 @@ def weighted_moments(rows: DataFrame, read: BatchReader, dimension: int) -> Mome
         weights, vectors = read(batch)
         return np.append(weights @ vectors, weights.sum())
 
-    *sums, weight = _sum_over_batches(rows, totals, (1, dimension + 1))[0]
+    *sums, weight = sum_over_batches(rows, totals, (1, dimension + 1))[0]
     mean = np.array(sums) / max(weight, 1)
 
     def scatter(batch: pa.RecordBatch) -> np.ndarray:
@@ -42,11 +42,11 @@ def weighted_moments(rows: DataFrame, read: BatchReader, dimension: int) -> Mome
         centred = vectors - mean
         return centred.T @ (centred * weights[:, None])
 
-    covariance = _sum_over_batches(rows, scatter, (dimension, dimension)) / max(weight, 1)
+    covariance = sum_over_batches(rows, scatter, (dimension, dimension)) / max(weight, 1)
     return Moments(int(weight), np.array(sums), covariance)
 
 
-def _sum_over_batches(
+def sum_over_batches(
     rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
     """Add up a matrix per batch. The tasks' sums are merged line by line, so one is collected."""

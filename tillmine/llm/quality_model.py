@@ -95,7 +95,11 @@ def train_quality_model(
 
     The sample is drawn by a seeded hash of the text and holds each text once, so it has about
     `sample_size` rows at most, however many copies there are. An example enters the regression as
-    good and as junk, weighted by its posterior. Without any example every text scores 0.5.
+    good and as junk, weighted by its posterior.
+
+    Null, empty and blank texts are voted on but are no examples; long texts are read whole.
+    Repeated rows all count in the vote. Other columns are ignored. Without any example, as for an
+    empty table, every text scores 0.5.
     """
     labellers = labellers or default_labellers()
     texts = docs.select(F.col(text_column).alias("text"))

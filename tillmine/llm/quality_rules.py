@@ -4,6 +4,9 @@ A cutoff that suits English prose throws away German, with its long words, and m
 symbols. Here each rule's limits are fences around the quartiles of the document's own group, read
 from mergeable sketches of all its documents. A clean group therefore loses nothing, as it would if
 a fixed share were cut off. Junk can move a fence only where it makes up a quarter of a group.
+
+A fence's width comes from the sketches too. It is a multiple of the interquartile range or, where
+nearly all of a group agree, of the step that one odd word makes in its shortest tenth of texts.
 """
 
 from __future__ import annotations
@@ -15,22 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.llm.documents import filter_by_key, row_key
-from tillmine.llm.signals import Counts, ratio, text_counts
-from tillmine.llm.sketches import build_sketches, merge_sketches, sketch_quantiles
+from tillmine.llm.signals import Counts, ratio, ratio_step, text_counts
+from tillmine.llm.sketches import build_sketches, merge_sketches, scale_sketches, sketch_quantiles
 from tillmine.runtime.sizing import Measured, lookup_join, measure
 from tillmine.runtime.workspace import scratch_table
 
+SKETCH = ("group", "rule", "is_step")
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of `signals` that must not be unusually high or, if `two_sided`, low.
-
-    `min_spread` stands in for the interquartile range where nearly all of a group agree, so that
-    a single symbol does not condemn a document whose neighbours have none.
-    """
+    """A ratio of `signals` that must not be unusually high or, if `two_sided`, low."""
 
     ratio: str
-    min_spread: float
     two_sided: bool = False
 
 
@@ -38,21 +38,22 @@ class Rule:
 class RuleSet:
     """The rules, and how they adapt.
 
-    Fences lie `reach` spreads outside the quartiles. A group with fewer than `min_group_size`
-    documents uses its language's merged sketches, or else those of the corpus. Two base rules hold
-    everywhere: a text needs `min_words`, and at most `max_repeated_percent` of them may repeat.
+    Fences lie `reach` spreads outside the quartiles. A group's sketch is merged with `borrowed`
+    typical documents of its language, and the language's with as many of the corpus, so a small
+    group leans on its neighbours and outgrows them gradually. Two base rules hold everywhere: a
+    text needs `min_words`, and at most `max_repeated_percent` of them may repeat.
     """
 
     rules: Sequence[Rule] = (
-        Rule("word_length", 0.4, two_sided=True),
-        Rule("symbols", 0.02),
-        Rule("duplicate_lines", 0.1),
-        Rule("repeated_words", 0.08),
-        Rule("capitals", 0.04),
-        Rule("non_letters", 0.05),
+        Rule("word_length", two_sided=True),
+        Rule("symbols"),
+        Rule("duplicate_lines_per_word"),
+        Rule("repeated_words"),
+        Rule("capitals"),
+        Rule("non_letters"),
     )
-    reach: float = 5.0
-    min_group_size: int = 100
+    reach: float = 10.0
+    borrowed: int = 100
     min_words: int = 50
     max_repeated_percent: int = 50
 
@@ -62,8 +63,8 @@ class QualityReport:
     """What `apply_quality_rules` found.
 
     `verdicts`: doc_id, group, the `signals.Counts`, base_failed, failed_rules and kept, per row.
-    `thresholds`: group, the scope whose sketch it used, rule, low and high.
-    `sketches`: group, rule, bucket and n, to be stored and merged with those of other runs.
+    `thresholds`: group, rule, low and high.
+    `sketches`: group, rule, is_step, bucket and n, to store and merge with those of other runs.
     """
 
     thresholds: DataFrame
@@ -119,9 +120,9 @@ def apply_quality_rules(
 
     counts = scratch_table(count(key.alias("key")))
     sketches = measure(_sketch_ratios(counts.where(~F.col("base_failed")), rule_set.rules))
-    limits = measure(_limits_by_group(sketches, rule_set))
-    listed = limits.frame.select("group", "scope", F.explode("limits").alias("rule", "fence"))
-    thresholds = listed.select("group", "scope", "rule", "fence.*")
+    limits = measure(_limits_by_group(sketches, len(group_columns), rule_set))
+    listed = limits.frame.select("group", F.explode("limits").alias("rule", "fence"))
+    thresholds = listed.select("group", "rule", "fence.*")
 
     def judge_rows() -> DataFrame:
         return _judge(count(F.struct("*").alias("row")), limits, rule_set.rules)
@@ -138,38 +139,40 @@ def _judge(counts: DataFrame, limits: Measured, rules: Sequence[Rule]) -> DataFr
 
 
 def _sketch_ratios(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    ratios = F.create_map(*(part for r in rules for part in (F.lit(r.ratio), ratio(r.ratio))))
-    values = counts.select("group", F.explode(ratios).alias("rule", "value"))
-    return build_sketches(values, ["group", "rule"], "value")
-
-
-def _scopes() -> Column:
-    """One row for each start of the group's path: the corpus, the language, the group itself."""
-    depths = F.sequence(F.lit(0), F.size("group"))
-    return F.explode(F.transform(depths, lambda depth: F.slice("group", 1, depth))).alias("scope")
-
-
-def _limits_by_group(sketches: Measured, rule_set: RuleSet) -> DataFrame:
-    """`(group, scope, limits)` from the narrowest scope around each group that is large enough."""
-    merged = merge_sketches(sketches.frame.select("*", _scopes()), ["scope", "rule"])
-    quartiles = sketch_quantiles(merged, ["scope", "rule"], {"q1": 0.25, "q3": 0.75})
-    trusted = quartiles.where((F.col("n") >= rule_set.min_group_size) | (F.size("scope") == 0))
-    fence = F.coalesce(
-        *(F.when(F.col("rule") == r.ratio, _fence(r, rule_set.reach)) for r in rule_set.rules)
-    )
-    by_scope = trusted.groupBy("scope").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("limits")
+    entries = [
+        F.struct(F.lit(rule.ratio), F.lit(measured is ratio_step), measured(rule.ratio))
+        for rule in rules
+        for measured in (ratio, ratio_step)
+    ]
+    values = counts.select("group", F.inline(F.array(*entries))).toDF(*SKETCH, "value")
+    return build_sketches(values, SKETCH, "value")
+
+
+def _blended(sketches: Measured, depth: int, borrowed: int) -> Measured:
+    """The sketches of the groups' first `depth` names, each with what it borrows from above."""
+    own = sketches.frame.withColumn("group", F.slice("group", 1, depth))
+    if depth:
+        above = _blended(sketches, depth - 1, borrowed).frame
+        typical = scale_sketches(above, SKETCH, borrowed).withColumnRenamed("group", "parent")
+        groups = own.select("group", F.slice("group", 1, depth - 1).alias("parent")).distinct()
+        own = own.unionByName(lookup_join(groups, typical, ["parent"], "inner").drop("parent"))
+    return measure(merge_sketches(own, SKETCH))
+
+
+def _limits_by_group(sketches: Measured, depth: int, rule_set: RuleSet) -> DataFrame:
+    """`(group, limits)`, with a map from each rule to its fence."""
+    blended = _blended(sketches, depth, rule_set.borrowed).frame
+    quartiles = sketch_quantiles(blended, SKETCH, {"q1": 0.25, "q3": 0.75, "tail": 0.9})
+    by_rule = quartiles.groupBy("group", "rule").agg(
+        *(F.min_by(name, "is_step").alias(name) for name in ("q1", "q3")),
+        F.max_by("tail", "is_step").alias("step"),
     )
-    choices = sketches.frame.select("group").distinct().select("group", _scopes())
-    narrowest = F.max_by(F.struct("scope", "limits"), F.size("scope")).alias("choice")
-    chosen = lookup_join(choices, by_scope, ["scope"], "inner").groupBy("group").agg(narrowest)
-    return chosen.select("group", "choice.*")
-
-
-def _fence(rule: Rule, reach: float) -> Column:
-    margin = reach * F.greatest(F.col("q3") - F.col("q1"), F.lit(rule.min_spread))
-    low = F.col("q1") - margin if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (F.col("q3") + margin).alias("high"))
+    margin = rule_set.reach * F.greatest(F.col("q3") - F.col("q1"), "step")
+    is_two_sided = F.col("rule").isin([rule.ratio for rule in rule_set.rules if rule.two_sided])
+    low = F.when(is_two_sided, F.col("q1") - margin).otherwise(0.0)
+    fence = F.struct(low.alias("low"), (F.col("q3") + margin).alias("high"))
+    limits = F.map_from_entries(F.collect_list(F.struct("rule", fence)))
+    return by_rule.groupBy("group").agg(limits.alias("limits"))
 
 
 def _name_if_broken(rule: Rule) -> Column:

@@ -49,6 +49,7 @@ RATIOS = {
     "word_length": ("word_chars", "n_words"),
     "symbols": ("n_symbols", "n_words"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
+    "duplicate_lines_per_word": ("n_dup_lines", "n_words"),
     "repeated_words": ("n_repeat_words", "n_words"),
     "distinct_words": ("n_distinct_words", "n_words"),
     "capitals": ("n_capitals", "word_chars"),
@@ -69,6 +70,11 @@ def ratio(name: str) -> Column:
     return F.col(part) / F.greatest(whole, F.lit(1))
 
 
+def ratio_step(name: str) -> Column:
+    """About how much one odd word moves a text's ratio; words repeat only in whole windows."""
+    return (REPEAT_WINDOW if name == "repeated_words" else 1) / F.greatest("n_words", F.lit(1))
+
+
 def _count(text: str) -> Counts:
     data = text.encode()
     hashes = word_hashes(data.split())

@@ -32,6 +32,14 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
+def scale_sketches(sketches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Each sketch as one of `size` values, which lie at evenly spaced quantiles of its own."""
+    sketch = Window.partitionBy(*keys)
+    so_far, total = F.sum("n").over(sketch.orderBy("bucket")), F.sum("n").over(sketch)
+    upper, lower = (F.floor(size * n / total + 0.5) for n in (so_far, so_far - F.col("n")))
+    return sketches.withColumn("n", upper - lower).where("n > 0")
+
+
 def sketch_quantiles(
     sketches: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmine.llm.covariance import sum_over_batches
+from tillmine.runtime.sizing import measure
+
 GOOD, JUNK = 1, -1
-# Vote patterns are collected, and so many labellers have at most 3 ** 12 of them.
-MAX_LABELLERS = 12
 # Every labeller starts out as if it had been right in 7 of 10 votes, which says which side is good.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.7, 10
 MAX_ROUNDS, TOLERANCE = 500, 1e-7
@@ -41,24 +44,25 @@ def fit_label_model(rows: DataFrame, labellers: Mapping[str, Column]) -> LabelMo
     """Estimate the model from all rows; a labeller is a column of `GOOD`, `JUNK` or null.
 
     Spark counts how often each pattern of votes occurs, which is all that the estimate depends on.
+    If the patterns are too many for one task, they stay where they are and each step is a job.
     """
-    if not 0 < len(labellers) <= MAX_LABELLERS:
-        raise ValueError(f"Give 1 to {MAX_LABELLERS} labellers, not {len(labellers)}")
+    if not labellers:
+        raise ValueError("Give at least one labeller")
     votes = [F.zeroifnull(vote).alias(f"vote_{i}") for i, vote in enumerate(labellers.values())]
-    counted = np.array(rows.groupBy(*votes).count().collect(), float).reshape(-1, len(votes) + 1)
-    patterns, counts = counted[:, :-1], counted[:, -1]
-    n_votes = counts @ np.abs(patterns)
+    patterns = measure(rows.groupBy(*votes).count())
+    few = patterns.frame.toArrow() if patterns.fits_one_task else None
 
     good_share, accuracies = 0.5, np.full(len(votes), PRIOR_ACCURACY)
     for _ in range(MAX_ROUNDS):
-        good = counts / (1 + np.exp(-_logit(good_share) - patterns @ _logit(accuracies)))
-        n_right = good @ (patterns == GOOD) + (counts - good) @ (patterns == JUNK)
+        step, shape = partial(_expected, good_share, accuracies), (2, 1 + len(votes))
+        sums = sum_over_batches(patterns.frame, step, shape) if few is None else step(few)
+        (n_rows, n_good), (n_votes, n_right) = sums[:, 0], sums[:, 1:]
         previous = accuracies
         accuracies = (n_right + PRIOR_ACCURACY * PRIOR_VOTES) / (n_votes + PRIOR_VOTES)
-        good_share = (good.sum() + 1) / (counts.sum() + 2)
+        good_share = (n_good + 1) / (n_rows + 2)
         if np.abs(accuracies - previous).max() < TOLERANCE:
             break
-    coverages = n_votes / max(counts.sum(), 1)
+    coverages = n_votes / max(n_rows, 1)
     return LabelModel(
         float(good_share),
         dict(zip(labellers, accuracies.tolist())),
@@ -66,5 +70,15 @@ def fit_label_model(rows: DataFrame, labellers: Mapping[str, Column]) -> LabelMo
     )
 
 
+def _expected(good_share: float, accuracies: np.ndarray, counted: pa.RecordBatch) -> np.ndarray:
+    """Two lines: all rows and each labeller's votes, and how many of those are good and right."""
+    *votes, counts = (column.to_numpy() for column in counted.columns)
+    patterns = np.stack(votes, axis=1)
+    log_odds = _logit(good_share) + patterns @ _logit(accuracies)
+    good = counts * (1 + np.tanh(log_odds / 2)) / 2
+    n_right = good @ (patterns == GOOD) + (counts - good) @ (patterns == JUNK)
+    return np.array([[counts.sum(), *counts @ np.abs(patterns)], [good.sum(), *n_right]])
+
+
 def _logit(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability) - np.log1p(-probability)
