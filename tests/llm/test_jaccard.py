@@ -9,6 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.corpus import CLASHING, ODD_ROWS, jaccard_groups, prose, table, words
+from tests.metrics import work_of
 from tillmine.llm import signature_tree
 from tillmine.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from tillmine.llm.queries import near_duplicate_groups
@@ -72,7 +73,19 @@ def test_unrelated_branches_are_pruned(monkeypatch):
 def test_every_link_is_found_and_counted_once(spark, similarity):
     rows = hard_rows()
     expected = jaccard_groups(rows, similarity.width, similarity.percent)
-    assert_same_rows(jaccard_join(table(spark, rows), similarity), expected)
+    assert_same_rows(jaccard_join(table(spark, rows), similarity, count_links=True), expected)
+
+
+def test_a_group_of_near_copies_costs_about_linear_work(spark):
+    def shuffled(n):
+        rows = [(i, " ".join([*words(0, 30), f"copy{i}"]), "en", "a") for i in range(n)]
+        docs, found = table(spark, rows), []
+        similarity = Similarity(tile_size=10_000)
+        work = work_of(spark, lambda: found.extend(jaccard_join(docs, similarity).collect()))
+        assert_same_rows(found, [(i, 27, 0) for i in range(n)])
+        return work.shuffled
+
+    assert shuffled(4000) < 5 * shuffled(1000)
 
 
 def test_odd_rows_and_the_exact_threshold(large_scale_spark):
@@ -88,7 +101,7 @@ def test_odd_rows_and_the_exact_threshold(large_scale_spark):
     ]
     expected = jaccard_groups(rows)
     assert {(13, 8, 12, 1), (14, 7, 14, 0), (16, 1, 16, 0), (17, 1, 15, 1)} <= set(expected)
-    assert_same_rows(jaccard_join(table(large_scale_spark, rows)), expected)
+    assert_same_rows(jaccard_join(table(large_scale_spark, rows), count_links=True), expected)
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -98,6 +111,13 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in firsts + ODD_ROWS[1:]])
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    docs = table(spark, [(1, prose(1), lang, "a") for lang in ("en", None, "de", "fr")])
+    orders = (docs.coalesce(1).sortWithinPartitions("lang", ascending=way) for way in (True, False))
+    one, other = (drop_near_duplicates(ordered).collect() for ordered in orders)
+    assert one == other and len(one) == 1
+
+
 def test_an_empty_table_and_senseless_settings(spark):
     assert jaccard_join(table(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="percent"):

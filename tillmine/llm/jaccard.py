@@ -28,7 +28,7 @@ from tillmine.llm.documents import (
 )
 from tillmine.llm.hashing import window_hashes, word_hashes
 from tillmine.operators.components import connected_components
-from tillmine.operators.ordering import with_group_aggregates
+from tillmine.operators.ordering import top_k, with_group_aggregates
 from tillmine.runtime.sizing import Measured, lookup_join, measure
 from tillmine.runtime.workspace import scratch_space, scratch_table
 
@@ -59,14 +59,14 @@ def jaccard_join(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    count_links: bool = True,
+    count_links: bool = False,
 ) -> DataFrame:
-    """`(doc_id, n_shingles, component_id, n_links)` for each row.
+    """`(doc_id, n_shingles, component_id)` for each row.
 
-    `component_id` is the smallest id reachable by links, the row's own included, and `n_links` the
-    exact number of other rows that it links with directly. Counting has to see every link between
-    different sets, which is quadratic work, spread over many tasks, in a group of near copies.
-    Without `count_links` that column is left out, and such a group costs about linear work.
+    `component_id` is the smallest id reachable by links, the row's own included, and a group of
+    near copies costs about linear work. `count_links` adds `n_links`, the exact number of other
+    rows that a row links with directly. That has to see every link between different sets, which
+    is quadratic work in such a group, spread over many tasks.
 
     A null or empty text has no shingles and links with nothing; long texts are read whole. A pair
     exactly on the threshold links. Rows with null or repeated ids are documents like any other, but
@@ -90,8 +90,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, exactly one row of each component of `jaccard_join`.
 
-    That is the row with the smallest id; among equal ids a hash of the text decides, and of rows
-    equal in id and text any one stays. Texts without words link with nothing, so they all stay.
+    That is the row with the smallest id, and one without an id only if there is no other. Among
+    equal ids a hash of the text decides, and then the other columns, so the same row stays in every
+    run. Null, empty and blank texts link with nothing, so they all stay; long texts are read whole.
+    Other columns may have any name, and an empty table gives no rows.
     """
     key = row_key(id_column, text_column)
     groups = _grouped_rows(docs, id_column, text_column, similarity, count_links=False)
@@ -101,8 +103,9 @@ def drop_near_duplicates(
     repeated = surplus.where(F.col("key") == F.col("first")).select("key")
     if repeated.frame.isEmpty():
         return kept
-    once = filter_by_key(docs, key, repeated, "semi").dropDuplicates([id_column, text_column])
-    return kept.union(once)
+    rivals = filter_by_key(docs, key, repeated, "semi")
+    packed = rivals.select(F.struct("*").alias("row"), key.alias("key"))
+    return kept.union(top_k(packed, 1, "place", [F.md5(F.to_json("row"))], ["key"]).select("row.*"))
 
 
 def _grouped_rows(

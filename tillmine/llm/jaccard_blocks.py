@@ -20,6 +20,8 @@ from tillmine.runtime.workspace import scratch_space
 
 # Smaller sets weigh this much in a tile, which bounds its number of sets and so its bitmaps.
 MIN_SET_WEIGHT = 512
+# Tiles shrink to give every partition work, but to no fewer sets than this.
+MIN_TILE_SETS = 64
 
 
 def assign_blocks(sets: DataFrame, percent: int) -> Measured:
@@ -56,7 +58,8 @@ def connect(sets: DataFrame, members: Measured, percent: int, tile_size: int) ->
     One tile of each block meets all others first. Two sets that are then in the block's largest
     component need not be compared, so a huge group of near copies costs about linear work.
     """
-    tiles = members.frame.groupBy("block").agg(_tiles(F.lit(True), tile_size).alias("n_tiles"))
+    n_tiles = _tiles(F.lit(True), _even_tile_size(members, tile_size))
+    tiles = members.frame.groupBy("block").agg(n_tiles.alias("n_tiles"))
     members = members.widen(lookup_join(members.frame, tiles, ["block"]))
     in_first_tile = F.pmod(F.xxhash64("node", "block"), F.col("n_tiles")) == 0
     links = _compare(sets, members.with_columns(is_open=in_first_tile), percent, tile_size)
@@ -74,17 +77,28 @@ def connect(sets: DataFrame, members: Measured, percent: int, tile_size: int) ->
     return links + _compare(sets, rest, percent, tile_size)
 
 
-def _tiles(included: Column, tile_size: int) -> Column:
+def _even_tile_size(members: Measured, tile_size: int) -> int:
+    partitions = int(members.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(tile_size, max(2 * members.n_rows // partitions, MIN_TILE_SETS) * MIN_SET_WEIGHT)
+
+
+def _weight(included: Column) -> Column:
+    return F.sum(F.when(included, F.greatest("size", F.lit(MIN_SET_WEIGHT))).otherwise(0))
+
+
+def _tiles(included: Column, tile_size: Column | int) -> Column:
     """Aggregate to the number of tiles that the included sets fill."""
-    weight = F.sum(F.when(included, F.greatest("size", F.lit(MIN_SET_WEIGHT))).otherwise(0))
-    return F.least(F.ceil(weight / tile_size), F.count_if(included))
+    return F.least(F.ceil(_weight(included) / tile_size), F.count_if(included))
 
 
 def _compare(sets: DataFrame, members: Measured, percent: int, tile_size: int) -> Measured:
     """Link each block's open sets with all its sets, one pair of tiles at a time."""
     is_open, n_open, n_closed = F.col("is_open"), F.col("n_open"), F.col("n_closed")
+    # The open sets are copied to every closed tile, so such a tile is no smaller than they are.
+    closed_size = F.greatest(_weight(is_open), F.lit(_even_tile_size(members, tile_size)))
     tiles = members.frame.groupBy("block").agg(
-        _tiles(is_open, tile_size).alias("n_open"), _tiles(~is_open, tile_size).alias("n_closed")
+        _tiles(is_open, tile_size).alias("n_open"),
+        _tiles(~is_open, F.least(closed_size, F.lit(tile_size))).alias("n_closed"),
     )
     draw = F.xxhash64("node")
     tile = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed))

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillmine.operators.kernels import unite
+
 FANOUT = 4
 # Node pairs are tested in chunks of about this many bitmap words.
 CHUNK_WORDS = 1 << 17
@@ -92,7 +94,7 @@ def link_sets(sets: pa.Table, percent: int) -> pa.Table:
     earlier, _ = _shared_bitmaps(sets["earlier_blocks"].combine_chunks())
     roots, n_links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for a, b in _similar_rows(sets, percent):
-        _unite(roots, a, b)
+        unite(roots, a, b)
         is_new = ~(earlier[a] & earlier[b]).any(axis=1)
         np.add.at(n_links, a[is_new], copies[b[is_new]])
         np.add.at(n_links, b[is_new], copies[a[is_new]])
@@ -128,12 +130,3 @@ def _shared_bitmaps(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     first_bits = np.full(len(sets), n_bits)
     np.minimum.at(first_bits, rows, bits)
     return bitmaps, first_bits
-
-
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Add links to a forest in which every row points straight at the first row of its tree."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := roots[roots], roots):
-            roots[:] = above
