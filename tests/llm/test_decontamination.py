@@ -4,30 +4,42 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import regex
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import CLASHING, ODD_ROWS, prose, shingles, stored_rows, table, words
+from tests.metrics import work_of
 from tillmine.llm.decontamination import find_leaks
 from tillmine.llm.queries import benchmark_leaks
 
 ITEMS = "item_id bigint, text string"
+WORD = regex.compile(r"(?V1)[\p{L}\p{M}\p{N}--\p{Han}\p{Hiragana}]+|\p{L}")
 
 
 def contained(docs, items, percent=80):
-    def sets(rows):
-        texts = {(row[0], row[1] or "") for row in rows}
-        return [(n, shingles(regex.findall(r"[\p{L}\p{M}\p{N}]+", t.lower()))) for n, t in texts]
+    def split(rows):
+        return [(n, WORD.findall((text or "").lower())) for n, text in {row[:2] for row in rows}]
 
-    wanted = sets(items)
+    wanted = [(n, shingles(sequence)) for n, sequence in split(items) if sequence]
+    widths = {len(shingle) for _, item in wanted for shingle in item}
+    held = [(n, set().union(*(shingles(doc, width) for width in widths))) for n, doc in split(docs)]
     return [
         (doc_id, item_id, shared, len(item), shared / len(item))
-        for doc_id, doc in sets(docs)
+        for doc_id, doc in held
         for item_id, item in wanted
-        if item and 100 * (shared := len(item & doc)) >= percent * len(item)
+        if 100 * (shared := len(item & doc)) >= percent * len(item)
     ]
 
 
+def verdicts(docs, items):
+    found = {row[0]: [] for row in docs}
+    for doc_id, item_id, *_, share in contained(docs, items):
+        found[doc_id].append((-share, item_id))
+    best = {doc_id: min(matches, default=(-0.0, None)) for doc_id, matches in found.items()}
+    return [(n, bool(found[n]), -share, item, len(found[n])) for n, (share, item) in best.items()]
+
+
 def test_no_contained_item_is_missed_whatever_the_sizes(any_scale_spark):
     draw, template = random.Random(0), words(0, 9)
     items = [(n, " ".join(template[: n % 2 * 9] + words(n, n))) for n in range(5, 140, 3)]
@@ -53,14 +65,44 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (20, prose(9, 60_000) + "--" + ",\n".join(item).upper(), None, None),
         *[(None, " ".join(item[:12]), None, None)] * 2,
         (21, "yes sir!", None, None),
+        (22, " ".join(item[:11]) + " yes sir", None, None),
     ]
-    clean = [*ODD_ROWS[:2], *ODD_ROWS[3:], (22, " ".join(item[:11]) + " yes sir", None, None)]
+    clean = [*ODD_ROWS[:2], *ODD_ROWS[3:], (23, " ".join(item[:11]) + " sir yes", None, None)]
     leaks = find_leaks(table(spark, clean + dirty), table(spark, items, ITEMS))
     assert_same_rows(leaks.pairs(), contained(clean + dirty, items))
     assert_same_rows(leaks.clean_documents(), [(*row, *CLASHING) for row in clean])
-    flagged = [(1, [], 1.0), (20, [1], 1.0), *[(None, [1], 0.8)] * 2, (21, [2], 1.0)]
-    expected = [(row[0], False, [], 0.0) for row in clean] + [(n, True, *r) for n, *r in flagged]
-    assert_same_rows(leaks.verdicts(), expected)
+    flagged = [(1, 1.0, None), (20, 1.0, 1), *[(None, 0.8, 1)] * 2, (21, 1.0, 2), (22, 1.0, 2)]
+    expected = [(row[0], False, 0.0, None, 0) for row in clean]
+    assert_same_rows(leaks.verdicts(), expected + [(n, True, *best, 1) for n, *best in flagged])
+
+
+def test_tiny_and_unspaced_items_are_found_inside_long_documents(spark):
+    """The questions are made up for the test."""
+    texts = ["Guernica", "Largest moon?", "Who painted Guernica?", "Name the largest moon"]
+    items = list(enumerate([*texts, "太阳系中最大的卫星是哪一颗", "木卫三"]))
+    docs = [(n, f"{prose(n, 200)} 请问{text}的 {prose(n + 9, 200)}") for n, text in items]
+    docs += [(6, f"{prose(6, 400)} name the largest moon"), (7, f"{prose(7, 400)} who painted 木卫")]
+    tables = table(spark, docs, "doc_id bigint, text string"), table(spark, items, ITEMS)
+    expected = contained(docs, items)
+    assert {row[:2] for row in expected} >= {*zip(range(6), range(6)), (2, 0), (6, 1), (6, 3)}
+    assert_same_rows(find_leaks(*tables).pairs(), expected)
+    longer = find_leaks(*tables, min_item_words=4).pairs()
+    assert_same_rows(longer, [row for row in expected if row[1] in (3, 4)])
+
+
+@pytest.mark.parametrize("n_own_words", [8, 20], ids=["the template suffices", "it does not"])
+def test_templated_items_cost_about_linear_work(spark, n_own_words):
+    def shuffled(n):
+        template = words(0, 60)
+        items = [(i, " ".join(template + words(i + 1, n_own_words))) for i in range(n)]
+        docs = [(i, prose(i + 5000, 24) + (t if i % 2 else " ".join(template))) for i, t in items]
+        tables = table(spark, docs, "doc_id bigint, text string"), table(spark, items, ITEMS)
+        found = []
+        work = work_of(spark, lambda: found.extend(find_leaks(*tables).verdicts().collect()))
+        assert_same_rows(found, verdicts(docs, items))
+        return work.shuffled
+
+    assert shuffled(400) < 5 * shuffled(100)
 
 
 def test_a_repeated_part_of_an_item_does_not_add_up_to_a_leak(any_scale_spark):
@@ -83,8 +125,6 @@ def test_the_sample_corpus(spark, sample_dir):
         [tuple(row.values()) for row in stored_rows(sample_dir, name)]
         for name in ("documents", "benchmark")
     )
-    expected = {row[:2] for row in contained(docs, items)}
-    rows = benchmark_leaks(spark, sample_dir).collect()
-    flagged = [row for row in rows if row.contaminated]
-    assert {(row.doc_id, int(n)) for row in flagged for n in row["items"].split(",")} == expected
-    assert expected and len(rows) == len(docs)
+    result, expected = benchmark_leaks(spark, sample_dir), verdicts(docs, items)
+    assert any(row[1] for row in expected) and "Python" not in plan_of(result)
+    assert_same_rows(result, expected)

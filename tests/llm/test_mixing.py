@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, table
 from tillmine.llm.budgets import Level, allocate
-from tillmine.llm.mixing import Recipe, mix
+from tillmine.llm.documents import row_key
+from tillmine.llm.mixing import Recipe, mix, training_order
 from tillmine.llm.queries import DOMAIN_WEIGHTS, source_mix
 from tillmine.runtime.sizing import local_table
 
@@ -78,6 +80,23 @@ def test_each_leaf_gives_a_seeded_start_of_its_epochs(spark):
     assert first < more and first != other
 
 
+def test_the_selection_and_its_order_are_those_of_a_plain_walk_through_the_epochs(spark):
+    rows = [(n, "x" * (1 + n % 9), "en", "small" if n < 40 else "large") for n in range(400)]
+    docs = table(spark, rows)
+    key = row_key("doc_id", "text")
+    draws = F.array(*(F.xxhash64(F.lit(1), F.lit(epoch).cast("long"), key) for epoch in range(4)))
+    drawn = docs.select("source", "doc_id", F.length("text"), F.posexplode(draws)).collect()
+    expected = []
+    for source in ("small", "large"):
+        stream = sorted((e, draw, n, size) for leaf, n, size, e, draw in drawn if leaf == source)
+        totals = accumulate(size for *_, size in stream)
+        expected += [use[:3] for use, total in zip(stream, totals) if total <= 500]
+    mixture = mix(docs, Recipe([Level("source")], total_tokens=1000, seed=1), F.length("text"))
+    assert_same_rows(mixture.selection().select("epoch", "doc_id"), [use[::2] for use in expected])
+    ordered = training_order(mixture.documents(), seed=1)
+    assert_same_rows(ordered.select("place.*", "doc_id"), expected)
+
+
 def test_odd_rows(spark):
     recipe = Recipe([Level("lang"), Level("source")], corpus_share=5, max_epochs=2)
     mixture = mix(table(spark, ODD_ROWS), recipe, F.length("text"))

@@ -11,14 +11,17 @@ al. 2016), sets are partitioned by size and the search is tuned for each partiti
   estimates containment, whatever the document's length.
 - k exceeds the number of shingles that a contained item may lack, so no such item is missed.
 
-Candidates are verified on the shingles' text. Everything here is a built-in Spark expression.
+The documents that this leaves are verified on their shingles' text (`item_index`). Everything here
+is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillmine.llm.bloom import screened_join
@@ -29,10 +32,16 @@ from tillmine.llm.documents import (
     row_key,
     text_of,
 )
-from tillmine.operators.ordering import with_group_aggregates
+from tillmine.llm.item_index import ItemIndex
 from tillmine.runtime.sizing import Measured, lookup_join, measure
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts written without spaces, in which each character counts as a word: Thai and Lao, Myanmar,
+# Khmer, kana, Han, its compatibility forms, half-width kana, and the Han extensions.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+WORD = r"[\p{L}\p{M}\p{N}&&[^" + UNSPACED + r"]]++|[\p{L}\p{M}\p{N}]"
 # Signature values beyond those that a contained item may lack; a candidate must match that many.
 SURE_MATCHES = 4
 
@@ -42,30 +51,35 @@ class Leaks:
     """The test items that were found in a corpus."""
 
     _matches: Measured
+    _index: ItemIndex
     _docs: DataFrame
     _key: Column
 
     def pairs(self) -> DataFrame:
         """`(doc_id, item_id, n_shared, n_shingles, containment)` for each item in each document."""
-        return self._matches.frame.select(
+        return self._index.each_item(self._matches.frame).select(
             F.col("key.id").alias("doc_id"),
             F.col("item.id").alias("item_id"),
             "n_shared",
             F.col("size").alias("n_shingles"),
-            "containment",
+            (F.col("n_shared") / F.col("size")).alias("containment"),
         )
 
     def verdicts(self) -> DataFrame:
-        """`(doc_id, contaminated, item_ids, containment)` per row: its best match, or else 0."""
+        """`(doc_id, contaminated, containment, item_id, n_items)` for each row.
+
+        `item_id` is the most fully contained of the row's `n_items`, and of those the first.
+        """
+        rank = F.struct((-F.col("n_shared") / F.col("size")).alias("lack"), "item")
         found = self._matches.frame.groupBy("key").agg(
-            F.sort_array(F.collect_set("item.id")).alias("item_ids"),
-            F.max("containment").alias("containment"),
+            F.min(rank).alias("best"), F.sum("n_items").alias("n_items")
         )
         return lookup_join(self._docs.select(self._key.alias("key")), found, ["key"]).select(
             F.col("key.id").alias("doc_id"),
-            F.col("containment").isNotNull().alias("contaminated"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            F.coalesce("containment", F.lit(0.0)).alias("containment"),
+            F.col("best").isNotNull().alias("contaminated"),
+            F.zeroifnull(-F.col("best.lack")).alias("containment"),
+            F.col("best.item.id").alias("item_id"),
+            F.zeroifnull("n_items").alias("n_items"),
         )
 
     def clean_documents(self) -> DataFrame:
@@ -83,11 +97,13 @@ def find_leaks(
     item_text_column: str = "text",
     width: int = 5,
     percent: int = 80,
+    min_item_words: int = 1,
 ) -> Leaks:
     """Find every document that holds at least `percent` of the distinct shingles of an item.
 
-    A shingle is `width` consecutive words; case, punctuation and line breaks do not matter. A text
-    with fewer words is one shingle, so a tiny item matches only a document of just those words.
+    A shingle is `width` consecutive words; case, punctuation and line breaks do not matter. An item
+    with fewer words is one shingle, and is found wherever those words stand in a row. Raise
+    `min_item_words` to ignore items so short that they occur by chance.
 
     Null or empty texts match nothing, and long ones are read whole. Containment exactly on the
     threshold counts. Documents and items with null or repeated ids are told apart by their text;
@@ -98,96 +114,97 @@ def find_leaks(
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
     item_key = row_key(item_id_column, item_text_column)
     item_texts = items.select(item_key.alias("item"), F.col(item_text_column).alias("text"))
-    spelled = _shingles(item_texts.distinct(), "item", width).select("item", _spelled(width))
-    item_shingles = measure(
-        with_group_aggregates(spelled.distinct(), {"size": F.count("*")}, ["item"]).frame
-    )
+    long_enough = _words(item_texts.distinct(), "item").where(F.size("words") >= min_item_words)
+    n_places = F.greatest(F.size("words") - width + 1, F.lit(1))
+    spelled = _shingles(long_enough, "item", width, n_places).select("item", _spelled([width]))
+    index = ItemIndex.of(spelled.distinct())
+
+    signatures = measure(_signatures(index.shingles.frame, width, percent))
+    # There is one partition per power of two, and only the lowest has several widths.
+    bounds = ceil_percent(F.min("size"), percent).alias("min_size"), F.max("hash").alias("ceiling")
+    partitions = signatures.frame.groupBy("partition", "width").agg(*bounds).collect()
+    widths = sorted({partition.width for partition in partitions}) or [width]
+    suspects = _suspects(_words(texts, "key"), signatures, partitions, widths, percent)
+    words = _words(screened_join(texts, suspects, "key", "semi"), "key")
+    shingles = _shingles(words, "key", max(widths), F.size("words"))
+    matches = index.matches(shingles.select("key", _spelled(widths)), percent)
+    return Leaks(measure(matches), index, docs, key)
+
+
+def _words(texts: DataFrame, key: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(WORD), 0)
+    # Behind a generator the words are found once, whichever filters Spark pushes towards the scan.
+    return texts.select(key, F.explode(F.array(words)).alias("words"))
 
-    signatures = measure(_signatures(item_shingles, width, percent))
-    candidates = measure(_candidates(texts, signatures, width, percent))
-    counted = _count_shared(texts, candidates, item_shingles, width)
-    verified = counted.where(100 * F.col("n_shared") >= percent * F.col("size"))
-    matches = verified.withColumn("containment", F.col("n_shared") / F.col("size"))
-    return Leaks(measure(matches), docs, key)
 
+def _shingles(words: DataFrame, key: str, width: int, n_places: Column) -> DataFrame:
+    """`(key, n_words, word_0, ...)` for a text's first `n_places`; beyond its end, words are null.
 
-def _word_columns(width: int) -> list[str]:
-    return [f"word_{number}" for number in range(width)]
+    Shifted copies of the words are zipped, because a lambda over the places would be interpreted
+    and take the whole scan out of generated code.
+    """
+    shifted = (F.slice("words", at + 1, n_places).alias(f"word_{at}") for at in range(width))
+    sized = words.withColumn("n_words", F.size("words"))
+    return sized.select(key, "n_words", F.inline(F.arrays_zip(*shifted)))
 
 
-def _spelled(width: int) -> Column:
-    return F.concat_ws(" ", *_word_columns(width)).alias("shingle")
+def _for_widths(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    """A row for each width, with what `combine` makes of that many words; it must skip nulls."""
+    values = [combine(*(f"word_{at}" for at in range(width))) for width in widths]
+    return F.explode(F.array(*values)) if len(values) > 1 else values[0]
 
 
-def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """`(key, n_places, word_0, ...)` for each of the `n_places` at which a text's shingles start.
-
-    Shifted copies of the words are zipped, because a lambda over the places would be interpreted
-    and take the whole scan out of generated code. The words that a short text lacks are null.
-    """
-    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(WORD), 0)
-    # Behind a generator the words are found once, whichever filters Spark pushes towards the scan.
-    split = texts.select(key, F.explode(F.array(words)).alias("words"))
-    sized = split.withColumn("n_places", F.greatest(F.size("words") - width + 1, F.lit(1)))
-    shifted = (
-        F.slice("words", shift + 1, F.col("n_places")).alias(name)
-        for shift, name in enumerate(_word_columns(width))
-    )
-    return sized.select(key, "n_places", F.inline(F.arrays_zip(*shifted)))
+def _spelled(widths: Sequence[int]) -> Column:
+    return _for_widths(widths, partial(F.concat_ws, " ")).alias("shingle")
 
 
 def _may_lack(size: Column, percent: int) -> Column:
     return size - ceil_percent(size, percent)
 
 
-def _signatures(item_shingles: Measured, width: int, percent: int) -> DataFrame:
-    """`(hash, rank, item, size, partition, min_matches)` for each value of each item's signature.
+def _signatures(item_shingles: DataFrame, width: int, percent: int) -> DataFrame:
+    """`(hash, width, partition, owner, size, min_matches)` for each value of each signature.
 
-    Shingles that many items have, such as the wording of a question template, are taken last, so
-    that a document with that wording is not paired with every item.
+    Shingles that many items have, such as the wording of a question template, are taken last. If
+    an item needs some all the same, they count as matched for it. Where they alone would suffice,
+    they also enter one signature without an owner, for the whole partition. So a document with that
+    wording is never paired with every item.
     """
-    words = F.split("shingle", " ")
+    words, is_common = F.split("shingle", " "), F.col("is_common")
     partition = F.ceil(F.log2("size"))
     upper_bound = F.pow(F.lit(2), partition).cast("long")
-    shared = with_group_aggregates(item_shingles, {"n_items": F.count("*")}, ["shingle"]).frame
-    hashed = shared.withColumns(
+    hashed = item_shingles.withColumns(
         {
             "hash": F.xxhash64(*(F.get(words, k) for k in range(width))),
+            "width": F.size(words),
             "partition": partition,
             "k": F.least("size", _may_lack(upper_bound, percent) + SURE_MATCHES),
         }
     )
-    order = Window.partitionBy("item").orderBy(F.floor(F.log10("n_items")), "hash", "shingle")
+    item = Window.partitionBy("item")
+    order = item.orderBy(is_common, F.floor(F.log10("n_holders")), "hash", "shingle")
     lowest = hashed.withColumn("rank", F.row_number().over(order)).where("rank <= k")
-    min_matches = (F.col("k") - _may_lack(F.col("size"), percent)).alias("min_matches")
-    return lowest.select("hash", "rank", "item", "size", "partition", min_matches)
+    needed = F.col("k") - _may_lack(F.col("size"), percent)
+    split = lowest.withColumn("own_needed", needed - F.count_if(is_common).over(item))
+    values = split.where(~is_common | (F.col("own_needed") < 1)).groupBy(
+        "hash", "width", "partition", F.when(~is_common, F.col("item")).alias("owner")
+    )
+    min_matches = F.when(is_common, needed).otherwise(F.col("own_needed"))
+    return values.agg(F.min("size").alias("size"), F.min(min_matches).alias("min_matches"))
 
 
-def _candidates(texts: DataFrame, signatures: Measured, width: int, percent: int) -> DataFrame:
-    """`(key, item)` wherever a document's sketch holds enough of an item's signature."""
-    partitions = signatures.frame.groupBy("partition").agg(
-        ceil_percent(F.min("size"), percent).alias("min_size"), F.max("hash").alias("ceiling")
-    )
+def _suspects(
+    words: DataFrame, signatures: Measured, partitions: list[Row], widths: list[int], percent: int
+) -> DataFrame:
+    """The `key` of each document whose sketch holds enough of some signature."""
     in_sketch = F.lit(False)
-    # There is one partition per power of two, so at most 32.
-    for _, min_size, ceiling in partitions.collect():
-        in_sketch |= (F.col("doc_size") >= min_size) & (F.col("hash") <= ceiling)
-    hashes = _shingles(texts, "key", width).select(
-        "key", F.col("n_places").alias("doc_size"), F.xxhash64(*_word_columns(width)).alias("hash")
+    for each in partitions:
+        in_sketch |= (F.col("n_words") >= each.min_size) & (F.col("hash") <= each.ceiling)
+    hashes = _shingles(words, "key", max(widths), F.size("words")).select(
+        "key", "n_words", _for_widths(widths, F.xxhash64).alias("hash")
     )
     hits = screened_join(hashes.where(in_sketch), signatures, "hash", "inner")
-    fitting = hits.where(F.col("doc_size") >= ceil_percent(F.col("size"), percent))
-    counted = fitting.groupBy("key", "item", "min_matches").agg(F.count_distinct("rank").alias("n"))
-    return counted.where(F.col("n") >= F.col("min_matches")).select("key", "item")
-
-
-def _count_shared(
-    texts: DataFrame, candidates: Measured, item_shingles: Measured, width: int
-) -> DataFrame:
-    """`(key, item, size, n_shared)`: how many of the item's shingles the document really has."""
-    suspects = screened_join(texts, candidates.select("key"), "key", "semi")
-    spelled = _shingles(suspects, "key", width).select("key", _spelled(width))
-    present = screened_join(spelled, item_shingles.select("shingle"), "shingle", "semi")
-    wanted = lookup_join(candidates.frame, item_shingles, ["item"], "inner")
-    found = wanted.join(present.distinct().hint("merge"), ["key", "shingle"], "semi")
-    return found.groupBy("key", "item", "size").agg(F.count("*").alias("n_shared"))
+    fitting = hits.where(F.col("n_words") >= ceil_percent(F.col("size"), percent))
+    is_enough = F.count_distinct("hash") >= F.min("min_matches")
+    counted = fitting.groupBy("key", "partition", "owner").agg(is_enough.alias("is_enough"))
+    return counted.where("is_enough").select("key").distinct()

@@ -64,13 +64,12 @@ def per_batch(
     function: Callable[[pa.Array], pa.Array], result_type: T.DataType | str, text: ColumnOrName
 ) -> Column:
     """Apply a Python function to Arrow arrays of texts without nulls."""
-    use_small_batches(SparkSession.active())
     # Otherwise the optimiser may copy the call into a filter, and the texts are processed twice.
     return F.arrow_udf(function, result_type).asNondeterministic()(text_of(text))
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size, unless the user has chosen one.
+    """Lower the session's Arrow batch size, unless the user has chosen one; call it before a job.
 
     A batch is held several times over outside the heap, by the executor and by its Python worker,
     and neither gives that memory back soon. Spark's default suits rows far shorter than documents.

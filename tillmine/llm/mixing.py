@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName, as_column
 from tillmine.llm.budgets import Level, allocate
-from tillmine.llm.documents import row_key
+from tillmine.llm.documents import filter_by_key, row_key
 from tillmine.operators.ordering import with_running_totals
 from tillmine.runtime.sizing import Measured, lookup_join, measure, measure_with
 from tillmine.runtime.workspace import scratch_table
@@ -101,9 +101,28 @@ def mix(
     return Mixture(leaves, counted, docs.select(*placed, F.struct("*").alias("row")), recipe.seed)
 
 
-def _draw(seed: int) -> Column:
-    """A row's place in the shuffle of its leaf's last, unfinished epoch."""
-    return F.xxhash64(F.lit(seed), "full_epochs", "key")
+def training_order(
+    mixed: DataFrame, seed: int = 42, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """`(doc_id, text, place)` for the `documents` of a mixture; `place` is `(epoch, draw)`.
+
+    The rows that are equal in id and text, nulls included, are that document's epochs from 0, and
+    the draw is its place in that epoch's seeded shuffle. Only those rows are shuffled to be
+    numbered, and each document's in one task, so remove copies before mixing.
+    """
+    key = row_key(id_column, text_column).alias("key")
+    rows = mixed.select(id_column, text_column, key).toDF("doc_id", "text", "key")
+    repeated = measure(rows.groupBy("key").count().where("count > 1").select("key"))
+    once, again = (filter_by_key(rows, F.col("key"), repeated, how) for how in ("anti", "semi"))
+    use = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1
+    numbered = once.withColumn("epoch", F.lit(0).cast("long")).union(again.withColumn("epoch", use))
+    place = F.struct("epoch", _draw(seed, "epoch").alias("draw"))
+    return numbered.select("doc_id", "text", place.alias("place"))
+
+
+def _draw(seed: int, epoch: str = "full_epochs") -> Column:
+    """A row's place in the shuffle of an epoch, by default its leaf's last, unfinished one."""
+    return F.xxhash64(F.lit(seed), epoch, "key")
 
 
 def _with_cutoffs(counted: DataFrame, leaves: Measured, seed: int) -> DataFrame:

@@ -9,6 +9,7 @@ from tillmine.llm.budgets import Level
 from tillmine.llm.chat import format_chats, parse_chat, text_under_loss
 from tillmine.llm.covariance import Moments
 from tillmine.llm.decontamination import find_leaks
+from tillmine.llm.documents import use_small_batches
 from tillmine.llm.hard_negatives import mine_hard_negatives
 from tillmine.llm.jaccard import jaccard_join
 from tillmine.llm.language import identify_languages
@@ -33,6 +34,11 @@ LANGUAGE_WEIGHTS = {"en": 0.55}
 OTHER_LANGUAGE_WEIGHT = 0.15
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from each one's text and loss mask.
 
@@ -70,7 +76,7 @@ def chat_audit(turns: DataFrame) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base notices, all its licence labels, and how far they restrict reuse."""
-    scanned = scan_licences(read_table(spark, data_dir, "documents"))
+    scanned = scan_licences(_documents(spark, data_dir))
     base = F.filter("findings", lambda finding: finding.phrase.isin(*BASE_NOTICES))
     return scanned.withColumn("base", base).select(
         "doc_id",
@@ -86,24 +92,27 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all documents as token ids, and read each one back through the index."""
-    return export_and_verify(read_table(spark, data_dir, "documents"), output)
+    return export_and_verify(_documents(spark, data_dir), output)
 
 
-def export_and_verify(docs: DataFrame, output: str | None = None) -> DataFrame:
+def export_and_verify(
+    docs: DataFrame, output: str | None = None, order_column: str | None = None
+) -> DataFrame:
     """Write a token store, by default in the shared folder, and checksum every document in it."""
-    store = write_tokens(docs, output or new_run_folder(docs.sparkSession, "tokens"))
+    folder = output or new_run_folder(docs.sparkSession, "tokens")
+    store = write_tokens(docs, folder, order_column=order_column)
     stored = store.fetch(store.keys())
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at 80% of five-word shingles, and its links."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    """Each document's group of near copies, at 80% of five-word shingles."""
+    return jaccard_join(_documents(spark, data_dir))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the limits of its language and source."""
-    verdicts = apply_quality_rules(read_table(spark, data_dir, "documents")).verdicts
+    verdicts = apply_quality_rules(_documents(spark, data_dir)).verdicts
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", failed)
@@ -111,7 +120,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a classifier trained on the corpus's own weak labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return classify_quality(docs, train_quality_model(docs))
 
 
@@ -125,7 +134,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
@@ -139,7 +148,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     The text model learns from the documents' labels. A document has no markup, and its source
     takes the place of the host, so its row is a second opinion on its label.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     model = train_language_model(docs)
     of_pages = identify_languages(read_table(spark, data_dir, "pages"), model)
     columns = {"id_column": "doc_id", "address_column": "source", "content_column": "text"}
@@ -168,17 +177,15 @@ def standard_mixture(docs: DataFrame) -> Mixture:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each use of a document in the standard mixture."""
-    uses = standard_mixture(read_table(spark, data_dir, "documents")).selection()
+    uses = standard_mixture(_documents(spark, data_dir)).selection()
     names = (F.col("path")[i].alias(name) for i, name in enumerate(["domain", "lang", "source"]))
     return uses.select("doc_id", *names, "epoch", "n_tokens", F.col("budget").alias("leaf_budget"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it contains items of the benchmark, and which."""
+    """For each document, whether it contains items of the benchmark, how many, and the best."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    verdicts = find_leaks(docs, items).verdicts()
-    listed = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
-    return verdicts.select("doc_id", "contaminated", "containment", listed)
+    return find_leaks(docs, items).verdicts()
 
 
 def whitening_audit(embeddings: DataFrame, n_components: int = 8) -> DataFrame:
@@ -225,5 +232,5 @@ def training_triplets(embeddings: DataFrame) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of those at most four bits apart."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

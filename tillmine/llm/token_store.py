@@ -15,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmine.llm.documents import broadcast_model, text_of, use_small_batches
+from tillmine.llm.documents import broadcast_model, text_of
 from tillmine.llm.token_files import (
     LOCATION,
     MANIFEST,
@@ -83,15 +83,17 @@ def write_tokens(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    order_column: str | None = None,
     vocabulary: str | None = None,
     end_id: int = 0,
     keys_per_index: int = 250_000,
 ) -> TokenStore:
-    """Encode each text, append `end_id`, and store the ids in a new folder in ascending id order.
+    """Encode each text, append `end_id`, and store the ids in a new folder.
 
-    Each shuffle partition becomes one shard. Keys are hashed into index files of about
-    `keys_per_index`, each built by one task. The manifest is written last, so a store is whole or
-    absent. `vocabulary` is a `tokenizers` file; ids may be integers or strings.
+    Documents follow `order_column`, if there is one, and then their ids. Each shuffle partition
+    becomes one shard. Keys are hashed into index files of about `keys_per_index`, each built by one
+    task. The manifest is written last, so a store is whole or absent. `vocabulary` is a
+    `tokenizers` file; ids may be integers or strings.
 
     A null or empty text is stored as the end id alone, and no text is cut. Null ids come first.
     Rows that repeat an id, as those of several epochs do, are all stored, ordered by a hash of the
@@ -101,14 +103,14 @@ def write_tokens(
     files = SharedFiles(spark, folder)
     if files.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds a token store")
-    use_small_batches(spark)
     encoder = TextEncoder(load_tokenizer(vocabulary))
     end = np.array([end_id], encoder.dtype).tobytes()
     write = partial(_write_shard, files.uri, broadcast_model(spark, encoder), end)
     columns = f"doc_id {type_name(docs, id_column)}, file string, {LOCATION_COLUMNS}"
 
     with scratch_space(spark) as keep:
-        written = keep(_in_id_order(docs, id_column, text_column).mapInArrow(write, columns))
+        ordered = _in_order(docs, id_column, text_column, order_column)
+        written = keep(ordered.mapInArrow(write, columns))
         totals = written.groupBy("shard", "file").agg(F.count("*"), F.sum("n_tokens"))
         shards = sorted(totals.collect())
         keys_name = f"keys-{uuid.uuid4().hex[:12]}"
@@ -130,12 +132,15 @@ def write_tokens(
     return TokenStore(spark, folder)
 
 
-def _in_id_order(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _in_order(
+    docs: DataFrame, id_column: str, text_column: str, order_column: str | None
+) -> DataFrame:
     """Sorted `(doc_id, text)`; the tie-breaks let the rows of one hot id span many partitions."""
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    order = {"place": order_column, "doc_id": id_column} if order_column else {"doc_id": id_column}
+    texts = docs.select(*order.values(), text_column).toDF(*order, "text")
     keyed = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ranges = keyed.repartitionByRange("doc_id", "content", "origin")
-    ordered = ranges.sortWithinPartitions("doc_id", "content")
+    ranges = keyed.repartitionByRange(*order, "content", "origin")
+    ordered = ranges.sortWithinPartitions(*order, "content")
     return ordered.select("doc_id", text_of("text").alias("text"))
 
 
