@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,12 +79,61 @@ def test_odd_rows(spark, model):
     assert model.languages == ("de", "en")
     assert_same_rows(identify_languages(pages, model).select("id", "lang", "text_lang"), expected)
     tie = identify_languages(table(spark, [(1, "example.org", None)], PAGES), model).first()
-    assert (tie.lang, tie.confidence) == ("de", 0.5)
+    assert (tie.lang, tie.confidence) == ("de", pytest.approx(0.45))
     untaught = identify_languages(pages, train_language_model(table(spark, [])))
     assert {(row.lang, row.confidence) for row in untaught.collect()} == {("und", 0)}
     assert identify_languages(pages.limit(0), model).isEmpty()
 
 
+def test_languages_outside_the_model_get_their_own_code_or_none(spark, sample_dir):
+    texts = {
+        "ru": "погода была хорошей и они пошли с друзьями через лес",
+        "ja": "天気が良かったので友達と森を歩きました",
+        "it": "il tempo era bello e sono andati con i loro amici attraverso il bosco",
+    }
+    asked = [(f"example.{code}", f"<html lang={code}>{t}", code) for code, t in texts.items()]
+    asked += [("example.jp", texts["ja"], "ja"), ("example.org", texts["ru"], "und")]
+    asked += [("example.com", f"<html lang=en>{ENGLISH}", "en"), ("example.de", GERMAN, "de")]
+    english = next(row for row in stored_rows(sample_dir, "documents") if row["lang"] == "en")
+    asked += [("other.ru", f"<html lang=ru>{english['text']}", "en")]
+    trained = train_language_model(read_table(spark, sample_dir, "documents"))
+    pages = table(spark, [(n, *page[:2]) for n, page in enumerate(asked)], PAGES)
+    found = in_id_order(identify_languages(pages, trained))
+    assert [row.lang for row in found] == [page[2] for page in asked]
+
+
+def test_every_posterior_is_that_of_a_plain_fusion(spark, model):
+    draw, pages = random.Random(0), []
+    for _ in range(60):
+        site = (draw.choice(["de", "uk", "ru", "org"]), draw.choice("pq"), draw.choice("ab"))
+        text = " ".join(draw.choices(f"{ENGLISH} {GERMAN} лес".split(), k=draw.randrange(3)))
+        pages.append((site, draw.choice(["de", "en", "ru", None]), text))
+    logs = [model.log_likelihoods(text, 0.2) for *_, text in pages]
+    likelihoods = np.array([np.ones(3) if log is None else np.exp(log - log.max()) for log in logs])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * [[bool(p[2])] for p in pages]
+    claims = np.array([[tag == code for code in ("de", "en", "ru")] for _, tag, _ in pages])
+    trust = min(0.95, (votes[claims].sum() + 5 * 0.95) / (votes[claims.any(axis=1)].sum() + 5))
+    corpus = 0.9 * (votes.sum(axis=0) + [1, 1, 0]) / (votes.sum() + 2) + [0, 0, 0.1]
+    expected = []
+    for number, (site, _, _) in enumerate(pages):
+        country = np.array([site[0] == suffix for suffix in ("de", "uk", "ru")])
+        prior = 0.2 * corpus + 0.8 * country if country.any() else corpus
+        levels = [[other[0][:depth] == site[:depth] for other in pages] for depth in (1, 2, 3)]
+        sums = [*(votes[level].sum(axis=0) for level in levels), votes[number]]
+        for level, below in zip(sums, sums[1:]):
+            prior = (level - below + 5 * prior) / ((level - below).sum() + 5)
+        odds = prior * np.where(claims[number], trust, (1 - trust) / 2) * likelihoods[number]
+        expected.append((odds.argmax(), odds.max() / odds.sum()))
+
+    rows = [
+        (n, ".".join(site[::-1]), f"<html lang='{tag or ''}'>{text}")
+        for n, (site, tag, text) in enumerate(pages)
+    ]
+    found = in_id_order(identify_languages(table(spark, rows, PAGES), model))
+    classes = [({"de": 0, "en": 1}.get(row.lang, 2), row.confidence) for row in found]
+    assert np.array(classes) == pytest.approx(np.array(expected))
+
+
 def test_held_out_documents(spark, sample_dir):
     docs, is_held_out = read_table(spark, sample_dir, "documents"), F.xxhash64("text") % 4 == 0
     trained = train_language_model(docs.where(~is_held_out))

@@ -5,10 +5,14 @@
 A long text decides alone. For a short or mixed one the markup and the address tip the balance.
 The address prior is smoothed down the chain corpus, suffix, domain, host: each level counts the
 languages that its other pages' texts suggest, and leans on the level above while they are few.
+
+One more class stands for all languages that the model does not know. Markup and suffixes that name
+such a language speak for it, and give it its name if it wins.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,13 +52,15 @@ class Fusion:
     `text_weight` tempers the likelihood, since overlapping trigrams are far from independent.
     `smoothing` is how many pages the level above is worth. Before any page of a country suffix is
     seen, its language gets `country_share` of the prior. How often markup tells the truth is
-    estimated from the corpus, but never put above `max_markup_trust`.
+    estimated from the corpus, but never put above `max_markup_trust`. Unknown languages keep at
+    least `other_share` of the corpus's prior.
     """
 
     text_weight: float = 0.2
     smoothing: float = 5.0
     country_share: float = 0.8
     max_markup_trust: float = 0.95
+    other_share: float = 0.1
 
 
 def identify_languages(
@@ -70,19 +76,21 @@ def identify_languages(
     """`(id, lang, confidence, text_lang, declared_lang, host)` for each row.
 
     `confidence` is the posterior of `lang`, and `text_lang` what the text alone suggests. For plain
-    documents pass `is_markup=False`; any name, such as the source, can serve as the address.
+    documents pass `is_markup=False`; any name, such as the source, can serve as the address. A
+    language that the model lacks, and that neither markup nor suffix names, is `und`.
 
     Missing evidence drops out: a null or empty text leaves the decision to markup and address. With
     none of the three, or with a model without languages, `lang` is `und` at confidence 0. Ties take
     the first language in sorted order. Long pages are read whole. Rows with null or repeated ids
     each count and get their row; an empty table gets none.
     """
-    languages = model.languages or (UNDETERMINED,)
+    languages = (*model.languages, UNDETERMINED)
     shared = broadcast_model(rows.sparkSession, model)
 
     def text_evidence(content: str) -> list[float] | None:
-        values = shared.value.log_likelihoods(visible_text(content) if is_markup else content)
-        return (values * fusion.text_weight).tolist() if values.any() else None
+        text = visible_text(content) if is_markup else content
+        values = shared.value.log_likelihoods(text, fusion.text_weight)
+        return None if values is None else values.tolist()
 
     declared = declared_language(content_column) if is_markup else F.lit(None)
     evidence = scratch_table(
@@ -92,10 +100,14 @@ def identify_languages(
             language_code(declared).alias("declared_lang"),
             per_text(text_evidence, "array<double>", content_column).alias("text"),
         )
-    ).withColumn("vote", _softmax(F.col("text")))
+    )
+    code = F.col("declared_lang")
+    iso_codes = rows.sparkSession._jvm.java.util.Locale.getISOLanguages()
+    claim = F.when(code.isin(*model.languages), code).when(code.isin(*iso_codes), UNDETERMINED)
+    evidence = evidence.withColumns({"vote": _softmax(F.col("text")), "claim": claim})
 
     sites = _site_evidence(evidence, languages, fusion)
-    return _decide(lookup_join(evidence, sites, ["site"]), model.languages, fusion)
+    return _decide(lookup_join(evidence, sites, ["site"]), languages, fusion)
 
 
 def _site_evidence(evidence: DataFrame, languages: tuple[str, ...], fusion: Fusion) -> DataFrame:
@@ -104,7 +116,7 @@ def _site_evidence(evidence: DataFrame, languages: tuple[str, ...], fusion: Fusi
     def total(votes: str) -> Column:
         return F.array(*(F.zeroifnull(F.sum(F.col(votes)[i])) for i in range(len(languages))))
 
-    position = F.array_position(F.lit(list(languages)), F.col("declared_lang")).cast("int")
+    position = F.array_position(F.lit(list(languages)), F.col("claim")).cast("int")
     agreement = F.get("vote", position - 1)
     hosts = measure(
         evidence.groupBy("site").agg(
@@ -116,7 +128,9 @@ def _site_evidence(evidence: DataFrame, languages: tuple[str, ...], fusion: Fusi
     votes, n_true, n_declared = hosts.agg(
         total("host_votes"), F.zeroifnull(F.sum("n_true")), F.zeroifnull(F.sum("n_declared"))
     ).first()
-    corpus = [(n + 1) / (sum(votes) + len(votes)) for n in votes]
+    counts = [n + 1 for n in votes[:-1]] + votes[-1:]
+    corpus = [(1 - fusion.other_share) * n / max(sum(counts), 1) for n in counts]
+    corpus[-1] = 1 - sum(corpus[:-1])
     trust = (n_true + fusion.smoothing * fusion.max_markup_trust) / (n_declared + fusion.smoothing)
 
     keys = {"suffix": F.struct("site.suffix"), "domain": F.struct("site.domain")}
@@ -139,9 +153,12 @@ def _country_prior(
     suffix: Column, languages: tuple[str, ...], corpus: list[float], share: float
 ) -> Column:
     prior = F.lit(corpus)
-    for own in set(languages) & COUNTRY_SUFFIXES.keys():
+    suffixes = defaultdict(list)
+    for name, countries in COUNTRY_SUFFIXES.items():
+        suffixes[name if name in languages else UNDETERMINED] += countries
+    for own, countries in suffixes.items():
         tilted = [(1 - share) * p + share * (name == own) for name, p in zip(languages, corpus)]
-        prior = F.when(suffix.isin(*COUNTRY_SUFFIXES[own]), F.lit(tilted)).otherwise(prior)
+        prior = F.when(suffix.isin(countries), F.lit(tilted)).otherwise(prior)
     return prior
 
 
@@ -153,8 +170,8 @@ def _smoothed(votes: Column, own_votes: Column, above: Column, fusion: Fusion) -
 
 
 def _decide(rows: DataFrame, languages: tuple[str, ...], fusion: Fusion) -> DataFrame:
-    names = F.lit(list(languages or [UNDETERMINED]))
-    has_host, declared = F.col("site.host").isNotNull(), F.col("declared_lang")
+    names = F.lit(list(languages))
+    has_host, declared = F.col("site.host").isNotNull(), F.col("claim")
     by_host = _smoothed(F.col("host_votes"), F.col("vote"), F.col("inherited"), fusion)
     prior = F.when(has_host, by_host).otherwise(F.col("inherited"))
 
@@ -167,10 +184,18 @@ def _decide(rows: DataFrame, languages: tuple[str, ...], fusion: Fusion) -> Data
         return F.get(names, F.array_position(shares, F.array_max(shares)).cast("int") - 1)
 
     has_evidence = F.col("text").isNotNull() | has_host | F.array_contains(names, declared)
-    posterior = F.when(has_evidence & bool(languages), _softmax(F.transform(prior, log_posterior)))
-    return rows.withColumn("posterior", posterior).select(
+    posterior = _softmax(F.transform(prior, log_posterior))
+    by_suffix = (
+        F.when(F.col("site.suffix").isin(*countries), name)
+        for name, countries in COUNTRY_SUFFIXES.items()
+        if name not in languages
+    )
+    other_name = F.coalesce(F.when(declared == UNDETERMINED, F.col("declared_lang")), *by_suffix)
+    name = F.when(best("posterior") == UNDETERMINED, other_name).otherwise(best("posterior"))
+    decided = rows.withColumn("posterior", F.when(has_evidence & (len(languages) > 1), posterior))
+    return decided.select(
         "id",
-        F.coalesce(best("posterior"), F.lit(UNDETERMINED)).alias("lang"),
+        F.coalesce(name, F.lit(UNDETERMINED)).alias("lang"),
         F.zeroifnull(F.array_max("posterior")).alias("confidence"),
         F.coalesce(best("text"), F.lit(UNDETERMINED)).alias("text_lang"),
         "declared_lang",

@@ -12,25 +12,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmine.functions import ColumnOrName
-from tillmine.llm.documents import text_of, use_small_batches
+from tillmine.llm.documents import text_of
 
 N_FEATURES = 1 << 16
 SMOOTHING = 0.1
+# A text's misfit runs from 0, as likely as its best language's own texts, to 1, as likely as noise.
+# An unknown relative of that language has even odds at this misfit, and so many more nats per unit.
+EVEN_MISFIT, MISFIT_SLOPE = 0.75, 12.0
+# The misfit of a text with so many trigrams counts half.
+FEW_TRIGRAMS = 20
 # Blanks every ASCII byte that is not a letter.
 LETTER_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in sorted order, and a column of log probabilities for each."""
+    """The languages in sorted order, a column of log probabilities for each, and their means."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    typical: np.ndarray
 
-    def log_likelihoods(self, text: str) -> np.ndarray:
-        """One value per language for a whole text; all are 0 if it has no letters."""
+    def log_likelihoods(self, text: str, weight: float = 1.0) -> np.ndarray | None:
+        """One value per language, and a last one for any other; None without letters or languages.
+
+        Each trigram counts `weight` times. Another language either looks like noise, or like a poor
+        specimen of the known language that fits best.
+        """
         features, counts = np.unique(_trigrams(text), return_counts=True)
-        return counts.astype(float) @ self.log_probabilities[features]
+        if not (len(features) and self.languages):
+            return None
+        known, n = counts.astype(float) @ self.log_probabilities[features], counts.sum()
+        typical, noise = self.typical[known.argmax()], -np.log(N_FEATURES)
+        misfit = (typical - known.max() / n) / (typical - noise)
+        odds = MISFIT_SLOPE * (misfit - EVEN_MISFIT) * n / (n + FEW_TRIGRAMS)
+        return np.append(weight * known, max(weight * n * noise, weight * known.max() + odds))
 
 
 def language_code(tag: ColumnOrName) -> Column:
@@ -44,9 +60,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the trigrams of all texts that have a language code and a letter.
 
-    The model has `N_FEATURES` numbers per language, whatever the size of the corpus.
+    The model has `N_FEATURES` numbers per language, whatever the size of the corpus. Rows with a
+    null or unreadable code, or with a null or empty text, add nothing. Long texts are read whole,
+    repeated rows count each time, and other columns are ignored. An empty table has no languages.
     """
-    use_small_batches(docs.sparkSession)
     labelled = docs.select(
         language_code(language_column).alias("language"), text_of(text_column).alias("text")
     ).dropna()
@@ -57,7 +74,8 @@ def train_language_model(
     counts[totals["feature"].to_numpy(), columns] = totals["n"].to_numpy()
     # Every language keeps the same share for unseen trigrams, so noise favours none of them.
     shares = (1 - SMOOTHING) * counts / counts.sum(axis=0) + SMOOTHING / N_FEATURES
-    return LanguageModel(tuple(languages), np.log(shares).astype(np.float32))
+    typical = (counts * np.log(shares)).sum(axis=0) / counts.sum(axis=0)
+    return LanguageModel(tuple(languages), np.log(shares).astype(np.float32), typical)
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
