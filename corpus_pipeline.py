@@ -3,6 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 
 `<data>` holds `documents.parquet` and `benchmark.parquet`; `<output>` becomes a token store.
+
+Every stage reads long texts whole and turns an empty table into an empty one. Extra columns may
+have any name, and all stages but the last pass them on.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.llm.decontamination import find_leaks
+from tillmine.llm.documents import use_small_batches
 from tillmine.llm.jaccard import drop_near_duplicates
+from tillmine.llm.mixing import training_order
 from tillmine.llm.quality_rules import apply_quality_rules
 from tillmine.llm.queries import export_and_verify, standard_mixture
 from tillmine.runtime.session import build_session
@@ -22,30 +27,53 @@ from tillmine.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the quality rules of their language and source."""
+    """Drop the documents that break the quality rules of their language and source.
+
+    Null and empty texts go. A null id does not matter, a null language or source is a group like
+    any other, a value on a limit passes, and repeated rows are judged alike.
+    """
+    use_small_batches(spark)
     return apply_quality_rules(docs).kept_documents()
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last. Among repeated ids a hash of the text decides, and then one of the whole
+    row. Null and empty texts are copies of nothing and stay.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark, also at exactly the threshold.
+
+    Null and empty texts stay. Rows with null or repeated ids are each judged by their own text.
+    """
     return find_leaks(docs, read_table(spark, sf_dir, "benchmark")).clean_documents()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture; a document that is used in two epochs appears twice."""
+    """Draw the standard mixture; a document that is used in two epochs appears twice.
+
+    A null language or source is a node with the default weight, and a null or empty text is one
+    token long. Rows equal in id and text, nulls included, are drawn together.
+    """
+    use_small_batches(spark)
     return standard_mixture(docs).documents()
 
 
 def export_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token store, and return the position, length and checksum of every row in it."""
-    return export_and_verify(docs, output)
+    """Write the token store, and return the position, length and checksum of every row in it.
+
+    The store holds one epoch after the other, each in its seeded shuffle, and a repeated row is its
+    document's next epoch. A null or empty text is stored as the end id, and a null id is a key too.
+    """
+    use_small_batches(spark)
+    return export_and_verify(training_order(docs), output, order_column="place")
 
 
 STAGES = [
@@ -61,7 +89,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, each to the Parquet table that the one before wrote.
 
     Null and empty texts go at the first stage, and repeated rows at the second. Null ids, languages
-    and sources, long texts and extra columns pass through. An empty table gives an empty store.
+    and sources, long texts and extra columns pass through. Every tie has a fixed outcome, so two
+    runs store the same ids in the same order. An empty table gives an empty store.
     """
     *filters, (_, export) = STAGES
     docs = read_table(spark, sf_dir, "documents")
