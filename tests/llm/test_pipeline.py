@@ -40,7 +40,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert dropped[3] and max(ids[4].values()) == 2
 
     output = str(tmp_path / "tokens")
-    assert Counter(row.doc_id for row in export(spark, docs, data_dir, output).collect()) == ids[4]
+    stored = export(spark, docs, data_dir, output).orderBy("start").collect()
+    assert Counter(row.doc_id for row in stored) == ids[4]
+    assert [row.copy for row in stored] == sorted(row.copy for row in stored), "epoch by epoch"
+    first_epoch = [row.doc_id for row in stored if row.doc_id and not row.copy]
+    assert first_epoch != sorted(first_epoch)
     reader, tokenizer = TokenReader(output), load_tokenizer()
     for doc_id, text in docs.where("doc_id BETWEEN 100 AND 200").select("doc_id", "text").collect():
         assert tokenizer.decode(reader.get(doc_id)[:-1].tolist()) == text
