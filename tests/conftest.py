@@ -12,13 +12,12 @@ from tests import awkward_tables
 from tillmine.runtime.session import build_session
 
 # The tests run thousands of tiny jobs. These settings only cut what each job costs to start: the
-# optimising compiler, checksum files, and plan descriptions that nobody reads.
+# optimising compiler, slow renames, and plan descriptions that nobody reads.
 QUICK_START = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
     ),
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"

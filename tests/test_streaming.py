@@ -104,9 +104,11 @@ def test_a_batch_of_scattered_keys_costs_the_same_at_ten_times_the_history(spark
         inbox.deliver(messages(range(1, history, 2), 1, "Jeans"))
         inbox.run(spark, name)
         inbox.deliver(messages(range(0, history, history // 100), 3, "Jeans", 2.0))
+        state = Path(inbox.output, "_progress", "state")
+        before = set(state.rglob("*"))
         work = work_of(spark, lambda: inbox.run(spark, name))
         assert_same_rows(inbox.run(spark, name), run_sql(inbox.data_dir, STATEMENTS[name])[1])
-        saved = Path(inbox.output, "_progress", "state").rglob("2.changelog")
+        saved = set(state.rglob("*")) - before
         return work.read, work.written, work.shuffled, sum(file.stat().st_size for file in saved)
 
     short, long = work_after(15_000), work_after(150_000)
@@ -192,6 +194,20 @@ def test_without_purchases_the_first_batch_founds_the_segments(spark, tmp_path):
     assert inbox.run(spark, "stream_segment_learning").count() == 4
 
 
+def test_a_running_job_and_a_catch_up_take_over_each_others_state(spark, tmp_path):
+    feed, inbox = awkward_tables.build()["purchase_feed"], Inbox(tmp_path, "purchase_feed", {})
+    inbox.deliver(feed.slice(0, 120))
+    inbox.run(spark, "stream_return_rates")
+    inbox.deliver(feed.slice(120, 120))
+    stream = stream_table(spark, inbox.data_dir, "purchase_feed")
+    query = ReturnRates(Store(spark, inbox.output)).start(stream, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    inbox.deliver(feed.slice(240))
+    _, expected = run_sql(inbox.data_dir, STATEMENTS["stream_return_rates"])
+    assert_same_rows(inbox.run(spark, "stream_return_rates"), expected)
+
+
 def test_a_backlog_is_worked_off_in_several_commits(spark, tmp_path):
     feed = awkward_tables.build()["purchase_feed"]
     inbox = Inbox(tmp_path, "purchase_feed", {})

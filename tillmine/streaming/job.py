@@ -20,8 +20,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All stores of an executor share one budget of memory, however many partitions it has.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the stored rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A log of changes commits faster than new files do, but a job that restarts must replay it.
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class StreamJob(ABC):
@@ -54,8 +59,9 @@ class StreamJob(ABC):
             .foreachBatch(self._commit)
             .trigger(**trigger)
         )
+        settings = {**STATE_SETTINGS, CHANGELOG_SETTING: "true" if interval else "false"}
         # A query copies the session's settings when it starts.
-        with default_settings(stream.sparkSession, STATE_SETTINGS):
+        with default_settings(stream.sparkSession, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> Store:
