@@ -128,6 +128,8 @@ def _uploads(draw: random.Random) -> pa.Table:
         '\n\nReview Rating\n""\n \n4.\n.5e+1\n1e\n"4\n"\n-\nInfinity\n1d\n0x1',
         "Will_Return,Customer Reference ID\n2147483648,1\n+1,-0007\n1,9223372036854775808\n1.0,1",
         'Item Purchased,Till Note\r\n"two\r\n\r\nlines","say ""hi"", then go"\r\n\r\n,\r\n,,\r\n',
+        'Item Purchased,Review Rating\r5" heel,3\r"a"b,4\r',
+        'Customer Reference ID,Item Purchased\n1,5" heel\n2,"never closed\n3,Hat\n',
         "item,transaction_id\n" + "".join(f"Hat,{number}\n" for number in range(50)),
         "transaction_id,item,Item Purchased\n1,Hat,Cap\n01,Hat,Cap\n2,NA,Cap\n3,Hat,Cap,extra",
     ]

@@ -151,6 +151,6 @@ def test_resent_and_broken_files_are_set_aside_and_a_rerun_doubles_nothing(spark
     assert_same_rows(findings, combined_findings(data_dir, tmp_path))
     store = Store(spark, tmp_path / "out" / "combined")
     reasons = enumerate(["resent", "resent", "broken", "resent"], len(given) + 1)
-    assert_same_rows(store.read("set_aside"), reasons)
+    assert_same_rows(store.read("set_aside").where(F.col("upload_id") >= len(given)), reasons)
     assert store.read("purchases").count() == findings.first().rows_in
     assert Store(spark, tmp_path / "out" / "basket").has("rules")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmine.functions.csv_text import is_unclosed, present, split_fields, typed
+from tillmine.functions.csv_text import present, split_fields, typed
 from tillmine.operators.columns import MissingColumnsError
 from tillmine.operators.ordering import with_rank
 from tillmine.runtime.sizing import Measured, lookup_join, measure
@@ -80,9 +80,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def _closed_files(spark: SparkSession, path: str) -> tuple[DataFrame, Measured]:
     """The pieces of all files, and one row for each file with its `header`."""
     pieces = read_upload_files(spark, path)
-    about = ("upload_id", "file_path", "file_name", "header", is_unclosed("csv_text").alias("cut"))
+    about = ("upload_id", "file_path", "file_name", "header", "is_broken")
     files = measure(with_header(pieces.where("records_before = 0")).select(*about).distinct())
-    _refuse(files, F.col("cut"), "A quoted field is never closed")
+    _refuse(files, F.col("is_broken"), "A quoted field is never closed")
     return pieces, files
 
 

@@ -54,10 +54,16 @@ def unusable_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
-    """Add `header`, the fields of each file's first record; empty for an empty file."""
+    """Add `header`, the fields of each file's first record; empty for an empty file.
+
+    A file that ends inside quotes `is_broken`, and loses its text here.
+    """
+    # Behind a generator a file is tested once, however often its text is used.
+    tested = uploads.withColumn("is_broken", F.explode(F.array(is_unclosed("csv_text"))))
+    files = tested.withColumn("csv_text", F.when(~F.col("is_broken"), F.col("csv_text")))
     first = F.col("header")
     fields = F.when(first != "", split_fields(first)).otherwise(F.array())
-    return uploads.withColumn("header", first_record("csv_text")).withColumn("header", fields)
+    return files.withColumn("header", first_record("csv_text")).withColumn("header", fields)
 
 
 def place_of(header: str) -> Column:
@@ -93,18 +99,14 @@ def check_uploads(uploads: DataFrame, columns: Sequence[CsvColumn] = PURCHASE_CO
     """Every record with its typed purchase columns, its `reason` for rejection and `is_data`.
 
     `is_data` is false for headers and for everything in a file that is not `recognised`, that
-    is, a file without any purchase header. `places` has the `place_of` each of the `columns`. A
-    file that `is_broken` counts as empty.
+    is, a file without any purchase header. `places` has the `place_of` each of the `columns`.
     """
-    # Behind a generator a file is tested once, however often its text is used.
-    tested = uploads.withColumn("is_broken", F.explode(F.array(is_unclosed("csv_text"))))
-    files = tested.withColumn("csv_text", F.when(~F.col("is_broken"), F.col("csv_text")))
     places = F.array(*(place_of(column.header) for column in columns))
     recognised = F.array_max("places") >= 0
     before = F.col("records_before") if "records_before" in uploads.columns else F.lit(0)
     per_upload = ("is_broken", places.alias("places"), before.cast("long").alias("before"))
     records = (
-        explode_records(with_header(files), *per_upload)
+        explode_records(with_header(uploads), *per_upload)
         .withColumns({"recognised": recognised, "is_data": recognised & (F.col("record_no") > 0)})
         .withColumn("record_no", F.col("before") + F.col("record_no"))
     )
