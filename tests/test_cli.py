@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.helpers import assert_same_rows, plan_of
 from tillmine.analyses.runner import ANALYSES, run_analyses
 from tillmine.cli import main
 from tillmine.operators.columns import MissingColumnsError
@@ -88,6 +89,15 @@ def test_loaded_files_can_be_analysed(spark, export, tmp_path, capsys):
     assert Store(spark, output / "review").read("summary").first().n_reviews == 5
 
 
+def test_a_merged_store_can_be_compacted(spark, small_dir, tmp_path):
+    assert main(["query", "purchase_feed_merge", small_dir, "--output", str(tmp_path)]) == 0
+    layered = Store(spark, tmp_path).read("purchases")
+    assert main(["compact", str(tmp_path), "purchases"]) == 0
+    compacted = Store(spark, tmp_path).read("purchases")
+    assert "Join" in plan_of(layered) and "Join" not in plan_of(compacted)
+    assert_same_rows(compacted, layered.collect())
+
+
 def test_running_and_listing_queries(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "column_profile", awkward_dir, "--output", str(tmp_path)]) == 0
     assert Store(spark, tmp_path).read("column_profile").count() == 8

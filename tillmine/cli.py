@@ -75,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="an earlier commit to read")
 
+    compact = add("compact", _compact)
+    compact.add_argument("store")
+    compact.add_argument("table")
+
     add("list", _list)
     return parser
 
@@ -145,6 +149,11 @@ def _show(options: argparse.Namespace) -> DataFrame | None:
     return None
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the layers of a stored table, so that reading it is a plain scan."""
+    Store(_session(options), options.store).compact(options.table)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the analyses with their settings, and the queries."""
     print("Analyses:")
