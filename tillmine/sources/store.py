@@ -67,9 +67,11 @@ Change = DataFrame | Append | Upsert
 
 
 class _Layer(NamedTuple):
+    """A folder and its size. A replaced table is not measured, so its next change merges it."""
+
     folder: str
-    n_rows: int
-    n_bytes: int
+    n_rows: int = 0
+    n_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -210,7 +212,9 @@ class Store:
     def _apply(self, name: str, change: Change) -> _Table:
         """Write one change, and describe the table as it will be after the commit."""
         if isinstance(change, DataFrame):
-            return self._extended(name, _Table(change.schema.jsonValue()), change)
+            folder = self._new_folder(name)
+            change.write.parquet(f"{self.path}/{folder}")
+            return _Table(change.schema.jsonValue(), [_Layer(folder)])
         table = self._tables.get(name) or _Table(change.rows.schema.jsonValue())
         stored, given = table.struct.simpleString(), change.rows.schema.simpleString()
         if stored != given:
@@ -231,11 +235,14 @@ class Store:
 
     def _extended(self, name: str, table: _Table, rows: DataFrame) -> _Table:
         """Write rows to a new folder and, if there are any, make it the table's newest layer."""
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         size, _ = measure_with(rows, keep=partial(written, path=f"{self.path}/{folder}"))
         layer = _Layer(folder, size.n_rows, size.n_bytes)
         return replace(table, layers=[*table.layers, layer]) if layer.n_rows else table
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
