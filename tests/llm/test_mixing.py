@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 
@@ -97,8 +97,49 @@ def test_the_selection_and_its_order_are_those_of_a_plain_walk_through_the_epoch
     assert_same_rows(ordered.select("place.*", "doc_id"), expected)
 
 
-def test_odd_rows(spark):
-    recipe = Recipe([Level("lang"), Level("source")], corpus_share=5, max_epochs=2)
+def plainly_shared(streams, budgets):
+    """How many documents each leaf takes of its stream of lengths, remainders included."""
+    taken = {p: sum(n <= budgets[p] for n in accumulate(sizes)) for p, sizes in streams.items()}
+    for depth in (1, 0):
+        for node in {path[:depth] for path in streams}:
+            under = [path for path in streams if path[:depth] == node]
+            left = {path: budgets[path] - sum(streams[path][: taken[path]]) for path in under}
+            pool = sum(left.values())
+            prices = {path: streams[path][taken[path]] for path in under if left[path] > 0}
+            queue = sorted((-left[p] / price, p) for p, price in prices.items() if price <= pool)
+            for (_, path), spent in zip(queue, accumulate(prices[path] for _, path in queue)):
+                taken[path] += spent <= pool
+    return taken
+
+
+def test_shared_remainders_spend_the_budget_like_a_plain_queue(any_scale_spark):
+    draw = random.Random(3)
+    rows = [(n, "x" * draw.randint(20, 90), "efg"[n % 3], f"s{n % 7}") for n in range(300)]
+    docs = table(any_scale_spark, rows)
+    recipe = Recipe([Level("lang"), Level("source")], 2100, seed=1, share_remainders=True)
+    mixture = mix(docs, recipe, F.length("text"))
+    first_epoch = F.xxhash64(F.lit(1), F.lit(0).cast("long"), row_key("doc_id", "text"))
+    ids, lengths = defaultdict(list), defaultdict(list)
+    for _, number in sorted(docs.select(first_epoch, "doc_id").collect()):
+        ids[rows[number][2:]].append(number)
+        lengths[rows[number][2:]].append(len(rows[number][1]))
+    taken = plainly_shared(lengths, dict.fromkeys(lengths, 100))
+    expected = [(number,) for path, n in taken.items() for number in ids[path][:n]]
+    assert_same_rows(mixture.documents().select("doc_id"), expected)
+    selected = [leaf.selected for leaf in mixture.leaves().collect()]
+    assert 2100 - 90 < sum(selected) <= 2100 and all(abs(n - 100) < 90 for n in selected)
+
+
+def test_shared_remainders_buy_nothing_beyond_the_last_epoch(spark):
+    docs = table(spark, [(n, "x" * 10, None, f"s{n % 4}") for n in range(8)])
+    recipe = Recipe([Level("lang"), Level("source")], max_epochs=0.9, share_remainders=True)
+    assert mix(docs, recipe, F.length("text")).documents().count() == 4
+
+
+@pytest.mark.parametrize("share_remainders", [False, True])
+def test_odd_rows(spark, share_remainders):
+    levels = [Level("lang"), Level("source")]
+    recipe = Recipe(levels, corpus_share=5, max_epochs=2, share_remainders=share_remainders)
     mixture = mix(table(spark, ODD_ROWS), recipe, F.length("text"))
     expected = [(*row, *CLASHING) for row in ODD_ROWS if row[2:] != ("de", "b")]
     assert_same_rows(mixture.documents(), expected * 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmine.functions import ColumnOrName, as_column
 from tillmine.llm.budgets import Level, allocate
 from tillmine.llm.documents import filter_by_key, row_key
-from tillmine.operators.ordering import with_running_totals
+from tillmine.operators.ordering import with_group_totals, with_running_totals
 from tillmine.runtime.sizing import Measured, lookup_join, measure, measure_with
 from tillmine.runtime.workspace import scratch_table
 
@@ -21,7 +21,8 @@ class Recipe:
     """The tree of weights, and how much to draw from it.
 
     The mixture has `total_tokens` or, without them, `corpus_share` times the corpus's tokens. No
-    leaf is read more than `max_epochs` times.
+    leaf is read more than `max_epochs` times. With `share_remainders`, the tokens that leaves cannot
+    spend on a whole document are pooled, and buy one more document for some of them.
     """
 
     levels: Sequence[Level]
@@ -29,6 +30,7 @@ class Recipe:
     corpus_share: float = 1.0
     max_epochs: float = 4.0
     seed: int = 42
+    share_remainders: bool = False
 
     def __post_init__(self) -> None:
         if not self.levels or min(self.total_tokens or 0, self.corpus_share, self.max_epochs) < 0:
@@ -49,13 +51,20 @@ class Mixture:
     _seed: int
 
     def leaves(self) -> DataFrame:
-        """`(path, available, budget, full_epochs, selected)`, all but the epochs in tokens."""
+        """`(path, available, budget, full_epochs, selected)`, all but the epochs in tokens.
+
+        `selected` exceeds `budget` only by what a leaf was given of the shared remainders.
+        """
         return self._leaves.frame.drop("cutoff")
 
     def selection(self) -> DataFrame:
-        """`(doc_id, path, epoch, n_tokens, budget)` for each use; `budget` is that of the leaf."""
+        """`(doc_id, path, epoch, n_tokens, budget)` for each use.
+
+        `budget` is that of the leaf, with what it was given of the shared remainders.
+        """
         doc_id = F.col("key.id").alias("doc_id")
-        return self._uses(self._counted).select(doc_id, "path", "epoch", "n_tokens", "budget")
+        budget = F.greatest("budget", "selected").alias("budget")
+        return self._uses(self._counted).select(doc_id, "path", "epoch", "n_tokens", budget)
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, each as often as it is used."""
@@ -80,7 +89,8 @@ def mix(
 
     A leaf is an endless stream of epochs, each a seeded shuffle of its documents. The selection is
     the longest start of that stream that fits the budget, so it is less than one document short.
-    It depends on neither row order nor partitioning, and a larger budget only adds to it.
+    It depends on neither row order nor partitioning, and a larger budget only adds to it. Shared
+    remainders then lengthen some of these starts by one document, within the total.
 
     A null name is a node like any other, with the default weight. A null or negative length counts
     as 0, and a leaf without tokens is left out. Documents are never cut, however long. Rows equal
@@ -98,6 +108,9 @@ def mix(
     budgets = allocate(sizes, recipe.levels, total, recipe.max_epochs)
     epochs = budgets.with_columns(full_epochs=F.expr("budget div available"))
     leaves = measure(_with_cutoffs(counted, epochs, recipe.seed))
+    if recipe.share_remainders:
+        leaves = measure(_with_shared_remainders(leaves, recipe).frame)
+    leaves = leaves.derive(leaves.frame.drop("next_draw", "next_tokens"))
     return Mixture(leaves, counted, docs.select(*placed, F.struct("*").alias("row")), recipe.seed)
 
 
@@ -126,13 +139,42 @@ def _draw(seed: int, epoch: str = "full_epochs") -> Column:
 
 
 def _with_cutoffs(counted: DataFrame, leaves: Measured, seed: int) -> DataFrame:
-    """Add the last draw that fits each leaf's budget; a hot leaf is summed in many tasks."""
+    """Add each leaf's last draw that fits, and the next; a hot leaf is summed in many tasks."""
     remainder = (F.col("budget") % F.col("available")).alias("remainder")
     rows = lookup_join(counted, leaves.where(remainder > 0), ["path"], "inner")
     draws = rows.groupBy("path", remainder, _draw(seed).alias("draw"))
     lengths = draws.agg(F.sum("n_tokens").alias("n_tokens"))
     running = with_running_totals(lengths, {"so_far": "n_tokens"}, ["draw"], ["path"]).frame
-    fitting = running.where("so_far <= remainder").groupBy("path")
-    last = fitting.agg(F.max("draw").alias("cutoff"), F.max("so_far").alias("so_far"))
+    reached = running.where("so_far - n_tokens <= remainder").groupBy("path")
+    fits = F.col("so_far") <= F.col("remainder")
+    last = reached.agg(
+        F.max(F.when(fits, F.col("draw"))).alias("cutoff"),
+        F.max(F.when(fits, F.col("so_far"))).alias("so_far"),
+        F.max(F.when(~fits, F.col("draw"))).alias("next_draw"),
+        F.max(F.when(~fits, F.col("n_tokens"))).alias("next_tokens"),
+    )
     selected = F.col("full_epochs") * F.col("available") + F.zeroifnull("so_far")
     return leaves.frame.join(last, "path", "left").withColumn("selected", selected).drop("so_far")
+
+
+def _with_shared_remainders(leaves: Measured, recipe: Recipe) -> Measured:
+    """Pool what is unspent under each node, siblings first, and buy next documents with it.
+
+    Leaves queue by the share of that document which their own remainder covers, and then by path,
+    and are served while the pool lasts. Each stays within one document of its budget.
+    """
+    price, unspent = F.col("next_tokens"), F.col("budget") - F.col("selected")
+    has_room = F.col("selected") + price <= F.floor(F.col("available") * recipe.max_epochs)
+    queues = (unspent > 0) & has_room & (price <= F.col("pool"))
+    buys = queues & (F.col("spent") <= F.col("pool"))
+    columns = leaves.frame.columns
+    for depth in reversed(range(len(recipe.levels))):
+        placed = leaves.with_columns(node=F.slice("path", 1, depth), claim=unspent / price)
+        pooled = with_group_totals(placed, {"pool": unspent}, ["node"])
+        asked = {"spent": F.when(queues, price).otherwise(0)}
+        served = with_running_totals(pooled, asked, [F.desc("claim"), "path"], ["node"])
+        leaves = served.with_columns(
+            cutoff=F.when(buys, F.col("next_draw")).otherwise(F.col("cutoff")),
+            selected=F.col("selected") + F.when(buys, price).otherwise(0),
+        ).select(*columns)
+    return leaves

@@ -171,7 +171,7 @@ def standard_mixture(docs: DataFrame) -> Mixture:
         Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         Level("source", size_exponent=0.5),
     ]
-    recipe = Recipe(levels, corpus_share=0.8, max_epochs=2)
+    recipe = Recipe(levels, corpus_share=0.8, max_epochs=2, share_remainders=True)
     return mix(docs, recipe, token_count(docs.sparkSession, "text") + 1)
 
 
