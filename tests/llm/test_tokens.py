@@ -129,3 +129,12 @@ def test_the_sample_corpus_beside_a_lost_attempt(spark, small_dir, tokenizer, tm
     shards = TokenStore(spark, str(tmp_path)).manifest["shards"].values()
     raw = b"".join((tmp_path / shard["file"]).read_bytes() for shard in shards)
     assert raw == np.concatenate(ids).astype("<u2").tobytes()
+
+
+def test_the_number_of_shards_follows_the_bytes_of_text(spark, tokenizer, tmp_path):
+    rows = [(n, f"{n:04} " * 20, "en", "a") for n in range(400)]
+    store = write_tokens(table(spark, rows), str(tmp_path / "store"), shard_bytes=2000)
+    assert len(store.manifest["shards"]) == 20
+    lengths = [len(ids_of(tokenizer, text)) + 1 for _, text, *_ in rows]
+    expected = zip(range(400), accumulate(lengths, initial=0), lengths)
+    assert_same_rows(store.fetch(store.keys()).select("doc_id", "start", "n_tokens"), expected)

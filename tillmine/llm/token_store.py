@@ -87,18 +87,22 @@ def write_tokens(
     vocabulary: str | None = None,
     end_id: int = 0,
     keys_per_index: int = 250_000,
+    shard_bytes: int = 256 << 20,
 ) -> TokenStore:
     """Encode each text, append `end_id`, and store the ids in a new folder.
 
-    Documents follow `order_column`, if there is one, and then their ids. Each shuffle partition
-    becomes one shard. Keys are hashed into index files of about `keys_per_index`, each built by one
-    task. The manifest is written last, so a store is whole or absent. `vocabulary` is a
-    `tokenizers` file; ids may be integers or strings.
+    Documents follow `order_column`, if there is one, and then their ids. There is a shard for every
+    `shard_bytes` of text, and at least one per shuffle partition, so that all cores encode. Keys
+    are hashed into index files of about `keys_per_index`, each built by one task. The manifest is
+    written last, so a store is whole or absent. `vocabulary` is a `tokenizers` file; ids may be
+    integers or strings.
 
     A null or empty text is stored as the end id alone, and no text is cut. Null ids come first.
     Rows that repeat an id, as those of several epochs do, are all stored, ordered by a hash of the
     text. An empty table gives an empty store.
     """
+    if min(keys_per_index, shard_bytes) < 1:
+        raise ValueError("An index file and a shard need room for at least one key and one byte")
     spark = docs.sparkSession
     files = SharedFiles(spark, folder)
     if files.exists(MANIFEST):
@@ -109,7 +113,7 @@ def write_tokens(
     columns = f"doc_id {type_name(docs, id_column)}, file string, {LOCATION_COLUMNS}"
 
     with scratch_space(spark) as keep:
-        ordered = _in_order(docs, id_column, text_column, order_column)
+        ordered = _in_order(docs, id_column, text_column, order_column, shard_bytes)
         written = keep(ordered.mapInArrow(write, columns))
         totals = written.groupBy("shard", "file").agg(F.count("*"), F.sum("n_tokens"))
         shards = sorted(totals.collect())
@@ -133,13 +137,16 @@ def write_tokens(
 
 
 def _in_order(
-    docs: DataFrame, id_column: str, text_column: str, order_column: str | None
+    docs: DataFrame, id_column: str, text_column: str, order_column: str | None, shard_bytes: int
 ) -> DataFrame:
     """Sorted `(doc_id, text)`; the tie-breaks let the rows of one hot id span many partitions."""
     order = {"place": order_column, "doc_id": id_column} if order_column else {"doc_id": id_column}
     texts = docs.select(*order.values(), text_column).toDF(*order, "text")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(partitions, -(-n_bytes // shard_bytes))
     keyed = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ranges = keyed.repartitionByRange(*order, "content", "origin")
+    ranges = keyed.repartitionByRange(n_shards, *order, "content", "origin")
     ordered = ranges.sortWithinPartitions(*order, "content")
     return ordered.select("doc_id", text_of("text").alias("text"))
 
