@@ -17,6 +17,7 @@ from tests.metrics import work_of
 from tillmine.runtime.files import SharedFiles
 from tillmine.sources.store import Store
 from tillmine.sources.tables import stream_table
+from tillmine.streaming.baskets import PairRules
 from tillmine.streaming.corrections import ReturnRates
 from tillmine.streaming.job import STATE_SETTINGS
 
@@ -152,6 +153,43 @@ def test_pair_rules_stay_exact_when_rare_items_become_popular(spark, tmp_path):
     assert rules.where("antecedent = 'Cape' AND consequent = 'Mask'").first().n_baskets == 9
 
 
+def receipt_lines(lines) -> pa.Table:
+    return pa.table(list(zip(*lines)), names=["transaction_id", "item"])
+
+
+def test_a_batch_of_receipt_lines_costs_the_same_at_ten_times_the_catalogue(spark, tmp_path):
+    def work_with(n_items):
+        inbox = Inbox(tmp_path / str(n_items), "basket_lines", {})
+        receipts = ((n, ("Hat", f"Pin {n}", "Scarf" if n % 2 else "Hat")) for n in range(n_items))
+        inbox.deliver(receipt_lines((n, item) for n, items in receipts for item in items))
+        inbox.run(spark, "stream_pair_rules")
+        scattered = range(0, n_items, n_items // 100)
+        inbox.deliver(receipt_lines((n, i) for n in scattered for i in ("Scarf", f"Pin {n + 1}")))
+        work = work_of(spark, lambda: inbox.run(spark, "stream_pair_rules"))
+        store = Store(spark, inbox.output)
+        _, expected = run_sql(inbox.data_dir, STATEMENTS["stream_pair_rules"])
+        assert_same_rows(store.read("rules"), expected)
+        assert store.read("item_counts").where("n_item = 2").count() == 100
+        return work.read, work.written, work.shuffled
+
+    small, large = work_with(5_000), work_with(50_000)
+    assert max(small) < 5_000 and large == pytest.approx(small, rel=0.1)
+
+
+def test_a_lower_support_finds_the_rules_of_items_that_no_new_line_has(spark, tmp_path):
+    inbox = Inbox(tmp_path, "basket_lines", {})
+
+    def rules_after(lines, min_support):
+        inbox.deliver(receipt_lines(lines))
+        job = PairRules(Store(spark, inbox.output), min_support)
+        store = job.catch_up(stream_table(spark, inbox.data_dir, "basket_lines"))
+        return sorted(row[:3] for row in store.read("rules").collect())
+
+    rare = [(receipt, item) for receipt in range(3) for item in ("Cape", "Mask")]
+    assert rules_after([*rare, *((receipt, "Hat") for receipt in range(3, 100))], 0.5) == []
+    assert rules_after([(99, "Hat")], 0.02) == [("Cape", "Mask", 3), ("Mask", "Cape", 3)]
+
+
 @pytest.fixture
 def loyal_segment_after(spark, tmp_path):
     """Deliver well-rated purchases to four known segments, and look at the one that takes them."""

@@ -12,13 +12,13 @@ from tillmine.operators.baskets import basket_lines
 from tillmine.operators.cooccurrence import count_pairs_among
 from tillmine.operators.rules import rule_measures
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure
-from tillmine.runtime.workspace import checkpoint
+from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure, measure_with
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
 from tillmine.streaming.state import first_seen
 
 LINE = ("basket", "item")
+TOTALS = "all_baskets bigint, needed bigint"
 
 
 class CustomerBaskets(StreamJob):
@@ -55,10 +55,12 @@ class CustomerBaskets(StreamJob):
 class PairRules(StreamJob):
     """Keeps the two-item `rules` of receipts current, however far apart their lines arrive.
 
-    The state tells a batch which of its lines are new and what else their receipts hold, and only
-    those receipts are recounted. Pairs are counted among tracked items: those that had at least
-    half the minimum support when they were last chosen. Only when an untracked item becomes
-    frequent are the items chosen again and the stored `lines` recounted, which keeps the rules
+    The state holds every receipt's lines and every item's count, and hands a batch only those that
+    it changes. So a batch costs the same after any number of receipts and with any catalogue.
+
+    Pairs are counted among the `tracked_items`: those that had at least half the minimum support
+    when they were last chosen. Only when an untracked item becomes frequent, or the support is
+    lowered, are the items chosen again and the stored `lines` recounted, which keeps the rules
     exact (after Cheung et al. 1996). That takes ever more new receipts as history grows.
     """
 
@@ -72,51 +74,67 @@ class PairRules(StreamJob):
         self.min_confidence = min_confidence
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = basket_lines(stream)
-        touched = lines.groupBy("basket").agg(F.collect_set("item").alias("item"))
-        held = touched.select("basket", F.explode("item"), F.lit(False))
-        return first_seen(lines, LINE).withColumn("is_new", F.lit(True)).union(held)
+        """`(basket, lines)` for each receipt that has grown, and `(item, n)` for each such item."""
+        # A batch has one time, also when it is replayed, and its own lines are those that bear it.
+        now = F.unix_millis(F.current_timestamp())
+        line = F.struct("item", now.alias("since"))
+        stamped = first_seen(basket_lines(stream), LINE).withColumn("line", line)
+        keyed = stamped.selectExpr(
+            "stack(2, basket, NULL, line, NULL, item, NULL) AS (basket, item, line)"
+        )
+        held = keyed.groupBy(*LINE).agg(
+            F.collect_list("line").alias("lines"), F.count("*").alias("n")
+        )
+        return held.withColumn("now", now)
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         spark = batch.sparkSession
-        lines = checkpoint(batch.groupBy(*LINE).agg(F.bool_or("is_new").alias("is_new")))
-        added, earlier = (lines.where(part).select(*LINE) for part in ("is_new", "NOT is_new"))
-        items, all_baskets = run_together(
-            spark, lambda: self._item_counts(added), lambda: self._basket_count(earlier, added)
-        )
-
+        is_new_basket = F.array_distinct("lines.since") == F.array("now")
+        changed, (n_new,) = measure_with(batch, F.count_if(is_new_basket))
+        lines = changed.frame.select("basket", "now", F.inline("lines"))
+        added = lines.where("since = now").select(*LINE)
+        counts = changed.where("basket IS NULL").select("item", F.col("n").alias("n_item"))
+
+        known, needed_before = self._totals()
+        all_baskets = known + n_new
         needed = math.ceil(self.min_support * all_baskets)
-        overlooked = items.frame.where(~F.col("tracked") & (F.col("n_item") >= needed))
-        if self.store.has("pair_counts") and overlooked.isEmpty():
-            after, before = run_together(
-                spark,
-                lambda: _tracked_pairs(earlier.unionByName(added), items),
-                lambda: _tracked_pairs(earlier, items).withColumn("n_baskets", -F.col("n_baskets")),
-            )
-            terms = self.with_stored("pair_counts", after.unionByName(before))
-            pairs = terms.groupBy("item", "other").agg(F.sum("n_baskets").alias("n_baskets"))
+        if needed_before <= needed and self._are_tracked(counts.where(F.col("n_item") >= needed)):
+            stored = measure(self.store.read("tracked_items"))
+            items = _latest(stored.frame.union(lookup_join(counts.frame, stored, ["item"], "semi")))
+            pairs = self._updated_pairs(lines, items)
         else:
-            items = items.with_columns(tracked=2 * F.col("n_item") >= needed)
-            pairs = _tracked_pairs(self.with_stored("lines", added), items)
+            every_count = self.with_stored("item_counts", counts.frame)
+            items = _latest(every_count.where(2 * F.col("n_item") >= needed))
+            pairs = count_pairs_among(self.with_stored("lines", added), items.select("item"))
         pairs = measure(pairs).frame
         return {
             "lines": Append(added),
-            "item_counts": items.frame,
+            "item_counts": Upsert(counts.frame, ["item"]),
+            "tracked_items": items.frame,
             "pair_counts": pairs,
-            "totals": local_table(spark, [(all_baskets,)], "all_baskets bigint").frame,
+            "totals": local_table(spark, [(all_baskets, needed)], TOTALS).frame,
             "rules": self._rules(pairs.where(F.col("n_baskets") >= needed), items, all_baskets),
         }
 
-    def _item_counts(self, added: DataFrame) -> Measured:
-        untracked = added.groupBy("item").agg(
-            F.count("*").alias("n_item"), F.lit(False).alias("tracked")
+    def _totals(self) -> tuple[int, float]:
+        """The receipts so far, and how many of them a pair needed; at first no number suffices."""
+        return self.store.read("totals").first() if self.store.has("totals") else (0, math.inf)
+
+    def _are_tracked(self, items: Measured) -> bool:
+        tracked = self.store.read("tracked_items").select("item")
+        return items.frame.select("item").subtract(tracked).isEmpty()
+
+    def _updated_pairs(self, lines: DataFrame, items: Measured) -> DataFrame:
+        """The stored counts, with the changed receipts as they are in place of as they were."""
+        names = items.select("item")
+        after, before = run_together(
+            lines.sparkSession,
+            lambda: count_pairs_among(lines.select(*LINE), names),
+            lambda: count_pairs_among(lines.where("since <> now").select(*LINE), names),
         )
-        merged = [F.sum("n_item").alias("n_item"), F.bool_or("tracked").alias("tracked")]
-        return measure(self.with_stored("item_counts", untracked).groupBy("item").agg(*merged))
-
-    def _basket_count(self, earlier: DataFrame, added: DataFrame) -> int:
-        known = self.store.read("totals").first().all_baskets if self.store.has("totals") else 0
-        return known + added.select("basket").subtract(earlier.select("basket")).count()
+        moves = after.union(before.withColumn("n_baskets", -F.col("n_baskets")))
+        terms = self.with_stored("pair_counts", moves)
+        return terms.groupBy("item", "other").agg(F.sum("n_baskets").alias("n_baskets"))
 
     def _rules(self, pairs: DataFrame, items: Measured, all_baskets: int) -> DataFrame:
         rules = pairs.toDF("antecedent", "consequent", "n_baskets")
@@ -129,5 +147,6 @@ class PairRules(StreamJob):
         return measurable.select("antecedent", "consequent", "n_baskets", *measures)
 
 
-def _tracked_pairs(lines: DataFrame, items: Measured) -> DataFrame:
-    return count_pairs_among(lines, items.where("tracked").select("item"))
+def _latest(counts: DataFrame) -> Measured:
+    """Each item's current count, which is its highest, since no line is ever withdrawn."""
+    return measure(counts.groupBy("item").agg(F.max("n_item").alias("n_item")))
