@@ -14,11 +14,12 @@ from tillmine.runtime.workspace import new_run_folder
 
 
 class Work(NamedTuple):
-    """Numbers of rows."""
+    """Numbers of rows, and the bytes of those that were shuffled."""
 
     read_by_stage: list[int]
     written: int
     shuffled: int
+    shuffled_bytes: int
 
     @property
     def read(self) -> int:
@@ -49,10 +50,11 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
     finally:
         context.removeSparkListener(log)
         log.stop()
-    read, written, shuffled = Counter(), 0, 0
+    read, written, shuffled, n_bytes = Counter(), 0, 0, 0
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if task := event.get("Task Metrics"):
             read[event["Stage ID"]] += task["Input Metrics"]["Records Read"]
             written += task["Output Metrics"]["Records Written"]
             shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
-    return Work(list(read.values()), written, shuffled)
+            n_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    return Work(list(read.values()), written, shuffled, n_bytes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests import awkward_tables
 from tests.findings import combined_findings
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.metrics import work_of
 from tillmine.sources import csv_pieces, uploads
 from tillmine.sources.csv_files import read_purchase_csv
 from tillmine.sources.store import Store
@@ -128,6 +129,16 @@ def test_many_tasks_read_a_large_export_with_quoted_line_breaks(any_scale_spark,
     assert len(by_task) > int(any_scale_spark.conf.get("spark.sql.shuffle.partitions")) / 2
 
 
+def test_the_text_of_an_export_is_not_shuffled_and_need_not_be_valid(spark, tmp_path):
+    draw, export = random.Random(1), tmp_path / "large.csv"
+    records = (f'{n},"Pin, {draw.randbytes(20).hex()}",4' for n in range(1, 60_000))
+    export.write_bytes("\n".join([HEADER, "0,Béret,5", *records]).encode("latin-1"))
+    tables = []
+    work = work_of(spark, lambda: tables.extend(read_purchase_csv(spark, str(export))))
+    assert work.shuffled_bytes < export.stat().st_size / 100
+    assert tables[0].agg(F.count("*"), F.min("item")).first() == (60_000, "B\ufffdret")
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [

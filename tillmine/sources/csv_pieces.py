@@ -7,15 +7,15 @@ a window over one narrow row per run settles which way is right.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmine.functions.csv_text import CLOSED_RECORD, OPEN_TEXT, split_records
 from tillmine.runtime.sizing import lookup_join, measure
 from tillmine.runtime.workspace import scratch_space, scratch_table
+from tillmine.sources.line_runs import line_runs
 
 RUN_LINES = 10_000
-FILE_FIELDS = ("file_path", "file_name", "file_modification_time")
 
 
 def cut_into_pieces(lines: DataFrame) -> DataFrame:
@@ -26,16 +26,17 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     ends inside quotes, only the opening quote is kept.
     """
     with scratch_space(lines.sparkSession) as keep:
-        pieces = scratch_table(_whole_records(keep(_runs(lines))))
+        runs = keep(_read_both_ways(line_runs(lines, RUN_LINES)))
+        pieces = scratch_table(_whole_records(runs))
     start = F.zeroifnull(F.sum("n_records").over(_earlier("piece"))).alias("start")
     starts = measure(pieces.select("file", "piece", start))
     placed = pieces.join(starts.join_side, ["file", "piece"])
 
-    numbered = placed.select("file", "start", F.posexplode("records").alias("place", "record"))
-    record_no = F.col("start") + F.col("place")
-    files = numbered.groupBy("file").agg(
-        F.collect_list(F.when(record_no == 0, F.col("record"))).alias("header"),
-        F.bit_xor(F.xxhash64(record_no, "record")).alias("content"),
+    hashes = F.transform("records", lambda text, place: F.xxhash64(F.col("start") + place, text))
+    piece_hash = F.aggregate(hashes, F.lit(0).cast("long"), _xor)
+    files = placed.groupBy("file").agg(
+        F.collect_list(F.when(F.col("start") == 0, F.get("records", 0))).alias("header"),
+        F.bit_xor(F.when(F.col("n_records") > 0, piece_hash)).alias("content"),
     )
     headed = F.when(F.col("start") > 0, F.concat("header", "records")).otherwise(F.col("records"))
     return lookup_join(placed, files, ["file"]).select(
@@ -46,21 +47,28 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     )
 
 
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
+
+
 def _earlier(order: str) -> WindowSpec:
     return Window.partitionBy("file").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _runs(lines: DataFrame) -> DataFrame:
-    """`(file, run, text)` for up to `RUN_LINES` consecutive lines; `run` sorts in file order."""
-    numbered = lines.select(
-        F.struct(*(f"_metadata.{name}" for name in FILE_FIELDS)).alias("file"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
+def _read_both_ways(runs: DataFrame) -> DataFrame:
+    """Add whether a run ends inside quotes if it begins outside (`opens`) or inside (`stays_open`).
+
+    In the second case, its first `rest` characters finish the open record.
+    """
+    continued, has_quote = F.concat(F.lit('"'), "text"), F.col("text").contains('"')
+    closing = F.when(has_quote, F.regexp_extract(continued, CLOSED_RECORD, 0))
+    return runs.withColumns(
+        {
+            "opens": (has_quote & F.col("text").rlike(OPEN_TEXT)).cast("int"),
+            "stays_open": (~has_quote | continued.rlike(OPEN_TEXT)).cast("int"),
+            "rest": F.nullifzero(F.length(closing)) - 1,
+        }
     )
-    run = F.struct("file_block_start", F.expr(f"line_no div {RUN_LINES}").alias("run_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return numbered.groupBy("file", run.alias("run")).agg(F.array_join(in_order, "").alias("text"))
 
 
 def _whole_records(runs: DataFrame) -> DataFrame:
@@ -90,18 +98,10 @@ def _leads(runs: DataFrame) -> DataFrame:
 
     The first `lead` characters of a run finish an earlier `piece`; null if not even all of them do.
     """
-    continued = F.concat(F.lit('"'), "text")
-    both_ways = runs.select(
-        "file",
-        "run",
-        F.col("text").rlike(OPEN_TEXT).cast("int").alias("opens"),
-        continued.rlike(OPEN_TEXT).cast("int").alias("stays_open"),
-        (F.length(F.regexp_substr(continued, F.lit(CLOSED_RECORD))) - 1).alias("rest"),
-    )
     # A run keeps the state, flips it, or ends in the same state however it began.
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     earlier = _earlier("run")
-    counted = both_ways.withColumn("flips", F.count_if(opens > stays_open).over(earlier))
+    counted = runs.withColumn("flips", F.count_if(opens > stays_open).over(earlier))
     last_known = F.last(F.when(opens == stays_open, opens + flips), ignorenulls=True).over(earlier)
     begins_inside = (F.zeroifnull(last_known) + flips) % 2 == 1
     lead = F.when(begins_inside, F.col("rest")).otherwise(0)
