@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, in_id_order, stored_rows, table
 from tillmine.llm.queries import whitening_audit
 from tillmine.llm.vectors import quantized
-from tillmine.llm.whitening import whiten
+from tillmine.llm.whitening import Whitener, whiten
 from tillmine.sources.tables import read_table
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -44,6 +44,21 @@ def test_a_hot_vector_weighs_by_its_copies_or_once(any_scale_spark, count_copies
     assert whitening.identity_error < 1e-9
 
 
+def test_a_saved_model_whitens_later_vectors_on_the_same_axes(spark, tmp_path):
+    random = np.random.default_rng(1)
+    fitted, later = np.split(50 + random.normal(size=(60, 3)) @ random.normal(size=(3, 3)), [50])
+    whiten(embeddings(spark, fitted), 2).model.save(spark, str(tmp_path))
+    model = Whitener.load(spark, str(tmp_path))
+    faults = [None, [], [1.0, None, 1.0], [nan, 1.0, 1.0], [1.0, 2.0]]
+    rows = table(spark, enumerate([*faults, *later.tolist(), *faults]), SCHEMA).coalesce(1)
+    found = [vector for _, vector in in_id_order(rows.select("vec_id", model.apply("embedding")))]
+    assert found[:5] == found[-5:] == [None] * 5
+    assert np.array(found[5:-5]) == pytest.approx(plainly_whitened(later, fitted, 2)[0])
+    assert rows.where("vec_id = 0").select(model.apply("embedding")).collect() == [(None,)]
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
 def test_the_audit_of_the_samples(spark, sample_dir):
     given = read_table(spark, sample_dir, "embeddings")
     audit = whitening_audit(given.withColumn("embedding", quantized("embedding", 1000, 10**7)))

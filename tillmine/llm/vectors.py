@@ -28,11 +28,16 @@ def finite_vectors(rows: DataFrame, vector: ColumnOrName, *columns: Column) -> D
     doubles = rows.select(*columns, as_column(vector).cast("array<double>").alias("vector"))
     # Behind a generator the vector is computed once, however often the filter looks at it.
     once = doubles.withColumn("vector", F.explode(F.array("vector")))
+    return once.where(is_finite("vector"))
+
+
+def is_finite(doubles: ColumnOrName) -> Column:
+    """True if a vector has entries and only finite ones; else false or null."""
     # Looking for a NaN gives null if an entry is null, and so does the maximum of no entries.
-    return once.where(
-        ~F.array_contains("vector", float("nan"))
-        & (F.array_max("vector") <= LARGEST_ENTRY)
-        & (F.array_min("vector") >= -LARGEST_ENTRY)
+    return (
+        ~F.array_contains(doubles, float("nan"))
+        & (F.array_max(doubles) <= LARGEST_ENTRY)
+        & (F.array_min(doubles) >= -LARGEST_ENTRY)
     )
 
 

@@ -8,21 +8,24 @@ fit, and its copies get exactly the same coordinates.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmine.functions import ColumnOrName
+from tillmine.functions import ColumnOrName, as_column
 from tillmine.llm.covariance import Moments, weighted_moments
-from tillmine.llm.vectors import as_lists, as_matrix, finite_vectors, usual_length
+from tillmine.llm.vectors import as_lists, as_matrix, finite_vectors, is_finite, usual_length
+from tillmine.runtime.files import SharedFiles
 from tillmine.runtime.sizing import counted_join
 from tillmine.runtime.workspace import scratch_space, scratch_table
 
 # A variance below this share of the largest, or a spread below this share of the mean, is noise.
 NOISE = 1e-12
+MODEL_FILE = "whitener.json"
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,40 @@ class Whitener:
 
     def transform(self, vectors: np.ndarray) -> np.ndarray:
         """The whitened coordinates of the rows of a matrix."""
-        centred = vectors - self.moments.sums / self.moments.weight
+        centred = vectors - self.moments.sums / max(self.moments.weight, 1)
         return centred @ self.components.T / np.sqrt(self.variances)
 
+    def apply(self, vector: ColumnOrName) -> Column:
+        """Whiten a column of any table or stream, such as later queries, without a shuffle.
+
+        A vector that is null, holds a null or non-finite entry, or has another length than those of
+        the fit gives null.
+        """
+        dimension, doubles = len(self.moments.sums), as_column(vector).cast("array<double>")
+
+        def whitened(vectors: pa.Array) -> pa.Array:
+            is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
+            results = as_lists(self.transform(as_matrix(vectors.drop_null(), dimension)))
+            return results.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+
+        usable = F.when(is_finite(doubles) & (F.size(doubles) == dimension), doubles)
+        return F.arrow_udf(whitened, "array<double>")(usable)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model to the last bit; a folder that has one already is refused."""
+        parts = {**self.moments._asdict(), "variances": self.variances, "axes": self.components}
+        text = json.dumps({name: np.asarray(part).tolist() for name, part in parts.items()})
+        SharedFiles(spark, folder).publish(MODEL_FILE, text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitener:
+        """The model that was saved in a folder."""
+        saved = json.loads(SharedFiles(spark, folder).read(MODEL_FILE))
+        sums, variances = np.array(saved["sums"]), np.array(saved["variances"])
+        covariance = np.reshape(saved["covariance"], (len(sums), len(sums)))
+        components = np.reshape(saved["axes"], (len(variances), len(sums)))
+        return cls(Moments(saved["weight"], sums, covariance), variances, components)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -105,11 +139,7 @@ def whiten(
         dimension, _ = usual_length(distinct, F.sum("copies"))
         distinct = distinct.where(F.size("vector") == dimension)
         model = Whitener.of(_moments(distinct.select(weight, "vector"), dimension), n_components)
-
-        def transform(vectors: pa.Array) -> pa.Array:
-            return as_lists(model.transform(as_matrix(vectors, dimension)))
-
-        coordinates = F.arrow_udf(transform, "array<double>")("vector").alias("vector")
+        coordinates = model.apply("vector").alias("vector")
         whitened = scratch_table(distinct.select(_digest(), "copies", coordinates))
 
     identity = np.eye(len(model.components))
