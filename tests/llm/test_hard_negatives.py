@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import stored_rows, table
+from tests.metrics import work_of
 from tillmine.llm.bond import VerticalBlock
 from tillmine.llm.hard_negatives import Mining, mine_hard_negatives
 from tillmine.llm.queries import training_triplets
@@ -45,6 +46,15 @@ def test_blocks_ties_and_a_hot_vector_change_nothing(any_scale_spark, block_valu
     assert_same_rows(found, plainly_mined(rows, lambda name: name < 30, mining))
 
 
+def test_the_search_for_positives_copies_no_row_to_other_labels(spark):
+    """With a label to itself an anchor has no positive, so only rows enter the second search."""
+    rows = table(spark, [(n, [1.0, float(n)], str(n)) for n in range(600)], SCHEMA)
+    mining = Mining(1, 1, block_values=360)
+    work = work_of(spark, lambda: mine_hard_negatives(rows, F.lit(True), mining).collect())
+    blocks_of_anchors = 10
+    assert work.shuffled < 1.5 * 600 * blocks_of_anchors
+
+
 def test_the_triplets_of_the_samples(spark, sample_dir):
     rows = [
         (row["vec_id"], np.floor(256 * np.array(row["embedding"])).astype(int), row["label"])
@@ -112,3 +122,30 @@ def test_a_scan_skips_most_values_when_few_dimensions_decide():
     scores = np.where(vectors @ anchor <= 1.5, vectors @ anchor, -inf)
     assert rows.tolist() == np.argsort(-scores)[:10].tolist()
     assert block.values_read < 0.15 * vectors.size
+
+
+@pytest.mark.parametrize(
+    ("row_unit", "anchor_unit"), [(1, 1), (4099, 4099), (1, 0.25), (0.25, 1), (2**24 + 1, 1)]
+)
+def test_scores_stay_exact_on_both_sides_of_single_precision(row_unit, anchor_unit):
+    random = np.random.default_rng(2)
+    vectors = random.integers(-99, 100, (2000, 24)) * float(row_unit)
+    block = VerticalBlock(vectors)
+    for anchor in random.integers(-99, 100, (20, 24)) * float(anchor_unit):
+        scores = vectors @ anchor
+        top = np.sort(scores)[-50]
+        windows = np.array([(0, top), (0, np.nextafter(top, 0)), (-1e300, 1e300)])
+        results = block.search(anchor, np.ones(2000, bool), windows, 5)
+        for (_, high), (rows, found) in zip(windows, results, strict=True):
+            best = np.argsort(-np.where(scores <= high, scores, -inf), kind="stable")[:5]
+            assert rows.tolist() == best.tolist() and (found == scores[best]).all()
+
+
+def test_a_scan_of_unit_vectors_skips_values_though_all_dimensions_weigh_alike():
+    vectors = np.random.default_rng(3).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    block = VerticalBlock(vectors)
+    for anchor in vectors[:10]:
+        [(rows, _)] = block.search(anchor, np.ones(20_000, bool), np.array([(-inf, inf)]), 5)
+        assert rows.tolist() == np.argsort(-(vectors @ anchor))[:5].tolist()
+    assert block.values_read < 0.72 * 10 * vectors.size

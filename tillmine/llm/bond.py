@@ -3,7 +3,8 @@
 The block is held one dimension after the other. A search reads the dimensions in descending order
 of the anchor's magnitudes and keeps a partial score per row. What the unread dimensions can still
 add lies between the sums of their least and greatest contributions, and a row leaves the candidate
-bitmap once that range rules it out of every score window that is asked for.
+bitmap once that range rules it out of every score window that is asked for. No row is extreme in
+all dimensions at once, so the length of the longest row narrows the range (Cauchy-Schwarz).
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ import numpy as np
 N_PRUNINGS = 8
 # Below this share of candidates, picking their values is quicker than reading whole columns.
 SPARSE_SHARE = 0.25
+# Single precision, which is twice as quick, holds every whole number below this.
+EXACT_IN_SINGLE = 1 << 24
 
 
 class VerticalBlock:
     """Vectors stored by dimension; `values_read` counts what its searches have looked at."""
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.columns = np.ascontiguousarray(vectors.T)
-        self.extremes = np.stack([self.columns.min(axis=1), self.columns.max(axis=1)])
+        self.extremes = np.stack([vectors.min(axis=0), vectors.max(axis=0)])
+        self.longest = np.hypot.reduce(vectors, axis=1, initial=0).max()
+        is_narrow = np.abs(self.extremes).max() < EXACT_IN_SINGLE and _is_whole(vectors)
+        self.columns = np.ascontiguousarray(vectors.T, np.float32 if is_narrow else np.float64)
         self.values_read = 0
 
     def search(
@@ -35,7 +40,7 @@ class VerticalBlock:
         """
         rows, scores = self._scan(anchor, candidates, windows, k)
         best_first = np.argsort(-scores, kind="stable")
-        rows, scores = rows[best_first], scores[best_first]
+        rows, scores = rows[best_first], scores[best_first].astype(np.float64)
         for low, high in windows:
             inside = np.flatnonzero((scores >= low) & (scores <= high))[:k]
             yield rows[inside], scores[inside]
@@ -45,24 +50,69 @@ class VerticalBlock:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that no pruning rules out, with their complete scores."""
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
-        contributions = np.sort(self.extremes[:, order] * anchor[order], axis=0)
-        least, most = np.cumsum(contributions[:, ::-1], axis=1)[:, ::-1]
-        rounding = 4 * len(order) * np.finfo(float).eps * np.abs(contributions).sum()
+        least, most, largest = self._unread_ranges(anchor[order], order)
+        is_narrow = largest < EXACT_IN_SINGLE and _is_whole(anchor)
+        weights = anchor.astype(self.columns.dtype if is_narrow else np.float64)
         step = max(1, -(-len(order) // N_PRUNINGS))
 
-        rows, scores, is_dense = np.arange(len(alive)), np.zeros(len(alive)), True
+        rows, scores, is_dense = np.arange(len(alive)), np.zeros(len(alive), weights.dtype), True
         for start in range(0, len(order), step):
-            if start and alive.any():
-                unread = least[start] - rounding, most[start] + rounding
-                alive = alive & _may_qualify(scores, alive, *unread, windows, k)
+            if not alive.any():
+                break
+            if start and _is_telling(scores, least[start], most[start], windows):
+                alive = alive & _may_qualify(scores, alive, least[start], most[start], windows, k)
             if not is_dense or np.count_nonzero(alive) < SPARSE_SHARE * len(alive):
-                rows, scores, alive, is_dense = rows[alive], scores[alive], alive[alive], False
-            for dimension in order[start : start + step]:
-                column = self.columns[dimension]
-                scores += anchor[dimension] * (column if is_dense else column[rows])
-                self.values_read += len(rows)
+                kept, is_dense = np.flatnonzero(alive), False
+                rows, scores, alive = rows[kept], scores[kept], alive[kept]
+            dimensions = order[start : start + step]
+            values = self._read(dimensions, None if is_dense else rows)
+            _add_products(scores, weights[dimensions], values)
         return rows[alive], scores[alive]
 
+    def _read(self, dimensions: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+        """Some columns, whole or at the given rows."""
+        if rows is None:
+            values = self.columns[dimensions]
+        else:
+            values = self.columns.take(dimensions[:, None] * self.columns.shape[1] + rows)
+        self.values_read += values.size
+        return values
+
+    def _unread_ranges(
+        self, weights: np.ndarray, order: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """The least and the most that the dimensions from each on can add to a score.
+
+        The third result bounds the magnitude of every weight and partial score.
+        """
+        contributions = np.sort(self.extremes[:, order] * weights, axis=0)
+        least, most = np.cumsum(contributions[:, ::-1], axis=1)[:, ::-1]
+        by_length = self.longest * np.hypot.accumulate(np.abs(weights[::-1]))[::-1]
+        largest = np.abs(contributions).sum() + np.abs(weights).max(initial=0)
+        error = 4 * len(self.columns) * np.finfo(float).eps
+        rounding = error * (np.abs(contributions).sum() + by_length)
+        least, most = np.maximum(least, -by_length), np.minimum(most, by_length)
+        return least - rounding, most + rounding, largest
+
+
+def _is_whole(values: np.ndarray) -> bool:
+    return bool((values == np.rint(values)).all())
+
+
+def _add_products(scores: np.ndarray, weights: np.ndarray, columns: np.ndarray) -> None:
+    """Sums in single precision are exact. Others take one order, so that copies score alike."""
+    if scores.dtype == np.float32:
+        scores += weights @ columns
+    else:
+        for weight, column in zip(weights, columns):
+            scores += weight * column
+
+
+def _is_telling(scores: np.ndarray, least: float, most: float, windows: np.ndarray) -> bool:
+    """Whether partial scores lie further from each other or from the windows than they can move."""
+    lowest, highest = np.float64(scores.min()) + most, np.float64(scores.max()) + least
+    return lowest < max(highest, windows[:, 0].min()) or highest > windows[:, 1].max()
+
 
 def _may_qualify(
     scores: np.ndarray, alive: np.ndarray, least: float, most: float, windows: np.ndarray, k: int
@@ -72,7 +122,10 @@ def _may_qualify(
     The `k` best rows that cannot overshoot a window raise its floor to the least that they reach.
     """
     lows, highs = windows.T
-    ranked = np.sort(scores[alive])
+    ranked = np.sort(scores.compress(alive & (scores >= lows.min() - most)))
     kth = np.searchsorted(ranked, highs - most, "right") - k
-    floors = np.where(kth < 0, lows, np.maximum(lows, ranked[np.maximum(kth, 0)] + least))
-    return ((scores >= (floors - most)[:, None]) & (scores <= (highs - least)[:, None])).any(axis=0)
+    reached = np.append(-np.inf, ranked)[np.maximum(kth + 1, 0)] + least
+    # Rounded to the scores' own precision, the ends still include every score between them.
+    with np.errstate(over="ignore"):
+        ends = np.array([np.maximum(lows, reached) - most, highs - least], scores.dtype)
+    return ((scores >= ends[0, :, None]) & (scores <= ends[1, :, None])).any(axis=0)

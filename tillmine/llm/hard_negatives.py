@@ -3,7 +3,8 @@
 A hard negative scores almost as well against an anchor as a positive does, but not so well that it
 is likely to be a mislabelled positive. Rows and anchors are dealt into blocks. A task scans one
 block of rows for one block of anchors and returns only the best of each window, and Spark merges
-those. A first search finds the positives, whose scores set the windows of the second.
+those. A first search finds the positives, label by label, and their scores set the windows of the
+second.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmine.llm.bond import VerticalBlock
 from tillmine.llm.vectors import as_matrix, finite_vectors, usual_length
 from tillmine.operators.ordering import top_k
-from tillmine.operators.tiles import with_cells
+from tillmine.operators.tiles import split_into_cells, with_cells
 from tillmine.runtime.workspace import scratch_table
 
 # An anchor's results count as this many values of a block each.
@@ -96,12 +97,14 @@ def mine_hard_negatives(
 
 @dataclass(frozen=True)
 class _Grid:
-    """The rows, and the numbers of blocks that they and the anchors are dealt into."""
+    """The rows, and the numbers and sizes of the blocks that they and the anchors go into."""
 
     rows: DataFrame
     dimension: int
     n_row_blocks: int
     n_anchor_blocks: int
+    block_rows: int
+    block_anchors: int
 
     @classmethod
     def of(
@@ -113,24 +116,35 @@ class _Grid:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         for_cores = min(cores // n_anchor_blocks, n_rows // max(n_anchors, 1))
         n_row_blocks = max(1, math.ceil(n_rows * dimension / mining.block_values), for_cores)
-        return cls(rows, dimension, n_row_blocks, n_anchor_blocks)
+        sizes = n_rows // n_row_blocks + 1, n_anchors // n_anchor_blocks + 1
+        return cls(rows, dimension, n_row_blocks, n_anchor_blocks, *sizes)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """`(row_no, window, id, score, rank)`: the `k` best rows in each of the `windows`."""
         both = anchors.unionByName(self.rows, allowMissingColumns=True).drop("is_anchor")
-        shape, dimension = (self.n_anchor_blocks, self.n_row_blocks), self.dimension
-        cells = with_cells(both, F.col("windows").isNotNull(), F.xxhash64("row_no"), *shape)
-        # Cells are costly for their bytes, so they are dealt out evenly and never merged.
-        partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = cells.repartitionById(min(math.prod(shape), partitions), "cell").groupBy("cell")
-        id_type = both.schema["id"].dataType.simpleString()
-        found = dealt.applyInArrow(
+        dimension, id_type = self.dimension, both.schema["id"].dataType.simpleString()
+        found = self._cells(both, same_label).applyInArrow(
             lambda cell: _search_cell(cell, dimension, k, same_label),
             f"row_no bigint, window int, id {id_type}, score double",
         )
         order = [F.desc("score"), F.asc_nulls_last("id")]
         return top_k(found, k, "rank", order, ["row_no", "window"])
 
+    def _cells(self, both: DataFrame, same_label: bool) -> GroupedData:
+        """Let each block of anchors meet each block of rows, or each of its own label.
+
+        Cells are costly for their bytes, so their number of partitions is fixed and never reduced.
+        """
+        is_anchor, draw = F.col("windows").isNotNull(), F.xxhash64("row_no")
+        partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if same_label:
+            load = 1 / F.when(is_anchor, self.block_anchors).otherwise(self.block_rows)
+            cells = split_into_cells(both, ["label"], is_anchor, draw, load)
+            return cells.repartition(partitions, "label", "cell").groupBy("label", "cell")
+        shape = self.n_anchor_blocks, self.n_row_blocks
+        cells = with_cells(both, is_anchor, draw, *shape)
+        return cells.repartitionById(min(math.prod(shape), partitions), "cell").groupBy("cell")
+
 
 def _search_cell(cell: pa.Table, dimension: int, k: int, same_label: bool) -> pa.Table:
     """Search the rows of a cell for each of its anchors, which are the rows that have `windows`."""
