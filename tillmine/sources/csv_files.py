@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillmine.functions.csv_text import present, split_fields, typed
 from tillmine.operators.columns import MissingColumnsError
 from tillmine.operators.ordering import with_rank
-from tillmine.runtime.sizing import Measured, lookup_join, measure
+from tillmine.runtime.sizing import Measured, measure
 from tillmine.runtime.workspace import scratch_table
+from tillmine.sources.csv_pieces import with_file_columns
 from tillmine.sources.purchase_csv import (
     PURCHASE_COLUMNS,
     RECEIPT_COLUMNS,
@@ -47,8 +48,9 @@ def read_purchase_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
         raise MissingColumnsError(f"{path} holds no CSV file with a header")
 
     file_numbers = with_rank(files, "file_no", ["file_path"], start=0)
-    named = file_numbers.select("upload_id", "file_no", "file_name")
-    records = lookup_join(check_uploads(pieces, columns).where("is_data"), named, ["upload_id"])
+    named = file_numbers.select("upload_id", F.struct("file_no", "file_name").alias("file"))
+    by_file = with_file_columns(pieces, named, "upload_id").withColumn("upload_id", F.col("file"))
+    records = check_uploads(by_file, columns).where("is_data").select("*", "upload_id.*")
     row_id = F.shiftleft(F.col("file_no").cast("long"), RECORD_BITS) + F.col("record_no")
     fault = F.struct("file_name", "record_no", split_fields("record").alias("fields"), "reason")
     # Stored once, so that the text is parsed once for all analyses.

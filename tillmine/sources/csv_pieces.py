@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmine.functions.csv_text import CLOSED_RECORD, OPEN_TEXT, split_records
-from tillmine.runtime.sizing import lookup_join, measure
+from tillmine.runtime.sizing import Measured, lookup_join, measure
 from tillmine.runtime.workspace import scratch_space, scratch_table
 from tillmine.sources.line_runs import line_runs
 
@@ -39,7 +39,7 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
         F.bit_xor(F.when(F.col("n_records") > 0, piece_hash)).alias("content"),
     )
     headed = F.when(F.col("start") > 0, F.concat("header", "records")).otherwise(F.col("records"))
-    return lookup_join(placed, files, ["file"]).select(
+    return with_file_columns(placed, measure(files), "file").select(
         "file",
         "content",
         F.greatest(F.col("start") - 1, F.lit(0)).alias("records_before"),
@@ -47,6 +47,17 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_file_columns(pieces: DataFrame, files: Measured, key: str) -> DataFrame:
+    """Join each piece to its file's row.
+
+    A shuffled join leaves the pieces of a large file in a few tasks, so they are dealt out again.
+    """
+    joined = lookup_join(pieces, files, [key])
+    if files.fits_broadcast:
+        return joined
+    return joined.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _xor(one: Column, other: Column) -> Column:
     return one.bitwiseXOR(other)
 
