@@ -21,8 +21,8 @@ class Recipe:
     """The tree of weights, and how much to draw from it.
 
     The mixture has `total_tokens` or, without them, `corpus_share` times the corpus's tokens. No
-    leaf is read more than `max_epochs` times. With `share_remainders`, the tokens that leaves cannot
-    spend on a whole document are pooled, and buy one more document for some of them.
+    leaf is read more than `max_epochs` times. With `share_remainders`, the tokens that leaves
+    cannot spend on a whole document are pooled, and buy one more document for some of them.
     """
 
     levels: Sequence[Level]
