@@ -174,6 +174,7 @@ def test_the_first_look_at_the_receipts_is_exact(spark, sample_dir):
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_tiles_and_masks_count_every_pair_once(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(cooccurrence, "LARGE_ITEMS", 4)
     monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 4)
     monkeypatch.setattr(cooccurrence, "MASK_BITS", 5)
     drawn = random_baskets(40, 60, 5) + random_baskets(12, 60, 70, seed=1)
@@ -222,6 +223,7 @@ def test_three_baskets_that_share_the_whole_catalogue(spark):
 
 
 def test_the_prefix_filter_loses_no_strong_pair(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "LARGE_ITEMS", 4)
     monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 4)
     drawn = random_baskets(40, 60, 5) + random_baskets(12, 60, 70, seed=1)
     counts = cooccurrence.count_cooccurrence(basket_lines(receipts(spark, drawn)), 2, 0.4)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import assert_same_rows
 from tests.metrics import work_of
-from tillmine.operators import cooccurrence
-from tillmine.operators.cooccurrence import item_companions, item_groups
+from tillmine.operators import cooccurrence, expansion
+from tillmine.operators.cooccurrence import count_cooccurrence, item_companions, item_groups
 from tillmine.operators.mask_search import Cell
 from tillmine.runtime.sizing import local_table
 
@@ -46,11 +46,16 @@ def cell_of(n_items, share, percent):
 
 @pytest.mark.parametrize(
     ("session", "limits"),
-    [("spark", {}), ("large_scale_spark", {"CELL_ITEMS": 90}), ("spark", {"MASK_BITS": 40})],
-    ids=["whole blocks", "small cells", "too few bits"],
+    [
+        ("spark", {}),
+        ("large_scale_spark", {"CELL_ITEMS": 90}),
+        ("spark", {"MASK_BITS": 40}),
+        ("large_scale_spark", {"MASK_BITS": 2}),
+    ],
+    ids=["whole blocks", "small cells", "too few bits", "hardly any bits"],
 )
 def test_results_are_exact(request, monkeypatch, session, limits):
-    for name, value in {"TILE_ITEMS": 12, **limits}.items():
+    for name, value in {"LARGE_ITEMS": 12, "TILE_ITEMS": 12, **limits}.items():
         monkeypatch.setattr(cooccurrence, name, value)
     baskets = [
         *drawn_baskets(12, range(200), 0.3),
@@ -74,6 +79,55 @@ def test_shuffled_rows_grow_with_the_lines_and_not_with_the_pairs(spark, query):
     assert large < 4.5 * small and large < 60 * 4000
 
 
+def test_rare_items_that_meet_by_chance_in_expanded_baskets_are_not_shuffled(spark, monkeypatch):
+    """Each item is in three of 400 baskets, so twice the items make four times the pairs."""
+    monkeypatch.setattr(cooccurrence, "MASK_BITS", 0)
+
+    def shuffled(n_items):
+        draws = F.array(*(F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(400)) for draw in range(3)))
+        item = F.col("id").cast("string").alias("item")
+        lines = spark.range(n_items).select(F.explode(draws).alias("basket"), item)
+        return work_of(spark, lambda: count_cooccurrence(lines, 3).pairs.count()).shuffled
+
+    small, large = shuffled(20_000), shuffled(40_000)
+    all_pairs = 400 * 300**2 / 2
+    assert large < 2.2 * small and large < 0.04 * all_pairs
+
+
+def test_items_that_ordinary_baskets_settle_leave_the_large_ones(spark, monkeypatch):
+    """Only `a` with `b`, which need both kinds of baskets, and `c` with `d` can be linked."""
+    monkeypatch.setattr(cooccurrence, "MASK_BITS", 1)
+    deal, expanded = expansion._deal_into_tiles, []
+
+    def recorded(lines, items):
+        expanded.append({row.item for row in items.frame.collect()})
+        return deal(lines, items)
+
+    monkeypatch.setattr(expansion, "_deal_into_tiles", recorded)
+    staples = {f"i{number}" for number in range(100)}
+    baskets = [
+        *[staples | set("abcd")] * 3,
+        *drawn_baskets(1500, range(100), 0.03),
+        set("ab"),
+        *[{"a"}, {"b"}] * 6,
+        {"c"},
+    ]
+    groups = item_groups(lines_of(spark, baskets)).collect()
+    assert_same_rows(groups, brute_force.groups(baskets, 40))
+    assert {row.item for row in groups if row.n_links} == expanded[-1] == set("abcd")
+
+
+def test_signatures_lose_no_pair_of_rare_common_or_mixed_items(spark):
+    """The items are in 2 to 1,200 baskets, so their signatures are sparse, crowded or absent."""
+    held = np.random.default_rng(4).random((1500, 40)) < np.geomspace(0.0015, 0.8, 40)
+    baskets = [{f"i{place:02}" for place in np.flatnonzero(row)} for row in held]
+    shared = held.T.astype(int) @ held
+    enough = np.argwhere(np.triu(shared, 1) >= 2)
+    wanted = [(f"i{one:02}", f"i{other:02}", shared[one, other]) for one, other in enough]
+    pairs = count_cooccurrence(lines_of(spark, baskets)).pairs
+    assert sorted(pairs.select("item", "other", "n_baskets").collect()) == wanted
+
+
 def test_bounds_keep_most_companions_from_being_compared():
     cells = [cell_of(n_items, 0.5, 0) for n_items in (2000, 4000, 8000)]
     for cell in cells:

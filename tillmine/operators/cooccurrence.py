@@ -9,8 +9,8 @@ things keep large baskets from deciding the cost:
 * The largest baskets are never expanded. Each is a bit in its items' masks, and `mask_search`
   finds the items that share enough of them by bounds on whole ranges of masks. It returns only an
   item's best companions, or its number of links and one of them, so no pair is shuffled.
-* The other baskets are expanded, in tiles of bounded size if need be, and counts are combined in
-  the task that finds them. The masks then add the rest of such a pair's count.
+* The other baskets, however many, are expanded in tiles of bounded size, but `expansion` counts
+  only the pairs that upper bounds leave open. The masks then add the rest of such a pair's count.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ from pyspark.sql import functions as F
 from tillmine.functions.numbers import Share, exact, fraction_key, quotient, wide
 from tillmine.operators.bitmaps import MAX_ITEMS, basket_masks, count_in_masks
 from tillmine.operators.components import connected_components
+from tillmine.operators.expansion import (
+    count_in_tiles,
+    count_ordinary_first,
+    signature,
+    with_both_items,
+)
 from tillmine.operators.mask_search import LINKS, PAIRS, Cell
 from tillmine.operators.ordering import top_k, with_group_aggregates, with_group_totals, with_rank
 from tillmine.operators.rules import rule_measures
@@ -33,8 +39,10 @@ from tillmine.operators.tiles import split_into_cells
 from tillmine.runtime.sizing import Measured, collect_up_to, local_table, lookup_join, measure
 from tillmine.runtime.workspace import scratch_table
 
-# A basket with more items than this is large; each side of a tile has about this many.
-TILE_ITEMS = 64
+# A basket with more items than this is large.
+LARGE_ITEMS = 64
+# Each side of a tile of an expanded basket has about so many items.
+TILE_ITEMS = 512
 # So many of the large baskets get a bit, which bounds the size of an item's row.
 MASK_BITS = 4096
 # Each side of a cell of masks has about so many items; one weighs 1 more for every `ITEM_BITS`.
@@ -81,28 +89,27 @@ def count_cooccurrence(
     distinct = scratch_table(lines.select("basket", "item").distinct())
     min_hash = F.min(F.xxhash64("item")).alias("min_hash")
     sizes = measure(distinct.groupBy("basket").agg(F.count("*").alias("n"), min_hash))
-    tagged = lookup_join(distinct, _large_baskets(sizes), ["basket"]).fillna({"n_tiles": 1})
+    large = measure(sizes.frame.where(F.col("n") > LARGE_ITEMS))
+    ordinary = {"is_large": False, "n_tiles": 1}
+    tagged = lookup_join(distinct, _large_baskets(large), ["basket"]).fillna(ordinary)
     share = exact(min_share)
     by_share = quotient(wide("n_item") * share.numerator + share.denominator - 1, share.denominator)
     items = _items(tagged, merge_twins).with_columns(needed=F.greatest(by_share, F.lit(min_shared)))
 
     leaders = items.where("n_item >= needed AND item = leader")
-    unmasked = tagged.where(F.col("bit").isNull())
-    counts = _count_in_tiles(
-        lookup_join(unmasked, leaders.select("item", "id", "n_item", "needed"), ["item"], "inner")
-    )
+    count = count_ordinary_first if large.n_rows > MASK_BITS else count_in_tiles
+    counts = count(tagged.where(F.col("bit").isNull()), leaders)
     described = items.select("item", "n_item", "needed", "leader", "n_twins")
     return Cooccurrence(_completed(counts, leaders), described, sizes.n_rows, _cells(leaders.frame))
 
 
-def _large_baskets(sizes: Measured) -> Measured:
-    """`(basket, n_tiles, bit, block)`; only the largest baskets have a bit and a block.
+def _large_baskets(large: Measured) -> Measured:
+    """`(basket, is_large, n_tiles, bit, block)`; only the largest baskets have a bit and a block.
 
     Baskets with the same least item hash, which is likely if they overlap much, form a block. Bits
     are numbered block by block, those with many and small baskets first, and a block is named after
     its first bit.
     """
-    large = measure(sizes.frame.where(F.col("n") > TILE_ITEMS))
     ranked = with_rank(large, "place", [F.desc("n"), "basket"])
     flagged = ranked.with_columns(has_bit=F.col("place") <= MASK_BITS)
     block = ["has_bit", "min_hash"]
@@ -112,18 +119,24 @@ def _large_baskets(sizes: Measured) -> Measured:
     named = with_group_aggregates(numbered, {"block": F.min("bit")}, block)
     return named.select(
         "basket",
+        F.lit(True).alias("is_large"),
         F.ceil(F.col("n") / TILE_ITEMS).cast("int").alias("n_tiles"),
         *(F.when(F.col("has_bit"), F.col(name)).alias(name) for name in ("bit", "block")),
     )
 
 
 def _items(lines: DataFrame, merge_twins: bool) -> Measured:
-    """`(item, n_item, bits, blocks, id, leader, n_twins)`, with the block of each sorted bit.
+    """`(item, n_item, n_large, signature, bits, blocks, id, leader, n_twins)`.
 
-    A 128-bit hash stands for a set of baskets.
+    `blocks` has the block of each sorted bit. A 128-bit hash stands for a set of baskets.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
-    items = lines.groupBy("item").agg(F.count("*").alias("n_item"), F.struct(*halves).alias("set"))
+    items = lines.groupBy("item").agg(
+        F.count("*").alias("n_item"),
+        F.count_if("is_large").alias("n_large"),
+        signature("basket").alias("signature"),
+        F.struct(*halves).alias("set"),
+    )
     lists = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("bit", "block"))
     masks = lines.where(F.col("bit").isNotNull()).groupBy("item").agg(*lists)
     items = items.join(masks.hint("merge"), "item", "left")
@@ -154,45 +167,12 @@ def _cells(items: DataFrame) -> DataFrame:
     return split_into_cells(members, ["block"], F.col("is_left"), F.xxhash64("item"), load)
 
 
-def _count_in_tiles(lines: DataFrame) -> DataFrame:
-    """`(id, other_id, n_unmasked)` for the items that meet in the lines.
-
-    A basket's items are hashed into its tiles, and a task takes one tile or two. An ordinary basket
-    is a single tile. An item is not counted with one that has fewer baskets than it needs.
-    """
-    own, partner = F.col("own"), F.col("partner")
-    placed = lines.select(
-        "basket",
-        F.struct("id", "n_item", "needed").alias("entry"),
-        F.pmod(F.hash("id"), "n_tiles").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("partner"),
-    )
-    sides = {"low": F.least(own, partner), "high": F.greatest(own, partner)}
-    gathered = placed.withColumns(sides).repartition("basket", *sides).groupBy("basket", *sides)
-    tiles = gathered.agg(
-        F.collect_list(F.when(own <= partner, F.col("entry"))).alias("rows"),
-        F.collect_list(F.when(own >= partner, F.col("entry"))).alias("columns"),
-    )
-    row, column = F.col("row"), F.col("column")
-    pairs = (
-        tiles.withColumn("row", F.explode("rows"))
-        .withColumn("column", F.explode("columns"))
-        .where((F.col("low") < F.col("high")) | (row.id < column.id))
-        .where((row.n_item >= column.needed) & (column.n_item >= row.needed))
-    )
-    return pairs.groupBy(
-        F.least(row.id, column.id).alias("id"), F.greatest(row.id, column.id).alias("other_id")
-    ).agg(F.count("*").alias("n_unmasked"))
-
-
 def _completed(counts: DataFrame, items: Measured) -> DataFrame:
-    """Name the items of `_count_in_tiles`, add their shared bits, and keep those with enough."""
-    for side, key in (("one", "id"), ("two", "other_id")):
-        about = F.struct("item", "n_item", "n_twins", "needed", "bits").alias(side)
-        counts = lookup_join(counts, items.select(F.col("id").alias(key), about), [key], "inner")
+    """Name the items of expanded pairs, add their shared bits, and keep those with enough."""
+    counts = with_both_items(counts, items, "item", "n_item", "n_twins", "needed", "bits")
     one, two = F.col("one"), F.col("two")
     masked = F.zeroifnull(F.array_size(F.array_intersect(one.bits, two.bits)))
-    shared, needed = F.col("n_unmasked") + masked, F.greatest(one.needed, two.needed)
+    shared, needed = F.col("n_counted") + masked, F.greatest(one.needed, two.needed)
     ways = (
         F.struct(a["item"], a.n_item, b["item"], b.n_item, b.n_twins)
         for a, b in ((one, two), (two, one))
