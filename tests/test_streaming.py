@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
@@ -157,6 +159,21 @@ def receipt_lines(lines) -> pa.Table:
     return pa.table(list(zip(*lines)), names=["transaction_id", "item"])
 
 
+def test_pair_rules_count_no_line_twice_when_the_clock_is_set_back(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path, "basket_lines", {})
+    batches = (
+        (5000, [(receipt, item) for receipt in range(9) for item in ("Hat", "Scarf")]),
+        (4000, [(1, "Cape"), (20, "Hat")]),
+        (5000, [(0, "Hat"), (0, "Cape"), (1, "Hat"), (20, "Scarf"), (21, "Hat")]),
+    )
+    for time, lines in batches:
+        monkeypatch.setattr("tillmine.streaming.baskets.batch_time", partial(F.lit, time))
+        inbox.deliver(receipt_lines(lines))
+        rules = inbox.run(spark, "stream_pair_rules")
+    assert_same_rows(rules, run_sql(inbox.data_dir, STATEMENTS["stream_pair_rules"])[1])
+    assert Store(spark, inbox.output).read("lines").count() == 23
+
+
 def test_a_batch_of_receipt_lines_costs_the_same_at_ten_times_the_catalogue(spark, tmp_path):
     def work_with(n_items):
         inbox = Inbox(tmp_path / str(n_items), "basket_lines", {})

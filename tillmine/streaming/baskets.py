@@ -15,10 +15,10 @@ from tillmine.runtime.jobs import run_together
 from tillmine.runtime.sizing import Measured, local_table, lookup_join, measure, measure_with
 from tillmine.sources.store import Append, Change, Store, Upsert
 from tillmine.streaming.job import StreamJob
-from tillmine.streaming.state import first_seen
+from tillmine.streaming.state import batch_time, first_seen
 
 LINE = ("basket", "item")
-TOTALS = "all_baskets bigint, needed bigint"
+TOTALS = "all_baskets bigint, needed bigint, latest_time bigint"
 
 
 class CustomerBaskets(StreamJob):
@@ -62,6 +62,9 @@ class PairRules(StreamJob):
     when they were last chosen. Only when an untracked item becomes frequent, or the support is
     lowered, are the items chosen again and the stored `lines` recounted, which keeps the rules
     exact (after Cheung et al. 1996). That takes ever more new receipts as history grows.
+
+    A batch knows its own lines by its time. If that is not the latest so far, as after a restart on
+    a machine whose clock is behind, it looks them up in the stored `lines` instead.
     """
 
     output_mode = "update"
@@ -75,8 +78,7 @@ class PairRules(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """`(basket, lines)` for each receipt that has grown, and `(item, n)` for each such item."""
-        # A batch has one time, also when it is replayed, and its own lines are those that bear it.
-        now = F.unix_millis(F.current_timestamp())
+        now = batch_time()
         line = F.struct("item", now.alias("since"))
         stamped = first_seen(basket_lines(stream), LINE).withColumn("line", line)
         keyed = stamped.selectExpr(
@@ -90,12 +92,17 @@ class PairRules(StreamJob):
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         spark = batch.sparkSession
         is_new_basket = F.array_distinct("lines.since") == F.array("now")
-        changed, (n_new,) = measure_with(batch, F.count_if(is_new_basket))
-        lines = changed.frame.select("basket", "now", F.inline("lines"))
-        added = lines.where("since = now").select(*LINE)
+        changed, (n_new, now) = measure_with(batch, F.count_if(is_new_basket), F.max("now"))
+        known, needed_before, latest_time = self._totals()
+        stamped = changed.frame.select("basket", "now", F.inline("lines"))
+        lines = stamped.selectExpr(*LINE, "since = now AS is_new")
+        if changed.n_rows and now <= latest_time:
+            lines = self._looked_up(lines.select(*LINE))
+            baskets = lines.groupBy("basket").agg(F.every("is_new").alias("is_new"))
+            n_new = baskets.where("is_new").count()
+        added = lines.where("is_new").select(*LINE)
         counts = changed.where("basket IS NULL").select("item", F.col("n").alias("n_item"))
 
-        known, needed_before = self._totals()
         all_baskets = known + n_new
         needed = math.ceil(self.min_support * all_baskets)
         if needed_before <= needed and self._are_tracked(counts.where(F.col("n_item") >= needed)):
@@ -107,18 +114,25 @@ class PairRules(StreamJob):
             items = _latest(every_count.where(2 * F.col("n_item") >= needed))
             pairs = count_pairs_among(self.with_stored("lines", added), items.select("item"))
         pairs = measure(pairs).frame
+        totals = all_baskets, needed, max(latest_time, now or 0)
         return {
             "lines": Append(added),
             "item_counts": Upsert(counts.frame, ["item"]),
             "tracked_items": items.frame,
             "pair_counts": pairs,
-            "totals": local_table(spark, [(all_baskets, needed)], TOTALS).frame,
+            "totals": local_table(spark, [totals], TOTALS).frame,
             "rules": self._rules(pairs.where(F.col("n_baskets") >= needed), items, all_baskets),
         }
 
-    def _totals(self) -> tuple[int, float]:
-        """The receipts so far, and how many of them a pair needed; at first no number suffices."""
-        return self.store.read("totals").first() if self.store.has("totals") else (0, math.inf)
+    def _totals(self) -> tuple[int, float, int]:
+        """The stored `TOTALS`; before the first batch no number of receipts suffices for a pair."""
+        return self.store.read("totals").first() if self.store.has("totals") else (0, math.inf, 0)
+
+    def _looked_up(self, lines: DataFrame) -> DataFrame:
+        """Add `is_new`: whether a line is not among the stored ones."""
+        stored = lookup_join(self.store.read("lines"), lines, LINE, "semi")
+        marked = lookup_join(lines, stored.withColumn("is_new", F.lit(False)), LINE)
+        return measure(marked.fillna({"is_new": True})).frame
 
     def _are_tracked(self, items: Measured) -> bool:
         tracked = self.store.read("tracked_items").select("item")
@@ -130,7 +144,7 @@ class PairRules(StreamJob):
         after, before = run_together(
             lines.sparkSession,
             lambda: count_pairs_among(lines.select(*LINE), names),
-            lambda: count_pairs_among(lines.where("since <> now").select(*LINE), names),
+            lambda: count_pairs_among(lines.where("NOT is_new").select(*LINE), names),
         )
         moves = after.union(before.withColumn("n_baskets", -F.col("n_baskets")))
         terms = self.with_stored("pair_counts", moves)

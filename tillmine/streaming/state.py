@@ -26,6 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_BITS = 7
 
 
+def batch_time() -> Column:
+    """The millisecond at which a batch was planned; it stays the same if the batch is replayed."""
+    return F.unix_millis(F.current_timestamp())
+
+
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each combination of `keys` that the stream has never had before."""
     return _thinned(stream, keys).dropDuplicates(list(keys))
