@@ -9,13 +9,13 @@ import pytest
 import xxhash
 
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, prose, stored_rows, table
+from tests.llm.corpus import ODD_ROWS, numbered, prose, stored_rows, table
 from tests.metrics import work_of
 from tillmine.llm import pigeonhole
 from tillmine.llm.hamming_join import hamming_components
 from tillmine.llm.pigeonhole import Partition, allocate_thresholds, group_correlated_bits
 from tillmine.llm.queries import simhash_duplicates
-from tillmine.llm.simhash import SimHash, fingerprint, simhash_groups
+from tillmine.llm.simhash import SimHash, drop_near_copies, fingerprint, simhash_groups
 from tillmine.runtime.sizing import local_table
 
 
@@ -80,6 +80,27 @@ def test_odd_rows_and_no_rows(any_scale_spark):
         SimHash(max_distance=-1)
 
 
+def test_one_whole_row_of_each_component_stays(any_scale_spark):
+    rows = [*ODD_ROWS, (None, prose(7, 60_000) + " more", None, None), (9, prose(6), "fr", "c")]
+    docs = table(any_scale_spark, rows)
+    kept = drop_near_copies(docs).documents
+    assert kept.columns == docs.columns
+    firsts = [ODD_ROWS[place] for place in (0, 2, 3, 4, 7, 8, 9)]
+    assert_same_rows([row[:4] for row in kept.collect()], firsts)
+
+
+def test_a_later_crawl_loses_what_is_chained_to_earlier_fingerprints(spark):
+    """The earlier rows lie 4 bits from the first text and 5 from the second."""
+    texts = [prose(1), prose(2), prose(3), prose(1).upper(), prose(2)]
+    first, second, third = map(fingerprint, texts[:3])
+    earlier = [first ^ 0b1111, second ^ 0b11111, third, third, None]
+    seen = table(spark, zip(earlier), "fingerprint bigint")
+    result = drop_near_copies(numbered(spark, texts), seen=seen)
+    assert [row.doc_id for row in result.documents.collect()] == [1]
+    assert_same_rows(result.fingerprints, [(first,), (second,), (third,)])
+    assert drop_near_copies(table(spark, []), seen=seen).documents.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("n_parts", "max_distance", "tile_size"),
     [(4, 4, 1 << 16), (3, 4, 200), (2, 3, 400), (2, 0, 999)],

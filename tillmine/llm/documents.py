@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tillmine.functions import ColumnOrName, as_column
 from tillmine.llm.bloom import screened_join
-from tillmine.runtime.sizing import Measured
+from tillmine.operators.ordering import top_k
+from tillmine.runtime.sizing import Measured, measure
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
@@ -44,6 +45,22 @@ def filter_by_key(docs: DataFrame, key: Column, keys: DataFrame | Measured, how:
     return screened_join(packed, keys, "key", how).select("row.*")
 
 
+def keep_first_rows(docs: DataFrame, key: Column, members: DataFrame) -> DataFrame:
+    """Of the rows that `members` lists as `(key, first)`, keep one for each key that is a `first`.
+
+    Unlisted rows all stay. Among rows with the same key, a hash of all their columns decides.
+    """
+    keys = members.groupBy("key", "first").count()
+    surplus = measure(keys.where("NOT key <=> first OR count > 1"))
+    kept = filter_by_key(docs, key, surplus.select("key"), "anti")
+    repeated = surplus.where(F.col("key") == F.col("first")).select("key")
+    if repeated.frame.isEmpty():
+        return kept
+    rivals = filter_by_key(docs, key, repeated, "semi")
+    packed = rivals.select(F.struct("*").alias("row"), key.alias("key"))
+    return kept.union(top_k(packed, 1, "place", [F.md5(F.to_json("row"))], ["key"]).select("row.*"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often and deep `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -22,13 +22,13 @@ from tillmine.llm.bloom import screened_join
 from tillmine.llm.documents import (
     ceil_percent,
     check_shingle_settings,
-    filter_by_key,
+    keep_first_rows,
     per_text,
     row_key,
 )
 from tillmine.llm.hashing import window_hashes, word_hashes
 from tillmine.operators.components import connected_components
-from tillmine.operators.ordering import top_k, with_group_aggregates
+from tillmine.operators.ordering import with_group_aggregates
 from tillmine.runtime.sizing import Measured, lookup_join, measure
 from tillmine.runtime.workspace import scratch_space, scratch_table
 
@@ -95,17 +95,8 @@ def drop_near_duplicates(
     run. Null, empty and blank texts link with nothing, so they all stay; long texts are read whole.
     Other columns may have any name, and an empty table gives no rows.
     """
-    key = row_key(id_column, text_column)
     groups = _grouped_rows(docs, id_column, text_column, similarity, count_links=False)
-    keys = groups.where("is_grouped").groupBy("key", "first").count()
-    surplus = measure(keys.where((F.col("key") != F.col("first")) | (F.col("count") > 1)))
-    kept = filter_by_key(docs, key, surplus.select("key"), "anti")
-    repeated = surplus.where(F.col("key") == F.col("first")).select("key")
-    if repeated.frame.isEmpty():
-        return kept
-    rivals = filter_by_key(docs, key, repeated, "semi")
-    packed = rivals.select(F.struct("*").alias("row"), key.alias("key"))
-    return kept.union(top_k(packed, 1, "place", [F.md5(F.to_json("row"))], ["key"]).select("row.*"))
+    return keep_first_rows(docs, row_key(id_column, text_column), groups.where("is_grouped"))
 
 
 def _grouped_rows(

@@ -11,10 +11,10 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmine.llm.documents import per_text
+from tillmine.llm.documents import keep_first_rows, per_text, row_key
 from tillmine.llm.hamming_join import hamming_components
 from tillmine.llm.pigeonhole import BITS
 from tillmine.operators.ordering import with_group_aggregates
@@ -45,6 +45,14 @@ class SimHash:
             raise ValueError(f"Need a positive width and tile and 0 to {MAX_DISTANCE} bits: {self}")
 
 
+@dataclass(frozen=True)
+class Deduplicated:
+    """The `documents` that stay, and the distinct `fingerprints` of all, dropped ones included."""
+
+    documents: DataFrame
+    fingerprints: DataFrame
+
+
 def fingerprint(text: str, width: int = 4, seed: int = 42) -> int:
     """The signed long whose bits are those set in over half of a text's shingle hashes.
 
@@ -78,11 +86,53 @@ def simhash_groups(
     ids are documents like any other, but a null id names only a component without any id. Other
     columns are ignored, and an empty table gives no rows.
     """
+    rows = _fingerprinted(docs, F.col(id_column), text_column, settings)
+    return _groups(rows, settings).withColumnRenamed("name", "doc_id")
+
+
+def drop_near_copies(
+    docs: DataFrame,
+    settings: SimHash = SimHash(),
+    *,
+    seen: DataFrame | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Deduplicated:
+    """Keep, with all its columns, one row of each component of `simhash_groups`.
+
+    `seen` has the column `fingerprint` of earlier crawls under the same settings. It links like the
+    new rows, and a component that holds any of it keeps no row. So a corpus grows crawl by crawl,
+    and no earlier text is read again: append each result's `fingerprints` to the next `seen`.
+
+    The row with the smallest id stays, and one without an id only if there is no other. Among equal
+    ids a hash of the text decides, and then the other columns, which may have any name. Null, empty
+    and blank texts are copies of each other; long texts are read whole. Null and repeated rows of
+    `seen` change nothing, and an empty table gives no rows.
+    """
+    key = row_key(id_column, text_column)
+    new = _fingerprinted(docs, key, text_column, settings)
+    rows = new
+    if seen is not None:
+        earlier = seen.select(F.col("fingerprint").alias("node")).dropna()
+        rows = new.unionByName(earlier, allowMissingColumns=True)
+    # Inside a struct the missing key of an earlier row is not skipped, but comes before all others.
+    groups = _groups(rows.withColumn("name", F.struct(F.col("name").alias("key"))), settings)
+    members = groups.selectExpr("name.key", "component_id.key AS first", "component_size")
+    kept = keep_first_rows(docs, key, members.where("key IS NOT NULL AND component_size > 1"))
+    return Deduplicated(kept, new.select(F.col("node").alias("fingerprint")).distinct())
+
+
+def _fingerprinted(docs: DataFrame, name: Column, text_column: str, settings: SimHash) -> DataFrame:
+    """The stored table `(name, node)` of each row's name and fingerprint."""
     width, seed = settings.width, settings.seed
     node = per_text(lambda text: fingerprint(text, width, seed), "bigint", text_column)
-    rows = scratch_table(docs.select(F.col(id_column).alias("doc_id"), node.alias("node")))
+    return scratch_table(docs.select(name.alias("name"), node.alias("node")))
+
+
+def _groups(rows: DataFrame, settings: SimHash) -> DataFrame:
+    """`(name, fingerprint, component_id, component_size)`; a component takes its least name."""
     classes = measure(
-        rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        rows.groupBy("node").agg(F.min("name").alias("first"), F.count("*").alias("copies"))
     )
     roots = hamming_components(classes.select("node"), settings.max_distance, settings.tile_size)
 
@@ -94,8 +144,8 @@ def simhash_groups(
         grouped.withColumn("root", F.coalesce("root", "node")), totals, ["root"]
     )
     return lookup_join(rows, named.select("node", *totals), ["node"]).select(
-        "doc_id",
+        "name",
         F.col("node").alias("fingerprint"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_id", "name").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
