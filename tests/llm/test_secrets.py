@@ -26,7 +26,7 @@ BY_FORM = (
 
 def spans_by_form(text):
     found = [
-        (match.start(1), order, match.end(1), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, least) in enumerate([("assign", 6), ("access", 20), ("hex", 24)])
         for match in re.finditer(BY_FORM[order], text, re.I | re.A)
         if len(match[1]) >= least
@@ -52,6 +52,24 @@ def test_known_forms_and_their_redaction(spark):
     ]
 
 
+def test_whole_matches_start_at_the_keyword_and_redact_only_the_value(spark, tmp_path):
+    cases = {
+        '😀 PassWord" = "hunter2" ok': (1, 0, 0, "assign:2:22"),
+        f"apikey:{HEX}!": (1, 0, 1, "assign:0:31,hex:7:31"),
+        f"AKIA{'A' * 16}TOKEN=abcdef token=abcde": (1, 1, 0, "access:0:25,assign:20:32"),
+    }
+    docs = numbered(spark, cases)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:] for row in in_id_order(secret_scan(spark, str(tmp_path)))] == [
+        (*counts, sha256(listed.encode()).hexdigest(), listed) for *counts, listed in cases.values()
+    ]
+    assert [row.redacted for row in in_id_order(scan_secrets(docs, whole_matches=True))] == [
+        '😀 PassWord" = "<secret>" ok',
+        "apikey:<secret>!",
+        "<secret>=<secret> token=abcde",
+    ]
+
+
 def test_random_keys_are_exposed_and_identifiers_are_not(spark):
     draw = random.Random(0)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(300)]

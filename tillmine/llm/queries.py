@@ -125,7 +125,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those found by form, and all spans."""
+    """Each document's secrets: counts and a digest of those found by form, and all spans.
+
+    A span is the whole match of its form, so that of an assignment starts at the keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -134,7 +137,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -74,6 +74,7 @@ def scan_secrets(
     min_length: int = 20,
     max_chars_per_token: float = 1.8,
     mark: str = "<secret>",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """`(doc_id, spans, redacted)` for each row, without a shuffle.
 
@@ -82,7 +83,8 @@ def scan_secrets(
     access key id, and `hex` a long hexadecimal run; these may overlap. `random` is any other run of
     at least `min_length` ASCII characters that, with known digests and identifiers cut out, has at
     most `max_chars_per_token` under the tiktoken `vocabulary`, scaled for its alphabet. `redacted`
-    is the text with one `mark` for each stretch that spans cover.
+    is the text with one `mark` for each stretch that secrets cover. With `whole_matches`, an
+    `assign` span starts at its keyword; still only the value is redacted.
 
     A null or empty text has no spans and is redacted to an empty one. Texts of any length are read
     whole. Rows with null or repeated ids each get their row; an empty table gets none.
@@ -93,8 +95,11 @@ def scan_secrets(
         known = list(_pattern_spans(text))
         test = _RandomnessTest(encoding.value, min_length, max_chars_per_token)
         unknown = [(RANDOM, start, end) for start, end in test.spans(text, known)]
-        spans = sorted(known + unknown, key=lambda span: span[1])
-        return spans, mark.join(_between(text, spans)) if spans else None
+        secrets = _by_start(known + unknown)
+        spans = secrets
+        if whole_matches and known:
+            spans = _by_start([*_pattern_spans(text, whole_matches=True), *unknown])
+        return spans, mark.join(_between(text, secrets)) if secrets else None
 
     scanned = docs.select(
         F.col(id_column).alias("doc_id"),
@@ -105,6 +110,10 @@ def scan_secrets(
     return scanned.select("doc_id", "scan.spans", redacted)
 
 
+def _by_start(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda span: span[1])
+
+
 def _between(text: str, spans: list[Span]) -> Iterator[str]:
     """The text before, between and after the groups of overlapping spans."""
     done = 0
@@ -115,11 +124,11 @@ def _between(text: str, spans: list[Span]) -> Iterator[str]:
     yield text[done:]
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, whole_matches: bool = False) -> Iterator[Span]:
     for kind, (pattern, group, min_length) in PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= min_length:
-                yield kind, *match.span(group)
+                yield kind, *match.span(0 if whole_matches else group)
 
 
 class _RandomnessTest(NamedTuple):
