@@ -83,6 +83,18 @@ def test_only_real_days_are_read(spark):
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_the_month_of_a_text_is_that_of_its_day(spark):
+    days = ["00", "01", "1", " 1", "28", "29", "31"]
+    months = ["00", "02", "2", "+2", "12", "13"]
+    years = ["2024", "2025", "0999", "0000", "+999", "999 ", "1e03", "10.0", "20é", "02025", "２０２５"]
+    texts = [("-".join(parts),) for parts in product(days, months, years)]
+    rows = spark.createDataFrame([*texts, (None,), ("",)], "text string")
+    day = dates.calendar_day(rows, "text")
+    found = rows.select("text", dates.calendar_month(rows, "text"), F.month(day)).collect()
+    assert [text for text, month, expected in found if month != expected] == []
+    assert {month for _, month, _ in found} == {None, 2, 12}
+
+
 def test_the_date_pattern_knows_the_calendar(spark):
     days = [*product(range(33), range(14), (2023, 2024)), *product([29], [2], range(10_000))]
 

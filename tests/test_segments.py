@@ -126,6 +126,15 @@ def test_the_fit_does_not_depend_on_the_tasks_or_where_their_sums_meet(spark, mo
     assert centers() == pytest.approx(in_one_task)
 
 
+def test_passes_read_all_points_from_a_few_blocks(spark):
+    columns = ("id AS hash", "2d AS weight", "double(id) AS z_0", "1d AS z_1", "-1d AS z_2")
+    with kmeans_points.spread_points(spark.range(25_000).selectExpr(*columns), 25_000) as points:
+        assert points.frame.count() == 3
+        (found,) = kmeans._one_pass(points, [np.array([[0.0, 0, 0], [10_001, 0, 0]])])
+    assert found.weights.tolist() == [10_002, 39_998]
+    assert found.means.tolist() == [[2_500, 1, -1], [15_000, 1, -1]]
+
+
 def test_equal_points_give_one_cluster(spark):
     fit = fit_kmeans(table_of(spark, [(0.1, 4.3)] * 7), FEATURES, [4])[4]
     assert (fit.centers.points, fit.n, fit.inertia) == (((0.1, 4.3),), 7, 0)

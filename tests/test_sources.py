@@ -86,6 +86,22 @@ def test_scattered_corrections_cost_the_same_after_any_history(spark, tmp_path,
     assert "Join" not in plan_of(compacted) and "Exchange" not in plan_of(compacted)
 
 
+@pytest.mark.parametrize("new_id", ["40000 + id", "2 * id + 1"], ids=["later", "between"])
+def test_many_new_rows_do_not_shuffle_the_stored_rows(spark, tmp_path, new_id):
+    session = spark.newSession()
+    session.conf.set("spark.tillmine.broadcastBytes", "10000")
+    purchases = session.range(20_000).selectExpr("2 * id AS row_id", "sha2(string(id), 512) item")
+    feed = session.range(2_000).selectExpr(
+        f"if(id < 100, 2 * id, {new_id}) row_id", "'new' item", "0 received_at", "id message_id"
+    )
+    store, found = Store(session, tmp_path), []
+    merge_feed(purchases, feed, store)
+    work = work_of(session, lambda: found.extend(store.read("purchases").collect()))
+    expected = dict(purchases.collect()) | dict(feed.select("row_id", "item").collect())
+    assert sorted(row[:2] for row in found) == sorted(expected.items())
+    assert work.shuffled_bytes < 20 * 20_000
+
+
 def test_many_commits_keep_versions_and_deletions_in_few_layers(any_scale_spark, tmp_path):
     draw, log, newest = random.Random(0), [], {}
     for size in (200, 30, 5, 1, 1, 1, 3, 40):

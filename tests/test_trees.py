@@ -9,10 +9,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, plan_of, run_sql
 from tillmine.analyses import decisions, features
 from tillmine.analyses.tree_audit import score_with_stored_tree
-from tillmine.operators.counting import count_feature_values, count_rows
+from tillmine.operators.counting import count_feature_values, count_rows, count_together
 from tillmine.operators.gains import feature_gains
 from tillmine.operators.selection import select_core_attributes
 from tillmine.operators.tree_reports import tree_rules
@@ -197,3 +197,19 @@ def test_the_stored_tables_match_the_single_queries(spark, awkward_dir, tmp_path
         unreadable = f"purchase_date IS NOT NULL AND {day('purchase_date')} IS NULL"
         _, set_aside = run_sql(awkward_dir, f"FROM purchases WHERE {unreadable}")
         assert_same_rows(store.read("unreadable_dates"), set_aside)
+
+
+def test_a_shared_scan_reads_each_date_and_category_once(spark, awkward_dir, monkeypatch):
+    purchases, scans = read_table(spark, awkward_dir, "purchases"), []
+
+    def watched(rows, *column_sets):
+        plan = plan_of(rows)
+        scans.append((plan.count("RLIKE"), plan.count("BroadcastHashJoin"), len(column_sets)))
+        return count_together(rows, *column_sets)
+
+    monkeypatch.setattr(decisions, "count_together", watched)
+    counts = decisions.DecisionScan.of(purchases, decisions.DECISIONS.values()).counts
+    assert scans == [(1, 1, 2)]
+    alone = (decisions.restock_counts, decisions.purchase_counts, decisions.seasonal_counts)
+    for shared, count in zip(counts.values(), alone, strict=True):
+        assert_same_rows(shared.frame, count(purchases).frame.collect())

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,9 +194,8 @@ class DecisionScan:
         if PURCHASE in wanted:
             rows = features.purchase_features(rows, lookup)
         if SEASONAL in wanted:
-            rows = features.seasonal_features(rows, lookup)
-        columns = (ITEM_CONDITIONS if d is RESTOCK else (*d.features, d.label) for d in wanted)
-        counted = count_together(rows, *columns)
+            rows = _with_seasonal_features(rows, wanted, lookup)
+        counted = _count_decisions(rows, wanted)
         (n_rows,) = counted[-1].frame.agg(F.sum("n")).first()
 
         counts, lookups = {}, {}
@@ -216,6 +216,38 @@ class DecisionScan:
         return self
 
 
+def _with_seasonal_features(
+    rows: DataFrame, derived: Collection[Decision], lookup: Measured
+) -> DataFrame:
+    """`seasonal_features`, with the category and month that `derived` decisions have found."""
+    if PURCHASE in derived:
+        rows = rows.withColumn("product_category", F.col("item_type"))
+    else:
+        rows = features.with_category(rows, "product_category", lookup)
+    month = F.col("purchase_month") if RESTOCK in derived else None
+    return features.with_seasonal_trend(rows, month)
+
+
+def _count_decisions(rows: DataFrame, wanted: Collection[Decision]) -> list[Measured]:
+    """Each decision's count table, from one scan.
+
+    Every set of columns costs a pass through a hash table per row. The decisions that are not
+    counted by item have few cells even together, so they share a set and are summed from it.
+    """
+    columns = {d: ITEM_CONDITIONS if d is RESTOCK else (*d.features, d.label) for d in wanted}
+    if not {PURCHASE, SEASONAL} <= columns.keys():
+        return count_together(rows, *columns.values())
+    by_item = [ITEM_CONDITIONS] if RESTOCK in columns else []
+    *items, joint = count_together(rows, *by_item, columns[PURCHASE] + columns[SEASONAL])
+
+    def own(decision: Decision) -> Measured:
+        if decision is RESTOCK:
+            return items[0]
+        return measure(count_rows(joint, *columns[decision]).frame)
+
+    return run_together(rows.sparkSession, *(partial(own, decision) for decision in wanted))
+
+
 def analyse_restock(
     purchases: DataFrame, max_depth: int = MAX_DEPTH, scan: DecisionScan | None = None
 ) -> Report:

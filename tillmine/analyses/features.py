@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmine.functions import retail
@@ -59,8 +59,10 @@ def with_category(purchases: DataFrame, name: str, categories: Categories = None
     return lookup_join(purchases, lookup, ["item"]).withColumn(name, category).drop("_category")
 
 
-def with_season(purchases: DataFrame, name: str, seasons: Sequence[str]) -> DataFrame:
-    """Add `purchase_month` and its season.
+def with_season(
+    purchases: DataFrame, name: str, seasons: Sequence[str], month: Column | None = None
+) -> DataFrame:
+    """Add `purchase_month` and its season; pass the `month` if the dates have been read already.
 
     A null date counts as the last of `seasons`, and an unreadable one has no season. Without a
     date column the season is Unknown.
@@ -69,7 +71,8 @@ def with_season(purchases: DataFrame, name: str, seasons: Sequence[str]) -> Data
         return purchases.withColumns(
             {"purchase_month": F.lit(None).cast("int"), name: F.lit(retail.UNKNOWN)}
         )
-    dated = purchases.withColumn("purchase_month", calendar_month(purchases, "purchase_date"))
+    month = calendar_month(purchases, "purchase_date") if month is None else month
+    dated = purchases.withColumn("purchase_month", month)
     undated = F.when(F.col("purchase_date").isNull(), seasons[-1])
     return dated.withColumn(name, undated.otherwise(season_of_month("purchase_month", seasons)))
 
@@ -125,11 +128,16 @@ def purchase_features(purchases: DataFrame, categories: Categories = None) -> Da
 
 def seasonal_features(purchases: DataFrame, categories: Categories = None) -> DataFrame:
     """Add category, price level, customer segment, time period and the `seasonal_trend` label."""
-    described = with_category(purchases, "product_category", categories).withColumns(
+    return with_seasonal_trend(with_category(purchases, "product_category", categories))
+
+
+def with_seasonal_trend(purchases: DataFrame, month: Column | None = None) -> DataFrame:
+    """Add the seasonal features and label that depend on nothing but the purchase itself."""
+    described = purchases.withColumns(
         {
             "price_level": retail.PRICE_LEVEL.of("amount"),
             "customer_segment": retail.customer_segment(),
         }
     )
-    dated = with_season(described, "time_period", retail.TIME_PERIODS)
+    dated = with_season(described, "time_period", retail.TIME_PERIODS, month)
     return dated.withColumn("seasonal_trend", retail.seasonal_trend())

@@ -31,6 +31,16 @@ def _parts(text: Column) -> list[Column]:
     return [part.try_cast("int") for part in parts]
 
 
+def _is_plain_day(text: Column) -> Column:
+    """Whether text is `dd-mm-yyyy` with a day that every month has, and so needs no `REAL_DAY`."""
+    return (
+        (F.octet_length(text) == 10)
+        & F.substring(text, 3, 4).isin([f"-{month:02}-" for month in range(1, 13)])
+        & F.substring(text, 1, 2).isin([f"{day:02}" for day in range(1, 29)])
+        & (F.substring(text, 7, 4).try_cast("int") >= 1000)
+    )
+
+
 def parse_day_month_year(column: ColumnOrName) -> Column:
     """The date that day-month-year text names; null unless it is a real calendar day."""
     text = as_column(column)
@@ -50,7 +60,9 @@ def calendar_day(rows: DataFrame, name: str) -> Column:
 def calendar_month(rows: DataFrame, name: str) -> Column:
     """The month of `calendar_day`; from text it is taken without building the date."""
     if isinstance(rows.schema[name].dataType, T.StringType):
-        return F.when(F.col(name).rlike(REAL_DAY), _parts(F.col(name))[1])
+        text = F.col(name)
+        month = F.when(_is_plain_day(text), F.substring(text, 4, 2).try_cast("int"))
+        return month.when(text.rlike(REAL_DAY), _parts(text)[1])
     return F.month(calendar_day(rows, name))
 
 

@@ -53,10 +53,20 @@ def count_itemsets(
     yield pa.record_batch({"itemset_no": seen, "n": flat[seen]})
 
 
-def _points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes, weights and coordinates, one row per axis, of `(hash, weight, z_0, ...)`."""
-    values = _matrix(batch.drop_columns("hash"))
-    return batch["hash"].to_numpy(), values[0], values[1:]
+def pack_points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of points `(hash, weight, z_0, ...)` into one row `(hashes, values)`."""
+    for batch in filter(len, batches):
+        hashes, values = batch["hash"].to_numpy(), _matrix(batch.drop_columns("hash"))
+        yield pa.record_batch({"hashes": [hashes.tobytes()], "values": [values.tobytes()]})
+
+
+def _points(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The hashes, weights and coordinates, one row per axis, of each row of `pack_points`."""
+    for batch in batches:
+        for packed_hashes, packed_values in zip(*batch.columns):
+            hashes = np.frombuffer(packed_hashes.as_buffer(), np.int64)
+            values = np.frombuffer(packed_values.as_buffer(), np.float64).reshape(-1, len(hashes))
+            yield hashes, values[0], values[1:]
 
 
 def _squared_distances(axes: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -87,7 +97,7 @@ def sum_clusters(
     cells = [(no, own) for no, centers in enumerate(center_sets) for own in range(len(centers))]
     members = np.zeros(len(cells), np.int64)
     sums = np.zeros((2 + center_sets[0].shape[1], len(cells)))
-    for hashes, weights, axes in map(_points, batches):
+    for hashes, weights, axes in _points(batches):
         first, weighted = 0, weights * axes
         for centers in center_sets:
             cell, nearest = _nearest(axes, centers)
@@ -111,7 +121,7 @@ def race_points(
     in proportion to that product, however the points are partitioned.
     """
     found: dict[tuple[int, int, int], tuple] = {}
-    for hashes, weights, axes in map(_points, batches):
+    for hashes, weights, axes in _points(batches):
         for start, center_sets in enumerate(trials):
             mixed = hashes.view(np.uint64) * salts[start, :, None]
             luck = -1 / np.log(((mixed >> 12) + 0.5) / 2.0**52)

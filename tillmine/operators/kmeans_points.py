@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 
+from tillmine.operators import kernels
 from tillmine.runtime.jobs import cached
 
 # A task gets enough points to be worth starting, and no more than it can cache.
@@ -19,15 +20,14 @@ MAX_UNMERGED_TASKS = 64
 
 @dataclass(frozen=True)
 class Points:
-    """Rows `(hash, weight, z_0, z_1, ...)` in `n_tasks` partitions."""
+    """Points with `n_axes` coordinates, in `n_tasks` partitions.
+
+    A row holds a whole block of them, so a pass copies bytes instead of converting every point.
+    """
 
     frame: DataFrame
     n_tasks: int
-
-    @property
-    def n_axes(self) -> int:
-        """The number of coordinates of a point."""
-        return len(self.frame.columns) - 2
+    n_axes: int
 
     def summaries(
         self, kernel: Callable, schema: str, keys: Sequence[str], merged: Sequence[Column]
@@ -47,5 +47,6 @@ def spread_points(frame: DataFrame, n_points: int) -> Iterator[Points]:
     """Partition points by the work of a pass; judged by their few bytes, most cores would idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_points // MIN_TASK_POINTS), n_points // MAX_TASK_POINTS + 1)
-    with cached(frame.repartition(n_tasks, "hash")) as spread:
-        yield Points(spread, n_tasks)
+    spread = frame.repartition(n_tasks, "hash")
+    with cached(spread.mapInArrow(kernels.pack_points, "hashes binary, values binary")) as blocks:
+        yield Points(blocks, n_tasks, len(frame.drop("hash", "weight").columns))

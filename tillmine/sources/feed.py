@@ -40,24 +40,29 @@ def apply_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame
     """Upsert the feed into the store's copy of `purchases`, and return the copy.
 
     Only the first call reads `purchases`, to make the copy. After that a call reads and writes
-    just the feed's own rows, however scattered they are. Each stored row keeps the version of its
-    message, so applying old messages again changes nothing.
+    just the feed's own rows, however scattered they are; the stored keys are read as well once the
+    changed ones outgrow a broadcast. Each stored row keeps the version of its message, so applying
+    old messages again changes nothing.
     """
-    require_columns(purchases, ["row_id"], "feed merge")
-    require_columns(feed, purchases.columns, "feed merge")
-    newest = newest_messages(feed).select(*purchases.columns, *VERSION)
-    if not store.has("purchases"):
-        unversioned = {name: F.lit(None).cast(feed.schema[name].dataType) for name in VERSION}
-        store.commit({"purchases": Upsert(purchases.withColumns(unversioned), ["row_id"], VERSION)})
-    store.commit({"purchases": Upsert(newest, ["row_id"], VERSION)})
+    _upsert_feed(purchases, feed, store)
     return store.read("purchases").drop(*VERSION)
 
 
 def merge_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """`apply_feed`, with a `change_kind`: `kept`, `updated` or `inserted` against `purchases`."""
-    apply_feed(purchases, feed, store)
+    _upsert_feed(purchases, feed, store)
     merged, is_kept = store.read("purchases"), F.col("message_id").isNull()
     loaded = purchases.select("row_id", F.lit("updated").alias("change_kind"))
     changed = merged.where(~is_kept).join(loaded.hint("merge"), "row_id", "left")
     kept = merged.where(is_kept).withColumn("change_kind", F.lit("kept"))
     return kept.unionByName(changed.fillna({"change_kind": "inserted"})).drop(*VERSION)
+
+
+def _upsert_feed(purchases: DataFrame, feed: DataFrame, store: Store) -> None:
+    require_columns(purchases, ["row_id"], "feed merge")
+    require_columns(feed, purchases.columns, "feed merge")
+    newest = newest_messages(feed).select(*purchases.columns, *VERSION)
+    if not store.has("purchases"):
+        unversioned = {name: F.lit(None).cast(feed.schema[name].dataType) for name in VERSION}
+        store.commit({"purchases": Upsert(purchases.withColumns(unversioned), ["row_id"], VERSION)})
+    store.commit({"purchases": Upsert(newest, ["row_id"], VERSION)})

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tillmine.operators.columns import union_all
 from tillmine.operators.ordering import top_k
 from tillmine.runtime.files import SharedFiles
 from tillmine.runtime.jobs import run_together
-from tillmine.runtime.sizing import Measured, measure_with
+from tillmine.runtime.sizing import Measured, measure, measure_with
 from tillmine.runtime.workspace import new_run_folder, written
 
 # A layer is merged with all newer ones once they have this share of its rows.
@@ -199,9 +200,12 @@ class Store:
             self._scan(table, *newer), sum(n.n_rows for n in newer), sum(n.n_bytes for n in newer)
         ).select(*table.keys)
         base = self._scan(table, oldest)
+        keys = _narrowed_to(base, keys)
         rivals = [self._scan(table, layer) for layer in newer]
         if table.version:
-            versioned = base.dropna("all", subset=table.version)
+            # Unlike `dropna`, this test lets Parquet skip the row groups that hold no version.
+            is_set = reduce(operator.or_, (F.col(name).isNotNull() for name in table.version))
+            versioned = base.where(is_set).dropna("all", subset=table.version)
             rivals.insert(0, versioned.join(keys.join_side, table.keys, "semi"))
         aged = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(rivals))
         order = [F.desc(name) for name in (*table.version, "_layer")]
@@ -244,5 +248,21 @@ class Store:
         return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
 
+def _narrowed_to(rows: DataFrame, keys: Measured) -> Measured:
+    """Drop keys that `rows` does not have, for as long as they are too many to broadcast.
+
+    Keys of inserted rows hide nothing, so they should not cause a shuffle of the whole table. The
+    range of a numbered key rules them out cheaply; failing that, only the key columns are joined.
+    """
+    for key in keys.frame.schema:
+        if isinstance(key.dataType, T.IntegralType) and not keys.fits_broadcast:
+            bounds = rows.agg(F.min(key.name), F.max(key.name)).first()
+            keys = measure(keys.frame.where(F.col(key.name).between(*bounds)))
+    if keys.fits_broadcast:
+        return keys
+    names = keys.frame.columns
+    return measure(keys.frame.join(rows.select(*names).hint("merge"), names, "semi"))
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
